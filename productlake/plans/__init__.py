@@ -5,7 +5,13 @@ work there on a copy of the export; without it they use a new folder under ``spa
 one again with the same ``out_dir`` resumes it.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
 
 
 def duckdb_sql(name: str) -> str:
@@ -13,3 +19,14 @@ def duckdb_sql(name: str) -> str:
     folder = files(__name__) / "sql"
     statement = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return f"{(folder / 'shared_views.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
