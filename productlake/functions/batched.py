@@ -1,4 +1,4 @@
-"""The one way in which this library runs Python inside tasks: on Arrow batches."""
+"""Running Python inside tasks, which this library only does on Arrow batches."""
 
 import sys
 from collections.abc import Callable, Iterable
@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
-def apply_to_batches(function: Callable[[list], Iterable], column: Column | str, result_type: DataType) -> Column:
-    """A column of what ``function`` yields, one result per value, for each batch of ``column``.
-
-    The function's module travels with the task, so executors need no copy of the library.
-    """
+def self_contained(function: Callable) -> Callable:
+    """Make the function's module travel with the tasks that call it, so executors need no copy of the library."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
+def apply_to_batches(function: Callable[[list], Iterable], column: Column | str, result_type: DataType) -> Column:
+    """A column of what ``function`` yields, one result per value, for each batch of ``column``."""
+    function = self_contained(function)
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(values: pa.Array) -> pa.Array:

@@ -8,8 +8,10 @@ and styles hold neither elements nor text. An unclosed element ends with its par
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Callable
+import sys
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -21,14 +23,15 @@ from productlake.functions.batched import apply_to_batches
 # The HTML elements that never have content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Every branch may end at the end of the page, so a cut-off page never makes the search start over.
+# Every branch may end at the end of the page and none backtracks, so even a cut-off page is read once.
 _MARKUP = re.compile(
     r"""(<(?:
-        (?i:script)(?=[\s/>]) [^<]* (?:<(?!/(?i:script)\s*>)[^<]*)* [^>]*>?
-      | (?i:style)(?=[\s/>]) [^<]* (?:<(?!/(?i:style)\s*>)[^<]*)* [^>]*>?
-      | /?[A-Za-z][^>=]* (?:=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*)[^>=]*)* >?
+        /[A-Za-z][^>]*+>?
+      | [sS](?i:cript)(?=[\s/>]) [^<]*+ (?:<(?!/(?i:script)\s*>)[^<]*+)*+ [^>]*+>?
+      | [sS](?i:tyle)(?=[\s/>]) [^<]*+ (?:<(?!/(?i:style)\s*>)[^<]*+)*+ [^>]*+>?
+      | [A-Za-z][^>=]*+ (?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+ >?
       | !--.*?(?:-->|\Z)
-      | [!?][^>]*>?
+      | [!?][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
@@ -47,6 +50,21 @@ class Field(NamedTuple):
     read: Callable
 
 
+def _attributes(tag):
+    found = _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end())
+    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+
+
+def _meets(attributes, conditions):
+    for css_class, element_id, name, value in conditions:
+        if css_class:
+            if css_class not in attributes.get("class", "").split():
+                return False
+        elif attributes.get(name or "id") != (element_id or value):
+            return False
+    return True
+
+
 class _Tags(dict):
     """Tag text -> (name, role, selectors matched, attributes). Pages share templates, so most tags repeat."""
 
@@ -62,22 +80,17 @@ class _Tags(dict):
 
     def _describe(self, tag):
         start = _TAG_NAME.match(tag)
-        name = start[2].lower() if start and tag.endswith(">") else None
+        name = sys.intern(start[2].lower()) if start and tag.endswith(">") else None
         if name in (None, "script", "style"):
-            return None, _STANDS_ALONE, (), {}
+            return None, _STANDS_ALONE, (), None
         if start[1]:
-            return name, _CLOSES, (), {}
-        attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(tag, start.end())}
-        classes = attributes.get("class", "").split()
-        matched = []
-        for selector, conditions in self.candidates.get(name, ()):
-            for css_class, element_id, key, value in conditions:
-                if css_class not in classes if css_class else attributes.get(key or "id") != (element_id or value):
-                    break
-            else:
-                matched.append(selector)
+            return name, _CLOSES, (), None
         self_closing = tag.endswith("/>") and _ATTRIBUTE.sub("", tag).endswith("/>")
-        return name, _STANDS_ALONE if self_closing or name in VOID_ELEMENTS else _OPENS, matched, attributes
+        role = _STANDS_ALONE if self_closing or name in VOID_ELEMENTS else _OPENS
+        if name not in self.candidates:
+            return name, role, (), None
+        attributes = _attributes(tag)
+        return name, role, tuple([s for s, conditions in self.candidates[name] if _meets(attributes, conditions)]), attributes
 
 
 class _Page:
@@ -89,29 +102,33 @@ class _Page:
         self.tags = tags
         self.parts = parts = _MARKUP.split(html)
         self.ends = ends = [len(parts)] * len(parts)
-        self.matches = matches = {}
-        open_names, open_elements = [], []
-        for at, (name, role, selectors, _) in zip(range(1, len(parts), 2), map(tags.__getitem__, parts[1::2])):
-            if role == _CLOSES:
-                if name in open_names:
-                    while open_names.pop() != name:
-                        ends[open_elements.pop()] = at
-                    ends[open_elements.pop()] = at
-                continue
+        self.matches = matches = defaultdict(list)
+        # The open elements are kept per tag name; the stack holds, for each of them, its name's list.
+        open_elements, open_by_name, at = [], defaultdict(list), -1
+        for name, role, selectors, _ in map(tags.__getitem__, parts[1::2]):
+            at += 2
+            namesakes = open_by_name[name]
             if role == _OPENS:
-                open_names.append(name)
-                open_elements.append(at)
-            else:
+                namesakes.append(at)
+                open_elements.append(namesakes)
+            elif role == _STANDS_ALONE:
                 ends[at] = at
-            for selector in selectors:
-                matches.setdefault(selector, []).append(at)
+            elif namesakes:
+                while (unclosed := open_elements.pop()) is not namesakes:
+                    ends[unclosed.pop()] = at
+                ends[namesakes.pop()] = at
+            if selectors:
+                for selector in selectors:
+                    matches[selector].append(at)
 
     def inside(self, element, selector):
-        found = self.matches.get(selector, ())
-        return found[bisect_left(found, element + 1) : bisect_left(found, self.ends[element])]
+        found = self.matches[selector]
+        return found[bisect(found, element) : bisect(found, self.ends[element])]
 
     def text(self, element):
-        return "".join(map(unescape, self.parts[element + 1 : self.ends[element] : 2]))
+        pieces = self.parts[element + 1 : self.ends[element] : 2]
+        text = "".join(pieces)
+        return "".join(map(unescape, pieces)) if "&" in text else text
 
     def attributes(self, element):
         return self.tags[self.parts[element]][3]
@@ -140,8 +157,9 @@ def first(selector: str, field: Field = TEXT) -> Field:
     read = field.read
 
     def read_first(page, element):
-        found = page.inside(element, selector)
-        return read(page, found[0]) if found else None
+        found = page.matches[selector]
+        place = bisect(found, element)
+        return read(page, found[place]) if place < len(found) and found[place] < page.ends[element] else None
 
     return Field(field.data_type, (selector, *field.selectors), read_first)
 
@@ -166,12 +184,16 @@ def record(**fields: Field) -> Field:
     )
 
 
+def read_pages(pages: Iterable[str | None], field: Field) -> Iterator:
+    """``field`` of each page as plain Python values, which is also a quick way to try a selector out."""
+    tags = _Tags(field.selectors)
+    return (field.read(_Page(page, tags), _Page.WHOLE) if page else None for page in pages)
+
+
 def extract(html: Column | str, field: Field) -> Column:
     """``field`` of each page as a column; null where the page is null or empty."""
-    _, selectors, read = field
 
     def read_markup(pages):
-        tags = _Tags(selectors)
-        return (read(_Page(page, tags), _Page.WHOLE) if page else None for page in pages)
+        return read_pages(pages, field)
 
     return apply_to_batches(read_markup, html, field.data_type)

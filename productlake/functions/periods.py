@@ -7,6 +7,9 @@ daylight-saving gap; these expressions never involve a zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options with which ``to_json`` keeps the microseconds of such times.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def month_start(column: str) -> Column:
     """The first day of the time's month."""

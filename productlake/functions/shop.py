@@ -28,7 +28,7 @@ def file_stem(url: Text) -> Column:
 
 def price_amount(text: Text) -> Column:
     """The first number in a price text, without thousands separators."""
-    return without(F.regexp_extract(without(text, "\n"), AMOUNT, 0), ",").try_cast("double")
+    return without(F.regexp_substr(without(text, "\n"), F.lit(AMOUNT)), ",").try_cast("double")
 
 
 def price_symbol(text: Text, default: str | None = DEFAULT_SYMBOL) -> Column:

@@ -30,9 +30,7 @@ def name_key(text: Text) -> Column:
 
 def head(text: Text, characters: int | None) -> Column:
     """The first ``characters`` code points, or the whole text for ``None``."""
-    if characters is None:
-        return F.col(text) if isinstance(text, str) else text
-    return F.substring(text, 1, characters)
+    return _column(text) if characters is None else F.substring(text, 1, characters)
 
 
 def digits_of(text: Text) -> Column:
@@ -42,12 +40,21 @@ def digits_of(text: Text) -> Column:
 
 def whole_number(text: Text, sql_type: str = "int", max_digits: int | None = None) -> Column:
     """The text as a number if it is nothing but digits and fits the type."""
-    return F.regexp_extract(text, rf"\A[0-9]{{1,{max_digits or ''}}}\z", 0).try_cast(sql_type)
+    return _number(text, f"[0-9]{{1,{max_digits or ''}}}", sql_type)
 
 
 def decimal_number(text: Text, sql_type: str = "float") -> Column:
     """The text as a number if it is digits with an optional fraction after a dot."""
-    return F.regexp_extract(text, r"\A[0-9]+(?:\.[0-9]+)?\z", 0).try_cast(sql_type)
+    return _number(text, r"[0-9]+(?:\.[0-9]+)?", sql_type)
+
+
+def _number(text: Text, pattern: str, sql_type: str) -> Column:
+    """A cast alone would also take signs, blanks and exponents, and pays for an exception on each failure."""
+    return F.when(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), _column(text)).try_cast(sql_type)
+
+
+def _column(text: Text) -> Column:
+    return F.col(text) if isinstance(text, str) else text
 
 
 def has_letter(text: Text) -> Column:
@@ -55,11 +62,6 @@ def has_letter(text: Text) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
 
 
-def trigrams(text: Text) -> Column:
-    """Every run of three consecutive code points, repeats included."""
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
-
-
 def distinct_words(*texts: Text) -> Column:
     """The different lower-cased words of the texts together; null counts as no text."""
     joined = F.lower(F.concat_ws(" ", *texts))

@@ -95,7 +95,7 @@ def store_replies(store: Store, raw_replies: DataFrame, load_id: str) -> None:
 def save_profiles(store: Store, name: str, max_chars: int | None = DEFAULT_MAX_CHARS) -> DataFrame:
     """Write each language's trigram profile, taken from the texts as they stand, and return it.
 
-    ``languages.trigram_model`` turns the table into a model for ``languages.top_language``.
+    ``languages.TrigramModel`` turns the table into a model for ``languages.top_language``.
     """
     examples = languages.labelled(review_texts(store), store.read(REVIEW_LANGUAGES))
     with Scratch(store.spark) as scratch:

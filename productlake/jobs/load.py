@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from productlake.functions.periods import month_start
 from productlake.operators import records as shape
 from productlake.operators.increments import SITE_REVIEW, fresh_reviews, marks
-from productlake.operators.keyed import first_per_key, union_all
+from productlake.operators.keyed import union_all
 from productlake.operators.records import Screened
 from productlake.session import in_parallel
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import (
-    GRANULAR_CATEGORIES,
     PRICES,
     PRODUCT_CATEGORIES,
     PRODUCT_TABLES,
@@ -59,21 +58,24 @@ class Load:
     def add_details(self, product_records: DataFrame, review_records: DataFrame | None, symbols: DataFrame) -> None:
         """The second half: links, prices, reviews and the quarantine, which do not depend on each other."""
         products = self.store.read(PRODUCTS)
-        links = shape.screen_links(product_records, products, self.store.read(GRANULAR_CATEGORIES))
-        prices = shape.screen_prices(product_records, symbols, products)
         reviews = None if review_records is None else shape.screen_reviews(review_records, products)
         in_parallel(
             self.store.spark,
-            lambda: self.add_links(links),
-            lambda: self.add_prices(prices),
             lambda: reviews and self.add_reviews(reviews),
-            lambda: self.quarantine(shape.screen_products(product_records), links, prices, reviews=reviews),
+            lambda: self.add_prices(shape.screen_prices(product_records, symbols, products)),
+            lambda: self.add_links(shape.screen_links(product_records, products)),
+            lambda: self.quarantine(shape.screen_visits(product_records, symbols), reviews),
         )
 
     def add_categories(self, product_records: DataFrame) -> None:
         """Add the categories that each tier lacks: main, then middle, then granular."""
-        for tier, table in TIERS.items():
-            self.store.insert(table, shape.category_rows(product_records, tier), self.load_id)
+        stored = union_all(self.store.read(table).selectExpr(f"'{tier}' AS tier", "category_id") for tier, table in TIERS.items())
+        with Scratch(self.store.spark) as scratch:
+            new = scratch.hold(shape.category_rows(product_records).join(stored, ["tier", "category_id"], "left_anti"))
+            sizes = new.selectExpr(*(f"count_if(tier = '{tier}') AS {tier}" for tier in TIERS)).first()
+            for tier, table in TIERS.items():
+                if sizes[tier]:
+                    self.store.append(table, table.fit(new.where(f"tier = '{tier}'")), self.load_id)
 
     def add_products(self, records: Screened) -> None:
         """Add the products that the store lacks, each from its earliest valid record."""
@@ -84,9 +86,10 @@ class Load:
         self.store.insert(PRODUCT_CATEGORIES, offers.accepted().select(*PRODUCT_CATEGORIES.key).distinct(), self.load_id)
 
     def add_prices(self, records: Screened) -> None:
-        """Append one price per visit that the history does not have yet."""
+        """Append one price per visit that the history does not have yet; only the batch's months are searched."""
         visit = ["source_id", "item_id", "scrape_timestamp"]
-        self.store.insert_numbered(PRICES, shape.price_rows(records.accepted()), self.load_id, visit)
+        recent = F.col("scrape_month") >= records.records.select(F.min(month_start("scraped_at"))).scalar()
+        self.store.insert_numbered(PRICES, shape.price_rows(records.accepted()), self.load_id, visit, among=recent)
 
     def add_reviews(self, records: Screened) -> None:
         """Append the reviews that are newer than their product's newest one from other loads."""
@@ -97,12 +100,11 @@ class Load:
         """Each product's high-water mark as this load finds it."""
         return marks(self.store.apart_from(REVIEWS, self.load_id))
 
-    def quarantine(self, *products: Screened, reviews: Screened | None = None) -> None:
+    def quarantine(self, products: Screened | None = None, reviews: Screened | None = None) -> None:
         """Keep the refused records, once per reason."""
-        rejected = [records.rejected(self.product_feed) for records in products]
-        rejected += [reviews.rejected(self.review_feed)] if reviews else []
-        fullest = first_per_key(union_all(rejected), QUARANTINED_RECORDS.key, ["-length(record)"])
-        self.store.insert(QUARANTINED_RECORDS, fullest, self.load_id)
+        feeds = {self.product_feed: products, self.review_feed: reviews}
+        rejected = union_all(records.rejected(feed) for feed, records in feeds.items() if records)
+        self.store.insert(QUARANTINED_RECORDS, rejected.distinct(), self.load_id)
 
     def report(self) -> DataFrame:
         """(table_name, rows_before, rows_added) for the seven tables, counted from the store."""

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from productlake.jobs.load import Load
 from productlake.operators.extraction import product_records, review_records
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.monitoring import frontier
 from productlake.operators.pages import check_page_kinds, parse_pages
-from productlake.session import in_parallel
+from productlake.session import cached, in_parallel
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import FETCH_COLUMNS, PRICES, PRODUCT_CATEGORIES, PRODUCTS, QUARANTINED_PAGES, REVIEWS, Table
@@ -21,7 +20,7 @@ CLEAN_PAGES = Table(
     derived=dict(fetch_date="CAST(fetched_at AS date)"),
     partition_by=("page_kind", "fetch_date"),
 )
-REFUSED_FETCHES = Table("refused_fetches", dict(FETCH_COLUMNS, status="string", other_kind="string"), key=("fetch_id",))
+QUARANTINED_FETCHES = Table("quarantined_fetches", dict(FETCH_COLUMNS, status="string", other_kind="string"), key=("fetch_id",))
 LOADABLE_PAGES = Table("loadable_pages", FETCH_COLUMNS, key=("fetch_id",))
 FETCHED_PRODUCTS = Table("fetched_products", dict(item_id="string"), key=("load_id", "item_id"))
 WORK_LIST = Table(
@@ -74,13 +73,13 @@ def gains_per_product(store: Store, load_id: str) -> DataFrame:
 
 
 def ingest(store: Store, fetches: DataFrame, load_id: str) -> None:
-    """File each fetch once: as a clean page if it is what was asked for, else as refused, with its status."""
-    _divide(store, check_page_kinds(fetches), "status = 'ok'", CLEAN_PAGES, REFUSED_FETCHES, load_id)
+    """File each fetch once: as a clean page if it is what was asked for, else in quarantine with its status."""
+    _divide(store, check_page_kinds(fetches), "status = 'ok'", CLEAN_PAGES, QUARANTINED_FETCHES, load_id)
 
 
 def ingest_report(store: Store) -> DataFrame:
     """Every ingested fetch with its status, and whether it is its run's latest fetch of the page with content."""
-    fetches = union_all([store.read(CLEAN_PAGES).selectExpr("*", "'ok' AS status"), store.read(REFUSED_FETCHES)])
+    fetches = union_all([store.read(CLEAN_PAGES).selectExpr("*", "'ok' AS status"), store.read(QUARANTINED_FETCHES)])
     fetches = fetches.withColumn("page", F.expr("coalesce(string(page_no), '')"))
     same_page = ["run_id", "url", "page_kind", "page"]
     current = fetches.where("status <> 'empty'").groupBy(*same_page).agg(F.expr("max(struct(fetched_at, fetch_id)) AS current"))
@@ -96,16 +95,13 @@ def screen(store: Store, fetches: DataFrame, load_id: str) -> None:
 
 
 def _divide(store: Store, judged: DataFrame, passes: str, passed: Table, failed: Table, load_id: str) -> None:
-    """Write to two tables from one parse. The cache keeps its lineage, so lost blocks are parsed again."""
-    judged = judged.persist(StorageLevel.DISK_ONLY)
-    try:
+    """Write to two tables from one parse."""
+    with cached(judged):
         in_parallel(
             store.spark,
             lambda: store.insert(passed, judged.where(passes).dropDuplicates(["fetch_id"]), load_id),
             lambda: store.insert(failed, judged.where(f"NOT ({passes})").dropDuplicates(["fetch_id"]), load_id),
         )
-    finally:
-        judged.unpersist()
 
 
 def publish_work_list(store: Store, fetches: DataFrame, load_id: str) -> DataFrame:

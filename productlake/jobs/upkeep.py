@@ -52,15 +52,18 @@ def _screen_for(store: Store, table: Table, rows: DataFrame) -> Screened:
     for column, parent in table.parents.items():
         checked = with_presence(checked, column, store.read(parent), parent.key[0], f"has_{column}")
         rules[f"{column}_not_in_{parent.name}"] = f"{column} IS NOT NULL AND NOT has_{column}"
-    return Screened(checked, rules, f"to_json(struct({', '.join(table.key)}))", rows.columns)
+    return Screened(rows, checked, rules, f"to_json(struct({', '.join(table.key)}))")
 
 
 def import_report(store: Store) -> DataFrame:
-    """(table_name, imported, rejected) for the eight tables, read by name from the store's namespace."""
-    spark = store.spark
-    names = [table.name for table in STORE_TABLES]
-    imported = [spark.table(store.catalog_name(t)).selectExpr(f"'{t.name}' AS table_name", "true AS kept") for t in STORE_TABLES]
-    rejected = spark.table(store.catalog_name(QUARANTINED_RECORDS)).where(F.col("feed").isin(names))
+    """(table_name, imported, rejected) for the eight tables, read by name if the store has a namespace."""
+    spark, names = store.spark, [table.name for table in STORE_TABLES]
+
+    def read(table: Table) -> DataFrame:
+        return spark.table(store.catalog_name(table)) if store.namespace else store.read(table)
+
+    imported = [read(table).selectExpr(f"'{table.name}' AS table_name", "true AS kept") for table in STORE_TABLES]
+    rejected = read(QUARANTINED_RECORDS).where(F.col("feed").isin(names))
     rejected = rejected.select("feed", "record_key").distinct().selectExpr("feed AS table_name", "false AS kept")
     return (
         union_all([*imported, rejected, spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))])

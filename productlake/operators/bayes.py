@@ -8,58 +8,68 @@ from pyspark.sql import functions as F
 from productlake.operators.keyed import lookup
 
 MAX_LABELS = 1_000
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 128 * 2**20
+ROW_OVERHEAD_BYTES = 64
 
 
 class NaiveBayes:
     """A model over ``counts`` of (label, feature, occurrences), which should be a written table.
 
     ``smoothing`` gives the count to add to every feature of a label, from the label's share of all
-    occurrences. Only the labels and their totals are collected; the counts stay a DataFrame.
+    occurrences. No more than ``broadcast_bytes`` of the model is ever sent to every executor.
     """
 
-    def __init__(self, counts: DataFrame, smoothing: Callable[[float], float] = lambda share: 1.0):
+    def __init__(
+        self, counts: DataFrame, smoothing: Callable[[float], float] = lambda share: 1, broadcast_bytes: int = BROADCAST_BYTES
+    ):
         self._counts = counts
         self._smoothing = smoothing
-        vocabulary = counts.selectExpr("count(DISTINCT feature)").scalar()
-        totals = counts.groupBy("label").agg(F.sum("occurrences")).withColumn("vocabulary", vocabulary)
-        totals = totals.orderBy("label").limit(MAX_LABELS + 1).collect()
-        if len(totals) > MAX_LABELS:
+        # One row per label with its total, and one without label that counts the different features.
+        summary = dict(
+            counts.groupingSets([["label"], ["feature"]], "label", "feature")
+            .agg(F.expr("sum(occurrences) AS occurrences"))
+            .groupBy("label")
+            .agg(F.expr("sum(IF(label IS NULL, 1, occurrences))"))
+            .orderBy("label")
+            .take(MAX_LABELS + 2)
+        )
+        self.vocabulary = summary.pop(None, 0)
+        if len(summary) > MAX_LABELS:
             raise ValueError(f"The training data has more than {MAX_LABELS} different labels.")
-        self.totals = {label: total for label, total, _ in totals}
-        self.labels = list(self.totals)
-        self.vocabulary = totals[0].vocabulary if totals else 0
+        self.totals = summary
+        self.labels = list(summary)
+        self._capacity = max(broadcast_bytes // (8 * len(self.labels) + ROW_OVERHEAD_BYTES), 1)
+        self.fits_broadcast = self.vocabulary <= self._capacity
 
-    def log_likelihoods(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    def weights(self) -> DataFrame:
+        """One row per feature: its frequency, and its log probability under each label as ``weight_<n>``."""
+        columns, occurrences = [F.expr("sum(occurrences) AS frequency")], sum(self.totals.values())
+        for place, total in enumerate(self.totals.values()):
+            added = float(self._smoothing(total / occurrences))
+            count = f"sum(IF(place = {place + 1}, occurrences, 0))"
+            columns.append(F.expr(f"ln(({count} + {added}D) / {total + added * self.vocabulary}D) AS weight_{place}"))
+        placed = self._counts.withColumn("place", F.array_position(F.lit(self.labels), F.col("label")))
+        return placed.groupBy("feature").agg(*columns)
+
+    def log_likelihoods(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``keys`` and ``scores``: per label, in the order of ``labels``, the log likelihood of a row's ``features``.
 
         Features never seen in training are skipped; ``scores`` is null if that leaves none.
 
-        As many of the commonest features as fit into ``broadcast_bytes`` are matched where the rows lie.
-        Only occurrences of the remaining, rare ones are shuffled, so that join has no hot keys.
+        As many of the commonest features as may be broadcast are matched where the rows lie. Only
+        occurrences of the remaining, rare ones are shuffled, so that join has no hot keys.
         """
         if not self.labels:
             return rows.selectExpr(*keys, "CAST(NULL AS array<double>) AS scores")
         features = rows.selectExpr(*keys, "explode_outer(features) AS feature")
-        weights = self._weights()
-        capacity = max(broadcast_bytes // (8 * len(self.labels) + 64), 1)
-        if self.vocabulary <= capacity:
+        weights = self.weights()
+        if self.fits_broadcast:
             matched = features.join(F.broadcast(weights), "feature", "left")
         else:
-            # Fewer than `capacity` features can each hold more than this share of all occurrences.
-            is_common = f"frequency > {sum(self.totals.values()) // capacity}"
+            # Fewer features than the capacity can each hold more than this share of all occurrences.
+            is_common = f"frequency > {sum(self.totals.values()) // self._capacity}"
             common = F.broadcast(weights.where(is_common))
             rare = lookup(features.join(common, "feature", "left_anti"), weights.where(f"NOT {is_common}"), ["feature"], "inner")
             matched = features.join(common, "feature", "left").unionByName(rare)
         sums = ", ".join(f"sum(weight_{place})" for place in range(len(self.labels)))
         return matched.groupBy(*keys).agg(F.expr(f"IF(count(weight_0) = 0, NULL, array({sums})) AS scores"))
-
-    def _weights(self) -> DataFrame:
-        """One row per feature, with its log probability under each label as a column."""
-        columns, occurrences = [F.expr("sum(occurrences) AS frequency")], sum(self.totals.values())
-        for place, total in enumerate(self.totals.values()):
-            added = float(self._smoothing(total / occurrences))
-            count = f"sum(IF(place = {place + 1}, occurrences, 0))"
-            columns.append(F.expr(f"ln(({count} + {added}D) / {total + added * self.vocabulary}D) AS weight_{place}"))
-        placed = self._counts.withColumn("place", F.array_position(F.lit(self.labels), F.col("label")))
-        return placed.groupBy("feature").agg(*columns)

@@ -10,6 +10,8 @@ from productlake.operators.records import PARENT_ID_OF_TIER
 from productlake.operators.reviews import STARS, first_tags, rating_totals
 from productlake.sources.tables import MAIN_CATEGORIES, TIERS
 
+OVERLAP_BLOCK = 64
+
 _REVIEW_SUMMARY = ("coalesce(sum(review_count), 0) AS review_count", "try_divide(sum(stars), sum(rated)) AS mean_rating")
 
 
@@ -74,8 +76,9 @@ def conflicts(records: DataFrame, categories: DataFrame) -> DataFrame:
 def overlap(links: DataFrame) -> DataFrame:
     """Each pair of categories that share products, with the number and each side's share.
 
-    Products with the same set of categories are counted together first. Pairs are then listed once per
-    distinct set, never per product, and each one listed is a row of the result.
+    Products with the same set of categories are counted together first, so a pair is listed once per distinct
+    set rather than per product, and only pairs of the result are ever listed. A large set is shared out among
+    tasks in blocks.
     """
     category_sets = (
         links.groupBy("item_id")
@@ -84,8 +87,13 @@ def overlap(links: DataFrame) -> DataFrame:
         .groupBy("ids")
         .count()
     )
+    blocks = (
+        category_sets.selectExpr("*", f"explode(sequence(1, array_size(ids), {OVERLAP_BLOCK})) AS start")
+        .selectExpr("count", "slice(ids, start, array_size(ids)) AS ids")
+        .repartition("ids")
+    )
     pairs = (
-        category_sets.selectExpr("*", "posexplode(ids) AS (place, category_a)")
+        blocks.selectExpr("*", f"posexplode(slice(ids, 1, {OVERLAP_BLOCK})) AS (place, category_a)")
         .selectExpr("count", "category_a", "explode(slice(ids, place + 2, array_size(ids))) AS category_b")
         .groupBy("category_a", "category_b")
         .agg(F.expr("sum(count) AS shared_products"))

@@ -1,6 +1,6 @@
 """From parsed pages to rows: departments, catalog entries, products, category paths and reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.shop import file_stem, price_amount, price_symbol, review_time
@@ -58,24 +58,25 @@ def review_records(review_pages: DataFrame, *columns: str) -> DataFrame:
 
     The site's review id and the user name only count together: without one, both are null.
     """
-    reviews = review_pages.selectExpr(
-        *columns, "fetch_id", "fetched_at", "item_id", "page_no", "posexplode(reviews) AS (place, review)"
-    )
-    user_id = F.when(F.isnotnull("review.user_name"), whole_number("review.id", "bigint", max_digits=18))
-    lines = r"concat_ws('', '\n' || block.heading, '\n' || block.body)"
-    return reviews.withColumns({"user_id": user_id, "post_timestamp": review_time("review.time_text")}).selectExpr(
-        "xxhash64(fetch_id, place) AS record_id",
-        "fetch_id AS scrape_id",
-        "fetched_at AS scraped_at",
-        "item_id",
-        "page_no",
-        "place + 1 AS review_no",
-        "user_id",
-        "IF(user_id IS NULL, NULL, review.user_name) AS user_name",
-        "review.title AS review_title",
-        "review.stars AS review_rating",
-        "review.attributes AS review_attributes",
-        f"array_join(transform(review.blocks, block -> {lines}), '') AS review_text",
-        "post_timestamp",
-        *columns,
-    )
+
+    def line(text: Column) -> Column:
+        return F.concat(F.lit("\n"), text)
+
+    def typed(review: Column, place: Column) -> Column:
+        user_id = F.when(F.isnotnull(review["user_name"]), whole_number(review["id"], "bigint", max_digits=18))
+        blocks = F.transform(review["blocks"], lambda block: F.concat_ws("", line(block["heading"]), line(block["body"])))
+        return F.struct(
+            (place + 1).alias("review_no"),
+            user_id.alias("user_id"),
+            F.when(F.isnotnull(user_id), review["user_name"]).alias("user_name"),
+            review["title"].alias("review_title"),
+            review["stars"].alias("review_rating"),
+            review["attributes"].alias("review_attributes"),
+            F.array_join(blocks, "").alias("review_text"),
+            review_time(review["time_text"]).alias("post_timestamp"),
+        )
+
+    # Reviews are typed before they are unnested; otherwise every later filter would parse them again.
+    pages = review_pages.selectExpr("fetch_id AS scrape_id", "fetched_at AS scraped_at", "item_id", "page_no", *columns, "reviews")
+    reviews = pages.select(*pages.columns[:-1], F.inline(F.transform("reviews", typed)))
+    return reviews.selectExpr("xxhash64(scrape_id, review_no) AS record_id", "*")

@@ -1,10 +1,14 @@
 """Detecting the language of reviews with a character-trigram model learned from those already tagged."""
 
+from functools import cached_property
+
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from productlake.functions.text import has_letter, head, trigrams
-from productlake.operators.bayes import NaiveBayes
+from productlake.functions.text import has_letter, head
+from productlake.functions.trigrams import partial_counts, summed_weights, trigrams, weight_matrix
+from productlake.operators.bayes import BROADCAST_BYTES, NaiveBayes
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import lowest
 from productlake.operators.reviews import first_tags
@@ -34,13 +38,27 @@ def labelled(reviews: DataFrame, tags: DataFrame) -> DataFrame:
 
 def trigram_counts(examples: DataFrame, text: Column) -> DataFrame:
     """(language_name, trigram, occurrences) over the ``text`` of labelled reviews."""
-    occurrences = examples.select("language_name", F.explode(trigrams(text)).alias("trigram"))
-    return occurrences.groupBy("language_name", "trigram").agg(F.expr("count(*) AS occurrences"))
+    counts = partial_counts(examples, "language_name", text)
+    return counts.groupBy("language_name", "trigram").agg(F.expr("sum(occurrences) AS occurrences"))
 
 
-def trigram_model(counts: DataFrame) -> NaiveBayes:
+class TrigramModel(NaiveBayes):
     """The add-one smoothed model of a written table of trigram counts."""
-    return NaiveBayes(counts.selectExpr("language_name AS label", "trigram AS feature", "occurrences"))
+
+    def __init__(self, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        renamed = counts.selectExpr("language_name AS label", "trigram AS feature", "occurrences")
+        super().__init__(renamed, broadcast_bytes=broadcast_bytes)
+
+    def score(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
+        """``log_likelihoods`` of the text's trigrams; without any shuffle if the whole model may be broadcast."""
+        if self.labels and self.fits_broadcast:
+            return rows.select(*keys, summed_weights(text, self._matrix).alias("scores"))
+        return self.log_likelihoods(rows.select(*keys, trigrams(text).alias("features")), keys)
+
+    @cached_property
+    def _matrix(self) -> Broadcast:
+        weights = self.weights().drop("frequency")
+        return weights.sparkSession.sparkContext.broadcast(weight_matrix(weights.toArrow()))
 
 
 def with_log_probabilities(counts: DataFrame) -> DataFrame:
@@ -52,7 +70,7 @@ def with_log_probabilities(counts: DataFrame) -> DataFrame:
     )
 
 
-def top_language(reviews: DataFrame, text: Column, model: NaiveBayes, *columns: str) -> DataFrame:
+def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns: str) -> DataFrame:
     """Each review's likeliest language, its ``score`` and its ``percentage`` of the likelihood of all languages.
 
     Of equal scores the first name wins. All three are null if the text has no trigram known to the model.
@@ -60,7 +78,7 @@ def top_language(reviews: DataFrame, text: Column, model: NaiveBayes, *columns:
     keys = ["review_id", *columns]
     best = f"array_position(transform(scores, s -> s >= array_max(scores) - {SCORE_TOLERANCE}), true) - 1"
     return (
-        model.log_likelihoods(reviews.select(*keys, trigrams(text).alias("features")), keys)
+        model.score(reviews, keys, text)
         .withColumns({"best": F.expr(f"int({best})"), "languages": F.lit(model.labels).cast("array<string>")})
         .selectExpr(
             *keys,
@@ -75,7 +93,7 @@ class LanguageDetector:
     """Names a language for every text that has a letter; case makes no difference to it."""
 
     def __init__(self, counts: DataFrame, max_chars: int | None = DEFAULT_MAX_CHARS):
-        self.model = trigram_model(counts)
+        self.model = TrigramModel(counts)
         self.max_chars = max_chars
 
     @staticmethod

@@ -8,7 +8,7 @@ from productlake.functions.shop import entity_id, review_time
 from productlake.functions.text import trimmed
 from productlake.operators.extraction import IS_DEPARTMENT
 from productlake.operators.keyed import with_presence
-from productlake.operators.ordered import OrderedGroups, running_max
+from productlake.operators.ordered import OrderedGroups, previous_row
 from productlake.operators.pages import IS_EMPTY, parse_pages, run_pages
 from productlake.sources import layout
 
@@ -120,7 +120,7 @@ def listing_changes(fetches: DataFrame) -> DataFrame:
     pages = run_pages(parse_pages(fetches, "catalog"), f"{places} AS places").where("array_size(places) > 0")
     crawls = OrderedGroups(fetches.where("page_kind = 'catalog'"), ["url"], ["fetched_at", "fetch_id"])
     return (
-        crawls.running(pages, before={"previous": running_max("struct(fetched_at, fetch_id, run_id, places)")})
+        crawls.running(crawls.reusable(pages), before={"previous": previous_row("fetched_at", "fetch_id", "run_id", "places")})
         .where("previous IS NOT NULL")
         .selectExpr(
             "run_id",

@@ -12,36 +12,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from productlake.functions.periods import EXACT_TIMES
 from productlake.session import task_rows
+from productlake.sources.files import materialize
 
 MAX_CUTS = 8_192
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 HISTOGRAM_BITS = 12
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class Running(NamedTuple):
-    """An aggregate of a SQL expression: its result over no rows, and how two partial results merge."""
+    """An aggregate of the SQL expression ``value``, as templates for each place where it is computed.
+
+    ``total`` covers a slice, ``before`` and ``after`` the rows on either side of a row, and ``merge``
+    combines two results. No frame starts at the current row, since Spark needs quadratic time for those.
+    """
 
-    function: str
     value: str
-    over_nothing: str
+    total: str
+    before: str
+    after: str
     merge: str
 
 
 def running_sum(value: str = "1") -> Running:
-    """The sum of ``value``, by default the number of rows; 0 over no rows."""
-    return Running("sum", value, "0", "{} + coalesce({}, 0)")
+    """The sum of a whole-numbered ``value``, by default the number of rows; 0 over no rows."""
+    before = "coalesce(sum({value}) OVER ({forward} " + _EARLIER + "), 0)"
+    after = "sum({value}) OVER ({forward} " + _ALL + ") - sum({value}) OVER ({forward} " + _SO_FAR + ")"
+    return Running(value, "sum({value})", before, after, "{} + coalesce({}, 0)")
 
 
 def running_min(value: str) -> Running:
-    """The least ``value``. For a struct that starts with the order columns, that is the first row."""
-    return Running("min", value, "NULL", "least({}, {})")
+    """The least ``value``."""
+    return _extreme(value, "min({value})", "least({}, {})")
 
 
 def running_max(value: str) -> Running:
-    """The greatest ``value``. For a struct that starts with the order columns, that is the last row."""
-    return Running("max", value, "NULL", "greatest({}, {})")
+    """The greatest ``value``."""
+    return _extreme(value, "max({value})", "greatest({}, {})")
+
+
+def _extreme(value: str, total: str, merge: str) -> Running:
+    return Running(value, total, f"{total} OVER ({{forward}} {_EARLIER})", f"{total} OVER ({{backward}} {_EARLIER})", merge)
+
+
+def previous_row(*columns: str) -> Running:
+    """For ``before``: a struct of the row just before. ``columns`` must start with those of a unique order."""
+    return running_max(f"struct({', '.join(columns)})")._replace(before="lag({value}) OVER ({forward})")
+
+
+def next_row(*columns: str) -> Running:
+    """For ``after``: a struct of the row just after. ``columns`` must start with those of a unique order."""
+    return running_min(f"struct({', '.join(columns)})")._replace(after="lead({value}) OVER ({forward})")
 
 
 Aggregates = Mapping[str, Running]
@@ -58,22 +85,23 @@ class OrderedGroups:
     def __init__(self, guide: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self.slice_number = self._plan_slices(guide.select(*self.keys, *self.order))
+        self._cuts = self._plan_cuts(guide.select(*self.keys, *self.order))
 
     def running(self, rows: DataFrame, before: Aggregates | None = None, after: Aggregates | None = None) -> DataFrame:
         """Add columns that aggregate the group's rows ``before`` and ``after`` each row, itself left out."""
         before, after = before or {}, after or {}
-        if self.slice_number is None:
+        if self._cuts is None:
             return _windowed(rows, self.keys, self.order, before, after)
 
         both = {**before, **after}
         slice_keys = [*self.keys, "_slice"]
-        sliced = rows.withColumn("_slice", self.slice_number)
+        in_cut_group, slice_number = self._cuts
+        sliced = rows.withColumn("_slice", F.when(in_cut_group, slice_number).otherwise(-1))
         inside = _windowed(sliced, slice_keys, self.order, before, after)
         totals = (
-            sliced.where("_slice >= 0")
-            .groupBy(*slice_keys)
-            .agg(*(F.expr(f"{each.function}({each.value}) AS {name}") for name, each in both.items()))
+            rows.where(in_cut_group)
+            .groupBy(*self.keys, slice_number.alias("_slice"))
+            .agg(*(F.expr(f"{each.total.format(value=each.value)} AS {name}") for name, each in both.items()))
         )
         outside = _windowed(totals, self.keys, ["_slice"], _of_totals(before), _of_totals(after))
         outside = outside.selectExpr(*(f"{key} AS _at_{key}" for key in slice_keys), *_of_totals(both))
@@ -83,13 +111,17 @@ class OrderedGroups:
             *rows.columns, *(f"{each.merge.format(name, f'_outside_{name}')} AS {name}" for name, each in both.items())
         )
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, made ready for ``running``, which reads them twice if any group is cut."""
+        return rows if self._cuts is None else materialize(rows)
+
     def paged(self, rows: DataFrame, page_size: int) -> DataFrame:
         """Add ``page_no``, from 0, dealing each group in order into pages of ``page_size`` rows."""
         counted = self.running(rows, before={"_earlier": running_sum()})
         return counted.selectExpr(*rows.columns, f"_earlier DIV {page_size} AS page_no")
 
-    def _plan_slices(self, positions: DataFrame) -> Column | None:
-        """A row's slice number, -1 in a group that stays whole; ``None`` if every group does."""
+    def _plan_cuts(self, positions: DataFrame) -> tuple[Column, Column] | None:
+        """Whether a row's group is cut and, if so, the row's slice number; ``None`` if all groups stay whole."""
         spark = positions.sparkSession
         size, limit = positions.count(), task_rows(spark)
         if size <= limit:
@@ -102,7 +134,7 @@ class OrderedGroups:
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
             .where(f"_rank % {SAMPLES_PER_SLICE} = 0")
             .limit(MAX_CUTS)
-            .agg(F.count("*"), F.to_json(F.collect_list(position)), F.collect_set(group))
+            .agg(F.count("*"), F.to_json(F.collect_list(position), EXACT_TIMES), F.collect_set(group))
             .first()
         )
         if not cut_count:
@@ -114,7 +146,7 @@ class OrderedGroups:
             F.lit(0),
             lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
         )
-        return F.when(group.isin(cut_groups), cuts_passed).otherwise(-1)
+        return group.isin(cut_groups), cuts_passed
 
 
 def _of_totals(aggregates: Aggregates) -> Aggregates:
@@ -122,16 +154,15 @@ def _of_totals(aggregates: Aggregates) -> Aggregates:
 
 
 def _windowed(rows: DataFrame, keys: list[str], order: list[str], before: Aggregates, after: Aggregates) -> DataFrame:
-    """Looking ahead is looking back in reverse order, because frames up to the end take quadratic time."""
-    columns = []
-    for aggregates, direction in ((before, "ASC"), (after, "DESC")):
-        window = (
-            f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{name} {direction}' for name in order)} "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        )
-        for name, each in aggregates.items():
-            columns.append(f"coalesce({each.function}({each.value}) OVER ({window}), {each.over_nothing}) AS {name}")
-    return rows.selectExpr("*", *columns)
+    windows = {
+        name: f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
+        for name, direction in (("forward", "ASC"), ("backward", "DESC"))
+    }
+    return rows.selectExpr(
+        "*",
+        *(f"{each.before.format(value=each.value, **windows)} AS {name}" for name, each in before.items()),
+        *(f"{each.after.format(value=each.value, **windows)} AS {name}" for name, each in after.items()),
+    )
 
 
 def lowest(rows: DataFrame, column: str, count: int) -> DataFrame:

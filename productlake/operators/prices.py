@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from productlake.functions.periods import month_start
 from productlake.operators.keyed import last_per_key, lookup, union_all
-from productlake.operators.ordered import OrderedGroups, running_max, running_min, running_sum
+from productlake.operators.ordered import OrderedGroups, next_row, previous_row, running_max, running_min, running_sum
 
 SERIES = ["item_id", "currency_type"]
 IS_REAL_PRICE = "price > 0 AND price < double('inf')"
@@ -51,9 +51,9 @@ def constant_periods(prices: DataFrame) -> DataFrame:
     series = OrderedGroups(prices, SERIES, ["scrape_timestamp"])
     moments = prices.groupBy(*SERIES, "scrape_timestamp").agg(F.expr("max_by(price, price_id) AS price"))
     changes = series.running(
-        moments, before={"previous": running_max("struct(scrape_timestamp, price)")}, after={"later": running_sum()}
+        moments, before={"previous": previous_row("scrape_timestamp", "price")}, after={"later": running_sum()}
     ).where("NOT previous.price <=> price")
-    return series.running(changes, after={"following": running_min("struct(scrape_timestamp, later)")}).selectExpr(
+    return series.running(series.reusable(changes), after={"following": next_row("scrape_timestamp", "later")}).selectExpr(
         *SERIES,
         "scrape_timestamp AS valid_from",
         "following.scrape_timestamp AS valid_to",

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.periods import EXACT_TIMES
 from productlake.functions.text import decimal_number, whole_number
 from productlake.operators.keyed import first_per_key, lookup, with_presence
 from productlake.sources.tables import PRODUCTS, REVIEWS, TIERS
@@ -38,20 +39,18 @@ PRODUCT_RULES = {
 ITEM_RULES = {"no_item_id": "item_id IS NULL", "unknown_item": "item_id IS NOT NULL AND NOT item_is_stored"}
 LINK_RULES = {**ITEM_RULES, "unknown_category": "NOT category_is_stored"}
 CURRENCY_RULES = {"unknown_currency": "price <> 0 AND currency_type IS NULL"}
-PRICE_RULES = {**ITEM_RULES, **CURRENCY_RULES, "bad_price": f"NOT {FINITE_PRICE}"}
+PRICE_RULES = {**CURRENCY_RULES, "bad_price": f"NOT {FINITE_PRICE}"}
 REVIEW_FIELD_RULES = {"no_item_id": "item_id IS NULL", "no_user_id": "user_id IS NULL", "no_time": "post_timestamp IS NULL"}
 REVIEW_RULES = {**REVIEW_FIELD_RULES, **ITEM_RULES}
 
-_JSON_OPTIONS = """map('timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
-
 
 class Screened(NamedTuple):
-    """Rows with the rules they are held to. ``key`` identifies a row; ``columns`` are its own columns."""
+    """``records`` with the rules they are held to. ``rows`` are the records plus any columns that the rules need."""
 
+    records: DataFrame
     rows: DataFrame
     rules: Rules
     key: str
-    columns: list[str]
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""
@@ -64,7 +63,7 @@ class Screened(NamedTuple):
             F.lit(feed).alias("feed"),
             F.expr(f"CAST({self.key} AS string) AS record_key"),
             F.expr(f"explode(array_compact(array({reasons}))) AS reason"),
-            F.expr(f"to_json(struct({', '.join(self.columns)}), {_JSON_OPTIONS}) AS record"),
+            F.to_json(F.struct(*self.records.columns), EXACT_TIMES).alias("record"),
         )
 
     def _any_broken(self) -> str:
@@ -82,38 +81,48 @@ def _with_item_check(records: DataFrame, products: DataFrame) -> DataFrame:
 
 def screen_products(records: DataFrame) -> Screened:
     """Product records, held to what a row of the product table needs."""
-    return Screened(records, PRODUCT_RULES, "scrape_id", records.columns)
+    return Screened(records, records, PRODUCT_RULES, "scrape_id")
+
+
+def screen_visits(records: DataFrame, symbols: DataFrame, price_rules: Rules = PRICE_RULES) -> Screened:
+    """Product records, held to what their product and their price need."""
+    return Screened(records, with_currency_code(records, symbols), {**PRODUCT_RULES, **price_rules}, "scrape_id")
 
 
-def screen_links(records: DataFrame, products: DataFrame, granular_categories: DataFrame) -> Screened:
-    """The (item_id, category_id) pair of each sound path, held to both its ends being stored."""
+def screen_links(records: DataFrame, products: DataFrame, granular_categories: DataFrame | None = None) -> Screened:
+    """The (item_id, category_id) pair of each sound path, held to a stored product and, if given, category."""
     offers = records.where(SOUND_PATH).selectExpr("scrape_id", "item_id", f"{GRANULAR_ID} AS category_id")
-    checked = with_presence(offers, "category_id", granular_categories, "category_id", "category_is_stored")
-    return Screened(_with_item_check(checked, products), LINK_RULES, "scrape_id", offers.columns)
+    checked = _with_item_check(offers, products)
+    if granular_categories is None:
+        return Screened(offers, checked, ITEM_RULES, "scrape_id")
+    checked = with_presence(checked, "category_id", granular_categories, "category_id", "category_is_stored")
+    return Screened(offers, checked, LINK_RULES, "scrape_id")
 
 
 def screen_prices(records: DataFrame, symbols: DataFrame, products: DataFrame) -> Screened:
     """The records that show a price, held to a known currency and a stored product. A price of 0 is none."""
     priced = records.where("price <> 0").select("scrape_id", "scraped_at", "item_id", "price", "currency_symbol", "discount")
-    return Screened(_with_item_check(with_currency_code(priced, symbols), products), PRICE_RULES, "scrape_id", priced.columns)
+    checked = _with_item_check(with_currency_code(priced, symbols), products)
+    return Screened(priced, checked, {**ITEM_RULES, **PRICE_RULES}, "scrape_id")
 
 
-def screen_reviews(records: DataFrame, products: DataFrame | None) -> Screened:
+def screen_reviews(records: DataFrame, products: DataFrame | None = None) -> Screened:
     """Review records, held to having their ids and a time, and a stored product if ``products`` is given."""
     if products is None:
-        return Screened(records, REVIEW_FIELD_RULES, "record_id", records.columns)
-    return Screened(_with_item_check(records, products), REVIEW_RULES, "record_id", records.columns)
-
-
-def category_rows(records: DataFrame, tier: str) -> DataFrame:
-    """The categories that sound paths offer for a tier, each as its earliest record shows it."""
-    offers = records.where(SOUND_PATH).selectExpr(
-        f"{CATEGORY_OF_TIER[tier]} AS category", f"{PARENT_ID_OF_TIER[tier]} AS parent_category_id", "scraped_at", "scrape_id"
-    )
-    offers = offers.where("category IS NOT NULL").selectExpr(
-        "category.id AS category_id", "category.name AS category_name", "category.url AS category_url", "* EXCEPT (category)"
+        return Screened(records, records, REVIEW_FIELD_RULES, "record_id")
+    return Screened(records, _with_item_check(records, products), REVIEW_RULES, "record_id")
+
+
+def category_rows(records: DataFrame) -> DataFrame:
+    """The categories that sound paths offer for each tier, each as its earliest record shows it."""
+    tiers = ", ".join(f"'{tier}', {CATEGORY_OF_TIER[tier]}, {PARENT_ID_OF_TIER[tier]}" for tier in TIERS)
+    offers = (
+        records.where(SOUND_PATH)
+        .selectExpr("scraped_at", "scrape_id", f"stack({len(TIERS)}, {tiers}) AS (tier, category, parent_category_id)")
+        .where("category IS NOT NULL")
+        .selectExpr("* EXCEPT (category)", "category.id AS category_id", "category.name AS category_name", "category.url AS category_url")
     )
-    return TIERS[tier].fit(first_per_key(offers, ["category_id"], ["scraped_at", "scrape_id"]))
+    return first_per_key(offers, ["tier", "category_id"], ["scraped_at", "scrape_id"])
 
 
 def product_rows(records: DataFrame) -> DataFrame:
@@ -173,8 +182,7 @@ def violations(product_records: DataFrame, review_records: DataFrame, symbols: D
 
     A review may belong to a product that is not stored yet, if the batch brings a valid record of it.
     """
-    priced = with_currency_code(product_records, symbols)
-    of_products = Screened(priced, {**PRODUCT_RULES, **CURRENCY_RULES}, "scrape_id", product_records.columns)
+    of_products = screen_visits(product_records, symbols, CURRENCY_RULES)
     arriving = screen_products(product_records).accepted().select("item_id")
     of_reviews = screen_reviews(review_records, products.select("item_id").union(arriving).distinct())
     return of_products.rejected("scraped_products").union(of_reviews.rejected("scraped_reviews")).distinct()

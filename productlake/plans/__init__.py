@@ -13,12 +13,17 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
+SQL_FOLDER = files(__name__) / "sql"
+
 
 def duckdb_sql(name: str) -> str:
     """Plain DuckDB SQL that states the result of the named query, for cross-checking it on small data."""
-    folder = files(__name__) / "sql"
-    statement = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{(folder / 'shared_views.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+    return with_shared_views((SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """A DuckDB statement together with the named subqueries that all of them may use."""
+    return f"{(SQL_FOLDER / 'shared_views.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -70,7 +70,7 @@ def score_review_languages(spark: SparkSession, data_dir: str, max_chars: int |
     data = Dataset(spark, data_dir)
     reviews, text = spread(data.reviews, "review_id"), head("review_text", max_chars)
     counts = materialize(languages.trigram_counts(languages.labelled(reviews, data.review_languages), text))
-    return languages.top_language(languages.pending(reviews, data.review_languages), text, languages.trigram_model(counts))
+    return languages.top_language(languages.pending(reviews, data.review_languages), text, languages.TrigramModel(counts))
 
 
 def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -97,8 +97,10 @@ def merge_categories(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def merge_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the products that the store lacks and list them all; stored rows never change."""
-    data, store, load = _record_load(spark, data_dir, out_dir)
+    """Write a product table of the exported products and those that they lack; stored rows never change."""
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
+    store.insert(PRODUCTS, data.products, "export")
+    load = Load(store, "records")
     screened = records.screen_products(data.scraped_products)
     in_parallel(spark, lambda: load.add_products(screened), lambda: load.quarantine(screened))
     return store.read(PRODUCTS).selectExpr(

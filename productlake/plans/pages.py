@@ -101,7 +101,7 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_page_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fetches that are what was asked for to a partitioned table, refuse the rest, and report on all."""
+    """Write the fetches that are what was asked for to a partitioned table, quarantine the rest, and report on all."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     page_jobs.ingest(store, read_pages(spark, data.path("shop_pages")), "ingest")

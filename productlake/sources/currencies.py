@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.sources.feeds import CURRENCY_SYMBOLS, ddl
+from productlake.sources.feeds import CURRENCY_SYMBOLS
+from productlake.sources.tables import ddl
 
 # The shop's currency codes and the symbol it shows for each. HDK, NIS and TBH are its own, not ISO 4217.
 SYMBOL_OF_CURRENCY = {

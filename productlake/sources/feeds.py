@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from productlake.sources import tables
-from productlake.sources.tables import Table
+from productlake.sources.tables import Table, ddl
 
 Columns = Mapping[str, str]
 
@@ -66,11 +66,6 @@ class MissingColumns(ValueError):
     """Files lack a column of the feed they were given as."""
 
 
-def ddl(columns: Columns) -> str:
-    """The columns as a schema string."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-
-
 def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read Parquet files after making sure they have every column; Spark would fill it with nulls."""
     found = {name.lower() for name in spark.read.parquet(path).columns}

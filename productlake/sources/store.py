@@ -81,7 +81,7 @@ class Store:
     def insert(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice."""
         rows = rows.withColumn("load_id", F.lit(load_id))
-        self._append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        self.append(table, rows.join(self.read(table), list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
         self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | None = None
@@ -95,11 +95,16 @@ class Store:
         known = (stored if among is None else stored.where(among)).select(*identity).distinct()
         last_id = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
         new = with_serial(rows.join(known, list(identity), "left_anti"), id_column, identity, last_id)
-        self._append(table, new.withColumn("load_id", F.lit(load_id)))
+        self.append(table, new, load_id)
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
+        """Append rows that the caller knows the table to lack."""
+        rows = table.conform(rows.withColumn("load_id", F.lit(load_id)))
+        if table.partition_by:
+            # Few files per partition, while a large partition is still written by many tasks.
+            rows = rows.hint("rebalance", *map(F.col, table.partition_by))
         # Under an attempt id of its own, a write never commits task output that a killed one left behind.
-        writer = table.conform(rows).write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.parquet(self.path(table.name), mode="append", partitionBy=list(table.partition_by) or None)
         if self.namespace:
             self._refresh(table)

@@ -9,6 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and their SQL types as a schema string."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """An append-only Parquet table. Every row also carries the ``load_id`` of the load that wrote it."""
@@ -22,16 +27,22 @@ class Table:
     derived: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """All columns in the order in which Spark reads them back, the partition columns last."""
+        plain = {name: sql_type for name, sql_type in self.columns.items() if name not in self.partition_by}
+        return {**plain, "load_id": "string", **{name: self.columns[name] for name in self.partition_by}}
+
     @property
     def schema(self) -> str:
-        """The columns as DDL."""
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in {**self.columns, "load_id": "string"}.items())
+        """The stored columns as a schema string."""
+        return ddl(self.stored_columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly this table's columns and types; those not given are derived or null."""
         values = {**self.derived, **{name: name for name in rows.columns}}
-        columns = {**self.columns, "load_id": "string"}
-        return rows.selectExpr(*(f"CAST({values.get(n, 'NULL')} AS {t}) AS {n}" for n, t in columns.items()))
+        casts = (f"CAST({values.get(name, 'NULL')} AS {to}) AS {name}" for name, to in self.stored_columns.items())
+        return rows.selectExpr(*casts)
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The rows with their texts cut to this table's widths. Ids have no width: cutting would merge them."""

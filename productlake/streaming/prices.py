@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from productlake.operators.keyed import last_per_key, lookup
-from productlake.operators.ordered import OrderedGroups, running_max
+from productlake.operators.ordered import OrderedGroups, previous_row
 from productlake.operators.prices import IS_REAL_PRICE, SERIES, dated_prices, latest_prices
 from productlake.operators.records import with_currency_code
 from productlake.session import in_parallel
@@ -92,7 +92,7 @@ def start_price_changes(records: DataFrame, store: Store, symbols: DataFrame, ev
             observations = scratch.hold(observations.where("known_at IS NULL OR struct(scraped_at, scrape_id) > known_at"))
             events = (
                 OrderedGroups(observations, SERIES, order)
-                .running(observations, before={"previous": running_max("struct(scraped_at, scrape_id, price)")})
+                .running(observations, before={"previous": previous_row(*order, "price")})
                 .selectExpr("scrape_id", *SERIES, "coalesce(previous.price, known_price) AS old_price", "price AS new_price")
                 .where("old_price <> new_price")
             )

@@ -10,9 +10,8 @@ from productlake.operators.increments import IS_FRESH, SITE_REVIEW, marks, with_
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.languages import LanguageDetector, pending
 from productlake.operators.records import review_rows, screen_reviews
-from productlake.session import in_parallel
+from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
-from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, Table
 from productlake.streaming.batches import seed_once, start_job, written_by_job
@@ -38,8 +37,8 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
     seed_once(store, MARKS, lambda: marks(store.read(REVIEWS)))
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        with Scratch(store.spark) as scratch:
-            screened = screen_reviews(scratch.hold(batch), products=None)
+        with cached(batch):
+            screened = screen_reviews(batch)
             usable = screened.accepted()
 
             def append_new() -> None:
@@ -66,8 +65,7 @@ def start_attaching(review_records: DataFrame, product_records: DataFrame, store
     visits = product_records.where("item_id IS NOT NULL").select(*VISITS.columns)
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
-        with Scratch(store.spark) as scratch:
-            batch = scratch.hold(batch)
+        with cached(batch):
             reviews = batch.where("record_id IS NOT NULL").select(*SCRAPED_REVIEWS).distinct()
             new_visits = batch.where("record_id IS NULL").select(*VISITS.columns).distinct()
             old_visits = store.apart_from(VISITS, load_id).select(*VISITS.columns)

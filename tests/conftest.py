@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from productlake.session import build_session
+from productlake.sources.store import Store
 from tests.support.made_up import Maker, write_shop
 
 
@@ -51,3 +53,24 @@ def messy_shop(build_shop):
 @pytest.fixture(scope="session")
 def empty_shop(build_shop):
     return build_shop()
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A block that must fail: its first write to the table stores about half of the rows and then raises."""
+
+    @contextmanager
+    def while_writing(table, load_id=None):
+        append = Store.append
+
+        def append_half(store, target, rows, current_load):
+            if target is not table or load_id not in (None, current_load):
+                return append(store, target, rows, current_load)
+            append(store, target, rows.where("hash(*) > 0"), current_load)
+            raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Store, "append", append_half)
+            yield
+
+    return while_writing

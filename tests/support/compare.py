@@ -1,9 +1,11 @@
 """Comparing results, whatever their row order."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tests.support.made_up import TABLES
 
@@ -43,6 +45,15 @@ def assert_rows(frame, expected):
     assert len(found) == len(expected)
 
 
+def contents(folder, without=()):
+    """How often each row stands in each table below the folder, read without Spark."""
+    return Counter(
+        (path.parent.relative_to(folder), repr([value for name, value in row.items() if name not in without]))
+        for path in folder.rglob("*.parquet")
+        for row in pq.ParquetFile(path).read().to_pylist()
+    )
+
+
 def run_duckdb(folder, sql):
     """Column names and rows of a statement over the dataset's tables."""
     with duckdb.connect() as connection:

@@ -1,16 +1,14 @@
 """Every query with an exact result, against plain SQL or a page-by-page version in Python."""
 
-from importlib.resources import files
-
 import pytest
 
-from productlake.plans import all_queries, duckdb_sql
+from productlake.plans import SQL_FOLDER, all_queries, duckdb_sql
 from productlake.session import TASK_ROWS_SETTING
 from tests.support import one_by_one
 from tests.support.compare import assert_rows, run_duckdb, settings
 
 QUERIES = all_queries()
-STATED_IN_SQL = sorted(name for name in QUERIES if (files("productlake.plans") / "sql" / f"{name}.sql").is_file())
+STATED_IN_SQL = sorted(name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").is_file())
 STATED_IN_PYTHON = sorted(name for name in QUERIES if hasattr(one_by_one.Shop, name))
 SPLITTING_LARGE_GROUPS = """
     backfill_review_visits catalog_chain_ends catalog_listing_changes crawl_reach paginate_reviews_newest
@@ -39,3 +37,10 @@ def test_result(spark, request, shop, name):
 def test_result_when_groups_are_too_large_for_a_task(spark, messy_shop, name):
     with settings(spark, {TASK_ROWS_SETTING: 11}):
         check(spark, name, messy_shop)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows_or_only_zero_counts(spark, empty_shop, name):
+    rows = QUERIES[name](spark, empty_shop).collect()
+    assert len(rows) == {"load_scraped_records": 7, "create_and_import_store": 8}.get(name, 0)
+    assert all(row[1:] == (0, 0) for row in rows)
