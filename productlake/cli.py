@@ -14,6 +14,7 @@ from productlake.plans import all_queries
 from productlake.session import build_session
 from productlake.sources import feeds
 from productlake.sources.currencies import default_symbols
+from productlake.sources.saved_pages import read_saved_pages
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, STORE_TABLES
 from productlake.streaming.pages import start_page_load
@@ -27,6 +28,7 @@ ARGUMENTS = {
     "--namespace": dict(help="also register the store's tables in the Spark catalog under this name"),
     "--load-id": dict(required=True, help="a name for this load; give the same one again to finish a load that failed"),
     "--pages": dict(required=True, help="Parquet files of fetched pages"),
+    "--html": dict(required=True, help="a folder of saved pages, one .html file each"),
     "--products": dict(required=True, help="Parquet files of scraped product records"),
     "--reviews": dict(help="Parquet files of scraped review records"),
     "--replies": dict(required=True, help="Parquet files of recorded replies of a language service"),
@@ -94,6 +96,13 @@ def load_pages(spark: SparkSession, options: Options) -> DataFrame:
     return Load(store, options.load_id).report()
 
 
+def load_html(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the products and reviews on saved HTML files."""
+    store = _store(spark, options)
+    pages.load_pages(store, read_saved_pages(spark, options.html), _symbols(spark, options), options.load_id)
+    return Load(store, options.load_id).report()
+
+
 def load_records(spark: SparkSession, options: Options) -> DataFrame:
     """Load a batch of product and review records that are parsed already."""
     load = Load(_store(spark, options), options.load_id)
@@ -111,8 +120,8 @@ def stream_pages(spark: SparkSession, options: Options) -> None:
 def tag_languages(spark: SparkSession, options: Options) -> DataFrame:
     """Tag untagged reviews with their language, learned from those that are tagged."""
     store = _store(spark, options)
-    detector = enrich.saved_detector(store, options.detector, None if options.whole_texts else DEFAULT_MAX_CHARS)
-    enrich.enrich(store, detector, options.load_id, options.max_reviews)
+    max_chars = None if options.whole_texts else DEFAULT_MAX_CHARS
+    enrich.enrich(store, options.load_id, options.max_reviews, options.detector, max_chars)
     return store.added_by(REVIEW_LANGUAGES, options.load_id).groupBy("detected_language").count()
 
 
@@ -143,6 +152,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     scrape_catalog: f"url {_PAGES} --max-products --review-limit --sort",
     scrape_item: f"url {_PAGES} --no-reviews --review-limit",
     load_pages: _PAGES,
+    load_html: f"{_STORE} --load-id --html --symbols --output",
     load_records: f"{_STORE} --load-id --products --reviews --symbols --output",
     stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch",
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --whole-texts --output",

@@ -54,16 +54,30 @@ def add_tags(store: Store, tags: DataFrame, load_id: str) -> None:
     store.insert_numbered(REVIEW_LANGUAGES, tags, load_id, identity=["review_id"])
 
 
-def enrich(store: Store, detector: LanguageDetector, load_id: str, budget: int | None = DEFAULT_BUDGET) -> bool:
-    """Tag up to ``budget`` untagged reviews, lowest ids first; false if there were none.
+def enrich(
+    store: Store,
+    load_id: str,
+    budget: int | None = DEFAULT_BUDGET,
+    detector_name: str = "default",
+    max_chars: int | None = DEFAULT_MAX_CHARS,
+) -> bool:
+    """Tag up to ``budget`` untagged reviews with the store's saved detector, lowest ids first; false if there were none.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     """
-    work = languages.pending(review_texts(store), store.read(REVIEW_LANGUAGES), budget)
-    if work.isEmpty():
-        return False
-    add_tags(store, detector.detect(work), load_id)
-    return True
+
+    def find_work() -> DataFrame | None:
+        reviews, tags = store.read(REVIEWS), store.read(REVIEW_LANGUAGES)
+        affordable = languages.within_budget(reviews, tags, budget)
+        if languages.untagged(reviews, tags).where(affordable).isEmpty():
+            return None
+        return languages.untagged(spread(reviews, "review_id"), tags).where(affordable)
+
+    store.create(REVIEWS, REVIEW_LANGUAGES)
+    work, detector = in_parallel(store.spark, find_work, lambda: saved_detector(store, detector_name, max_chars))
+    if work is not None:
+        add_tags(store, detector.detect(work), load_id)
+    return work is not None
 
 
 def clear_backlog(store: Store, budget: int, name: str = "backlog") -> None:
@@ -73,7 +87,7 @@ def clear_backlog(store: Store, budget: int, name: str = "backlog") -> None:
     """
     last_run = backlog_tags(store, name).selectExpr("coalesce(max(run_no), 0)").first()[0]
     for run_no in count(last_run + 1):
-        if not enrich(store, saved_detector(store), f"{name}-{run_no}", budget):
+        if not enrich(store, f"{name}-{run_no}", budget):
             return
 
 

@@ -1,4 +1,8 @@
-"""Nested product documents, for consumers that want a product with everything that belongs to it."""
+"""Nested product documents, for consumers that want a product with everything that belongs to it.
+
+A whole document has to fit into one row, which Spark limits to 2 GB. With ``page_size``, a document comes as
+numbered pages instead, each with at most that many elements per list; that works for lists of any length.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,39 +16,34 @@ _REVIEW_FIELDS = ("user_id", "user_name", "review_title", "review_rating", "revi
 _PRICE_FIELDS = ("scrape_timestamp", "price", "currency_type", "discount_percentage")
 
 
-def visit_documents(product_records: DataFrame, review_records: DataFrame, symbols: DataFrame) -> DataFrame:
-    """One document per visit: its three categories, its price record and the reviews seen, in page order.
-
-    A visit's reviews are bounded by the crawler's page limit.
-    """
-    reviews = (
-        review_records.select("scrape_id", "page_no", "record_id", *_REVIEW_FIELDS)
-        .distinct()
-        .groupBy("scrape_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(page_no, record_id, struct({', '.join(_REVIEW_FIELDS)}) AS review))) AS seen"))
+def visit_documents(
+    product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, page_size: int | None = None
+) -> DataFrame:
+    """One document per visit: its three categories, its price record and the reviews seen, in the site's order."""
+    seen = review_records.selectExpr("scrape_id", "page_no AS site_page", "record_id", *_REVIEW_FIELDS)
+    reviews, keys = seen.distinct(), ["scrape_id"]
+    if page_size:
+        reviews = OrderedGroups(seen, keys, ["site_page", "record_id"]).paged(reviews, page_size)
+        keys = [*keys, "page_no"]
+    review = f"struct(site_page, record_id, struct({', '.join(_REVIEW_FIELDS)}) AS review)"
+    lists = (
+        union_all([reviews, product_records.selectExpr("scrape_id", "0L AS page_no")])
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list(IF(record_id IS NULL, NULL, {review}))).review AS reviews"))
     )
-    visits = product_records.select("scrape_id", "scraped_at", "item_id", "category_path", "price", "currency_symbol").distinct()
-    return (
-        with_currency_code(visits, symbols)
-        .join(reviews, "scrape_id", "left")
-        .selectExpr(
-            "scrape_id",
-            "item_id",
-            *(f"{category} AS {tier}_category" for tier, category in CATEGORY_OF_TIER.items()),
-            "IF(price <> 0 AND currency_symbol <> '', struct(price, currency_type, scraped_at), NULL) AS price_record",
-            "coalesce(seen.review, array()) AS reviews",
-        )
+    visits = with_currency_code(product_records, symbols).selectExpr(
+        "scrape_id",
+        "item_id",
+        *(f"{category} AS {tier}_category" for tier, category in CATEGORY_OF_TIER.items()),
+        "IF(price <> 0 AND currency_symbol <> '', struct(price, currency_type, scraped_at), NULL) AS price_record",
     )
+    return lookup(lists, visits.distinct(), ["scrape_id"], "inner").select(*visits.columns, *lists.columns[1:])
 
 
 def product_documents(
     products: DataFrame, categories: DataFrame, links: DataFrame, prices: DataFrame, reviews: DataFrame, page_size: int | None = None
 ) -> DataFrame:
-    """One document per stored product: its category names and ordered lists of categories, prices and review ids.
-
-    A document has to fit into one row. With ``page_size``, it comes as numbered pages instead, each with at
-    most that many elements per list, which works for products with any number of prices and reviews.
-    """
+    """One document per stored product: its category names and ordered lists of categories, prices and review ids."""
     children = {
         ("category_id",): links.select("item_id", "category_id"),
         ("scrape_timestamp", "price_id"): prices.select("item_id", "price_id", *_PRICE_FIELDS),

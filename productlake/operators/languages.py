@@ -1,8 +1,5 @@
 """Detecting the language of reviews with a character-trigram model learned from those already tagged."""
 
-from functools import cached_property
-
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from productlake.functions.text import has_letter, head
 from productlake.functions.trigrams import partial_counts, summed_weights, trigrams, weight_matrix
 from productlake.operators.bayes import BROADCAST_BYTES, NaiveBayes
 from productlake.operators.keyed import lookup, union_all
-from productlake.operators.ordered import lowest
+from productlake.operators.ordered import nth_lowest
 from productlake.operators.reviews import first_tags
 from productlake.session import in_parallel
 from productlake.sources.files import materialize
@@ -24,10 +21,19 @@ DEFAULT_MAX_CHARS = 100
 SCORE_TOLERANCE = 1e-9
 
 
-def pending(reviews: DataFrame, tags: DataFrame, budget: int | None = None) -> DataFrame:
-    """The reviews without any tag; with a ``budget``, that many of them, lowest ids first."""
-    untagged = reviews.join(tags.select("review_id").distinct(), "review_id", "left_anti")
-    return untagged if budget is None or reviews.count() <= budget else lowest(untagged, "review_id", budget)
+def untagged(reviews: DataFrame, tags: DataFrame) -> DataFrame:
+    """The reviews without any tag. A tag without language counts: that review has been tried."""
+    return reviews.join(tags.select("review_id").distinct(), "review_id", "left_anti")
+
+
+def within_budget(reviews: DataFrame, tags: DataFrame, budget: int | None) -> Column:
+    """The condition on review_id that the first ``budget`` untagged reviews meet. As a filter it reaches the scan."""
+    if budget is None or budget <= 0:
+        return F.lit(budget is None)
+    size, low, high = reviews.selectExpr("count(*)", "min(review_id)", "max(review_id)").first()
+    if size <= budget:
+        return F.lit(True)
+    return F.col("review_id") <= nth_lowest(untagged(reviews, tags), "review_id", budget, low, high)
 
 
 def labelled(reviews: DataFrame, tags: DataFrame) -> DataFrame:
@@ -48,18 +54,17 @@ class TrigramModel(NaiveBayes):
     def __init__(self, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         renamed = counts.selectExpr("language_name AS label", "trigram AS feature", "occurrences")
         super().__init__(renamed, broadcast_bytes=broadcast_bytes)
+        self._matrix = None
+        if self.labels and self.fits_broadcast:
+            weights = self.weights().drop("frequency").toArrow()
+            self._matrix = counts.sparkSession.sparkContext.broadcast(weight_matrix(weights))
 
     def score(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
         """``log_likelihoods`` of the text's trigrams; without any shuffle if the whole model may be broadcast."""
-        if self.labels and self.fits_broadcast:
+        if self._matrix:
             return rows.select(*keys, summed_weights(text, self._matrix).alias("scores"))
         return self.log_likelihoods(rows.select(*keys, trigrams(text).alias("features")), keys)
 
-    @cached_property
-    def _matrix(self) -> Broadcast:
-        weights = self.weights().drop("frequency")
-        return weights.sparkSession.sparkContext.broadcast(weight_matrix(weights.toArrow()))
-
 
 def with_log_probabilities(counts: DataFrame) -> DataFrame:
     """Add each trigram's add-one smoothed ``log_prob`` to a written table of counts."""

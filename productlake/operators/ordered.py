@@ -5,7 +5,9 @@ large for that is cut into consecutive slices. Each slice gets a window of its o
 by the totals of the slices before and after it, so the result is the same wherever the cuts fall.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +21,7 @@ from productlake.sources.files import materialize
 MAX_CUTS = 8_192
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
-HISTOGRAM_BITS = 12
+HISTOGRAM_BITS = 16
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -165,23 +167,20 @@ def _windowed(rows: DataFrame, keys: list[str], order: list[str], before: Aggreg
     )
 
 
-def lowest(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """The ``count`` rows with the lowest values of a unique integer column.
+def nth_lowest(rows: DataFrame, column: str, rank: int, low: int, high: int) -> int | None:
+    """The ``rank``-th lowest value of an integer column, counting from 1; the highest if there are fewer, if any.
 
-    ``orderBy().limit()`` would gather them all in one task. Histograms of ever finer ranges find the last
-    value that belongs instead, so the result is a filter that reaches the scan.
+    ``orderBy().limit(rank)`` would gather all lower rows in one task. Histograms of a fixed number of buckets
+    narrow down the range from ``low`` to ``high`` instead, which takes four passes at most.
     """
-    if count <= 0:
-        return rows.where("false")
-    size, low, high = rows.selectExpr("count(*)", f"min({column})", f"max({column})").first()
-    if size <= count:
-        return rows
-    while low < high:
+    while True:
         shift = max((high - low).bit_length() - HISTOGRAM_BITS, 0)
-        histogram = rows.where(F.col(column).between(low, high)).groupBy(F.shiftright(column, shift)).count()
-        for bucket, bucket_size in sorted(histogram.collect()):
-            if count <= bucket_size:
-                break
-            count -= bucket_size
-        low, high = max(low, bucket << shift), min(high, ((bucket + 1) << shift) - 1)
-    return rows.where(F.col(column) <= high)
+        histogram = rows.where(F.col(column).between(low, high)).groupBy(F.shiftright(column, shift).alias("bucket")).count()
+        buckets, sizes = histogram.toArrow().sort_by("bucket").to_pydict().values()
+        if not buckets:
+            return None
+        place = min(bisect_left(list(accumulate(sizes)), rank), len(buckets) - 1)
+        if shift == 0:
+            return buckets[place]
+        rank -= sum(sizes[:place])
+        low, high = buckets[place] << shift, ((buckets[place] + 1) << shift) - 1

@@ -21,6 +21,12 @@ def assemble_scraped_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.visit_documents(data.scraped_products, data.scraped_reviews, data.currency_symbols)
 
 
+def assemble_scraped_product_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Each visit's nested product in full, as numbered pages of bounded size, for visits too large for one row."""
+    data = Dataset(spark, data_dir)
+    return documents.visit_documents(data.scraped_products, data.scraped_reviews, data.currency_symbols, page_size)
+
+
 def assemble_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per stored product, rebuilt from the normalised tables."""
     data = Dataset(spark, data_dir)
@@ -28,7 +34,7 @@ def assemble_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_stored_product_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
-    """The same documents in full, as numbered pages of bounded size, for products too large for one row."""
+    """Each stored product's document in full, as numbered pages of bounded size, for products too large for one row."""
     data = Dataset(spark, data_dir)
     return documents.product_documents(data.products, data.categories, data.product_categories, data.prices, data.reviews, page_size)
 

@@ -18,7 +18,8 @@ from productlake.sources.tables import REVIEW_LANGUAGES
 def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEFAULT_BUDGET) -> DataFrame:
     """The next reviews to send to a language service, each with the text that is sent."""
     data = Dataset(spark, data_dir)
-    return languages.pending(data.reviews, data.review_languages, budget).select(
+    pending = languages.untagged(data.reviews, data.review_languages)
+    return pending.where(languages.within_budget(data.reviews, data.review_languages, budget)).select(
         "review_id",
         head("review_text", DEFAULT_MAX_CHARS).alias("query_text"),
         F.expr(f"(length(review_text) > {DEFAULT_MAX_CHARS}) IS TRUE AS was_cut"),
@@ -30,7 +31,7 @@ def enrich_review_languages(
 ) -> DataFrame:
     """One enrichment run: tag untagged reviews up to the budget, and list the tags that such runs have stored."""
     store = Store.working_copy(Dataset(spark, data_dir), out_dir)
-    enrich.enrich(store, enrich.saved_detector(store), "enrichment", budget)
+    enrich.enrich(store, "enrichment", budget)
     return store.added_by(REVIEW_LANGUAGES, "enrichment").selectExpr(
         "review_id", "IF(detected_language IS NULL, 'no_result', 'ok') AS status", "detected_language", "certainty_percentage"
     )
@@ -40,7 +41,7 @@ def resume_language_enrichment(spark: SparkSession, data_dir: str, out_dir: str
     """Clear the backlog of untagged reviews in budgeted runs, and list each tag with the run that stored it."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
-    enrich.clear_backlog(store, budget=math.ceil(languages.pending(data.reviews, data.review_languages).count() / runs))
+    enrich.clear_backlog(store, budget=math.ceil(languages.untagged(data.reviews, data.review_languages).count() / runs))
     return enrich.backlog_tags(store).select("review_id", "run_no", "detected_language")
 
 
@@ -70,7 +71,7 @@ def score_review_languages(spark: SparkSession, data_dir: str, max_chars: int |
     data = Dataset(spark, data_dir)
     reviews, text = spread(data.reviews, "review_id"), head("review_text", max_chars)
     counts = materialize(languages.trigram_counts(languages.labelled(reviews, data.review_languages), text))
-    return languages.top_language(languages.pending(reviews, data.review_languages), text, languages.TrigramModel(counts))
+    return languages.top_language(languages.untagged(reviews, data.review_languages), text, languages.TrigramModel(counts))
 
 
 def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +83,14 @@ def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str
     return detections
 
 
+def detect_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every untagged review by its whole text, without the budget and length limit of a paid service."""
+    data = Dataset(spark, data_dir)
+    reviews = spread(data.reviews, "review_id")
+    examples = languages.labelled(reviews, data.review_languages.where("detected_language IS NOT NULL"))
+    return languages.LanguageDetector.train(examples, max_chars=None).detect(languages.untagged(reviews, data.review_languages))
+
+
 def suspect_language_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags that are probably wrong, each with the language that the review's whole text suggests."""
     data = Dataset(spark, data_dir)

@@ -13,7 +13,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
-    """The same histories in full, as numbered pages of bounded size, for series too long for one row."""
+    """Each price history in full, as numbered pages of bounded size, for series too long for one row."""
     return prices.histories(Dataset(spark, data_dir).prices, page_size)
 
 

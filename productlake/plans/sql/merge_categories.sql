@@ -5,7 +5,7 @@ WITH offers AS (
     FROM product_records WHERE is_sound
 )
 SELECT tier, category_id, category_name, category_url, parent_category_id, false AS is_new
-FROM categories WHERE tier IN ('main', 'middle', 'granular')
+FROM categories
 UNION ALL
 SELECT tier, category.id, left(category.name, 100), left(category.url, 200), parent_id, true
 FROM offers o

@@ -8,7 +8,7 @@ from productlake.jobs.enrich import add_tags
 from productlake.jobs.load import Load
 from productlake.operators.increments import IS_FRESH, SITE_REVIEW, marks, with_advancing_mark
 from productlake.operators.keyed import lookup, union_all
-from productlake.operators.languages import LanguageDetector, pending
+from productlake.operators.languages import LanguageDetector, untagged
 from productlake.operators.records import review_rows, screen_reviews
 from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
@@ -96,7 +96,7 @@ def start_language_tagging(reviews: DataFrame, store: Store, detector: LanguageD
     """Append one tag for each arriving review that has none."""
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
-        untagged = pending(spread(batch, "review_id"), store.read(REVIEW_LANGUAGES)).dropDuplicates(["review_id"])
-        add_tags(store, detector.detect(untagged), load_id)
+        work = untagged(spread(batch, "review_id"), store.read(REVIEW_LANGUAGES))
+        add_tags(store, detector.detect(work).dropDuplicates(["review_id"]), load_id)
 
     return start_job(reviews.select("review_id", "review_text"), store, LANGUAGE_TAGGING, write_batch, every)

@@ -198,7 +198,7 @@ class Maker(random.Random):
             currency_symbols=[("$", "USD"), ("€", "EUR"), ("DKr.", "DKK"), ("руб.", "RUB")],
             categories=[
                 (category, tier, self.choice(["Lamps", "N" * 100]), "/c/", None if tier == "main" else self.maybe(self.choice(CATEGORIES), chance=0.8))
-                for tier in ("main", "middle", "granular")
+                for tier in ("main", "middle", "granular", "seasonal")
                 for category in self.sample(CATEGORIES, 10)
             ],
             products=[

@@ -7,7 +7,7 @@ import pytest
 from productlake.cli import main
 from productlake.plans import all_queries, duckdb_sql
 from productlake.sources.store import Store
-from productlake.sources.tables import PRICES, PRODUCTS, REVIEW_LANGUAGES, REVIEWS
+from productlake.sources.tables import PRICES, PRODUCTS, QUARANTINED_PAGES, REVIEW_LANGUAGES, REVIEWS
 from tests.support.compare import assert_rows, run_duckdb
 
 
@@ -60,6 +60,18 @@ def test_loading_pages_into_a_new_store(spark, pages, tmp_path, command, product
     assert_rows(store.read(REVIEWS).select("user_id"), [(n,) for n in reviews])
 
 
+def test_saved_html_files_are_loaded_as_whatever_they_show(spark, tmp_path):
+    saved = {"a.html": product(1) + "</div>" + review(1, 0), "deeper/b.HTM": product(2), "c.html": "<h1>503</h1>", "d.txt": product(3)}
+    (tmp_path / "saved/deeper").mkdir(parents=True)
+    for name, html in saved.items():
+        (tmp_path / "saved" / name).write_bytes(b"<!-- not UTF-8: \xff -->" + html.encode())
+    main(["load-html", "--html", str(tmp_path / "saved"), "--store", str(tmp_path / "store"), "--load-id", "a"])
+    store = Store(spark, tmp_path / "store")
+    assert_rows(store.read(PRICES).select("item_id", "currency_type"), [("pp_1", "PLN"), ("pp_2", "PLN")])
+    assert_rows(store.read(REVIEWS).select("item_id", "user_id"), [("pp_1", 10)])
+    assert_rows(store.read(QUARANTINED_PAGES).selectExpr("right(url, 6)", "reason"), [("c.html", "no_root")])
+
+
 def test_import_load_and_tag(spark, data_root, tmp_path):
     data, report = data_root / "sf0.001", str(tmp_path / "report")
     into_store = ["--store", str(tmp_path / "store")]

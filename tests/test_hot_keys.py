@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from productlake.operators.keyed import lookup, with_serial
-from productlake.operators.ordered import OrderedGroups, lowest, next_row, previous_row, running_max, running_min, running_sum
+from productlake.operators.ordered import OrderedGroups, next_row, nth_lowest, previous_row, running_max, running_min, running_sum
 from productlake.operators.traversal import chain_ends, link_distances
 from productlake.plans import all_queries
 from productlake.session import TASK_ROWS_SETTING
@@ -72,10 +72,12 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark, how):
     assert_rows(rows.join(table, "key", how).groupBy("key").agg(F.expr("sum(hash(*))"), F.count("*")), found)
 
 
-@pytest.mark.parametrize("count", [0, 1, 150, 301, 302, 999])
-def test_lowest_takes_exactly_the_first_ids(spark, count):
+@pytest.mark.parametrize("rank", [1, 2, 150, 301, 302, 999])
+def test_the_nth_lowest_id_is_exact_over_the_whole_range(spark, rank):
     ids = sorted({-(2**63), 2**63 - 1, *range(100), *(random.Random(n).getrandbits(64) - 2**63 for n in range(200))})
-    assert_rows(lowest(spark.createDataFrame([(n,) for n in ids], "id bigint"), "id", count), [(n,) for n in ids[:count]])
+    frame = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    assert nth_lowest(frame, "id", rank, ids[0], ids[-1]) == ids[:rank][-1]
+    assert nth_lowest(frame, "id", rank, 100, 200) is None
 
 
 def test_serial_ids_are_unique_and_do_not_depend_on_partitioning(spark):

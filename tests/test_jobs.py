@@ -10,7 +10,7 @@ from productlake.jobs import enrich, upkeep
 from productlake.jobs import pages as page_jobs
 from productlake.jobs.load import FINISHED_MONTHS, Load, load_month_by_month
 from productlake.operators.increments import KeyCollision, stable_keys
-from productlake.plans import all_queries, catalog, duckdb_sql, loads
+from productlake.plans import all_queries, duckdb_sql, loads
 from productlake.sources import tables
 from productlake.sources.feeds import Dataset
 from productlake.sources.store import Store
@@ -204,10 +204,13 @@ def test_failed_replies_are_logged(data, store):
     assert_rows(store.read(enrich.FAILED_REPLIES).select("reply_id", "review_id", "status"), failed)
 
 
-def test_paged_documents_join_up_to_the_whole_ones(spark, messy_shop):
-    joined = {}
-    for row in sorted(rows_of(catalog.assemble_stored_product_pages(spark, messy_shop, page_size=7)), key=lambda row: row[5]):
-        names, lists = row[:5], row[6:]
-        assert max(map(len, lists)) <= 7
-        joined[names] = [whole + part for whole, part in zip(joined.get(names, [()] * 3), lists)]
-    assert_rows(catalog.assemble_stored_products(spark, messy_shop), [(*names, *lists) for names, lists in joined.items()])
+@pytest.mark.parametrize("source", ["scraped", "stored"])
+def test_paged_documents_join_up_to_the_whole_ones(spark, messy_shop, source):
+    pages, joined = QUERIES[f"assemble_{source}_product_pages"](spark, messy_shop, page_size=3), {}
+    page_no = pages.columns.index("page_no")
+    for row in sorted(rows_of(pages), key=lambda row: row[page_no]):
+        heading, lists = row[:page_no], row[page_no + 1 :]
+        assert max(map(len, lists)) <= 3
+        so_far = joined[row[0]][page_no:] if row[page_no] else [()] * len(lists)
+        joined[row[0]] = (*heading, *(whole + part for whole, part in zip(so_far, lists)))
+    assert_rows(QUERIES[f"assemble_{source}_products"](spark, messy_shop), joined.values())

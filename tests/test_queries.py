@@ -23,7 +23,8 @@ def check(spark, name, folder):
         columns, expected = run_duckdb(folder, duckdb_sql(name))
         assert result.columns == columns
     else:
-        expected = getattr(one_by_one.shop(folder), name)()
+        expected = list(getattr(one_by_one.shop(folder), name)())
+    assert expected
     assert_rows(result, expected)
 
 
@@ -44,3 +45,14 @@ def test_empty_tables_give_no_rows_or_only_zero_counts(spark, empty_shop, name):
     rows = QUERIES[name](spark, empty_shop).collect()
     assert len(rows) == {"load_scraped_records": 7, "create_and_import_store": 8}.get(name, 0)
     assert all(row[1:] == (0, 0) for row in rows)
+
+
+def test_overlap_of_a_product_in_very_many_categories(spark, build_shop):
+    links = [(item_id, f"c_{n}") for item_id, count in (("pp_1", 150), ("pp_2", 65), ("pp_3", 65), ("pp_4", 1)) for n in range(count)]
+    check(spark, "category_overlap", build_shop(product_categories=links))
+
+
+@pytest.mark.parametrize("budget", [0, 1, 40, 299, None])
+def test_the_budget_takes_the_lowest_pending_ids(spark, messy_shop, budget):
+    _, pending = run_duckdb(messy_shop, duckdb_sql("pending_reviews"))
+    assert_rows(QUERIES["pending_reviews"](spark, messy_shop, budget), sorted(pending)[:budget])

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from productlake.jobs.enrich import saved_detector
-from productlake.operators.languages import pending
+from productlake.operators.languages import untagged
 from productlake.plans import duckdb_sql, streams
 from productlake.sources import feeds
 from productlake.sources.feeds import Dataset
@@ -121,7 +121,7 @@ def test_language_tagging_equals_the_batch_detector(data, store, shuffled, crash
     crashing = crash(REVIEW_LANGUAGES, "language_tagging-0")
     play_with_crash(crashing, lambda arriving: reviews.start_language_tagging(arriving, store, detector), replay)
     tags = store.written(REVIEW_LANGUAGES).select("review_id", "detected_language", "certainty_percentage")
-    assert_rows(tags, rows_of(detector.detect(pending(data.reviews, data.review_languages))))
+    assert_rows(tags, rows_of(detector.detect(untagged(data.reviews, data.review_languages))))
 
 
 def test_a_replay_resumes_from_its_folder(spark, data, tmp_path, crash):
