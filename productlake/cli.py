@@ -9,7 +9,7 @@ from productlake.jobs import enrich, pages, scrape, upkeep
 from productlake.jobs.load import Load
 from productlake.operators.crawl import DEFAULT_MAX_PRODUCTS
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT
-from productlake.operators.languages import DEFAULT_BUDGET, DEFAULT_MAX_CHARS
+from productlake.operators.languages import DEFAULT_BUDGET, OPENING, WHOLE_TEXT
 from productlake.plans import all_queries
 from productlake.session import build_session
 from productlake.sources import feeds
@@ -42,7 +42,9 @@ ARGUMENTS = {
     "--no-reviews": dict(action="store_true", help="load the product without its reviews"),
     "--max-reviews": dict(type=int, default=DEFAULT_BUDGET, help="reviews to tag in this run (%(default)s)"),
     "--detector": dict(default="default", help="the saved detector to use; an unknown name trains a new one"),
-    "--whole-texts": dict(action="store_true", help=f"let a new detector read all text, not {DEFAULT_MAX_CHARS} characters"),
+    "--whole-texts": dict(
+        action="store_true", help=f"let a new detector read all text, not {OPENING.max_chars} characters"
+    ),
     "--every": dict(help="keep running and look for new files this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most files to take in one batch"),
 }
@@ -53,7 +55,9 @@ def _store(spark: SparkSession, options: Options) -> Store:
 
 
 def _symbols(spark: SparkSession, options: Options) -> DataFrame:
-    return feeds.read_checked(spark, options.symbols, feeds.CURRENCY_SYMBOLS) if options.symbols else default_symbols(spark)
+    if options.symbols:
+        return feeds.read_checked(spark, options.symbols, feeds.CURRENCY_SYMBOLS)
+    return default_symbols(spark)
 
 
 def _page_inputs(spark: SparkSession, options: Options) -> tuple[Store, DataFrame, DataFrame, str]:
@@ -81,7 +85,9 @@ def scrape_site(spark: SparkSession, options: Options) -> DataFrame:
 def scrape_catalog(spark: SparkSession, options: Options) -> DataFrame:
     """Load the products and reviews of one catalog."""
     limits = options.max_products, options.review_limit
-    return scrape.scrape_catalog(*_page_inputs(spark, options), options.url, *limits, sort_newest=options.sort == "newest")
+    return scrape.scrape_catalog(
+        *_page_inputs(spark, options), options.url, *limits, sort_newest=options.sort == "newest"
+    )
 
 
 def scrape_item(spark: SparkSession, options: Options) -> DataFrame:
@@ -120,8 +126,10 @@ def stream_pages(spark: SparkSession, options: Options) -> None:
 def tag_languages(spark: SparkSession, options: Options) -> DataFrame:
     """Tag untagged reviews with their language, learned from those that are tagged."""
     store = _store(spark, options)
-    max_chars = None if options.whole_texts else DEFAULT_MAX_CHARS
-    enrich.enrich(store, options.load_id, options.max_reviews, options.detector, max_chars)
+    detector = enrich.saved_detector(store, options.detector, WHOLE_TEXT if options.whole_texts else OPENING)
+    if not detector.model.labels:
+        raise SystemExit("The store has no tagged reviews to learn from. Run import-store or load-replies first.")
+    enrich.enrich(store, options.load_id, options.max_reviews, options.detector)
     return store.added_by(REVIEW_LANGUAGES, options.load_id).groupBy("detected_language").count()
 
 

@@ -90,7 +90,9 @@ class _Tags(dict):
         if name not in self.candidates:
             return name, role, (), None
         attributes = _attributes(tag)
-        return name, role, tuple([s for s, conditions in self.candidates[name] if _meets(attributes, conditions)]), attributes
+        return name, role, tuple(
+            [s for s, conditions in self.candidates[name] if _meets(attributes, conditions)]
+        ), attributes
 
 
 class _Page:

@@ -5,48 +5,67 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from productlake.functions.text import head
 from productlake.operators import languages, replies
-from productlake.operators.languages import DEFAULT_BUDGET, DEFAULT_MAX_CHARS, LanguageDetector
+from productlake.operators.languages import DEFAULT_BUDGET, OPENING, LanguageDetector, Reading
 from productlake.session import in_parallel
 from productlake.sources.feeds import spread
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, Table
 
-_COUNTS = dict(language_name="string", trigram="string", occurrences="bigint")
-LANGUAGE_PROFILES = Table("language_profiles", dict(_COUNTS, log_prob="double"), key=("load_id", "language_name", "trigram"))
-DETECTOR_COUNTS = Table("detector_counts", _COUNTS, key=("load_id", "language_name", "trigram"))
-SAVED_DETECTORS = Table("saved_detectors", dict(max_chars="int"), key=("load_id",))
+# A saved detector is its rows of the profile table, under its name as load id, plus a row that says they are complete.
+LANGUAGE_PROFILES = Table(
+    "language_profiles",
+    dict(language_name="string", trigram="string", occurrences="bigint", log_prob="double"),
+    key=("load_id", "language_name", "trigram"),
+)
+SAVED_DETECTORS = Table("saved_detectors", dict(max_chars="int", ignore_case="boolean"), key=("load_id",))
+
 CONFUSION = Table(
-    "detector_confusion", dict(stored_language="string", detected_language="string", reviews="bigint"), key=("load_id",)
+    "detector_confusion",
+    dict(stored_language="string", detected_language="string", reviews="bigint"),
+    key=("load_id", "stored_language", "detected_language"),
+)
+ACCURACY = Table(
+    "detector_accuracy",
+    dict(stored_language="string", reviews="bigint", accuracy="double"),
+    key=("load_id", "stored_language"),
 )
-ACCURACY = Table("detector_accuracy", dict(stored_language="string", reviews="bigint", accuracy="double"), key=("load_id",))
 FAILED_REPLIES = Table(
     "failed_replies",
-    dict(reply_id="bigint", batch_id="bigint", review_id="bigint", received_at="timestamp_ntz", status="string", error_code="int", body="string"),
+    dict(
+        reply_id="bigint",
+        batch_id="bigint",
+        review_id="bigint",
+        received_at="timestamp_ntz",
+        status="string",
+        error_code="int",
+        body="string",
+    ),
     key=("reply_id",),
 )
 
 
-def review_texts(store: Store) -> DataFrame:
-    """(review_id, review_text) of the stored reviews, spread for the work on their characters."""
-    return spread(store.read(REVIEWS).select("review_id", "review_text"), "review_id")
+def save_detector(store: Store, detector: LanguageDetector, name: str) -> None:
+    """Write a detector's language profiles for later runs. One that has learned nothing is not worth keeping."""
+    if detector.model.labels:
+        store.insert(LANGUAGE_PROFILES, detector.model.profiles(), name)
+        reading = {option: F.lit(value) for option, value in detector.reading._asdict().items()}
+        store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumns(reading), name)
 
 
-def saved_detector(store: Store, name: str = "default", max_chars: int | None = DEFAULT_MAX_CHARS) -> LanguageDetector:
-    """The store's detector of that name. On first use it is learned from the tags so far and saved.
+def saved_detector(store: Store, name: str = "default", reading: Reading = OPENING) -> LanguageDetector:
+    """The store's detector of that name. On first use it is learned from the tags so far, with ``reading``, and saved.
 
     Later runs get the same detector, so it never learns from its own tags. Choose a new name to retrain.
     """
-    saved = store.added_by(SAVED_DETECTORS, name).collect()
+    saved = store.added_by(SAVED_DETECTORS, name).first()
     if saved:
-        max_chars = saved[0].max_chars
-    else:
-        tags = store.read(REVIEW_LANGUAGES).where("detected_language IS NOT NULL")
-        store.insert(DETECTOR_COUNTS, LanguageDetector.learn(languages.labelled(review_texts(store), tags), max_chars), name)
-        store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumn("max_chars", F.lit(max_chars)), name)
-    return LanguageDetector(store.added_by(DETECTOR_COUNTS, name), max_chars)
+        return LanguageDetector(store.added_by(LANGUAGE_PROFILES, name), Reading(saved.max_chars, saved.ignore_case))
+    tags = store.read(REVIEW_LANGUAGES).where("detected_language IS NOT NULL")
+    detector = LanguageDetector.train(languages.labelled(spread(store.read(REVIEWS), "review_id"), tags), reading)
+    save_detector(store, detector, name)
+    return detector
 
 
 def add_tags(store: Store, tags: DataFrame, load_id: str) -> None:
@@ -54,14 +73,8 @@ def add_tags(store: Store, tags: DataFrame, load_id: str) -> None:
     store.insert_numbered(REVIEW_LANGUAGES, tags, load_id, identity=["review_id"])
 
 
-def enrich(
-    store: Store,
-    load_id: str,
-    budget: int | None = DEFAULT_BUDGET,
-    detector_name: str = "default",
-    max_chars: int | None = DEFAULT_MAX_CHARS,
-) -> bool:
-    """Tag up to ``budget`` untagged reviews with the store's saved detector, lowest ids first; false if there were none.
+def enrich(store: Store, load_id: str, budget: int | None = DEFAULT_BUDGET, detector_name: str = "default") -> bool:
+    """Tag up to ``budget`` untagged reviews with a saved detector, lowest ids first; false if there were none.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     """
@@ -74,7 +87,7 @@ def enrich(
         return languages.untagged(spread(reviews, "review_id"), tags).where(affordable)
 
     store.create(REVIEWS, REVIEW_LANGUAGES)
-    work, detector = in_parallel(store.spark, find_work, lambda: saved_detector(store, detector_name, max_chars))
+    work, detector = in_parallel(store.spark, find_work, lambda: saved_detector(store, detector_name))
     if work is not None:
         add_tags(store, detector.detect(work), load_id)
     return work is not None
@@ -93,7 +106,9 @@ def clear_backlog(store: Store, budget: int, name: str = "backlog") -> None:
 
 def backlog_tags(store: Store, name: str = "backlog") -> DataFrame:
     """The tags that ``clear_backlog`` wrote, each with its ``run_no``."""
-    tags = store.written(REVIEW_LANGUAGES).withColumn("run_no", F.expr("try_cast(substring_index(load_id, '-', -1) AS int)"))
+    tags = store.written(REVIEW_LANGUAGES).withColumn(
+        "run_no", F.expr("try_cast(substring_index(load_id, '-', -1) AS int)")
+    )
     return tags.where(F.col("load_id") == F.concat(F.lit(f"{name}-"), "run_no"))
 
 
@@ -103,25 +118,15 @@ def store_replies(store: Store, raw_replies: DataFrame, load_id: str) -> None:
         classified = scratch.hold(replies.classify(raw_replies))
         tags = replies.tags_from(classified).join(store.read(REVIEWS), "review_id", "left_semi")
         failed = classified.where("status NOT IN ('ok', 'no_result')").distinct()
-        in_parallel(store.spark, lambda: add_tags(store, tags, load_id), lambda: store.insert(FAILED_REPLIES, failed, load_id))
-
-
-def save_profiles(store: Store, name: str, max_chars: int | None = DEFAULT_MAX_CHARS) -> DataFrame:
-    """Write each language's trigram profile, taken from the texts as they stand, and return it.
-
-    ``languages.TrigramModel`` turns the table into a model for ``languages.top_language``.
-    """
-    examples = languages.labelled(review_texts(store), store.read(REVIEW_LANGUAGES))
-    with Scratch(store.spark) as scratch:
-        counts = scratch.hold(languages.trigram_counts(examples, head("review_text", max_chars)))
-        store.insert(LANGUAGE_PROFILES, languages.with_log_probabilities(counts), name)
-    return store.added_by(LANGUAGE_PROFILES, name).drop("load_id")
+        in_parallel(
+            store.spark, lambda: add_tags(store, tags, load_id), lambda: store.insert(FAILED_REPLIES, failed, load_id)
+        )
 
 
 def save_evaluation(store: Store, detections: DataFrame, name: str) -> None:
-    """Write the confusion table and the accuracy per language, each as one small file."""
+    """Write the confusion table and the accuracy per language."""
     in_parallel(
         store.spark,
-        lambda: store.insert(CONFUSION, languages.confusion(detections).coalesce(1), name),
-        lambda: store.insert(ACCURACY, languages.accuracy(detections).coalesce(1), name),
+        lambda: store.insert(CONFUSION, languages.confusion(detections), name),
+        lambda: store.insert(ACCURACY, languages.accuracy(detections), name),
     )

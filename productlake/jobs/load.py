@@ -5,18 +5,18 @@ is left of it: rows are added only where their key is absent, and reviews are ju
 leave the load's own rows out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.periods import month_start
 from productlake.operators import records as shape
 from productlake.operators.increments import SITE_REVIEW, fresh_reviews, marks
-from productlake.operators.keyed import union_all
+from productlake.operators.keyed import count_by, union_all
 from productlake.operators.records import Screened
 from productlake.session import in_parallel
 from productlake.sources.files import Scratch
@@ -35,6 +35,14 @@ from productlake.sources.tables import (
 FINISHED_MONTHS = Table("finished_months", dict(month_start="date", records="bigint"), key=("load_id",))
 
 
+def count_per_table(rows: Mapping[str, DataFrame], **conditions: Column) -> DataFrame:
+    """One row per ``table_name``, empty tables included, counting its rows that meet each condition."""
+    flags = [condition.alias(name) for name, condition in conditions.items()]
+    flagged = union_all(table.select(F.lit(name).alias("table_name"), *flags) for name, table in rows.items())
+    names = flagged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(rows))).alias("table_name"))
+    return union_all([flagged, names]).groupBy("table_name").agg(*(F.count_if(name).alias(name) for name in conditions))
+
+
 @dataclass(frozen=True)
 class Load:
     """One load into a store. The feed names label its records in the quarantine."""
@@ -59,17 +67,20 @@ class Load:
         """The second half: links, prices, reviews and the quarantine, which do not depend on each other."""
         products = self.store.read(PRODUCTS)
         reviews = None if review_records is None else shape.screen_reviews(review_records, products)
-        in_parallel(
-            self.store.spark,
-            lambda: reviews and self.add_reviews(reviews),
-            lambda: self.add_prices(shape.screen_prices(product_records, symbols, products)),
+        writes = [
             lambda: self.add_links(shape.screen_links(product_records, products)),
+            lambda: self.add_prices(shape.screen_prices(product_records, symbols, products)),
             lambda: self.quarantine(shape.screen_visits(product_records, symbols), reviews),
-        )
+        ]
+        if reviews is not None:
+            writes.append(lambda: self.add_reviews(reviews))
+        in_parallel(self.store.spark, *writes)
 
     def add_categories(self, product_records: DataFrame) -> None:
         """Add the categories that each tier lacks: main, then middle, then granular."""
-        stored = union_all(self.store.read(table).selectExpr(f"'{tier}' AS tier", "category_id") for tier, table in TIERS.items())
+        stored = union_all(
+            self.store.read(table).selectExpr(f"'{tier}' AS tier", "category_id") for tier, table in TIERS.items()
+        )
         with Scratch(self.store.spark) as scratch:
             new = scratch.hold(shape.category_rows(product_records).join(stored, ["tier", "category_id"], "left_anti"))
             sizes = new.selectExpr(*(f"count_if(tier = '{tier}') AS {tier}" for tier in TIERS)).first()
@@ -83,18 +94,25 @@ class Load:
 
     def add_links(self, offers: Screened) -> None:
         """Add the pairs of product and category that the store lacks."""
-        self.store.insert(PRODUCT_CATEGORIES, offers.accepted().select(*PRODUCT_CATEGORIES.key).distinct(), self.load_id)
+        pairs = offers.accepted().select("item_id", "category_id").distinct()
+        self.store.insert(PRODUCT_CATEGORIES, pairs, self.load_id)
 
     def add_prices(self, records: Screened) -> None:
         """Append one price per visit that the history does not have yet; only the batch's months are searched."""
         visit = ["source_id", "item_id", "scrape_timestamp"]
-        recent = F.col("scrape_month") >= records.records.select(F.min(month_start("scraped_at"))).scalar()
+        recent = F.col("scrape_month") >= records.source.select(F.min(month_start("scraped_at"))).scalar()
         self.store.insert_numbered(PRICES, shape.price_rows(records.accepted()), self.load_id, visit, among=recent)
 
     def add_reviews(self, records: Screened) -> None:
-        """Append the reviews that are newer than their product's newest one from other loads."""
+        """Append the reviews that are newer than their product's newest one from other loads.
+
+        The mark alone would let a redelivered batch store an edited review beside its first version, so
+        reviews scraped since the batch began are also compared by their site id.
+        """
         rows = shape.review_rows(fresh_reviews(records.accepted(), self.marks()))
-        self.store.insert_numbered(REVIEWS, rows, self.load_id, SITE_REVIEW, among=F.col("load_id") == self.load_id)
+        recent = F.col("scraped_at") >= records.source.select(F.min("scraped_at")).scalar()
+        own = F.col("load_id") == self.load_id
+        self.store.insert_numbered(REVIEWS, rows, self.load_id, SITE_REVIEW, among=recent | own)
 
     def marks(self) -> DataFrame:
         """Each product's high-water mark as this load finds it."""
@@ -108,13 +126,9 @@ class Load:
 
     def report(self) -> DataFrame:
         """(table_name, rows_before, rows_added) for the seven tables, counted from the store."""
-        rows = union_all(self.store.read(table).selectExpr(f"'{table.name}' AS table_name", "load_id") for table in PRODUCT_TABLES)
-        names = self.store.spark.range(1).select(F.explode(F.lit([table.name for table in PRODUCT_TABLES])).alias("table_name"))
-        return (
-            union_all([rows.withColumn("added", F.equal_null("load_id", F.lit(self.load_id))), names])
-            .groupBy("table_name")
-            .agg(F.expr("count_if(NOT added) AS rows_before"), F.expr("count_if(added) AS rows_added"))
-        )
+        rows = {table.name: self.store.read(table) for table in PRODUCT_TABLES}
+        added = F.equal_null("load_id", F.lit(self.load_id))
+        return count_per_table(rows, rows_before=~added, rows_added=added)
 
 
 class Progress(NamedTuple):
@@ -125,7 +139,9 @@ class Progress(NamedTuple):
     finished: bool
 
 
-def load_month_by_month(store: Store, product_records: DataFrame, symbols: DataFrame, name: str = "month") -> Iterator[Progress]:
+def load_month_by_month(
+    store: Store, product_records: DataFrame, symbols: DataFrame, name: str = "month"
+) -> Iterator[Progress]:
     """Load a backlog one calendar month at a time, oldest first, reporting after products and after prices.
 
     The work advances as the iterator is consumed, and the caller may stop at any report. Finished months are
@@ -153,8 +169,5 @@ def load_month_by_month(store: Store, product_records: DataFrame, symbols: DataF
 
 def monthly_report(store: Store) -> DataFrame:
     """(month_start, records, products_added, prices_added) for each finished month, counted from the store."""
-    report = store.read(FINISHED_MONTHS)
-    for table in (PRODUCTS, PRICES):
-        added = store.written(table).groupBy("load_id").agg(F.expr(f"count(*) AS {table.name}_added"))
-        report = report.join(added, "load_id", "left")
-    return report.drop("load_id").fillna(0)
+    added = count_by("load_id", products_added=store.written(PRODUCTS), prices_added=store.written(PRICES))
+    return store.read(FINISHED_MONTHS).join(added, "load_id", "left").drop("load_id").fillna(0)

@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from productlake.jobs.load import Load
 from productlake.operators.extraction import product_records, review_records
-from productlake.operators.keyed import lookup, union_all
+from productlake.operators.keyed import count_by, lookup, union_all
 from productlake.operators.monitoring import frontier
 from productlake.operators.pages import check_page_kinds, parse_pages
 from productlake.session import cached, in_parallel
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
-from productlake.sources.tables import FETCH_COLUMNS, PRICES, PRODUCT_CATEGORIES, PRODUCTS, QUARANTINED_PAGES, REVIEWS, Table
+from productlake.sources.tables import (
+    FETCH_COLUMNS,
+    PRICES,
+    PRODUCT_CATEGORIES,
+    PRODUCTS,
+    QUARANTINED_PAGES,
+    REVIEWS,
+    Table,
+)
 
 CLEAN_PAGES = Table(
     "clean_pages",
@@ -20,7 +28,9 @@ CLEAN_PAGES = Table(
     derived=dict(fetch_date="CAST(fetched_at AS date)"),
     partition_by=("page_kind", "fetch_date"),
 )
-QUARANTINED_FETCHES = Table("quarantined_fetches", dict(FETCH_COLUMNS, status="string", other_kind="string"), key=("fetch_id",))
+QUARANTINED_FETCHES = Table(
+    "quarantined_fetches", dict(FETCH_COLUMNS, status="string", other_kind="string"), key=("fetch_id",)
+)
 LOADABLE_PAGES = Table("loadable_pages", FETCH_COLUMNS, key=("fetch_id",))
 FETCHED_PRODUCTS = Table("fetched_products", dict(item_id="string"), key=("load_id", "item_id"))
 WORK_LIST = Table(
@@ -49,6 +59,15 @@ def parse_product_pages(fetches: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.hold(parse_pages(fetches, "item", "review").selectExpr("* EXCEPT (html)", FAULTY_HTML))
 
 
+def load_parsed(load: Load, pages: DataFrame, symbols: DataFrame, scratch: Scratch) -> None:
+    """Load what parsed item and review pages show. The reviews are unnested while their parents are written."""
+    products = product_records(pages)
+    _, reviews = in_parallel(
+        load.store.spark, lambda: load.add_parents(products), lambda: scratch.hold(review_records(pages))
+    )
+    load.add_details(products, reviews, symbols)
+
+
 def load_pages(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: str) -> None:
     """Load every item and review fetch that has its root and an item id."""
     load = page_load(store, load_id)
@@ -57,7 +76,7 @@ def load_pages(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: st
         usable = pages.where("has_root AND item_id IS NOT NULL")
         in_parallel(
             store.spark,
-            lambda: load.run(product_records(usable), review_records(usable), symbols),
+            lambda: load_parsed(load, usable, symbols, scratch),
             lambda: quarantine_faulty(load, pages),
             lambda: store.insert(FETCHED_PRODUCTS, usable.select("item_id").distinct(), load_id),
         )
@@ -65,10 +84,16 @@ def load_pages(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: st
 
 def gains_per_product(store: Store, load_id: str) -> DataFrame:
     """For each stored product that a page load saw: whether it added it, and the rows it added for it."""
-    gains = {"links_added": PRODUCT_CATEGORIES, "prices_added": PRICES, "reviews_added": REVIEWS, "seen": FETCHED_PRODUCTS}
-    added = union_all(store.added_by(table, load_id).selectExpr("item_id", f"'{gain}' AS gain") for gain, table in gains.items())
-    counts = added.groupBy("item_id").agg(*(F.expr(f"count_if(gain = '{gain}') AS {gain}") for gain in gains))
-    products = store.read(PRODUCTS).select("item_id", F.equal_null("load_id", F.lit(load_id)).alias("is_new"), "granular_cat_id")
+    counts = count_by(
+        "item_id",
+        seen=store.added_by(FETCHED_PRODUCTS, load_id),
+        links_added=store.added_by(PRODUCT_CATEGORIES, load_id),
+        prices_added=store.added_by(PRICES, load_id),
+        reviews_added=store.added_by(REVIEWS, load_id),
+    )
+    products = store.read(PRODUCTS).select(
+        "item_id", F.equal_null("load_id", F.lit(load_id)).alias("is_new"), "granular_cat_id"
+    )
     return products.join(counts.drop("seen"), "item_id")
 
 
@@ -82,9 +107,18 @@ def ingest_report(store: Store) -> DataFrame:
     fetches = union_all([store.read(CLEAN_PAGES).selectExpr("*", "'ok' AS status"), store.read(QUARANTINED_FETCHES)])
     fetches = fetches.withColumn("page", F.expr("coalesce(string(page_no), '')"))
     same_page = ["run_id", "url", "page_kind", "page"]
-    current = fetches.where("status <> 'empty'").groupBy(*same_page).agg(F.expr("max(struct(fetched_at, fetch_id)) AS current"))
+    current = (
+        fetches.where("status <> 'empty'")
+        .groupBy(*same_page)
+        .agg(F.expr("max(struct(fetched_at, fetch_id)) AS current"))
+    )
     return lookup(fetches, current, same_page).selectExpr(
-        "fetch_id", "page_kind", "CAST(fetched_at AS date) AS fetch_date", "status", "other_kind", "fetch_id <=> current.fetch_id AS is_current"
+        "fetch_id",
+        "page_kind",
+        "CAST(fetched_at AS date) AS fetch_date",
+        "status",
+        "other_kind",
+        "fetch_id <=> current.fetch_id AS is_current",
     )
 
 

@@ -24,7 +24,9 @@ from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import PRODUCTS
 
-_PRODUCT_COLUMNS = ("fault", FAULTY_HTML, "has_root", "item_url", "item_id", "category_path", "product", "reviews", "has_next")
+_PRODUCT_COLUMNS = (
+    "fault", FAULTY_HTML, "has_root", "item_url", "item_id", "category_path", "product", "reviews", "has_next"
+)
 _LISTING_COLUMNS = ("menu_links", "entries", "next_url", "newest_url")
 
 
@@ -39,7 +41,9 @@ def scrape_site(
     sort_newest: bool = True,
 ) -> DataFrame:
     """Load up to ``max_products`` products of every department, taking all ``fetches`` as one run."""
-    run = _one_run(fetches, "site", home_url, max_products=max_products, review_limit=review_limit, sort_newest=sort_newest)
+    run = _one_run(
+        fetches, "site", home_url, max_products=max_products, review_limit=review_limit, sort_newest=sort_newest
+    )
     return load_catalog_runs(store, *run, symbols, load_id).drop("run_id")
 
 
@@ -54,7 +58,9 @@ def scrape_catalog(
     sort_newest: bool = True,
 ) -> DataFrame:
     """Load up to ``max_products`` products of one catalog, taking all ``fetches`` as one run."""
-    run = _one_run(fetches, "catalog", catalog_url, max_products=max_products, review_limit=review_limit, sort_newest=sort_newest)
+    run = _one_run(
+        fetches, "catalog", catalog_url, max_products=max_products, review_limit=review_limit, sort_newest=sort_newest
+    )
     return load_catalog_runs(store, *run, symbols, load_id).drop("run_id")
 
 
@@ -68,14 +74,18 @@ def scrape_item(
     review_limit: int = DEFAULT_REVIEW_LIMIT,
 ) -> DataFrame:
     """Load one product and, if asked, its new reviews, taking all ``fetches`` of its URL as one run."""
-    run = _one_run(fetches.where(F.col("url") == item_url), "item", item_url, with_reviews=with_reviews, review_limit=review_limit)
+    run = _one_run(
+        fetches.where(F.col("url") == item_url), "item", item_url, with_reviews=with_reviews, review_limit=review_limit
+    )
     return load_item_runs(store, *run, symbols, load_id).drop("run_id")
 
 
 def _one_run(fetches: DataFrame, run_kind: str, start_url: str, **options) -> tuple[DataFrame, DataFrame]:
     values = dict(run_id=0, run_kind=run_kind, start_url=start_url, **options)
     columns = {name: F.lit(values.get(name)).cast(sql_type) for name, sql_type in CRAWL_RUNS.items()}
-    return fetches.sparkSession.range(1).withColumns(columns).drop("id"), fetches.withColumn("run_id", columns["run_id"])
+    return fetches.sparkSession.range(1).withColumns(columns).drop("id"), fetches.withColumn(
+        "run_id", columns["run_id"]
+    )
 
 
 def load_catalog_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: DataFrame, load_id: str) -> DataFrame:
@@ -112,7 +122,9 @@ def load_item_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: D
     )
 
 
-def _load_visits(load: Load, visits: DataFrame, attempts: DataFrame, runs: DataFrame, symbols: DataFrame, scratch: Scratch) -> DataFrame:
+def _load_visits(
+    load: Load, visits: DataFrame, attempts: DataFrame, runs: DataFrame, symbols: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Load the visited item pages and the review pages that their runs read, and return the review records."""
 
     def add_parents() -> DataFrame:
@@ -124,14 +136,19 @@ def _load_visits(load: Load, visits: DataFrame, attempts: DataFrame, runs: DataF
         reading = lookup(visits, runs.where("with_reviews").select("run_id", "review_limit"), ["run_id"], "inner")
         return scratch.hold(review_records(crawl.fresh_review_pages(reading, attempts, load.marks()), "run_id", "mark"))
 
-    products, reviews, _ = in_parallel(load.store.spark, add_parents, read_reviews, lambda: quarantine_faulty(load, attempts))
+    products, reviews, _ = in_parallel(
+        load.store.spark, add_parents, read_reviews, lambda: quarantine_faulty(load, attempts)
+    )
     load.add_details(products, reviews.drop("mark"), symbols)
     return reviews
 
 
 def _visit_report(load: Load, visits: DataFrame, symbols: DataFrame) -> DataFrame:
     shown = visits.select(
-        *PAGE, "item_id", price_amount("product.price").alias("price"), price_symbol("product.price").alias("currency_symbol")
+        *PAGE,
+        "item_id",
+        price_amount("product.price").alias("price"),
+        price_symbol("product.price").alias("currency_symbol"),
     )
     known = with_presence(shown, "item_id", load.store.apart_from(PRODUCTS, load.load_id), "item_id", "was_stored")
     return with_currency_code(known, symbols).withColumn("is_new", F.expr("NOT was_stored"))

@@ -1,8 +1,11 @@
 """Setting a store up and keeping it in order: import, checks, refresh, recovery and compaction."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.jobs.load import count_per_table
 from productlake.operators import records as shape
 from productlake.operators.increments import SITE_REVIEW, marks, missed_reviews
 from productlake.operators.keyed import last_per_key, lookup, union_all, with_presence
@@ -21,7 +24,14 @@ VIOLATION_COUNTS = Table(
 # A log of versions: a product's current row is the one with the latest as_of.
 CURRENT_PRODUCTS = Table(
     "current_products",
-    dict(item_id="string", item_name="string", item_brand="string", item_rating="float", as_of="timestamp_ntz", action="string"),
+    dict(
+        item_id="string",
+        item_name="string",
+        item_brand="string",
+        item_rating="float",
+        as_of="timestamp_ntz",
+        action="string",
+    ),
     key=("item_id", "as_of"),
 )
 _REFRESHED = ("item_name", "item_brand", "item_rating")
@@ -42,7 +52,7 @@ def import_export(store: Store, export: Dataset, load_id: str = "import") -> Non
     waiting, rejected = list(STORE_TABLES), []
     while waiting:
         ready = [table for table in waiting if not any(parent in waiting for parent in table.parents.values())]
-        rejected += in_parallel(store.spark, *(lambda table=table: copy(table) for table in ready))
+        rejected += in_parallel(store.spark, *(partial(copy, table) for table in ready))
         waiting = [table for table in waiting if table not in ready]
     store.insert(QUARANTINED_RECORDS, union_all(rejected), load_id)
 
@@ -57,24 +67,23 @@ def _screen_for(store: Store, table: Table, rows: DataFrame) -> Screened:
 
 def import_report(store: Store) -> DataFrame:
     """(table_name, imported, rejected) for the eight tables, read by name if the store has a namespace."""
-    spark, names = store.spark, [table.name for table in STORE_TABLES]
 
     def read(table: Table) -> DataFrame:
-        return spark.table(store.catalog_name(table)) if store.namespace else store.read(table)
-
-    imported = [read(table).selectExpr(f"'{table.name}' AS table_name", "true AS kept") for table in STORE_TABLES]
-    rejected = read(QUARANTINED_RECORDS).where(F.col("feed").isin(names))
-    rejected = rejected.select("feed", "record_key").distinct().selectExpr("feed AS table_name", "false AS kept")
-    return (
-        union_all([*imported, rejected, spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))])
-        .groupBy("table_name")
-        .agg(F.expr("count_if(kept) AS imported"), F.expr("count_if(NOT kept) AS rejected"))
-    )
+        return store.spark.table(store.catalog_name(table)) if store.namespace else store.read(table)
 
+    imported = count_per_table({table.name: read(table) for table in STORE_TABLES}, imported=F.lit(True))
+    refusals = read(QUARANTINED_RECORDS).withColumnRenamed("feed", "table_name")
+    rejected = refusals.groupBy("table_name").agg(F.expr("count(DISTINCT record_key) AS rejected"))
+    return imported.join(rejected, "table_name", "left").fillna(0)
 
-def check_records(store: Store, product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, load_id: str) -> DataFrame:
+
+def check_records(
+    store: Store, product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, load_id: str
+) -> DataFrame:
     """Quarantine and count a batch's violations without loading it, and return those not known before."""
-    store.insert(QUARANTINED_RECORDS, shape.violations(product_records, review_records, symbols, store.read(PRODUCTS)), load_id)
+    store.insert(
+        QUARANTINED_RECORDS, shape.violations(product_records, review_records, symbols, store.read(PRODUCTS)), load_id
+    )
     found = store.added_by(QUARANTINED_RECORDS, load_id)
     store.insert(VIOLATION_COUNTS, found.groupBy("feed", "reason").agg(F.expr("count(*) AS records")), load_id)
     return found

@@ -20,7 +20,10 @@ class NaiveBayes:
     """
 
     def __init__(
-        self, counts: DataFrame, smoothing: Callable[[float], float] = lambda share: 1, broadcast_bytes: int = BROADCAST_BYTES
+        self,
+        counts: DataFrame,
+        smoothing: Callable[[float], float] = lambda share: 1,
+        broadcast_bytes: int = BROADCAST_BYTES,
     ):
         self._counts = counts
         self._smoothing = smoothing
@@ -69,7 +72,9 @@ class NaiveBayes:
             # Fewer features than the capacity can each hold more than this share of all occurrences.
             is_common = f"frequency > {sum(self.totals.values()) // self._capacity}"
             common = F.broadcast(weights.where(is_common))
-            rare = lookup(features.join(common, "feature", "left_anti"), weights.where(f"NOT {is_common}"), ["feature"], "inner")
+            rare = lookup(
+                features.join(common, "feature", "left_anti"), weights.where(f"NOT {is_common}"), ["feature"], "inner"
+            )
             matched = features.join(common, "feature", "left").unionByName(rare)
         sums = ", ".join(f"sum(weight_{place})" for place in range(len(self.labels)))
         return matched.groupBy(*keys).agg(F.expr(f"IF(count(weight_0) = 0, NULL, array({sums})) AS scores"))

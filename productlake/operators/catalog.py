@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.paths import PARENT_ID_OF_TIER
 from productlake.functions.text import name_key
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.prices import latest_prices
-from productlake.operators.records import PARENT_ID_OF_TIER
 from productlake.operators.reviews import STARS, first_tags, rating_totals
 from productlake.sources.tables import MAIN_CATEGORIES, TIERS
 
 OVERLAP_BLOCK = 64
 
-_REVIEW_SUMMARY = ("coalesce(sum(review_count), 0) AS review_count", "try_divide(sum(stars), sum(rated)) AS mean_rating")
+_REVIEW_SUMMARY = (
+    "coalesce(sum(review_count), 0) AS review_count", "try_divide(sum(stars), sum(rated)) AS mean_rating"
+)
 
 
 def lineage(categories: DataFrame) -> DataFrame:
@@ -44,8 +46,12 @@ def main_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 def rollup(categories: DataFrame, links: DataFrame, reviews: DataFrame) -> DataFrame:
     """Products, reviews and mean rating of every category; a product counts once however it gets there."""
     above = "stack(2, 'middle', middle_category_id, 'main', main_category_id) AS (tier, category_id)"
-    placed = lookup(links.selectExpr("item_id", "category_id AS granular_cat_id"), lineage(categories), ["granular_cat_id"], "inner")
-    members = union_all([links.selectExpr("item_id", "'granular' AS tier", "category_id"), placed.selectExpr("item_id", above)])
+    placed = lookup(
+        links.selectExpr("item_id", "category_id AS granular_cat_id"), lineage(categories), ["granular_cat_id"], "inner"
+    )
+    members = union_all(
+        [links.selectExpr("item_id", "'granular' AS tier", "category_id"), placed.selectExpr("item_id", above)]
+    )
     totals = (
         lookup(members.distinct(), rating_totals(reviews), ["item_id"])
         .groupBy("tier", "category_id")
@@ -61,9 +67,13 @@ def conflicts(records: DataFrame, categories: DataFrame) -> DataFrame:
     claims = ", ".join(
         f"'{tier}', get(category_path, {place}).id, '{field}', {value}"
         for place, tier in enumerate(TIERS)
-        for field, value in (("name", f"left(get(category_path, {place}).name, {width})"), ("parent", PARENT_ID_OF_TIER[tier]))
+        for field, value in (
+            ("name", f"left(get(category_path, {place}).name, {width})"), ("parent", PARENT_ID_OF_TIER[tier])
+        )
+    )
+    seen = records.selectExpr(
+        "scrape_id", "scraped_at", f"stack({2 * len(TIERS)}, {claims}) AS (tier, category_id, field, seen_value)"
     )
-    seen = records.selectExpr("scrape_id", "scraped_at", f"stack({2 * len(TIERS)}, {claims}) AS (tier, category_id, field, seen_value)")
     return (
         lookup(seen.where("seen_value IS NOT NULL"), categories, ["tier", "category_id"], "inner")
         .withColumn("stored_value", F.expr("IF(field = 'name', category_name, parent_category_id)"))
@@ -102,7 +112,11 @@ def overlap(links: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, sizes.toDF(f"category_{side}", f"size_{side}"), [f"category_{side}"], "inner")
     return pairs.selectExpr(
-        "category_a", "category_b", "shared_products", "shared_products / size_a AS share_of_a", "shared_products / size_b AS share_of_b"
+        "category_a",
+        "category_b",
+        "shared_products",
+        "shared_products / size_a AS share_of_a",
+        "shared_products / size_b AS share_of_b",
     )
 
 
@@ -142,6 +156,8 @@ def language_mix(reviews: DataFrame, tags: DataFrame, products: DataFrame, categ
         .groupBy("main_category_id", "review_language")
         .agg(F.expr("count(*) AS review_count"), F.expr("avg(stars) AS mean_rating"))
         .selectExpr(
-            "* EXCEPT (mean_rating)", "review_count / sum(review_count) OVER (PARTITION BY main_category_id) AS share", "mean_rating"
+            "* EXCEPT (mean_rating)",
+            "review_count / sum(review_count) OVER (PARTITION BY main_category_id) AS share",
+            "mean_rating",
         )
     )

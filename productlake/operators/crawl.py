@@ -16,7 +16,9 @@ DEFAULT_MAX_PRODUCTS = 50
 
 def with_default_options(runs: DataFrame) -> DataFrame:
     """Runs with the options they left open filled in."""
-    defaults = dict(max_products=DEFAULT_MAX_PRODUCTS, review_limit=DEFAULT_REVIEW_LIMIT, sort_newest=True, with_reviews=True)
+    defaults = dict(
+        max_products=DEFAULT_MAX_PRODUCTS, review_limit=DEFAULT_REVIEW_LIMIT, sort_newest=True, with_reviews=True
+    )
     return runs.fillna(defaults)
 
 
@@ -37,18 +39,19 @@ def hops_from_start(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def catalogs_to_walk(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """(run_id, catalog_url, seed): each catalog that a run covers, and the page at which it begins.
+    """(run_id, catalog_url, seed, max_products): each catalog that a run covers, and the page at which it begins.
 
     A site run covers its home page's departments, a catalog run its start page. A run that wants the
     newest products first begins at the catalog's newest-first link, and skips a catalog that has none.
     """
-    starts = runs.selectExpr("run_id", "start_url AS url", "run_kind", "sort_newest")
+    options = ["run_id", "sort_newest", "max_products"]
+    starts = runs.withColumnRenamed("start_url", "url")
     homes = pages.where("page_kind = 'home'").join(starts.where("run_kind = 'site'"), PAGE)
-    departments = department_links(homes, "run_id", "sort_newest").selectExpr("run_id", "department_url AS url", "sort_newest")
-    catalogs = departments.distinct().unionByName(starts.where("run_kind = 'catalog'").drop("run_kind"))
+    departments = department_links(homes, *options).selectExpr(*options, "department_url AS url").distinct()
+    catalogs = departments.union(starts.where("run_kind = 'catalog'").select(*options, "url"))
     return (
         catalogs.join(pages.where("page_kind = 'catalog'"), PAGE)
-        .selectExpr("run_id", "url AS catalog_url", "IF(sort_newest, newest_url, url) AS seed")
+        .selectExpr("run_id", "url AS catalog_url", "IF(sort_newest, newest_url, url) AS seed", "max_products")
         .where("seed IS NOT NULL")
     )
 
@@ -59,14 +62,14 @@ def listed_products(runs: DataFrame, pages: DataFrame, scratch: Scratch) -> Data
     The walk stops before a page that is missing, has no entries or was passed already. An entry only
     counts towards the cap if the run has a readable product page for it.
     """
-    catalogs = scratch.hold(lookup(catalogs_to_walk(runs, pages), runs.select("run_id", "max_products"), ["run_id"], "inner"))
+    catalogs = scratch.hold(catalogs_to_walk(runs, pages))
     listings = pages.where("page_kind = 'catalog' AND array_size(entries) > 0").select(*PAGE, "next_url", "entries")
     walked = lookup(link_distances(listings, catalogs.select("run_id", "seed").distinct()), listings, PAGE, "inner")
-    entries = walked.selectExpr("run_id", "seed", "hops", "url AS page_url", "entries").selectExpr(
-        "* EXCEPT (entries)", "posexplode(entries) AS (place, url)"
-    )
+    walked = walked.withColumnRenamed("url", "page_url")
+    entries = walked.selectExpr("run_id", "seed", "hops", "page_url", "posexplode(entries) AS (place, url)")
     entries = scratch.hold(lookup(entries, readable_products(pages).select(*PAGE), PAGE, "left_semi"))
-    counted = OrderedGroups(entries, ["run_id", "seed"], ["hops", "place"]).running(entries, before={"earlier": running_sum()})
+    walks = OrderedGroups(entries, ["run_id", "seed"], ["hops", "place"])
+    counted = walks.running(entries, before={"earlier": running_sum()})
     return (
         lookup(counted, catalogs, ["run_id", "seed"], "inner")
         .where("earlier < max_products")
@@ -86,7 +89,7 @@ def fresh_review_pages(visits: DataFrame, pages: DataFrame, product_marks: DataF
     back filed under the visit's item_id.
     """
     marked = lookup(visits.select(*PAGE, "item_id", "review_limit"), product_marks, ["item_id"])
-    newest = F.array_max(F.transform("reviews.time_text", lambda text: review_time(text)))
+    newest = F.array_max(F.transform("reviews.time_text", review_time))
     fresh = (
         lookup(pages.where("page_kind = 'review'").drop("item_id"), marked, PAGE, "inner")
         .withColumn("post_timestamp", newest)
@@ -103,8 +106,11 @@ def review_paging(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     page = "IF(NOT is_empty AND page_no >= 0 AND page_no < review_limit, struct(page_no, review_count, has_next), NULL)"
     visits = pages.groupBy(*PAGE, "review_limit").agg(F.expr(f"sort_array(collect_list({page})) AS pages"))
     leads_on = "transform(pages, (page, place) -> page.page_no = place AND page.review_count > 0 AND page.has_next)"
-    stop_reason = """CASE WHEN stop >= review_limit THEN 'limit' WHEN NOT get(pages, stop).page_no <=> stop THEN 'missing'
-        WHEN get(pages, stop).review_count = 0 THEN 'empty' ELSE 'last' END"""
+    stop_reason = """CASE
+        WHEN stop >= review_limit THEN 'limit'
+        WHEN NOT get(pages, stop).page_no <=> stop THEN 'missing'
+        WHEN get(pages, stop).review_count = 0 THEN 'empty'
+        ELSE 'last' END"""
     return (
         visits.selectExpr("*", f"CAST(array_position(array_append({leads_on}, false), false) - 1 AS int) AS stop")
         .selectExpr("*", f"{stop_reason} AS stop_reason")

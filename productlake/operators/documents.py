@@ -7,12 +7,15 @@ numbered pages instead, each with at most that many elements per list; that work
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.paths import CATEGORY_OF_TIER
 from productlake.operators.catalog import lineage
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import OrderedGroups
-from productlake.operators.records import CATEGORY_OF_TIER, with_currency_code
+from productlake.operators.records import with_currency_code
 
-_REVIEW_FIELDS = ("user_id", "user_name", "review_title", "review_rating", "review_attributes", "review_text", "post_timestamp")
+_REVIEW_FIELDS = (
+    "user_id", "user_name", "review_title", "review_rating", "review_attributes", "review_text", "post_timestamp"
+)
 _PRICE_FIELDS = ("scrape_timestamp", "price", "currency_type", "discount_percentage")
 
 
@@ -41,7 +44,12 @@ def visit_documents(
 
 
 def product_documents(
-    products: DataFrame, categories: DataFrame, links: DataFrame, prices: DataFrame, reviews: DataFrame, page_size: int | None = None
+    products: DataFrame,
+    categories: DataFrame,
+    links: DataFrame,
+    prices: DataFrame,
+    reviews: DataFrame,
+    page_size: int | None = None,
 ) -> DataFrame:
     """One document per stored product: its category names and ordered lists of categories, prices and review ids."""
     children = {

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.paths import CATEGORY_OF_TIER
 from productlake.functions.shop import file_stem, price_amount, price_symbol, review_time
 from productlake.functions.text import digits_of, trimmed, whole_number, without
-from productlake.operators.records import CATEGORY_OF_TIER
 from productlake.sources import layout
 
 IS_DEPARTMENT = f"(link.title IN {layout.REPEATING_DEPARTMENTS}) IS NOT TRUE"
@@ -49,7 +49,13 @@ def category_tiers(paths: DataFrame, *columns: str) -> DataFrame:
     return (
         paths.selectExpr(*columns, f"stack({len(CATEGORY_OF_TIER)}, {tiers}) AS (tier, category)")
         .where("category IS NOT NULL")
-        .selectExpr(*columns, "tier", "category.id AS category_id", "category.name AS category_name", "category.url AS category_url")
+        .selectExpr(
+            *columns,
+            "tier",
+            "category.id AS category_id",
+            "category.name AS category_name",
+            "category.url AS category_url",
+        )
     )
 
 
@@ -64,7 +70,9 @@ def review_records(review_pages: DataFrame, *columns: str) -> DataFrame:
 
     def typed(review: Column, place: Column) -> Column:
         user_id = F.when(F.isnotnull(review["user_name"]), whole_number(review["id"], "bigint", max_digits=18))
-        blocks = F.transform(review["blocks"], lambda block: F.concat_ws("", line(block["heading"]), line(block["body"])))
+        blocks = F.transform(
+            review["blocks"], lambda block: F.concat_ws("", line(block["heading"]), line(block["body"]))
+        )
         return F.struct(
             (place + 1).alias("review_no"),
             user_id.alias("user_id"),
@@ -77,6 +85,8 @@ def review_records(review_pages: DataFrame, *columns: str) -> DataFrame:
         )
 
     # Reviews are typed before they are unnested; otherwise every later filter would parse them again.
-    pages = review_pages.selectExpr("fetch_id AS scrape_id", "fetched_at AS scraped_at", "item_id", "page_no", *columns, "reviews")
+    pages = review_pages.selectExpr(
+        "fetch_id AS scrape_id", "fetched_at AS scraped_at", "item_id", "page_no", *columns, "reviews"
+    )
     reviews = pages.select(*pages.columns[:-1], F.inline(F.transform("reviews", typed)))
     return reviews.selectExpr("xxhash64(scrape_id, review_no) AS record_id", "*")

@@ -61,7 +61,9 @@ def pages_reached(pages: DataFrame, visit: Sequence[str], leads_on: str, limit:
     )
 
 
-def before_stale_page(records: DataFrame, product_marks: DataFrame, review_limit: int = DEFAULT_REVIEW_LIMIT) -> DataFrame:
+def before_stale_page(
+    records: DataFrame, product_marks: DataFrame, review_limit: int = DEFAULT_REVIEW_LIMIT
+) -> DataFrame:
     """The fresh records of each visit up to its first page that brings nothing new.
 
     Pages are sorted newest first, so a crawler stops there. Without a mark even undated records are fresh.
@@ -85,7 +87,9 @@ def with_advancing_mark(records: DataFrame, product_marks: DataFrame, visit: str
     guide = records.selectExpr("item_id", visit, "scraped_at AS visited_at")
     timelines = OrderedGroups(guide, ["item_id"], ["visited_at", visit])
     visits = timelines.running(visits, before={"newest_before": running_max("newest")})
-    visit_marks = lookup(visits, product_marks, ["item_id"]).selectExpr("item_id", visit, "greatest(mark, newest_before) AS mark")
+    visit_marks = lookup(visits, product_marks, ["item_id"]).selectExpr(
+        "item_id", visit, "greatest(mark, newest_before) AS mark"
+    )
     return lookup(records, visit_marks, ["item_id", visit], "inner")
 
 
@@ -110,7 +114,9 @@ def replay_visits(records: DataFrame, product_marks: DataFrame) -> DataFrame:
 def missed_reviews(records: DataFrame, reviews: DataFrame) -> DataFrame:
     """The records that the mark turns away although their review is not stored, each with that ``mark``."""
     marked = lookup(records.where("user_id IS NOT NULL"), marks(reviews), ["item_id"], "inner")
-    return lookup(marked.where("post_timestamp <= mark"), reviews.select(*SITE_REVIEW).distinct(), SITE_REVIEW, "left_anti")
+    return lookup(
+        marked.where("post_timestamp <= mark"), reviews.select(*SITE_REVIEW).distinct(), SITE_REVIEW, "left_anti"
+    )
 
 
 def stable_keys(records: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -129,5 +135,7 @@ def stable_keys(records: DataFrame, reviews: DataFrame) -> DataFrame:
     collision = claims.groupBy("review_key").count().where("count > 1").selectExpr("min(review_key)").first()[0]
     if collision is not None:
         claimant = keyed.where("stored_review_id IS NULL").where(F.col("review_key") == collision).first()
-        raise KeyCollision(f"Key {collision} of review {claimant.user_id} of {claimant.item_id} belongs to another review.")
+        raise KeyCollision(
+            f"Key {collision} of review {claimant.user_id} of {claimant.item_id} belongs to another review."
+        )
     return keyed

@@ -14,6 +14,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def count_by(key: str, **parts: DataFrame) -> DataFrame:
+    """For each value of ``key`` in any of the parts, its rows in each part, as one column per part."""
+    rows = union_all(part.selectExpr(key, f"'{name}' AS _part") for name, part in parts.items())
+    return rows.groupBy(key).agg(*(F.expr(f"count_if(_part = '{name}') AS {name}") for name in parts))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts first. Every task sends at most one row per key into the shuffle."""
     return _pick("min_by", rows, keys, order)

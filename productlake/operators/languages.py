@@ -1,5 +1,8 @@
 """Detecting the language of reviews with a character-trigram model learned from those already tagged."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,7 @@ from productlake.operators.reviews import first_tags
 from productlake.session import in_parallel
 from productlake.sources.files import materialize
 
-# An enrichment run takes this many reviews and judges each by this many characters. Both are options;
-# max_chars=None reads whole texts.
+# Unless told otherwise, an enrichment run takes this many reviews and judges each by this many characters.
 DEFAULT_BUDGET = 500_000
 DEFAULT_MAX_CHARS = 100
 
@@ -38,7 +40,11 @@ def within_budget(reviews: DataFrame, tags: DataFrame, budget: int | None) -> Co
 
 def labelled(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     """(review_id, review_text, language_name) for the reviews whose first tag names a language."""
-    labels = first_tags(tags).selectExpr("review_id", "detected_language AS language_name").where("language_name IS NOT NULL")
+    labels = (
+        first_tags(tags)
+        .selectExpr("review_id", "detected_language AS language_name")
+        .where("language_name IS NOT NULL")
+    )
     return reviews.select("review_id", "review_text").join(labels, "review_id")
 
 
@@ -54,11 +60,19 @@ class TrigramModel(NaiveBayes):
     def __init__(self, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         renamed = counts.selectExpr("language_name AS label", "trigram AS feature", "occurrences")
         super().__init__(renamed, broadcast_bytes=broadcast_bytes)
+        self._trigram_counts = counts.select("language_name", "trigram", "occurrences")
         self._matrix = None
         if self.labels and self.fits_broadcast:
             weights = self.weights().drop("frequency").toArrow()
             self._matrix = counts.sparkSession.sparkContext.broadcast(weight_matrix(weights))
 
+    def profiles(self) -> DataFrame:
+        """The counts with the ``log_prob`` of each trigram in its language."""
+        divisors = F.lit([total + self.vocabulary for total in self.totals.values()]).cast("array<bigint>")
+        divisor_of = F.map_from_arrays(F.lit(self.labels).cast("array<string>"), divisors)
+        probability = F.expr("occurrences + 1") / divisor_of[F.col("language_name")]
+        return self._trigram_counts.withColumn("log_prob", F.ln(probability))
+
     def score(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
         """``log_likelihoods`` of the text's trigrams; without any shuffle if the whole model may be broadcast."""
         if self._matrix:
@@ -66,15 +80,6 @@ class TrigramModel(NaiveBayes):
         return self.log_likelihoods(rows.select(*keys, trigrams(text).alias("features")), keys)
 
 
-def with_log_probabilities(counts: DataFrame) -> DataFrame:
-    """Add each trigram's add-one smoothed ``log_prob`` to a written table of counts."""
-    totals = counts.groupBy("language_name").agg(F.expr("sum(occurrences) AS total"))
-    totals = totals.withColumn("vocabulary", counts.selectExpr("count(DISTINCT trigram)").scalar())
-    return lookup(counts, totals, ["language_name"], "inner").selectExpr(
-        *counts.columns, "ln((occurrences + 1) / (total + vocabulary)) AS log_prob"
-    )
-
-
 def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns: str) -> DataFrame:
     """Each review's likeliest language, its ``score`` and its ``percentage`` of the likelihood of all languages.
 
@@ -94,22 +99,37 @@ def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns
     )
 
 
+class Reading(NamedTuple):
+    """How a detector reads a review: how many characters of it, ``None`` for all, and whether case matters."""
+
+    max_chars: int | None = DEFAULT_MAX_CHARS
+    ignore_case: bool = True
+
+    def excerpt(self) -> Column:
+        """The part of ``review_text`` that is read."""
+        return head("review_text", self.max_chars)
+
+    def text(self) -> Column:
+        """What trigrams are taken from. A lower-cased text is also padded, so that a single letter has a trigram."""
+        return F.concat(F.lit(" "), F.lower(self.excerpt()), F.lit(" ")) if self.ignore_case else self.excerpt()
+
+
+OPENING = Reading()
+VERBATIM_OPENING = Reading(ignore_case=False)
+WHOLE_TEXT = Reading(max_chars=None)
+
+
 class LanguageDetector:
-    """Names a language for every text that has a letter; case makes no difference to it."""
+    """Names a language for every text that has a letter."""
 
-    def __init__(self, counts: DataFrame, max_chars: int | None = DEFAULT_MAX_CHARS):
+    def __init__(self, counts: DataFrame, reading: Reading):
         self.model = TrigramModel(counts)
-        self.max_chars = max_chars
-
-    @staticmethod
-    def learn(examples: DataFrame, max_chars: int | None = DEFAULT_MAX_CHARS) -> DataFrame:
-        """The counts that make up a detector, from labelled reviews."""
-        return trigram_counts(examples, _normalised(max_chars))
+        self.reading = reading
 
     @classmethod
-    def train(cls, examples: DataFrame, max_chars: int | None = DEFAULT_MAX_CHARS) -> "LanguageDetector":
-        """A detector that lasts for this application; ``jobs.enrich`` keeps one in a store."""
-        return cls(materialize(cls.learn(examples, max_chars)), max_chars)
+    def train(cls, examples: DataFrame, reading: Reading = OPENING) -> "LanguageDetector":
+        """A detector learned from labelled reviews. It lasts for this application; ``jobs.enrich`` saves one."""
+        return cls(materialize(trigram_counts(examples, reading.text())), reading)
 
     def detect(self, reviews: DataFrame, *columns: str) -> DataFrame:
         """review_id, ``columns``, detected_language and certainty_percentage for each review.
@@ -117,8 +137,8 @@ class LanguageDetector:
         Both are null if the text has no letter or nothing was learned. A text in which nothing is familiar
         gets the commonest language with a certainty of 0.
         """
-        readable = reviews.withColumn("readable", has_letter(head("review_text", self.max_chars)))
-        scored = top_language(readable, _normalised(self.max_chars), self.model, *columns, "readable")
+        readable = reviews.withColumn("readable", has_letter(self.reading.excerpt()))
+        scored = top_language(readable, self.reading.text(), self.model, *columns, "readable")
         commonest = max(self.model.labels, key=self.model.totals.get, default=None)
         return scored.withColumn("language", F.coalesce("detected_language", F.lit(commonest))).selectExpr(
             "review_id",
@@ -128,21 +148,17 @@ class LanguageDetector:
         )
 
 
-def _normalised(max_chars: int | None) -> Column:
-    """Lower-cased and padded, so that even a single letter has a trigram."""
-    return F.concat(F.lit(" "), F.lower(head("review_text", max_chars)), F.lit(" "))
-
-
 def held_out_detections(reviews: DataFrame, tags: DataFrame, held_out: Column) -> DataFrame:
     """The stored and the detected language of the ``held_out`` reviews, by a detector trained on the others."""
-    examples = labelled(reviews.where(has_letter(head("review_text", DEFAULT_MAX_CHARS))), tags)
+    examples = labelled(reviews.where(has_letter(OPENING.excerpt())), tags)
     detections = LanguageDetector.train(examples.where(~held_out)).detect(examples.where(held_out), "language_name")
     return detections.withColumnRenamed("language_name", "stored_language")
 
 
 def confusion(detections: DataFrame) -> DataFrame:
     """How many reviews of each stored language were detected as each language."""
-    return detections.groupBy("stored_language", "detected_language").agg(F.expr("count(*) AS reviews"))
+    named = detections.fillna({"detected_language": "unknown"})
+    return named.groupBy("stored_language", "detected_language").agg(F.expr("count(*) AS reviews"))
 
 
 def accuracy(detections: DataFrame) -> DataFrame:
@@ -160,10 +176,12 @@ def suspect_tags(reviews: DataFrame, tags: DataFrame, min_certainty: int = 99) -
     claims = tags.where("detected_language IS NOT NULL")
     examples = labelled(reviews, claims)
     halves = [examples.where("xxhash64(review_id) < 0"), examples.where("xxhash64(review_id) >= 0")]
-    detectors = in_parallel(reviews.sparkSession, *(lambda half=half: LanguageDetector.train(half, None) for half in halves))
+    trainings = [partial(LanguageDetector.train, half, WHOLE_TEXT) for half in halves]
+    detectors = in_parallel(reviews.sparkSession, *trainings)
     opinions = union_all(detector.detect(half) for detector, half in zip(detectors, reversed(halves)))
+    claims = claims.selectExpr("tag_id", "review_id", "detected_language AS stored_language")
     return (
-        lookup(claims.selectExpr("tag_id", "review_id", "detected_language AS stored_language"), opinions, ["review_id"], "inner")
+        lookup(claims, opinions, ["review_id"], "inner")
         .where(f"detected_language <> stored_language AND certainty_percentage >= {min_certainty}")
-        .selectExpr("tag_id", "review_id", "stored_language", "detected_language AS suggested_language", "certainty_percentage")
+        .selectExpr(*claims.columns, "detected_language AS suggested_language", "certainty_percentage")
     )

@@ -37,7 +37,10 @@ def run_report(fetches: DataFrame, runs: DataFrame) -> DataFrame:
     totals = (
         pages.distinct()
         .groupBy("run_id")
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()), F.expr("max(fetched_at) AS last_fetch_at"))
+        .agg(
+            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
+            F.expr("max(fetched_at) AS last_fetch_at"),
+        )
     )
     return runs.select("run_id", "run_kind").join(totals, "run_id", "left").fillna(0, list(counts))
 
@@ -49,7 +52,9 @@ def fill_rates(fetches: DataFrame) -> DataFrame:
     return (
         parse_pages(fetches, "item")
         .where("has_root")
-        .selectExpr("fetch_id", "CAST(fetched_at AS date) AS fetch_date", *(f"{test} AS {name}" for name, test in found.items()))
+        .selectExpr(
+            "fetch_id", "CAST(fetched_at AS date) AS fetch_date", *(f"{test} AS {name}" for name, test in found.items())
+        )
         .distinct()
         .groupBy("fetch_date")
         .agg(F.expr("count(*) AS fetches"), *(F.expr(f"count_if({name}) AS {name}") for name in found))
@@ -72,19 +77,22 @@ def review_time_formats(fetches: DataFrame) -> DataFrame:
 
 def linked_ids(fetches: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product and category id that any page links to, how often, and whether the store knows it."""
-    ids = F.array_compact(F.transform("urls", lambda url: entity_id(url)))
-    pages = fetches.select("fetch_id", extract("html", layout.ALL_LINKS).alias("urls")).select("fetch_id", ids.alias("ids"))
+    ids = F.array_compact(F.transform("urls", entity_id))
+    pages = (
+        fetches.select("fetch_id", extract("html", layout.ALL_LINKS).alias("urls"))
+        .select("fetch_id", ids.alias("ids"))
+    )
     linked = (
         pages.distinct()
         .selectExpr("fetch_id", "explode(ids) AS entity_id")
         .groupBy("entity_id")
         .agg(F.expr("count(*) AS links"), F.expr("count(DISTINCT fetch_id) AS fetches"))
     )
-    stored_products = products.select("item_id").where("startswith(item_id, 'pp_')")
-    stored_categories = categories.select("category_id").where("startswith(category_id, 'c_')").distinct()
-    return with_presence(linked, "entity_id", stored_products.union(stored_categories), "item_id", "is_stored").selectExpr(
-        "entity_id", "IF(startswith(entity_id, 'pp_'), 'product', 'category') AS entity_kind", "links", "fetches", "is_stored"
-    )
+    stored_products = products.selectExpr("item_id AS id").where("startswith(id, 'pp_')")
+    stored_categories = categories.selectExpr("category_id AS id").where("startswith(id, 'c_')").distinct()
+    checked = with_presence(linked, "entity_id", stored_products.union(stored_categories), "id", "is_stored")
+    kind = "IF(startswith(entity_id, 'pp_'), 'product', 'category') AS entity_kind"
+    return checked.selectExpr("entity_id", kind, "links", "fetches", "is_stored")
 
 
 def frontier(fetches: DataFrame) -> DataFrame:
@@ -120,7 +128,9 @@ def listing_changes(fetches: DataFrame) -> DataFrame:
     pages = run_pages(parse_pages(fetches, "catalog"), f"{places} AS places").where("array_size(places) > 0")
     crawls = OrderedGroups(fetches.where("page_kind = 'catalog'"), ["url"], ["fetched_at", "fetch_id"])
     return (
-        crawls.running(crawls.reusable(pages), before={"previous": previous_row("fetched_at", "fetch_id", "run_id", "places")})
+        crawls.running(
+            crawls.reusable(pages), before={"previous": previous_row("fetched_at", "fetch_id", "run_id", "places")}
+        )
         .where("previous IS NOT NULL")
         .selectExpr(
             "run_id",

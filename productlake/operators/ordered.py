@@ -60,7 +60,9 @@ def running_max(value: str) -> Running:
 
 
 def _extreme(value: str, total: str, merge: str) -> Running:
-    return Running(value, total, f"{total} OVER ({{forward}} {_EARLIER})", f"{total} OVER ({{backward}} {_EARLIER})", merge)
+    return Running(
+        value, total, f"{total} OVER ({{forward}} {_EARLIER})", f"{total} OVER ({{backward}} {_EARLIER})", merge
+    )
 
 
 def previous_row(*columns: str) -> Running:
@@ -175,7 +177,11 @@ def nth_lowest(rows: DataFrame, column: str, rank: int, low: int, high: int) ->
     """
     while True:
         shift = max((high - low).bit_length() - HISTOGRAM_BITS, 0)
-        histogram = rows.where(F.col(column).between(low, high)).groupBy(F.shiftright(column, shift).alias("bucket")).count()
+        histogram = (
+            rows.where(F.col(column).between(low, high))
+            .groupBy(F.shiftright(column, shift).alias("bucket"))
+            .count()
+        )
         buckets, sizes = histogram.toArrow().sort_by("bucket").to_pydict().values()
         if not buckets:
             return None

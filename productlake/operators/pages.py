@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.markup import extract
+from productlake.functions.paths import INCOMPLETE_PATH, NO_PATH
 from productlake.functions.shop import entity_id
 from productlake.functions.text import trimmed, without
 from productlake.operators.keyed import last_per_key
-from productlake.operators.records import SOUND_PATH
 from productlake.sources import layout
 
 PAGE_KINDS = tuple(layout.BY_KIND)
@@ -31,8 +31,8 @@ _FAULTS = {
     "item": {
         "no_item_id": "item_id IS NULL",
         "no_name": "product.name IS NULL",
-        "no_category": "array_size(category_path) = 0",
-        "bad_category": f"NOT {SOUND_PATH}",
+        "no_category": NO_PATH,
+        "bad_category": INCOMPLETE_PATH,
         "bad_price": "product.price NOT RLIKE '[0-9]'",
     },
     "review": {"no_item_id": "item_id IS NULL"},
@@ -62,7 +62,9 @@ def parse_pages(fetches: DataFrame, *kinds: str) -> DataFrame:
     for kind in kinds:
         columns += _COLUMNS[kind]()
     faults = " ".join(
-        f"WHEN page_kind = '{kind}' AND {test} THEN '{fault}'" for kind in kinds for fault, test in _FAULTS[kind].items()
+        f"WHEN page_kind = '{kind}' AND {test} THEN '{fault}'"
+        for kind in kinds
+        for fault, test in _FAULTS[kind].items()
     )
     return (
         fetches.select("*", *markup)
@@ -91,7 +93,10 @@ def _item_columns() -> list[Column]:
         name = without(trimmed(label), "\\")
         return F.struct(entity_id(url).alias("id"), name.alias("name"), F.when(F.isnotnull(label), url).alias("url"))
 
-    return [F.transform(F.slice("item.crumbs", 1, 3), category).alias("category_path"), F.expr("item.product AS product")]
+    return [
+        F.transform(F.slice("item.crumbs", 1, 3), category).alias("category_path"),
+        F.expr("item.product AS product"),
+    ]
 
 
 def _review_columns() -> list[Column]:
@@ -126,15 +131,22 @@ def run_pages(pages: DataFrame, *columns: str) -> DataFrame:
     return latest_attempts(pages.where("NOT is_empty"), *columns)
 
 
+def with_kinds_shown(pages: DataFrame) -> DataFrame:
+    """Add ``kinds_shown``: the kinds of page whose root the HTML has, in the order item, review, catalog, home."""
+    kinds = ", ".join(f"IF(roots.{kind}, '{kind}', NULL)" for kind in layout.ROOTS)
+    with_roots = pages.withColumn("roots", extract("html", layout.ANY_ROOT))
+    return with_roots.selectExpr(*pages.columns, f"array_compact(array({kinds})) AS kinds_shown")
+
+
 def check_page_kinds(fetches: DataFrame) -> DataFrame:
     """Add ``status`` (empty, ok, wrong_kind or no_root) and, for a wrong kind, the ``other_kind`` found.
 
     A redirect or an error page often brings something other than what was asked for.
     """
-    own_root = " ".join(f"WHEN '{kind}' THEN roots.{kind}" for kind in layout.ROOTS)
-    found_kind = f"CASE {' '.join(f'WHEN roots.{kind} THEN {kind!r}' for kind in layout.ROOTS)} END"
-    status = f"""CASE WHEN {IS_EMPTY} THEN 'empty' WHEN CASE page_kind {own_root} END THEN 'ok'
-        WHEN {found_kind} IS NOT NULL THEN 'wrong_kind' ELSE 'no_root' END"""
-    return fetches.select("*", extract("html", layout.ANY_ROOT).alias("roots")).selectExpr(
-        *fetches.columns, f"{status} AS status", f"IF({status} = 'wrong_kind', {found_kind}, NULL) AS other_kind"
-    )
+    status = f"""CASE
+        WHEN {IS_EMPTY} THEN 'empty'
+        WHEN array_contains(kinds_shown, page_kind) THEN 'ok'
+        WHEN array_size(kinds_shown) > 0 THEN 'wrong_kind'
+        ELSE 'no_root' END"""
+    checked = with_kinds_shown(fetches).withColumn("status", F.expr(status))
+    return checked.selectExpr(*fetches.columns, "status", "IF(status = 'ok', NULL, get(kinds_shown, 0)) AS other_kind")

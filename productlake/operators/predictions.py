@@ -1,7 +1,5 @@
 """Filling gaps that scraping leaves: the category of a product without breadcrumbs, the stars of a review."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,11 @@ def suggest_categories(examples: DataFrame, products: DataFrame, *columns: str)
             F.expr(f"bigint(1e9 * pow(max(count) / (sum(count) + {VOTE_DOUBT}), {VOTE_POWER})) AS weight"),
         )
     )
-    commonest = examples.groupBy("granular_cat_id").count().selectExpr("min_by(granular_cat_id, struct(-count, granular_cat_id))")
+    commonest = (
+        examples.groupBy("granular_cat_id")
+        .count()
+        .selectExpr("min_by(granular_cat_id, struct(-count, granular_cat_id))")
+    )
     return (
         lookup(products.select("item_id", *columns, F.explode_outer(words).alias("word")), votes, ["word"])
         .groupBy("item_id", *columns, "category")
@@ -71,8 +73,14 @@ def estimate_ratings(examples: DataFrame, reviews: DataFrame, *columns: str) ->
     )
     mean = sum(stars * size for stars, size in enumerate(sizes, 1)) / sum(sizes) if any(sizes) else None
     keys = ["review_id", *columns]
-    odds = {stars: f"exp(scores[{place}] - array_max(scores) + {math.log(sizes[stars - 1])}D)" for place, stars in enumerate(model.labels)}
-    expected = f"({' + '.join(f'{stars} * {odd}' for stars, odd in odds.items())}) / ({' + '.join(odds.values())})" if odds else "NULL"
-    return model.log_likelihoods(reviews.select(*keys, words.alias("features")), keys).select(
-        *keys, F.round(F.coalesce(F.expr(expected), F.lit(mean).cast("double")), 6).alias("estimated_rating")
+    scored = model.log_likelihoods(reviews.select(*keys, words.alias("features")), keys).withColumns(
+        {
+            "stars": F.lit(model.labels).cast("array<int>"),
+            "sizes": F.lit([sizes[stars - 1] for stars in model.labels]).cast("array<bigint>"),
+            "mean": F.lit(mean).cast("double"),
+        }
     )
+    weighed = scored.withColumn("odds", F.expr("zip_with(scores, sizes, (s, n) -> n * exp(s - array_max(scores)))"))
+    expected = """aggregate(zip_with(odds, stars, (o, s) -> o * s), 0D, (total, x) -> total + x)
+        / aggregate(odds, 0D, (total, x) -> total + x)"""
+    return weighed.selectExpr(*keys, f"round(coalesce({expected}, mean), 6) AS estimated_rating")

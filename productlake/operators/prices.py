@@ -30,7 +30,10 @@ def histories(prices: DataFrame, page_size: int | None = None) -> DataFrame:
     """
     observations, keys = dated_prices(prices), SERIES
     if page_size:
-        observations = OrderedGroups(observations, SERIES, ["scrape_timestamp", "price_id"]).paged(observations, page_size)
+        observations = (
+            OrderedGroups(observations, SERIES, ["scrape_timestamp", "price_id"])
+            .paged(observations, page_size)
+        )
         keys = [*SERIES, "page_no"]
     return (
         observations.groupBy(*keys)
@@ -53,7 +56,8 @@ def constant_periods(prices: DataFrame) -> DataFrame:
     changes = series.running(
         moments, before={"previous": previous_row("scrape_timestamp", "price")}, after={"later": running_sum()}
     ).where("NOT previous.price <=> price")
-    return series.running(series.reusable(changes), after={"following": next_row("scrape_timestamp", "later")}).selectExpr(
+    periods = series.running(series.reusable(changes), after={"following": next_row("scrape_timestamp", "later")})
+    return periods.selectExpr(
         *SERIES,
         "scrape_timestamp AS valid_from",
         "following.scrape_timestamp AS valid_to",
@@ -75,13 +79,22 @@ def price_when_reviewed(reviews: DataFrame, prices: DataFrame, currency: str = "
         "price_id AS id",
         "struct(scrape_timestamp, price_id, price) AS observation",
     )
-    review_events = reviews.selectExpr("item_id", "post_timestamp AS moment", "true AS is_review", "review_id AS id", "review_rating")
+    review_events = reviews.selectExpr(
+        "item_id", "post_timestamp AS moment", "true AS is_review", "review_id AS id", "review_rating"
+    )
     events = union_all([price_events, review_events])
     return (
         OrderedGroups(events, ["item_id"], ["moment", "is_review", "id"])
         .running(events, before={"known": running_max("observation")})
         .where("is_review")
-        .selectExpr("id AS review_id", "item_id", "review_rating", "known.price_id", "known.price", "known.scrape_timestamp AS priced_at")
+        .selectExpr(
+            "id AS review_id",
+            "item_id",
+            "review_rating",
+            "known.price_id",
+            "known.price",
+            "known.scrape_timestamp AS priced_at",
+        )
     )
 
 
@@ -153,7 +166,8 @@ def monthly_index(prices: DataFrame, main_categories: DataFrame) -> DataFrame:
         .agg(F.expr("max_by(price, struct(scrape_timestamp, price_id)) AS price"))
     )
     matched = closing.selectExpr(
-        "*", "lag(struct(month_start, price)) OVER (PARTITION BY item_id, currency_type ORDER BY month_start) AS previous"
+        "*",
+        "lag(struct(month_start, price)) OVER (PARTITION BY item_id, currency_type ORDER BY month_start) AS previous",
     ).where("previous.month_start = add_months(month_start, -1)")
     return (
         matched.join(main_categories, "item_id")
@@ -172,6 +186,9 @@ def quantiles(prices: DataFrame, main_categories: DataFrame, accuracy: int = 100
     return (
         lookup(prices.where(IS_REAL_PRICE), main_categories, ["item_id"], "inner")
         .groupBy("main_category_id", "currency_type")
-        .agg(F.expr("count(*) AS observations"), F.expr(f"percentile_approx(price, array(0.1, 0.5, 0.9), {accuracy}) AS q"))
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.expr(f"percentile_approx(price, array(0.1, 0.5, 0.9), {accuracy}) AS q"),
+        )
         .selectExpr("* EXCEPT (q)", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
     )

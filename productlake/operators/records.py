@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions import paths
 from productlake.functions.periods import EXACT_TIMES
 from productlake.functions.text import decimal_number, whole_number
 from productlake.operators.keyed import first_per_key, lookup, with_presence
@@ -13,57 +14,46 @@ from productlake.sources.tables import PRODUCTS, REVIEWS, TIERS
 
 Rules = Mapping[str, str]
 
-# A category path runs from the widest category down. Entries after the third play no role.
-_ENTRIES = [f"get(category_path, {place})" for place in range(3)]
-_NAMED = [f"IF({entry}.id IS NULL, NULL, {entry})" for entry in _ENTRIES]
-CATEGORY_OF_TIER = {"main": _NAMED[0], "middle": _NAMED[1], "granular": f"coalesce({', '.join(reversed(_NAMED))})"}
-PARENT_ID_OF_TIER = {"main": "CAST(NULL AS string)", "middle": f"{_ENTRIES[0]}.id", "granular": f"{_ENTRIES[1]}.id"}
-GRANULAR_ID = f"coalesce({', '.join(f'{entry}.id' for entry in reversed(_ENTRIES))})"
-
-_PATH_LENGTH = "coalesce(array_size(category_path), 0)"
-_INCOMPLETE_ENTRY = " OR ".join(
-    f"{_PATH_LENGTH} > {place} AND ({entry}.id IS NULL OR {entry}.name IS NULL OR {entry}.url IS NULL)"
-    for place, entry in enumerate(_ENTRIES)
-)
-SOUND_PATH = f"({_PATH_LENGTH} > 0 AND NOT ({_INCOMPLETE_ENTRY}))"
-FINITE_PRICE = "abs(price) < double('inf')"
-
 # The reasons for refusing a record, each with the condition under which it applies.
 PRODUCT_RULES = {
     "no_item_id": "item_id IS NULL",
     "no_name": "item_name IS NULL",
     "no_url": "item_url IS NULL",
-    "no_category": f"{_PATH_LENGTH} = 0",
-    "bad_category": _INCOMPLETE_ENTRY,
+    "no_category": paths.NO_PATH,
+    "bad_category": paths.INCOMPLETE_PATH,
 }
 ITEM_RULES = {"no_item_id": "item_id IS NULL", "unknown_item": "item_id IS NOT NULL AND NOT item_is_stored"}
 LINK_RULES = {**ITEM_RULES, "unknown_category": "NOT category_is_stored"}
 CURRENCY_RULES = {"unknown_currency": "price <> 0 AND currency_type IS NULL"}
-PRICE_RULES = {**CURRENCY_RULES, "bad_price": f"NOT {FINITE_PRICE}"}
-REVIEW_FIELD_RULES = {"no_item_id": "item_id IS NULL", "no_user_id": "user_id IS NULL", "no_time": "post_timestamp IS NULL"}
+PRICE_RULES = {**CURRENCY_RULES, "bad_price": "isnan(price) OR abs(price) = double('inf')"}
+REVIEW_FIELD_RULES = {
+    "no_item_id": "item_id IS NULL",
+    "no_user_id": "user_id IS NULL",
+    "no_time": "post_timestamp IS NULL",
+}
 REVIEW_RULES = {**REVIEW_FIELD_RULES, **ITEM_RULES}
 
 
 class Screened(NamedTuple):
-    """``records`` with the rules they are held to. ``rows`` are the records plus any columns that the rules need."""
+    """Records with the rules they are held to. ``checked`` is ``source`` plus any columns that the rules need."""
 
-    records: DataFrame
-    rows: DataFrame
+    source: DataFrame
+    checked: DataFrame
     rules: Rules
     key: str
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""
-        return self.rows.where(f"{self._any_broken()} IS NOT TRUE")
+        return self.checked.where(f"{self._any_broken()} IS NOT TRUE")
 
     def rejected(self, feed: str) -> DataFrame:
         """(feed, record_key, reason, record) for each row and rule that it breaks."""
         reasons = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in self.rules.items())
-        return self.rows.where(self._any_broken()).select(
+        return self.checked.where(self._any_broken()).select(
             F.lit(feed).alias("feed"),
             F.expr(f"CAST({self.key} AS string) AS record_key"),
             F.expr(f"explode(array_compact(array({reasons}))) AS reason"),
-            F.to_json(F.struct(*self.records.columns), EXACT_TIMES).alias("record"),
+            F.to_json(F.struct(*self.source.columns), EXACT_TIMES).alias("record"),
         )
 
     def _any_broken(self) -> str:
@@ -91,7 +81,7 @@ def screen_visits(records: DataFrame, symbols: DataFrame, price_rules: Rules = P
 
 def screen_links(records: DataFrame, products: DataFrame, granular_categories: DataFrame | None = None) -> Screened:
     """The (item_id, category_id) pair of each sound path, held to a stored product and, if given, category."""
-    offers = records.where(SOUND_PATH).selectExpr("scrape_id", "item_id", f"{GRANULAR_ID} AS category_id")
+    offers = records.where(paths.SOUND_PATH).selectExpr("scrape_id", "item_id", f"{paths.GRANULAR_ID} AS category_id")
     checked = _with_item_check(offers, products)
     if granular_categories is None:
         return Screened(offers, checked, ITEM_RULES, "scrape_id")
@@ -101,7 +91,9 @@ def screen_links(records: DataFrame, products: DataFrame, granular_categories: D
 
 def screen_prices(records: DataFrame, symbols: DataFrame, products: DataFrame) -> Screened:
     """The records that show a price, held to a known currency and a stored product. A price of 0 is none."""
-    priced = records.where("price <> 0").select("scrape_id", "scraped_at", "item_id", "price", "currency_symbol", "discount")
+    priced = records.where("price <> 0").select(
+        "scrape_id", "scraped_at", "item_id", "price", "currency_symbol", "discount"
+    )
     checked = _with_item_check(with_currency_code(priced, symbols), products)
     return Screened(priced, checked, {**ITEM_RULES, **PRICE_RULES}, "scrape_id")
 
@@ -115,12 +107,17 @@ def screen_reviews(records: DataFrame, products: DataFrame | None = None) -> Scr
 
 def category_rows(records: DataFrame) -> DataFrame:
     """The categories that sound paths offer for each tier, each as its earliest record shows it."""
-    tiers = ", ".join(f"'{tier}', {CATEGORY_OF_TIER[tier]}, {PARENT_ID_OF_TIER[tier]}" for tier in TIERS)
+    tiers = ", ".join(f"'{tier}', {paths.CATEGORY_OF_TIER[tier]}, {paths.PARENT_ID_OF_TIER[tier]}" for tier in TIERS)
     offers = (
-        records.where(SOUND_PATH)
+        records.where(paths.SOUND_PATH)
         .selectExpr("scraped_at", "scrape_id", f"stack({len(TIERS)}, {tiers}) AS (tier, category, parent_category_id)")
         .where("category IS NOT NULL")
-        .selectExpr("* EXCEPT (category)", "category.id AS category_id", "category.name AS category_name", "category.url AS category_url")
+        .selectExpr(
+            "* EXCEPT (category)",
+            "category.id AS category_id",
+            "category.name AS category_name",
+            "category.url AS category_url",
+        )
     )
     return first_per_key(offers, ["tier", "category_id"], ["scraped_at", "scrape_id"])
 
@@ -133,7 +130,7 @@ def product_rows(records: DataFrame) -> DataFrame:
         "item_name",
         "item_url",
         F.expr("scraped_at AS first_seen_at"),
-        F.expr(f"{GRANULAR_ID} AS granular_cat_id"),
+        F.expr(f"{paths.GRANULAR_ID} AS granular_cat_id"),
         F.expr("description AS item_description"),
         F.expr("brand AS item_brand"),
         decimal_number("rating").alias("item_rating"),
@@ -177,7 +174,9 @@ def review_rows(records: DataFrame) -> DataFrame:
     return first_per_key(REVIEWS.fit(shaped), ["item_id", "user_id"], ["scraped_at", "source_id"])
 
 
-def violations(product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, products: DataFrame) -> DataFrame:
+def violations(
+    product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, products: DataFrame
+) -> DataFrame:
     """Every rule that a batch breaks, found before loading it: (feed, record_key, reason, record).
 
     A review may belong to a product that is not stored yet, if the batch brings a valid record of it.

@@ -38,8 +38,16 @@ def classify(replies: DataFrame) -> DataFrame:
 
 def within_quota(classified: DataFrame) -> DataFrame:
     """The replies that each session received before its quota ran out."""
-    ends = classified.where("status = 'quota'").groupBy("batch_id").agg(F.expr("min(struct(received_at, reply_id)) AS ended"))
-    return lookup(classified, ends, ["batch_id"]).where("ended IS NULL OR struct(received_at, reply_id) < ended").drop("ended")
+    ends = (
+        classified.where("status = 'quota'")
+        .groupBy("batch_id")
+        .agg(F.expr("min(struct(received_at, reply_id)) AS ended"))
+    )
+    return (
+        lookup(classified, ends, ["batch_id"])
+        .where("ended IS NULL OR struct(received_at, reply_id) < ended")
+        .drop("ended")
+    )
 
 
 def tags_from(classified: DataFrame) -> DataFrame:

@@ -67,7 +67,11 @@ def coverage(products: DataFrame, product_records: DataFrame, reviews: DataFrame
     return (
         products.join(shown, "item_id", "left")
         .join(stored, "item_id", "left")
-        .selectExpr("item_id", "coalesce(shown, customer_reviews_count) AS shown_reviews", "coalesce(count, 0) AS stored_reviews")
+        .selectExpr(
+            "item_id",
+            "coalesce(shown, customer_reviews_count) AS shown_reviews",
+            "coalesce(count, 0) AS stored_reviews",
+        )
         .selectExpr("*", "shown_reviews - least(shown_reviews, stored_reviews) AS missing_reviews")
     )
 
@@ -77,13 +81,19 @@ def rating_trend(reviews: DataFrame) -> DataFrame:
 
     A product's window holds one row per month.
     """
-    copies = reviews.select("item_id", "user_id", F.expr(_ALONE), "review_id", F.expr(f"{STARS} AS stars"), "post_timestamp")
+    copies = reviews.select(
+        "item_id", "user_id", F.expr(_ALONE), "review_id", F.expr(f"{STARS} AS stars"), "post_timestamp"
+    )
     months = (
         copies.groupBy(*_SAME_REVIEW)
         .agg(F.expr("min_by(stars, review_id) AS stars"), F.expr("min_by(post_timestamp, review_id) AS posted_at"))
         .where("stars IS NOT NULL AND posted_at IS NOT NULL")
         .groupBy("item_id", month_start("posted_at").alias("month_start"))
-        .agg(F.expr("count(*) AS review_count"), F.expr("count_if(stars <= 2) AS low_reviews"), F.expr("sum(stars) AS stars"))
+        .agg(
+            F.expr("count(*) AS review_count"),
+            F.expr("count_if(stars <= 2) AS low_reviews"),
+            F.expr("sum(stars) AS stars"),
+        )
     )
     to_date = "OVER (PARTITION BY item_id ORDER BY month_start)"
     return months.selectExpr(

@@ -75,7 +75,9 @@ def _distances_by_joins(members: DataFrame, most_pages: int, scratch: Scratch) -
     pages = members.where("url IS NOT NULL")
     steps = [pages.selectExpr(*PAGE, "explode(targets) AS target", "1 AS length")]
     shortcuts, length = pages.where("next_url IS NOT NULL").selectExpr(*PAGE, "next_url AS target"), 1
-    reached = members.where("seed IS NOT NULL").selectExpr("run_id", "seed", "seed AS url", "0 AS hops", "true AS improved")
+    reached = members.where("seed IS NOT NULL").selectExpr(
+        "run_id", "seed", "seed AS url", "0 AS hops", "true AS improved"
+    )
     while not reached.where("improved").isEmpty():
         offers = lookup(reached.where("improved"), union_all(steps), PAGE, "inner")
         offers = offers.selectExpr("run_id", "seed", "target AS url", "hops + length AS offered")
@@ -89,7 +91,9 @@ def _distances_by_joins(members: DataFrame, most_pages: int, scratch: Scratch) -
         if 2 * length < most_pages:
             halfway = shortcuts.selectExpr("run_id", "url AS origin", "target AS url")
             doubled = lookup(halfway, shortcuts, PAGE, "inner").selectExpr("run_id", "origin AS url", "target")
-            reached, shortcuts = in_parallel(members.sparkSession, lambda: scratch.hold(best), lambda: scratch.hold(doubled))
+            reached, shortcuts = in_parallel(
+                members.sparkSession, lambda: scratch.hold(best), lambda: scratch.hold(doubled)
+            )
             length *= 2
             steps.append(shortcuts.selectExpr("*", f"{length} AS length"))
         else:
@@ -122,14 +126,16 @@ def _ends_by_joins(pages: DataFrame, most_pages: int, scratch: Scratch) -> DataF
                 "run_id", "successor AS ahead", "pages", "url AS last_url", "'loop' AS outcome"
             )
         )
-        leaps = _leap_ahead(union_all([pages.join(on_loop, PAGE, "left_anti"), on_loop.select(*PAGE)]), most_pages, scratch)
+        leaps = _leap_ahead(
+            union_all([pages.join(on_loop, PAGE, "left_anti"), on_loop.select(*PAGE)]), most_pages, scratch
+        )
     return lookup(leaps, answers, ["run_id", "ahead"], "inner").selectExpr(
         *PAGE, "CAST(steps + pages AS int) AS pages_ahead", "last_url", "outcome"
     )
 
 
 def _leap_ahead(pages: DataFrame, most_pages: int, scratch: Scratch) -> DataFrame:
-    """Where each page's successors end, or, if it is still ``moving``, where it is after ``most_pages`` steps or more."""
+    """Where each page's successors end or, if it is still ``moving``, where it is after over ``most_pages`` steps."""
     leaps = pages.selectExpr(
         *PAGE,
         "coalesce(successor, url) AS ahead",
@@ -142,7 +148,11 @@ def _leap_ahead(pages: DataFrame, most_pages: int, scratch: Scratch) -> DataFram
             break
         onward = leaps.selectExpr("run_id", "url AS ahead", "struct(ahead, steps, lowest, moving) AS onward")
         moved = lookup(leaps.where("moving"), onward, ["run_id", "ahead"], "inner").selectExpr(
-            *PAGE, "onward.ahead", "steps + onward.steps AS steps", "least(lowest, onward.lowest) AS lowest", "onward.moving"
+            *PAGE,
+            "onward.ahead",
+            "steps + onward.steps AS steps",
+            "least(lowest, onward.lowest) AS lowest",
+            "onward.moving",
         )
         leaps = scratch.hold(leaps.where("NOT moving").unionByName(moved))
     return leaps

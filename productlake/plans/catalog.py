@@ -30,13 +30,17 @@ def assemble_scraped_product_pages(spark: SparkSession, data_dir: str, page_size
 def assemble_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per stored product, rebuilt from the normalised tables."""
     data = Dataset(spark, data_dir)
-    return documents.product_documents(data.products, data.categories, data.product_categories, data.prices, data.reviews)
+    return documents.product_documents(
+        data.products, data.categories, data.product_categories, data.prices, data.reviews
+    )
 
 
 def assemble_stored_product_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
     """Each stored product's document in full, as numbered pages of bounded size, for products too large for one row."""
     data = Dataset(spark, data_dir)
-    return documents.product_documents(data.products, data.categories, data.product_categories, data.prices, data.reviews, page_size)
+    return documents.product_documents(
+        data.products, data.categories, data.product_categories, data.prices, data.reviews, page_size
+    )
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from productlake.sources.store import Store
 
 def walk_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of every catalog, numbered along its next links from the first page."""
-    catalogs = run_pages(parse_pages(Dataset(spark, data_dir).fetches, "catalog"), "next_url", "array_size(entries) AS entries")
+    catalogs = run_pages(
+        parse_pages(Dataset(spark, data_dir).fetches, "catalog"), "next_url", "array_size(entries) AS entries"
+    )
     return crawl.number_catalog_pages(materialize(catalogs))
 
 

@@ -5,10 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.functions.text import head
 from productlake.jobs import enrich
 from productlake.operators import languages, replies
-from productlake.operators.languages import DEFAULT_BUDGET, DEFAULT_MAX_CHARS
+from productlake.operators.languages import DEFAULT_BUDGET, OPENING, VERBATIM_OPENING, WHOLE_TEXT, LanguageDetector
 from productlake.sources.feeds import Dataset, spread
 from productlake.sources.files import materialize
 from productlake.sources.store import Store
@@ -21,8 +20,8 @@ def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEF
     pending = languages.untagged(data.reviews, data.review_languages)
     return pending.where(languages.within_budget(data.reviews, data.review_languages, budget)).select(
         "review_id",
-        head("review_text", DEFAULT_MAX_CHARS).alias("query_text"),
-        F.expr(f"(length(review_text) > {DEFAULT_MAX_CHARS}) IS TRUE AS was_cut"),
+        OPENING.excerpt().alias("query_text"),
+        F.expr(f"(length(review_text) > {OPENING.max_chars}) IS TRUE AS was_cut"),
     )
 
 
@@ -33,15 +32,22 @@ def enrich_review_languages(
     store = Store.working_copy(Dataset(spark, data_dir), out_dir)
     enrich.enrich(store, "enrichment", budget)
     return store.added_by(REVIEW_LANGUAGES, "enrichment").selectExpr(
-        "review_id", "IF(detected_language IS NULL, 'no_result', 'ok') AS status", "detected_language", "certainty_percentage"
+        "review_id",
+        "IF(detected_language IS NULL, 'no_result', 'ok') AS status",
+        "detected_language",
+        "certainty_percentage",
     )
 
 
-def resume_language_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3) -> DataFrame:
+def resume_language_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
+) -> DataFrame:
     """Clear the backlog of untagged reviews in budgeted runs, and list each tag with the run that stored it."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
-    enrich.clear_backlog(store, budget=math.ceil(languages.untagged(data.reviews, data.review_languages).count() / runs))
+    enrich.clear_backlog(
+        store, budget=math.ceil(languages.untagged(data.reviews, data.review_languages).count() / runs)
+    )
     return enrich.backlog_tags(store).select("review_id", "run_no", "detected_language")
 
 
@@ -62,33 +68,39 @@ def enrich_from_replies(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def build_language_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return each language's character-trigram profile, learned from the tagged reviews."""
-    return enrich.save_profiles(Store.working_copy(Dataset(spark, data_dir), out_dir), "profiles")
+    """Each language's character-trigram profile, learned from the tagged reviews and saved for later runs."""
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    examples = languages.labelled(spread(data.reviews, "review_id"), data.review_languages)
+    enrich.save_detector(store, LanguageDetector.train(examples, VERBATIM_OPENING), "profiles")
+    return store.added_by(enrich.LANGUAGE_PROFILES, "profiles").drop("load_id")
 
 
-def score_review_languages(spark: SparkSession, data_dir: str, max_chars: int | None = DEFAULT_MAX_CHARS) -> DataFrame:
+def score_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every untagged review by trigram likelihood, with its score and percentage."""
     data = Dataset(spark, data_dir)
-    reviews, text = spread(data.reviews, "review_id"), head("review_text", max_chars)
-    counts = materialize(languages.trigram_counts(languages.labelled(reviews, data.review_languages), text))
-    return languages.top_language(languages.untagged(reviews, data.review_languages), text, languages.TrigramModel(counts))
+    reviews, tags = spread(data.reviews, "review_id"), data.review_languages
+    detector = LanguageDetector.train(languages.labelled(reviews, tags), VERBATIM_OPENING)
+    return languages.top_language(languages.untagged(reviews, tags), detector.reading.text(), detector.model)
 
 
 def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detect a fifth of the tagged reviews, withheld from training, and write the confusion and accuracy tables."""
     data = Dataset(spark, data_dir)
     held_out = F.expr("review_id % 5 = 0")
-    detections = materialize(languages.held_out_detections(spread(data.reviews, "review_id"), data.review_languages, held_out))
+    detections = materialize(
+        languages.held_out_detections(spread(data.reviews, "review_id"), data.review_languages, held_out)
+    )
     enrich.save_evaluation(Store.working_copy(data, out_dir), detections, "evaluation")
     return detections
 
 
 def detect_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every untagged review by its whole text, without the budget and length limit of a paid service."""
+    """The language of every untagged review, judged by its whole text and without any budget."""
     data = Dataset(spark, data_dir)
-    reviews = spread(data.reviews, "review_id")
-    examples = languages.labelled(reviews, data.review_languages.where("detected_language IS NOT NULL"))
-    return languages.LanguageDetector.train(examples, max_chars=None).detect(languages.untagged(reviews, data.review_languages))
+    reviews, tags = spread(data.reviews, "review_id"), data.review_languages
+    examples = languages.labelled(reviews, tags.where("detected_language IS NOT NULL"))
+    return LanguageDetector.train(examples, WHOLE_TEXT).detect(languages.untagged(reviews, tags))
 
 
 def suspect_language_tags(spark: SparkSession, data_dir: str) -> DataFrame:

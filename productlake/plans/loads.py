@@ -91,7 +91,9 @@ def merge_categories(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data, store, load = _record_load(spark, data_dir, out_dir)
     load.add_categories(data.scraped_products)
     added = [store.written(table).selectExpr("*", f"'{tier}' AS tier") for tier, table in TIERS.items()]
-    return union_all([data.categories, *added]).selectExpr("tier", *GRANULAR_CATEGORIES.columns, "load_id IS NOT NULL AS is_new")
+    return union_all([data.categories, *added]).selectExpr(
+        "tier", *GRANULAR_CATEGORIES.columns, "load_id IS NOT NULL AS is_new"
+    )
 
 
 def merge_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

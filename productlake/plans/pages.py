@@ -52,7 +52,9 @@ def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main, middle and granular category in the breadcrumbs of every item fetch."""
-    return extraction.category_tiers(distinct_pages(Dataset(spark, data_dir).fetches, "item").where("has_root"), "fetch_id")
+    return extraction.category_tiers(
+        distinct_pages(Dataset(spark, data_dir).fetches, "item").where("has_root"), "fetch_id"
+    )
 
 
 def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:

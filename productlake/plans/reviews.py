@@ -44,7 +44,9 @@ def stable_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_stored_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review and language tables with one row per site review, and list the rows that stay."""
     data = Dataset(spark, data_dir)
-    return upkeep.compact_reviews(data.reviews, data.review_languages, Store(spark, out_dir or unused_path(spark, "store")))
+    return upkeep.compact_reviews(
+        data.reviews, data.review_languages, Store(spark, out_dir or unused_path(spark, "store"))
+    )
 
 
 def paginate_reviews_newest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 -- One nested document per stored product.
-SELECT p.item_id, item_name, main.category_name AS main_name, m.category_name AS middle_name, g.category_name AS granular_name,
-    coalesce((SELECT list(category_id ORDER BY category_id) FROM product_categories WHERE item_id = p.item_id), []) AS category_ids,
+SELECT p.item_id, item_name, main.category_name AS main_name, m.category_name AS middle_name,
+    g.category_name AS granular_name,
+    coalesce((SELECT list(category_id ORDER BY category_id) FROM product_categories WHERE item_id = p.item_id),
+        []) AS category_ids,
     coalesce((
         SELECT list(struct_pack(scrape_timestamp, price, currency_type, discount_percentage)
             ORDER BY scrape_timestamp NULLS FIRST, price_id)

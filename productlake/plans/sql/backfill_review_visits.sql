@@ -2,7 +2,8 @@
 WITH records AS (SELECT * FROM review_records WHERE item_id IS NOT NULL AND user_id IS NOT NULL),
 visits AS (
     SELECT scrape_id, item_id, greatest(mark, max(max(post_timestamp)) OVER (
-        PARTITION BY item_id ORDER BY min(scraped_at), scrape_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS mark_before
+        PARTITION BY item_id ORDER BY min(scraped_at), scrape_id ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING)) AS mark_before
     FROM records LEFT JOIN marks USING (item_id)
     GROUP BY scrape_id, item_id, mark
 )

@@ -1,11 +1,13 @@
 -- Scraped category names and parents that differ from the stored ones.
 WITH entries AS (
-    SELECT scraped_at, unnest(['main', 'middle', 'granular']) AS tier, unnest([path[1].id, path[2].id, path[3].id]) AS category_id,
+    SELECT scraped_at, unnest(['main', 'middle', 'granular']) AS tier,
+        unnest([path[1].id, path[2].id, path[3].id]) AS category_id,
         unnest([path[1].name, path[2].name, path[3].name]) AS name, unnest([NULL, path[1].id, path[2].id]) AS parent
     FROM product_records
 ),
 claims AS (
-    SELECT tier, category_id, scraped_at, unnest(['name', 'parent']) AS field, unnest([left(name, 100), parent]) AS seen_value,
+    SELECT tier, category_id, scraped_at, unnest(['name', 'parent']) AS field,
+        unnest([left(name, 100), parent]) AS seen_value,
         unnest([category_name, parent_category_id]) AS stored_value
     FROM entries JOIN categories USING (tier, category_id)
 )

@@ -12,7 +12,8 @@ verdicts(table_name, kept) AS (
     UNION ALL SELECT 'middle_categories', category_id IN (FROM middle) FROM categories WHERE tier = 'middle'
     UNION ALL SELECT 'granular_categories', category_id IN (FROM granular) FROM categories WHERE tier = 'granular'
     UNION ALL SELECT 'products', item_id IN (FROM items) FROM products
-    UNION ALL SELECT 'product_categories', item_id IN (FROM items) AND category_id IN (FROM granular) FROM product_categories
+    UNION ALL SELECT 'product_categories', item_id IN (FROM items) AND category_id IN (FROM granular)
+    FROM product_categories
     UNION ALL SELECT 'prices', item_id IN (FROM items) FROM prices
     UNION ALL SELECT 'reviews', item_id IN (FROM items) FROM reviews
     UNION ALL SELECT 'review_languages', review_id IN (FROM kept_reviews) FROM review_languages

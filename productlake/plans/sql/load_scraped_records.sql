@@ -13,7 +13,8 @@ SELECT t || '_categories' AS table_name,
 FROM (VALUES ('main'), ('middle'), ('granular')) tiers(t)
 UNION ALL SELECT 'products', count(*), (SELECT count(*) FROM items) - count(*) FROM products
 UNION ALL SELECT 'product_categories', (SELECT count(*) FROM product_categories), count(*)
-FROM (SELECT item_id, path[-1].id FROM sound JOIN items USING (item_id) EXCEPT SELECT item_id, category_id FROM product_categories)
+FROM (SELECT item_id, path[-1].id FROM sound JOIN items USING (item_id) EXCEPT SELECT item_id, category_id
+    FROM product_categories)
 UNION ALL SELECT 'prices', (SELECT count(*) FROM prices), count(*)
 FROM product_records JOIN items USING (item_id) WHERE price <> 0 AND isfinite(price) AND currency_type IS NOT NULL
 UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews), count(DISTINCT (item_id, user_id))

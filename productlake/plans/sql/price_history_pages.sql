@@ -1,9 +1,11 @@
 -- Each price series as ordered lists of at most 1,000 observations.
 SELECT item_id, currency_type, page_no,
     list(struct_pack(scrape_timestamp, price, discount_percentage) ORDER BY scrape_timestamp, price_id) AS history,
-    last(price ORDER BY scrape_timestamp, price_id) AS latest_price, min(price) AS lowest_price, max(price) AS highest_price
+    last(price ORDER BY scrape_timestamp, price_id) AS latest_price, min(price) AS lowest_price,
+        max(price) AS highest_price
 FROM (
-    SELECT *, (row_number() OVER (PARTITION BY item_id, currency_type ORDER BY scrape_timestamp, price_id) - 1) // 1000 AS page_no
+    SELECT *, (row_number() OVER (PARTITION BY item_id, currency_type ORDER BY scrape_timestamp,
+        price_id) - 1) // 1000 AS page_no
     FROM dated_prices
 )
 GROUP BY ALL

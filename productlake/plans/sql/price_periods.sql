@@ -1,6 +1,7 @@
 -- The periods in which a series' price stays the same.
 WITH moments AS (
-    SELECT * FROM dated_prices QUALIFY price_id = max(price_id) OVER (PARTITION BY item_id, currency_type, scrape_timestamp)
+    SELECT * FROM dated_prices QUALIFY price_id = max(price_id) OVER (PARTITION BY item_id, currency_type,
+        scrape_timestamp)
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY item_id, currency_type ORDER BY scrape_timestamp)

@@ -1,7 +1,8 @@
 -- What loading the product records month by month adds in each month.
 WITH records AS (SELECT *, date_trunc('month', scraped_at)::DATE AS month_start FROM product_records),
 arrivals AS (
-    SELECT item_id, min(month_start) AS added_in FROM records ANTI JOIN products USING (item_id) WHERE is_valid GROUP BY item_id
+    SELECT item_id, min(month_start) AS added_in FROM records ANTI JOIN products USING (item_id) WHERE is_valid
+    GROUP BY item_id
 )
 SELECT month_start, count(*) AS records,
     count(DISTINCT item_id) FILTER (added_in = month_start) AS products_added,

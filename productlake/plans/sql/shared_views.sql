@@ -1,7 +1,8 @@
 -- Named subqueries that the other statements in this folder build on.
 WITH product_records AS (
     SELECT *,
-        coalesce(len(path) > 0 AND len(list_filter(path, lambda c: c.id IS NULL OR c.name IS NULL OR c.url IS NULL)) = 0,
+        coalesce(len(path) > 0 AND len(list_filter(path, lambda c: c.id IS NULL OR c.name IS NULL
+            OR c.url IS NULL)) = 0,
             false) AS is_sound,
         is_sound AND item_id IS NOT NULL AND item_name IS NOT NULL AND item_url IS NOT NULL AS is_valid
     FROM (SELECT DISTINCT *, category_path[1:3] AS path FROM scraped_products)
@@ -23,7 +24,8 @@ product_mains AS (
 ),
 review_trigrams AS (
     SELECT review_id, substring(opening, place, 3) AS trigram
-    FROM (SELECT review_id, left(review_text, 100) AS opening, unnest(range(1, length(opening) - 1)) AS place FROM reviews)
+    FROM (SELECT review_id, left(review_text, 100) AS opening, unnest(range(1, length(opening) - 1)) AS place
+        FROM reviews)
 ),
 trigram_counts AS (
     SELECT detected_language AS language_name, trigram, count(*) AS occurrences

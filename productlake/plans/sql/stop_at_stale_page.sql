@@ -5,5 +5,6 @@ WITH fresh AS (
 )
 SELECT * FROM fresh f
 WHERE page_no = (
-    SELECT count(DISTINCT page_no) FROM fresh e WHERE e.scrape_id = f.scrape_id AND e.item_id = f.item_id AND e.page_no < f.page_no
+    SELECT count(DISTINCT page_no) FROM fresh e WHERE e.scrape_id = f.scrape_id AND e.item_id = f.item_id
+        AND e.page_no < f.page_no
 )

@@ -1,7 +1,8 @@
 -- The reviews that are newer than everything stored or scraped before them.
 WITH marked AS (
     SELECT *, greatest(mark, max(post_timestamp) OVER (
-        PARTITION BY item_id ORDER BY scraped_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)) AS mark_before
+        PARTITION BY item_id ORDER BY scraped_at RANGE BETWEEN UNBOUNDED PRECEDING
+            AND CURRENT ROW EXCLUDE GROUP)) AS mark_before
     FROM review_records LEFT JOIN marks USING (item_id)
     WHERE item_id IS NOT NULL AND user_id IS NOT NULL AND post_timestamp IS NOT NULL
 )

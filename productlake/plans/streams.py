@@ -53,7 +53,10 @@ def stream_attach_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda: Replay(data.scraped_reviews, "record_id", store.path("replays/attach_reviews")),
         lambda: Replay(data.scraped_products, "scrape_id", store.path("replays/attach_visits")),
     )
-    play(lambda review_records, product_records: reviews.start_attaching(review_records, product_records, store), *replays)
+    play(
+        lambda review_records, product_records: reviews.start_attaching(review_records, product_records, store),
+        *replays,
+    )
     reviews.report_unattached(store, "replay")
     return store.read(reviews.ATTACHED_REVIEWS).select("record_id", "scrape_id", "user_id", "item_id", "item_name")
 
@@ -62,7 +65,9 @@ def stream_language_tagging(spark: SparkSession, data_dir: str, out_dir: str | N
     """Tag reviews with their language as they arrive, using a detector trained once, and list the tags added."""
     data, store = _open(spark, data_dir, out_dir)
     detector, replay = in_parallel(
-        spark, lambda: saved_detector(store), lambda: Replay(data.reviews, "review_id", store.path("replays/language_tagging"))
+        spark,
+        lambda: saved_detector(store),
+        lambda: Replay(data.reviews, "review_id", store.path("replays/language_tagging")),
     )
     play(lambda arriving: reviews.start_language_tagging(arriving, store, detector), replay)
     tags = store.written(REVIEW_LANGUAGES).where(written_by_job(reviews.LANGUAGE_TAGGING))

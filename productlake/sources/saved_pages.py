@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.functions.markup import extract
-from productlake.sources import layout
+from productlake.operators.pages import with_kinds_shown
+
+HTML_FILES = "*.[hH][tT][mM]{,l,L}"
 
 
 def read_saved_pages(spark: SparkSession, folder: str, run_id: int = 0) -> DataFrame:
@@ -13,12 +14,11 @@ def read_saved_pages(spark: SparkSession, folder: str, run_id: int = 0) -> DataF
     an item fetch, so that a load quarantines it. The file's path stands in for the URL, and its modification
     time in UTC for the time of the fetch. Bytes that are not UTF-8 become replacement characters.
     """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.[hH][tT][mM]{,l,L}")
-    kinds = f"array_compact(array({', '.join(f'IF(roots.{kind}, {kind!r}, NULL)' for kind in layout.ROOTS)}))"
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=HTML_FILES)
+    pages = files.selectExpr("path AS url", "modificationTime AS saved_at", "make_valid_utf8(string(content)) AS html")
     return (
-        files.selectExpr("path AS url", "modificationTime AS saved_at", "make_valid_utf8(string(content)) AS html")
-        .withColumn("roots", extract("html", layout.ANY_ROOT))
-        .selectExpr("*", f"explode_outer({kinds}) AS kind")
+        with_kinds_shown(pages)
+        .selectExpr("*", "explode_outer(kinds_shown) AS kind")
         .selectExpr(
             "xxhash64(url, saved_at, kind) AS fetch_id",
             f"{run_id}L AS run_id",

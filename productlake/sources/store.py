@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ class Store:
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing; existing ones stay as they are."""
+        if self.namespace and not self._created:
+            self._create_namespace()
         for table in tables:
             if table not in self._created:
                 files.make_folder(self.spark, self.path(table.name))
@@ -109,9 +112,13 @@ class Store:
         if self.namespace:
             self._refresh(table)
 
+    def _create_namespace(self) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
+        if unquote(self.spark.catalog.getDatabase(self.namespace).locationUri) != unquote(self.root):
+            raise ValueError(f"The namespace {self.namespace} belongs to another folder than {self.root}.")
+
     def _register(self, table: Table) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema}) USING parquet "
             f"{partitioning} LOCATION {_quoted(self.path(table.name))}"

@@ -46,7 +46,9 @@ class Table:
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The rows with their texts cut to this table's widths. Ids have no width: cutting would merge them."""
-        return rows.selectExpr(*(f"left({n}, {self.widths[n]}) AS {n}" if n in self.widths else n for n in rows.columns))
+        return rows.selectExpr(
+            *(f"left({n}, {self.widths[n]}) AS {n}" if n in self.widths else n for n in rows.columns)
+        )
 
 
 def _category_table(tier: str, parent: Table | None = None, parent_required: bool = False) -> Table:
@@ -138,7 +140,9 @@ REVIEWS = Table(
 
 REVIEW_LANGUAGES = Table(
     "review_languages",
-    dict(tag_id="bigint", review_id="bigint", detected_language="string", certainty_percentage="int", source_id="bigint"),
+    dict(
+        tag_id="bigint", review_id="bigint", detected_language="string", certainty_percentage="int", source_id="bigint"
+    ),
     key=("tag_id",),
     required=("tag_id", "review_id"),
     parents=dict(review_id=REVIEWS),

@@ -47,4 +47,4 @@ def start_job(
 
 def written_by_job(name: str) -> Column:
     """Whether a row of the store comes from one of the named job's batches."""
-    return F.startswith("load_id", F.lit(f"{name}-"))
+    return F.isnotnull("load_id") & F.startswith("load_id", F.lit(f"{name}-"))

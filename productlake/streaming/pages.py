@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from productlake.functions.periods import hour_start
-from productlake.jobs.pages import page_load, parse_product_pages, quarantine_faulty
-from productlake.operators.extraction import product_records, review_records
-from productlake.operators.keyed import last_per_key, union_all
+from productlake.jobs.pages import load_parsed, page_load, parse_product_pages, quarantine_faulty
+from productlake.operators.extraction import product_records
+from productlake.operators.keyed import count_by, last_per_key
 from productlake.operators.pages import IS_EMPTY
 from productlake.operators.records import first_sightings, product_rows
 from productlake.session import in_parallel
@@ -48,11 +48,10 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
         with Scratch(store.spark) as scratch:
             pages = parse_product_pages(spread(batch, "fetch_id"), scratch)
             complete = pages.where("fault IS NULL OR fault = 'bad_price'")
-            records = product_records(complete)
             in_parallel(
                 store.spark,
-                lambda: load.run(records, review_records(complete), symbols),
-                lambda: store.insert(SIGHTINGS, first_sightings(product_rows(records)), load_id),
+                lambda: load_parsed(load, complete, symbols, scratch),
+                lambda: store.insert(SIGHTINGS, first_sightings(product_rows(product_records(complete))), load_id),
                 lambda: quarantine_faulty(load, pages),
             )
 
@@ -60,9 +59,8 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
 
 
 def products_as_first_seen(store: Store) -> DataFrame:
-    """The product table, with each product that the stream added as its earliest fetch shows it, however late that came."""
-    products = store.read(PRODUCTS)
-    streamed = written_by_job(PAGE_LOAD).eqNullSafe(True)
+    """The product table, with each streamed product as its earliest fetch shows it, however late that came."""
+    products, streamed = store.read(PRODUCTS), written_by_job(PAGE_LOAD)
     earliest = first_sightings(store.read(SIGHTINGS)).join(products.where(streamed), "item_id", "left_semi")
     return products.where(~streamed).unionByName(earliest)
 
@@ -70,18 +68,14 @@ def products_as_first_seen(store: Store) -> DataFrame:
 def page_load_report(store: Store) -> DataFrame:
     """For each product that the stream has seen: its first sighting, its categories and the prices it gained."""
     streamed = written_by_job(PAGE_LOAD)
-    parts = {
-        "sightings": store.read(SIGHTINGS),
-        "category_count": store.read(PRODUCT_CATEGORIES),
-        "prices_added": store.written(PRICES).where(streamed),
-    }
-    counts = (
-        union_all(rows.selectExpr("item_id", f"'{name}' AS part") for name, rows in parts.items())
-        .groupBy("item_id")
-        .agg(*(F.expr(f"count_if(part = '{name}') AS {name}") for name in parts))
+    counts = count_by(
+        "item_id",
+        sightings=store.read(SIGHTINGS),
+        category_count=store.read(PRODUCT_CATEGORIES),
+        prices_added=store.written(PRICES).where(streamed),
     )
-    products = products_as_first_seen(store).select("item_id", streamed.eqNullSafe(True).alias("is_new"), "first_seen_at", "granular_cat_id")
-    return products.join(counts.where("sightings > 0").drop("sightings"), "item_id")
+    seen = products_as_first_seen(store).join(counts.where("sightings > 0"), "item_id").withColumn("is_new", streamed)
+    return seen.select("item_id", "is_new", "first_seen_at", "granular_cat_id", "category_count", "prices_added")
 
 
 def start_crawl_health(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -19,7 +19,14 @@ _SERIES = dict(item_id="string", currency_type="string")
 # Both are logs of versions: a series' current row is the one with the highest batch_no.
 CURRENT_PRICES = Table(
     "current_prices",
-    dict(_SERIES, price="double", observed_at="timestamp_ntz", lowest_price="double", observations="bigint", batch_no="bigint"),
+    dict(
+        _SERIES,
+        price="double",
+        observed_at="timestamp_ntz",
+        lowest_price="double",
+        observations="bigint",
+        batch_no="bigint",
+    ),
     key=("batch_no", *SERIES),
 )
 LAST_PRICES = Table(
@@ -28,7 +35,9 @@ LAST_PRICES = Table(
     key=("batch_no", *SERIES),
 )
 
-PRICE_CHANGES = Table("price_changes", dict(scrape_id="bigint", **_SERIES, old_price="double", new_price="double"), key=("scrape_id",))
+PRICE_CHANGES = Table(
+    "price_changes", dict(scrape_id="bigint", **_SERIES, old_price="double", new_price="double"), key=("scrape_id",)
+)
 
 
 def _observations(records: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -36,7 +45,9 @@ def _observations(records: DataFrame, symbols: DataFrame) -> DataFrame:
     return priced.where("currency_type IS NOT NULL").select("scrape_id", "scraped_at", *SERIES, "price")
 
 
-def start_current_prices(records: DataFrame, store: Store, symbols: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_current_prices(
+    records: DataFrame, store: Store, symbols: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each series' latest and lowest price, starting from the stored history, in any order of arrival.
 
     Spark's state drops records it has seen and sums up the rest per series; each batch writes only the
@@ -75,7 +86,9 @@ def current_prices(store: Store) -> DataFrame:
     return last_per_key(store.read(CURRENT_PRICES), SERIES, ["batch_no"]).drop("batch_no", "load_id")
 
 
-def start_price_changes(records: DataFrame, store: Store, symbols: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_price_changes(
+    records: DataFrame, store: Store, symbols: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append an event for each price that differs from the one before it, for records that arrive in time order.
 
     A series starts from its latest stored price. A record that is not after the last one of an earlier
@@ -85,20 +98,30 @@ def start_price_changes(records: DataFrame, store: Store, symbols: DataFrame, ev
     order = ["scraped_at", "scrape_id"]
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        known = last_per_key(store.read(LAST_PRICES).where(f"batch_no < {batch_no}").drop("load_id"), SERIES, ["batch_no"])
+        known = last_per_key(
+            store.read(LAST_PRICES).where(f"batch_no < {batch_no}").drop("load_id"), SERIES, ["batch_no"]
+        )
         known = known.selectExpr(*SERIES, "price AS known_price", "struct(scraped_at, scrape_id) AS known_at")
         with Scratch(store.spark) as scratch:
             observations = lookup(_observations(batch, symbols).distinct(), known, SERIES)
-            observations = scratch.hold(observations.where("known_at IS NULL OR struct(scraped_at, scrape_id) > known_at"))
+            observations = scratch.hold(
+                observations.where("known_at IS NULL OR struct(scraped_at, scrape_id) > known_at")
+            )
             events = (
                 OrderedGroups(observations, SERIES, order)
                 .running(observations, before={"previous": previous_row(*order, "price")})
-                .selectExpr("scrape_id", *SERIES, "coalesce(previous.price, known_price) AS old_price", "price AS new_price")
+                .selectExpr(
+                    "scrape_id", *SERIES, "coalesce(previous.price, known_price) AS old_price", "price AS new_price"
+                )
                 .where("old_price <> new_price")
             )
-            latest = last_per_key(observations.selectExpr(*SERIES, *order, "price", f"{batch_no}L AS batch_no"), SERIES, order)
+            latest = last_per_key(
+                observations.selectExpr(*SERIES, *order, "price", f"{batch_no}L AS batch_no"), SERIES, order
+            )
             in_parallel(
-                store.spark, lambda: store.insert(PRICE_CHANGES, events, load_id), lambda: store.insert(LAST_PRICES, latest, load_id)
+                store.spark,
+                lambda: store.insert(PRICE_CHANGES, events, load_id),
+                lambda: store.insert(LAST_PRICES, latest, load_id),
             )
 
     return start_job(records, store, "price_changes", write_batch, every)

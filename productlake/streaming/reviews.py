@@ -20,7 +20,9 @@ NEW_REVIEWS = "new_reviews"
 LANGUAGE_TAGGING = "language_tagging"
 
 # A product's mark is the highest over all batches.
-MARKS = Table("review_marks", dict(item_id="string", mark="timestamp_ntz", batch_no="bigint"), key=("batch_no", "item_id"))
+MARKS = Table(
+    "review_marks", dict(item_id="string", mark="timestamp_ntz", batch_no="bigint"), key=("batch_no", "item_id")
+)
 
 VISITS = Table("visits", dict(scrape_id="bigint", item_id="string", item_name="string"), key=("scrape_id",))
 EARLY_REVIEWS = Table("early_reviews", SCRAPED_REVIEWS, key=("record_id",))
@@ -42,7 +44,12 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
             usable = screened.accepted()
 
             def append_new() -> None:
-                known = store.read(MARKS).where(f"batch_no < {batch_no}").groupBy("item_id").agg(F.expr("max(mark) AS mark"))
+                known = (
+                    store.read(MARKS)
+                    .where(f"batch_no < {batch_no}")
+                    .groupBy("item_id")
+                    .agg(F.expr("max(mark) AS mark"))
+                )
                 rows = review_rows(with_advancing_mark(usable, known, "scraped_at").where(IS_FRESH))
                 store.insert_numbered(REVIEWS, rows, load_id, SITE_REVIEW, among=written_by_job(NEW_REVIEWS))
 
@@ -56,7 +63,9 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
     return start_job(records, store, NEW_REVIEWS, write_batch, every)
 
 
-def start_attaching(review_records: DataFrame, product_records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_attaching(
+    review_records: DataFrame, product_records: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """File each review under the product of its visit, whichever of the two arrives first.
 
     Either side may be any amount late, so a stream-to-stream join would have to keep every review in its
@@ -92,7 +101,9 @@ def report_unattached(store: Store, report_id: str) -> DataFrame:
     return store.added_by(UNATTACHED_REVIEWS, report_id)
 
 
-def start_language_tagging(reviews: DataFrame, store: Store, detector: LanguageDetector, every: str | None = None) -> StreamingQuery:
+def start_language_tagging(
+    reviews: DataFrame, store: Store, detector: LanguageDetector, every: str | None = None
+) -> StreamingQuery:
     """Append one tag for each arriving review that has none."""
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:

@@ -39,7 +39,9 @@ def _same(left, right):
 
 def assert_rows(frame, expected):
     """The frame has exactly the expected rows; floats may differ by the precision of a 32-bit one."""
-    found, expected = (sorted(rows, key=lambda row: (_sort_key(row), repr(row))) for rows in (rows_of(frame), map(plain, expected)))
+    found, expected = (
+        sorted(rows, key=lambda row: (_sort_key(row), repr(row))) for rows in (rows_of(frame), map(plain, expected))
+    )
     for row, wanted in zip(found, expected):
         assert _same(row, wanted), f"{frame.columns}\nfound    {row}\nexpected {wanted}"
     assert len(found) == len(expected)

@@ -22,20 +22,106 @@ ITEMS = [f"pp_{n}" for n in range(1, 25)]
 CATEGORIES = [f"c_{n}" for n in range(1, 13)]
 CATALOGS = [f"/list/{n}.html?view=grid&page={n}" for n in range(12)]
 TEXTS = [
-    *("", " ", "12345 !!", "é", "no", "\nPros:\ngood lamp, works well", "GOOD LAMP WORKS WELL", "the lamp broke at once"),
-    *("\nbonne lampe, très utile", "la lampe est cassée", "очень хорошая лампа", "🙂🙂🙂 good", "1" * 100 + " good", "🙂 très " * 40),
+    *(
+        "",
+        " ",
+        "12345 !!",
+        "é",
+        "no",
+        "\nPros:\ngood lamp, works well",
+        "GOOD LAMP WORKS WELL",
+        "the lamp broke at once",
+    ),
+    *(
+        "\nbonne lampe, très utile",
+        "la lampe est cassée",
+        "очень хорошая лампа",
+        "🙂🙂🙂 good",
+        "1" * 100 + " good",
+        "🙂 très " * 40,
+    ),
+]
+NUMBER_TEXTS = [
+    None,
+    "",
+    "4",
+    "4.5",
+    "4,5",
+    "4.",
+    "n/a",
+    " 3",
+    "3\n",
+    "007",
+    "-1",
+    "1e3",
+    "٣",
+    "2147483647",
+    "2147483648",
+    "9" * 20,
 ]
-NUMBER_TEXTS = [None, "", "4", "4.5", "4,5", "4.", "n/a", " 3", "3\n", "007", "-1", "1e3", "٣", "2147483647", "2147483648", "9" * 20]
 TIME_TEXTS = [
-    *("Mar 5,2024", "MAR 10,2024 2:30:00", "apr 09,2024 9:8:7", "\n May 1,2024&nbsp;", "Jun 1,2024", "Jun 2,2024", "Jul 4,2024"),
-    *("Feb 30,2024", "Mar 5, 2024", "Jun 1,2024 24:00:00", "Jun 1,2024 1:2:60", "Foo 1,2024", "Jan 1,0000", "yesterday", ""),
+    *(
+        "Mar 5,2024",
+        "MAR 10,2024 2:30:00",
+        "apr 09,2024 9:8:7",
+        "\n May 1,2024&nbsp;",
+        "Jun 1,2024",
+        "Jun 2,2024",
+        "Jul 4,2024",
+    ),
+    *(
+        "Feb 30,2024",
+        "Mar 5, 2024",
+        "Jun 1,2024 24:00:00",
+        "Jun 1,2024 1:2:60",
+        "Foo 1,2024",
+        "Jan 1,0000",
+        "yesterday",
+        "",
+    ),
+]
+PRICE_TEXTS = [
+    "$12.50",
+    "12",
+    "1,234.56&nbsp;€",
+    "DKr.99.50",
+    "\n<b>$</b>\n3\n.5 ",
+    "руб.100",
+    "0.00",
+    "Zk5",
+    "sold out",
+    "",
+    "$5 - $7",
 ]
-PRICE_TEXTS = ["$12.50", "12", "1,234.56&nbsp;€", "DKr.99.50", "\n<b>$</b>\n3\n.5 ", "руб.100", "0.00", "Zk5", "sold out", "", "$5 - $7"]
 BODIES = [
-    *(None, "", "<html>busy</html>", "[]", "true", '{"success": tr', '{"success": "true"}', '{"results": []}', "{'success': true}"),
-    *('{"success": true} trailing', '{"success": true}, 1', '{"success": true}, 1]', ' {"success": true} ', '{"success": null}'),
-    *('{"success": true, "results": []}', '{"success": true, "results": [null]}', '{"success": true, "results": {"a": 1}}'),
-    *('{"success": true, "results": [{}], "error": {"code": 104}}', '{"success": false}', '{"success": false, "error": "x"}'),
+    *(
+        None,
+        "",
+        "<html>busy</html>",
+        "[]",
+        "true",
+        '{"success": tr',
+        '{"success": "true"}',
+        '{"results": []}',
+        "{'success': true}",
+    ),
+    *(
+        '{"success": true} trailing',
+        '{"success": true}, 1',
+        '{"success": true}, 1]',
+        ' {"success": true} ',
+        '{"success": null}',
+    ),
+    *(
+        '{"success": true, "results": []}',
+        '{"success": true, "results": [null]}',
+        '{"success": true, "results": {"a": 1}}',
+    ),
+    *(
+        '{"success": true, "results": [{}], "error": {"code": 104}}',
+        '{"success": false}',
+        '{"success": false, "error": "x"}',
+    ),
     *('{"success": false, "error": {"code": 104}}', '{"success": false, "error": {"code": 106}}'),
 ]
 
@@ -59,7 +145,9 @@ class Maker(random.Random):
 
     def time(self):
         """Times around a daylight-saving change, many of them equal or exactly 30 days apart."""
-        return datetime(2024, 3, 10, 2, 30) + timedelta(days=10 * self.randint(-4, 5), microseconds=self.choice([0, 0, 1]))
+        return datetime(2024, 3, 10, 2, 30) + timedelta(
+            days=10 * self.randint(-4, 5), microseconds=self.choice([0, 0, 1])
+        )
 
     def price(self):
         return self.choice([5.0, 5.0, 5.0, 6.5, 6.5, 4.0, 50.0, 500.0, 0.05, 0.0, -1.0, NAN, INFINITY])
@@ -77,26 +165,35 @@ class Maker(random.Random):
     def catalog_page(self, _):
         def entry():
             url = self.maybe(item_url(self.item()), self.choice(["", "pp_1", "/a.b/", "/x/pp_2.html?v=1.5"]))
-            return f'<li data-tip="a > b" class="x gbGoodsItem">{self.part(self.link(url) + "<img src=x></a>")}{self.part("</li>")}'
+            link = self.part(self.link(url) + "<img src=x></a>")
+            return f'<li data-tip="a > b" class="x gbGoodsItem">{link}{self.part("</li>")}'
 
         def sort_link():
-            return self.link(self.choice(CATALOGS), "class=js-orderItem") + self.choice(["Renewed", "<b>New</b>est", "New"]) + "</a>"
+            label = self.choice(["Renewed", "<b>New</b>est", "New"])
+            return self.link(self.choice(CATALOGS), "class=js-orderItem") + label + "</a>"
 
         lists = self.sample(["js_seachResultList", "brandList_content"], self.randint(1, 2))
         next_class = self.maybe("pageNext", self.choice(["pageNext disable", "pageNext disabled-hint"]))
         return (
             self.part(f"<p class='js-SortItemBox'>{sort_link()}{sort_link()}</p>")
             + "".join(f"<ul class='{name}'>{''.join(self.some(entry, 6))}</ul>" for name in lists)
-            + self.part(f"<div class=cateMain_pages>{self.link(self.choice(CATALOGS), f'class="{next_class}"')}</a></div>")
+            + self.part(
+                f"<div class=cateMain_pages>{self.link(self.choice(CATALOGS), f'class="{next_class}"')}</a></div>"
+            )
         )
 
     def canonical(self, url):
-        return self.maybe(f'<link href="{self.maybe(url, item_url(self.item()))}" rel=canonical>', "<link rel=canonical href=/x>", 0.95)
+        return self.maybe(
+            f'<link href="{self.maybe(url, item_url(self.item()))}" rel=canonical>',
+            "<link rel=canonical href=/x>",
+            0.95,
+        )
 
     def item_page(self, url):
         def crumb():
             href = self.maybe(f"/tools-c_{self.randint(1, 16)}/", "/sale/", 0.95)
-            return self.link(href, "class=cGoodsCrumb_itemLink itemprop=item") + self.maybe("<span> Maker\\'s\n</span>", "", 0.95) + "</a>"
+            label = self.maybe("<span> Maker\\'s\n</span>", "", 0.95)
+            return self.link(href, "class=cGoodsCrumb_itemLink itemprop=item") + label + "</a>"
 
         fields = [
             f"<h1 class=goodsIntro_title>{self.choice(['', '\n Big\nlamp&nbsp;', 'L' * 250])}</h1>",
@@ -113,7 +210,8 @@ class Maker(random.Random):
 
     def review_page(self, url):
         def block():
-            return f"<dl class=goodsReviews_itemCont>{self.maybe('<dt>Pros:</dt>', '', 0.5)}{self.part('<dd> ok &amp; </dd><dd>no</dd>')}</dl>"
+            lines = self.maybe("<dt>Pros:</dt>", "", 0.5) + self.part("<dd> ok &amp; </dd><dd>no</dd>")
+            return f"<dl class=goodsReviews_itemCont>{lines}</dl>"
 
         def review():
             site_id = self.maybe(self.randint(0, 40), self.choice(["", "n/a", "9" * 19]))
@@ -124,7 +222,8 @@ class Maker(random.Random):
                 "<span class=goodsReviews_itemAttrEach>Red</span><span class=goodsReviews_itemAttrEach>XL</span>",
                 f"<p class=goodsReviews_itemTime>{self.choice(TIME_TEXTS[:7] + TIME_TEXTS)}</p>",
             ]
-            return f"<li class=goodsReviews_item data-review-id='{site_id}'>{''.join([*map(self.part, fields), *self.some(block, 2)])}</li>"
+            content = "".join([*map(self.part, fields), *self.some(block, 2)])
+            return f"<li class=goodsReviews_item data-review-id='{site_id}'>{content}</li>"
 
         button = f"<a data-goto=next {self.maybe('', 'class="x disabled"')}></a>"
         paging = self.part(f"<div class=goodsReviews_pageWrap><div class=gbPaging>{button}</div></div>")
@@ -143,11 +242,19 @@ class Maker(random.Random):
             products = [start] if kind == "item" else [item_url(item) for item in self.sample(ITEMS, 16)]
             wanted = [("item", url, self.maybe(None, 1)) for url in products] + [("help", "/help", None)]
             wanted += [("review", url, page_no) for url in products[:4] for page_no in (None, -1, 0, 1, 2, 3)]
-            wanted += [] if kind == "item" else [("home", HOME, None), ("catalog", HOME, None), *(("catalog", url, None) for url in CATALOGS)]
+            wanted += [] if kind == "item" else [
+                ("home", HOME, None),
+                ("catalog", HOME, None),
+                *(("catalog", url, None) for url in CATALOGS),
+            ]
             for page_kind, url, page_no in wanted:
                 for _ in range(self.maybe(self.choice([1, 1, 2]), 0, 0.93)):
-                    fetches.append((len(fetches), run_id, url, page_kind, page_no, self.time(), self.html(page_kind, url)))
-            options = self.choice([None, 0, 1, 3, 7]), self.choice([None, None, 0, 1, 3]), *self.choices([None, True, False], k=2)
+                    fetches.append(
+                        (len(fetches), run_id, url, page_kind, page_no, self.time(), self.html(page_kind, url))
+                    )
+            options = self.choice([None, 0, 1, 3, 7]), self.choice([None, None, 0, 1, 3]), *self.choices(
+                [None, True, False], k=2
+            )
             runs.append((run_id if run_id < 19 else 99, kind, start, *options, self.time()))
         return runs, fetches
 
@@ -159,25 +266,49 @@ class Maker(random.Random):
 
         return (
             *(scrape_id, self.time(), self.maybe(self.maybe(self.item(), "pp_" + "9" * 60))),
-            *(self.maybe(self.choice(["Lamp", "", "🙂" * 250])), self.maybe("/u" * self.choice([1, 150])), self.maybe(self.some(category, 4))),
+            *(
+                self.maybe(self.choice(["Lamp", "", "🙂" * 250])),
+                self.maybe("/u" * self.choice([1, 150])),
+                self.maybe(self.some(category, 4)),
+            ),
             *(self.maybe(self.choice(TEXTS)), self.choice([None, "Lumo", "B" * 70]), *self.choices(NUMBER_TEXTS, k=3)),
-            *(self.maybe(self.price()), self.choice(["$", "$", "$", "€", "DKr.", "dkr.", "", None]), self.choice(NUMBER_TEXTS)),
+            *(
+                self.maybe(self.price()),
+                self.choice(["$", "$", "$", "€", "DKr.", "dkr.", "", None]),
+                self.choice(NUMBER_TEXTS),
+            ),
         )
 
     def review_records(self):
         for scrape_id in self.choices(range(220), k=60):
             item_id, scraped_at = self.item(), self.time()
-            for page_no in self.choices([-1, 0, 0, 0, 1, 1, 2, 10], k=self.randint(1, 8)) if scrape_id % 9 else range(12):
+            for page_no in self.choices(
+                [-1, 0, 0, 0, 1, 1, 2, 10], k=self.randint(1, 8)
+            ) if scrape_id % 9 else range(12):
                 yield (
-                    *(scrape_id, self.maybe(scraped_at, self.time()), self.maybe(item_id, self.choice([None, self.item()])), page_no),
-                    *(self.maybe(self.randint(0, 40)), self.choice([None, "Sam", "N" * 120]), self.choice([None, "", "T" * 310])),
+                    *(
+                        scrape_id,
+                        self.maybe(scraped_at, self.time()),
+                        self.maybe(item_id, self.choice([None, self.item()])),
+                        page_no,
+                    ),
+                    *(
+                        self.maybe(self.randint(0, 40)),
+                        self.choice([None, "Sam", "N" * 120]),
+                        self.choice([None, "", "T" * 310]),
+                    ),
                     *(self.choice(NUMBER_TEXTS), self.choice([None, "A" * 210]), self.choice(TEXTS)),
                     self.maybe(self.time() + timedelta(days=self.choice([0, 0, 100]))),
                 )
 
     def reply_body(self):
-        results = [{"language_name": self.choice(["English", "French"]), "percentage": self.choice([50, 86.5, 87.5, 99.49])} for _ in "ab"]
-        return self.maybe(json.dumps({"results": results, "success": True}, indent=self.choice([None, 1])), self.choice(BODIES), 0.4)
+        results = [
+            {"language_name": self.choice(["English", "French"]), "percentage": self.choice([50, 86.5, 87.5, 99.49])}
+            for _ in "ab"
+        ]
+        return self.maybe(
+            json.dumps({"results": results, "success": True}, indent=self.choice([None, 1])), self.choice(BODIES), 0.4
+        )
 
     def delivered(self, rows):
         """As a feed brings them: out of order, and some twice."""
@@ -194,15 +325,31 @@ class Maker(random.Random):
             shop_pages=self.delivered(fetches),
             scraped_products=self.delivered([self.product_record(n) for n in range(200)]),
             scraped_reviews=self.delivered([(n, *record) for n, record in enumerate(self.review_records())]),
-            language_replies=self.delivered([(n, n % 7, self.randint(0, 320), self.time(), self.reply_body()) for n in range(300)]),
+            language_replies=self.delivered(
+                [(n, n % 7, self.randint(0, 320), self.time(), self.reply_body()) for n in range(300)]
+            ),
             currency_symbols=[("$", "USD"), ("€", "EUR"), ("DKr.", "DKK"), ("руб.", "RUB")],
             categories=[
-                (category, tier, self.choice(["Lamps", "N" * 100]), "/c/", None if tier == "main" else self.maybe(self.choice(CATEGORIES), chance=0.8))
+                (
+                    category,
+                    tier,
+                    self.choice(["Lamps", "N" * 100]),
+                    "/c/",
+                    None if tier == "main" else self.maybe(self.choice(CATEGORIES), chance=0.8),
+                )
                 for tier in ("main", "middle", "granular", "seasonal")
                 for category in self.sample(CATEGORIES, 10)
             ],
             products=[
-                (item, "Lamp", item_url(item), self.time(), self.choice(CATEGORIES), self.maybe(self.choice(TEXTS)), self.choice(brands))
+                (
+                    item,
+                    "Lamp",
+                    item_url(item),
+                    self.time(),
+                    self.choice(CATEGORIES),
+                    self.maybe(self.choice(TEXTS)),
+                    self.choice(brands),
+                )
                 + (self.choice([None, 4.5, NAN]), self.choice([None, 0, 30]), None)
                 for item in ITEMS[:15]
             ],
@@ -213,18 +360,34 @@ class Maker(random.Random):
                 for n in self.sample(range(500), 500)
             ],
             reviews=[
-                (n - 5, self.choice(reviewed), self.maybe(self.randint(0, 30), 0), self.choice([None, " ", "Sam", " SAM　", f"u{n}"]))
-                + (self.maybe("Fine"), self.choice([None, 0, 1, 2, 3, 4, 5, 6]), None, self.maybe(self.choice(TEXTS)), self.maybe(self.time()))
+                (
+                    n - 5,
+                    self.choice(reviewed),
+                    self.maybe(self.randint(0, 30), 0),
+                    self.choice([None, " ", "Sam", " SAM　", f"u{n}"]),
+                )
+                + (
+                    self.maybe("Fine"),
+                    self.choice([None, 0, 1, 2, 3, 4, 5, 6]),
+                    None,
+                    self.maybe(self.choice(TEXTS)),
+                    self.maybe(self.time()),
+                )
                 for n in self.sample(range(300), 300)
             ],
-            review_languages=[(n, self.randint(-5, 320), self.choice([None, "English", "French", "it's"]), self.maybe(90)) for n in range(260)],
+            review_languages=[
+                (n, self.randint(-5, 320), self.choice([None, "English", "French", "it's"]), self.maybe(90))
+                for n in range(260)
+            ],
         )
 
 
 def write_shop(folder, tables, like):
-    """Write rows, as tuples or as dicts of some columns, with the schemas of the dataset ``like``. Other tables are empty."""
+    """Write rows, as tuples or as dicts of some columns, with the schemas of the dataset ``like``."""
     for name in TABLES:
         schema = pq.read_schema(f"{like}/{name}.parquet").remove_metadata()
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        rows = [
+            row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), Path(folder) / f"{name}.parquet")
     return str(folder)

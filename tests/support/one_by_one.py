@@ -46,7 +46,9 @@ def joined_digits(text, at_most=float("inf")):
 
 
 def moment(text):
-    found = re.fullmatch(r"([a-z]{3}) (\d\d?),(\d{4})(?: (\d\d?):(\d\d?):(\d\d?))?", (text or "").strip(), re.ASCII | re.IGNORECASE)
+    found = re.fullmatch(
+        r"([a-z]{3}) (\d\d?),(\d{4})(?: (\d\d?):(\d\d?):(\d\d?))?", (text or "").strip(), re.ASCII | re.IGNORECASE
+    )
     try:
         month = "jan feb mar apr may jun jul aug sep oct nov dec".split().index(found[1].lower()) + 1
         return datetime(int(found[3]), month, int(found[2]), *(int(part or 0) for part in found.groups()[3:]))
@@ -88,7 +90,9 @@ class Page(SimpleNamespace):
         self.crumbs = []
         for link in self.tree.all("a", "cGoodsCrumb_itemLink", itemprop="item")[:3]:
             span, href = link.one("span"), link.get("href")
-            self.crumbs.append((id_in(href), span.text.strip().replace("\\", ""), href) if span else (id_in(href), None, None))
+            self.crumbs.append(
+                (id_in(href), span.text.strip().replace("\\", ""), href) if span else (id_in(href), None, None)
+            )
         self.sound = bool(self.crumbs) and all(None not in crumb for crumb in self.crumbs)
         self.complete = self.sound and self.texts["name"] is not None
         text = (self.texts["price"] or "").replace("\n", "")
@@ -104,7 +108,9 @@ class Page(SimpleNamespace):
             name = item.one("strong", "goodsReviews_itemUserName").text
             user_id = None if name is None else number(item.get("data-review-id"), "[0-9]{1,18}")
             time_text = item.one("p", "goodsReviews_itemTime").text
-            self.reviews.append(SimpleNamespace(node=item, name=name, user_id=user_id, time_text=time_text, time=moment(time_text)))
+            self.reviews.append(
+                SimpleNamespace(node=item, name=name, user_id=user_id, time_text=time_text, time=moment(time_text))
+            )
 
 
 class Shop:
@@ -114,7 +120,9 @@ class Shop:
         def rows(name):
             return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 
-        self.pages = sorted(map(Page, {f.fetch_id: f for f in rows("shop_pages")}.values()), key=lambda page: page.order)
+        self.pages = sorted(
+            map(Page, {f.fetch_id: f for f in rows("shop_pages")}.values()), key=lambda page: page.order
+        )
         self.runs = {run.run_id: run for run in rows("crawl_runs")}
         self.codes = {row.symbol: row.currency_type for row in rows("currency_symbols")}
         self.products = {row.item_id: row for row in rows("products")}
@@ -209,12 +217,16 @@ class Shop:
         complete = (page for page in self.rooted("item") if page.complete and page.item_id)
         for item_id, pages in grouped(complete, lambda page: page.item_id).items():
             stored = self.products.get(item_id)
-            first = (stored.first_seen_at, stored.granular_cat_id) if stored else (pages[0].fetched_at, pages[0].crumbs[-1][0])
+            first = (stored.first_seen_at, stored.granular_cat_id) if stored else (
+                pages[0].fetched_at, pages[0].crumbs[-1][0]
+            )
             categories = {page.crumbs[-1][0] for page in pages} | {link.category_id for link in self.links[item_id]}
             yield item_id, not stored, *first, len(categories), self.priced(pages)
 
     def ingest_page_files(self):
-        latest = {(page.run_id, page.url, page.page_kind, page.page_no): page.fetch_id for page in self.pages if page.html}
+        latest = {
+            (page.run_id, page.url, page.page_kind, page.page_no): page.fetch_id for page in self.pages if page.html
+        }
         current = set(latest.values())
         for page in self.pages:
             other = None if page.root else next((kind for kind, root in page.roots.items() if root), None)
@@ -229,7 +241,11 @@ class Shop:
             if page.page_kind in ("item", "review"):
                 checks["no_item_id"] = page.item_id is None
             if page.page_kind == "item":
-                checks |= {"no_name": page.texts["name"] is None, "no_category": not page.crumbs, "bad_category": not page.sound}
+                checks |= {
+                    "no_name": page.texts["name"] is None,
+                    "no_category": not page.crumbs,
+                    "bad_category": not page.sound,
+                }
                 checks["bad_price"] = page.texts["price"] is not None and page.price is None
             for reason in [reason for reason, failed in checks.items() if failed][:1]:
                 yield page.fetch_id, page.url, page.page_kind, reason
@@ -269,13 +285,17 @@ class Shop:
         for page in self.rooted("item"):
             if page.texts["price"] is not None:
                 discount = joined_digits(page.texts["discount"])
-                yield page.fetch_id, page.price, page.symbol, self.codes.get(page.symbol), None if discount is None else float(discount)
+                yield page.fetch_id, page.price, page.symbol, self.codes.get(
+                    page.symbol
+                ), None if discount is None else float(discount)
 
     def extract_reviews(self):
         for page in self.rooted("review"):
             for review_no, review in enumerate(page.reviews, 1):
                 node = review.node
-                lines = [block.one(tag).text for block in node.all("dl", "goodsReviews_itemCont") for tag in ("dt", "dd")]
+                lines = [
+                    block.one(tag).text for block in node.all("dl", "goodsReviews_itemCont") for tag in ("dt", "dd")
+                ]
                 yield (
                     *(page.fetch_id, review_no, page.item_id, review.user_id),
                     None if review.user_id is None else review.name,
@@ -294,7 +314,9 @@ class Shop:
         links = ((id_in(a.get("href")), page.fetch_id) for page in self.pages for a in page.tree.all("a"))
         for entity, found in grouped(links, lambda link: link[0]).items():
             if entity:
-                kind, stored = ("product", self.products) if entity.startswith("pp_") else ("category", self.category_ids)
+                kind, stored = (
+                    ("product", self.products) if entity.startswith("pp_") else ("category", self.category_ids)
+                )
                 yield entity, kind, len(found), len(set(found)), entity in stored
 
     def field_fill_rates(self):
@@ -314,7 +336,8 @@ class Shop:
     def catalog_chain_ends(self):
         for page in self.run_pages("catalog"):
             *before, last = self.chain(page.run_id, page.url)
-            outcome = "end" if last.next_url is None else "loop" if self.page(page.run_id, "catalog", last.next_url) else "missing"
+            following = self.page(page.run_id, "catalog", last.next_url)
+            outcome = "end" if last.next_url is None else "loop" if following else "missing"
             yield page.run_id, page.url, len(before) + 1, last.url, outcome
 
     def walk_review_pages(self):
@@ -341,7 +364,9 @@ class Shop:
                 hops |= dict.fromkeys(level, max(hops.values(), default=-1) + 1)
                 here = [page for page in pages if page.url in level]
                 level = {url for page in here if page.page_kind == "home" for _, url in page.menu}
-                level |= {url for p in here if p.page_kind == "catalog" for url in (*p.entries, p.next_url, p.newest_url)}
+                level |= {
+                    url for p in here if p.page_kind == "catalog" for url in (*p.entries, p.next_url, p.newest_url)
+                }
                 level -= {None, *hops}
             yield from ((run_id, url, hops.get(url)) for url in {page.url for page in pages})
 
@@ -351,7 +376,11 @@ class Shop:
             if page.page_kind == "home":
                 targets = [(url, "catalog") for _, url in page.departments]
             elif page.page_kind == "catalog":
-                targets = [(page.next_url, "catalog"), (page.newest_url, "catalog"), *((url, "item") for url in page.entries)]
+                targets = [
+                    (page.next_url, "catalog"),
+                    (page.newest_url, "catalog"),
+                    *((url, "item") for url in page.entries),
+                ]
             else:
                 continue
             for target in targets:
@@ -362,7 +391,9 @@ class Shop:
                 yield *target, len({page.url for page in referrers}), referrers[-1].fetched_at, len(tried[target])
 
     def catalog_listing_changes(self):
-        for url, pages in grouped((page for page in self.run_pages("catalog") if page.entries), lambda page: page.url).items():
+        for url, pages in grouped(
+            (page for page in self.run_pages("catalog") if page.entries), lambda page: page.url
+        ).items():
             for before, now in zip(pages, pages[1:]):
                 old, new = set(before.entries), set(now.entries)
                 kept = sum(before.entries.index(entry) == now.entries.index(entry) for entry in old & new)

@@ -14,17 +14,22 @@ from tests.support.compare import assert_rows, run_duckdb
 def listing(numbers, next_url=None):
     entries = "".join(f"<li class=gbGoodsItem><a href=/pp_{n}.html></a></li>" for n in numbers)
     paging = f"<div class=cateMain_pages><a class=pageNext href={next_url}></a></div>" if next_url else ""
-    return f"<p class=js-SortItemBox><a class=js-orderItem href=/new>New</a></p><ul class=js_seachResultList>{entries}</ul>{paging}"
+    sorting = "<p class=js-SortItemBox><a class=js-orderItem href=/new>New</a></p>"
+    return f"{sorting}<ul class=js_seachResultList>{entries}</ul>{paging}"
 
 
 def product(n):
-    return f"""<link rel=canonical href=/pp_{n}.html><a class=cGoodsCrumb_itemLink itemprop=item href="/c_1/"><span>Lamps</span></a>
-        <div class=goodsIntro_infoWrap><h1 class=goodsIntro_title>Lamp {n}</h1><span class=goodsIntro_price>{n} zł</span>"""
+    return f"""<link rel=canonical href=/pp_{n}.html>
+        <a class=cGoodsCrumb_itemLink itemprop=item href="/c_1/"><span>Lamps</span></a>
+        <div class=goodsIntro_infoWrap><h1 class=goodsIntro_title>Lamp {n}</h1>
+        <span class=goodsIntro_price>{n} zł</span>"""
 
 
 def review(n, page_no):
-    return f"""<link rel=canonical href=/pp_{n}.html><div id=js-reviewWrap><li class=goodsReviews_item data-review-id={n}{page_no}>
-        <strong class=goodsReviews_itemUserName>Sam</strong><p class=goodsReviews_itemTime>May {9 - page_no},2024</p></li>
+    return f"""<link rel=canonical href=/pp_{n}.html>
+        <div id=js-reviewWrap><li class=goodsReviews_item data-review-id={n}{page_no}>
+        <strong class=goodsReviews_itemUserName>Sam</strong>
+        <p class=goodsReviews_itemTime>May {9 - page_no},2024</p></li>
         <div class=goodsReviews_pageWrap><div class=gbPaging><a data-goto=next>"""
 
 
@@ -38,7 +43,9 @@ def pages(build_shop):
         *((f"/pp_{n}.html", "item", None, product(n)) for n in (1, 2, 3)),
         *((f"/pp_{n}.html", "review", page_no, review(n, page_no)) for n in (1, 2, 3) for page_no in (0, 1)),
     ]
-    rows = [(n, n, url, kind, page_no, datetime(2024, 7, 1), html) for n, (url, kind, page_no, html) in enumerate(fetched)]
+    rows = [
+        (n, n, url, kind, page_no, datetime(2024, 7, 1), html) for n, (url, kind, page_no, html) in enumerate(fetched)
+    ]
     return f"{build_shop(shop_pages=rows)}/shop_pages.parquet"
 
 
@@ -61,7 +68,12 @@ def test_loading_pages_into_a_new_store(spark, pages, tmp_path, command, product
 
 
 def test_saved_html_files_are_loaded_as_whatever_they_show(spark, tmp_path):
-    saved = {"a.html": product(1) + "</div>" + review(1, 0), "deeper/b.HTM": product(2), "c.html": "<h1>503</h1>", "d.txt": product(3)}
+    saved = {
+        "a.html": product(1) + "</div>" + review(1, 0),
+        "deeper/b.HTM": product(2),
+        "c.html": "<h1>503</h1>",
+        "d.txt": product(3),
+    }
     (tmp_path / "saved/deeper").mkdir(parents=True)
     for name, html in saved.items():
         (tmp_path / "saved" / name).write_bytes(b"<!-- not UTF-8: \xff -->" + html.encode())
@@ -87,6 +99,11 @@ def test_import_load_and_tag(spark, data_root, tmp_path):
     assert store.added_by(REVIEW_LANGUAGES, "tags").count() == 25
 
 
+def test_tagging_refuses_to_use_up_reviews_without_anything_to_learn_from(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no tagged reviews"):
+        main(["tag-languages", "--store", str(tmp_path), "--load-id", "a"])
+
+
 def test_listing_and_running_queries(spark, sample_shop, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

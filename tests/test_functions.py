@@ -43,9 +43,19 @@ def test_price_text(check):
 
 
 def test_ids_in_urls(check):
-    cases = {"/basic_phones/pp_3.html": "pp_3", "pp_12/": "pp_12", "/lamps-c_7/2.html": "c_7", "/pp_3": None, "/PP_3/": None, None: None}
+    cases = {
+        "/basic_phones/pp_3.html": "pp_3",
+        "pp_12/": "pp_12",
+        "/lamps-c_7/2.html": "c_7",
+        "/pp_3": None,
+        "/PP_3/": None,
+        None: None,
+    }
     check(shop.entity_id, cases)
-    check(shop.file_stem, {"/a/pp_3.html": "pp_3", "/a/b.html?v=1.5": "b.html?v=1", "x.y": "x", "/a.b/c": None, "/.html": None})
+    check(
+        shop.file_stem,
+        {"/a/pp_3.html": "pp_3", "/a/b.html?v=1.5": "b.html?v=1", "x.y": "x", "/a.b/c": None, "/.html": None},
+    )
 
 
 def test_review_times(check):
@@ -55,7 +65,17 @@ def test_review_times(check):
         "mar 10,2024 02:30:00": datetime(2024, 3, 10, 2, 30),
         "Feb 29,2024": datetime(2024, 2, 29),
     }
-    unreadable = ["Feb 29,2023", "Nov 5, 2018", "November 5,2018", "Nov 5,18", "Nov 5,2018 9:08", "Nov 5,2018 23:59:60", "2018-11-05", "", None]
+    unreadable = [
+        "Feb 29,2023",
+        "Nov 5, 2018",
+        "November 5,2018",
+        "Nov 5,18",
+        "Nov 5,2018 9:08",
+        "Nov 5,2018 23:59:60",
+        "2018-11-05",
+        "",
+        None,
+    ]
     check(shop.review_time, readable | dict.fromkeys(unreadable))
 
 
@@ -68,7 +88,10 @@ def test_numbers(check):
 
 
 def test_cleaning(check):
-    check(text.trimmed, {"\N{IDEOGRAPHIC SPACE}\t a b\xa0\r\n": "a b", " ": "", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a"})
+    check(
+        text.trimmed,
+        {"\N{IDEOGRAPHIC SPACE}\t a b\xa0\r\n": "a b", " ": "", "\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a"},
+    )
     check(text.has_letter, {"é": True, "日": True, "12 !🙂": False, None: False})
     check(lambda value: text.head(value, 2), {"🙂🙂🙂": "🙂🙂", "a": "a"})
     check(trigrams, {"a🙂\nb": ["a🙂\n", "🙂\nb"], "aaaa": ["aaa", "aaa"], "ab": [], None: None})

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from productlake.operators.keyed import lookup, with_serial
-from productlake.operators.ordered import OrderedGroups, next_row, nth_lowest, previous_row, running_max, running_min, running_sum
+from productlake.operators.ordered import (
+    OrderedGroups,
+    next_row,
+    nth_lowest,
+    previous_row,
+    running_max,
+    running_min,
+    running_sum,
+)
 from productlake.operators.traversal import chain_ends, link_distances
 from productlake.plans import all_queries
 from productlake.session import TASK_ROWS_SETTING
@@ -27,7 +35,15 @@ def plan_of(frame):
 @pytest.mark.parametrize("task_rows", [40, 100_000])
 def test_running_aggregates_equal_those_over_whole_groups(spark, task_rows):
     chance = random.Random(3)
-    rows = [(chance.choice(["hot", "hot", None, f"k{n % 50}"]), chance.choice([None, 1, 1, 2, n]), n, chance.choice([None, n % 17])) for n in range(900)]
+    rows = [
+        (
+            chance.choice(["hot", "hot", None, f"k{n % 50}"]),
+            chance.choice([None, 1, 1, 2, n]),
+            n,
+            chance.choice([None, n % 17]),
+        )
+        for n in range(900)
+    ]
     frame = spark.createDataFrame(rows, "key string, time int, id int, value int")
     with settings(spark, {TASK_ROWS_SETTING: task_rows}):
         result = OrderedGroups(frame, ["key"], ["time", "id"]).running(
@@ -42,7 +58,9 @@ def test_running_aggregates_equal_those_over_whole_groups(spark, task_rows):
             before, after = group[:place], group[place + 1 :]
             high = max((r[3] for r in before if r[3] is not None), default=None)
             low = min((r[3] for r in after if r[3] is not None), default=None)
-            yield *row, place, high, before[-1][1:3] if before else None, sum(r[2] for r in after), low, after[0][1:3] if after else None
+            yield *row, place, high, before[-1][1:3] if before else None, sum(
+                r[2] for r in after
+            ), low, after[0][1:3] if after else None
 
     assert_rows(result, [row for key in {row[0] for row in rows} for row in expected(key)])
 
@@ -63,7 +81,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregations(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": 64,
     }
-    rows = spark.range(0, 300_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value")
+    rows = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value"
+    )
     table = spark.range(2500).groupBy(F.expr("id AS key")).count()
     with settings(spark, NO_BROADCAST | small_thresholds):
         totals = lookup(rows, table, ["key"], how).groupBy("key").agg(F.expr("sum(hash(*))"), F.count("*"))
@@ -81,7 +101,10 @@ def test_the_nth_lowest_id_is_exact_over_the_whole_range(spark, rank):
 
 
 def test_serial_ids_are_unique_and_do_not_depend_on_partitioning(spark):
-    numbered = [dict(rows_of(with_serial(spark.range(0, 60_000, numPartitions=n), "serial", ["id"], F.lit(500)))) for n in (1, 7)]
+    numbered = [
+        dict(rows_of(with_serial(spark.range(0, 60_000, numPartitions=n), "serial", ["id"], F.lit(500))))
+        for n in (1, 7)
+    ]
     assert numbered[0] == numbered[1]
     assert len(set(numbered[0].values())) == 60_000
     assert min(numbered[0].values()) > 500
@@ -92,16 +115,22 @@ def test_long_chains_are_followed_to_the_end(spark, task_rows):
     """Run 1 has 300 pages that close a loop at page 200; run 2 is one page that links to itself."""
     links = [(1, f"p{n}", f"p{n + 1 if n < 299 else 200}") for n in range(300)] + [(2, "p0", "p0")]
     pages = spark.createDataFrame(links, "run_id bigint, url string, next_url string")
-    seeds = spark.createDataFrame([(1, "p0"), (1, "p250"), (1, "absent"), (2, "p0"), (3, "p0")], "run_id bigint, seed string")
+    seeds = spark.createDataFrame(
+        [(1, "p0"), (1, "p250"), (1, "absent"), (2, "p0"), (3, "p0")], "run_id bigint, seed string"
+    )
     with settings(spark, {TASK_ROWS_SETTING: task_rows}):
         distances, ends = link_distances(pages, seeds), chain_ends(pages)
     around = [(1, "p250", f"p{n}", (n - 250) % 100) for n in range(200, 300)]
     assert_rows(distances, [(1, "p0", f"p{n}", n) for n in range(300)] + around + [(2, "p0", "p0", 0)])
     on_loop = [(1, f"p{n}", 100, f"p{n - 1}", "loop") for n in range(201, 300)]
-    assert_rows(ends, [(1, f"p{n}", 300 - n, "p299", "loop") for n in range(201)] + on_loop + [(2, "p0", 1, "p0", "loop")])
+    assert_rows(
+        ends, [(1, f"p{n}", 300 - n, "p299", "loop") for n in range(201)] + on_loop + [(2, "p0", 1, "p0", "loop")]
+    )
 
 
-@pytest.mark.parametrize("name", ["extract_products", "extract_prices", "extract_reviews", "crawl_run_report", "walk_review_pages"])
+@pytest.mark.parametrize(
+    "name", ["extract_products", "extract_prices", "extract_reviews", "crawl_run_report", "walk_review_pages"]
+)
 def test_pages_are_parsed_once_and_without_a_shuffle_if_the_scan_is_wide(spark, sample_shop, name):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1024}):
         plan = plan_of(all_queries()[name](spark, sample_shop))
@@ -114,7 +143,9 @@ def test_the_newest_products_are_cut_down_before_the_shuffle(spark, sample_shop)
     assert re.search(r"Exchange hashpartitioning\(category_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["pending_reviews", "price_at_review_time", "verify_discounts", "category_overlap", "approx_hot_products"])
+@pytest.mark.parametrize(
+    "name", ["pending_reviews", "price_at_review_time", "verify_discounts", "category_overlap", "approx_hot_products"]
+)
 def test_no_plan_needs_a_broadcast_or_a_cross_join(spark, sample_shop, name):
     with settings(spark, NO_BROADCAST):
         assert not re.search("Broadcast|CartesianProduct", plan_of(all_queries()[name](spark, sample_shop)))

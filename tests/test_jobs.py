@@ -53,7 +53,9 @@ def test_running_again_changes_nothing(spark, messy_shop, tmp_path, name):
     assert contents(tmp_path) == written
 
 
-@pytest.mark.parametrize("table", [tables.GRANULAR_CATEGORIES, tables.PRODUCTS, tables.PRICES, tables.REVIEWS], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table", [tables.GRANULAR_CATEGORIES, tables.PRODUCTS, tables.PRICES, tables.REVIEWS], ids=lambda t: t.name
+)
 def test_a_load_that_crashes_in_mid_write_is_completed_by_its_retry(spark, messy_shop, tmp_path, loaded, crash, table):
     with crash(table):
         loads.load_scraped_records(spark, messy_shop, str(tmp_path))
@@ -99,7 +101,10 @@ def test_a_restart_skips_finished_months_and_completes_the_broken_one(data, stor
             break
     assert rows_of(store.read(FINISHED_MONTHS).select("load_id")) == [("month-2024-02-01",)]
     assert store.added_by(tables.PRICES, "month-2024-03-01").isEmpty()
-    resumed = [(progress.month.month, progress.finished) for progress in load_month_by_month(store, records, data.currency_symbols)]
+    resumed = [
+        (progress.month.month, progress.finished)
+        for progress in load_month_by_month(store, records, data.currency_symbols)
+    ]
     assert resumed == [(3, False), (3, True)]
     assert not store.added_by(tables.PRICES, "month-2024-03-01").isEmpty()
     assert list(load_month_by_month(store, records, data.currency_symbols)) == []
@@ -109,12 +114,17 @@ def test_a_catalog_run_stores_only_what_lies_within_its_limits(spark, sample_sho
     loads.scrape_catalog_load(spark, sample_shop, str(tmp_path))
     shop, store = one_by_one.shop(sample_shop), Store(spark, tmp_path)
     runs = [run for run in shop.runs.values() if run.run_kind == "catalog"]
-    visits = {item.fetch_id: (run, item) for run in runs for _, (_, item) in shop.taken_from(run, run.start_url)}.values()
+    visits = {
+        item.fetch_id: (run, item) for run in runs for _, (_, item) in shop.taken_from(run, run.start_url)
+    }.values()
     new = {item.item_id for _, item in visits if item.complete} - shop.products.keys()
     kept = [(run, item) for run, item in visits if item.item_id in new or item.item_id in shop.products]
     reviews = {(item.item_id, review.user_id) for run, item in kept for review in shop.fresh_reviews_read(run, item)}
     assert_rows(store.read(tables.PRODUCTS).select("item_id"), [(item_id,) for item_id in new])
-    assert_rows(store.read(tables.PRICES).select("source_id", "price"), [(i.fetch_id, i.price) for _, i in kept if shop.priced([i])])
+    assert_rows(
+        store.read(tables.PRICES).select("source_id", "price"),
+        [(i.fetch_id, i.price) for _, i in kept if shop.priced([i])],
+    )
     assert_rows(store.read(tables.REVIEWS).select("item_id", "user_id"), [pair for pair in reviews if None not in pair])
     quarantined = set(rows_of(store.read(tables.QUARANTINED_PAGES).select("fetch_id", "url", "page_kind", "reason")))
     assert quarantined and quarantined <= set(shop.quarantine_pages())
@@ -136,19 +146,26 @@ def test_each_fetch_lands_whole_in_exactly_one_place(data, store, job, passed, f
 
 
 def test_violating_records_are_kept_whole_and_counted(data, store):
-    found = upkeep.check_records(store, data.scraped_products, data.scraped_reviews, data.currency_symbols, "a").collect()
+    found = (
+        upkeep.check_records(store, data.scraped_products, data.scraped_reviews, data.currency_symbols, "a")
+        .collect()
+    )
     records = {row.record_id: row.asDict() for row in data.scraped_reviews.collect()}
     for row in found:
         if row.feed == "scraped_reviews":
             kept = json.loads(row.record)
-            kept |= {name: datetime.fromisoformat(kept[name]) for name in kept.keys() & {"scraped_at", "post_timestamp"}}
+            kept |= {
+                name: datetime.fromisoformat(kept[name]) for name in kept.keys() & {"scraped_at", "post_timestamp"}
+            }
             assert kept == {name: value for name, value in records[int(row.record_key)].items() if value is not None}
     counts = Counter((row.feed, row.reason) for row in found)
     assert_rows(store.read(upkeep.VIOLATION_COUNTS), [(*key, count, "a") for key, count in counts.items()])
 
 
 def test_a_later_refresh_writes_only_what_is_newer(spark, data, store):
-    for load_id, condition in (("late", "month(scraped_at) > 2"), ("early", "month(scraped_at) <= 2"), ("again", "true")):
+    for load_id, condition in (
+        ("late", "month(scraped_at) > 2"), ("early", "month(scraped_at) <= 2"), ("again", "true")
+    ):
         upkeep.refresh(store, data.scraped_products.where(condition), load_id)
     _, expected = run_duckdb(data.folder, duckdb_sql("refresh_products"))
     assert_rows(upkeep.current_products(store), expected)
@@ -172,9 +189,13 @@ def test_compaction_orphans_no_tag_and_compacting_again_changes_nothing(spark, d
 
 def test_review_keys_depend_on_the_pair_alone(data):
     keys = rows_of(stable_keys(data.scraped_reviews, data.reviews))
-    stored = {row[1:]: row[0] for row in sorted(rows_of(data.reviews.select("review_id", "item_id", "user_id")), reverse=True)}
+    stored = {
+        row[1:]: row[0] for row in sorted(rows_of(data.reviews.select("review_id", "item_id", "user_id")), reverse=True)
+    }
     assert {row[:2] for row in keys} == set(rows_of(data.scraped_reviews.select("item_id", "user_id").dropna()))
-    assert all(stored_id == stored.get((item, user)) and stored_id in (None, key) for item, user, stored_id, key in keys)
+    assert all(
+        stored_id == stored.get((item, user)) and stored_id in (None, key) for item, user, stored_id, key in keys
+    )
     assert len({key for *_, key in keys}) == len(keys)
     assert set(rows_of(stable_keys(data.scraped_reviews.where("page_no = 1").repartition(3), data.reviews))) < set(keys)
 

@@ -49,9 +49,36 @@ def test_conditions_on_ids_and_attributes():
 
 
 PIECES = [
-    *("<div>", "<div class=box>", "<DIV CLASS='x box'>", "</div>", "</DIV >", "<li class='row'>", "<li>", "</li>", "<li class=row />"),
-    *('<a href="/a?b&amp;c" title="<li class=row>">', "<a href=/x/>", "</a>", "<br>", "</br>", "<img src='x'/>", "<!DOCTYPE html>"),
-    *("<!-- <li class=row> -->", "<script>'</div><li class=row>'</script>", "text", " \n", "&lt;", "é", "a > b", "1 < 2"),
+    *(
+        "<div>",
+        "<div class=box>",
+        "<DIV CLASS='x box'>",
+        "</div>",
+        "</DIV >",
+        "<li class='row'>",
+        "<li>",
+        "</li>",
+        "<li class=row />",
+    ),
+    *(
+        '<a href="/a?b&amp;c" title="<li class=row>">',
+        "<a href=/x/>",
+        "</a>",
+        "<br>",
+        "</br>",
+        "<img src='x'/>",
+        "<!DOCTYPE html>",
+    ),
+    *(
+        "<!-- <li class=row> -->",
+        "<script>'</div><li class=row>'</script>",
+        "text",
+        " \n",
+        "&lt;",
+        "é",
+        "a > b",
+        "1 < 2",
+    ),
 ]
 
 
@@ -59,7 +86,10 @@ PIECES = [
 @given(st.lists(st.sampled_from(PIECES), min_size=1, max_size=30).map("".join))
 def test_tag_soup_is_read_like_a_document_tree(html):
     rows = each("li.row", record(text=TEXT, link=first("a", attribute("href"))))
-    expected = [[(row.text, row.one("a").get("href")) for row in box.all("li", "row")] for box in dom.parse(html).all("div", "box")]
+    expected = [
+        [(row.text, row.one("a").get("href")) for row in box.all("li", "row")]
+        for box in dom.parse(html).all("div", "box")
+    ]
     assert read(html, each("div.box", rows)) == expected
 
 
@@ -71,7 +101,9 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 def test_fields_become_typed_columns(spark):
-    pages = spark.createDataFrame([(1, "<ul><li>a</li><li>b"), (2, "no list"), (3, ""), (4, None)], "id int, html string")
+    pages = spark.createDataFrame(
+        [(1, "<ul><li>a</li><li>b"), (2, "no list"), (3, ""), (4, None)], "id int, html string"
+    )
     found = pages.select("id", extract("html", record(rows=first("ul", each("li")))).alias("page"))
     assert dict(found.dtypes)["page"] == "struct<rows:array<string>>"
     assert_rows(found, [(1, (["a", "b"],)), (2, (None,)), (3, None), (4, None)])

@@ -1,5 +1,7 @@
 """Every query with an exact result, against plain SQL or a page-by-page version in Python."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from productlake.plans import SQL_FOLDER, all_queries, duckdb_sql
@@ -28,10 +30,35 @@ def check(spark, name, folder):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
-@pytest.mark.parametrize("shop", ["messy_shop", "sample_shop"])
-def test_result(spark, request, shop, name):
-    check(spark, name, request.getfixturevalue(shop))
+def check_empty(spark, name, folder):
+    rows = QUERIES[name](spark, folder).collect()
+    assert len(rows) == {"load_scraped_records": 7, "create_and_import_store": 8}.get(name, 0)
+    assert all(row[1:] == (0, 0) for row in rows)
+
+
+class TestEveryQuery:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, request):
+        """The selected cases, a few running at once: on small data a query mostly waits for its planning."""
+        cases = [item.callspec.params for item in request.session.items if item.cls is cls]
+        folders = {shop: request.getfixturevalue(shop) for shop in {case["shop"] for case in cases}}
+        pool = ThreadPoolExecutor(4)
+        yield {
+            (shop, name): pool.submit(check_empty if shop == "empty_shop" else check, spark, name, folders[shop])
+            for shop, name in ((case["shop"], case["name"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
+    @pytest.mark.parametrize("shop", ["messy_shop", "sample_shop"])
+    def test_result(self, checks, shop, name):
+        checks[shop, name].result()
+
+    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("shop", ["empty_shop"])
+    def test_empty_tables_give_no_rows_or_only_zero_counts(self, checks, shop, name):
+        checks[shop, name].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING_LARGE_GROUPS)
@@ -40,15 +67,12 @@ def test_result_when_groups_are_too_large_for_a_task(spark, messy_shop, name):
         check(spark, name, messy_shop)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_or_only_zero_counts(spark, empty_shop, name):
-    rows = QUERIES[name](spark, empty_shop).collect()
-    assert len(rows) == {"load_scraped_records": 7, "create_and_import_store": 8}.get(name, 0)
-    assert all(row[1:] == (0, 0) for row in rows)
-
-
 def test_overlap_of_a_product_in_very_many_categories(spark, build_shop):
-    links = [(item_id, f"c_{n}") for item_id, count in (("pp_1", 150), ("pp_2", 65), ("pp_3", 65), ("pp_4", 1)) for n in range(count)]
+    links = [
+        (item_id, f"c_{n}")
+        for item_id, count in (("pp_1", 150), ("pp_2", 65), ("pp_3", 65), ("pp_4", 1))
+        for n in range(count)
+    ]
     check(spark, "category_overlap", build_shop(product_categories=links))
 
 

@@ -30,7 +30,9 @@ def test_the_first_write_wins_and_earlier_reads_stay_fixed(spark, tmp_path):
 def test_task_output_left_by_a_killed_write_is_never_committed(spark, tmp_path):
     rows = categories(spark, ("c_1", "once"))
     Store(spark, tmp_path / "killed").insert(MAIN_CATEGORIES, rows, "a")
-    shutil.copytree(tmp_path / "killed/main_categories", tmp_path / "store/main_categories/_temporary/0/task_1_0001_m_000000")
+    shutil.copytree(
+        tmp_path / "killed/main_categories", tmp_path / "store/main_categories/_temporary/0/task_1_0001_m_000000"
+    )
     store = Store(spark, tmp_path / "store")
     store.insert(MAIN_CATEGORIES, rows, "a")
     assert store.read(MAIN_CATEGORIES).count() == 1
@@ -42,9 +44,13 @@ def test_tables_are_found_by_name_with_their_declared_columns(spark, tmp_path):
     assert {table.name for table in spark.catalog.listTables("named_store")} == {table.name for table in STORE_TABLES}
     assert spark.table("named_store.prices").dtypes == store.read(PRICES).dtypes
     assert spark.table("named_store.prices").isEmpty()
-    price = spark.createDataFrame([("pp_1", 2.5, datetime(2024, 7, 31, 23))], "item_id string, price double, scrape_timestamp timestamp_ntz")
+    price = spark.createDataFrame(
+        [("pp_1", 2.5, datetime(2024, 7, 31, 23))], "item_id string, price double, scrape_timestamp timestamp_ntz"
+    )
     store.insert_numbered(PRICES, price, "a", identity=["item_id"])
     assert_rows(spark.sql("SELECT price, scrape_month FROM named_store.prices"), [(2.5, date(2024, 7, 1))])
+    with pytest.raises(ValueError, match="belongs to another folder"):
+        Store(spark, tmp_path / "elsewhere", namespace="named_store").create(PRICES)
 
 
 def test_a_missing_column_is_named(spark, sample_shop, tmp_path):

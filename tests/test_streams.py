@@ -31,7 +31,10 @@ def store(data, tmp_path):
 def shuffled(tmp_path_factory):
     """Replays a feed in its random file order, which sends the copies of a row to different batches."""
     return lambda feed, deliveries: Replay(
-        feed.selectExpr("*", "monotonically_increasing_id() AS arrival"), "arrival", tmp_path_factory.mktemp("replay"), deliveries
+        feed.selectExpr("*", "monotonically_increasing_id() AS arrival"),
+        "arrival",
+        tmp_path_factory.mktemp("replay"),
+        deliveries,
     )
 
 
@@ -60,14 +63,20 @@ def test_page_load(data, store, shuffled, crash):
 
 
 def test_crawl_health(data, store, shuffled, crash):
-    play_with_crash(crash(pages.HEALTH, "crawl_health-1"), lambda rows: pages.start_crawl_health(rows, store), shuffled(data.shop_pages, 4))
+    play_with_crash(
+        crash(pages.HEALTH, "crawl_health-1"),
+        lambda rows: pages.start_crawl_health(rows, store),
+        shuffled(data.shop_pages, 4),
+    )
     assert_rows(pages.crawl_health(store), stated(data, "stream_crawl_health"))
 
 
 def test_a_job_can_keep_running_while_files_arrive(spark, data, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = pages.start_crawl_health(feeds.read_stream(spark, str(inbox), feeds.SHOP_PAGES), store, every="100 milliseconds")
+    job = pages.start_crawl_health(
+        feeds.read_stream(spark, str(inbox), feeds.SHOP_PAGES), store, every="100 milliseconds"
+    )
     try:
         for part in ("run_id < 9", "run_id > 5"):
             data.shop_pages.where(part).write.parquet(str(inbox), mode="append")
@@ -91,7 +100,9 @@ def test_price_changes_ignore_a_second_delivery_of_everything(data, store, tmp_p
     def start(records):
         return prices.start_price_changes(records, store, data.currency_symbols)
 
-    twice = data.scraped_products.selectExpr("*", f"explode(array({seconds_of('scraped_at')}, 10000000000 + scrape_id)) AS arrival")
+    twice = data.scraped_products.selectExpr(
+        "*", f"explode(array({seconds_of('scraped_at')}, 10000000000 + scrape_id)) AS arrival"
+    )
     play_with_crash(crash(table, "price_changes-1"), start, Replay(twice, "arrival", tmp_path / "replay", 4))
     assert_rows(store.read(prices.PRICE_CHANGES).drop("load_id"), stated(data, "stream_price_changes"))
 
@@ -102,7 +113,11 @@ def test_new_reviews(data, store, tmp_path, crash, table):
     play_with_crash(crash(table, "new_reviews-1"), lambda records: reviews.start_new_reviews(records, store), replay)
     added = store.written(REVIEWS).select("item_id", "user_id", "source_id", "scraped_at", "post_timestamp")
     assert_rows(added, stated(data, "stream_new_reviews"))
-    set_aside = [row[1:] for row in stated(data, "quarantine_records") if row[0] == "scraped_reviews" and row[2] != "unknown_item"]
+    set_aside = [
+        row[1:]
+        for row in stated(data, "quarantine_records")
+        if row[0] == "scraped_reviews" and row[2] != "unknown_item"
+    ]
     assert_rows(store.read(QUARANTINED_RECORDS).selectExpr("bigint(record_key)", "reason"), set_aside)
 
 
@@ -111,7 +126,10 @@ def test_attaching_reviews(data, store, shuffled, crash, table):
     replays = shuffled(data.scraped_reviews, 2), shuffled(data.scraped_products, 4)
     play_with_crash(crash(table, "attach_reviews-1"), lambda *both: reviews.start_attaching(*both, store), *replays)
     expected = stated(data, "stream_attach_reviews")
-    assert_rows(store.read(reviews.ATTACHED_REVIEWS).select("record_id", "scrape_id", "user_id", "item_id", "item_name"), expected)
+    assert_rows(
+        store.read(reviews.ATTACHED_REVIEWS).select("record_id", "scrape_id", "user_id", "item_id", "item_name"),
+        expected,
+    )
     left_over = set(rows_of(data.scraped_reviews.select("record_id"))) - {row[:1] for row in expected}
     assert_rows(reviews.report_unattached(store, "end").select("record_id"), left_over)
 
