@@ -140,6 +140,11 @@ def load_replies(spark: SparkSession, options: Options) -> DataFrame:
     return store.added_by(REVIEW_LANGUAGES, options.load_id).groupBy("detected_language").count()
 
 
+def readmit_reviews(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the quarantined reviews whose product has been stored since."""
+    return upkeep.readmit_reviews(_store(spark, options), options.load_id)
+
+
 def compact_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Write the review and language tables to another folder, with one row per site review."""
     store = _store(spark, options)
@@ -165,6 +170,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch",
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --whole-texts --output",
     load_replies: f"{_STORE} --load-id --replies --output",
+    readmit_reviews: f"{_STORE} --load-id --output",
     compact_reviews: f"{_STORE} --target --output",
     query: "name --data --output",
 }

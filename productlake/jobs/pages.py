@@ -124,7 +124,7 @@ def ingest_report(store: Store) -> DataFrame:
 
 def screen(store: Store, fetches: DataFrame, load_id: str) -> None:
     """File each fetch once: in quarantine with the first reason why it cannot be loaded, or else as loadable."""
-    judged = parse_pages(fetches).selectExpr(*FETCH_COLUMNS, "fault AS reason")
+    judged = parse_pages(fetches, review_texts=False).selectExpr(*FETCH_COLUMNS, "fault AS reason")
     _divide(store, judged, "reason IS NULL", LOADABLE_PAGES, QUARANTINED_PAGES, load_id)
 
 

@@ -81,11 +81,11 @@ def scrape_item(
 
 
 def _one_run(fetches: DataFrame, run_kind: str, start_url: str, **options) -> tuple[DataFrame, DataFrame]:
+    """A table of one run with these options, and the fetches as that run's."""
     values = dict(run_id=0, run_kind=run_kind, start_url=start_url, **options)
     columns = {name: F.lit(values.get(name)).cast(sql_type) for name, sql_type in CRAWL_RUNS.items()}
-    return fetches.sparkSession.range(1).withColumns(columns).drop("id"), fetches.withColumn(
-        "run_id", columns["run_id"]
-    )
+    run = fetches.sparkSession.range(1, numPartitions=1).withColumns(columns).drop("id")
+    return run, fetches.withColumn("run_id", columns["run_id"])
 
 
 def load_catalog_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: DataFrame, load_id: str) -> DataFrame:
@@ -93,7 +93,8 @@ def load_catalog_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols
 
     Runs do not affect each other: all are judged against the store as it was before this load.
     """
-    load, scratch, runs = page_load(store, load_id), Scratch(store.spark), crawl.with_default_options(runs)
+    load, scratch = page_load(store, load_id), Scratch(store.spark)
+    runs = crawl.with_default_options(runs)
     parsed = parse_pages(lookup(fetches, runs.select("run_id"), ["run_id"], "left_semi"))
     attempts = scratch.hold(latest_attempts(parsed, *_PRODUCT_COLUMNS, *_LISTING_COLUMNS))
     listed = scratch.hold(crawl.listed_products(runs, attempts.where("NOT is_empty"), scratch))
@@ -109,7 +110,8 @@ def load_item_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: D
 
     Runs do not affect each other: all are judged against the store as it was before this load.
     """
-    load, scratch, runs = page_load(store, load_id), Scratch(store.spark), crawl.with_default_options(runs)
+    load, scratch = page_load(store, load_id), Scratch(store.spark)
+    runs = crawl.with_default_options(runs)
     at_start = lookup(fetches, runs.selectExpr("run_id", "start_url AS url"), PAGE, "left_semi")
     attempts = scratch.hold(latest_attempts(parse_pages(at_start, "item", "review"), *_PRODUCT_COLUMNS))
     visits = crawl.readable_products(attempts)

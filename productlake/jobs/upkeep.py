@@ -12,10 +12,18 @@ from productlake.operators.keyed import last_per_key, lookup, union_all, with_pr
 from productlake.operators.records import Screened
 from productlake.operators.reviews import survivors
 from productlake.session import in_parallel
-from productlake.sources.feeds import Dataset
+from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset
 from productlake.sources.files import materialize
 from productlake.sources.store import Store
-from productlake.sources.tables import PRODUCTS, QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS, STORE_TABLES, Table
+from productlake.sources.tables import (
+    PRODUCTS,
+    QUARANTINED_RECORDS,
+    REVIEW_LANGUAGES,
+    REVIEWS,
+    STORE_TABLES,
+    Table,
+    ddl,
+)
 
 VIOLATION_COUNTS = Table(
     "violation_counts", dict(feed="string", reason="string", records="bigint"), key=("load_id", "feed", "reason")
@@ -126,6 +134,18 @@ def recover_reviews(store: Store, review_records: DataFrame, load_id: str) -> Da
     )
 
 
+def readmit_reviews(store: Store, load_id: str) -> DataFrame:
+    """Load the quarantined reviews that only lacked their product, if it is stored by now, and return them.
+
+    Newer reviews may have moved the product's mark meanwhile, so they are compared by their site id instead.
+    """
+    orphans = store.read(QUARANTINED_RECORDS).where("reason = 'unknown_item'")
+    records = orphans.select(F.inline(F.array(F.from_json("record", ddl(SCRAPED_REVIEWS)))))
+    rows = shape.review_rows(shape.screen_reviews(records, store.read(PRODUCTS)).accepted())
+    store.insert_numbered(REVIEWS, rows, load_id, SITE_REVIEW)
+    return store.added_by(REVIEWS, load_id)
+
+
 def compact_reviews(reviews: DataFrame, tags: DataFrame, target: Store, load_id: str = "compaction") -> DataFrame:
     """Write one row per site review to ``target``, with the first tag of any copy pointing at it.
 

@@ -16,7 +16,7 @@ from productlake.sources import layout
 def run_report(fetches: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: the fetches made, those that failed, and the products and reviews found on the rest."""
     undated = F.array_size(F.filter("reviews.time_text", lambda text: F.isnull(review_time(text))))
-    pages = parse_pages(fetches).select(
+    pages = parse_pages(fetches, review_texts=False).select(
         "fetch_id",
         "run_id",
         "fetched_at",
@@ -65,9 +65,11 @@ def fill_rates(fetches: DataFrame) -> DataFrame:
 
 def review_time_formats(fetches: DataFrame) -> DataFrame:
     """Each time text shown on review pages, how often, and the moment it means; null if it is unreadable."""
-    pages = parse_pages(fetches, "review").selectExpr("fetch_id", "reviews.time_text AS texts").distinct()
     return (
-        pages.selectExpr("explode(texts) AS text")
+        parse_pages(fetches, "review", review_texts=False)
+        .selectExpr("fetch_id", "reviews.time_text AS texts")
+        .distinct()
+        .selectExpr("explode(texts) AS text")
         .where("text IS NOT NULL")
         .groupBy(trimmed("text").alias("time_text"))
         .agg(F.expr("count(*) AS occurrences"))

@@ -39,7 +39,7 @@ _FAULTS = {
 }
 
 
-def parse_pages(fetches: DataFrame, *kinds: str) -> DataFrame:
+def parse_pages(fetches: DataFrame, *kinds: str, review_texts: bool = True) -> DataFrame:
     """Parse the fetches of the given kinds, or all fetches if none is given; one row out for each row in.
 
     Every page gets ``is_empty``, ``has_root`` and ``fault``, the first reason why it cannot be loaded.
@@ -48,12 +48,13 @@ def parse_pages(fetches: DataFrame, *kinds: str) -> DataFrame:
     * home: ``menu_links`` (title, url)
     * catalog: ``entries``, ``next_url``, ``has_sort_box``, ``newest_url``
     * item: ``item_url``, ``item_id``, ``category_path`` (id, name, url), ``product`` (raw texts)
-    * review: ``item_url``, ``item_id``, ``reviews`` (raw texts), ``has_next``
+    * review: ``item_url``, ``item_id``, ``has_next``, ``reviews`` (raw texts; only the time without ``review_texts``)
     """
     if kinds:
         fetches = fetches.where(F.col("page_kind").isin(*kinds))
     kinds = kinds or PAGE_KINDS
-    markup = [extract(F.expr(f"IF(page_kind = '{k}', html, NULL)"), layout.BY_KIND[k]).alias(k) for k in kinds]
+    layouts = layout.BY_KIND if review_texts else layout.WITHOUT_REVIEW_TEXTS
+    markup = [extract(F.expr(f"IF(page_kind = '{kind}', html, NULL)"), layouts[kind]).alias(kind) for kind in kinds]
     columns = [F.expr(f"{IS_EMPTY} AS is_empty"), F.expr(f"{' OR '.join(_HAS_ROOT[k] for k in kinds)} AS has_root")]
     canonical_urls = [f"{kind}.canonical_url" for kind in kinds if kind in ("item", "review")]
     if canonical_urls:

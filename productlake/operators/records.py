@@ -1,5 +1,6 @@
 """Checking scraped records and shaping them into rows of the store's tables."""
 
+import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from productlake.sources.tables import PRODUCTS, REVIEWS, TIERS
 
 Rules = Mapping[str, str]
 
+MAX_INLINE_SYMBOLS = 500
+
 # The reasons for refusing a record, each with the condition under which it applies.
 PRODUCT_RULES = {
     "no_item_id": "item_id IS NULL",
@@ -61,8 +64,16 @@ class Screened(NamedTuple):
 
 
 def with_currency_code(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Add ``currency_type``, the code of exactly that ``currency_symbol``; null for an unknown symbol."""
-    return lookup(rows, symbols.selectExpr("symbol AS currency_symbol", "currency_type"), ["currency_symbol"])
+    """Add ``currency_type``, the code of exactly that ``currency_symbol``; null for an unknown symbol.
+
+    Most rows have the same symbol, so a symbol table of ordinary size becomes a constant instead of a join.
+    """
+    symbols = symbols.selectExpr("symbol AS currency_symbol", "currency_type")
+    known = symbols.take(MAX_INLINE_SYMBOLS + 1)
+    if len(known) > MAX_INLINE_SYMBOLS:
+        return lookup(rows, symbols, ["currency_symbol"])
+    codes = F.from_json(F.lit(json.dumps(dict(known))), "map<string,string>")
+    return rows.withColumn("currency_type", F.try_element_at(codes, "currency_symbol"))
 
 
 def _with_item_check(records: DataFrame, products: DataFrame) -> DataFrame:

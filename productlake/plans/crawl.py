@@ -28,7 +28,8 @@ def catalog_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many review pages each run could read of each product, and why paging stopped."""
     data = Dataset(spark, data_dir)
-    attempts = latest_attempts(parse_pages(data.fetches, "review"), "array_size(reviews) AS review_count", "has_next")
+    pages = parse_pages(data.fetches, "review", review_texts=False)
+    attempts = latest_attempts(pages, "array_size(reviews) AS review_count", "has_next")
     return crawl.review_paging(attempts, data.crawl_runs)
 
 

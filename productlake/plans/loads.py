@@ -134,6 +134,16 @@ def append_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.added_by(REVIEWS, load.load_id).drop("review_id", "source_id", "scraped_at", "load_id")
 
 
+def readmit_quarantined_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the review feed ahead of the product feed, then list the reviews rescued once their product is there."""
+    data, store, load = _record_load(spark, data_dir, out_dir)
+    screened = records.screen_reviews(data.scraped_reviews, data.products)
+    in_parallel(spark, lambda: load.add_reviews(screened), lambda: load.quarantine(reviews=screened))
+    load.add_parents(data.scraped_products)
+    rescued = upkeep.readmit_reviews(store, "readmission")
+    return rescued.selectExpr("item_id", "user_id", "source_id AS record_id", "review_text", "post_timestamp")
+
+
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check both record feeds before loading, quarantine the violating records, and list every violation."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,8 @@
 """The currency table to use when a job is given none."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.sources.feeds import CURRENCY_SYMBOLS
-from productlake.sources.tables import ddl
-
 # The shop's currency codes and the symbol it shows for each. HDK, NIS and TBH are its own, not ISO 4217.
 SYMBOL_OF_CURRENCY = {
     "AED": "د.إ",
@@ -55,4 +53,5 @@ SYMBOL_OF_CURRENCY = {
 
 def default_symbols(spark: SparkSession) -> DataFrame:
     """The shop's currencies as (symbol, currency_type)."""
-    return spark.createDataFrame([(symbol, code) for code, symbol in SYMBOL_OF_CURRENCY.items()], ddl(CURRENCY_SYMBOLS))
+    columns = {"symbol": list(SYMBOL_OF_CURRENCY.values()), "currency_type": list(SYMBOL_OF_CURRENCY)}
+    return spark.createDataFrame(pa.table(columns))

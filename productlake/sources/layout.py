@@ -1,6 +1,6 @@
 """Where the shop's pages keep each field. When the shop changes its markup, this is the file to edit."""
 
-from productlake.functions.markup import TEXT, attribute, each, exists, first, has_class, record
+from productlake.functions.markup import TEXT, Field, attribute, each, exists, first, has_class, record
 
 # The shop's own selectors, spelled as it spells them. A page of a kind must have one of that kind's roots.
 MENU = "ul.headerCate_itemBox"
@@ -45,27 +45,32 @@ ITEM = record(
     ),
 )
 
-REVIEW = record(
-    canonical_url=_CANONICAL_URL,
-    has_root=exists(REVIEW_BOX),
-    reviews=each(
-        "li.goodsReviews_item",
-        record(
-            id=attribute("data-review-id"),
-            user_name=first("strong.goodsReviews_itemUserName"),
-            title=first("strong.goodsReviews_itemTitleText"),
-            stars=first("i.rating_full", attribute("data-index")),
-            attributes=first("span.goodsReviews_itemAttrEach"),
-            blocks=each("dl.goodsReviews_itemCont", record(heading=first("dt"), body=first("dd"))),
-            time_text=first("p.goodsReviews_itemTime"),
-        ),
-    ),
-    next_button_off=first(
-        "div.goodsReviews_pageWrap", first("div.gbPaging", first("a[data-goto=next]", has_class("disabled")))
-    ),
+_TIME_TEXT = first("p.goodsReviews_itemTime")
+_ONE_REVIEW = record(
+    id=attribute("data-review-id"),
+    user_name=first("strong.goodsReviews_itemUserName"),
+    title=first("strong.goodsReviews_itemTitleText"),
+    stars=first("i.rating_full", attribute("data-index")),
+    attributes=first("span.goodsReviews_itemAttrEach"),
+    blocks=each("dl.goodsReviews_itemCont", record(heading=first("dt"), body=first("dd"))),
+    time_text=_TIME_TEXT,
 )
 
-BY_KIND = {"home": HOME, "catalog": CATALOG, "item": ITEM, "review": REVIEW}
+
+def _review_page(review: Field) -> Field:
+    next_button = first("a[data-goto=next]", has_class("disabled"))
+    return record(
+        canonical_url=_CANONICAL_URL,
+        has_root=exists(REVIEW_BOX),
+        reviews=each("li.goodsReviews_item", review),
+        next_button_off=first("div.goodsReviews_pageWrap", first("div.gbPaging", next_button)),
+    )
+
+
+BY_KIND = {"home": HOME, "catalog": CATALOG, "item": ITEM, "review": _review_page(_ONE_REVIEW)}
+
+# For jobs that only count reviews or look at their times.
+WITHOUT_REVIEW_TEXTS = {**BY_KIND, "review": _review_page(record(time_text=_TIME_TEXT))}
 
 ANY_ROOT = record(**{kind: exists(*selectors) for kind, selectors in ROOTS.items()})
 ALL_LINKS = each("a", _HREF)

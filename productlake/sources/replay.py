@@ -10,6 +10,7 @@ from productlake.sources import files
 from productlake.sources.feeds import read_stream
 
 DEFAULT_DELIVERIES = 3
+CUT_ACCURACY = 100
 
 
 def seconds_of(time_column: str) -> str:
@@ -35,7 +36,7 @@ class Replay:
 
     def _cut(self, feed: DataFrame, position: str, folder: str, deliveries: int) -> None:
         shares = ", ".join(str(n / deliveries) for n in range(1, deliveries + 1))
-        bounds = feed.selectExpr(f"percentile_approx({position}, array({shares}))").first()[0] or []
+        bounds = feed.selectExpr(f"percentile_approx({position}, array({shares}), {CUT_ACCURACY})").first()[0] or []
         delivery = " + ".join(["0", *(f"int({position} > {bound})" for bound in bounds[:-1])])
         draft = files.unused_path(self._spark, "draft", within=folder)
         feed.withColumn("delivery", F.expr(delivery)).write.parquet(draft, partitionBy="delivery")

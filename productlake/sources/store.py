@@ -1,7 +1,8 @@
 """The store: a folder of append-only Parquet tables whose writes are safe to repeat."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from productlake.sources import files
 from productlake.sources.feeds import Dataset
 from productlake.sources.tables import Table
 
+LARGE_TABLE_BYTES = 4 * 2**30
+SMALL_BATCH_ROWS = 1_000_000
+
 
 class Store:
     """Tables under ``root``, one folder each. A table takes one writer at a time.
@@ -84,7 +88,8 @@ class Store:
     def insert(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice."""
         rows = rows.withColumn("load_id", F.lit(load_id))
-        self.append(table, rows.join(self.read(table), list(table.key), "left_anti"), load_id)
+        with self._candidates(table, rows, self.read(table), table.key) as (rows, stored):
+            self.append(table, rows.join(stored, list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
         self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | None = None
@@ -95,10 +100,30 @@ class Store:
         """
         (id_column,) = table.key
         stored = self.read(table)
-        known = (stored if among is None else stored.where(among)).select(*identity).distinct()
         last_id = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-        new = with_serial(rows.join(known, list(identity), "left_anti"), id_column, identity, last_id)
-        self.append(table, new, load_id)
+        with self._candidates(
+            table, rows, stored if among is None else stored.where(among), identity
+        ) as (rows, stored):
+            new = rows.join(stored.select(*identity).distinct(), list(identity), "left_anti")
+            self.append(table, with_serial(new, id_column, identity, last_id), load_id)
+
+    @contextmanager
+    def _candidates(
+        self, table: Table, rows: DataFrame, stored: DataFrame, keys: Sequence[str]
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows to insert and the stored rows to compare them with.
+
+        An anti join shuffles all keys of a large table, however few rows arrive. The keys of a small batch
+        are therefore sent to the table's scan first, which leaves only the stored rows that match.
+        """
+        if files.size_of(self.spark, self.path(table.name)) <= LARGE_TABLE_BYTES:
+            yield rows, stored
+            return
+        with files.Scratch(self.spark) as scratch:
+            rows = scratch.hold(rows)
+            if rows.count() <= SMALL_BATCH_ROWS:
+                stored = stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+            yield rows, stored
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append rows that the caller knows the table to lack."""

@@ -33,8 +33,9 @@ UNATTACHED_REVIEWS = Table("unattached_reviews", SCRAPED_REVIEWS, key=("load_id"
 def start_new_reviews(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the reviews that are newer than their product's mark, for records that arrive in time order.
 
-    Marks start from the stored reviews and advance with every scrape, within a batch too, so the result
-    does not depend on where batches are cut. A Spark watermark could not do this: it is one for all keys.
+    Marks begin at the reviews stored when the job first starts. They advance with every scrape, within a batch
+    too, so the result does not depend on where batches are cut. A Spark watermark could not do this: it is one
+    for all keys.
     """
     seed_once(store, MARKS, lambda: marks(store.read(REVIEWS)))
 
@@ -75,25 +76,27 @@ def start_attaching(
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
         with cached(batch):
-            reviews = batch.where("record_id IS NOT NULL").select(*SCRAPED_REVIEWS).distinct()
+            reviews = batch.where("record_id IS NOT NULL").select(*SCRAPED_REVIEWS)
             new_visits = batch.where("record_id IS NULL").select(*VISITS.columns).distinct()
-            old_visits = store.apart_from(VISITS, load_id).select(*VISITS.columns)
-            unplaced = lookup(reviews, old_visits, ["scrape_id"], "left_anti")
-            waiting = unplaced.unionByName(store.apart_from(EARLY_REVIEWS, load_id).drop("load_id"))
+            all_visits = store.read(VISITS).select(*VISITS.columns).union(new_visits)
             attached = union_all(
-                lookup(rows.drop("item_id"), their_visits, ["scrape_id"], "inner")
-                for rows, their_visits in ((reviews, old_visits), (waiting, new_visits))
+                [_filed_under(reviews, all_visits), _filed_under(store.read(EARLY_REVIEWS), new_visits)]
             )
+            early = lookup(reviews, all_visits, ["scrape_id"], "left_anti")
             in_parallel(
                 store.spark,
                 lambda: store.insert(VISITS, new_visits, load_id),
-                lambda: store.insert(ATTACHED_REVIEWS, attached.distinct(), load_id),
-                lambda: store.insert(EARLY_REVIEWS, lookup(unplaced, new_visits, ["scrape_id"], "left_anti"), load_id),
+                lambda: store.insert(ATTACHED_REVIEWS, attached.dropDuplicates(["record_id"]), load_id),
+                lambda: store.insert(EARLY_REVIEWS, early.distinct(), load_id),
             )
 
     return start_job(union_all([review_records, visits]), store, "attach_reviews", write_batch, every)
 
 
+def _filed_under(reviews: DataFrame, visits: DataFrame) -> DataFrame:
+    return lookup(reviews.drop("item_id"), visits, ["scrape_id"], "inner")
+
+
 def report_unattached(store: Store, report_id: str) -> DataFrame:
     """Write and return the reviews whose visit has still not arrived."""
     waiting = lookup(store.read(EARLY_REVIEWS), store.read(VISITS).select("scrape_id"), ["scrape_id"], "left_anti")

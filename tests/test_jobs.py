@@ -22,7 +22,8 @@ WRITING_QUERIES = """
     append_prices append_reviews build_language_profiles create_and_import_store dedupe_stored_reviews
     enrich_from_replies enrich_review_languages evaluate_language_detector fetch_frontier ingest_page_files
     load_fetched_pages merge_categories merge_product_categories merge_products quarantine_pages
-    quarantine_records recover_missed_reviews refresh_products resume_language_enrichment scrape_item_load
+    quarantine_records readmit_quarantined_reviews recover_missed_reviews refresh_products
+    resume_language_enrichment scrape_item_load
 """.split()
 
 
@@ -94,6 +95,15 @@ def test_the_same_records_under_another_load_id_add_nothing(data, store, tmp_pat
     assert contents(tmp_path) == contents(loaded)
 
 
+@pytest.mark.parametrize("small_batch_rows", [0, 1_000_000])
+def test_loading_into_large_tables_gives_the_same_rows(data, store, tmp_path, loaded, monkeypatch, small_batch_rows):
+    monkeypatch.setattr("productlake.sources.store.LARGE_TABLE_BYTES", -1)
+    monkeypatch.setattr("productlake.sources.store.SMALL_BATCH_ROWS", small_batch_rows)
+    for _ in range(2):
+        Load(store, "records").run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
+    assert contents(tmp_path) == contents(loaded)
+
+
 def test_a_restart_skips_finished_months_and_completes_the_broken_one(data, store):
     records = data.scraped_products.where("month(scraped_at) IN (2, 3)")
     for progress in load_month_by_month(store, records, data.currency_symbols):

@@ -4,10 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from productlake.operators.records import MAX_INLINE_SYMBOLS
 from productlake.plans import SQL_FOLDER, all_queries, duckdb_sql
 from productlake.session import TASK_ROWS_SETTING
 from tests.support import one_by_one
 from tests.support.compare import assert_rows, run_duckdb, settings
+from tests.support.made_up import Maker
 
 QUERIES = all_queries()
 STATED_IN_SQL = sorted(name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").is_file())
@@ -80,3 +82,9 @@ def test_overlap_of_a_product_in_very_many_categories(spark, build_shop):
 def test_the_budget_takes_the_lowest_pending_ids(spark, messy_shop, budget):
     _, pending = run_duckdb(messy_shop, duckdb_sql("pending_reviews"))
     assert_rows(QUERIES["pending_reviews"](spark, messy_shop, budget), sorted(pending)[:budget])
+
+
+def test_a_symbol_table_too_large_to_be_a_constant(spark, build_shop):
+    tables = Maker(2).tables()
+    tables["currency_symbols"] += [(f"coin {n}", f"C{n}") for n in range(MAX_INLINE_SYMBOLS)]
+    check(spark, "append_prices", build_shop(**tables))
