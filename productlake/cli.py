@@ -21,6 +21,13 @@ from productlake.streaming.pages import start_page_load
 
 Options = argparse.Namespace
 
+
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written as ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 ARGUMENTS = {
     "url": dict(help="the page at which the run starts"),
     "name": dict(choices=all_queries(), metavar="name", help="the query's name; see the list command"),
@@ -47,6 +54,7 @@ ARGUMENTS = {
     ),
     "--every": dict(help="keep running and look for new files this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most files to take in one batch"),
+    "--conf": dict(type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
 }
 
 
@@ -184,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     for run, arguments in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in arguments.split():
+        for name in [*arguments.split(), "--conf"]:
             command.add_argument(name, **ARGUMENTS[name])
     return parser
 
@@ -196,7 +204,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in sorted(all_queries().items()):
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return
-    result = options.run(build_session(), options)
+    result = options.run(build_session(settings=dict(options.conf)), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

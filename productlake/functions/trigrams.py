@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from productlake.functions.batched import apply_to_batches, self_contained
 
 CODE_POINT_BITS = 21
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 
 def trigrams(text: Column | str) -> Column:

@@ -4,6 +4,8 @@ A whole document has to fit into one row, which Spark limits to 2 GB. With ``pag
 numbered pages instead, each with at most that many elements per list; that works for lists of any length.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,34 +15,30 @@ from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import OrderedGroups
 from productlake.operators.records import with_currency_code
 
-_REVIEW_FIELDS = (
-    "user_id", "user_name", "review_title", "review_rating", "review_attributes", "review_text", "post_timestamp"
-)
-_PRICE_FIELDS = ("scrape_timestamp", "price", "currency_type", "discount_percentage")
+_REVIEW = "struct(user_id, user_name, review_title, review_rating, review_attributes, review_text, post_timestamp)"
+_PRICE = "struct(scrape_timestamp, price, currency_type, discount_percentage)"
+
+
+class _Children(NamedTuple):
+    """The rows behind one list of a document, their order in it, and the SQL expression of an element."""
+
+    rows: DataFrame
+    order: list[str]
+    element: str
 
 
 def visit_documents(
     product_records: DataFrame, review_records: DataFrame, symbols: DataFrame, page_size: int | None = None
 ) -> DataFrame:
     """One document per visit: its three categories, its price record and the reviews seen, in the site's order."""
-    seen = review_records.selectExpr("scrape_id", "page_no AS site_page", "record_id", *_REVIEW_FIELDS)
-    reviews, keys = seen.distinct(), ["scrape_id"]
-    if page_size:
-        reviews = OrderedGroups(seen, keys, ["site_page", "record_id"]).paged(reviews, page_size)
-        keys = [*keys, "page_no"]
-    review = f"struct(site_page, record_id, struct({', '.join(_REVIEW_FIELDS)}) AS review)"
-    lists = (
-        union_all([reviews, product_records.selectExpr("scrape_id", "0L AS page_no")])
-        .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list(IF(record_id IS NULL, NULL, {review}))).review AS reviews"))
-    )
     visits = with_currency_code(product_records, symbols).selectExpr(
         "scrape_id",
         "item_id",
         *(f"{category} AS {tier}_category" for tier, category in CATEGORY_OF_TIER.items()),
         "IF(price <> 0 AND currency_symbol <> '', struct(price, currency_type, scraped_at), NULL) AS price_record",
     )
-    return lookup(lists, visits.distinct(), ["scrape_id"], "inner").select(*visits.columns, *lists.columns[1:])
+    reviews = _Children(review_records.withColumnRenamed("page_no", "site_page"), ["site_page", "record_id"], _REVIEW)
+    return _nest(visits.distinct(), "scrape_id", {"reviews": reviews}, page_size, drop_copies=True)
 
 
 def product_documents(
@@ -52,25 +50,35 @@ def product_documents(
     page_size: int | None = None,
 ) -> DataFrame:
     """One document per stored product: its category names and ordered lists of categories, prices and review ids."""
-    children = {
-        ("category_id",): links.select("item_id", "category_id"),
-        ("scrape_timestamp", "price_id"): prices.select("item_id", "price_id", *_PRICE_FIELDS),
-        ("review_id",): reviews.select("item_id", "review_id"),
-    }
-    parts, keys = children.values(), ["item_id"]
-    if page_size:
-        parts = [OrderedGroups(rows, keys, order).paged(rows, page_size) for order, rows in children.items()]
-        keys = [*keys, "page_no"]
-    price = f"struct(scrape_timestamp, price_id, struct({', '.join(_PRICE_FIELDS)}) AS observation)"
-    lists = (
-        union_all([*parts, products.selectExpr("item_id", "0L AS page_no")])
-        .groupBy(*keys)
-        .agg(
-            F.expr("sort_array(collect_list(category_id)) AS category_ids"),
-            F.expr(f"sort_array(collect_list(IF(price_id IS NULL, NULL, {price}))).observation AS price_history"),
-            F.expr("sort_array(collect_list(review_id)) AS review_ids"),
-        )
-    )
     named = lookup(products, lineage(categories), ["granular_cat_id"])
     named = named.select("item_id", "item_name", "main_name", "middle_name", "granular_name")
-    return lookup(lists, named, ["item_id"], "inner").select(*named.columns, *lists.columns[1:])
+    lists = {
+        "category_ids": _Children(links, ["category_id"], "category_id"),
+        "price_history": _Children(prices, ["scrape_timestamp", "price_id"], _PRICE),
+        "review_ids": _Children(reviews, ["review_id"], "review_id"),
+    }
+    return _nest(named, "item_id", lists, page_size)
+
+
+def _nest(
+    parents: DataFrame, key: str, lists: dict[str, _Children], page_size: int | None, drop_copies: bool = False
+) -> DataFrame:
+    """Each parent with its lists, which are empty rather than null. All lists are built in one shuffle."""
+    guides, parts, aggregates = [], [], {}
+    for name, (rows, order, element) in lists.items():
+        guide = rows.selectExpr(key, *order, f"{element} AS {name}")
+        part = guide.distinct() if drop_copies else guide
+        guides.append(guide)
+        parts.append(OrderedGroups(guide, [key], order).paged(part, page_size) if page_size else part)
+        entry = f"IF({name} IS NULL, NULL, struct({', '.join(order)}, {name}))"
+        aggregates[name] = f"sort_array(collect_list({entry})).{name}"
+
+    if page_size:
+        first_pages = parents.selectExpr(key, "0L AS page_no")
+        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+        pages = union_all([*parts, first_pages]).groupBy(key, "page_no").agg(*columns)
+        return lookup(pages, parents, [key], "inner").select(*parents.columns, "page_no", *lists)
+    all_orders = [column for children in lists.values() for column in children.order]
+    collected = OrderedGroups(union_all(guides), [key], all_orders).lists(union_all(parts), **aggregates)
+    filled = [f"coalesce({name}, array()) AS {name}" for name in lists]
+    return parents.join(collected, key, "left").selectExpr(*parents.columns, *filled)

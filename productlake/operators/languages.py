@@ -86,15 +86,16 @@ def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns
     Of equal scores the first name wins. All three are null if the text has no trigram known to the model.
     """
     keys = ["review_id", *columns]
-    best = f"array_position(transform(scores, s -> s >= array_max(scores) - {SCORE_TOLERANCE}), true) - 1"
+    best = f"int(array_position(transform(scores, s -> s >= top - {SCORE_TOLERANCE}), true)) - 1"
     return (
         model.score(reviews, keys, text)
-        .withColumns({"best": F.expr(f"int({best})"), "languages": F.lit(model.labels).cast("array<string>")})
+        .withColumns({"top": F.array_max("scores"), "languages": F.lit(model.labels).cast("array<string>")})
+        .withColumn("best", F.expr(best))
         .selectExpr(
             *keys,
             "get(languages, best) AS detected_language",
             "get(scores, best) AS score",
-            "100 / aggregate(scores, 0D, (total, s) -> total + exp(s - get(scores, best))) AS percentage",
+            "100 * exp(get(scores, best) - top) / aggregate(scores, 0D, (sum, s) -> sum + exp(s - top)) AS percentage",
         )
     )
 

@@ -115,6 +115,21 @@ class OrderedGroups:
             *rows.columns, *(f"{each.merge.format(name, f'_outside_{name}')} AS {name}" for name, each in both.items())
         )
 
+    def lists(self, rows: DataFrame, **sorted_lists: str) -> DataFrame:
+        """One row per group, from SQL aggregates that each collect its rows into a list in the group's order.
+
+        A large group is collected and sorted slice by slice, so its last task only strings finished pieces
+        together. The lists must still fit into one row; ``paged`` has no such limit.
+        """
+        aggregates = [F.expr(aggregate).alias(name) for name, aggregate in sorted_lists.items()]
+        if self._cuts is None:
+            return rows.groupBy(*self.keys).agg(*aggregates)
+        in_cut_group, slice_number = self._cuts
+        pieces = rows.where(in_cut_group).groupBy(*self.keys, slice_number.alias("_slice")).agg(*aggregates)
+        strung = [F.expr(f"flatten(sort_array(collect_list(struct(_slice, {n}))).{n}) AS {n}") for n in sorted_lists]
+        whole = rows.where(~in_cut_group).groupBy(*self.keys).agg(*aggregates)
+        return whole.unionByName(pieces.groupBy(*self.keys).agg(*strung))
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Costly rows, made ready for ``running``, which reads them twice if any group is cut."""
         return rows if self._cuts is None else materialize(rows)
@@ -170,7 +185,7 @@ def _windowed(rows: DataFrame, keys: list[str], order: list[str], before: Aggreg
 
 
 def nth_lowest(rows: DataFrame, column: str, rank: int, low: int, high: int) -> int | None:
-    """The ``rank``-th lowest value of an integer column, counting from 1; the highest if there are fewer, if any.
+    """The ``rank``-th lowest value of an integer column, counting from 1; with fewer rows, the highest.
 
     ``orderBy().limit(rank)`` would gather all lower rows in one task. Histograms of a fixed number of buckets
     narrow down the range from ``low`` to ``high`` instead, which takes four passes at most.

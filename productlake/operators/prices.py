@@ -28,23 +28,20 @@ def histories(prices: DataFrame, page_size: int | None = None) -> DataFrame:
     A list has to fit into one row. With ``page_size``, a series comes as numbered pages of at most that many
     observations instead, which works for series of any length.
     """
-    observations, keys = dated_prices(prices), SERIES
+    observations = dated_prices(prices)
+    series = OrderedGroups(observations, SERIES, ["scrape_timestamp", "price_id"])
+    history = """transform(
+        sort_array(collect_list(struct(scrape_timestamp, price_id, price, discount_percentage))),
+        seen -> struct(seen.scrape_timestamp, seen.price, seen.discount_percentage))"""
     if page_size:
-        observations = (
-            OrderedGroups(observations, SERIES, ["scrape_timestamp", "price_id"])
-            .paged(observations, page_size)
-        )
-        keys = [*SERIES, "page_no"]
-    return (
-        observations.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(scrape_timestamp, price_id, price, discount_percentage))) AS seen"))
-        .selectExpr(
-            *keys,
-            "transform(seen, s -> struct(s.scrape_timestamp, s.price, s.discount_percentage)) AS history",
-            "element_at(seen, -1).price AS latest_price",
-            "array_min(seen.price) AS lowest_price",
-            "array_max(seen.price) AS highest_price",
-        )
+        lists = series.paged(observations, page_size).groupBy(*SERIES, "page_no").agg(F.expr(f"{history} AS history"))
+    else:
+        lists = series.lists(observations, history=history)
+    return lists.selectExpr(
+        "*",
+        "element_at(history, -1).price AS latest_price",
+        "array_min(history.price) AS lowest_price",
+        "array_max(history.price) AS highest_price",
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -76,3 +77,20 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def started_together(request, check):
+    """Run ``check`` for the selected cases of a test class, a few at once, and give each case's outcome by test name.
+
+    On small data a query mostly waits for its planning, so this shortens the suite a lot. A parameter called
+    ``shop`` names a fixture, which is passed as ``folder``.
+    """
+    cases = {item.name: dict(item.callspec.params) for item in request.session.items if item.cls is request.cls}
+    for case in cases.values():
+        case["folder"] = request.getfixturevalue(case.pop("shop"))
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, **case) for name, case in cases.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -15,7 +15,7 @@ from productlake.sources import tables
 from productlake.sources.feeds import Dataset
 from productlake.sources.store import Store
 from tests.support import one_by_one
-from tests.support.compare import assert_rows, contents, rows_of, run_duckdb
+from tests.support.compare import assert_rows, contents, rows_of, run_duckdb, started_together
 
 QUERIES = all_queries()
 WRITING_QUERIES = """
@@ -45,13 +45,26 @@ def loaded(spark, messy_shop, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="class")
+def second_runs(spark, request, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def run_twice(name, folder):
+        result = rows_of(QUERIES[name](spark, folder, str(outputs / name)))
+        written = contents(outputs / name)
+        assert result and written
+        assert_rows(QUERIES[name](spark, folder, str(outputs / name)), result)
+        assert contents(outputs / name) == written
+
+    with started_together(request, run_twice) as outcomes:
+        yield outcomes
+
+
 @pytest.mark.parametrize("name", WRITING_QUERIES)
-def test_running_again_changes_nothing(spark, messy_shop, tmp_path, name):
-    result = rows_of(QUERIES[name](spark, messy_shop, str(tmp_path)))
-    written = contents(tmp_path)
-    assert result and written
-    assert_rows(QUERIES[name](spark, messy_shop, str(tmp_path)), result)
-    assert contents(tmp_path) == written
+@pytest.mark.parametrize("shop", ["messy_shop"])
+class TestQueriesThatWrite:
+    def test_running_again_changes_nothing(self, second_runs, request, shop, name):
+        second_runs[request.node.name].result()
 
 
 @pytest.mark.parametrize(

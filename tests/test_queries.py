@@ -1,6 +1,6 @@
 """Every query with an exact result, against plain SQL or a page-by-page version in Python."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -8,13 +8,14 @@ from productlake.operators.records import MAX_INLINE_SYMBOLS
 from productlake.plans import SQL_FOLDER, all_queries, duckdb_sql
 from productlake.session import TASK_ROWS_SETTING
 from tests.support import one_by_one
-from tests.support.compare import assert_rows, run_duckdb, settings
+from tests.support.compare import assert_rows, run_duckdb, settings, started_together
 from tests.support.made_up import Maker
 
 QUERIES = all_queries()
 STATED_IN_SQL = sorted(name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").is_file())
 STATED_IN_PYTHON = sorted(name for name in QUERIES if hasattr(one_by_one.Shop, name))
 SPLITTING_LARGE_GROUPS = """
+    assemble_scraped_products assemble_stored_products price_history
     backfill_review_visits catalog_chain_ends catalog_listing_changes crawl_reach paginate_reviews_newest
     price_at_review_time price_history_pages price_outliers price_periods scrape_site_load stream_new_reviews
     stream_price_changes verify_discounts walk_catalogs
@@ -38,35 +39,43 @@ def check_empty(spark, name, folder):
     assert all(row[1:] == (0, 0) for row in rows)
 
 
-class TestEveryQuery:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def checks(cls, spark, request):
-        """The selected cases, a few running at once: on small data a query mostly waits for its planning."""
-        cases = [item.callspec.params for item in request.session.items if item.cls is cls]
-        folders = {shop: request.getfixturevalue(shop) for shop in {case["shop"] for case in cases}}
-        pool = ThreadPoolExecutor(4)
-        yield {
-            (shop, name): pool.submit(check_empty if shop == "empty_shop" else check, spark, name, folders[shop])
-            for shop, name in ((case["shop"], case["name"]) for case in cases)
-        }
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="class")
+def results(spark, request):
+    with started_together(request, partial(check, spark)) as outcomes:
+        yield outcomes
 
-    @pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
-    @pytest.mark.parametrize("shop", ["messy_shop", "sample_shop"])
-    def test_result(self, checks, shop, name):
-        checks[shop, name].result()
 
-    @pytest.mark.parametrize("name", QUERIES)
-    @pytest.mark.parametrize("shop", ["empty_shop"])
-    def test_empty_tables_give_no_rows_or_only_zero_counts(self, checks, shop, name):
-        checks[shop, name].result()
+@pytest.fixture(scope="class")
+def results_of_empty_tables(spark, request):
+    with started_together(request, partial(check_empty, spark)) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture(scope="class")
+def results_with_tiny_tasks(spark, request):
+    with settings(spark, {TASK_ROWS_SETTING: 11}), started_together(request, partial(check, spark)) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
+@pytest.mark.parametrize("shop", ["messy_shop", "sample_shop"])
+class TestExactQueries:
+    def test_result(self, results, request, shop, name):
+        results[request.node.name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("shop", ["empty_shop"])
+class TestEmptyTables:
+    def test_no_rows_or_only_zero_counts(self, results_of_empty_tables, request, shop, name):
+        results_of_empty_tables[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING_LARGE_GROUPS)
-def test_result_when_groups_are_too_large_for_a_task(spark, messy_shop, name):
-    with settings(spark, {TASK_ROWS_SETTING: 11}):
-        check(spark, name, messy_shop)
+@pytest.mark.parametrize("shop", ["messy_shop"])
+class TestGroupsTooLargeForATask:
+    def test_result(self, results_with_tiny_tasks, request, shop, name):
+        results_with_tiny_tasks[request.node.name].result()
 
 
 def test_overlap_of_a_product_in_very_many_categories(spark, build_shop):
