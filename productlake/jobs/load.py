@@ -65,7 +65,8 @@ class Load:
 
     def add_details(self, product_records: DataFrame, review_records: DataFrame | None, symbols: DataFrame) -> None:
         """The second half: links, prices, reviews and the quarantine, which do not depend on each other."""
-        products = self.store.read(PRODUCTS)
+        feeds = [records for records in (product_records, review_records) if records is not None]
+        products = self.store.read(PRODUCTS, needed=union_all(records.select("item_id") for records in feeds))
         reviews = None if review_records is None else shape.screen_reviews(review_records, products)
         writes = [
             lambda: self.add_links(shape.screen_links(product_records, products)),
@@ -109,14 +110,14 @@ class Load:
         The mark alone would let a redelivered batch store an edited review beside its first version, so
         reviews scraped since the batch began are also compared by their site id.
         """
-        rows = shape.review_rows(fresh_reviews(records.accepted(), self.marks()))
+        rows = shape.review_rows(fresh_reviews(records.accepted(), self.marks(records.source)))
         recent = F.col("scraped_at") >= records.source.select(F.min("scraped_at")).scalar()
         own = F.col("load_id") == self.load_id
         self.store.insert_numbered(REVIEWS, rows, self.load_id, SITE_REVIEW, among=recent | own)
 
-    def marks(self) -> DataFrame:
-        """Each product's high-water mark as this load finds it."""
-        return marks(self.store.apart_from(REVIEWS, self.load_id))
+    def marks(self, items: DataFrame) -> DataFrame:
+        """The high-water marks that this load finds for the item ids in ``items``."""
+        return marks(self.store.apart_from(REVIEWS, self.load_id, needed=items.select("item_id")))
 
     def quarantine(self, products: Screened | None = None, reviews: Screened | None = None) -> None:
         """Keep the refused records, once per reason."""

@@ -136,7 +136,8 @@ def _load_visits(
 
     def read_reviews() -> DataFrame:
         reading = lookup(visits, runs.where("with_reviews").select("run_id", "review_limit"), ["run_id"], "inner")
-        return scratch.hold(review_records(crawl.fresh_review_pages(reading, attempts, load.marks()), "run_id", "mark"))
+        pages_read = crawl.fresh_review_pages(reading, attempts, load.marks(visits))
+        return scratch.hold(review_records(pages_read, "run_id", "mark"))
 
     products, reviews, _ = in_parallel(
         load.store.spark, add_parents, read_reviews, lambda: quarantine_faulty(load, attempts)
@@ -152,5 +153,6 @@ def _visit_report(load: Load, visits: DataFrame, symbols: DataFrame) -> DataFram
         price_amount("product.price").alias("price"),
         price_symbol("product.price").alias("currency_symbol"),
     )
-    known = with_presence(shown, "item_id", load.store.apart_from(PRODUCTS, load.load_id), "item_id", "was_stored")
+    products = load.store.apart_from(PRODUCTS, load.load_id, needed=visits.select("item_id"))
+    known = with_presence(shown, "item_id", products, "item_id", "was_stored")
     return with_currency_code(known, symbols).withColumn("is_new", F.expr("NOT was_stored"))

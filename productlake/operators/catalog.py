@@ -64,16 +64,10 @@ def rollup(categories: DataFrame, links: DataFrame, reviews: DataFrame) -> DataF
 def conflicts(records: DataFrame, categories: DataFrame) -> DataFrame:
     """The names and parents in scraped paths that contradict the stored category, with how often and when last."""
     width = MAIN_CATEGORIES.widths["category_name"]
-    claims = ", ".join(
-        f"'{tier}', get(category_path, {place}).id, '{field}', {value}"
-        for place, tier in enumerate(TIERS)
-        for field, value in (
-            ("name", f"left(get(category_path, {place}).name, {width})"), ("parent", PARENT_ID_OF_TIER[tier])
-        )
-    )
-    seen = records.selectExpr(
-        "scrape_id", "scraped_at", f"stack({2 * len(TIERS)}, {claims}) AS (tier, category_id, field, seen_value)"
-    )
+    entries = ", ".join(f"'{tier}', get(category_path, {n}), {PARENT_ID_OF_TIER[tier]}" for n, tier in enumerate(TIERS))
+    claims = f"stack(2, 'name', left(entry.name, {width}), 'parent', parent_id) AS (field, seen_value)"
+    seen = records.selectExpr("scrape_id", "scraped_at", f"stack({len(TIERS)}, {entries}) AS (tier, entry, parent_id)")
+    seen = seen.selectExpr("scrape_id", "scraped_at", "tier", "entry.id AS category_id", claims)
     return (
         lookup(seen.where("seen_value IS NOT NULL"), categories, ["tier", "category_id"], "inner")
         .withColumn("stored_value", F.expr("IF(field = 'name', category_name, parent_category_id)"))

@@ -8,13 +8,19 @@ from productlake.functions.shop import file_stem, price_amount, price_symbol, re
 from productlake.functions.text import digits_of, trimmed, whole_number, without
 from productlake.sources import layout
 
-IS_DEPARTMENT = f"(link.title IN {layout.REPEATING_DEPARTMENTS}) IS NOT TRUE"
+
+def departments() -> Column:
+    """The distinct ``menu_links`` of a home page, without the departments that only repeat other catalogs."""
+
+    def is_own_catalog(link: Column) -> Column:
+        return link["title"].isNull() | ~link["title"].isin(*layout.REPEATING_DEPARTMENTS)
+
+    return F.array_distinct(F.filter("menu_links", is_own_catalog))
 
 
 def department_links(home_pages: DataFrame, *columns: str) -> DataFrame:
-    """(department_name, department_url) once per home page, without departments that repeat other catalogs."""
-    links = f"array_distinct(filter(menu_links, link -> {IS_DEPARTMENT}))"
-    return home_pages.selectExpr(*columns, f"inline({links}) AS (department_name, department_url)")
+    """(department_name, department_url) for each department of each home page."""
+    return home_pages.select(*columns, F.inline(departments()).alias("department_name", "department_url"))
 
 
 def catalog_entries(catalog_pages: DataFrame, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from productlake.functions.markup import extract
 from productlake.functions.shop import entity_id, review_time
 from productlake.functions.text import trimmed
-from productlake.operators.extraction import IS_DEPARTMENT
+from productlake.operators.extraction import departments
 from productlake.operators.keyed import with_presence
 from productlake.operators.ordered import OrderedGroups, previous_row
 from productlake.operators.pages import IS_EMPTY, parse_pages, run_pages
@@ -99,12 +99,11 @@ def linked_ids(fetches: DataFrame, products: DataFrame, categories: DataFrame) -
 
 def frontier(fetches: DataFrame) -> DataFrame:
     """The catalog and product pages that some page links to but no run has fetched with content."""
-    departments = f"transform(filter(menu_links, link -> {IS_DEPARTMENT}), link -> link.url)"
-    targets = f"map('catalog', coalesce({departments}, array(next_url, newest_url)), 'item', entries)"
     linked = (
         parse_pages(fetches, "home", "catalog")
-        .selectExpr("url AS referrer", "fetched_at", f"explode({targets}) AS (target_kind, urls)")
-        .selectExpr("referrer", "fetched_at", "target_kind AS page_kind", "explode(urls) AS url")
+        .withColumn("catalogs", F.coalesce(departments()["url"], F.array("next_url", "newest_url")))
+        .selectExpr("url AS referrer", "fetched_at", "stack(2, 'catalog', catalogs, 'item', entries) AS (kind, urls)")
+        .selectExpr("referrer", "fetched_at", "kind AS page_kind", "explode(urls) AS url")
         .where("url IS NOT NULL")
         .groupBy("url", "page_kind")
         .agg(F.expr("count(DISTINCT referrer) AS referrers"), F.expr("max(fetched_at) AS last_linked_at"))
@@ -125,31 +124,29 @@ def frontier(fetches: DataFrame) -> DataFrame:
 
 def listing_changes(fetches: DataFrame) -> DataFrame:
     """How each catalog page differs from its previous crawl: products entered, dropped, moved and kept."""
-    # A product's place is that of its first entry; repeats leave a null in theirs.
-    places = "transform(entries, (entry, place) -> IF(array_position(entries, entry) = place + 1, entry, NULL))"
-    pages = run_pages(parse_pages(fetches, "catalog"), f"{places} AS places").where("array_size(places) > 0")
+    listed = "sort_array(transform(entries, (href, place) -> struct(href, place))) AS listed"
+    # A product's place is that of its first entry, which sorts ahead of its repeats.
+    firsts = "filter(listed, (entry, n) -> NOT entry.href <=> get(listed, n - 1).href)"
+    pages = run_pages(parse_pages(fetches, "catalog"), listed).where("array_size(listed) > 0")
+    pages = pages.withColumn("listed", F.expr(firsts))
     crawls = OrderedGroups(fetches.where("page_kind = 'catalog'"), ["url"], ["fetched_at", "fetch_id"])
+    previous = previous_row("fetched_at", "fetch_id", "run_id", "listed")
+    with_place = "entry -> entry.place || ' ' || entry.href"
     return (
-        crawls.running(
-            crawls.reusable(pages), before={"previous": previous_row("fetched_at", "fetch_id", "run_id", "places")}
-        )
+        crawls.running(crawls.reusable(pages), before={"previous": previous})
         .where("previous IS NOT NULL")
         .selectExpr(
-            "run_id",
-            "url",
-            "previous.run_id AS previous_run_id",
-            "array_size(array_compact(places)) AS listed_now",
-            "array_size(array_compact(previous.places)) AS listed_before",
-            "array_size(array_compact(array_intersect(places, previous.places))) AS listed_both",
-            "array_size(filter(zip_with(places, previous.places, (a, b) -> a = b), same -> same)) AS kept",
+            "*",
+            "array_size(array_intersect(listed.href, previous.listed.href)) AS on_both",
+            f"array_intersect(transform(listed, {with_place}), transform(previous.listed, {with_place})) AS unmoved",
         )
         .selectExpr(
             "run_id",
             "url",
-            "previous_run_id",
-            "listed_now - listed_both AS entered",
-            "listed_before - listed_both AS dropped",
-            "listed_both - kept AS moved",
-            "kept",
+            "previous.run_id AS previous_run_id",
+            "array_size(listed) - on_both AS entered",
+            "array_size(previous.listed) - on_both AS dropped",
+            "on_both - array_size(unmoved) AS moved",
+            "array_size(unmoved) AS kept",
         )
     )

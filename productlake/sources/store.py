@@ -14,7 +14,7 @@ from productlake.sources.feeds import Dataset
 from productlake.sources.tables import Table
 
 LARGE_TABLE_BYTES = 4 * 2**30
-SMALL_BATCH_ROWS = 1_000_000
+SMALL_BATCH_KEYS = 1_000_000
 
 
 class Store:
@@ -38,6 +38,7 @@ class Store:
         self.base = base
         self.namespace = namespace
         self._created: set[Table] = set()
+        self._large: set[Table] = set()
         self._exported: dict[Table, DataFrame | None] = {}
 
     @classmethod
@@ -64,13 +65,20 @@ class Store:
                     self._register(table)
                 self._created.add(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table as of now."""
+    def read(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
+        """The rows of the table as of now. With ``needed``, rows that match none of its keys may be left out.
+
+        A join shuffles all keys of a large table, however few rows it is joined with. The keys of a small batch
+        are therefore counted and sent to the table's scan, which then yields only the rows that match.
+        """
         if table not in self._exported:
             exported = self.base.export_of(table) if self.base else None
             self._exported[table] = None if exported is None else table.conform(exported)
         exported, written = self._exported[table], self.written(table)
-        return written if exported is None else exported.unionByName(written)
+        rows = written if exported is None else exported.unionByName(written)
+        if needed is not None and self._is_large(table) and needed.distinct().count() <= SMALL_BATCH_KEYS:
+            return rows.join(F.broadcast(needed.distinct()), needed.columns, "left_semi").select(*rows.columns)
+        return rows
 
     def written(self, table: Table) -> DataFrame:
         """The rows that were written to this store, leaving out those of its base."""
@@ -81,15 +89,15 @@ class Store:
         """The rows that one load wrote."""
         return self.written(table).where(F.col("load_id") == load_id)
 
-    def apart_from(self, table: Table, load_id: str) -> DataFrame:
+    def apart_from(self, table: Table, load_id: str, needed: DataFrame | None = None) -> DataFrame:
         """The table without one load's rows: what that load must judge by, on every attempt."""
-        return self.read(table).where(~F.equal_null("load_id", F.lit(load_id)))
+        return self.read(table, needed).where(~F.equal_null("load_id", F.lit(load_id)))
 
     def insert(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice."""
-        rows = rows.withColumn("load_id", F.lit(load_id))
-        with self._candidates(table, rows, self.read(table), table.key) as (rows, stored):
-            self.append(table, rows.join(stored, list(table.key), "left_anti"), load_id)
+        with self._steady(table, rows.withColumn("load_id", F.lit(load_id))) as batch:
+            stored = self.read(table, needed=batch.select(*table.key))
+            self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
         self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | None = None
@@ -99,32 +107,13 @@ class Store:
         ``among`` narrows the stored rows that count for this. ``rows`` has no identity twice.
         """
         (id_column,) = table.key
-        stored = self.read(table)
-        last_id = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-        with self._candidates(
-            table, rows, stored if among is None else stored.where(among), identity
-        ) as (rows, stored):
-            new = rows.join(stored.select(*identity).distinct(), list(identity), "left_anti")
+        last_id = self.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
+        with self._steady(table, rows) as batch:
+            stored = self.read(table, needed=batch.select(*identity))
+            known = (stored if among is None else stored.where(among)).select(*identity).distinct()
+            new = batch.join(known, list(identity), "left_anti")
             self.append(table, with_serial(new, id_column, identity, last_id), load_id)
 
-    @contextmanager
-    def _candidates(
-        self, table: Table, rows: DataFrame, stored: DataFrame, keys: Sequence[str]
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The rows to insert and the stored rows to compare them with.
-
-        An anti join shuffles all keys of a large table, however few rows arrive. The keys of a small batch
-        are therefore sent to the table's scan first, which leaves only the stored rows that match.
-        """
-        if files.size_of(self.spark, self.path(table.name)) <= LARGE_TABLE_BYTES:
-            yield rows, stored
-            return
-        with files.Scratch(self.spark) as scratch:
-            rows = scratch.hold(rows)
-            if rows.count() <= SMALL_BATCH_ROWS:
-                stored = stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-            yield rows, stored
-
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append rows that the caller knows the table to lack."""
         rows = table.conform(rows.withColumn("load_id", F.lit(load_id)))
@@ -137,6 +126,21 @@ class Store:
         if self.namespace:
             self._refresh(table)
 
+    def _is_large(self, table: Table) -> bool:
+        self.create(table)
+        if table not in self._large and files.size_of(self.spark, self.path(table.name)) > LARGE_TABLE_BYTES:
+            self._large.add(table)
+        return table in self._large
+
+    @contextmanager
+    def _steady(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        """Rows for a large table are read for their keys as well, so they are computed once beforehand."""
+        if self._is_large(table):
+            with files.Scratch(self.spark) as scratch:
+                yield scratch.hold(rows)
+        else:
+            yield rows
+
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
         if unquote(self.spark.catalog.getDatabase(self.namespace).locationUri) != unquote(self.root):

@@ -98,12 +98,12 @@ def start_price_changes(
     order = ["scraped_at", "scrape_id"]
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        known = last_per_key(
-            store.read(LAST_PRICES).where(f"batch_no < {batch_no}").drop("load_id"), SERIES, ["batch_no"]
-        )
+        arrived = _observations(batch, symbols)
+        versions = store.read(LAST_PRICES, needed=arrived.select(*SERIES)).where(f"batch_no < {batch_no}")
+        known = last_per_key(versions.drop("load_id"), SERIES, ["batch_no"])
         known = known.selectExpr(*SERIES, "price AS known_price", "struct(scraped_at, scrape_id) AS known_at")
         with Scratch(store.spark) as scratch:
-            observations = lookup(_observations(batch, symbols).distinct(), known, SERIES)
+            observations = lookup(arrived.distinct(), known, SERIES)
             observations = scratch.hold(
                 observations.where("known_at IS NULL OR struct(scraped_at, scrape_id) > known_at")
             )

@@ -46,7 +46,7 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
 
             def append_new() -> None:
                 known = (
-                    store.read(MARKS)
+                    store.read(MARKS, needed=usable.select("item_id"))
                     .where(f"batch_no < {batch_no}")
                     .groupBy("item_id")
                     .agg(F.expr("max(mark) AS mark"))
@@ -78,10 +78,10 @@ def start_attaching(
         with cached(batch):
             reviews = batch.where("record_id IS NOT NULL").select(*SCRAPED_REVIEWS)
             new_visits = batch.where("record_id IS NULL").select(*VISITS.columns).distinct()
-            all_visits = store.read(VISITS).select(*VISITS.columns).union(new_visits)
-            attached = union_all(
-                [_filed_under(reviews, all_visits), _filed_under(store.read(EARLY_REVIEWS), new_visits)]
-            )
+            old_visits = store.read(VISITS, needed=reviews.select("scrape_id")).select(*VISITS.columns)
+            all_visits = old_visits.union(new_visits)
+            waiting = store.read(EARLY_REVIEWS, needed=new_visits.select("scrape_id"))
+            attached = union_all([_filed_under(reviews, all_visits), _filed_under(waiting, new_visits)])
             early = lookup(reviews, all_visits, ["scrape_id"], "left_anti")
             in_parallel(
                 store.spark,
@@ -110,7 +110,7 @@ def start_language_tagging(
     """Append one tag for each arriving review that has none."""
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
-        work = untagged(spread(batch, "review_id"), store.read(REVIEW_LANGUAGES))
+        work = untagged(spread(batch, "review_id"), store.read(REVIEW_LANGUAGES, needed=batch.select("review_id")))
         add_tags(store, detector.detect(work).dropDuplicates(["review_id"]), load_id)
 
     return start_job(reviews.select("review_id", "review_text"), store, LANGUAGE_TAGGING, write_batch, every)

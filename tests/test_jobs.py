@@ -108,10 +108,10 @@ def test_the_same_records_under_another_load_id_add_nothing(data, store, tmp_pat
     assert contents(tmp_path) == contents(loaded)
 
 
-@pytest.mark.parametrize("small_batch_rows", [0, 1_000_000])
-def test_loading_into_large_tables_gives_the_same_rows(data, store, tmp_path, loaded, monkeypatch, small_batch_rows):
+@pytest.mark.parametrize("small_batch_keys", [0, 1_000_000])
+def test_loading_into_large_tables_gives_the_same_rows(data, store, tmp_path, loaded, monkeypatch, small_batch_keys):
     monkeypatch.setattr("productlake.sources.store.LARGE_TABLE_BYTES", -1)
-    monkeypatch.setattr("productlake.sources.store.SMALL_BATCH_ROWS", small_batch_rows)
+    monkeypatch.setattr("productlake.sources.store.SMALL_BATCH_KEYS", small_batch_keys)
     for _ in range(2):
         Load(store, "records").run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
     assert contents(tmp_path) == contents(loaded)

@@ -20,6 +20,9 @@ SPLITTING_LARGE_GROUPS = """
     price_at_review_time price_history_pages price_outliers price_periods scrape_site_load stream_new_reviews
     stream_price_changes verify_discounts walk_catalogs
 """.split()
+READING_LARGE_TABLES_BY_KEY = """
+    scrape_item_load stream_attach_reviews stream_latest_prices stream_new_reviews stream_price_changes
+""".split()
 
 
 def check(spark, name, folder):
@@ -57,6 +60,14 @@ def results_with_tiny_tasks(spark, request):
         yield outcomes
 
 
+@pytest.fixture(scope="class")
+def results_with_large_tables(spark, request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("productlake.sources.store.LARGE_TABLE_BYTES", -1)
+        with started_together(request, partial(check, spark)) as outcomes:
+            yield outcomes
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL + STATED_IN_PYTHON)
 @pytest.mark.parametrize("shop", ["messy_shop", "sample_shop"])
 class TestExactQueries:
@@ -78,6 +89,13 @@ class TestGroupsTooLargeForATask:
         results_with_tiny_tasks[request.node.name].result()
 
 
+@pytest.mark.parametrize("name", READING_LARGE_TABLES_BY_KEY)
+@pytest.mark.parametrize("shop", ["messy_shop"])
+class TestSmallBatchesForLargeTables:
+    def test_result(self, results_with_large_tables, request, shop, name):
+        results_with_large_tables[request.node.name].result()
+
+
 def test_overlap_of_a_product_in_very_many_categories(spark, build_shop):
     links = [
         (item_id, f"c_{n}")
