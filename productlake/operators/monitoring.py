@@ -102,7 +102,8 @@ def frontier(fetches: DataFrame) -> DataFrame:
     linked = (
         parse_pages(fetches, "home", "catalog")
         .withColumn("catalogs", F.coalesce(departments()["url"], F.array("next_url", "newest_url")))
-        .selectExpr("url AS referrer", "fetched_at", "stack(2, 'catalog', catalogs, 'item', entries) AS (kind, urls)")
+        .withColumnRenamed("url", "referrer")
+        .selectExpr("referrer", "fetched_at", "explode(map('catalog', catalogs, 'item', entries)) AS (kind, urls)")
         .selectExpr("referrer", "fetched_at", "kind AS page_kind", "explode(urls) AS url")
         .where("url IS NOT NULL")
         .groupBy("url", "page_kind")
