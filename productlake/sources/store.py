@@ -93,14 +93,17 @@ class Store:
         """The table without one load's rows: what that load must judge by, on every attempt."""
         return self.read(table, needed).where(~F.equal_null("load_id", F.lit(load_id)))
 
-    def insert(self, table: Table, rows: DataFrame, load_id: str) -> None:
-        """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice."""
+    def insert(self, table: Table, rows: DataFrame, load_id: str, among: Column | str = "true") -> None:
+        """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice.
+
+        ``among`` narrows the stored rows that are searched for those keys.
+        """
         with self._steady(table, rows.withColumn("load_id", F.lit(load_id))) as batch:
-            stored = self.read(table, needed=batch.select(*table.key))
+            stored = self.read(table, needed=batch.select(*table.key)).where(among)
             self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
-        self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | None = None
+        self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | str = "true"
     ) -> None:
         """Append rows under new ids above all stored ones, unless a stored row has their ``identity``.
 
@@ -109,8 +112,7 @@ class Store:
         (id_column,) = table.key
         last_id = self.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
         with self._steady(table, rows) as batch:
-            stored = self.read(table, needed=batch.select(*identity))
-            known = (stored if among is None else stored.where(among)).select(*identity).distinct()
+            known = self.read(table, needed=batch.select(*identity)).where(among).select(*identity).distinct()
             new = batch.join(known, list(identity), "left_anti")
             self.append(table, with_serial(new, id_column, identity, last_id), load_id)
 

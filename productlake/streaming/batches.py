@@ -1,4 +1,8 @@
-"""What all streaming jobs share: durable progress, and a load id per micro-batch."""
+"""What all streaming jobs share: durable progress, and a load id per micro-batch.
+
+The feeds can deliver a row again or late at any time, so no watermark could ever clear Spark's own stream state.
+The jobs keep what they must remember in tables of the store instead, where hot keys can also be split.
+"""
 
 from collections.abc import Callable
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from productlake.session import cached
 from productlake.sources import files
 from productlake.sources.store import Store
 from productlake.sources.tables import Table
@@ -28,7 +33,6 @@ def start_job(
     name: str,
     write_batch: Callable[[DataFrame, str, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the named job, calling ``write_batch(rows, load_id, batch_no)`` for each micro-batch.
 
@@ -37,14 +41,24 @@ def start_job(
     or, with ``every`` (such as ``"1 minute"``), keeps running.
     """
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch_no: write_batch(rows, f"{name}-{batch_no}", batch_no))
+        stream.writeStream.foreachBatch(lambda rows, batch_no: write_batch(rows, f"{name}-{batch_no}", batch_no))
         .option("checkpointLocation", store.path(f"progress/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
+def log_deliveries(store: Store, log: Table, rows: DataFrame, load_id: str) -> Column:
+    """Add the rows that are not in the log yet, and return the condition that selects their days in it.
+
+    Copies of a row have the same ``day``, so only the files with the batch's days are searched, however old the log.
+    """
+    with cached(rows.select(*log.columns)) as entries:
+        of_these_days = F.col("day").isin(entries.select(F.collect_set("day")).first()[0])
+        store.insert(log, entries.distinct(), load_id, among=of_these_days)
+    return of_these_days
+
+
 def written_by_job(name: str) -> Column:
     """Whether a row of the store comes from one of the named job's batches."""
     return F.isnotnull("load_id") & F.startswith("load_id", F.lit(f"{name}-"))

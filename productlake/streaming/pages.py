@@ -7,22 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 from productlake.functions.periods import hour_start
 from productlake.jobs.pages import load_parsed, page_load, parse_product_pages, quarantine_faulty
 from productlake.operators.extraction import product_records
-from productlake.operators.keyed import count_by, last_per_key
-from productlake.operators.pages import IS_EMPTY
+from productlake.operators.keyed import count_by, last_per_key, lookup
 from productlake.operators.records import first_sightings, product_rows
 from productlake.session import in_parallel
 from productlake.sources.feeds import spread
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import PRICES, PRODUCT_CATEGORIES, PRODUCT_TABLES, PRODUCTS, Table
-from productlake.streaming.batches import start_job, written_by_job
+from productlake.streaming.batches import log_deliveries, start_job, written_by_job
 
 PAGE_LOAD = "page_load"
+HOUR = ["hour_start", "page_kind"]
 
 # Each batch's earliest view of each product. Rows of `products` never change, so this is where a fetch
 # that arrives after a later one takes its place as the first.
 SIGHTINGS = Table("product_sightings", PRODUCTS.columns, key=("item_id", "source_id"))
 
+FETCH_LOG = Table(
+    "fetch_log",
+    dict(
+        fetch_id="bigint",
+        run_id="bigint",
+        url="string",
+        page_kind="string",
+        page_no="int",
+        day="date",
+        hour_start="timestamp_ntz",
+        chars="int",
+    ),
+    key=("fetch_id",),
+)
+
 # A log of versions: an hour's current counts are those with the highest batch_no.
 HEALTH = Table(
     "crawl_health",
@@ -79,40 +94,29 @@ def page_load_report(store: Store) -> DataFrame:
 
 
 def start_crawl_health(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep counts of fetches, failures and retries per hour and page kind.
+    """Keep counts of fetches, failures and retries per hour and page kind, however late a fetch arrives.
 
-    Each fetch states two facts: that this fetch happened, and that its page was tried in this hour. Spark's
-    state drops the facts it has seen, so copies count once, and fetches beyond the pages tried are retries.
-    There is no watermark, since no fetch may be dropped for being late; the state holds no HTML.
+    Each fetch is logged once, without its HTML, and a batch counts again only the hours to which it added.
     """
-    facts = (
-        fetches.withColumn("hour_start", hour_start("fetched_at"))
-        .selectExpr("* EXCEPT (html)", f"{IS_EMPTY} AS is_empty", "length(html) AS chars")
-        .selectExpr("*", "explode(array(true, false)) AS of_fetch")
-        .selectExpr(
-            "hour_start",
-            "page_kind",
-            "IF(of_fetch, struct(fetch_id, is_empty, chars), NULL) AS attempt",
-            "IF(of_fetch, NULL, struct(run_id, url, page_no)) AS page",
-        )
-    )
-    counts = (
-        facts.dropDuplicates()
-        .groupBy("hour_start", "page_kind")
-        .agg(
-            F.expr("count(attempt) AS fetches"),
-            F.expr("count_if(attempt.is_empty) AS empty_fetches"),
-            F.expr("count(attempt) - count(page) AS repeat_fetches"),
-            F.expr("coalesce(sum(attempt.chars), 0) AS html_chars"),
-        )
-    )
 
-    def write_batch(changed: DataFrame, load_id: str, batch_no: int) -> None:
-        store.insert(HEALTH, changed.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
+    def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
+        of_these_days = log_deliveries(store, FETCH_LOG, batch, load_id)
+        log = store.read(FETCH_LOG).where(of_these_days)
+        changed_hours = log.where(F.col("load_id") == load_id).select(*HOUR).distinct()
+        counts = lookup(log, changed_hours, HOUR, "left_semi").groupBy(*HOUR).agg(
+            F.expr("count(*) AS fetches"),
+            F.expr("count_if(chars = 0) AS empty_fetches"),
+            F.expr("count(*) - count(DISTINCT struct(run_id, url, page_no)) AS repeat_fetches"),
+            F.expr("sum(chars) AS html_chars"),
+        )
+        store.insert(HEALTH, counts.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
 
-    return start_job(counts, store, "crawl_health", write_batch, every, output_mode="update")
+    entries = fetches.withColumn("hour_start", hour_start("fetched_at")).selectExpr(
+        "* EXCEPT (html, fetched_at)", "CAST(fetched_at AS date) AS day", "coalesce(length(html), 0) AS chars"
+    )
+    return start_job(entries, store, "crawl_health", write_batch, every)
 
 
 def crawl_health(store: Store) -> DataFrame:
     """The current counts of each hour and page kind."""
-    return last_per_key(store.read(HEALTH), ["hour_start", "page_kind"], ["batch_no"]).drop("batch_no", "load_id")
+    return last_per_key(store.read(HEALTH), HOUR, ["batch_no"]).drop("batch_no", "load_id")

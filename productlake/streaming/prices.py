@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from productlake.operators.keyed import last_per_key, lookup
+from productlake.operators.keyed import last_per_key, lookup, union_all
 from productlake.operators.ordered import OrderedGroups, previous_row
 from productlake.operators.prices import IS_REAL_PRICE, SERIES, dated_prices, latest_prices
 from productlake.operators.records import with_currency_code
@@ -12,9 +12,16 @@ from productlake.session import in_parallel
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
 from productlake.sources.tables import PRICES, Table
-from productlake.streaming.batches import START, seed_once, start_job
+from productlake.streaming.batches import log_deliveries, seed_once, start_job
 
 _SERIES = dict(item_id="string", currency_type="string")
+_ONE_OBSERVATION = ("price AS lowest_price", "1L AS observations")
+
+PRICE_LOG = Table(
+    "price_log",
+    dict(scrape_id="bigint", scraped_at="timestamp_ntz", **_SERIES, price="double", day="date"),
+    key=("scrape_id",),
+)
 
 # Both are logs of versions: a series' current row is the one with the highest batch_no.
 CURRENT_PRICES = Table(
@@ -23,6 +30,7 @@ CURRENT_PRICES = Table(
         _SERIES,
         price="double",
         observed_at="timestamp_ntz",
+        scrape_id="bigint",
         lowest_price="double",
         observations="bigint",
         batch_no="bigint",
@@ -50,40 +58,47 @@ def start_current_prices(
 ) -> StreamingQuery:
     """Keep each series' latest and lowest price, starting from the stored history, in any order of arrival.
 
-    Spark's state drops records it has seen and sums up the rest per series; each batch writes only the
-    series that changed. There is no watermark, since a record may be delivered again at any time.
+    Each record is logged once, and a batch merges only its new records into the series that they belong to.
+    At equal times a record beats a stored price, and a higher id beats a lower one.
     """
-    seed_once(store, CURRENT_PRICES, lambda: _summary(dated_prices(store.read(PRICES)), "scrape_timestamp", "price_id"))
-    streamed = _summary(_observations(records, symbols).dropDuplicates(["scrape_id"]), "scraped_at", "scrape_id")
-
-    def write_batch(changed: DataFrame, load_id: str, batch_no: int) -> None:
-        history = store.read(CURRENT_PRICES).where(f"batch_no = {START}")
-        history = history.selectExpr(*SERIES, "struct(price, observed_at, lowest_price, observations) AS stored")
-        merged = changed.join(history, SERIES, "left").selectExpr(
-            *SERIES,
-            "IF(stored.observed_at > observed_at, stored.price, price) AS price",
-            "greatest(stored.observed_at, observed_at) AS observed_at",
-            "least(stored.lowest_price, lowest_price) AS lowest_price",
-            "coalesce(stored.observations, 0) + observations AS observations",
-            f"{batch_no}L AS batch_no",
-        )
-        store.insert(CURRENT_PRICES, merged, load_id)
-
-    return start_job(streamed, store, "current_prices", write_batch, every, output_mode="update")
-
-
-def _summary(observations: DataFrame, time: str, tie_break: str) -> DataFrame:
-    return observations.groupBy(*SERIES).agg(
-        F.expr(f"max_by(price, struct({time}, {tie_break})) AS price"),
-        F.expr(f"max({time}) AS observed_at"),
-        F.expr("min(price) AS lowest_price"),
-        F.expr("count(*) AS observations"),
+
+    def history() -> DataFrame:
+        stored = dated_prices(store.read(PRICES)).withColumnRenamed("scrape_timestamp", "observed_at")
+        return _merged(stored.selectExpr("*", *_ONE_OBSERVATION), "price_id")
+
+    def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
+        log_deliveries(store, PRICE_LOG, batch, load_id)
+        new = store.added_by(PRICE_LOG, load_id).selectExpr("*", "scraped_at AS observed_at", *_ONE_OBSERVATION)
+        changed = new.select(*SERIES).distinct()
+        known = _versions_before(store, CURRENT_PRICES, batch_no, changed).join(changed, SERIES, "left_semi")
+        merged = _merged(union_all([known, new]), "scrape_id")
+        store.insert(CURRENT_PRICES, merged.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
+
+    seed_once(store, CURRENT_PRICES, history)
+    observations = _observations(records, symbols).selectExpr("*", "CAST(scraped_at AS date) AS day")
+    return start_job(observations, store, "current_prices", write_batch, every)
+
+
+def _merged(summaries: DataFrame, tie_break: str) -> DataFrame:
+    latest = f"struct(observed_at, {tie_break})"
+    return summaries.groupBy(*SERIES).agg(
+        F.expr(f"max_by(price, {latest}) AS price"),
+        F.expr(f"max_by({tie_break}, {latest}) AS {tie_break}"),
+        F.expr("max(observed_at) AS observed_at"),
+        F.expr("min(lowest_price) AS lowest_price"),
+        F.expr("sum(observations) AS observations"),
     )
 
 
+def _versions_before(store: Store, table: Table, batch_no: int, needed: DataFrame) -> DataFrame:
+    """The rows that were current before the batch, at least for the series in ``needed``."""
+    versions = store.read(table, needed.select(*SERIES)).where(f"batch_no < {batch_no}")
+    return last_per_key(versions.drop("load_id"), SERIES, ["batch_no"])
+
+
 def current_prices(store: Store) -> DataFrame:
     """Each series' current price, when it was observed, its lowest price and its number of observations."""
-    return last_per_key(store.read(CURRENT_PRICES), SERIES, ["batch_no"]).drop("batch_no", "load_id")
+    return last_per_key(store.read(CURRENT_PRICES), SERIES, ["batch_no"]).drop("scrape_id", "batch_no", "load_id")
 
 
 def start_price_changes(
@@ -99,8 +114,7 @@ def start_price_changes(
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
         arrived = _observations(batch, symbols)
-        versions = store.read(LAST_PRICES, needed=arrived.select(*SERIES)).where(f"batch_no < {batch_no}")
-        known = last_per_key(versions.drop("load_id"), SERIES, ["batch_no"])
+        known = _versions_before(store, LAST_PRICES, batch_no, arrived)
         known = known.selectExpr(*SERIES, "price AS known_price", "struct(scraped_at, scrape_id) AS known_at")
         with Scratch(store.spark) as scratch:
             observations = lookup(arrived.distinct(), known, SERIES)

@@ -62,9 +62,10 @@ def test_page_load(data, store, shuffled, crash):
     assert len({(row.item_id, row.user_id, row.post_timestamp) for row in added}) == len(added)
 
 
-def test_crawl_health(data, store, shuffled, crash):
+@pytest.mark.parametrize("table", [pages.FETCH_LOG, pages.HEALTH], ids=lambda table: table.name)
+def test_crawl_health(data, store, shuffled, crash, table):
     play_with_crash(
-        crash(pages.HEALTH, "crawl_health-1"),
+        crash(table, "crawl_health-1"),
         lambda rows: pages.start_crawl_health(rows, store),
         shuffled(data.shop_pages, 4),
     )
@@ -87,11 +88,12 @@ def test_a_job_can_keep_running_while_files_arrive(spark, data, store, tmp_path)
     assert_rows(pages.crawl_health(store), stated(data, "stream_crawl_health"))
 
 
-def test_current_prices(data, store, shuffled, crash):
+@pytest.mark.parametrize("table", [prices.PRICE_LOG, prices.CURRENT_PRICES], ids=lambda table: table.name)
+def test_current_prices(data, store, shuffled, crash, table):
     def start(records):
         return prices.start_current_prices(records, store, data.currency_symbols)
 
-    play_with_crash(crash(prices.CURRENT_PRICES, "current_prices-1"), start, shuffled(data.scraped_products, 4))
+    play_with_crash(crash(table, "current_prices-1"), start, shuffled(data.scraped_products, 4))
     assert_rows(prices.current_prices(store), stated(data, "stream_latest_prices"))
 
 
