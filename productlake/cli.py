@@ -17,7 +17,7 @@ from productlake.sources.currencies import default_symbols
 from productlake.sources.saved_pages import read_saved_pages
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, STORE_TABLES
-from productlake.streaming.pages import start_page_load
+from productlake.streaming.pages import products_as_first_seen, start_page_load
 
 Options = argparse.Namespace
 
@@ -153,14 +153,14 @@ def readmit_reviews(spark: SparkSession, options: Options) -> DataFrame:
     return upkeep.readmit_reviews(_store(spark, options), options.load_id)
 
 
-def compact_reviews(spark: SparkSession, options: Options) -> DataFrame:
-    """Write the review and language tables to another folder, with one row per site review."""
+def compact_store(spark: SparkSession, options: Options) -> None:
+    """Rewrite the store into a new folder, in fewer files and with one row per site review."""
     store = _store(spark, options)
-    return upkeep.compact_reviews(store.read(REVIEWS), store.read(REVIEW_LANGUAGES), Store(spark, options.target))
+    upkeep.compact_store(store, Store(spark, options.target), products_as_first_seen(store))
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on a data folder or a store."""
     return all_queries()[options.name](spark, options.data)
 
 
@@ -179,7 +179,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --whole-texts --output",
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",
-    compact_reviews: f"{_STORE} --target --output",
+    compact_store: f"{_STORE} --target",
     query: "name --data --output",
 }
 

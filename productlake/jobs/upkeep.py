@@ -156,3 +156,16 @@ def compact_reviews(reviews: DataFrame, tags: DataFrame, target: Store, load_id:
     target.insert(REVIEWS, reviews.join(kept, "review_id", "left_semi"), load_id)
     target.insert(REVIEW_LANGUAGES, moved_tags, load_id)
     return kept
+
+
+def compact_store(source: Store, target: Store, products: DataFrame | None = None) -> None:
+    """Rewrite the eight tables into a new store, in fewer files and with one row per site review.
+
+    ``products`` stands in for the source's product table, which is how a stream's corrections are folded in.
+    """
+    load_id = "compaction"
+    for table in STORE_TABLES:
+        if table not in (REVIEWS, REVIEW_LANGUAGES):
+            rows = products if table is PRODUCTS and products is not None else source.read(table)
+            target.insert(table, rows.hint("rebalance"), load_id)
+    compact_reviews(source.read(REVIEWS), source.read(REVIEW_LANGUAGES), target, load_id)

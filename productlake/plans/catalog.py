@@ -10,13 +10,13 @@ from productlake.sources.feeds import Dataset
 
 
 def newest_products_per_category(spark: SparkSession, data_dir: str, count: int = DEFAULT_MAX_PRODUCTS) -> DataFrame:
-    """The newest products of every granular category, by default as many as a catalog run takes."""
+    """The most recently first seen products of each granular category, by default as many as a run takes."""
     data = Dataset(spark, data_dir)
     return catalog.newest_products(data.products, data.product_categories, count)
 
 
 def assemble_scraped_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested product of each visit: its three categories, its price record and its reviews."""
+    """One nested document per product visit, with its categories, its price and the reviews it saw."""
     data = Dataset(spark, data_dir)
     return documents.visit_documents(data.scraped_products, data.scraped_reviews, data.currency_symbols)
 
@@ -28,7 +28,7 @@ def assemble_scraped_product_pages(spark: SparkSession, data_dir: str, page_size
 
 
 def assemble_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested document per stored product, rebuilt from the normalised tables."""
+    """One nested document per stored product, with its category names, all its prices and all its review ids."""
     data = Dataset(spark, data_dir)
     return documents.product_documents(
         data.products, data.categories, data.product_categories, data.prices, data.reviews
@@ -44,36 +44,42 @@ def assemble_stored_product_pages(spark: SparkSession, data_dir: str, page_size:
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, reviews and mean rating at every level of the category hierarchy."""
+    """Each category's distinct products, their reviews and mean rating, those of categories below it included."""
     data = Dataset(spark, data_dir)
     return catalog.rollup(data.categories, data.product_categories, data.reviews)
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories whose scraped name or parent contradicts the stored one, which first-write-wins would hide."""
+    """The names and parents in scraped paths that differ from the stored category's.
+
+    Stored categories never change, so this is the only place where a renamed or moved one shows.
+    """
     data = Dataset(spark, data_dir)
     return catalog.conflicts(data.scraped_products, data.categories)
 
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of categories that list the same products, so that catalogs which repeat others can be skipped."""
+    """Each pair of categories with products in common. A share near 1 marks a catalog that adds little."""
     return catalog.overlap(Dataset(spark, data_dir).product_categories)
 
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's range, current dollar prices and customer ratings."""
+    """Per brand, whatever its case: products, their mean latest dollar price, reviews and mean rating."""
     data = Dataset(spark, data_dir)
     return catalog.brand_summary(data.products, data.prices, data.reviews)
 
 
 def language_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which languages each main category is reviewed, and how each language rates it."""
+    """Per main category and review language: the number of reviews, their share and their mean rating.
+
+    Untagged reviews count as ``pending``, and those tagged without a language as ``unknown``.
+    """
     data = Dataset(spark, data_dir)
     return catalog.language_mix(data.reviews, data.review_languages, data.products, data.categories)
 
 
 def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A granular category for each scraped product that lacks breadcrumbs and so cannot be stored.
+    """A likely granular category, from name and description, for products scraped without breadcrumbs.
 
     Stored products whose id ends in 0 or 5 are withheld from learning and get one too, to measure the method.
     """

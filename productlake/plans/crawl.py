@@ -13,7 +13,10 @@ from productlake.sources.store import Store
 
 
 def walk_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of every catalog, numbered along its next links from the first page."""
+    """Each run's catalog pages with their depth along next links, from every page that nothing links to.
+
+    Chains that merge both list the pages they share. There is no limit on depth.
+    """
     catalogs = run_pages(
         parse_pages(Dataset(spark, data_dir).fetches, "catalog"), "next_url", "array_size(entries) AS entries"
     )
@@ -21,12 +24,15 @@ def walk_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the next links from each catalog page end, to find catalogs that were cut short or loop."""
+    """For each catalog page of a run: how many pages lie ahead, and whether they end, break off or loop."""
     return chain_ends(materialize(run_pages(parse_pages(Dataset(spark, data_dir).fetches, "catalog"), "next_url")))
 
 
 def walk_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many review pages each run could read of each product, and why paging stopped."""
+    """Per run and product: the review pages and reviews that paging gets through, and what stops it.
+
+    Paging stops at the run's limit, at a missing or empty page, or after the last one.
+    """
     data = Dataset(spark, data_dir)
     pages = parse_pages(data.fetches, "review", review_texts=False)
     attempts = latest_attempts(pages, "array_size(reviews) AS review_count", "has_next")
@@ -34,7 +40,10 @@ def walk_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest links from each run's start to each page it fetched; null exposes a fetch nothing leads to."""
+    """The fewest links from each run's start to each home, catalog and item page it has.
+
+    Null marks a page that the fetcher got although no link of the run leads there.
+    """
     data = Dataset(spark, data_dir)
     other_urls = "coalesce(menu_links.url, array_append(entries, newest_url)) AS other_urls"
     listings = run_pages(parse_pages(data.fetches, "home", "catalog"), "next_url", other_urls)
@@ -44,17 +53,20 @@ def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fetcher's next work list: the pages that are linked but were never fetched with content."""
+    """Write and return the fetcher's next work list: linked pages that no run has got with content.
+
+    The number of pages linking to each, and of failed attempts, help the fetcher to choose.
+    """
     data = Dataset(spark, data_dir)
     return publish_work_list(Store.working_copy(data, out_dir), data.fetches, "frontier")
 
 
 def catalog_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products entered, left or changed place on each catalog page since its previous crawl."""
+    """For each catalog page that was crawled before: its products that are new, gone, moved or in place."""
     return monitoring.listing_changes(Dataset(spark, data_dir).fetches)
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawl run: how many pages were fetched, failed and parsed."""
+    """One row per crawl run: its fetches, the empty and unreadable ones, and the products and reviews found."""
     data = Dataset(spark, data_dir)
     return monitoring.run_report(data.fetches, data.crawl_runs)

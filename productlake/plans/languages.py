@@ -15,7 +15,7 @@ from productlake.sources.tables import REVIEW_LANGUAGES
 
 
 def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEFAULT_BUDGET) -> DataFrame:
-    """The next reviews to send to a language service, each with the text that is sent."""
+    """The untagged reviews within one run's budget, lowest ids first, with the excerpt a service would be sent."""
     data = Dataset(spark, data_dir)
     pending = languages.untagged(data.reviews, data.review_languages)
     return pending.where(languages.within_budget(data.reviews, data.review_languages, budget)).select(
@@ -28,7 +28,10 @@ def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEF
 def enrich_review_languages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: int | None = DEFAULT_BUDGET
 ) -> DataFrame:
-    """One enrichment run: tag untagged reviews up to the budget, and list the tags that such runs have stored."""
+    """One enrichment run: tag untagged reviews up to the budget, and list the tags that such runs have stored.
+
+    A review without a letter in its opening gets ``no_result``, which also counts as a tag.
+    """
     store = Store.working_copy(Dataset(spark, data_dir), out_dir)
     enrich.enrich(store, "enrichment", budget)
     return store.added_by(REVIEW_LANGUAGES, "enrichment").selectExpr(
@@ -52,13 +55,16 @@ def resume_language_enrichment(
 
 
 def classify_language_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language service's raw replies, sorted into ok, no_result, quota, error and malformed."""
+    """Each recorded reply of the language service with its outcome and its first result or error code."""
     classified = replies.classify(Dataset(spark, data_dir).language_replies)
     return classified.select("reply_id", "review_id", "status", "language_name", "percentage", "error_code").distinct()
 
 
 def enrich_from_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and list tags from recorded replies, skipping errors and ending each session when its quota runs out."""
+    """Tag untagged reviews from their earliest successful reply, and list the tags.
+
+    Whatever a session received after a quota error is ignored. Failed replies are logged.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     enrich.store_replies(store, data.language_replies, "replies")

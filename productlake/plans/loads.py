@@ -30,23 +30,38 @@ def _load_runs(spark: SparkSession, data_dir: str, out_dir: str | None, run_kind
 
 
 def scrape_site_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every whole-site run and list the products it took from each department."""
+    """Load all whole-site runs and list the products that each took from each department.
+
+    Every department on the home page is walked like a catalog of its own, under the run's cap. ``seq`` is a
+    product's place in that walk, and ``is_new`` says that the store lacked it before.
+    """
     taken = _load_runs(spark, data_dir, out_dir, "site")
     return taken.selectExpr("run_id", "catalog_url AS department_url", "seq", "item_id", "price", "is_new")
 
 
 def scrape_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every single-catalog run and list the products it took, in catalog order."""
+    """Load all single-catalog runs and list the products that each took, in catalog order.
+
+    Only entries whose product page could be read count towards a run's cap; one listed twice counts twice.
+    """
     return _load_runs(spark, data_dir, out_dir, "catalog").drop("catalog_url")
 
 
 def scrape_item_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every single-product run and report its product and the new reviews it found."""
+    """Load all single-product runs and give one row per run: its product, price and new reviews.
+
+    Review pages are read from the first until the run's limit, a gap, or a page with nothing newer than the store
+    has. A run whose product page is missing or unreadable has nulls.
+    """
     return _load_runs(spark, data_dir, out_dir, "item").drop("currency_type")
 
 
 def load_fetched_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all item and review fetches, whatever their run, and report what each product gained."""
+    """Load every item and review fetch, ignoring runs and caps, and show what each product gained.
+
+    A new product comes from its earliest fetch with a name and sound breadcrumbs. Prices and reviews are kept for
+    any product that is stored by then.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     page_jobs.load_pages(store, read_pages(spark, data.path("shop_pages")), data.currency_symbols, "pages")
@@ -54,14 +69,17 @@ def load_fetched_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_scraped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the product and review records as one batch and report what each of the seven tables gained."""
+    """Load both record feeds as one batch and count, per table, the rows it had and those added."""
     data, _, load = _record_load(spark, data_dir, out_dir)
     load.run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
     return load.report()
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A recovery drill: load month by month, stop between the last month's products and prices, and restart."""
+    """A recovery drill: load month by month, stop between the last month's products and prices, and restart.
+
+    The counts per month are read back from the store, and equal those of a load that was never stopped.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     for progress in load_month_by_month(store, data.scraped_products, data.currency_symbols):
@@ -73,7 +91,10 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def create_and_import_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create a namespace with the eight tables, import the export, and count what was imported and rejected."""
+    """Set up a namespace with the eight tables, import the export, and count rows imported and rejected.
+
+    A row is rejected if its parent is absent or was rejected itself.
+    """
     root = out_dir or unused_path(spark, "store")
     store = Store(spark, root, namespace=f"shop_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
     upkeep.import_export(store, Dataset(spark, data_dir))
@@ -81,13 +102,19 @@ def create_and_import_store(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def shape_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product record in the types and widths of the product table."""
+    """Each product record as a row of the product table, valid or not.
+
+    Texts are cut to the table's widths, and a number that cannot be read becomes null.
+    """
     rows = records.product_rows(Dataset(spark, data_dir).scraped_products)
     return rows.withColumnRenamed("source_id", "scrape_id").drop("first_seen_at").distinct()
 
 
 def merge_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the scraped categories to the three category tables and list them all; the first write wins."""
+    """Add the categories of sound scraped paths to their tiers, and list old and new ones.
+
+    A new category takes its name, URL and parent from the earliest record that shows it.
+    """
     data, store, load = _record_load(spark, data_dir, out_dir)
     load.add_categories(data.scraped_products)
     added = [store.written(table).selectExpr("*", f"'{tier}' AS tier") for tier, table in TIERS.items()]
@@ -97,7 +124,10 @@ def merge_categories(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def merge_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a product table of the exported products and those that they lack; stored rows never change."""
+    """Write a product table of the exported products and those that they lack, and return it.
+
+    A new product is its earliest valid record, named by ``scrape_id``. Invalid records are quarantined.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
     store.insert(PRODUCTS, data.products, "export")
     load = Load(store, "records")
@@ -109,7 +139,10 @@ def merge_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def merge_product_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the pairs of product and category whose two ends are stored, and list all pairs."""
+    """Link stored products to the stored categories they were scraped in, and list all links.
+
+    Links are never removed, so a product that has moved stands in both categories.
+    """
     data, store, load = _record_load(spark, data_dir, out_dir)
     screened = records.screen_links(data.scraped_products, store.read(PRODUCTS), store.read(GRANULAR_CATEGORIES))
     in_parallel(spark, lambda: load.add_links(screened), lambda: load.quarantine(screened))
@@ -117,7 +150,10 @@ def merge_product_categories(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def append_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append one price per visit of a stored product to the history, and list the rows appended."""
+    """Add each visit's price to the history of its stored product, and list the rows added.
+
+    An unchanged price is an observation too. A price of 0 is none, and an unknown symbol is quarantined.
+    """
     data, store, load = _record_load(spark, data_dir, out_dir)
     screened = records.screen_prices(data.scraped_products, data.currency_symbols, store.read(PRODUCTS))
     in_parallel(spark, lambda: load.add_prices(screened), lambda: load.quarantine(screened))
@@ -127,7 +163,10 @@ def append_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def append_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the reviews that are newer than their product's newest stored one, and list the rows appended."""
+    """Add the scraped reviews that are newer than their product's newest stored one, and list them.
+
+    A review seen on several visits is stored as the earliest of them showed it.
+    """
     data, store, load = _record_load(spark, data_dir, out_dir)
     screened = records.screen_reviews(data.scraped_reviews, store.read(PRODUCTS))
     in_parallel(spark, lambda: load.add_reviews(screened), lambda: load.quarantine(reviews=screened))
@@ -145,7 +184,10 @@ def readmit_quarantined_reviews(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check both record feeds before loading, quarantine the violating records, and list every violation."""
+    """Check both record feeds without loading them: one row per record and rule that it breaks.
+
+    The records are kept whole in the quarantine, with a count per feed and reason beside it.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     found = upkeep.check_records(store, data.scraped_products, data.scraped_reviews, data.currency_symbols, "check")
@@ -153,7 +195,11 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def refresh_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the latest scraped name, brand and rating into a current-products table, and return that table."""
+    """Keep each product's latest name, brand and rating in a table of its own, and return that table.
+
+    ``action`` tells whether the latest record brought a new product, other values than those stored, or nothing
+    new.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     upkeep.refresh(store, data.scraped_products, "refresh")

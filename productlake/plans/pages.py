@@ -14,7 +14,10 @@ from productlake.sources.tables import QUARANTINED_PAGES
 
 
 def extract_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The departments that home pages offer, on how many fetches, and when last."""
+    """Each department name and URL in the menus of home pages, with its number of fetches and the latest.
+
+    Departments that only repeat other catalogs are left out.
+    """
     homes = distinct_pages(Dataset(spark, data_dir).shop_pages, "home")
     return (
         extraction.department_links(homes, "fetched_at")
@@ -24,19 +27,22 @@ def extract_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product links of every catalog fetch, in page order, with the ids in their URLs."""
+    """One row per product link on each catalog fetch, numbered in page order, with the id in its URL."""
     entries = extraction.catalog_entries(distinct_pages(Dataset(spark, data_dir).fetches, "catalog"), "fetch_id", "url")
     return entries.selectExpr("fetch_id", "entry_no", "url AS page_url", "item_url", "item_id")
 
 
 def extract_catalog_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link to the next page and the link that sorts by newest, for every catalog fetch with content."""
+    """Where each catalog fetch with content leads: its next page and its newest-first ordering."""
     catalogs = distinct_pages(Dataset(spark, data_dir).fetches.where("html <> ''"), "catalog")
     return catalogs.select("fetch_id", "next_url", "has_sort_box", "newest_url")
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed product fields of every item fetch that shows a product, uncut."""
+    """The cleaned and typed product fields of each item fetch that shows a product.
+
+    An absent element gives null and an empty one ''. Nothing is cut to the store's widths yet.
+    """
     return extraction.product_records(distinct_pages(Dataset(spark, data_dir).fetches, "item")).select(
         F.expr("scrape_id AS fetch_id"),
         "item_id",
@@ -51,14 +57,17 @@ def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main, middle and granular category in the breadcrumbs of every item fetch."""
+    """One row per item fetch and category tier, from the page's breadcrumbs.
+
+    A crumb without an id gives no row. If that leaves no granular category, the deepest other one stands in.
+    """
     return extraction.category_tiers(
         distinct_pages(Dataset(spark, data_dir).fetches, "item").where("has_root"), "fetch_id"
     )
 
 
 def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount, currency and advertised discount of every item fetch that has a price element."""
+    """The amount, symbol, currency code and advertised discount of each item fetch with a price element."""
     data = Dataset(spark, data_dir)
     records = extraction.product_records(distinct_pages(data.fetches, "item").where("product.price IS NOT NULL"))
     return with_currency_code(records, data.currency_symbols).select(
@@ -71,7 +80,7 @@ def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per review on every review fetch."""
+    """One row per review on each review fetch, with its blocks of text joined and its time read."""
     return extraction.review_records(distinct_pages(Dataset(spark, data_dir).fetches, "review")).select(
         F.expr("scrape_id AS fetch_id"),
         "review_no",
@@ -87,23 +96,29 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_review_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which review times are written and the moment each means, so unreadable ones show up."""
+    """Each distinct time text on review pages, its count, and the moment it means.
+
+    A frequent text that means null is a format that the parser does not know yet.
+    """
     return monitoring.review_time_formats(Dataset(spark, data_dir).fetches)
 
 
 def discover_linked_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product and category ids that pages link to, and which of them the store knows."""
+    """Each product or category id in any link on any page, its counts, and whether the store has it."""
     data = Dataset(spark, data_dir)
     return monitoring.linked_ids(data.fetches, data.products, data.categories)
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By day, how often each product field is found, to notice when the shop changes its markup."""
+    """Per day and product field, the share of product pages that have it. A sudden drop means new markup."""
     return monitoring.fill_rates(Dataset(spark, data_dir).fetches)
 
 
 def ingest_page_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fetches that are what was asked for to a partitioned table, quarantine the rest, and report on all."""
+    """File the fetches that brought what was asked for by kind and date, and quarantine the rest.
+
+    The result has each fetch's status and marks the retry that counts as its run's page.
+    """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     page_jobs.ingest(store, read_pages(spark, data.path("shop_pages")), "ingest")
@@ -111,7 +126,7 @@ def ingest_page_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Separate the fetches that cannot be loaded from those that can, and list the former with a reason."""
+    """Divide the fetches into loadable and quarantined ones, and list the latter with their first fault."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
     page_jobs.screen(store, data.fetches, "screening")

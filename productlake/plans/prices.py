@@ -8,7 +8,7 @@ from productlake.sources.feeds import Dataset
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's prices as one time-ordered list per currency, with the latest, lowest and highest."""
+    """One row per product and currency: its dated prices as a list in time order, the last and the extremes."""
     return prices.histories(Dataset(spark, data_dir).prices)
 
 
@@ -18,33 +18,36 @@ def price_history_pages(spark: SparkSession, data_dir: str, page_size: int = 100
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history compressed into periods of constant price, each with the change that began it."""
+    """Each stretch of time in which a product's price in one currency held, and its ratio to the one before."""
     return prices.constant_periods(Dataset(spark, data_dir).prices)
 
 
 def price_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review with the dollar price last observed for its product when it was posted."""
+    """Each review with what its product last cost in dollars when it was posted; null if that is unknown."""
     data = Dataset(spark, data_dir)
     return prices.price_when_reviewed(data.reviews, data.prices)
 
 
 def verify_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertised discount tested against what the product cost in the 30 days before."""
+    """Whether each advertised discount is a new low, merely lower or not lower than in the 30 days before."""
     return prices.discount_verdicts(Dataset(spark, data_dir).prices)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices that were probably misread, such as by a lost decimal point."""
+    """The prices over ten times above or below the median of their product and currency: likely misreadings."""
     return prices.outliers(Dataset(spark, data_dir).prices)
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-on-month price movement per main category, from the products observed in both months."""
+    """Per main category and month: the geometric mean of its products' price changes since the month before.
+
+    Only products priced in both months take part, so a changing range does not move the index.
+    """
     data = Dataset(spark, data_dir)
     return prices.monthly_index(data.prices, main_categories(data.products, data.categories))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the price range of every main category and currency over the whole history."""
+    """Estimated 10th, 50th and 90th percentiles of all observed prices, per main category and currency."""
     data = Dataset(spark, data_dir)
     return prices.quantiles(data.prices, main_categories(data.products, data.categories))

@@ -11,38 +11,51 @@ from productlake.sources.store import Store
 
 
 def review_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's newest stored review time, from which its next scrape continues."""
+    """Each product's mark, the time of its newest stored review, with its reviews and those tied at the mark."""
     data = Dataset(spark, data_dir)
     return increments.mark_report(data.products, data.reviews)
 
 
 def stop_at_stale_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit's new review records up to the first page that brings nothing new."""
+    """The new review records that a crawler keeps if it ends a visit at the first page without any.
+
+    Only a visit's first ten pages are read, and all visits are judged by the stored marks.
+    """
     data = Dataset(spark, data_dir)
     kept = increments.before_stale_page(data.scraped_reviews, increments.marks(data.reviews))
     return kept.select("record_id", "scrape_id", "item_id", "page_no").distinct()
 
 
 def backfill_review_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backlog of review scrapes replayed at once, as if each visit had advanced the mark before the next."""
+    """Per visit of a backlog: the mark it would meet after all earlier ones, and how its records compare."""
     data = Dataset(spark, data_dir)
     return increments.replay_visits(data.scraped_reviews, increments.marks(data.reviews))
 
 
 def recover_missed_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append and list the reviews that the strictly-newer rule loses: those tied with the mark or published late."""
+    """Store and list the scraped reviews that are absent from the store yet not newer than the mark.
+
+    Most review times are bare dates, so a review from the mark's own day is a ``tie``; one that the shop published
+    late is ``older``.
+    """
     data = Dataset(spark, data_dir)
     return upkeep.recover_reviews(Store.working_copy(data, out_dir), data.scraped_reviews, "recovery")
 
 
 def stable_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 64-bit key for every scraped review that stays the same across runs and retries."""
+    """A repeatable 64-bit key per scraped review: its stored id, or else a hash of product and site id.
+
+    Fails with ``KeyCollision`` rather than give two reviews one key.
+    """
     data = Dataset(spark, data_dir)
     return increments.stable_keys(data.scraped_reviews, data.reviews)
 
 
 def dedupe_stored_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the review and language tables with one row per site review, and list the rows that stay."""
+    """Write the review and language tables with one row per site review, and list the rows that stay.
+
+    The first stored copy stays and inherits the first tag of any copy.
+    """
     data = Dataset(spark, data_dir)
     return upkeep.compact_reviews(
         data.reviews, data.review_languages, Store(spark, out_dir or unused_path(spark, "store"))
@@ -50,33 +63,36 @@ def dedupe_stored_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def paginate_reviews_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's reviews, most recent first, dealt into pages of five as the shop shows them."""
+    """Each stored review's rank and page when its product shows five reviews a page, newest first."""
     return reviews.newest_first_pages(Dataset(spark, data_dir).reviews)
 
 
 def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review count that the shop shows against the reviews stored, to see what page limits left behind."""
+    """Per product: how many reviews the shop claims, how many distinct ones are stored, and the shortfall."""
     data = Dataset(spark, data_dir)
     return reviews.coverage(data.products, data.scraped_products, data.reviews)
 
 
 def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's review volume and rating, month by month and to date."""
+    """Per product and month: the number and mean of its rated reviews, and both figures to date."""
     return reviews.rating_trend(Dataset(spark, data_dir).reviews)
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the different user names active per month, per year and overall."""
+    """Reviews and different user names per month, per year and overall; the names are a close estimate."""
     return reviews.active_names(Dataset(spark, data_dir).reviews)
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with at least 0.1% of all reviews, which need deeper and more frequent scraping."""
+    """The products that hold at least 0.1% of all reviews, and so outrun an ordinary page limit."""
     return reviews.hot_products(Dataset(spark, data_dir).reviews)
 
 
 def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated stars for unrated reviews, and for a fifth of the rated ones, withheld to measure the error."""
+    """Stars for the reviews that have none, estimated from the words of their title and text.
+
+    A fifth of the rated reviews is withheld from learning and estimated too, so that the error can be measured.
+    """
     origin = f"CASE WHEN {reviews.STARS} IS NULL THEN 'unrated' WHEN review_id % 5 = 0 THEN 'withheld' END AS origin"
     divided = spread(Dataset(spark, data_dir).reviews, "review_id").selectExpr("*", origin)
     return estimate_ratings(divided.where("origin IS NULL"), divided.where("origin IS NOT NULL"), "origin")

@@ -21,7 +21,7 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Data
 
 
 def stream_page_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each product as soon as its page arrives, and report each product's final state."""
+    """Load pages batch by batch as they arrive, and give the final state of each product seen."""
     data, store = _open(spark, data_dir, out_dir)
     replay = Replay(data.shop_pages, "fetch_id", store.path("replays/page_load"))
     play(lambda fetches: pages.start_page_load(fetches, store, data.currency_symbols), replay)
@@ -29,7 +29,7 @@ def stream_page_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count fetches, failures and retries per hour and page kind while pages arrive."""
+    """Keep hourly counts of fetches, empty fetches, retries and HTML size per page kind, and return them."""
     data, store = _open(spark, data_dir, out_dir)
     replay = Replay(data.shop_pages, "fetch_id", store.path("replays/crawl_health"))
     play(lambda fetches: pages.start_crawl_health(fetches, store), replay)
@@ -37,7 +37,7 @@ def stream_crawl_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store only the new reviews from a stream of scrapes, advancing each product's mark, and list them."""
+    """Store from a stream of scrapes the reviews that are newer than all before them, and list those."""
     data, store = _open(spark, data_dir, out_dir)
     replay = Replay(data.scraped_reviews, seconds_of("scraped_at"), store.path("replays/new_reviews"))
     play(lambda records: reviews.start_new_reviews(records, store), replay)
@@ -46,7 +46,10 @@ def stream_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_attach_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """File a stream of reviews under the products of a stream of visits, and report those left without one."""
+    """Match a stream of reviews with a stream of visits, and list the reviews under their visit's product.
+
+    Reviews whose visit never came are written to a table of their own.
+    """
     data, store = _open(spark, data_dir, out_dir)
     replays = in_parallel(
         spark,
@@ -62,7 +65,7 @@ def stream_attach_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_language_tagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag reviews with their language as they arrive, using a detector trained once, and list the tags added."""
+    """Train and save a detector, tag each untagged review of a stream with it, and list the tags added."""
     data, store = _open(spark, data_dir, out_dir)
     detector, replay = in_parallel(
         spark,
@@ -75,7 +78,7 @@ def stream_language_tagging(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every product's current price up to date from a stream of records, and return the final table."""
+    """Maintain each product's latest and lowest price per currency from a stream of records, and return them."""
     data, store = _open(spark, data_dir, out_dir)
     replay = Replay(data.scraped_products, "scrape_id", store.path("replays/current_prices"))
     play(lambda records: prices.start_current_prices(records, store, data.currency_symbols), replay)
@@ -83,7 +86,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Emit an event whenever a scraped price differs from the product's last known one, and list all events."""
+    """Record each scraped price that differs from the one before it, stored or streamed, and list these events."""
     data, store = _open(spark, data_dir, out_dir)
     replay = Replay(data.scraped_products, seconds_of("scraped_at"), store.path("replays/price_changes"))
     play(lambda records: prices.start_price_changes(records, store, data.currency_symbols), replay)

@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.sources import tables
+from productlake.operators.keyed import union_all
+from productlake.sources import files, tables
 from productlake.sources.tables import Table, ddl
 
 Columns = Mapping[str, str]
@@ -101,11 +102,14 @@ def _exported(table: Table) -> Columns:
 
 
 def _member(name: str, columns: Columns) -> cached_property:
-    return cached_property(lambda data: data.spark.read.schema(ddl(columns)).parquet(data.path(name)))
+    return cached_property(lambda data: data.read(name, columns))
 
 
 class Dataset:
-    """A folder with the feeds and an export of the store, each as ``<name>.parquet``."""
+    """A folder with the feeds and an export of the store, each as ``<name>.parquet``.
+
+    A store's own folder will do as well, for work that needs none of the feeds.
+    """
 
     crawl_runs = _member("crawl_runs", CRAWL_RUNS)
     shop_pages = _member("shop_pages", SHOP_PAGES)
@@ -113,7 +117,6 @@ class Dataset:
     scraped_reviews = _member("scraped_reviews", SCRAPED_REVIEWS)
     language_replies = _member("language_replies", LANGUAGE_REPLIES)
     currency_symbols = _member("currency_symbols", CURRENCY_SYMBOLS)
-    categories = _member("categories", dict(tables.MAIN_CATEGORIES.columns, tier="string"))
     products = _member("products", _exported(tables.PRODUCTS))
     product_categories = _member("product_categories", _exported(tables.PRODUCT_CATEGORIES))
     prices = _member("prices", _exported(tables.PRICES))
@@ -123,10 +126,25 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._is_store = files.exists(spark, f"{self.folder}/{tables.MAIN_CATEGORIES.name}")
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}" if self._is_store else f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str, columns: Columns) -> DataFrame:
+        """The given columns of the named table."""
+        return self.spark.read.schema(ddl(columns)).parquet(self.path(name)).selectExpr(*columns)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        """The categories of all tiers, which an export keeps in one table and a store in three."""
+        if not self._is_store:
+            return self.read("categories", dict(tables.MAIN_CATEGORIES.columns, tier="string"))
+        return union_all(
+            self.read(table.name, table.columns).selectExpr("*", f"'{tier}' AS tier")
+            for tier, table in tables.TIERS.items()
+        )
 
     @cached_property
     def fetches(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The command line, on a three-product shop that is made up for the tests."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -99,6 +100,22 @@ def test_import_load_and_tag(spark, data_root, tmp_path):
     assert store.added_by(REVIEW_LANGUAGES, "tags").count() == 25
 
 
+def test_a_compacted_store_has_the_late_first_sighting_and_can_be_queried(spark, build_shop, tmp_path):
+    inbox, store, target = (tmp_path / name for name in ("inbox", "store", "target"))
+    inbox.mkdir()
+    for day in (9, 2):
+        fetched = build_shop(shop_pages=[(day, 1, "/pp_1.html", "item", None, datetime(2024, 7, day), product(1))])
+        shutil.copy(f"{fetched}/shop_pages.parquet", inbox / f"{day}.parquet")
+        main(["stream-pages", "--pages", str(inbox), "--store", str(store)])
+    main(["compact-store", "--store", str(store), "--target", str(target)])
+    assert_rows(
+        Store(spark, target).read(PRODUCTS).select("item_id", "first_seen_at"), [("pp_1", datetime(2024, 7, 2))]
+    )
+    prices = [(datetime(2024, 7, day), 1.0, "PLN", None) for day in (2, 9)]
+    documents = all_queries()["assemble_stored_products"](spark, str(target))
+    assert_rows(documents, [("pp_1", "Lamp 1", "Lamps", None, "Lamps", ["c_1"], prices, [])])
+
+
 def test_tagging_refuses_to_use_up_reviews_without_anything_to_learn_from(spark, tmp_path):
     with pytest.raises(SystemExit, match="no tagged reviews"):
         main(["tag-languages", "--store", str(tmp_path), "--load-id", "a"])
