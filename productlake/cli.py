@@ -16,7 +16,7 @@ from productlake.sources import feeds
 from productlake.sources.currencies import default_symbols
 from productlake.sources.saved_pages import read_saved_pages
 from productlake.sources.store import Store
-from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, STORE_TABLES
+from productlake.sources.tables import REVIEW_LANGUAGES, STORE_TABLES
 from productlake.streaming.pages import products_as_first_seen, start_page_load
 
 Options = argparse.Namespace

@@ -28,6 +28,7 @@ from productlake.sources.tables import (
     PRODUCTS,
     QUARANTINED_RECORDS,
     REVIEWS,
+    STORE_TABLES,
     TIERS,
     Table,
 )
@@ -59,7 +60,7 @@ class Load:
 
     def add_parents(self, product_records: DataFrame) -> None:
         """The first half of a load: categories, then products."""
-        self.store.create(*PRODUCT_TABLES)
+        self.store.create(*STORE_TABLES)
         self.add_categories(product_records)
         self.add_products(shape.screen_products(product_records))
 

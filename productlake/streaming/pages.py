@@ -13,7 +13,7 @@ from productlake.session import in_parallel
 from productlake.sources.feeds import spread
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
-from productlake.sources.tables import PRICES, PRODUCT_CATEGORIES, PRODUCT_TABLES, PRODUCTS, Table
+from productlake.sources.tables import PRICES, PRODUCT_CATEGORIES, PRODUCTS, STORE_TABLES, Table
 from productlake.streaming.batches import log_deliveries, start_job, written_by_job
 
 PAGE_LOAD = "page_load"
@@ -56,7 +56,7 @@ HEALTH = Table(
 
 def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store products, prices and new reviews as their pages arrive. Incomplete pages are quarantined whole."""
-    store.create(*PRODUCT_TABLES)
+    store.create(*STORE_TABLES)
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
         load = page_load(store, load_id)
