@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_OVERLONG_CODE = re.compile(r"&#[0-9]{100,};?")
 _CONDITION = re.compile(r"\.([\w-]+)|#([\w-]+)|\[([\w-]+)=([^\]]*)\]")
 
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
@@ -50,9 +51,14 @@ class Field(NamedTuple):
     read: Callable
 
 
+def _decoded(text):
+    """Python refuses numbers of thousands of digits. No character has such a code, so they become U+FFFD first."""
+    return unescape(_OVERLONG_CODE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _attributes(tag):
     found = _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end())
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
 
 
 def _meets(attributes, conditions):
@@ -90,9 +96,8 @@ class _Tags(dict):
         if name not in self.candidates:
             return name, role, (), None
         attributes = _attributes(tag)
-        return name, role, tuple(
-            [s for s, conditions in self.candidates[name] if _meets(attributes, conditions)]
-        ), attributes
+        matched = [selector for selector, conditions in self.candidates[name] if _meets(attributes, conditions)]
+        return name, role, tuple(matched), attributes
 
 
 class _Page:
@@ -130,7 +135,7 @@ class _Page:
     def text(self, element):
         pieces = self.parts[element + 1 : self.ends[element] : 2]
         text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(_decoded, pieces)) if "&" in text else text
 
     def attributes(self, element):
         return self.tags[self.parts[element]][3]

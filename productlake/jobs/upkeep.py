@@ -16,6 +16,7 @@ from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset
 from productlake.sources.files import materialize
 from productlake.sources.store import Store
 from productlake.sources.tables import (
+    PRICES,
     PRODUCTS,
     QUARANTINED_RECORDS,
     REVIEW_LANGUAGES,
@@ -49,8 +50,13 @@ def import_export(store: Store, export: Dataset, load_id: str = "import") -> Non
     """Create the eight tables if missing and copy an export into them, each table after its parents.
 
     A row that lacks a required value or a parent goes to the quarantine, and so do the rows below it.
+    Import before loading anything: an export whose ids the store has given to other rows is refused.
     """
     store.create(*STORE_TABLES, QUARANTINED_RECORDS)
+    for table in (PRICES, REVIEWS, REVIEW_LANGUAGES):
+        others = store.apart_from(table, load_id)
+        if not others.isEmpty() and not others.join(export.export_of(table), list(table.key), "left_semi").isEmpty():
+            raise ValueError(f"The store's {table.name} already use ids of the export; import it into a new store.")
 
     def copy(table: Table) -> DataFrame:
         rows = _screen_for(store, table, export.export_of(table))

@@ -30,8 +30,10 @@ def untagged(reviews: DataFrame, tags: DataFrame) -> DataFrame:
 
 def within_budget(reviews: DataFrame, tags: DataFrame, budget: int | None) -> Column:
     """The condition on review_id that the first ``budget`` untagged reviews meet. As a filter it reaches the scan."""
-    if budget is None or budget <= 0:
-        return F.lit(budget is None)
+    if budget is None:
+        return F.lit(True)
+    if budget <= 0:
+        return F.lit(False)
     size, low, high = reviews.selectExpr("count(*)", "min(review_id)", "max(review_id)").first()
     if size <= budget:
         return F.lit(True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.paths import NO_PATH
 from productlake.functions.text import distinct_words
 from productlake.operators.bayes import NaiveBayes
 from productlake.operators.keyed import first_per_key, lookup
@@ -20,7 +21,7 @@ RATING_SMOOTHING = 30
 
 def uncategorised_products(records: DataFrame, products: DataFrame) -> DataFrame:
     """The unstored products that were scraped without breadcrumbs, with the texts of the earliest such record."""
-    pathless = records.where("item_id IS NOT NULL AND coalesce(array_size(category_path), 0) = 0").selectExpr(
+    pathless = records.where(f"item_id IS NOT NULL AND {NO_PATH}").selectExpr(
         "item_id", "item_name", "description AS item_description", "scraped_at", "scrape_id"
     )
     return first_per_key(pathless, ["item_id"], ["scraped_at", "scrape_id"]).join(products, "item_id", "left_anti")

@@ -282,9 +282,8 @@ class Maker(random.Random):
     def review_records(self):
         for scrape_id in self.choices(range(220), k=60):
             item_id, scraped_at = self.item(), self.time()
-            for page_no in self.choices(
-                [-1, 0, 0, 0, 1, 1, 2, 10], k=self.randint(1, 8)
-            ) if scrape_id % 9 else range(12):
+            some_pages = self.choices([-1, 0, 0, 0, 1, 1, 2, 10], k=self.randint(1, 8)) if scrape_id % 9 else None
+            for page_no in some_pages or range(12):
                 yield (
                     *(
                         scrape_id,

@@ -185,6 +185,14 @@ def test_violating_records_are_kept_whole_and_counted(data, store):
     assert_rows(store.read(upkeep.VIOLATION_COUNTS), [(*key, count, "a") for key, count in counts.items()])
 
 
+def test_an_import_never_takes_a_loaded_row_for_an_exported_one(spark, data, tmp_path):
+    store = Store(spark, tmp_path)
+    store.insert(tables.REVIEWS, spark.sql("SELECT 7L AS review_id, 'pp_0' AS item_id"), "a load")
+    with pytest.raises(ValueError, match="reviews already use ids"):
+        upkeep.import_export(store, data)
+    assert store.read(tables.PRODUCTS).isEmpty()
+
+
 def test_a_later_refresh_writes_only_what_is_newer(spark, data, store):
     for load_id, condition in (
         ("late", "month(scraped_at) > 2"), ("early", "month(scraped_at) <= 2"), ("again", "true")

@@ -100,6 +100,16 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.text("<>/=!-?&#;'\" apx0\n\0é", max_size=40))
+def test_no_text_makes_the_scanner_fail(junk):
+    assert read(f"<a href=1>{junk}", each("a", record(text=TEXT, url=attribute("href"))))[0][1] == "1"
+
+
+def test_impossible_character_codes_are_replaced():
+    assert read(f"<p>&#{'9' * 5000};&#xD800;&#x110000;</p>", first("p")) == "\N{REPLACEMENT CHARACTER}" * 3
+
+
 def test_fields_become_typed_columns(spark):
     pages = spark.createDataFrame(
         [(1, "<ul><li>a</li><li>b"), (2, "no list"), (3, ""), (4, None)], "id int, html string"
