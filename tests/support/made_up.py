@@ -6,6 +6,7 @@ Values come from short lists, so ties, repeats, loops and missing parents are co
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,24 +23,20 @@ ITEMS = [f"pp_{n}" for n in range(1, 25)]
 CATEGORIES = [f"c_{n}" for n in range(1, 13)]
 CATALOGS = [f"/list/{n}.html?view=grid&page={n}" for n in range(12)]
 TEXTS = [
-    *(
-        "",
-        " ",
-        "12345 !!",
-        "é",
-        "no",
-        "\nPros:\ngood lamp, works well",
-        "GOOD LAMP WORKS WELL",
-        "the lamp broke at once",
-    ),
-    *(
-        "\nbonne lampe, très utile",
-        "la lampe est cassée",
-        "очень хорошая лампа",
-        "🙂🙂🙂 good",
-        "1" * 100 + " good",
-        "🙂 très " * 40,
-    ),
+    "",
+    " ",
+    "12345 !!",
+    "é",
+    "no",
+    "\nPros:\ngood lamp, works well",
+    "GOOD LAMP WORKS WELL",
+    "the lamp broke at once",
+    "\nbonne lampe, très utile",
+    "la lampe est cassée",
+    "очень хорошая лампа",
+    "🙂🙂🙂 good",
+    "1" * 100 + " good",
+    "🙂 très " * 40,
 ]
 NUMBER_TEXTS = [
     None,
@@ -60,25 +57,21 @@ NUMBER_TEXTS = [
     "9" * 20,
 ]
 TIME_TEXTS = [
-    *(
-        "Mar 5,2024",
-        "MAR 10,2024 2:30:00",
-        "apr 09,2024 9:8:7",
-        "\n May 1,2024&nbsp;",
-        "Jun 1,2024",
-        "Jun 2,2024",
-        "Jul 4,2024",
-    ),
-    *(
-        "Feb 30,2024",
-        "Mar 5, 2024",
-        "Jun 1,2024 24:00:00",
-        "Jun 1,2024 1:2:60",
-        "Foo 1,2024",
-        "Jan 1,0000",
-        "yesterday",
-        "",
-    ),
+    "Mar 5,2024",
+    "MAR 10,2024 2:30:00",
+    "apr 09,2024 9:8:7",
+    "\n May 1,2024&nbsp;",
+    "Jun 1,2024",
+    "Jun 2,2024",
+    "Jul 4,2024",
+    "Feb 30,2024",
+    "Mar 5, 2024",
+    "Jun 1,2024 24:00:00",
+    "Jun 1,2024 1:2:60",
+    "Foo 1,2024",
+    "Jan 1,0000",
+    "yesterday",
+    "",
 ]
 PRICE_TEXTS = [
     "$12.50",
@@ -94,35 +87,28 @@ PRICE_TEXTS = [
     "$5 - $7",
 ]
 BODIES = [
-    *(
-        None,
-        "",
-        "<html>busy</html>",
-        "[]",
-        "true",
-        '{"success": tr',
-        '{"success": "true"}',
-        '{"results": []}',
-        "{'success': true}",
-    ),
-    *(
-        '{"success": true} trailing',
-        '{"success": true}, 1',
-        '{"success": true}, 1]',
-        ' {"success": true} ',
-        '{"success": null}',
-    ),
-    *(
-        '{"success": true, "results": []}',
-        '{"success": true, "results": [null]}',
-        '{"success": true, "results": {"a": 1}}',
-    ),
-    *(
-        '{"success": true, "results": [{}], "error": {"code": 104}}',
-        '{"success": false}',
-        '{"success": false, "error": "x"}',
-    ),
-    *('{"success": false, "error": {"code": 104}}', '{"success": false, "error": {"code": 106}}'),
+    None,
+    "",
+    "<html>busy</html>",
+    "[]",
+    "true",
+    '{"success": tr',
+    '{"success": "true"}',
+    '{"results": []}',
+    "{'success': true}",
+    '{"success": true} trailing',
+    '{"success": true}, 1',
+    '{"success": true}, 1]',
+    ' {"success": true} ',
+    '{"success": null}',
+    '{"success": true, "results": []}',
+    '{"success": true, "results": [null]}',
+    '{"success": true, "results": {"a": 1}}',
+    '{"success": true, "results": [{}], "error": {"code": 104}}',
+    '{"success": false}',
+    '{"success": false, "error": "x"}',
+    '{"success": false, "error": {"code": 104}}',
+    '{"success": false, "error": {"code": 106}}',
 ]
 
 
@@ -264,42 +250,86 @@ class Maker(random.Random):
             entry = dict(id=f"c_{self.randint(1, 16)}", name=name, url="/c/" + "u" * self.choice([1, 300]))
             return self.maybe({key: self.maybe(value, chance=0.97) for key, value in entry.items()}, chance=0.97)
 
-        return (
-            *(scrape_id, self.time(), self.maybe(self.maybe(self.item(), "pp_" + "9" * 60))),
-            *(
-                self.maybe(self.choice(["Lamp", "", "🙂" * 250])),
-                self.maybe("/u" * self.choice([1, 150])),
-                self.maybe(self.some(category, 4)),
-            ),
-            *(self.maybe(self.choice(TEXTS)), self.choice([None, "Lumo", "B" * 70]), *self.choices(NUMBER_TEXTS, k=3)),
-            *(
-                self.maybe(self.price()),
-                self.choice(["$", "$", "$", "€", "DKr.", "dkr.", "", None]),
-                self.choice(NUMBER_TEXTS),
-            ),
+        return dict(
+            scrape_id=scrape_id,
+            scraped_at=self.time(),
+            item_id=self.maybe(self.maybe(self.item(), "pp_" + "9" * 60)),
+            item_name=self.maybe(self.choice(["Lamp", "", "🙂" * 250])),
+            item_url=self.maybe("/u" * self.choice([1, 150])),
+            category_path=self.maybe(self.some(category, 4)),
+            description=self.maybe(self.choice(TEXTS)),
+            brand=self.choice([None, "Lumo", "B" * 70]),
+            **dict(zip(["rating", "customer_reviews_count", "customer_answer_count"], self.choices(NUMBER_TEXTS, k=3))),
+            price=self.maybe(self.price()),
+            currency_symbol=self.choice(["$", "$", "$", "€", "DKr.", "dkr.", "", None]),
+            discount=self.choice(NUMBER_TEXTS),
         )
 
     def review_records(self):
+        record_ids = count()
         for scrape_id in self.choices(range(220), k=60):
             item_id, scraped_at = self.item(), self.time()
             some_pages = self.choices([-1, 0, 0, 0, 1, 1, 2, 10], k=self.randint(1, 8)) if scrape_id % 9 else None
             for page_no in some_pages or range(12):
-                yield (
-                    *(
-                        scrape_id,
-                        self.maybe(scraped_at, self.time()),
-                        self.maybe(item_id, self.choice([None, self.item()])),
-                        page_no,
-                    ),
-                    *(
-                        self.maybe(self.randint(0, 40)),
-                        self.choice([None, "Sam", "N" * 120]),
-                        self.choice([None, "", "T" * 310]),
-                    ),
-                    *(self.choice(NUMBER_TEXTS), self.choice([None, "A" * 210]), self.choice(TEXTS)),
-                    self.maybe(self.time() + timedelta(days=self.choice([0, 0, 100]))),
+                yield dict(
+                    record_id=next(record_ids),
+                    scrape_id=scrape_id,
+                    scraped_at=self.maybe(scraped_at, self.time()),
+                    item_id=self.maybe(item_id, self.choice([None, self.item()])),
+                    page_no=page_no,
+                    user_id=self.maybe(self.randint(0, 40)),
+                    user_name=self.choice([None, "Sam", "N" * 120]),
+                    review_title=self.choice([None, "", "T" * 310]),
+                    review_rating=self.choice(NUMBER_TEXTS),
+                    review_attributes=self.choice([None, "A" * 210]),
+                    review_text=self.choice(TEXTS),
+                    post_timestamp=self.maybe(self.time() + timedelta(days=self.choice([0, 0, 100]))),
                 )
 
+    def stored_category(self, category_id, tier):
+        return dict(
+            category_id=category_id,
+            tier=tier,
+            category_name=self.choice(["Lamps", "N" * 100]),
+            category_url="/c/",
+            parent_category_id=None if tier == "main" else self.maybe(self.choice(CATEGORIES), chance=0.8),
+        )
+
+    def stored_product(self, item_id):
+        return dict(
+            item_id=item_id,
+            item_name="Lamp",
+            item_url=item_url(item_id),
+            first_seen_at=self.time(),
+            granular_cat_id=self.choice(CATEGORIES),
+            item_description=self.maybe(self.choice(TEXTS)),
+            item_brand=self.choice([None, "", "Lumo", " LUMO\xa0", "Élan"]),
+            item_rating=self.choice([None, 4.5, NAN]),
+            customer_reviews_count=self.choice([None, 0, 30]),
+        )
+
+    def stored_price(self, number):
+        return dict(
+            price_id=number - 5,
+            item_id=self.item(),
+            price=self.price(),
+            currency_type=self.choice(["USD", "USD", "EUR"]),
+            scrape_timestamp=self.maybe(self.time()),
+            discount_percentage=self.choice([None, 0.0, 10.0, 10.0, -5.0, NAN, INFINITY]),
+        )
+
+    def stored_review(self, number):
+        return dict(
+            review_id=number - 5,
+            item_id=self.choice(ITEMS[:1] * 5 + ITEMS[::2]),
+            user_id=self.maybe(self.randint(0, 30), 0),
+            user_name=self.choice([None, " ", "Sam", " SAM\N{IDEOGRAPHIC SPACE}", f"u{number}"]),
+            review_title=self.maybe("Fine"),
+            review_rating=self.choice([None, 0, 1, 2, 3, 4, 5, 6]),
+            review_text=self.maybe(self.choice(TEXTS)),
+            post_timestamp=self.maybe(self.time()),
+        )
+
     def reply_body(self):
         results = [
             {"language_name": self.choice(["English", "French"]), "percentage": self.choice([50, 86.5, 87.5, 99.49])}
@@ -317,63 +347,24 @@ class Maker(random.Random):
 
     def tables(self):
         runs, fetches = self.crawl()
-        brands = [None, "", "Lumo", " LUMO\xa0", "Élan"]
-        reviewed = ITEMS[:1] * 5 + ITEMS[::2]
         return dict(
             crawl_runs=runs,
             shop_pages=self.delivered(fetches),
             scraped_products=self.delivered([self.product_record(n) for n in range(200)]),
-            scraped_reviews=self.delivered([(n, *record) for n, record in enumerate(self.review_records())]),
+            scraped_reviews=self.delivered(list(self.review_records())),
             language_replies=self.delivered(
                 [(n, n % 7, self.randint(0, 320), self.time(), self.reply_body()) for n in range(300)]
             ),
             currency_symbols=[("$", "USD"), ("€", "EUR"), ("DKr.", "DKK"), ("руб.", "RUB")],
             categories=[
-                (
-                    category,
-                    tier,
-                    self.choice(["Lamps", "N" * 100]),
-                    "/c/",
-                    None if tier == "main" else self.maybe(self.choice(CATEGORIES), chance=0.8),
-                )
+                self.stored_category(category_id, tier)
                 for tier in ("main", "middle", "granular", "seasonal")
-                for category in self.sample(CATEGORIES, 10)
-            ],
-            products=[
-                (
-                    item,
-                    "Lamp",
-                    item_url(item),
-                    self.time(),
-                    self.choice(CATEGORIES),
-                    self.maybe(self.choice(TEXTS)),
-                    self.choice(brands),
-                )
-                + (self.choice([None, 4.5, NAN]), self.choice([None, 0, 30]), None)
-                for item in ITEMS[:15]
+                for category_id in self.sample(CATEGORIES, 10)
             ],
+            products=[self.stored_product(item_id) for item_id in ITEMS[:15]],
             product_categories=sorted({(self.item(), self.choice(CATEGORIES)) for _ in range(60)}),
-            prices=[
-                (n - 5, self.item(), self.price(), self.choice(["USD", "USD", "EUR"]), self.maybe(self.time()))
-                + (self.choice([None, 0.0, 10.0, 10.0, -5.0, NAN, INFINITY]),)
-                for n in self.sample(range(500), 500)
-            ],
-            reviews=[
-                (
-                    n - 5,
-                    self.choice(reviewed),
-                    self.maybe(self.randint(0, 30), 0),
-                    self.choice([None, " ", "Sam", " SAM　", f"u{n}"]),
-                )
-                + (
-                    self.maybe("Fine"),
-                    self.choice([None, 0, 1, 2, 3, 4, 5, 6]),
-                    None,
-                    self.maybe(self.choice(TEXTS)),
-                    self.maybe(self.time()),
-                )
-                for n in self.sample(range(300), 300)
-            ],
+            prices=[self.stored_price(number) for number in self.sample(range(500), 500)],
+            reviews=[self.stored_review(number) for number in self.sample(range(300), 300)],
             review_languages=[
                 (n, self.randint(-5, 320), self.choice([None, "English", "French", "it's"]), self.maybe(90))
                 for n in range(260)

@@ -297,7 +297,10 @@ class Shop:
                     block.one(tag).text for block in node.all("dl", "goodsReviews_itemCont") for tag in ("dt", "dd")
                 ]
                 yield (
-                    *(page.fetch_id, review_no, page.item_id, review.user_id),
+                    page.fetch_id,
+                    review_no,
+                    page.item_id,
+                    review.user_id,
                     None if review.user_id is None else review.name,
                     node.one("strong", "goodsReviews_itemTitleText").text,
                     number(node.one("i", "rating_full").get("data-index"), "[0-9]{1,9}"),
@@ -405,7 +408,9 @@ class Shop:
             pages = by_run[run.run_id]
             reviews = [review for page in pages if page.page_kind == "review" for review in page.reviews]
             yield (
-                *(run.run_id, run.run_kind, len(pages)),
+                run.run_id,
+                run.run_kind,
+                len(pages),
                 sum(not page.html for page in pages),
                 sum(bool(page.html) and not page.root for page in pages),
                 len({page.item_id for page in pages if page.page_kind == "item" and page.root} - {None}),

@@ -49,36 +49,30 @@ def test_conditions_on_ids_and_attributes():
 
 
 PIECES = [
-    *(
-        "<div>",
-        "<div class=box>",
-        "<DIV CLASS='x box'>",
-        "</div>",
-        "</DIV >",
-        "<li class='row'>",
-        "<li>",
-        "</li>",
-        "<li class=row />",
-    ),
-    *(
-        '<a href="/a?b&amp;c" title="<li class=row>">',
-        "<a href=/x/>",
-        "</a>",
-        "<br>",
-        "</br>",
-        "<img src='x'/>",
-        "<!DOCTYPE html>",
-    ),
-    *(
-        "<!-- <li class=row> -->",
-        "<script>'</div><li class=row>'</script>",
-        "text",
-        " \n",
-        "&lt;",
-        "é",
-        "a > b",
-        "1 < 2",
-    ),
+    "<div>",
+    "<div class=box>",
+    "<DIV CLASS='x box'>",
+    "</div>",
+    "</DIV >",
+    "<li class='row'>",
+    "<li>",
+    "</li>",
+    "<li class=row />",
+    '<a href="/a?b&amp;c" title="<li class=row>">',
+    "<a href=/x/>",
+    "</a>",
+    "<br>",
+    "</br>",
+    "<img src='x'/>",
+    "<!DOCTYPE html>",
+    "<!-- <li class=row> -->",
+    "<script>'</div><li class=row>'</script>",
+    "text",
+    " \n",
+    "&lt;",
+    "é",
+    "a > b",
+    "1 < 2",
 ]
 
 
