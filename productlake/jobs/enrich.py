@@ -73,10 +73,17 @@ def add_tags(store: Store, tags: DataFrame, load_id: str) -> None:
     store.insert_numbered(REVIEW_LANGUAGES, tags, load_id, identity=["review_id"])
 
 
-def enrich(store: Store, load_id: str, budget: int | None = DEFAULT_BUDGET, detector_name: str = "default") -> bool:
+def enrich(
+    store: Store,
+    load_id: str,
+    budget: int | None = DEFAULT_BUDGET,
+    detector_name: str = "default",
+    allow_untrained: bool = False,
+) -> bool:
     """Tag up to ``budget`` untagged reviews with a saved detector, lowest ids first; false if there were none.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
+    A store with nothing to learn from would use up all its reviews that way, which takes ``allow_untrained``.
     """
 
     def find_work() -> DataFrame | None:
@@ -88,19 +95,22 @@ def enrich(store: Store, load_id: str, budget: int | None = DEFAULT_BUDGET, dete
 
     store.create(REVIEWS, REVIEW_LANGUAGES)
     work, detector = in_parallel(store.spark, find_work, lambda: saved_detector(store, detector_name))
-    if work is not None:
-        add_tags(store, detector.detect(work), load_id)
-    return work is not None
+    if work is None:
+        return False
+    if not (detector.model.labels or allow_untrained):
+        raise ValueError("The store has no tagged reviews to learn from.")
+    add_tags(store, detector.detect(work), load_id)
+    return True
 
 
-def clear_backlog(store: Store, budget: int, name: str = "backlog") -> None:
+def clear_backlog(store: Store, budget: int, name: str = "backlog", allow_untrained: bool = False) -> None:
     """Run the enrichment until nothing is pending. Run n writes under the load id ``<name>-<n>``.
 
     Nothing is carried from run to run but the store, so this can be stopped and started at any point.
     """
     last_run = backlog_tags(store, name).selectExpr("coalesce(max(run_no), 0)").first()[0]
     for run_no in count(last_run + 1):
-        if not enrich(store, f"{name}-{run_no}", budget):
+        if not enrich(store, f"{name}-{run_no}", budget, allow_untrained=allow_untrained):
             return
 
 

@@ -33,7 +33,7 @@ def enrich_review_languages(
     A review without a letter in its opening gets ``no_result``, which also counts as a tag.
     """
     store = Store.working_copy(Dataset(spark, data_dir), out_dir)
-    enrich.enrich(store, "enrichment", budget)
+    enrich.enrich(store, "enrichment", budget, allow_untrained=True)
     return store.added_by(REVIEW_LANGUAGES, "enrichment").selectExpr(
         "review_id",
         "IF(detected_language IS NULL, 'no_result', 'ok') AS status",
@@ -48,9 +48,8 @@ def resume_language_enrichment(
     """Clear the backlog of untagged reviews in budgeted runs, and list each tag with the run that stored it."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
-    enrich.clear_backlog(
-        store, budget=math.ceil(languages.untagged(data.reviews, data.review_languages).count() / runs)
-    )
+    backlog = languages.untagged(data.reviews, data.review_languages).count()
+    enrich.clear_backlog(store, budget=math.ceil(backlog / runs), allow_untrained=True)
     return enrich.backlog_tags(store).select("review_id", "run_no", "detected_language")
 
 
