@@ -32,7 +32,7 @@ def check(spark, name, folder):
         assert result.columns == columns
     else:
         expected = list(getattr(one_by_one.shop(folder), name)())
-    assert expected
+    assert expected, "This data gives the query no rows, so comparing them would prove nothing."
     assert_rows(result, expected)
 
 
