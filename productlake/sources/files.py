@@ -71,13 +71,17 @@ class Scratch:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def new_path(self) -> str:
+        """A path in this folder that nothing has yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def hold(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once and return them as a Parquet table.
 
         Unlike a cache this cuts the lineage, and unlike a checkpoint later steps read only the columns
         they need and plan their joins on the table's real size.
         """
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
