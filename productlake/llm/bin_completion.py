@@ -103,7 +103,6 @@ class _Search:
             yield (largest, room) if room else (largest,)
             return
         stock = [(size, self.counts[size] - (size == largest)) for size in compress(range(room + 1), self.counts)]
-        stock.reverse()
         sums = _subset_sums(stock, room)
         for total in range(room, max(room - spare, 0) - 1, -1):
             if sums[-1] >> total & 1:
@@ -139,17 +138,15 @@ def _subset_sums(stock: list[tuple[int, int]], room: int) -> list[int]:
 
 
 def _fillings(total: int, stock: list[tuple[int, int]], usable: int, sums: list[int]) -> Iterator[Bin]:
-    """Every choice among the ``usable`` largest sizes that adds up to ``total``.
-
-    Choices whose smallest item is large come first, which saves the small items for gaps that nothing else fits.
-    """
+    """Every choice among the ``usable`` smallest sizes that adds up to ``total``, large items first."""
     if not total:
         yield ()
         return
-    first = bisect_left(sums, 1, hi=usable + 1, key=lambda reached: reached >> total & 1) - 1
-    for index in range(first, usable):
+    for index in reversed(range(bisect_left(stock, (total + 1, 0), hi=usable))):
+        if not sums[index + 1] >> total & 1:
+            return
         size, count = stock[index]
-        for times in range(1, min(count, total // size) + 1):
+        for times in range(min(count, total // size), 0, -1):
             if sums[index] >> (total - times * size) & 1:
                 for rest in _fillings(total - times * size, stock, index, sums):
-                    yield rest + (size,) * times
+                    yield (size,) * times + rest
