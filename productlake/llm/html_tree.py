@@ -33,6 +33,7 @@ IGNORED = _names("body colgroup head html")
 FOREIGN = _names("math svg")
 SCOPE = CELLS | _names("button caption object table template")
 TABLE_SCOPE = _names("table template")
+VISIBILITIES = {"collapse": False, "hidden": False, "visible": True}
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
@@ -121,8 +122,8 @@ class _TreeBuilder:
             return
         self._imply_tags_before(name)
         attributes, parent = self._attributes(name, source), self.open[-1]
-        visibility = attributes.get("visibility")
-        element = Element(name, attributes, visibility == "visible" or parent.is_visible and visibility not in ("hidden", "collapse"))
+        is_visible = VISIBILITIES.get(attributes.get("visibility"), parent.is_visible)
+        element = Element(name, attributes, is_visible)
         is_closed = "hidden" in attributes or name == "dialog" and "open" not in attributes
         if name not in NEVER_SHOWN and attributes.get("display", "none" if is_closed else "") != "none":
             parent.children.append(element)
@@ -136,8 +137,11 @@ class _TreeBuilder:
         if depth is None:
             if name in ("br", "p"):
                 self.open[-1].children.append(Element(name, {}))
-        else:
+        elif name in BLOCKS or name in SCOPE or name in TABLE_PARTS or name in NEVER_SHOWN:
             del self.open[depth:]
+        else:
+            # The end of an inline element leaves the blocks open that began inside it.
+            self.open[depth:] = [element for element in self.open[depth:] if element.name in BLOCKS]
 
     def _imply_tags_before(self, name: str) -> None:
         if name in IMPLIED_ENDS:
