@@ -35,7 +35,8 @@ def fingerprint(sketch: Column | str) -> Column:
 
 def sketch_of_fingerprint(text: Column | str) -> Column:
     """The sketch that ``fingerprint`` wrote."""
-    return F.transform(F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda digits: F.conv(digits, 16, -10).cast("long"))
+    hashes = F.regexp_extract_all(text, F.lit(".{16}"), 0)
+    return F.transform(hashes, lambda digits: F.conv(digits, 16, -10).cast("long"))
 
 
 def merged(first: Column | str, second: Column | str) -> Column:

@@ -55,7 +55,11 @@ def violations(value: Column, schema: Mapping, exempt: str, path: str = "$") ->
     fields = F.when(is_of("object"), value).cast("map<string,variant>")
     items = F.when(is_of("array"), value).cast("array<variant>")
     string = F.when(is_of("string"), value).cast("string")
-    measures = {"number": F.when(is_of("number"), value).cast("double"), "string": F.length(string), "array": F.array_size(items)}
+    measures = {
+        "number": F.when(is_of("number"), value).cast("double"),
+        "string": F.length(string),
+        "array": F.array_size(items),
+    }
     properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
     extra = F.map_filter(fields, lambda name, _: ~name.isin(list(properties)))
 

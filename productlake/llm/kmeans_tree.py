@@ -16,7 +16,7 @@ LLOYD_ROUNDS = 12
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Nodes in breadth-first order. The children of ``n`` are ``firsts[n]`` up to ``firsts[n + 1]``; leaves have none."""
+    """Nodes in breadth-first order. The children of ``n``, if any, are ``firsts[n]`` up to ``firsts[n + 1]``."""
 
     centers: np.ndarray
     firsts: np.ndarray

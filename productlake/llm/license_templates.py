@@ -6,9 +6,9 @@ from importlib.resources.abc import Traversable
 Template = tuple[str, str]
 
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 You should have received a copy of the {name} along with this program."""
 
 GNU_LICENSES = {
@@ -30,7 +30,9 @@ COMMONS_TERMS = {
 }
 
 # A notice is an opening followed by a licence's name.
-NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "is licensed under", "This work is licensed under")
+NOTICE_OPENINGS = (
+    "Licensed under", "Released under", "Distributed under", "is licensed under", "This work is licensed under"
+)
 NOTICE_NAMES = {
     "Apache-2.0": "the Apache License, Version 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",

@@ -67,7 +67,8 @@ def plan_mix(
         pending, decided = lookup(units, targets, ["origin"]).withColumn("copies", rate), []
         most_undecided = targets.agg(F.max("undecided")).first()[0] or 0
         while True:
-            drawn = work.hold(_balance_blocks(pending, block_rows, F.xxhash64("doc_id", F.lit(f"{seed}/{len(decided)}"))))
+            ticket = F.xxhash64("doc_id", F.lit(f"{seed}/{len(decided)}"))
+            drawn = work.hold(_balance_blocks(pending, block_rows, ticket))
             decided.append(drawn.where("copies = floor(copies)"))
             if most_undecided <= block_rows:
                 break

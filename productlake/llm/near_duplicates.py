@@ -32,7 +32,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         digests = work.hold(texts.selectExpr("doc_id", "unhex(sha(text)) AS digest", "octet_length(text) AS bytes"))
         firsts = work.hold(digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("bytes").alias("bytes")))
         sketches = sketch_texts(texts, firsts.selectExpr("node AS doc_id", "bytes"), likeness, work)
-        nodes = lookup(digests, firsts.drop("bytes"), ["digest"]).groupBy("doc_id").agg(F.collect_set("node").alias("all"))
+        copies = lookup(digests, firsts.drop("bytes"), ["digest"])
+        nodes = copies.groupBy("doc_id").agg(F.collect_set("node").alias("all"))
         nodes = work.hold(nodes.withColumn("node", F.array_min("all")))
         same_id = nodes.where("size(all) > 1").selectExpr("explode(all) AS node", "node AS root")
         classes = connected_components(union_all([same_id, *_links(sketches, likeness, work)]), work)
@@ -54,7 +55,9 @@ def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[Dat
     any size with one comparison per text. That is repeated while it pays. Pairs that are still in different
     classes afterwards are all examined, so no link is lost.
     """
-    members = sketches.selectExpr("explode(buckets) AS bucket", "doc_id", "doc_id AS node", "total", "shared", "centrality")
+    members = sketches.selectExpr(
+        "explode(buckets) AS bucket", "doc_id", "doc_id AS node", "total", "shared", "centrality"
+    )
     known, most_links = [], 0
     while True:
         unsettled = work.hold(_unsettled(members, likeness))
@@ -66,7 +69,8 @@ def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[Dat
         if links <= WORTHWHILE_SHARE * most_links or rest.where(F.col("size") > SMALL_BUCKET).count() == 0:
             return [*known, work.hold(_verified(_remaining_pairs(rest, sketches, likeness), sketches, likeness))]
         known = [work.hold(connected_components(union_all(known), work))]
-        members = lookup(rest, known[0], ["node"]).withColumn("node", F.coalesce("root", "node")).select(members.columns)
+        merged = lookup(rest, known[0], ["node"]).withColumn("node", F.coalesce("root", "node"))
+        members = merged.select(members.columns)
 
 
 def _could_reach(overlap: Column, totals: Column, likeness: Likeness) -> Column:

@@ -26,6 +26,7 @@ QUERIES_AT_ONCE = 256
 ROUNDING = 1e-12
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()})
 FOUND_COLUMNS = "query_id long, vec_id long, leaf long, score double"
+PROBE_COLUMNS = "vec_id long, vector array<double>, cell long, leaves array<long>"
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class TreeIndex:
         visits, wanted = 0, max(1, sum(map(len, missing)))
         while True:
             more = max(1, ceil(visits * (WIDENING - 1)))
-            missing = [own[~np.isin(own, list(islice(walk, more)))] if len(own) else own for own, walk in zip(missing, walks)]
+            missing = [own[~np.isin(own, list(islice(walk, more)))] for own, walk in zip(missing, walks)]
             visits, reached = visits + more, 1 - sum(map(len, missing)) / wanted
             if reached >= min(recall, 1):
                 return Calibration(visits, reached)
@@ -114,14 +115,17 @@ class TreeIndex:
                     while sizes[leaves].sum() <= k and (more := list(islice(walk, 1))):
                         leaves += more
                     cells, in_cells = _cells_of(np.sort(leaves), starts, sizes, cell_rows)
-                    yield batch.take(np.full(len(cells), row)).append_column("cell", cells).append_column("leaves", in_cells)
+                    repeated = batch.take(np.full(len(cells), row))
+                    yield repeated.append_column("cell", cells).append_column("leaves", in_cells)
 
         queries = _one_per_id(queries, width)
-        probes = self._work.hold(queries.mapInArrow(plan_visits, "vec_id long, vector array<double>, cell long, leaves array<long>"))
+        probes = self._work.hold(queries.mapInArrow(plan_visits, PROBE_COLUMNS))
         lanes = self._work.hold(probes.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("lanes")))
         asking = lookup(probes, lanes, ["cell"], "inner").withColumn("lane", F.expr("pmod(xxhash64(vec_id), lanes)"))
         # One row per node of the tree, which the sample bounds.
-        layout = queries.sparkSession.createDataFrame(pa.table({"leaf": np.arange(len(sizes)), "start": starts, "size": sizes}))
+        layout = queries.sparkSession.createDataFrame(
+            pa.table({"leaf": np.arange(len(sizes)), "start": starts, "size": sizes})
+        )
         placed = self.rows.join(F.broadcast(layout), "leaf").selectExpr(
             "vec_id", "vector", "leaf", f"(start + pmod(xxhash64(vec_id), size)) DIV {cell_rows} AS cell"
         )

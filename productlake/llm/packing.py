@@ -64,7 +64,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 16_384, step
     ticket = F.xxhash64("doc_id", "piece", "length")
     shard = F.pmod(ticket, F.lit(max(1, ceil(pieces.count() / shard_rows))))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
-    dealt = pieces.select(shard.alias("shard"), ticket.alias("ticket"), length.alias("size"), F.struct("*").alias("row"))
+    dealt = pieces.select(
+        shard.alias("shard"), ticket.alias("ticket"), length.alias("size"), F.struct("*").alias("row")
+    )
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "ascending"), ("ticket", "ascending")])

@@ -53,7 +53,8 @@ def _levels(ids: Column, needs: Column) -> Column:
 
     def release(levels: Column, level: Column) -> Column:
         def advance(waiting: Column) -> Column:
-            return F.zip_with(levels, needs, lambda own, needed: F.coalesce(own, F.when(~F.arrays_overlap(needed, waiting), level)))
+            ready = F.transform(needs, lambda needed: F.when(~F.arrays_overlap(needed, waiting), level))
+            return F.zip_with(levels, ready, lambda earlier, now: F.coalesce(earlier, now))
 
         waiting = F.filter(ids, lambda call_id, index: call_id.isNotNull() & F.get(levels, index).isNull())
         return F.when((level == 0) | F.array_contains(levels, level - 1), let(waiting, advance)).otherwise(levels)
@@ -71,7 +72,8 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
 
     def needs_of(call: Column) -> Column:
-        return F.regexp_extract_all(F.coalesce(F.to_json(parse_strictly(call["arguments"])), F.lit("")), F.lit(REFERENCE))
+        arguments = F.coalesce(F.to_json(parse_strictly(call["arguments"])), F.lit(""))
+        return F.regexp_extract_all(arguments, F.lit(REFERENCE))
 
     def planned(needs: Column) -> Column:
         levels = _levels(F.col("tool_calls.id"), needs)
@@ -79,7 +81,9 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     plans = let(F.transform("tool_calls", needs_of), planned)
     calls = messages.select("conversation", "place", F.posexplode(plans).alias("index", "plan"))
-    calls = calls.select("conversation", "place", "index", "plan.*", parse_strictly("plan.call.arguments").alias("parsed"))
+    calls = calls.select(
+        "conversation", "place", "index", "plan.*", parse_strictly("plan.call.arguments").alias("parsed")
+    )
     faults = F.when(F.col("parsed").isNull(), F.array(F.lit("malformed_arguments")))
     for name, schema in tools.items():
         faults = faults.when(F.col("call.name") == name, violations(F.col("parsed"), schema, REFERENCE))
@@ -88,7 +92,9 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"), F.col("call.arguments").alias("text"),
         faults.otherwise(F.array(F.lit("unknown_tool"))).alias("errors"),
     )
-    needs = calls.select("conversation", "place", "index", F.lit(NEED).alias("side"), F.explode("needs").alias("call_id"))
+    needs = calls.select(
+        "conversation", "place", "index", F.lit(NEED).alias("side"), F.explode("needs").alias("call_id")
+    )
     return union_all([texts, checked, needs])
 
 
@@ -113,13 +119,18 @@ def _steps(events: DataFrame, numbered: DataFrame) -> DataFrame:
         return F.coalesce(parse_strictly(text), F.col(text).cast("variant"))
 
     side = F.col("side")
-    answers = numbered.where((side == RESULT) & F.col("is_open")).selectExpr(*CALL_KEY, "text AS result", "true AS answered")
-    unmet = numbered.where((side == NEED) & (F.col("use") == 0)).selectExpr("conversation", "place", "index", "true AS unmet")
+    answers = numbered.where((side == RESULT) & F.col("is_open")).selectExpr(
+        *CALL_KEY, "text AS result", "true AS answered"
+    )
+    unmet = numbered.where((side == NEED) & (F.col("use") == 0)).selectExpr(
+        "conversation", "place", "index", "true AS unmet"
+    )
     # Both joins are on unique keys, so no conversation or id is hot.
     calls = numbered.where(side == CALL).join(answers.hint("shuffle_hash"), CALL_KEY, "left")
     calls = calls.join(unmet.distinct(), ["conversation", "place", "index"], "left")
     flags = F.expr(
-        "array(if(answered, NULL, 'missing_result'), if(unmet, 'unknown_reference', NULL), if(level IS NULL, 'cycle', NULL))"
+        """array(if(answered, NULL, 'missing_result'), if(unmet, 'unknown_reference', NULL),
+            if(level IS NULL, 'cycle', NULL))"""
     )
     call = {
         "kind": F.lit("call"),
@@ -127,7 +138,9 @@ def _steps(events: DataFrame, numbered: DataFrame) -> DataFrame:
         "errors": F.sort_array(F.array_union("errors", F.array_compact(flags))),
         "json": canonical(arguments=as_json("text"), id=F.col("call_id"), name=F.col("tool"), result=as_json("result")),
     }
-    message = {"kind": F.lit("message"), "errors": F.array(), "json": canonical(content=F.col("text"), role=F.col("role"))}
+    message = {
+        "kind": F.lit("message"), "errors": F.array(), "json": canonical(content=F.col("text"), role=F.col("role"))
+    }
     stray = {
         "kind": F.lit("stray_result"),
         "errors": F.array(F.lit("stray_result")),

@@ -153,7 +153,9 @@ def _common_toxic_features(examples: DataFrame, training: Training) -> np.ndarra
     return np.sort(common.limit(training.max_candidates).toArrow()["feature"].to_numpy())
 
 
-def _telling_features(examples: DataFrame, candidates: np.ndarray, truths: np.ndarray, training: Training) -> np.ndarray:
+def _telling_features(
+    examples: DataFrame, candidates: np.ndarray, truths: np.ndarray, training: Training
+) -> np.ndarray:
     """The candidates that add most to the likelihood ratio of toxic against clean examples."""
 
     def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,8 +31,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 KEPT_FIELDS = {"status": "ARC-Result-Code", "checksum": "ARC-Checksum", "location": "ARC-Location"}
 BATCH_BYTES = 2**22
 
-CAPTURES = "file string, offset long, record_id string, url string, date string, http_head string, bytes long, digest binary"
-REPORT = "arc_file string, warc_file string, records long, revisits long, truncated long, skipped_bytes long, error string"
+CAPTURES = (
+    "file string, offset long, record_id string, url string, date string, http_head string, bytes long, digest binary"
+)
+REPORT = (
+    "arc_file string, warc_file string, records long, revisits long, truncated long, skipped_bytes long, error string"
+)
 RECORDS = (
     "file string, record_id string, record_type string, url string, date string, refers_to string, "
     "payload_digest string, is_intact boolean, http_head string, payload binary"
@@ -76,10 +80,13 @@ def convert_arc(
         captures = _from_files(searched, _captures, CAPTURES).where(F.col("bytes") >= revisit_min_bytes)
         claim = F.struct(F.struct(precedence).alias("rank"), "record_id", "url", "date")
         captures = work.hold(captures.select("file", "offset", "digest", "bytes", claim.alias("claim")))
-        repeated = captures.groupBy("digest", "bytes").agg(F.min("claim").alias("original"), F.count("*").alias("copies"))
+        repeated = captures.groupBy("digest", "bytes").agg(
+            F.min("claim").alias("original"), F.count("*").alias("copies")
+        )
         revisits = lookup(captures, repeated.where("copies > 1"), ["digest", "bytes"], "inner")
         revisits = revisits.where("claim.record_id <> original.record_id").select("file", "offset", "original")
-        by_file = archives.unionByName(revisits, allowMissingColumns=True).repartition(2 * tasks, "file").groupBy("file")
+        orders = archives.unionByName(revisits, allowMissingColumns=True)
+        by_file = orders.repartition(2 * tasks, "file").groupBy("file")
         files.make_folder(spark, warc_folder)
         return Workspace(spark).hold(by_file.applyInArrow(convert, REPORT))
 
@@ -152,7 +159,9 @@ def _convert_file(file: str, name: str, folder: str, originals: dict[int, dict],
 def _equivalent(record: ArcRecord, name: str, original: dict | None) -> tuple[dict[str, str], bytes]:
     """The WARC headers and content that stand for an ARC record."""
     block, head, digest = record.block, record.http_head, sha1(record.block).digest()
-    given = {key: " ".join(value.decode("latin-1").split()) for key, value in record.fields.items() if value.strip(b"-")}
+    given = {
+        key: " ".join(value.decode("latin-1").split()) for key, value in record.fields.items() if value.strip(b"-")
+    }
     headers = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name, record, digest), "WARC-Date": record.date}
     content_type = given.get("content_type", "")
     headers["Content-Type"] = content_type if "/" in content_type else "application/octet-stream"
@@ -191,9 +200,11 @@ def _records(stream: BinaryIO, name: str) -> Iterator[tuple]:
         block = read_up_to(stream, length)
         found = HTTP_HEAD.match(block) if headers.get("content-type", "").startswith("application/http") else None
         head = found[0] if found else b""
-        is_intact = len(block) == length and _sha1_in(headers.get("warc-block-digest")) in (None, sha1(block).hexdigest())
+        declared = _sha1_in(headers.get("warc-block-digest"))
+        is_intact = len(block) == length and declared in (None, sha1(block).hexdigest())
         named = (headers.get(f"warc-{key}") for key in ("record-id", "type", "target-uri", "date", "refers-to"))
-        yield *named, _sha1_in(headers.get("warc-payload-digest")), is_intact, head.decode("latin-1"), block[len(head) :]
+        digest = _sha1_in(headers.get("warc-payload-digest"))
+        yield *named, digest, is_intact, head.decode("latin-1"), block[len(head) :]
 
 
 def _sha1_in(labelled: str | None) -> str | None:

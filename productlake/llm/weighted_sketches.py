@@ -114,7 +114,9 @@ def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, worksp
     counts = asking.applyInArrow(lambda own, known: _count(likeness, blocks, own, known), COUNTS)
     frequencies = workspace.hold(counts.groupBy("part").applyInArrow(_add_up, FREQUENCIES))
     answered = by_block.cogroup(ids.unionByName(frequencies, allowMissingColumns=True).groupBy("block"))
-    sketches = answered.applyInArrow(lambda own, known: _sketch(likeness, count, own, known), from_arrow_schema(SKETCHES))
+    sketches = answered.applyInArrow(
+        lambda own, known: _sketch(likeness, count, own, known), from_arrow_schema(SKETCHES)
+    )
     return workspace.hold(sketches)
 
 
