@@ -3,8 +3,9 @@
 Spark's XPath functions reject pages with unclosed tags, so this step runs in Python. It only finds
 elements and hands back their raw text; all cleaning, typing and checking is left to Spark.
 
-A selector is ``tag`` followed by any of ``.class``, ``#id`` and ``[name=value]``. Comments, scripts
-and styles hold neither elements nor text. An unclosed element ends with its parent or the page.
+A selector is ``tag`` followed by any of ``.class``, ``#id`` and ``[name=value]``. Comments hold nothing;
+scripts and styles hold no elements, only text that is taken as it stands. An unclosed element ends with its
+parent or the page.
 """
 
 import re
@@ -13,6 +14,7 @@ from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from html import unescape
+from html.entities import html5
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -38,9 +40,14 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _OVERLONG_CODE = re.compile(r"&#[0-9]{100,};?")
+_NAMED_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*+[;=]?)")
+_RAW_TEXT_START = re.compile(r"<(script|style)(?=[\s/>])[^>]*+>?", re.ASCII | re.IGNORECASE)
+_RAW_TEXT = re.compile(rf"{_RAW_TEXT_START.pattern}(.*?)(?:</\1\s*>)?\Z", _RAW_TEXT_START.flags | re.DOTALL)
 _CONDITION = re.compile(r"\.([\w-]+)|#([\w-]+)|\[([\w-]+)=([^\]]*)\]")
 
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
+# Scripts and styles are noted like the matches of a selector of this name.
+_RAW = "raw text"
 
 
 class Field(NamedTuple):
@@ -56,9 +63,16 @@ def _decoded(text):
     return unescape(_OVERLONG_CODE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
+def _decoded_value(text):
+    """In an attribute only a whole name is a reference, and not before ``=``, so ``?a=1&currency=USD`` stays."""
+    if "&" not in text:
+        return text
+    return _decoded(_NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", text))
+
+
 def _attributes(tag):
     found = _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end())
-    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _decoded_value(double or single or bare) for name, double, single, bare in found}
 
 
 def _meets(attributes, conditions):
@@ -85,9 +99,11 @@ class _Tags(dict):
         return meaning
 
     def _describe(self, tag):
+        if _RAW_TEXT_START.match(tag):
+            return None, _STANDS_ALONE, (_RAW,), None
         start = _TAG_NAME.match(tag)
         name = sys.intern(start[2].lower()) if start and tag.endswith(">") else None
-        if name in (None, "script", "style"):
+        if name is None:
             return None, _STANDS_ALONE, (), None
         if start[1]:
             return name, _CLOSES, (), None
@@ -134,6 +150,11 @@ class _Page:
 
     def text(self, element):
         pieces = self.parts[element + 1 : self.ends[element] : 2]
+        if raw := self.inside(element, _RAW):
+            pieces = list(map(_decoded, pieces))
+            for at in raw:
+                pieces[(at - element) // 2 - 1] += _RAW_TEXT.match(self.parts[at])[2]
+            return "".join(pieces)
         text = "".join(pieces)
         return "".join(map(_decoded, pieces)) if "&" in text else text
 

@@ -35,12 +35,20 @@ def read(html, field):
         ("<SCRIPT>'<p class=a>no</p>'</Script ><style>p<p class=a>{}</style><p class=a>yes</p>", "yes"),
         ("<script>never closed <p class=a>no</p>", None),
         ("<p class=a>1 < 2 &amp;&nbsp;&#x27;&lt;b&gt;</p>", "1 < 2 &\xa0'<b>"),
+        ("<p class=a>a<script>b</script><style>c</style>d</p>", "abcd"),
+        ("<p class=a>&lt;<SCRIPT type=x>'<b>&lt;</p>'</script >&gt;</p><script>no</script>", "<'<b>&lt;</p>'>"),
+        ("<p class=a>cut <style>off", "cut off"),
     ],
 )
 def test_text_of_the_first_match(html, expected):
     assert read(html, first("p.a")) == expected
 
 
+def test_parameters_in_a_link_are_not_taken_for_character_references():
+    html = "<a href='?wid=1&currency=USD&copy=2&amp;reg&#38;x &lt'>"
+    assert read(html, first("a", attribute("href"))) == "?wid=1&currency=USD&copy=2&reg&x <"
+
+
 def test_conditions_on_ids_and_attributes():
     html = "<a id=x rel=no href=1></a><a rel=next class=c href='?a=1&amp;b=2'></a><a rel=next></a><a href></a>"
     assert read(html, each("a", attribute("href"))) == ["1", "?a=1&b=2", None, ""]
