@@ -1,6 +1,6 @@
 """Recorded replies of a remote language service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.operators.keyed import first_per_key, lookup
@@ -8,31 +8,40 @@ from productlake.operators.keyed import first_per_key, lookup
 # The service's error code for a used-up quota.
 QUOTA_CODE = 104
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def classify(replies: DataFrame) -> DataFrame:
     """Add ``status`` (ok, no_result, quota, error or malformed), ``language_name``, ``percentage`` and ``error_code``.
 
-    The service ranks its results, so the first one counts. A body that repeats a field name is malformed.
+    The service ranks its results, so the first one counts. Unknown fields do not matter, even repeated ones, and
+    only a whole number is an error code.
     """
+
+    def read(json: Column | str, schema: str) -> Column:
+        return F.from_json(json, schema, STRICT_JSON)
+
     # Spark's JSON parsers ignore what follows the first value. The body is therefore parsed inside a list
     # whose second element is its hash, which only turns up there if the body is exactly one value.
-    parsed = replies.selectExpr("*", "try_parse_json('[' || body || ',' || xxhash64(body) || ']') AS parsed")
-    fields = parsed.selectExpr(
-        *replies.columns,
-        """try_variant_get(parsed, '$[1]', 'bigint') = xxhash64(body)
-            AND schema_of_variant(try_variant_get(parsed, '$[0].success')) = 'BOOLEAN' AS well_formed""",
-        "try_variant_get(parsed, '$[0].success', 'boolean') AS success",
-        "try_variant_get(parsed, '$[0].results[0]') AS result",
-        "try_variant_get(parsed, '$[0].error.code', 'int') AS code",
+    values = read(F.expr("'[' || body || ',' || xxhash64(body) || ']'"), "array<string>")
+    # Each field is read on its own, so one of the wrong type cannot spoil the others.
+    fields = replies.withColumns(
+        {
+            "is_json": F.get(values, 1) == F.xxhash64("body").cast("string"),
+            "success": read("body", "success boolean")["success"],
+            "results": read("body", "results array<string>")["results"],
+            "code": read("body", "error struct<code: double>")["error"]["code"],
+        }
     )
-    status = f"""CASE WHEN well_formed IS NOT TRUE THEN 'malformed' WHEN success AND result IS NOT NULL THEN 'ok'
+    status = f"""CASE WHEN is_json IS NOT TRUE OR success IS NULL THEN 'malformed'
+        WHEN success AND array_size(results) > 0 THEN 'ok'
         WHEN success THEN 'no_result' WHEN code = {QUOTA_CODE} THEN 'quota' ELSE 'error' END"""
     return fields.selectExpr("*", f"{status} AS status").selectExpr(
         *replies.columns,
         "status",
-        "IF(status = 'ok', try_variant_get(result, '$.language_name', 'string'), NULL) AS language_name",
-        "IF(status = 'ok', try_variant_get(result, '$.percentage', 'double'), NULL) AS percentage",
-        "IF(status IN ('quota', 'error'), code, NULL) AS error_code",
+        "IF(status = 'ok', get_json_object(body, '$.results[0].language_name'), NULL) AS language_name",
+        "IF(status = 'ok', try_cast(get_json_object(body, '$.results[0].percentage') AS double), NULL) AS percentage",
+        "IF(status IN ('quota', 'error') AND code = rint(code), try_cast(code AS int), NULL) AS error_code",
     )
 
 

@@ -35,10 +35,12 @@ trigram_counts AS (
 ),
 reply_statuses AS (
     SELECT *,
+        CASE WHEN json_type(reply, '$.error.code') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (reply ->> '$.error.code')::DOUBLE END AS code,
         CASE WHEN json_type(reply, '$.success') IS DISTINCT FROM 'BOOLEAN' THEN 'malformed'
             WHEN (reply ->> '$.success') = 'true' AND json_array_length(reply, '$.results') > 0 THEN 'ok'
             WHEN (reply ->> '$.success') = 'true' THEN 'no_result'
-            WHEN (reply ->> '$.error.code') = '104' THEN 'quota'
+            WHEN code = 104 THEN 'quota'
             ELSE 'error' END AS status
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS reply FROM language_replies)
 )
