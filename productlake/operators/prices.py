@@ -26,7 +26,7 @@ def histories(prices: DataFrame, page_size: int | None = None) -> DataFrame:
     """Each series as a time-ordered list, with its latest, lowest and highest price.
 
     A list has to fit into one row. With ``page_size``, a series comes as numbered pages of at most that many
-    observations instead, which works for series of any length.
+    observations instead, which works for series of any length; each page has the prices of its whole series.
     """
     observations = dated_prices(prices)
     series = OrderedGroups(observations, SERIES, ["scrape_timestamp", "price_id"])
@@ -34,10 +34,14 @@ def histories(prices: DataFrame, page_size: int | None = None) -> DataFrame:
         sort_array(collect_list(struct(scrape_timestamp, price_id, price, discount_percentage))),
         seen -> struct(seen.scrape_timestamp, seen.price, seen.discount_percentage))"""
     if page_size:
-        lists = series.paged(observations, page_size).groupBy(*SERIES, "page_no").agg(F.expr(f"{history} AS history"))
-    else:
-        lists = series.lists(observations, history=history)
-    return lists.selectExpr(
+        pages = series.paged(observations, page_size).groupBy(*SERIES, "page_no").agg(F.expr(f"{history} AS history"))
+        extremes = observations.groupBy(*SERIES).agg(
+            F.expr("max_by(price, struct(scrape_timestamp, price_id)) AS latest_price"),
+            F.expr("min(price) AS lowest_price"),
+            F.expr("max(price) AS highest_price"),
+        )
+        return lookup(pages, extremes, SERIES, "inner")
+    return series.lists(observations, history=history).selectExpr(
         "*",
         "element_at(history, -1).price AS latest_price",
         "array_min(history.price) AS lowest_price",
