@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from productlake.operators.keyed import lookup
 
-MAX_LABELS = 1_000
+MAX_LABELS_SETTING = "spark.productlake.maxLabels"
+DEFAULT_MAX_LABELS = 1_000
 BROADCAST_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
@@ -17,6 +18,9 @@ class NaiveBayes:
 
     ``smoothing`` gives the count to add to every feature of a label, from the label's share of all
     occurrences. No more than ``broadcast_bytes`` of the model is ever sent to every executor.
+
+    Every row gets a score per label, so more labels than ``MAX_LABELS_SETTING`` allows are taken for a mistake,
+    such as an id column given as the label, and refused.
     """
 
     def __init__(
@@ -27,6 +31,7 @@ class NaiveBayes:
     ):
         self._counts = counts
         self._smoothing = smoothing
+        max_labels = int(counts.sparkSession.conf.get(MAX_LABELS_SETTING, str(DEFAULT_MAX_LABELS)))
         # One row per label with its total, and one without label that counts the different features.
         summary = dict(
             counts.groupingSets([["label"], ["feature"]], "label", "feature")
@@ -34,11 +39,11 @@ class NaiveBayes:
             .groupBy("label")
             .agg(F.expr("sum(IF(label IS NULL, 1, occurrences))"))
             .orderBy("label")
-            .take(MAX_LABELS + 2)
+            .take(max_labels + 2)
         )
         self.vocabulary = summary.pop(None, 0)
-        if len(summary) > MAX_LABELS:
-            raise ValueError(f"The training data has more than {MAX_LABELS} different labels.")
+        if len(summary) > max_labels:
+            raise ValueError(f"The training data has over {max_labels} labels; raise {MAX_LABELS_SETTING}.")
         self.totals = summary
         self.labels = list(summary)
         self._capacity = max(broadcast_bytes // (8 * len(self.labels) + ROW_OVERHEAD_BYTES), 1)
@@ -57,14 +62,16 @@ class NaiveBayes:
     def log_likelihoods(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``keys`` and ``scores``: per label, in the order of ``labels``, the log likelihood of a row's ``features``.
 
-        Features never seen in training are skipped; ``scores`` is null if that leaves none.
+        Features never seen in training are skipped; ``scores`` is null if that leaves none. Every row is
+        scored on its own, also one that is repeated or shares its keys with another.
 
         As many of the commonest features as may be broadcast are matched where the rows lie. Only
         occurrences of the remaining, rare ones are shuffled, so that join has no hot keys.
         """
         if not self.labels:
             return rows.selectExpr(*keys, "CAST(NULL AS array<double>) AS scores")
-        features = rows.selectExpr(*keys, "explode_outer(features) AS feature")
+        named = rows.selectExpr(*keys, "features", "xxhash64(features) AS content")
+        features = named.selectExpr(*keys, "content", "posexplode_outer(features) AS (place, feature)")
         weights = self.weights()
         if self.fits_broadcast:
             matched = features.join(F.broadcast(weights), "feature", "left")
@@ -75,6 +82,10 @@ class NaiveBayes:
             rare = lookup(
                 features.join(common, "feature", "left_anti"), weights.where(f"NOT {is_common}"), ["feature"], "inner"
             )
-            matched = features.join(common, "feature", "left").unionByName(rare)
+            matched = features.join(common, "feature", "left").unionByName(rare.withColumn("place", F.lit(-1)))
         sums = ", ".join(f"sum(weight_{place})" for place in range(len(self.labels)))
-        return matched.groupBy(*keys).agg(F.expr(f"IF(count(weight_0) = 0, NULL, array({sums})) AS scores"))
+        totals = matched.groupBy(*keys, "content").agg(
+            F.expr(f"IF(count(weight_0) = 0, NULL, array({sums})) AS sums"),
+            F.expr("int(count_if(coalesce(place, 0) = 0)) AS copies"),
+        )
+        return totals.selectExpr(*keys, "explode(array_repeat(transform(sums, sum -> sum / copies), copies)) AS scores")
