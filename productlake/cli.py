@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.jobs import enrich, pages, scrape, upkeep
+from productlake.jobs import corrections, enrich, pages, scrape, upkeep
 from productlake.jobs.load import Load
 from productlake.operators.crawl import DEFAULT_MAX_PRODUCTS
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT
@@ -17,7 +17,7 @@ from productlake.sources.currencies import default_symbols
 from productlake.sources.saved_pages import read_saved_pages
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, STORE_TABLES
-from productlake.streaming.pages import products_as_first_seen, start_page_load
+from productlake.streaming.pages import start_page_load
 
 Options = argparse.Namespace
 
@@ -28,6 +28,11 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def limit(text: str) -> int | None:
+    """A number, or ``all`` for no limit."""
+    return None if text == "all" else int(text)
+
+
 ARGUMENTS = {
     "url": dict(help="the page at which the run starts"),
     "name": dict(choices=all_queries(), metavar="name", help="the query's name; see the list command"),
@@ -41,14 +46,18 @@ ARGUMENTS = {
     "--replies": dict(required=True, help="Parquet files of recorded replies of a language service"),
     "--symbols": dict(help="Parquet files of (symbol, currency_type), in place of the shop's own currencies"),
     "--data": dict(required=True, help="a folder of feeds and an exported store, each as <name>.parquet"),
-    "--target": dict(required=True, help="a new folder for the result"),
+    "--corpus": dict(required=True, help="Parquet files of (text, lang)"),
+    "--edits": dict(required=True, help="Parquet files of scraped review records"),
+    "--target": dict(help="copy the store to this new folder instead, with one row per site review"),
     "--output": dict(help="write the result to this new folder instead of showing its first rows"),
-    "--max-products": dict(type=int, default=DEFAULT_MAX_PRODUCTS, help="products per catalog (%(default)s)"),
-    "--review-limit": dict(type=int, default=DEFAULT_REVIEW_LIMIT, help="review pages per product (%(default)s)"),
+    "--max-products": dict(type=limit, default=DEFAULT_MAX_PRODUCTS, help="per catalog, or all (%(default)s)"),
+    "--review-limit": dict(type=limit, default=DEFAULT_REVIEW_LIMIT, help="pages per product, or all (%(default)s)"),
     "--sort": dict(choices=["newest", "relevant"], default="newest", help="the catalog's order (%(default)s)"),
     "--no-reviews": dict(action="store_true", help="load the product without its reviews"),
-    "--max-reviews": dict(type=int, default=DEFAULT_BUDGET, help="reviews to tag in this run (%(default)s)"),
+    "--max-reviews": dict(type=limit, default=DEFAULT_BUDGET, help="to tag in this run, or all (%(default)s)"),
     "--detector": dict(default="default", help="the saved detector to use; an unknown name trains a new one"),
+    "--detector-store": dict(help="take the saved detector from the store in this folder"),
+    "--item-reviews": dict(action="store_true", help="read the reviews on product pages too, and report per page"),
     "--whole-texts": dict(
         action="store_true", help=f"let a new detector read all text, not {OPENING.max_chars} characters"
     ),
@@ -106,6 +115,8 @@ def scrape_item(spark: SparkSession, options: Options) -> DataFrame:
 def load_pages(spark: SparkSession, options: Options) -> DataFrame:
     """Load all fetched product and review pages, without any limit."""
     store, *inputs = _page_inputs(spark, options)
+    if options.item_reviews:
+        return pages.load_pages_with_reviews(store, *inputs)
     pages.load_pages(store, *inputs)
     return Load(store, options.load_id).report()
 
@@ -131,13 +142,23 @@ def stream_pages(spark: SparkSession, options: Options) -> None:
     start_page_load(fetches, _store(spark, options), _symbols(spark, options), options.every).awaitTermination()
 
 
+def train_detector(spark: SparkSession, options: Options) -> None:
+    """Learn a language detector from any table of texts and languages, and save it in the store."""
+    corpus = feeds.read_checked(spark, options.corpus, feeds.LABELLED_TEXTS)
+    if not enrich.train_from_corpus(_store(spark, options), corpus, options.detector).model.labels:
+        raise SystemExit("The corpus has no text with a language.")
+
+
 def tag_languages(spark: SparkSession, options: Options) -> DataFrame:
-    """Tag untagged reviews with their language, learned from those that are tagged."""
+    """Tag untagged reviews with their language, by a saved detector or one learned from the tagged reviews."""
     store = _store(spark, options)
-    detector = enrich.saved_detector(store, options.detector, WHOLE_TEXT if options.whole_texts else OPENING)
-    if not detector.model.labels:
-        raise SystemExit("The store has no tagged reviews to learn from. Run import-store or load-replies first.")
-    enrich.enrich(store, options.load_id, options.max_reviews, options.detector)
+    if options.detector_store:
+        detector = enrich.load_detector(Store(spark, options.detector_store), options.detector)
+    else:
+        detector = enrich.saved_detector(store, options.detector, WHOLE_TEXT if options.whole_texts else OPENING)
+    if not (detector and detector.model.labels):
+        raise SystemExit("There is no such detector and no tagged reviews to learn from. Run train-detector first.")
+    enrich.enrich(store, options.load_id, options.max_reviews, detector)
     return store.added_by(REVIEW_LANGUAGES, options.load_id).groupBy("detected_language").count()
 
 
@@ -153,10 +174,27 @@ def readmit_reviews(spark: SparkSession, options: Options) -> DataFrame:
     return upkeep.readmit_reviews(_store(spark, options), options.load_id)
 
 
+def apply_edits(spark: SparkSession, options: Options) -> DataFrame:
+    """Update the stored reviews that later scrapes show changed."""
+    store = _store(spark, options)
+    corrections.apply_edits(store, feeds.read_checked(spark, options.edits, feeds.SCRAPED_REVIEWS), options.load_id)
+    return corrections.edit_report(store, options.load_id)
+
+
+def redetect_tags(spark: SparkSession, options: Options) -> DataFrame:
+    """Replace the language tags that their review's text clearly contradicts."""
+    store = _store(spark, options)
+    corrections.redetect(store, options.load_id)
+    return store.added_by(corrections.TAG_REPLACEMENTS, options.load_id)
+
+
 def compact_store(spark: SparkSession, options: Options) -> None:
-    """Rewrite the store into a new folder, in fewer files and with one row per site review."""
+    """Rewrite the store's tables into few files, and print the folders that are no longer in use."""
     store = _store(spark, options)
-    upkeep.compact_store(store, Store(spark, options.target), products_as_first_seen(store))
+    if options.target:
+        upkeep.copy_without_repeats(store, Store(spark, options.target))
+    else:
+        print(*upkeep.compact_tables(store), sep="\n")
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
@@ -172,13 +210,16 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     scrape_site: f"url {_PAGES} --max-products --review-limit --sort",
     scrape_catalog: f"url {_PAGES} --max-products --review-limit --sort",
     scrape_item: f"url {_PAGES} --no-reviews --review-limit",
-    load_pages: _PAGES,
+    load_pages: f"{_PAGES} --item-reviews",
     load_html: f"{_STORE} --load-id --html --symbols --output",
     load_records: f"{_STORE} --load-id --products --reviews --symbols --output",
     stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch",
-    tag_languages: f"{_STORE} --load-id --max-reviews --detector --whole-texts --output",
+    train_detector: f"{_STORE} --corpus --detector",
+    tag_languages: f"{_STORE} --load-id --max-reviews --detector --detector-store --whole-texts --output",
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",
+    apply_edits: f"{_STORE} --load-id --edits --output",
+    redetect_tags: f"{_STORE} --load-id --output",
     compact_store: f"{_STORE} --target",
     query: "name --data --output",
 }

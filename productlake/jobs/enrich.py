@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.operators import languages, replies
@@ -19,7 +19,9 @@ LANGUAGE_PROFILES = Table(
     dict(language_name="string", trigram="string", occurrences="bigint", log_prob="double"),
     key=("load_id", "language_name", "trigram"),
 )
-SAVED_DETECTORS = Table("saved_detectors", dict(max_chars="int", ignore_case="boolean"), key=("load_id",))
+SAVED_DETECTORS = Table(
+    "saved_detectors", dict(max_chars="int", ignore_case="boolean", own_scripts_only="boolean"), key=("load_id",)
+)
 
 CONFUSION = Table(
     "detector_confusion",
@@ -54,17 +56,38 @@ def save_detector(store: Store, detector: LanguageDetector, name: str) -> None:
         store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumns(reading), name)
 
 
+def load_detector(store: Store, name: str = "default") -> LanguageDetector | None:
+    """The detector that a store keeps under that name, if there is one. It can tag the reviews of any store."""
+    saved = store.added_by(SAVED_DETECTORS, name).first()
+    if saved is None:
+        return None
+    reading = Reading(saved.max_chars, saved.ignore_case, bool(saved.own_scripts_only))
+    return LanguageDetector(store.added_by(LANGUAGE_PROFILES, name), reading)
+
+
+def train_from_corpus(
+    store: Store, corpus: DataFrame, name: str = "default", reading: Reading = languages.WHOLE_TEXT_IN_OWN_SCRIPTS
+) -> LanguageDetector:
+    """The store's detector of that name. If there is none, it is learned from a ``(text, lang)`` table and saved.
+
+    This is how a store without any tags gets its first ones.
+    """
+    if (detector := load_detector(store, name)) is None:
+        detector = LanguageDetector.train(spread(languages.corpus_examples(corpus), "review_text"), reading)
+        save_detector(store, detector, name)
+    return detector
+
+
 def saved_detector(store: Store, name: str = "default", reading: Reading = OPENING) -> LanguageDetector:
     """The store's detector of that name. On first use it is learned from the tags so far, with ``reading``, and saved.
 
     Later runs get the same detector, so it never learns from its own tags. Choose a new name to retrain.
     """
-    saved = store.added_by(SAVED_DETECTORS, name).first()
-    if saved:
-        return LanguageDetector(store.added_by(LANGUAGE_PROFILES, name), Reading(saved.max_chars, saved.ignore_case))
-    tags = store.read(REVIEW_LANGUAGES).where("detected_language IS NOT NULL")
-    detector = LanguageDetector.train(languages.labelled(spread(store.read(REVIEWS), "review_id"), tags), reading)
-    save_detector(store, detector, name)
+    if (detector := load_detector(store, name)) is None:
+        reviews = spread(reading.shorten(store.read(REVIEWS)), "review_id")
+        tags = store.read(REVIEW_LANGUAGES).where("detected_language IS NOT NULL")
+        detector = LanguageDetector.train(languages.labelled(reviews, tags), reading)
+        save_detector(store, detector, name)
     return detector
 
 
@@ -77,39 +100,44 @@ def enrich(
     store: Store,
     load_id: str,
     budget: int | None = DEFAULT_BUDGET,
-    detector_name: str = "default",
+    detector: str | LanguageDetector = "default",
     allow_untrained: bool = False,
 ) -> bool:
-    """Tag up to ``budget`` untagged reviews with a saved detector, lowest ids first; false if there were none.
+    """Tag up to ``budget`` untagged reviews, lowest ids first; false if there were none.
+
+    ``detector`` is one itself or the name of a saved one. The work is chosen as if this load had written nothing
+    yet, so a retry completes the same reviews and never spends the budget twice.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     A store with nothing to learn from would use up all its reviews that way, which takes ``allow_untrained``.
     """
+    reviews, tags = store.read(REVIEWS), store.apart_from(REVIEW_LANGUAGES, load_id)
 
-    def find_work() -> DataFrame | None:
-        reviews, tags = store.read(REVIEWS), store.read(REVIEW_LANGUAGES)
+    def find_work() -> Column | None:
         affordable = languages.within_budget(reviews, tags, budget)
-        if languages.untagged(reviews, tags).where(affordable).isEmpty():
-            return None
-        return languages.untagged(spread(reviews, "review_id"), tags).where(affordable)
+        return None if languages.untagged(reviews, tags).where(affordable).isEmpty() else affordable
+
+    def find_detector() -> LanguageDetector:
+        return saved_detector(store, detector) if isinstance(detector, str) else detector
 
-    store.create(REVIEWS, REVIEW_LANGUAGES)
-    work, detector = in_parallel(store.spark, find_work, lambda: saved_detector(store, detector_name))
+    work, chosen = in_parallel(store.spark, find_work, find_detector)
     if work is None:
         return False
-    if not (detector.model.labels or allow_untrained):
+    if not (chosen.model.labels or allow_untrained):
         raise ValueError("The store has no tagged reviews to learn from.")
-    add_tags(store, detector.detect(work), load_id)
+    pending = languages.untagged(spread(chosen.reading.shorten(reviews.where(work)), "review_id"), tags)
+    add_tags(store, chosen.detect(pending), load_id)
     return True
 
 
 def clear_backlog(store: Store, budget: int, name: str = "backlog", allow_untrained: bool = False) -> None:
     """Run the enrichment until nothing is pending. Run n writes under the load id ``<name>-<n>``.
 
-    Nothing is carried from run to run but the store, so this can be stopped and started at any point.
+    Nothing is carried from run to run but the store, so this can be stopped and started at any point. It begins
+    by completing the last run that wrote anything.
     """
     last_run = backlog_tags(store, name).selectExpr("coalesce(max(run_no), 0)").first()[0]
-    for run_no in count(last_run + 1):
+    for run_no in count(max(last_run, 1)):
         if not enrich(store, f"{name}-{run_no}", budget, allow_untrained=allow_untrained):
             return
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.functions.shop import price_amount
 from productlake.jobs.load import Load
 from productlake.operators.extraction import product_records, review_records
-from productlake.operators.keyed import count_by, lookup, union_all
+from productlake.operators.increments import IS_FRESH
+from productlake.operators.keyed import count_by, lookup, sift, union_all
 from productlake.operators.monitoring import frontier
 from productlake.operators.pages import check_page_kinds, parse_pages
-from productlake.session import cached, in_parallel
-from productlake.sources.files import Scratch
+from productlake.session import in_parallel
+from productlake.sources.files import Scratch, materialize
 from productlake.sources.store import Store
 from productlake.sources.tables import (
     FETCH_COLUMNS,
@@ -31,7 +33,7 @@ CLEAN_PAGES = Table(
 QUARANTINED_FETCHES = Table(
     "quarantined_fetches", dict(FETCH_COLUMNS, status="string", other_kind="string"), key=("fetch_id",)
 )
-LOADABLE_PAGES = Table("loadable_pages", FETCH_COLUMNS, key=("fetch_id",))
+LOADABLE_PAGES = Table("loadable_pages", FETCH_COLUMNS, key=("fetch_id",), bucket_by=("fetch_id",))
 FETCHED_PRODUCTS = Table("fetched_products", dict(item_id="string"), key=("load_id", "item_id"))
 WORK_LIST = Table(
     "fetch_work_list",
@@ -41,6 +43,7 @@ WORK_LIST = Table(
 
 # Only a page that goes into quarantine needs its HTML once it is parsed.
 FAULTY_HTML = "IF(fault IS NULL, NULL, html) AS html"
+_IS_USABLE = "has_root AND item_id IS NOT NULL"
 
 
 def page_load(store: Store, load_id: str) -> Load:
@@ -54,32 +57,51 @@ def quarantine_faulty(load: Load, pages: DataFrame) -> None:
     load.store.insert(QUARANTINED_PAGES, faulty, load.load_id)
 
 
-def parse_product_pages(fetches: DataFrame, scratch: Scratch) -> DataFrame:
+def parse_product_pages(fetches: DataFrame, scratch: Scratch, item_reviews: bool = False) -> DataFrame:
     """The item and review fetches, parsed once into a table. Copies stay in; every write removes them."""
-    return scratch.hold(parse_pages(fetches, "item", "review").selectExpr("* EXCEPT (html)", FAULTY_HTML))
-
-
-def load_parsed(load: Load, pages: DataFrame, symbols: DataFrame, scratch: Scratch) -> None:
-    """Load what parsed item and review pages show. The reviews are unnested while their parents are written."""
-    products = product_records(pages)
-    _, reviews = in_parallel(
-        load.store.spark, lambda: load.add_parents(products), lambda: scratch.hold(review_records(pages))
-    )
-    load.add_details(products, reviews, symbols)
+    pages = parse_pages(fetches, "item", "review", item_reviews=item_reviews)
+    return scratch.hold(pages.selectExpr("* EXCEPT (html)", FAULTY_HTML))
 
 
 def load_pages(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: str) -> None:
     """Load every item and review fetch that has its root and an item id."""
+    with Scratch(store.spark) as scratch:
+        _load_parsed(page_load(store, load_id), parse_product_pages(fetches, scratch), symbols, scratch)
+
+
+def load_pages_with_reviews(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: str) -> DataFrame:
+    """Like ``load_pages``, for product pages that show their first reviews too, and report on each such page.
+
+    ``new_reviews`` counts those that are newer than all that the store had before this load. If there is one and
+    the page has a next button, later pages may hold more, which ``fetch_more`` tells the fetcher.
+    """
     load = page_load(store, load_id)
     with Scratch(store.spark) as scratch:
-        pages = parse_product_pages(fetches, scratch)
-        usable = pages.where("has_root AND item_id IS NOT NULL")
-        in_parallel(
-            store.spark,
-            lambda: load_parsed(load, usable, symbols, scratch),
-            lambda: quarantine_faulty(load, pages),
-            lambda: store.insert(FETCHED_PRODUCTS, usable.select("item_id").distinct(), load_id),
+        pages = parse_product_pages(fetches, scratch, item_reviews=True)
+        reviews = _load_parsed(load, pages, symbols, scratch)
+        fresh = lookup(reviews, load.marks(reviews), ["item_id"]).where(IS_FRESH)
+        counts = fresh.groupBy(F.col("scrape_id").alias("fetch_id")).agg(F.expr("count(DISTINCT user_id) AS new"))
+        shown = pages.where(f"page_kind = 'item' AND {_IS_USABLE}").withColumn("price", price_amount("product.price"))
+        shown = shown.selectExpr("fetch_id", "item_id", "price", "bigint(size(reviews)) AS reviews_shown", "has_next")
+        report = shown.distinct().join(counts, "fetch_id", "left").selectExpr(
+            "* EXCEPT (has_next, new)", "coalesce(new, 0) AS new_reviews", "new IS NOT NULL AND has_next AS fetch_more"
         )
+        return materialize(report)
+
+
+def _load_parsed(load: Load, pages: DataFrame, symbols: DataFrame, scratch: Scratch) -> DataFrame:
+    """Load what parsed pages show and return their reviews, which are unnested while their parents are written."""
+    usable = pages.where(_IS_USABLE)
+    products = product_records(usable)
+    reviews, *_ = in_parallel(
+        load.store.spark,
+        lambda: scratch.hold(review_records(usable)),
+        lambda: load.add_parents(products),
+        lambda: quarantine_faulty(load, pages),
+        lambda: load.store.insert(FETCHED_PRODUCTS, usable.select("item_id").distinct(), load.load_id),
+    )
+    load.add_details(products, reviews, symbols)
+    return reviews
 
 
 def gains_per_product(store: Store, load_id: str) -> DataFrame:
@@ -99,7 +121,11 @@ def gains_per_product(store: Store, load_id: str) -> DataFrame:
 
 def ingest(store: Store, fetches: DataFrame, load_id: str) -> None:
     """File each fetch once: as a clean page if it is what was asked for, else in quarantine with its status."""
-    _divide(store, check_page_kinds(fetches), "status = 'ok'", CLEAN_PAGES, QUARANTINED_FETCHES, load_id)
+    days = fetches.select(F.col("fetched_at").cast("date").alias("day"))
+    of_these_days = F.col("fetch_date").between(days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar())
+    ids = fetches.select("fetch_id")
+    new = unfiled(fetches, store.read(CLEAN_PAGES, ids).where(of_these_days), store.read(QUARANTINED_FETCHES, ids))
+    store.append_divided(check_page_kinds(new), "status = 'ok'", CLEAN_PAGES, QUARANTINED_FETCHES, load_id)
 
 
 def ingest_report(store: Store) -> DataFrame:
@@ -124,18 +150,22 @@ def ingest_report(store: Store) -> DataFrame:
 
 def screen(store: Store, fetches: DataFrame, load_id: str) -> None:
     """File each fetch once: in quarantine with the first reason why it cannot be loaded, or else as loadable."""
-    judged = parse_pages(fetches, review_texts=False).selectExpr(*FETCH_COLUMNS, "fault AS reason")
-    _divide(store, judged, "reason IS NULL", LOADABLE_PAGES, QUARANTINED_PAGES, load_id)
-
-
-def _divide(store: Store, judged: DataFrame, passes: str, passed: Table, failed: Table, load_id: str) -> None:
-    """Write to two tables from one parse."""
-    with cached(judged):
-        in_parallel(
-            store.spark,
-            lambda: store.insert(passed, judged.where(passes).dropDuplicates(["fetch_id"]), load_id),
-            lambda: store.insert(failed, judged.where(f"NOT ({passes})").dropDuplicates(["fetch_id"]), load_id),
-        )
+    ids = fetches.select("fetch_id")
+    new = unfiled(fetches, store.read(LOADABLE_PAGES, ids), store.read(QUARANTINED_PAGES, ids))
+    judged = parse_pages(new, review_texts=False).selectExpr(*FETCH_COLUMNS, "fault AS reason")
+    store.append_divided(judged, "reason IS NULL", LOADABLE_PAGES, QUARANTINED_PAGES, load_id)
+
+
+def unfiled(fetches: DataFrame, *filed: DataFrame) -> DataFrame:
+    """Each fetch once, unless one of the tables has it already.
+
+    The ids alone tell which fetches come twice or are filed. Only those are shuffled with their HTML.
+    """
+    counts = count_by("fetch_id", arriving=fetches, filed=union_all(table.select("fetch_id") for table in filed))
+    repeated = counts.where("arriving > 0 AND arriving + filed > 1")
+    doubtful, new = sift(fetches, repeated.select("fetch_id"))
+    unseen = doubtful.join(repeated.where("filed > 0"), "fetch_id", "left_anti")
+    return new.unionByName(unseen.distinct())
 
 
 def publish_work_list(store: Store, fetches: DataFrame, load_id: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Scrape runs: the whole site, one catalog or one product, from fetched pages into the store.
 
 The fetcher gets more pages than a run needs. These jobs retrace each run under its own options, so the
-store gains only the products within its cap and the reviews within its page limit.
+store gains only the products within its cap and the reviews within its page limit. A limit of ``None`` is
+no limit. Home and catalog pages are parsed first, then the product pages that they list, then the review pages
+of the products taken. Pages are chosen and parsed where they are read, so no HTML is shuffled before that.
 """
 
 from pyspark.sql import DataFrame
@@ -14,20 +16,23 @@ from productlake.operators import crawl
 from productlake.operators.crawl import DEFAULT_MAX_PRODUCTS
 from productlake.operators.extraction import product_records, review_records
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT, IS_FRESH
-from productlake.operators.keyed import lookup, with_presence
-from productlake.operators.pages import latest_attempts, parse_pages
+from productlake.operators.keyed import count_by, lookup, sift, union_all, with_presence
+from productlake.operators.pages import IS_COMPLETE, latest_attempts, parse_pages
 from productlake.operators.records import with_currency_code
 from productlake.operators.traversal import PAGE
 from productlake.session import in_parallel
 from productlake.sources.feeds import CRAWL_RUNS
-from productlake.sources.files import Scratch
+from productlake.sources.files import Scratch, materialize
 from productlake.sources.store import Store
-from productlake.sources.tables import PRODUCTS
+from productlake.sources.tables import PRICES, PRODUCTS, REVIEWS
 
-_PRODUCT_COLUMNS = (
-    "fault", FAULTY_HTML, "has_root", "item_url", "item_id", "category_path", "product", "reviews", "has_next"
-)
-_LISTING_COLUMNS = ("menu_links", "entries", "next_url", "newest_url")
+# What is kept of a parsed page of each kind.
+_COLUMNS = {
+    "home": ("menu_links",),
+    "catalog": ("entries", "next_url", "newest_url"),
+    "item": ("item_url", "item_id", "category_path", "product"),
+    "review": ("reviews", "has_next"),
+}
 
 
 def scrape_site(
@@ -36,8 +41,8 @@ def scrape_site(
     symbols: DataFrame,
     load_id: str,
     home_url: str,
-    max_products: int = DEFAULT_MAX_PRODUCTS,
-    review_limit: int = DEFAULT_REVIEW_LIMIT,
+    max_products: int | None = DEFAULT_MAX_PRODUCTS,
+    review_limit: int | None = DEFAULT_REVIEW_LIMIT,
     sort_newest: bool = True,
 ) -> DataFrame:
     """Load up to ``max_products`` products of every department, taking all ``fetches`` as one run."""
@@ -53,8 +58,8 @@ def scrape_catalog(
     symbols: DataFrame,
     load_id: str,
     catalog_url: str,
-    max_products: int = DEFAULT_MAX_PRODUCTS,
-    review_limit: int = DEFAULT_REVIEW_LIMIT,
+    max_products: int | None = DEFAULT_MAX_PRODUCTS,
+    review_limit: int | None = DEFAULT_REVIEW_LIMIT,
     sort_newest: bool = True,
 ) -> DataFrame:
     """Load up to ``max_products`` products of one catalog, taking all ``fetches`` as one run."""
@@ -71,7 +76,7 @@ def scrape_item(
     load_id: str,
     item_url: str,
     with_reviews: bool = True,
-    review_limit: int = DEFAULT_REVIEW_LIMIT,
+    review_limit: int | None = DEFAULT_REVIEW_LIMIT,
 ) -> DataFrame:
     """Load one product and, if asked, its new reviews, taking all ``fetches`` of its URL as one run."""
     run = _one_run(
@@ -82,7 +87,8 @@ def scrape_item(
 
 def _one_run(fetches: DataFrame, run_kind: str, start_url: str, **options) -> tuple[DataFrame, DataFrame]:
     """A table of one run with these options, and the fetches as that run's."""
-    values = dict(run_id=0, run_kind=run_kind, start_url=start_url, **options)
+    lifted = {limit: crawl.NO_LIMIT for limit in ("max_products", "review_limit") if options.get(limit) is None}
+    values = dict(options, run_id=0, run_kind=run_kind, start_url=start_url, **lifted)
     columns = {name: F.lit(values.get(name)).cast(sql_type) for name, sql_type in CRAWL_RUNS.items()}
     run = fetches.sparkSession.range(1, numPartitions=1).withColumns(columns).drop("id")
     return run, fetches.withColumn("run_id", columns["run_id"])
@@ -93,16 +99,18 @@ def load_catalog_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols
 
     Runs do not affect each other: all are judged against the store as it was before this load.
     """
-    load, scratch = page_load(store, load_id), Scratch(store.spark)
-    runs = crawl.with_default_options(runs)
-    parsed = parse_pages(lookup(fetches, runs.select("run_id"), ["run_id"], "left_semi"))
-    attempts = scratch.hold(latest_attempts(parsed, *_PRODUCT_COLUMNS, *_LISTING_COLUMNS))
-    listed = scratch.hold(crawl.listed_products(runs, attempts.where("NOT is_empty"), scratch))
-    visits = crawl.readable_products(attempts).join(listed.select(*PAGE).distinct(), PAGE, "left_semi")
-    _load_visits(load, visits, attempts, runs, symbols, scratch)
-    return lookup(listed, _visit_report(load, visits, symbols), PAGE, "inner").select(
-        "run_id", "catalog_url", "seq", "page_url", "item_id", "price", "currency_type", "is_new"
-    )
+    load, runs = page_load(store, load_id), crawl.with_default_options(runs)
+    with Scratch(store.spark) as scratch:
+        listings, catalogs, entries = _walk(runs, fetches, scratch)
+        items = _parse(fetches, entries.select(*PAGE), scratch, "item")
+        products = crawl.readable_products(items)
+        listed = scratch.hold(crawl.listed_products(catalogs, entries, products))
+        visits = products.join(listed.select(*PAGE).distinct(), PAGE, "left_semi")
+        _load_visits(load, visits, runs, fetches, symbols, [listings, items], scratch)
+        report = lookup(listed, _visit_report(load, visits, symbols), PAGE, "inner")
+        return materialize(
+            report.select("run_id", "catalog_url", "seq", "page_url", "item_id", "price", "currency_type", "is_new")
+        )
 
 
 def load_item_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: DataFrame, load_id: str) -> DataFrame:
@@ -110,39 +118,88 @@ def load_item_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: D
 
     Runs do not affect each other: all are judged against the store as it was before this load.
     """
-    load, scratch = page_load(store, load_id), Scratch(store.spark)
-    runs = crawl.with_default_options(runs)
-    at_start = lookup(fetches, runs.selectExpr("run_id", "start_url AS url"), PAGE, "left_semi")
-    attempts = scratch.hold(latest_attempts(parse_pages(at_start, "item", "review"), *_PRODUCT_COLUMNS))
-    visits = crawl.readable_products(attempts)
-    reviews = _load_visits(load, visits, attempts, runs, symbols, scratch)
-    new_reviews = reviews.where(IS_FRESH).groupBy("run_id").agg(F.expr("count(DISTINCT user_id) AS new_reviews"))
-    return (
-        runs.join(_visit_report(load, visits, symbols), "run_id", "left")
-        .join(new_reviews, "run_id", "left")
-        .selectExpr("run_id", "item_id", "price", "currency_type", "is_new", "coalesce(new_reviews, 0) AS new_reviews")
-    )
+    load, runs = page_load(store, load_id), crawl.with_default_options(runs)
+    with Scratch(store.spark) as scratch:
+        items = _parse(fetches, runs.selectExpr("run_id", "start_url AS url"), scratch, "item")
+        visits = crawl.readable_products(items)
+        reviews = _load_visits(load, visits, runs, fetches, symbols, [items], scratch)
+        new = reviews.where(IS_FRESH).groupBy("run_id").agg(F.expr("count(DISTINCT user_id) AS new"))
+        report = runs.join(_visit_report(load, visits, symbols), "run_id", "left").join(new, "run_id", "left")
+        return materialize(
+            report.selectExpr("run_id", "item_id", "price", "currency_type", "is_new", "nvl(new, 0) AS new_reviews")
+        )
+
+
+def load_whole_crawl(store: Store, runs: DataFrame, fetches: DataFrame, symbols: DataFrame, load_id: str) -> None:
+    """Load all that runs of any kind lead to, whatever their limits: the way to fill a new store.
+
+    A visit counts only if its product page is complete, and it reads its review pages to the last.
+    """
+    unlimited = dict.fromkeys(("max_products", "review_limit"), F.lit(crawl.NO_LIMIT))
+    load, runs = page_load(store, load_id), crawl.with_default_options(runs.withColumns(unlimited))
+    with Scratch(store.spark) as scratch:
+        listings, _, entries = _walk(runs.where("run_kind <> 'item'"), fetches, scratch)
+        starts = runs.where("run_kind = 'item'").selectExpr("run_id", "start_url AS url")
+        items = _parse(fetches, starts.union(entries.select(*PAGE)), scratch, "item")
+        visits = items.where(IS_COMPLETE)
+        _load_visits(load, visits, runs, fetches, symbols, [listings, items], scratch, stop_early=False)
+
+
+def product_totals(store: Store) -> DataFrame:
+    """Each stored product with the time of its first sighting and its numbers of prices and reviews."""
+    counts = count_by("item_id", price_count=store.read(PRICES), review_count=store.read(REVIEWS))
+    return store.read(PRODUCTS).select("item_id", "first_seen_at").join(counts, "item_id", "left").fillna(0)
+
+
+def _parse(fetches: DataFrame, wanted: DataFrame, scratch: Scratch, *kinds: str) -> DataFrame:
+    """A table of the runs' last attempts at the pages of these kinds that match a row of ``wanted``."""
+    likely, _ = sift(fetches, wanted)
+    columns = [column for kind in kinds for column in _COLUMNS[kind]]
+    attempts = latest_attempts(parse_pages(likely, *kinds), "fault", FAULTY_HTML, "has_root", *columns)
+    return scratch.hold(lookup(attempts, wanted.distinct(), wanted.columns, "left_semi"))
+
+
+def _walk(runs: DataFrame, fetches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The home and catalog pages that the runs come to, the catalogs that they cover, and the entries on the way."""
+    listings = _parse(fetches, runs.select("run_id"), scratch, "home", "catalog")
+    pages = listings.where("NOT is_empty")
+    catalogs = scratch.hold(crawl.catalogs_to_walk(runs, pages))
+    entries = scratch.hold(crawl.catalog_entries_walked(catalogs, pages))
+    return listings.join(crawl.listings_reached(runs, pages, catalogs, entries), PAGE, "left_semi"), catalogs, entries
 
 
 def _load_visits(
-    load: Load, visits: DataFrame, attempts: DataFrame, runs: DataFrame, symbols: DataFrame, scratch: Scratch
+    load: Load,
+    visits: DataFrame,
+    runs: DataFrame,
+    fetches: DataFrame,
+    symbols: DataFrame,
+    parsed: list[DataFrame],
+    scratch: Scratch,
+    stop_early: bool = True,
 ) -> DataFrame:
-    """Load the visited item pages and the review pages that their runs read, and return the review records."""
+    """Load the visited item pages and the review pages that their runs read, and return the review records.
+
+    Faulty ones among these review pages and the pages ``parsed`` before them go to the quarantine.
+    """
 
     def add_parents() -> DataFrame:
         records = scratch.hold(product_records(visits))
         load.add_parents(records)
         return records
 
-    def read_reviews() -> DataFrame:
+    def read_reviews() -> tuple[DataFrame, DataFrame]:
         reading = lookup(visits, runs.where("with_reviews").select("run_id", "review_limit"), ["run_id"], "inner")
-        pages_read = crawl.fresh_review_pages(reading, attempts, load.marks(visits))
-        return scratch.hold(review_records(pages_read, "run_id", "mark"))
-
-    products, reviews, _ = in_parallel(
-        load.store.spark, add_parents, read_reviews, lambda: quarantine_faulty(load, attempts)
+        pages = _parse(fetches, reading.select(*PAGE), scratch, "review")
+        pages_read = crawl.review_pages_read(reading, pages, load.marks(visits), stop_early)
+        return pages, scratch.hold(review_records(pages_read, "run_id", "mark"))
+
+    products, (review_pages, reviews) = in_parallel(load.store.spark, add_parents, read_reviews)
+    in_parallel(
+        load.store.spark,
+        lambda: load.add_details(products, reviews.drop("mark"), symbols),
+        lambda: quarantine_faulty(load, union_all([*parsed, review_pages])),
     )
-    load.add_details(products, reviews.drop("mark"), symbols)
     return reviews
 
 

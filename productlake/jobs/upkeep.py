@@ -1,5 +1,6 @@
 """Setting a store up and keeping it in order: import, checks, refresh, recovery and compaction."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from productlake.sources.store import Store
 from productlake.sources.tables import (
     PRICES,
     PRODUCTS,
+    QUARANTINED_PAGES,
     QUARANTINED_RECORDS,
     REVIEW_LANGUAGES,
     REVIEWS,
@@ -26,6 +28,8 @@ from productlake.sources.tables import (
     ddl,
 )
 
+COMPACTED_TABLES = (*STORE_TABLES, QUARANTINED_PAGES, QUARANTINED_RECORDS)
+
 VIOLATION_COUNTS = Table(
     "violation_counts", dict(feed="string", reason="string", records="bigint"), key=("load_id", "feed", "reason")
 )
@@ -164,14 +168,32 @@ def compact_reviews(reviews: DataFrame, tags: DataFrame, target: Store, load_id:
     return kept
 
 
-def compact_store(source: Store, target: Store, products: DataFrame | None = None) -> None:
-    """Rewrite the eight tables into a new store, in fewer files and with one row per site review.
-
-    ``products`` stands in for the source's product table, which is how a stream's corrections are folded in.
-    """
+def copy_without_repeats(source: Store, target: Store) -> None:
+    """Rewrite the eight tables into a new store, in few files and with one row per site review."""
     load_id = "compaction"
     for table in STORE_TABLES:
         if table not in (REVIEWS, REVIEW_LANGUAGES):
-            rows = products if table is PRODUCTS and products is not None else source.read(table)
-            target.insert(table, rows.hint("rebalance"), load_id)
+            target.insert(table, source.read(table).hint("rebalance"), load_id)
     compact_reviews(source.read(REVIEWS), source.read(REVIEW_LANGUAGES), target, load_id)
+
+
+def compact_tables(store: Store, tables: Sequence[Table] = COMPACTED_TABLES) -> list[str]:
+    """Rewrite the tables that changed since their last compaction into few files, and list the released folders.
+
+    Rows keep their ids, values and load ids, so a retry of an earlier load still adds nothing. A stop at any
+    moment leaves each table whole, in its old files or its new ones.
+    """
+    in_parallel(store.spark, *(partial(store.compact, table) for table in tables))
+    return [folder for table in tables for folder in store.released(table)]
+
+
+def history_extents(store: Store) -> DataFrame:
+    """Per product, how many prices and reviews are stored, their lowest and highest id, and their latest time."""
+    rows = union_all(
+        store.read(table).selectExpr(
+            f"'{table.name}' AS table_name", "item_id", f"{table.key[0]} AS id", f"{time} AS at"
+        )
+        for table, time in ((PRICES, "scrape_timestamp"), (REVIEWS, "post_timestamp"))
+    )
+    extents = "count(*) AS row_count", "min(id) AS lowest_id", "max(id) AS highest_id", "max(at) AS latest_at"
+    return rows.groupBy("table_name", "item_id").agg(*map(F.expr, extents))

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from productlake.functions.shop import review_time
 from productlake.operators.extraction import department_links
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT, IS_FRESH, pages_reached
-from productlake.operators.keyed import lookup
+from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import OrderedGroups, running_sum
 from productlake.operators.traversal import PAGE, link_distances
 from productlake.sources.files import Scratch
 
 DEFAULT_MAX_PRODUCTS = 50
+# In a table of runs a null limit stands for the default, so no limit at all is written as the highest number.
+NO_LIMIT = 2**31 - 1
 
 
 def with_default_options(runs: DataFrame) -> DataFrame:
@@ -44,32 +46,47 @@ def catalogs_to_walk(runs: DataFrame, pages: DataFrame) -> DataFrame:
     A site run covers its home page's departments, a catalog run its start page. A run that wants the
     newest products first begins at the catalog's newest-first link, and skips a catalog that has none.
     """
-    options = ["run_id", "sort_newest", "max_products"]
-    starts = runs.withColumnRenamed("start_url", "url")
-    homes = pages.where("page_kind = 'home'").join(starts.where("run_kind = 'site'"), PAGE)
-    departments = department_links(homes, *options).selectExpr(*options, "department_url AS url").distinct()
-    catalogs = departments.union(starts.where("run_kind = 'catalog'").select(*options, "url"))
     return (
-        catalogs.join(pages.where("page_kind = 'catalog'"), PAGE)
+        _catalogs_covered(runs, pages)
+        .join(pages.where("page_kind = 'catalog'"), PAGE)
         .selectExpr("run_id", "url AS catalog_url", "IF(sort_newest, newest_url, url) AS seed", "max_products")
         .where("seed IS NOT NULL")
     )
 
 
-def listed_products(runs: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
-    """(run_id, catalog_url, seq, page_url, url): the first ``max_products`` products of each catalog covered.
+def _catalogs_covered(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    options = ["run_id", "sort_newest", "max_products"]
+    starts = runs.withColumnRenamed("start_url", "url")
+    homes = pages.where("page_kind = 'home'").join(starts.where("run_kind = 'site'"), PAGE)
+    departments = department_links(homes, *options).selectExpr(*options, "department_url AS url").distinct()
+    return departments.union(starts.where("run_kind = 'catalog'").select(*options, "url"))
+
+
+def listings_reached(runs: DataFrame, pages: DataFrame, catalogs: DataFrame, entries: DataFrame) -> DataFrame:
+    """(run_id, url) of every home or catalog page at which a run starts, or to which it follows a link."""
+    links = (runs, "start_url"), (_catalogs_covered(runs, pages), "url"), (catalogs, "seed"), (entries, "next_url")
+    return union_all(rows.selectExpr("run_id", f"{link} AS url") for rows, link in links).distinct()
+
+
+def catalog_entries_walked(catalogs: DataFrame, pages: DataFrame) -> DataFrame:
+    """(run_id, seed, hops, page_url, next_url, place, url): the entries on the pages that each walk passes.
 
-    The walk stops before a page that is missing, has no entries or was passed already. An entry only
-    counts towards the cap if the run has a readable product page for it.
+    The walk stops before a page that is missing, has no entries or was passed already.
     """
-    catalogs = scratch.hold(catalogs_to_walk(runs, pages))
     listings = pages.where("page_kind = 'catalog' AND array_size(entries) > 0").select(*PAGE, "next_url", "entries")
     walked = lookup(link_distances(listings, catalogs.select("run_id", "seed").distinct()), listings, PAGE, "inner")
     walked = walked.withColumnRenamed("url", "page_url")
-    entries = walked.selectExpr("run_id", "seed", "hops", "page_url", "posexplode(entries) AS (place, url)")
-    entries = scratch.hold(lookup(entries, readable_products(pages).select(*PAGE), PAGE, "left_semi"))
+    return walked.selectExpr("run_id", "seed", "hops", "page_url", "next_url", "posexplode(entries) AS (place, url)")
+
+
+def listed_products(catalogs: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
+    """(run_id, catalog_url, seq, page_url, url): the first ``max_products`` entries of each catalog's walk.
+
+    An entry only counts towards the cap if it is among the run's ``products``.
+    """
     walks = OrderedGroups(entries, ["run_id", "seed"], ["hops", "place"])
-    counted = walks.running(entries, before={"earlier": running_sum()})
+    readable = lookup(entries, products.select(*PAGE), PAGE, "left_semi")
+    counted = walks.running(readable, before={"earlier": running_sum()})
     return (
         lookup(counted, catalogs, ["run_id", "seed"], "inner")
         .where("earlier < max_products")
@@ -82,20 +99,20 @@ def readable_products(pages: DataFrame) -> DataFrame:
     return pages.where("page_kind = 'item' AND has_root AND item_id IS NOT NULL")
 
 
-def fresh_review_pages(visits: DataFrame, pages: DataFrame, product_marks: DataFrame) -> DataFrame:
-    """The review pages that visits read before their page limit or a page with nothing new.
+def review_pages_read(visits: DataFrame, pages: DataFrame, product_marks: DataFrame, stop_early: bool) -> DataFrame:
+    """The review pages that visits read before their page limit or a page without reviews.
 
-    ``visits`` has one row of run_id, url, item_id and review_limit per product visited. The pages come
-    back filed under the visit's item_id.
+    With ``stop_early``, a page with nothing new ends the visit too. ``visits`` has one row of run_id, url, item_id
+    and review_limit per product visited. The pages come back filed under the visit's item_id.
     """
     marked = lookup(visits.select(*PAGE, "item_id", "review_limit"), product_marks, ["item_id"])
     newest = F.array_max(F.transform("reviews.time_text", review_time))
-    fresh = (
-        lookup(pages.where("page_kind = 'review'").drop("item_id"), marked, PAGE, "inner")
+    worth_reading = (
+        lookup(pages.drop("item_id"), marked, PAGE, "inner")
         .withColumn("post_timestamp", newest)
-        .where(IS_FRESH)
+        .where(IS_FRESH if stop_early else "array_size(reviews) > 0")
     )
-    return pages_reached(fresh, PAGE, "has_next", "review_limit")
+    return pages_reached(worth_reading, OrderedGroups(pages, PAGE, ["page_no"]), "has_next", "review_limit")
 
 
 def review_paging(attempts: DataFrame, runs: DataFrame) -> DataFrame:

@@ -3,13 +3,11 @@
 A product's mark is the time of its newest stored review. A review is fresh only if it is strictly newer.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from productlake.operators.keyed import lookup
-from productlake.operators.ordered import OrderedGroups, running_max
+from productlake.operators.ordered import OrderedGroups, running_max, running_sum
 from productlake.sources.files import materialize
 
 DEFAULT_REVIEW_LIMIT = 10
@@ -46,19 +44,14 @@ def fresh_reviews(records: DataFrame, product_marks: DataFrame) -> DataFrame:
     return lookup(records, product_marks, ["item_id"]).where(IS_FRESH).drop("mark")
 
 
-def pages_reached(pages: DataFrame, visit: Sequence[str], leads_on: str, limit: str | int) -> DataFrame:
-    """The pages that paging gets to, going from page 0 for as long as each page ``leads_on``.
+def pages_reached(pages: DataFrame, visits: OrderedGroups, leads_on: str, limit: str | int) -> DataFrame:
+    """The pages below ``limit``, a number or a column, that paging gets to from page 0 while each page ``leads_on``.
 
-    ``pages`` has one row per visit and page_no. Only pages below ``limit``, a number or a column, are
-    looked at, which also bounds the size of each visit's window.
+    ``pages`` has one row per visit and page_no.
     """
-    earlier = f"PARTITION BY {', '.join(visit)} ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        pages.where(f"page_no >= 0 AND page_no < {limit}")
-        .selectExpr("*", f"count_if({leads_on}) OVER ({earlier}) AS _passed")
-        .where("_passed = page_no")
-        .drop("_passed")
-    )
+    pages = pages.where(f"page_no >= 0 AND page_no < {limit}")
+    passed = running_sum(f"int(({leads_on}) IS TRUE)")
+    return visits.running(pages, before={"_passed": passed}).where("_passed = page_no").drop("_passed")
 
 
 def before_stale_page(
@@ -71,7 +64,8 @@ def before_stale_page(
     visit = ["scrape_id", "item_id"]
     marked = lookup(records.where("item_id IS NOT NULL"), product_marks, ["item_id"])
     fresh = marked.where("mark IS NULL OR post_timestamp > mark")
-    pages = pages_reached(fresh.select(*visit, "page_no").distinct(), visit, "true", review_limit)
+    visits = OrderedGroups(records, visit, ["page_no"])
+    pages = pages_reached(fresh.select(*visit, "page_no").distinct(), visits, "true", review_limit)
     return lookup(fresh, pages, [*visit, "page_no"], "left_semi")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SERIAL_LANES = 16_384
+SIEVE_WORDS = 2**22
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -54,6 +55,21 @@ def with_presence(rows: DataFrame, column: str, table: DataFrame, key: str, flag
     return found.selectExpr(*rows.columns, f"_found IS NOT NULL AS {flag}")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide bulky rows, without shuffling them, into those that may match one of ``keys`` and those that cannot.
+
+    Each key sets two bits in one of ``SIEVE_WORDS`` numbers, and only these are broadcast, however many keys there
+    are. Of the rows without a match, about 1% land on the first side at ten million keys and 28% at a hundred million.
+    """
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys.columns)})"
+    word = f"pmod(shiftright({hashed}, 12), {SIEVE_WORDS}) AS _word"
+    bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)) AS _bits"
+    sieve = keys.selectExpr(word, bits).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    looked_up = rows.selectExpr("*", word, bits).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.expr("(_set & _bits) <=> _bits")
+    return looked_up.where(may_match).select(*rows.columns), looked_up.where(~may_match).select(*rows.columns)
+
+
 def with_serial(rows: DataFrame, column: str, identity: Sequence[str], above: Column) -> DataFrame:
     """Add unique ids greater than ``above`` without sorting all rows in one place.
 

@@ -1,6 +1,6 @@
 """Detecting the language of reviews with a character-trigram model learned from those already tagged."""
 
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,15 @@ DEFAULT_MAX_CHARS = 100
 # Sums of the same terms can differ this much by their order, so closer scores count as equal.
 SCORE_TOLERANCE = 1e-9
 
+# A letter belongs to a language's alphabet if it makes up this share of the language's characters.
+ALPHABET_SHARE = 1e-4
+
 
 def untagged(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     """The reviews without any tag. A tag without language counts: that review has been tried."""
-    return reviews.join(tags.select("review_id").distinct(), "review_id", "left_anti")
+    # Catalyst would move an anti join ahead of any step that shortens the texts, and so shuffle them whole.
+    tried = tags.selectExpr("review_id", "true AS _tried").distinct()
+    return reviews.join(tried, "review_id", "left").where("_tried IS NULL").drop("_tried")
 
 
 def within_budget(reviews: DataFrame, tags: DataFrame, budget: int | None) -> Column:
@@ -50,6 +55,11 @@ def labelled(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     return reviews.select("review_id", "review_text").join(labels, "review_id")
 
 
+def corpus_examples(corpus: DataFrame) -> DataFrame:
+    """The rows of any ``(text, lang)`` table that have both, in the form of labelled reviews."""
+    return corpus.selectExpr("text AS review_text", "lang AS language_name").dropna()
+
+
 def trigram_counts(examples: DataFrame, text: Column) -> DataFrame:
     """(language_name, trigram, occurrences) over the ``text`` of labelled reviews."""
     counts = partial_counts(examples, "language_name", text)
@@ -75,6 +85,14 @@ class TrigramModel(NaiveBayes):
         probability = F.expr("occurrences + 1") / divisor_of[F.col("language_name")]
         return self._trigram_counts.withColumn("log_prob", F.ln(probability))
 
+    def alphabet(self) -> list[str]:
+        """The characters that are usual in any of the languages, of which each can have only so many."""
+        characters = self._trigram_counts.groupBy("language_name", F.expr("substring(trigram, 2, 1) AS character"))
+        totals = F.map_from_arrays(F.lit(self.labels), F.lit(list(self.totals.values())))
+        share = F.sum("occurrences") / totals[F.col("language_name")]
+        usual = characters.agg(share.alias("share")).where(F.col("share") >= ALPHABET_SHARE)
+        return sorted(usual.select(F.collect_set("character")).first()[0])
+
     def score(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
         """``log_likelihoods`` of the text's trigrams; without any shuffle if the whole model may be broadcast."""
         if self._matrix:
@@ -103,15 +121,23 @@ def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns
 
 
 class Reading(NamedTuple):
-    """How a detector reads a review: how many characters of it, ``None`` for all, and whether case matters."""
+    """How a detector reads a review: how many characters of it, ``None`` for all, and whether case matters.
+
+    With ``own_scripts_only`` it names no language for a text of which most letters are in no alphabet it knows.
+    """
 
     max_chars: int | None = DEFAULT_MAX_CHARS
     ignore_case: bool = True
+    own_scripts_only: bool = False
 
     def excerpt(self) -> Column:
         """The part of ``review_text`` that is read."""
         return head("review_text", self.max_chars)
 
+    def shorten(self, reviews: DataFrame) -> DataFrame:
+        """The reviews with only that part of their text, so that no more than it is shuffled."""
+        return reviews.withColumn("review_text", self.excerpt())
+
     def text(self) -> Column:
         """What trigrams are taken from. A lower-cased text is also padded, so that a single letter has a trigram."""
         return F.concat(F.lit(" "), F.lower(self.excerpt()), F.lit(" ")) if self.ignore_case else self.excerpt()
@@ -120,6 +146,7 @@ class Reading(NamedTuple):
 OPENING = Reading()
 VERBATIM_OPENING = Reading(ignore_case=False)
 WHOLE_TEXT = Reading(max_chars=None)
+WHOLE_TEXT_IN_OWN_SCRIPTS = Reading(max_chars=None, own_scripts_only=True)
 
 
 class LanguageDetector:
@@ -134,13 +161,22 @@ class LanguageDetector:
         """A detector learned from labelled reviews. It lasts for this application; ``jobs.enrich`` saves one."""
         return cls(materialize(trigram_counts(examples, reading.text())), reading)
 
+    @cached_property
+    def _is_readable(self) -> Column:
+        text = self.reading.text()
+        if not (self.reading.own_scripts_only and self.model.labels):
+            return has_letter(text)
+        known = "".join(f"\\x{{{ord(letter):x}}}" for letter in self.model.alphabet())
+        foreign = F.regexp_replace(text, f"[\\P{{L}}{known}]+", "")
+        return has_letter(text) & (2 * F.length(foreign) <= F.length(F.regexp_replace(text, r"\P{L}+", "")))
+
     def detect(self, reviews: DataFrame, *columns: str) -> DataFrame:
         """review_id, ``columns``, detected_language and certainty_percentage for each review.
 
         Both are null if the text has no letter or nothing was learned. A text in which nothing is familiar
         gets the commonest language with a certainty of 0.
         """
-        readable = reviews.withColumn("readable", has_letter(self.reading.excerpt()))
+        readable = reviews.withColumn("readable", self._is_readable)
         scored = top_language(readable, self.reading.text(), self.model, *columns, "readable")
         commonest = max(self.model.labels, key=self.model.totals.get, default=None)
         return scored.withColumn("language", F.coalesce("detected_language", F.lit(commonest))).selectExpr(
@@ -173,12 +209,12 @@ def accuracy(detections: DataFrame) -> DataFrame:
 def suspect_tags(reviews: DataFrame, tags: DataFrame, min_certainty: int = 99) -> DataFrame:
     """The tags that name a language which the review's whole text clearly contradicts.
 
-    The tagged reviews are split in two and each half is judged by a detector trained on the other, so a
-    wrong tag cannot vouch for itself.
+    The tagged reviews are split in two by their text and each half is judged by a detector trained on the
+    other, so a wrong tag cannot vouch for itself and equal texts get equal suggestions.
     """
     claims = tags.where("detected_language IS NOT NULL")
     examples = labelled(reviews, claims)
-    halves = [examples.where("xxhash64(review_id) < 0"), examples.where("xxhash64(review_id) >= 0")]
+    halves = [examples.where("xxhash64(review_text) < 0"), examples.where("xxhash64(review_text) >= 0")]
     trainings = [partial(LanguageDetector.train, half, WHOLE_TEXT) for half in halves]
     detectors = in_parallel(reviews.sparkSession, *trainings)
     opinions = union_all(detector.detect(half) for detector, half in zip(detectors, reversed(halves)))

@@ -16,6 +16,8 @@ from productlake.sources import layout
 
 PAGE_KINDS = tuple(layout.BY_KIND)
 IS_EMPTY = "coalesce(html, '') = ''"
+# Of a parsed page: whether it has all that its rows need. A product does not need a readable price.
+IS_COMPLETE = "fault IS NULL OR fault = 'bad_price'"
 
 _HAS_ROOT = {
     "home": "home.menu IS NOT NULL",
@@ -39,7 +41,7 @@ _FAULTS = {
 }
 
 
-def parse_pages(fetches: DataFrame, *kinds: str, review_texts: bool = True) -> DataFrame:
+def parse_pages(fetches: DataFrame, *kinds: str, review_texts: bool = True, item_reviews: bool = False) -> DataFrame:
     """Parse the fetches of the given kinds, or all fetches if none is given; one row out for each row in.
 
     Every page gets ``is_empty``, ``has_root`` and ``fault``, the first reason why it cannot be loaded.
@@ -49,13 +51,17 @@ def parse_pages(fetches: DataFrame, *kinds: str, review_texts: bool = True) -> D
     * catalog: ``entries``, ``next_url``, ``has_sort_box``, ``newest_url``
     * item: ``item_url``, ``item_id``, ``category_path`` (id, name, url), ``product`` (raw texts)
     * review: ``item_url``, ``item_id``, ``has_next``, ``reviews`` (raw texts; only the time without ``review_texts``)
+
+    With ``item_reviews``, item pages are searched for reviews too, provided that both kinds are parsed.
     """
     if kinds:
         fetches = fetches.where(F.col("page_kind").isin(*kinds))
     kinds = kinds or PAGE_KINDS
     layouts = layout.BY_KIND if review_texts else layout.WITHOUT_REVIEW_TEXTS
-    markup = [extract(F.expr(f"IF(page_kind = '{kind}', html, NULL)"), layouts[kind]).alias(kind) for kind in kinds]
-    columns = [F.expr(f"{IS_EMPTY} AS is_empty"), F.expr(f"{' OR '.join(_HAS_ROOT[k] for k in kinds)} AS has_root")]
+    hosts = {kind: [kind, "item"] if item_reviews and kind == "review" else [kind] for kind in kinds}
+    markup = [extract(F.when(F.col("page_kind").isin(hosts[k]), F.col("html")), layouts[k]).alias(k) for k in kinds]
+    has_root = " OR ".join(f"(page_kind = '{kind}' AND {_HAS_ROOT[kind]})" for kind in kinds)
+    columns = [F.expr(f"{IS_EMPTY} AS is_empty"), F.expr(f"{has_root} AS has_root")]
     canonical_urls = [f"{kind}.canonical_url" for kind in kinds if kind in ("item", "review")]
     if canonical_urls:
         item_url = F.coalesce(*canonical_urls)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from productlake.functions.periods import month_start
 from productlake.functions.text import name_key, whole_number
-from productlake.operators.keyed import first_per_key
+from productlake.operators.keyed import first_per_key, last_per_key, lookup
 from productlake.operators.ordered import OrderedGroups, running_sum
+from productlake.sources.tables import REVIEWS
 
 STARS = "IF(review_rating BETWEEN 1 AND 5, review_rating, NULL)"
+EDITABLE = ("review_title", "review_text", "post_timestamp", "review_rating")
 
 # Rows with equal item and site id are copies of one review. Site id 0 is unknown: each such row stands alone.
 _ALONE = "IF(user_id = 0, review_id, NULL) AS alone"
@@ -42,6 +44,22 @@ def survivors(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def edited_reviews(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored rows that their site review's latest record changes, as changed, and whether ``text_changed``.
+
+    A value that the record lacks stays as it is stored, and so does the rating unless the record has 1 to 5 stars.
+    """
+    site_review, order = ["item_id", "user_id"], ["scraped_at", "record_id"]
+    known = records.where("item_id IS NOT NULL AND user_id <> 0").select(*site_review, *order, *EDITABLE)
+    rated = known.withColumn("review_rating", whole_number("review_rating", max_digits=1))
+    latest = last_per_key(REVIEWS.fit(rated.withColumn("review_rating", F.expr(STARS))), site_review, order)
+    matched = lookup(reviews, latest.select(*site_review, F.struct(*EDITABLE).alias("new")), site_review, "inner")
+    values = {name: F.coalesce(f"new.{name}", name) for name in EDITABLE}
+    changes = {name: ~value.eqNullSafe(F.col(name)) for name, value in values.items()}
+    changed = matched.where(F.greatest(*changes.values()))
+    return changed.withColumns({**values, "text_changed": changes["review_text"]}).drop("new")
+
+
 def newest_first_pages(reviews: DataFrame, page_size: int = 5) -> DataFrame:
     """Each review's rank and page when its product's reviews are shown newest first, undated ones last."""
     reviews = reviews.select("review_id", "item_id", "post_timestamp")

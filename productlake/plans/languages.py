@@ -5,24 +5,25 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.jobs import enrich
+from productlake.jobs import corrections, enrich
 from productlake.operators import languages, replies
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, VERBATIM_OPENING, WHOLE_TEXT, LanguageDetector
-from productlake.sources.feeds import Dataset, spread
-from productlake.sources.files import materialize
+from productlake.session import in_parallel
+from productlake.sources.feeds import LABELLED_TEXTS, Dataset, spread
+from productlake.sources.files import materialize, unused_path
 from productlake.sources.store import Store
-from productlake.sources.tables import REVIEW_LANGUAGES
+from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS
 
 
 def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEFAULT_BUDGET) -> DataFrame:
     """The untagged reviews within one run's budget, lowest ids first, with the excerpt a service would be sent."""
     data = Dataset(spark, data_dir)
-    pending = languages.untagged(data.reviews, data.review_languages)
-    return pending.where(languages.within_budget(data.reviews, data.review_languages, budget)).select(
+    excerpts = data.reviews.where(languages.within_budget(data.reviews, data.review_languages, budget)).select(
         "review_id",
         OPENING.excerpt().alias("query_text"),
         F.expr(f"(length(review_text) > {OPENING.max_chars}) IS TRUE AS was_cut"),
     )
+    return languages.untagged(excerpts, data.review_languages)
 
 
 def enrich_review_languages(
@@ -76,7 +77,7 @@ def build_language_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
     """Each language's character-trigram profile, learned from the tagged reviews and saved for later runs."""
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
-    examples = languages.labelled(spread(data.reviews, "review_id"), data.review_languages)
+    examples = languages.labelled(spread(VERBATIM_OPENING.shorten(data.reviews), "review_id"), data.review_languages)
     enrich.save_detector(store, LanguageDetector.train(examples, VERBATIM_OPENING), "profiles")
     return store.added_by(enrich.LANGUAGE_PROFILES, "profiles").drop("load_id")
 
@@ -84,7 +85,7 @@ def build_language_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
 def score_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every untagged review by trigram likelihood, with its score and percentage."""
     data = Dataset(spark, data_dir)
-    reviews, tags = spread(data.reviews, "review_id"), data.review_languages
+    reviews, tags = spread(VERBATIM_OPENING.shorten(data.reviews), "review_id"), data.review_languages
     detector = LanguageDetector.train(languages.labelled(reviews, tags), VERBATIM_OPENING)
     return languages.top_language(languages.untagged(reviews, tags), detector.reading.text(), detector.model)
 
@@ -93,9 +94,8 @@ def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str
     """Detect a fifth of the tagged reviews, withheld from training, and write the confusion and accuracy tables."""
     data = Dataset(spark, data_dir)
     held_out = F.expr("review_id % 5 = 0")
-    detections = materialize(
-        languages.held_out_detections(spread(data.reviews, "review_id"), data.review_languages, held_out)
-    )
+    reviews = spread(OPENING.shorten(data.reviews), "review_id")
+    detections = materialize(languages.held_out_detections(reviews, data.review_languages, held_out))
     enrich.save_evaluation(Store.working_copy(data, out_dir), detections, "evaluation")
     return detections
 
@@ -112,3 +112,28 @@ def suspect_language_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags that are probably wrong, each with the language that the review's whole text suggests."""
     data = Dataset(spark, data_dir)
     return languages.suspect_tags(spread(data.reviews, "review_id"), data.review_languages)
+
+
+def redetect_suspect_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the tags that a review's whole text clearly contradicts, and list every review's counting tag.
+
+    That is its tag with the lowest id. A replaced one keeps its id, and its old values are kept in a table apart.
+    """
+    store = Store.working_copy(Dataset(spark, data_dir), out_dir)
+    corrections.redetect(store, "redetection")
+    return corrections.redetection_report(store, "redetection")
+
+
+def tag_new_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tag all reviews of a store that has no tags yet, with a detector learned from the folder's ``documents``.
+
+    A review in a script that the corpus lacks gets a tag without language.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
+    detector, _ = in_parallel(
+        spark,
+        lambda: enrich.train_from_corpus(store, data.read("documents", LABELLED_TEXTS)),
+        lambda: store.insert(REVIEWS, data.reviews, "export"),
+    )
+    enrich.enrich(store, "first-tags", None, detector, allow_untrained=True)
+    return store.read(REVIEW_LANGUAGES).select("review_id", "detected_language", "certainty_percentage")

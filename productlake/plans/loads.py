@@ -1,6 +1,7 @@
 """Queries that load pages or records into a store and report from the tables they wrote."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from productlake.session import in_parallel
 from productlake.sources.feeds import Dataset, read_pages
 from productlake.sources.files import unused_path
 from productlake.sources.store import Store
-from productlake.sources.tables import GRANULAR_CATEGORIES, PRICES, PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, TIERS
+from productlake.sources.tables import GRANULAR_CATEGORIES, PRICES, PRODUCT_CATEGORIES, PRODUCTS, REVIEWS, TIERS, Table
 
 
 def _record_load(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Dataset, Store, Load]:
@@ -56,6 +57,16 @@ def scrape_item_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _load_runs(spark, data_dir, out_dir, "item").drop("currency_type")
 
 
+def build_store_from_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill an empty store with all products and reviews that the runs lead to, whatever their limits.
+
+    The result has each product's first sighting and its numbers of prices and reviews.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
+    scrape.load_whole_crawl(store, data.crawl_runs, data.fetches, data.currency_symbols, "first-crawl")
+    return scrape.product_totals(store)
+
+
 def load_fetched_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every item and review fetch, ignoring runs and caps, and show what each product gained.
 
@@ -101,6 +112,25 @@ def create_and_import_store(spark: SparkSession, data_dir: str, out_dir: str | N
     return upkeep.import_report(store)
 
 
+def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 4) -> DataFrame:
+    """A recovery drill: fill a store in several loads, stop a compaction once its files are written, and restart.
+
+    The result sums up each product's prices and reviews as they are read from the compacted tables.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
+
+    def fill_and_stop(table: Table) -> None:
+        for part in range(loads):
+            rows = data.export_of(table).where(f"pmod(xxhash64({table.key[0]}), {loads}) = {part}")
+            store.once(f"{table.name}-part-{part}", partial(store.insert, table, rows, f"part-{part}"))
+        store.begin_compaction(table)
+
+    in_parallel(spark, partial(fill_and_stop, PRICES), partial(fill_and_stop, REVIEWS))
+    reopened = Store(spark, store.root)
+    upkeep.compact_tables(reopened, [PRICES, REVIEWS])
+    return upkeep.history_extents(reopened)
+
+
 def shape_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product record as a row of the product table, valid or not.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.jobs import upkeep
+from productlake.jobs import corrections, upkeep
 from productlake.operators import increments, reviews
 from productlake.operators.predictions import estimate_ratings
 from productlake.sources.feeds import Dataset, spread
@@ -42,6 +42,17 @@ def recover_missed_reviews(spark: SparkSession, data_dir: str, out_dir: str | No
     return upkeep.recover_reviews(Store.working_copy(data, out_dir), data.scraped_reviews, "recovery")
 
 
+def apply_review_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Update the stored reviews that a later scrape shows with another title, text, time or rating, and list them.
+
+    Every copy of a review changes and keeps its id. One with a new text loses its tags, so it is detected again.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    corrections.apply_edits(store, data.scraped_reviews, "edits")
+    return corrections.edit_report(store, "edits")
+
+
 def stable_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 64-bit key per scraped review: its stored id, or else a hash of product and site id.
 

@@ -3,11 +3,15 @@
 The job is stopped and resumed from its saved progress after every delivery.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from productlake.jobs.enrich import saved_detector
 from productlake.session import in_parallel
 from productlake.sources.feeds import Dataset
+from productlake.sources.files import Scratch
 from productlake.sources.replay import Replay, play, seconds_of
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS
@@ -15,32 +19,36 @@ from productlake.streaming import pages, prices, reviews
 from productlake.streaming.batches import written_by_job
 
 
-def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Dataset, Store]:
+@contextmanager
+def _opened(spark: SparkSession, data_dir: str, out_dir: str | None) -> Iterator[tuple[Dataset, Store, str]]:
+    """The data, a working copy of its store, and a folder for replays that is kept only if it can be resumed."""
     data = Dataset(spark, data_dir)
-    return data, Store.working_copy(data, out_dir)
+    store = Store.working_copy(data, out_dir)
+    with Scratch(spark) as scratch:
+        yield data, store, store.path("replays") if out_dir else scratch.new_path()
 
 
 def stream_page_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load pages batch by batch as they arrive, and give the final state of each product seen."""
-    data, store = _open(spark, data_dir, out_dir)
-    replay = Replay(data.shop_pages, "fetch_id", store.path("replays/page_load"))
-    play(lambda fetches: pages.start_page_load(fetches, store, data.currency_symbols), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.shop_pages, "fetch_id", f"{folder}/page_load")
+        play(lambda fetches: pages.start_page_load(fetches, store, data.currency_symbols), replay)
     return pages.page_load_report(store)
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of fetches, empty fetches, retries and HTML size per page kind, and return them."""
-    data, store = _open(spark, data_dir, out_dir)
-    replay = Replay(data.shop_pages, "fetch_id", store.path("replays/crawl_health"))
-    play(lambda fetches: pages.start_crawl_health(fetches, store), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.shop_pages, "fetch_id", f"{folder}/crawl_health")
+        play(lambda fetches: pages.start_crawl_health(fetches, store), replay)
     return pages.crawl_health(store)
 
 
 def stream_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store from a stream of scrapes the reviews that are newer than all before them, and list those."""
-    data, store = _open(spark, data_dir, out_dir)
-    replay = Replay(data.scraped_reviews, seconds_of("scraped_at"), store.path("replays/new_reviews"))
-    play(lambda records: reviews.start_new_reviews(records, store), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.scraped_reviews, seconds_of("scraped_at"), f"{folder}/new_reviews")
+        play(lambda records: reviews.start_new_reviews(records, store), replay)
     stored = store.written(REVIEWS).where(written_by_job(reviews.NEW_REVIEWS))
     return stored.selectExpr("item_id", "user_id", "source_id AS record_id", "scraped_at", "post_timestamp")
 
@@ -50,44 +58,44 @@ def stream_attach_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Reviews whose visit never came are written to a table of their own.
     """
-    data, store = _open(spark, data_dir, out_dir)
-    replays = in_parallel(
-        spark,
-        lambda: Replay(data.scraped_reviews, "record_id", store.path("replays/attach_reviews")),
-        lambda: Replay(data.scraped_products, "scrape_id", store.path("replays/attach_visits")),
-    )
-    play(
-        lambda review_records, product_records: reviews.start_attaching(review_records, product_records, store),
-        *replays,
-    )
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replays = in_parallel(
+            spark,
+            lambda: Replay(data.scraped_reviews, "record_id", f"{folder}/attach_reviews"),
+            lambda: Replay(data.scraped_products, "scrape_id", f"{folder}/attach_visits"),
+        )
+        play(
+            lambda review_records, product_records: reviews.start_attaching(review_records, product_records, store),
+            *replays,
+        )
     reviews.report_unattached(store, "replay")
     return store.read(reviews.ATTACHED_REVIEWS).select("record_id", "scrape_id", "user_id", "item_id", "item_name")
 
 
 def stream_language_tagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a detector, tag each untagged review of a stream with it, and list the tags added."""
-    data, store = _open(spark, data_dir, out_dir)
-    detector, replay = in_parallel(
-        spark,
-        lambda: saved_detector(store),
-        lambda: Replay(data.reviews, "review_id", store.path("replays/language_tagging")),
-    )
-    play(lambda arriving: reviews.start_language_tagging(arriving, store, detector), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        detector, replay = in_parallel(
+            spark,
+            lambda: saved_detector(store),
+            lambda: Replay(data.reviews, "review_id", f"{folder}/language_tagging"),
+        )
+        play(lambda arriving: reviews.start_language_tagging(arriving, store, detector), replay)
     tags = store.written(REVIEW_LANGUAGES).where(written_by_job(reviews.LANGUAGE_TAGGING))
     return tags.select("review_id", "detected_language", "certainty_percentage")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain each product's latest and lowest price per currency from a stream of records, and return them."""
-    data, store = _open(spark, data_dir, out_dir)
-    replay = Replay(data.scraped_products, "scrape_id", store.path("replays/current_prices"))
-    play(lambda records: prices.start_current_prices(records, store, data.currency_symbols), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.scraped_products, "scrape_id", f"{folder}/current_prices")
+        play(lambda records: prices.start_current_prices(records, store, data.currency_symbols), replay)
     return prices.current_prices(store)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each scraped price that differs from the one before it, stored or streamed, and list these events."""
-    data, store = _open(spark, data_dir, out_dir)
-    replay = Replay(data.scraped_products, seconds_of("scraped_at"), store.path("replays/price_changes"))
-    play(lambda records: prices.start_price_changes(records, store, data.currency_symbols), replay)
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.scraped_products, seconds_of("scraped_at"), f"{folder}/price_changes")
+        play(lambda records: prices.start_price_changes(records, store, data.currency_symbols), replay)
     return store.read(prices.PRICE_CHANGES).drop("load_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from productlake.operators.keyed import union_all
 from productlake.sources import files, tables
+from productlake.sources.folders import TableFolder
 from productlake.sources.tables import Table, ddl
 
 Columns = Mapping[str, str]
@@ -62,6 +63,10 @@ LANGUAGE_REPLIES = dict(
 
 CURRENCY_SYMBOLS = dict(symbol="string", currency_type="string")
 
+LABELLED_TEXTS = dict(text="string", lang="string")
+
+_STORE_TABLES = {table.name: table for table in tables.STORE_TABLES}
+
 
 class MissingColumns(ValueError):
     """Files lack a column of the feed they were given as."""
@@ -126,7 +131,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._is_store = files.exists(spark, f"{self.folder}/{tables.MAIN_CATEGORIES.name}")
+        self._is_store = not {"_generations", *_STORE_TABLES}.isdisjoint(files.names_in(spark, self.folder))
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -134,6 +139,8 @@ class Dataset:
 
     def read(self, name: str, columns: Columns) -> DataFrame:
         """The given columns of the named table."""
+        if self._is_store and name in _STORE_TABLES:
+            return TableFolder.current(self.spark, self.folder, _STORE_TABLES[name]).read().selectExpr(*columns)
         return self.spark.read.schema(ddl(columns)).parquet(self.path(name)).selectExpr(*columns)
 
     @cached_property
@@ -151,6 +158,12 @@ class Dataset:
         """``shop_pages``, spread for parsing."""
         return spread(self.shop_pages, "fetch_id")
 
+    def size_of(self, table: Table) -> int:
+        """The bytes of the files that hold the exported rows of a store table."""
+        if self._is_store:
+            return files.size_of(self.spark, TableFolder.current(self.spark, self.folder, table).path)
+        return files.size_of(self.spark, self.path("categories" if table in tables.TIERS.values() else table.name))
+
     def export_of(self, table: Table) -> DataFrame | None:
         """The exported rows of a store table; ``None`` for a table that exports do not include."""
         for tier, tier_table in tables.TIERS.items():

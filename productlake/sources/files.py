@@ -27,7 +27,7 @@ def unused_path(spark: SparkSession, label: str, within: str | None = None) -> s
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,6 +49,25 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files below the path; 0 if there is nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount() if file_system.exists(location) else 0
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in found]
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards stands for any file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are missing."""
     file_system, location = _locate(spark, path)
@@ -62,11 +81,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def move_content(spark: SparkSession, source: str, target: str) -> None:
+    """Move the newly written files and partitions of one folder into another, which may have these partitions."""
+    for name in names_in(spark, source):
+        step = move_content if exists(spark, f"{target}/{name}") else move
+        step(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 class Scratch:
     """A new folder for intermediate tables, removed when its ``with`` block or the application ends."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = unused_path(spark, "scratch")
+    def __init__(self, spark: SparkSession, within: str | None = None):
+        self._folder = unused_path(spark, "scratch", within)
         self._file_system, self._location = _locate(spark, self._folder)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -1,9 +1,8 @@
-"""The store: a folder of append-only Parquet tables whose writes are safe to repeat."""
+"""The store: a folder of Parquet tables whose writes are safe to repeat."""
 
-import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +10,32 @@ from pyspark.sql import functions as F
 from productlake.operators.keyed import with_serial
 from productlake.sources import files
 from productlake.sources.feeds import Dataset
+from productlake.sources.folders import TableFolder
+from productlake.sources.id_ranges import IdRanges
+from productlake.sources.namespace import create_namespace, register
 from productlake.sources.tables import Table
 
 LARGE_TABLE_BYTES = 4 * 2**30
 SMALL_BATCH_KEYS = 1_000_000
+SPARE_FILES = 4
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+class Compaction(NamedTuple):
+    """A table's new files, written but not yet in use, and how many files the old folder had when it was read."""
+
+    old: TableFolder
+    old_files: int
+    new: TableFolder
 
 
 class Store:
     """Tables under ``root``, one folder each. A table takes one writer at a time.
 
-    Rows are only ever added, and only if their key is absent, so running a write again after any
-    failure completes it without doubling anything. A DataFrame from ``read`` stays fixed on the files
-    that existed at that moment; a task that is recomputed later still sees the same rows.
+    Rows are added only if their key is absent, so running a write again after any failure completes it
+    without doubling anything. No file is ever changed or removed: a DataFrame from ``read`` stays fixed on
+    the files that existed at that moment, and a task that is recomputed later still sees the same rows.
 
     With ``base``, the store starts as a working copy of an export. The exported files are read in place
     and never changed. With ``namespace``, the tables are also known to the Spark catalog by name.
@@ -47,7 +60,7 @@ class Store:
         return cls(data.spark, root or files.unused_path(data.spark, "store"), base=data)
 
     def path(self, name: str) -> str:
-        """The folder of a table, or of anything else that belongs to this store."""
+        """The place of something that belongs to this store."""
         return f"{self.root}/{name}"
 
     def catalog_name(self, table: Table) -> str:
@@ -57,37 +70,37 @@ class Store:
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing; existing ones stay as they are."""
         if self.namespace and not self._created:
-            self._create_namespace()
+            create_namespace(self.spark, self.namespace, self.root)
         for table in tables:
             if table not in self._created:
                 files.make_folder(self.spark, self.path(table.name))
-                if self.namespace:
-                    self._register(table)
+                self._announce(TableFolder.current(self.spark, self.root, table))
                 self._created.add(table)
 
+    def folder(self, table: Table) -> TableFolder:
+        """Where the table's files lie now."""
+        self.create(table)
+        return TableFolder.current(self.spark, self.root, table)
+
     def read(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """The rows of the table as of now. With ``needed``, rows that match none of its keys may be left out.
 
-        A join shuffles all keys of a large table, however few rows it is joined with. The keys of a small batch
-        are therefore counted and sent to the table's scan, which then yields only the rows that match.
+        Of a table with buckets, only those of these keys are opened. And since a join would shuffle all keys of a
+        large table, the keys of a small batch are counted and sent to the scan, which yields only their rows.
         """
-        if table not in self._exported:
-            exported = self.base.export_of(table) if self.base else None
-            self._exported[table] = None if exported is None else table.conform(exported)
-        exported, written = self._exported[table], self.written(table)
-        rows = written if exported is None else exported.unionByName(written)
-        if needed is not None and self._is_large(table) and needed.distinct().count() <= SMALL_BATCH_KEYS:
+        folder = self.folder(table)
+        rows = folder.read(self._base_rows(folder), needed)
+        if needed is not None and self._is_large(folder) and needed.distinct().count() <= SMALL_BATCH_KEYS:
             return rows.join(F.broadcast(needed.distinct()), needed.columns, "left_semi").select(*rows.columns)
         return rows
 
-    def written(self, table: Table) -> DataFrame:
+    def written(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """The rows that were written to this store, leaving out those of its base."""
-        self.create(table)
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        return self.folder(table).read(needed=needed).where("load_id IS NOT NULL")
 
-    def added_by(self, table: Table, load_id: str) -> DataFrame:
+    def added_by(self, table: Table, load_id: str, needed: DataFrame | None = None) -> DataFrame:
         """The rows that one load wrote."""
-        return self.written(table).where(F.col("load_id") == load_id)
+        return self.written(table, needed).where(F.col("load_id") == load_id)
 
     def apart_from(self, table: Table, load_id: str, needed: DataFrame | None = None) -> DataFrame:
         """The table without one load's rows: what that load must judge by, on every attempt."""
@@ -99,6 +112,8 @@ class Store:
         ``among`` narrows the stored rows that are searched for those keys.
         """
         with self._steady(table, rows.withColumn("load_id", F.lit(load_id))) as batch:
+            if table.is_numbered:
+                self._ids(table).skip_to(_highest_id(table, batch))
             stored = self.read(table, needed=batch.select(*table.key)).where(among)
             self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
 
@@ -107,60 +122,130 @@ class Store:
     ) -> None:
         """Append rows under new ids above all stored ones, unless a stored row has their ``identity``.
 
-        ``among`` narrows the stored rows that count for this. ``rows`` has no identity twice.
+        ``among`` narrows the stored rows that count for this. ``rows`` has no identity twice. The whole batch is
+        numbered, in a range that is noted before the first write, so a retry gives every row the same id.
         """
         (id_column,) = table.key
-        last_id = self.read(table).selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-        with self._steady(table, rows) as batch:
-            known = self.read(table, needed=batch.select(*identity)).where(among).select(*identity).distinct()
-            new = batch.join(known, list(identity), "left_anti")
-            self.append(table, with_serial(new, id_column, identity, last_id), load_id)
+        with files.Scratch(self.spark) as scratch:
+            batch = scratch.hold(with_serial(rows, id_column, identity, F.lit(0)))
+            size, checksum = batch.agg(F.max(id_column), F.bit_xor(F.xxhash64(*identity))).first()
+            if size:
+                above = self._ids(table).reserve(f"{load_id}/{size}/{checksum}", size)
+                known = self.read(table, needed=batch.select(*identity)).where(among).select(*identity).distinct()
+                new = batch.join(known, list(identity), "left_anti")
+                self.append(table, new.withColumn(id_column, F.col(id_column) + above), load_id)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append rows that the caller knows the table to lack."""
-        rows = table.conform(rows.withColumn("load_id", F.lit(load_id)))
-        if table.partition_by:
-            # Few files per partition, while a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *map(F.col, table.partition_by))
-        # Under an attempt id of its own, a write never commits task output that a killed one left behind.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-        writer.parquet(self.path(table.name), mode="append", partitionBy=list(table.partition_by) or None)
-        if self.namespace:
-            self._refresh(table)
+        folder = self.folder(table)
+        folder.append(table.conform(rows.withColumn("load_id", F.lit(load_id))))
+        self._announce(folder)
 
-    def _is_large(self, table: Table) -> bool:
-        self.create(table)
-        if table not in self._large and files.size_of(self.spark, self.path(table.name)) > LARGE_TABLE_BYTES:
-            self._large.add(table)
-        return table in self._large
+    def append_divided(self, rows: DataFrame, passes: str, passed: Table, failed: Table, load_id: str) -> None:
+        """Append each of some bulky rows to one of two tables, computing and writing most of them only once.
+
+        One write sorts them into two folders without a shuffle. The files of those that pass join their table as
+        they are, and only the others are read again.
+        """
+        folder = self.folder(passed)
+        derived = {name: F.expr(value) for name, value in passed.derived.items()}
+        rows = folder.placed(rows.withColumns({**derived, "load_id": F.lit(load_id), "passes": F.expr(passes)}))
+        with files.Scratch(self.spark, within=self.root) as scratch:
+            staged = scratch.new_path()
+            rows.write.parquet(staged, partitionBy=["passes", *folder.partition_by])
+            others = self.spark.read.schema(rows.schema).parquet(staged).where("passes IS NOT TRUE")
+            self.append(failed, others, load_id)
+            files.move_content(self.spark, f"{staged}/passes=true", folder.path)
+        self._announce(folder)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Let whole rows, ``load_id`` included, take the place of those with their keys, for every later reader."""
+        self._amend(table, rows, is_removed=False)
+
+    def remove(self, table: Table, keys: DataFrame) -> None:
+        """Hide the rows with these keys from every later reader. The keys must not be used again."""
+        self._amend(table, keys.select(*table.key), is_removed=True)
+
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Run the action unless a step of this name has run to its end before."""
+        if not files.exists(self.spark, done := self.path(f"progress/{step}")):
+            action()
+            files.make_folder(self.spark, done)
+
+    def is_crowded(self, table: Table) -> bool:
+        """Whether the table's files have more than doubled since it was compacted."""
+        folder = self.folder(table)
+        return folder.count_files() > 2 * folder.first_files + SPARE_FILES
+
+    def compact(self, table: Table, fold: Fold | None = None) -> None:
+        """Rewrite the table into few files, with its amendments applied and with buckets if it is large."""
+        self.finish_compaction(self.begin_compaction(table, fold))
+
+    def begin_compaction(self, table: Table, fold: Fold | None = None) -> Compaction | None:
+        """Write the table's rows, or what ``fold`` leaves of them, anew; ``None`` if nothing has changed since."""
+        old = self.folder(table)
+        if (old_files := old.count_files()) == old.first_files:
+            return None
+        rows = old.read(self._base_rows(old))
+        return Compaction(old, old_files, old.write_successor(fold(rows) if fold else rows, self._size(old)))
+
+    def finish_compaction(self, compaction: Compaction | None) -> None:
+        """Switch all later readers to the new files, in one step, and so release the old ones."""
+        if compaction:
+            old, old_files, new = compaction
+            if self.folder(old.table) != old or old.count_files() != old_files:
+                raise RuntimeError(f"{old.table.name} was written to during its compaction; compact it again.")
+            new.publish()
+            self._announce(new)
+
+    def released(self, table: Table) -> list[str]:
+        """The table's folders that new readers no longer use. They may be deleted once no job is running."""
+        current = self.folder(table)
+        paths = [self.path(name) for name in files.names_in(self.spark, self.root) if name.split(".")[0] == table.name]
+        unused = sorted(set(paths) - {current.path, current.amendments_path})
+        return [path for path in unused if files.count_files(self.spark, path)]
+
+    def _amend(self, table: Table, rows: DataFrame, is_removed: bool) -> None:
+        with files.Scratch(self.spark) as scratch:
+            if not (changed := scratch.hold(table.conform(rows))).isEmpty():
+                folder = self.folder(table)
+                folder.amend(changed, is_removed)
+                self._announce(folder)
+
+    def _base_rows(self, folder: TableFolder) -> DataFrame | None:
+        """The exported rows, until a compaction has taken them over."""
+        table = folder.table
+        if table not in self._exported:
+            exported = self.base.export_of(table) if self.base else None
+            self._exported[table] = None if exported is None else table.conform(exported)
+        return None if folder.generation else self._exported[table]
+
+    def _size(self, folder: TableFolder) -> int:
+        exported = 0 if self._base_rows(folder) is None else self.base.size_of(folder.table)
+        return exported + files.size_of(self.spark, folder.path)
+
+    def _is_large(self, folder: TableFolder) -> bool:
+        if folder.table not in self._large and self._size(folder) > LARGE_TABLE_BYTES:
+            self._large.add(folder.table)
+        return folder.table in self._large
+
+    def _ids(self, table: Table) -> IdRanges:
+        return IdRanges(self.spark, self.path(f"_ids/{table.name}"), lambda: _highest_id(table, self.read(table)))
 
     @contextmanager
     def _steady(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         """Rows for a large table are read for their keys as well, so they are computed once beforehand."""
-        if self._is_large(table):
+        folder = self.folder(table)
+        if folder.buckets > 1 or self._is_large(folder):
             with files.Scratch(self.spark) as scratch:
                 yield scratch.hold(rows)
         else:
             yield rows
 
-    def _create_namespace(self) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
-        if unquote(self.spark.catalog.getDatabase(self.namespace).locationUri) != unquote(self.root):
-            raise ValueError(f"The namespace {self.namespace} belongs to another folder than {self.root}.")
-
-    def _register(self, table: Table) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema}) USING parquet "
-            f"{partitioning} LOCATION {_quoted(self.path(table.name))}"
-        )
-        self._refresh(table)
-
-    def _refresh(self, table: Table) -> None:
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name(table))
-        self.spark.catalog.refreshTable(self.catalog_name(table))
+    def _announce(self, folder: TableFolder) -> None:
+        if self.namespace:
+            register(folder, self.catalog_name(folder.table))
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _highest_id(table: Table, rows: DataFrame) -> int:
+    return rows.selectExpr(f"coalesce(max({table.key[0]}), 0)").first()[0]

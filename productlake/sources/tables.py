@@ -16,7 +16,11 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """An append-only Parquet table. Every row also carries the ``load_id`` of the load that wrote it."""
+    """A Parquet table. Every row also carries the ``load_id`` of the load that wrote it.
+
+    A table is divided either by ``partition_by`` or, once compaction finds it large, by a hash of ``bucket_by``,
+    the columns by which batches look rows up. The store gives out the keys of a table that ``is_numbered``.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -26,6 +30,8 @@ class Table:
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    is_numbered: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -87,6 +93,7 @@ PRODUCTS = Table(
     required=("item_id", "item_name", "item_url", "first_seen_at", "granular_cat_id"),
     widths=dict(item_name=200, item_url=200, item_brand=50),
     parents=dict(granular_cat_id=GRANULAR_CATEGORIES),
+    bucket_by=("item_id",),
 )
 
 PRODUCT_CATEGORIES = Table(
@@ -95,6 +102,7 @@ PRODUCT_CATEGORIES = Table(
     key=("item_id", "category_id"),
     required=("item_id", "category_id"),
     parents=dict(item_id=PRODUCTS, category_id=GRANULAR_CATEGORIES),
+    bucket_by=("item_id",),
 )
 
 PRICES = Table(
@@ -114,6 +122,7 @@ PRICES = Table(
     parents=dict(item_id=PRODUCTS),
     derived=dict(scrape_month="trunc(CAST(scrape_timestamp AS date), 'month')"),
     partition_by=("scrape_month",),
+    is_numbered=True,
 )
 
 # Despite its name, user_id is the site's id of the review; 0 stands for unknown.
@@ -136,6 +145,8 @@ REVIEWS = Table(
     required=("review_id", "item_id", "user_id"),
     widths=dict(user_name=100, review_title=300, review_attributes=200),
     parents=dict(item_id=PRODUCTS),
+    bucket_by=("item_id",),
+    is_numbered=True,
 )
 
 REVIEW_LANGUAGES = Table(
@@ -146,6 +157,8 @@ REVIEW_LANGUAGES = Table(
     key=("tag_id",),
     required=("tag_id", "review_id"),
     parents=dict(review_id=REVIEWS),
+    bucket_by=("review_id",),
+    is_numbered=True,
 )
 
 PRODUCT_TABLES = (*TIERS.values(), PRODUCTS, PRODUCT_CATEGORIES, PRICES, REVIEWS)
@@ -161,11 +174,14 @@ FETCH_COLUMNS = dict(
     html="string",
 )
 
-QUARANTINED_PAGES = Table("quarantined_pages", dict(FETCH_COLUMNS, reason="string"), key=("fetch_id",))
+QUARANTINED_PAGES = Table(
+    "quarantined_pages", dict(FETCH_COLUMNS, reason="string"), key=("fetch_id",), bucket_by=("fetch_id",)
+)
 
 # record is the whole refused row as JSON, so that it can be repaired and loaded again.
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
     dict(feed="string", record_key="string", reason="string", record="string"),
     key=("feed", "record_key", "reason"),
+    bucket_by=("record_key",),
 )

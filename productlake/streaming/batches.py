@@ -4,27 +4,46 @@ The feeds can deliver a row again or late at any time, so no watermark could eve
 The jobs keep what they must remember in tables of the store instead, where hot keys can also be split.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from productlake.session import cached
-from productlake.sources import files
+from productlake.operators.keyed import last_per_key
+from productlake.session import in_parallel
 from productlake.sources.store import Store
 from productlake.sources.tables import Table
 
 # The batch number of the rows that a job starts from.
 START = -1
+TIDY_EVERY = 4
+
+# What is worth keeping of a table's rows when the batch of the given number begins.
+Keep = Callable[[int, DataFrame], DataFrame]
+
+
+def keep_all(_: int, rows: DataFrame) -> DataFrame:
+    """Every row."""
+    return rows
+
+
+def keep_latest(keys: Sequence[str], order: str = "batch_no") -> Keep:
+    """Of a log of versions: each key's last one from earlier batches, and all that the batch at hand has written."""
+
+    def snapshot(batch_no: int, rows: DataFrame) -> DataFrame:
+        settled = F.col("batch_no") < batch_no
+        return last_per_key(rows.where(settled), keys, [order]).unionByName(rows.where(~settled))
+
+    return snapshot
 
 
 def seed_once(store: Store, table: Table, rows: Callable[[], DataFrame]) -> None:
     """Give a job's table its starting rows, unless an earlier start of the job has done so."""
-    done = store.path(f"progress/{table.name}-seeded")
-    if not files.exists(store.spark, done):
-        store.insert(table, rows().selectExpr("*", f"{START}L AS batch_no"), "start")
-        files.make_folder(store.spark, done)
+    store.once(
+        f"{table.name}-seeded", lambda: store.insert(table, rows().selectExpr("*", f"{START}L AS batch_no"), "start")
+    )
 
 
 def start_job(
@@ -32,6 +51,7 @@ def start_job(
     store: Store,
     name: str,
     write_batch: Callable[[DataFrame, str, int], None],
+    tables: Mapping[Table, Keep],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the named job, calling ``write_batch(rows, load_id, batch_no)`` for each micro-batch.
@@ -39,24 +59,29 @@ def start_job(
     Progress is kept beside the store's tables. After a stop Spark repeats the unfinished batch under the
     same number, and the store's writes make that harmless. The job works off what has arrived and ends,
     or, with ``every`` (such as ``"1 minute"``), keeps running.
+
+    ``tables`` are those that the job writes. Every few batches, those whose files have doubled are rewritten
+    whole. Apart from that, a batch opens a few files per bucket of its keys, however many came before it.
     """
+
+    def run_batch(rows: DataFrame, batch_no: int) -> None:
+        if batch_no % TIDY_EVERY == TIDY_EVERY - 1:
+            crowded = {table: partial(keep, batch_no) for table, keep in tables.items() if store.is_crowded(table)}
+            in_parallel(store.spark, *(partial(store.compact, table, fold) for table, fold in crowded.items()))
+        write_batch(rows, f"{name}-{batch_no}", batch_no)
+
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch_no: write_batch(rows, f"{name}-{batch_no}", batch_no))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", store.path(f"progress/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
-def log_deliveries(store: Store, log: Table, rows: DataFrame, load_id: str) -> Column:
-    """Add the rows that are not in the log yet, and return the condition that selects their days in it.
-
-    Copies of a row have the same ``day``, so only the files with the batch's days are searched, however old the log.
-    """
-    with cached(rows.select(*log.columns)) as entries:
-        of_these_days = F.col("day").isin(entries.select(F.collect_set("day")).first()[0])
-        store.insert(log, entries.distinct(), load_id, among=of_these_days)
-    return of_these_days
+def first_deliveries(store: Store, log: Table, rows: DataFrame, load_id: str) -> DataFrame:
+    """Log the rows, which are read twice, and return those that no earlier batch has delivered."""
+    store.insert(log, rows.select(*log.columns).distinct(), load_id)
+    return store.added_by(log, load_id, needed=rows.select(*log.bucket_by))
 
 
 def written_by_job(name: str) -> Column:

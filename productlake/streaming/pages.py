@@ -5,23 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from productlake.functions.periods import hour_start
-from productlake.jobs.pages import load_parsed, page_load, parse_product_pages, quarantine_faulty
-from productlake.operators.extraction import product_records
-from productlake.operators.keyed import count_by, last_per_key, lookup
+from productlake.jobs.load import Load
+from productlake.jobs.pages import page_load, parse_product_pages, quarantine_faulty
+from productlake.operators.extraction import product_records, review_records
+from productlake.operators.keyed import count_by, last_per_key, lookup, union_all
+from productlake.operators.pages import IS_COMPLETE
 from productlake.operators.records import first_sightings, product_rows
-from productlake.session import in_parallel
-from productlake.sources.feeds import spread
+from productlake.session import cached, in_parallel
+from productlake.sources.feeds import SCRAPED_REVIEWS, spread
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
-from productlake.sources.tables import PRICES, PRODUCT_CATEGORIES, PRODUCTS, STORE_TABLES, Table
-from productlake.streaming.batches import log_deliveries, start_job, written_by_job
+from productlake.sources.tables import (
+    PRICES,
+    PRODUCT_CATEGORIES,
+    PRODUCT_TABLES,
+    PRODUCTS,
+    QUARANTINED_PAGES,
+    QUARANTINED_RECORDS,
+    STORE_TABLES,
+    Table,
+)
+from productlake.streaming.batches import first_deliveries, keep_all, keep_latest, start_job, written_by_job
 
 PAGE_LOAD = "page_load"
 HOUR = ["hour_start", "page_kind"]
 
-# Each batch's earliest view of each product. Rows of `products` never change, so this is where a fetch
-# that arrives after a later one takes its place as the first.
-SIGHTINGS = Table("product_sightings", PRODUCTS.columns, key=("item_id", "source_id"))
+SEEN_PRODUCTS = Table("streamed_products", dict(item_id="string"), key=("item_id",), bucket_by=("item_id",))
+
+# The reviews that came before their product. They stand in the quarantine too, but cannot be found there by item.
+WAITING_REVIEWS = Table("waiting_reviews", SCRAPED_REVIEWS, key=("item_id", "record_id"), bucket_by=("item_id",))
 
 FETCH_LOG = Table(
     "fetch_log",
@@ -31,11 +43,11 @@ FETCH_LOG = Table(
         url="string",
         page_kind="string",
         page_no="int",
-        day="date",
         hour_start="timestamp_ntz",
         chars="int",
     ),
-    key=("fetch_id",),
+    key=("hour_start", "fetch_id"),
+    bucket_by=("hour_start",),
 )
 
 # A log of versions: an hour's current counts are those with the highest batch_no.
@@ -51,33 +63,68 @@ HEALTH = Table(
         batch_no="bigint",
     ),
     key=("batch_no", "hour_start", "page_kind"),
+    bucket_by=("hour_start",),
 )
 
 
 def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store products, prices and new reviews as their pages arrive. Incomplete pages are quarantined whole."""
+    """Store products, prices and new reviews as their pages arrive. Incomplete pages are quarantined whole.
+
+    Pages may come in any order. A product that the stream added is replaced if an earlier fetch of it turns up,
+    and reviews that come before their product are loaded with the batch that brings it.
+    """
     store.create(*STORE_TABLES)
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
         load = page_load(store, load_id)
         with Scratch(store.spark) as scratch:
             pages = parse_product_pages(spread(batch, "fetch_id"), scratch)
-            complete = pages.where("fault IS NULL OR fault = 'bad_price'")
-            in_parallel(
+            products = product_records(pages.where(IS_COMPLETE))
+            reviews, *_ = in_parallel(
                 store.spark,
-                lambda: load_parsed(load, complete, symbols, scratch),
-                lambda: store.insert(SIGHTINGS, first_sightings(product_rows(product_records(complete))), load_id),
+                lambda: scratch.hold(review_records(pages.where(IS_COMPLETE))),
+                lambda: load.add_parents(products),
+                lambda: store.insert(SEEN_PRODUCTS, products.select("item_id").distinct(), load_id),
                 lambda: quarantine_faulty(load, pages),
             )
+            in_parallel(
+                store.spark,
+                lambda: _add_details_and_waiting_reviews(load, products, reviews, symbols, scratch),
+                lambda: store.insert(WAITING_REVIEWS, _without_product(store, reviews).distinct(), load_id),
+                lambda: _prefer_earlier_sightings(store, products),
+            )
 
-    return start_job(fetches, store, PAGE_LOAD, write_batch, every)
+    tables = dict.fromkeys([*PRODUCT_TABLES, SEEN_PRODUCTS, QUARANTINED_PAGES, QUARANTINED_RECORDS], keep_all)
+    tables[WAITING_REVIEWS] = lambda _, reviews: _still_waiting(store, reviews)
+    return start_job(fetches, store, PAGE_LOAD, write_batch, tables, every)
 
 
-def products_as_first_seen(store: Store) -> DataFrame:
-    """The product table, with each streamed product as its earliest fetch shows it, however late that came."""
-    products, streamed = store.read(PRODUCTS), written_by_job(PAGE_LOAD)
-    earliest = first_sightings(store.read(SIGHTINGS)).join(products.where(streamed), "item_id", "left_semi")
-    return products.where(~streamed).unionByName(earliest)
+def _without_product(store: Store, reviews: DataFrame) -> DataFrame:
+    stored = store.read(PRODUCTS, needed=reviews.select("item_id")).select("item_id")
+    return lookup(reviews, stored, ["item_id"], "left_anti")
+
+
+def _still_waiting(store: Store, reviews: DataFrame) -> DataFrame:
+    refused = store.read(QUARANTINED_RECORDS).where("reason = 'unknown_item'")
+    return reviews.join(refused.selectExpr("try_cast(record_key AS bigint) AS record_id"), "record_id", "left_semi")
+
+
+def _add_details_and_waiting_reviews(
+    load: Load, products: DataFrame, reviews: DataFrame, symbols: DataFrame, scratch: Scratch
+) -> None:
+    store = load.store
+    arrived = store.added_by(PRODUCTS, load.load_id, needed=products.select("item_id")).select("item_id")
+    admitted = scratch.hold(lookup(store.read(WAITING_REVIEWS, needed=arrived), arrived, ["item_id"], "left_semi"))
+    load.add_details(products, union_all([reviews, admitted.drop("load_id")]), symbols)
+    refusals = f"'{load.review_feed}' AS feed", "string(record_id) AS record_key", "'unknown_item' AS reason"
+    store.remove(QUARANTINED_RECORDS, admitted.selectExpr(*refusals))
+
+
+def _prefer_earlier_sightings(store: Store, products: DataFrame) -> None:
+    streamed = store.written(PRODUCTS, needed=products.select("item_id")).where(written_by_job(PAGE_LOAD))
+    stored = streamed.selectExpr("item_id", "load_id", "struct(first_seen_at, source_id) AS stored_at")
+    sightings = first_sightings(product_rows(products)).join(stored, "item_id")
+    store.replace(PRODUCTS, sightings.where("struct(first_seen_at, source_id) < stored_at"))
 
 
 def page_load_report(store: Store) -> DataFrame:
@@ -85,11 +132,11 @@ def page_load_report(store: Store) -> DataFrame:
     streamed = written_by_job(PAGE_LOAD)
     counts = count_by(
         "item_id",
-        sightings=store.read(SIGHTINGS),
+        sightings=store.read(SEEN_PRODUCTS),
         category_count=store.read(PRODUCT_CATEGORIES),
         prices_added=store.written(PRICES).where(streamed),
     )
-    seen = products_as_first_seen(store).join(counts.where("sightings > 0"), "item_id").withColumn("is_new", streamed)
+    seen = store.read(PRODUCTS).join(counts.where("sightings > 0"), "item_id").withColumn("is_new", streamed)
     return seen.select("item_id", "is_new", "first_seen_at", "granular_cat_id", "category_count", "prices_added")
 
 
@@ -100,21 +147,22 @@ def start_crawl_health(fetches: DataFrame, store: Store, every: str | None = Non
     """
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        of_these_days = log_deliveries(store, FETCH_LOG, batch, load_id)
-        log = store.read(FETCH_LOG).where(of_these_days)
-        changed_hours = log.where(F.col("load_id") == load_id).select(*HOUR).distinct()
-        counts = lookup(log, changed_hours, HOUR, "left_semi").groupBy(*HOUR).agg(
-            F.expr("count(*) AS fetches"),
-            F.expr("count_if(chars = 0) AS empty_fetches"),
-            F.expr("count(*) - count(DISTINCT struct(run_id, url, page_no)) AS repeat_fetches"),
-            F.expr("sum(chars) AS html_chars"),
-        )
-        store.insert(HEALTH, counts.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
+        with cached(batch):
+            changed_hours = first_deliveries(store, FETCH_LOG, batch, load_id).select(*HOUR).distinct()
+            log = store.read(FETCH_LOG, needed=batch.select("hour_start"))
+            counts = lookup(log, changed_hours, HOUR, "left_semi").groupBy(*HOUR).agg(
+                F.expr("count(*) AS fetches"),
+                F.expr("count_if(chars = 0) AS empty_fetches"),
+                F.expr("count(*) - count(DISTINCT struct(run_id, url, page_no)) AS repeat_fetches"),
+                F.expr("sum(chars) AS html_chars"),
+            )
+            store.insert(HEALTH, counts.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
 
     entries = fetches.withColumn("hour_start", hour_start("fetched_at")).selectExpr(
-        "* EXCEPT (html, fetched_at)", "CAST(fetched_at AS date) AS day", "coalesce(length(html), 0) AS chars"
+        "* EXCEPT (html, fetched_at)", "coalesce(length(html), 0) AS chars"
     )
-    return start_job(entries, store, "crawl_health", write_batch, every)
+    tables = {FETCH_LOG: keep_all, HEALTH: keep_latest(HOUR)}
+    return start_job(entries, store, "crawl_health", write_batch, tables, every)
 
 
 def crawl_health(store: Store) -> DataFrame:

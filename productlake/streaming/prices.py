@@ -7,21 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from productlake.operators.keyed import last_per_key, lookup, union_all
 from productlake.operators.ordered import OrderedGroups, previous_row
 from productlake.operators.prices import IS_REAL_PRICE, SERIES, dated_prices, latest_prices
-from productlake.operators.records import with_currency_code
-from productlake.session import in_parallel
+from productlake.operators.records import Screened, with_currency_code
+from productlake.session import cached, in_parallel
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
-from productlake.sources.tables import PRICES, Table
-from productlake.streaming.batches import log_deliveries, seed_once, start_job
+from productlake.sources.tables import PRICES, QUARANTINED_RECORDS, Table
+from productlake.streaming.batches import first_deliveries, keep_all, keep_latest, seed_once, start_job
 
 _SERIES = dict(item_id="string", currency_type="string")
 _ONE_OBSERVATION = ("price AS lowest_price", "1L AS observations")
+_OBSERVATION = dict(scrape_id="bigint", scraped_at="timestamp_ntz", **_SERIES, price="double", day="date")
 
-PRICE_LOG = Table(
-    "price_log",
-    dict(scrape_id="bigint", scraped_at="timestamp_ntz", **_SERIES, price="double", day="date"),
-    key=("scrape_id",),
-)
+# What each of the two jobs has received. Copies of a record have the same day, so only that day is searched.
+PRICE_LOG = Table("price_log", _OBSERVATION, key=("day", "scrape_id"), bucket_by=("day",))
+CHANGE_LOG = Table("price_change_log", _OBSERVATION, key=("day", "scrape_id"), bucket_by=("day",))
 
 # Both are logs of versions: a series' current row is the one with the highest batch_no.
 CURRENT_PRICES = Table(
@@ -36,21 +35,27 @@ CURRENT_PRICES = Table(
         batch_no="bigint",
     ),
     key=("batch_no", *SERIES),
+    bucket_by=("item_id",),
 )
 LAST_PRICES = Table(
     "last_prices",
     dict(_SERIES, price="double", scraped_at="timestamp_ntz", scrape_id="bigint", batch_no="bigint"),
     key=("batch_no", *SERIES),
+    bucket_by=("item_id",),
 )
 
 PRICE_CHANGES = Table(
-    "price_changes", dict(scrape_id="bigint", **_SERIES, old_price="double", new_price="double"), key=("scrape_id",)
+    "price_changes",
+    dict(scrape_id="bigint", **_SERIES, old_price="double", new_price="double"),
+    key=("scrape_id",),
+    bucket_by=("scrape_id",),
 )
 
 
 def _observations(records: DataFrame, symbols: DataFrame) -> DataFrame:
     priced = with_currency_code(records.where(f"item_id IS NOT NULL AND {IS_REAL_PRICE}"), symbols)
-    return priced.where("currency_type IS NOT NULL").select("scrape_id", "scraped_at", *SERIES, "price")
+    dated = priced.where("currency_type IS NOT NULL").withColumn("day", F.col("scraped_at").cast("date"))
+    return dated.select(*_OBSERVATION)
 
 
 def start_current_prices(
@@ -67,16 +72,17 @@ def start_current_prices(
         return _merged(stored.selectExpr("*", *_ONE_OBSERVATION), "price_id")
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        log_deliveries(store, PRICE_LOG, batch, load_id)
-        new = store.added_by(PRICE_LOG, load_id).selectExpr("*", "scraped_at AS observed_at", *_ONE_OBSERVATION)
-        changed = new.select(*SERIES).distinct()
-        known = _versions_before(store, CURRENT_PRICES, batch_no, changed).join(changed, SERIES, "left_semi")
-        merged = _merged(union_all([known, new]), "scrape_id")
-        store.insert(CURRENT_PRICES, merged.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
+        with cached(batch):
+            new = first_deliveries(store, PRICE_LOG, batch, load_id)
+            new = new.selectExpr("*", "scraped_at AS observed_at", *_ONE_OBSERVATION)
+            changed = new.select(*SERIES).distinct()
+            known = _versions_before(store, CURRENT_PRICES, batch_no, changed).join(changed, SERIES, "left_semi")
+            merged = _merged(union_all([known, new]), "scrape_id")
+            store.insert(CURRENT_PRICES, merged.selectExpr("*", f"{batch_no}L AS batch_no"), load_id)
 
     seed_once(store, CURRENT_PRICES, history)
-    observations = _observations(records, symbols).selectExpr("*", "CAST(scraped_at AS date) AS day")
-    return start_job(observations, store, "current_prices", write_batch, every)
+    tables = {PRICE_LOG: keep_all, CURRENT_PRICES: keep_latest(SERIES)}
+    return start_job(_observations(records, symbols), store, "current_prices", write_batch, tables, every)
 
 
 def _merged(summaries: DataFrame, tie_break: str) -> DataFrame:
@@ -106,21 +112,20 @@ def start_price_changes(
 ) -> StreamingQuery:
     """Append an event for each price that differs from the one before it, for records that arrive in time order.
 
-    A series starts from its latest stored price. A record that is not after the last one of an earlier
-    batch is a repeat or out of date, and raises no event.
+    A series starts from its latest stored price. A repeated record is ignored, and one that comes after a
+    later record of its series raises no event and is quarantined as ``out_of_order``.
     """
     seed_once(store, LAST_PRICES, lambda: latest_prices(store.read(PRICES)))
     order = ["scraped_at", "scrape_id"]
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
-        arrived = _observations(batch, symbols)
-        known = _versions_before(store, LAST_PRICES, batch_no, arrived)
-        known = known.selectExpr(*SERIES, "price AS known_price", "struct(scraped_at, scrape_id) AS known_at")
-        with Scratch(store.spark) as scratch:
-            observations = lookup(arrived.distinct(), known, SERIES)
-            observations = scratch.hold(
-                observations.where("known_at IS NULL OR struct(scraped_at, scrape_id) > known_at")
-            )
+        with cached(batch), Scratch(store.spark) as scratch:
+            arrived = first_deliveries(store, CHANGE_LOG, batch, load_id).drop("day", "load_id")
+            known = _versions_before(store, LAST_PRICES, batch_no, batch)
+            known = known.selectExpr(*SERIES, "price AS known_price", "struct(scraped_at, scrape_id) AS known_at")
+            rules = {"out_of_order": "struct(scraped_at, scrape_id) <= known_at"}
+            screened = Screened(arrived, scratch.hold(lookup(arrived, known, SERIES)), rules, "scrape_id")
+            observations = screened.accepted()
             events = (
                 OrderedGroups(observations, SERIES, order)
                 .running(observations, before={"previous": previous_row(*order, "price")})
@@ -136,6 +141,9 @@ def start_price_changes(
                 store.spark,
                 lambda: store.insert(PRICE_CHANGES, events, load_id),
                 lambda: store.insert(LAST_PRICES, latest, load_id),
+                lambda: store.insert(QUARANTINED_RECORDS, screened.rejected("price_changes"), load_id),
             )
 
-    return start_job(records, store, "price_changes", write_batch, every)
+    tables = dict.fromkeys([CHANGE_LOG, PRICE_CHANGES, QUARANTINED_RECORDS], keep_all)
+    tables[LAST_PRICES] = keep_latest(SERIES)
+    return start_job(_observations(records, symbols), store, "price_changes", write_batch, tables, every)

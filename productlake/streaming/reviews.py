@@ -13,20 +13,24 @@ from productlake.operators.records import review_rows, screen_reviews
 from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
 from productlake.sources.store import Store
-from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, Table
-from productlake.streaming.batches import seed_once, start_job, written_by_job
+from productlake.sources.tables import QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS, Table
+from productlake.streaming.batches import keep_all, keep_latest, seed_once, start_job, written_by_job
 
 NEW_REVIEWS = "new_reviews"
 LANGUAGE_TAGGING = "language_tagging"
 
 # A product's mark is the highest over all batches.
 MARKS = Table(
-    "review_marks", dict(item_id="string", mark="timestamp_ntz", batch_no="bigint"), key=("batch_no", "item_id")
+    "review_marks",
+    dict(item_id="string", mark="timestamp_ntz", batch_no="bigint"),
+    key=("batch_no", "item_id"),
+    bucket_by=("item_id",),
 )
 
-VISITS = Table("visits", dict(scrape_id="bigint", item_id="string", item_name="string"), key=("scrape_id",))
-EARLY_REVIEWS = Table("early_reviews", SCRAPED_REVIEWS, key=("record_id",))
-ATTACHED_REVIEWS = Table("attached_reviews", dict(SCRAPED_REVIEWS, item_name="string"), key=("record_id",))
+_VISIT, _RECORD = ("scrape_id",), ("scrape_id", "record_id")
+VISITS = Table("visits", dict(scrape_id="bigint", item_id="string", item_name="string"), _VISIT, bucket_by=_VISIT)
+EARLY_REVIEWS = Table("early_reviews", SCRAPED_REVIEWS, _RECORD, bucket_by=_VISIT)
+ATTACHED_REVIEWS = Table("attached_reviews", dict(SCRAPED_REVIEWS, item_name="string"), _RECORD, bucket_by=_VISIT)
 UNATTACHED_REVIEWS = Table("unattached_reviews", SCRAPED_REVIEWS, key=("load_id", "record_id"))
 
 
@@ -61,7 +65,8 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
                 lambda: Load(store, load_id).quarantine(reviews=screened),
             )
 
-    return start_job(records, store, NEW_REVIEWS, write_batch, every)
+    tables = {REVIEWS: keep_all, QUARANTINED_RECORDS: keep_all, MARKS: keep_latest(["item_id"], "mark")}
+    return start_job(records, store, NEW_REVIEWS, write_batch, tables, every)
 
 
 def start_attaching(
@@ -90,7 +95,11 @@ def start_attaching(
                 lambda: store.insert(EARLY_REVIEWS, early.distinct(), load_id),
             )
 
-    return start_job(union_all([review_records, visits]), store, "attach_reviews", write_batch, every)
+    def unattached(_: int, reviews: DataFrame) -> DataFrame:
+        return reviews.join(store.read(ATTACHED_REVIEWS), list(_RECORD), "left_anti")
+
+    tables = {VISITS: keep_all, ATTACHED_REVIEWS: keep_all, EARLY_REVIEWS: unattached}
+    return start_job(union_all([review_records, visits]), store, "attach_reviews", write_batch, tables, every)
 
 
 def _filed_under(reviews: DataFrame, visits: DataFrame) -> DataFrame:
@@ -110,7 +119,9 @@ def start_language_tagging(
     """Append one tag for each arriving review that has none."""
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
-        work = untagged(spread(batch, "review_id"), store.read(REVIEW_LANGUAGES, needed=batch.select("review_id")))
+        tags = store.apart_from(REVIEW_LANGUAGES, load_id, needed=batch.select("review_id"))
+        work = untagged(spread(batch, "review_id"), tags).distinct()
         add_tags(store, detector.detect(work).dropDuplicates(["review_id"]), load_id)
 
-    return start_job(reviews.select("review_id", "review_text"), store, LANGUAGE_TAGGING, write_batch, every)
+    excerpts = detector.reading.shorten(reviews.select("review_id", "review_text"))
+    return start_job(excerpts, store, LANGUAGE_TAGGING, write_batch, {REVIEW_LANGUAGES: keep_all}, every)

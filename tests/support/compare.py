@@ -1,9 +1,10 @@
 """Comparing results, whatever their row order."""
 
+import io
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow.parquet as pq
@@ -48,15 +49,22 @@ def assert_rows(frame, expected):
     assert len(found) == len(expected)
 
 
-def contents(folder, without=()):
+def contents(folder):
     """How often each row stands in each table below the folder, read without Spark."""
     return Counter(
-        (path.parent.relative_to(folder), repr([value for name, value in row.items() if name not in without]))
+        (path.parent.relative_to(folder), repr(list(row.values())))
         for path in folder.rglob("*.parquet")
         for row in pq.ParquetFile(path).read().to_pylist()
     )
 
 
+def plan_of(frame):
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_duckdb(folder, sql):
     """Column names and rows of a statement over the dataset's tables."""
     with duckdb.connect() as connection:

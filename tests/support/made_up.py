@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 TABLES = (
     "crawl_runs shop_pages scraped_products scraped_reviews language_replies currency_symbols "
-    "categories products product_categories prices reviews review_languages"
+    "categories products product_categories prices reviews review_languages documents"
 ).split()
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -369,6 +369,7 @@ class Maker(random.Random):
                 (n, self.randint(-5, 320), self.choice([None, "English", "French", "it's"]), self.maybe(90))
                 for n in range(260)
             ],
+            documents=[dict(doc_id=n, text=text, lang=[None, "en", "fr"][n % 3]) for n, text in enumerate(TEXTS)],
         )
 
 

@@ -159,7 +159,7 @@ class Shop:
         page = self.page(run_id, "item", url)
         return page if page and page.root and page.item_id else None
 
-    def taken_from(self, run, url):
+    def taken_from(self, run, url, capped=True):
         def counting(first_url):
             for listing in self.chain(run.run_id, first_url):
                 if not listing.entries:
@@ -168,7 +168,29 @@ class Shop:
 
         start = self.page(run.run_id, "catalog", url)
         first_url = url if run.sort_newest is False else start and start.newest_url
-        return enumerate(islice(counting(first_url), 50 if run.max_products is None else max(run.max_products, 0)), 1)
+        cap = 50 if run.max_products is None else max(run.max_products, 0)
+        return enumerate(islice(counting(first_url), cap if capped else None), 1)
+
+    def build_store_from_crawl(self):
+        visits = {}
+        for run in self.runs.values():
+            home = self.page(run.run_id, "home", run.start_url)
+            catalogs = {"site": [url for _, url in home.departments] if home else [], "catalog": [run.start_url]}
+            items = [
+                item for url in catalogs.get(run.run_kind, []) for _, (_, item) in self.taken_from(run, url, False)
+            ]
+            items += [self.product_at(run.run_id, run.start_url)] if run.run_kind == "item" else []
+            visits |= {item.fetch_id: item for item in items if item and item.complete}
+        for item_id, items in grouped(visits.values(), lambda item: item.item_id).items():
+            ids = {review.user_id for item in items for review in self.all_reviews_read(item) if review.time}
+            yield item_id, min(item.fetched_at for item in items), self.priced(items), len(ids - {None})
+
+    def all_reviews_read(self, item):
+        for page_no in () if self.runs[item.run_id].with_reviews is False else count():
+            page = self.page(item.run_id, "review", item.url, page_no)
+            yield from page.reviews if page else ()
+            if not (page and page.reviews and page.has_next):
+                return
 
     def scrape_site_load(self):
         for run in self.runs.values():

@@ -10,28 +10,7 @@ from productlake.plans import all_queries, duckdb_sql
 from productlake.sources.store import Store
 from productlake.sources.tables import PRICES, PRODUCTS, QUARANTINED_PAGES, REVIEW_LANGUAGES, REVIEWS
 from tests.support.compare import assert_rows, run_duckdb
-
-
-def listing(numbers, next_url=None):
-    entries = "".join(f"<li class=gbGoodsItem><a href=/pp_{n}.html></a></li>" for n in numbers)
-    paging = f"<div class=cateMain_pages><a class=pageNext href={next_url}></a></div>" if next_url else ""
-    sorting = "<p class=js-SortItemBox><a class=js-orderItem href=/new>New</a></p>"
-    return f"{sorting}<ul class=js_seachResultList>{entries}</ul>{paging}"
-
-
-def product(n):
-    return f"""<link rel=canonical href=/pp_{n}.html>
-        <a class=cGoodsCrumb_itemLink itemprop=item href="/c_1/"><span>Lamps</span></a>
-        <div class=goodsIntro_infoWrap><h1 class=goodsIntro_title>Lamp {n}</h1>
-        <span class=goodsIntro_price>{n} zł</span>"""
-
-
-def review(n, page_no):
-    return f"""<link rel=canonical href=/pp_{n}.html>
-        <div id=js-reviewWrap><li class=goodsReviews_item data-review-id={n}{page_no}>
-        <strong class=goodsReviews_itemUserName>Sam</strong>
-        <p class=goodsReviews_itemTime>May {9 - page_no},2024</p></li>
-        <div class=goodsReviews_pageWrap><div class=gbPaging><a data-goto=next>"""
+from tests.support.lamp_shop import listing, product, review
 
 
 @pytest.fixture(scope="module")

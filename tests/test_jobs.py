@@ -11,11 +11,12 @@ from productlake.jobs import pages as page_jobs
 from productlake.jobs.load import FINISHED_MONTHS, Load, load_month_by_month
 from productlake.operators.increments import KeyCollision, stable_keys
 from productlake.plans import all_queries, duckdb_sql, loads
+from productlake.session import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from productlake.sources import tables
 from productlake.sources.feeds import Dataset
 from productlake.sources.store import Store
 from tests.support import one_by_one
-from tests.support.compare import assert_rows, contents, rows_of, run_duckdb, started_together
+from tests.support.compare import assert_rows, contents, rows_of, run_duckdb, settings, started_together
 
 QUERIES = all_queries()
 WRITING_QUERIES = """
@@ -23,7 +24,8 @@ WRITING_QUERIES = """
     enrich_from_replies enrich_review_languages evaluate_language_detector fetch_frontier ingest_page_files
     load_fetched_pages merge_categories merge_product_categories merge_products quarantine_pages
     quarantine_records readmit_quarantined_reviews recover_missed_reviews refresh_products
-    resume_language_enrichment scrape_item_load
+    resume_language_enrichment scrape_item_load scrape_catalog_load scrape_site_load
+    apply_review_edits build_store_from_crawl compact_store redetect_suspect_tags tag_new_store
 """.split()
 
 
@@ -74,7 +76,18 @@ def test_a_load_that_crashes_in_mid_write_is_completed_by_its_retry(spark, messy
     with crash(table):
         loads.load_scraped_records(spark, messy_shop, str(tmp_path))
     loads.load_scraped_records(spark, messy_shop, str(tmp_path))
-    assert contents(tmp_path, without=["price_id", "review_id"]) == contents(loaded, without=["price_id", "review_id"])
+    assert contents(tmp_path) == contents(loaded)
+
+
+@pytest.mark.parametrize(
+    "job, table", [(loads.scrape_site_load, tables.PRICES), (loads.scrape_catalog_load, tables.PRODUCTS)]
+)
+def test_a_scrape_that_crashes_in_mid_write_is_completed_by_its_retry(spark, messy_shop, tmp_path, crash, job, table):
+    expected = rows_of(job(spark, messy_shop, str(tmp_path / "undisturbed")))
+    with crash(table):
+        job(spark, messy_shop, str(tmp_path / "crashed"))
+    assert_rows(job(spark, messy_shop, str(tmp_path / "crashed")), expected)
+    assert contents(tmp_path / "crashed") == contents(tmp_path / "undisturbed")
 
 
 def test_a_load_writes_parents_first_and_repeats_its_ids(spark, messy_shop, tmp_path, loaded, monkeypatch):
@@ -249,6 +262,44 @@ def test_budgeted_runs_take_the_lowest_pending_ids_and_survive_a_crash(data, sto
     assert max(Counter(run_no for _, run_no in tags).values()) == 60
 
 
+def test_a_retried_enrichment_holds_exactly_its_budget(data, store, crash):
+    pending = sorted(row[:1] for row in run_duckdb(data.folder, duckdb_sql("pending_reviews"))[1])
+    with crash(tables.REVIEW_LANGUAGES):
+        enrich.enrich(store, "a", budget=40)
+    for _ in range(2):
+        enrich.enrich(store, "a", budget=40)
+        assert_rows(store.written(tables.REVIEW_LANGUAGES).select("review_id"), pending[:40])
+
+
+def test_repeated_fields_do_not_matter_and_only_whole_numbers_are_codes(spark, build_shop):
+    # Replies made up for this test.
+    good = '"success": true, "results": [{"language_name": "Polish", "percentage": 87, "y": 1, "y": 2}]'
+    outcomes = {
+        f'{{{good}, "x": 1, "x": 2}}': ("ok", "Polish", 87.0, None),
+        '{"success": false, "error": {"code": 104.7}}': ("error", None, None, None),
+        '{"success": false, "error": {"code": true}}': ("error", None, None, None),
+        '{"success": false, "error": {"code": "104"}}': ("error", None, None, None),
+        '[{"success": true}]': ("malformed", None, None, None),
+        '{"success": false, "error": {"code": 104, "info": {"a": 1, "a": 2}}}': ("quota", None, None, 104),
+        f"{{{good}}}": ("ok", "Polish", 87.0, None),
+    }
+    folder = build_shop(
+        language_replies=[(n, 1, n, datetime(2024, 7, 1), body) for n, body in enumerate(outcomes)],
+        reviews=[dict(review_id=n) for n in range(len(outcomes))],
+    )
+    classified = QUERIES["classify_language_replies"](spark, folder)
+    assert_rows(classified, [(n, n, *outcome) for n, outcome in enumerate(outcomes.values())])
+    assert_rows(QUERIES["enrich_from_replies"](spark, folder), [(0, 0, "Polish", 87)])
+
+
+def test_every_page_of_a_history_has_the_prices_of_the_whole_series(spark, build_shop):
+    prices = [
+        (n, "pp_1", price, "USD", datetime(2024, 1, n), None) for n, price in enumerate([5.0, 1.0, 9.0, 4.0, 3.0], 1)
+    ]
+    pages = QUERIES["price_history_pages"](spark, build_shop(prices=prices), page_size=2)
+    assert_rows(pages.select("page_no", *pages.columns[-3:]), [(n, 3.0, 1.0, 9.0) for n in range(3)])
+
+
 def test_failed_replies_are_logged(data, store):
     enrich.store_replies(store, data.language_replies, "a")
     _, replies = run_duckdb(data.folder, duckdb_sql("classify_language_replies"))
@@ -257,8 +308,10 @@ def test_failed_replies_are_logged(data, store):
 
 
 @pytest.mark.parametrize("source", ["scraped", "stored"])
-def test_paged_documents_join_up_to_the_whole_ones(spark, messy_shop, source):
-    pages, joined = QUERIES[f"assemble_{source}_product_pages"](spark, messy_shop, page_size=3), {}
+@pytest.mark.parametrize("task_rows", [11, DEFAULT_TASK_ROWS])
+def test_paged_documents_join_up_to_the_whole_ones(spark, messy_shop, source, task_rows):
+    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        pages, joined = QUERIES[f"assemble_{source}_product_pages"](spark, messy_shop, page_size=3), {}
     page_no = pages.columns.index("page_no")
     for row in sorted(rows_of(pages), key=lambda row: row[page_no]):
         heading, lists = row[:page_no], row[page_no + 1 :]

@@ -9,12 +9,21 @@ from productlake.operators.languages import untagged
 from productlake.plans import duckdb_sql, streams
 from productlake.sources import feeds
 from productlake.sources.feeds import Dataset
+from productlake.sources.folders import BUCKET_BYTES_SETTING
 from productlake.sources.replay import Replay, play, seconds_of
 from productlake.sources.store import Store
-from productlake.sources.tables import PRICES, QUARANTINED_PAGES, QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS
+from productlake.sources.tables import (
+    PRICES,
+    PRODUCTS,
+    QUARANTINED_PAGES,
+    QUARANTINED_RECORDS,
+    REVIEW_LANGUAGES,
+    REVIEWS,
+)
 from productlake.streaming import pages, prices, reviews
 from tests.support import one_by_one
-from tests.support.compare import assert_rows, contents, rows_of, run_duckdb
+from tests.support.compare import assert_rows, contents, rows_of, run_duckdb, settings
+from tests.support.lamp_shop import product, review
 
 
 @pytest.fixture
@@ -38,6 +47,17 @@ def shuffled(tmp_path_factory):
     )
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(spark, request, monkeypatch):
+    """Where a job is tried with crashes in two tables, the second try also compacts into buckets before each batch."""
+    table = request.getfixturevalue("table") if "table" in request.fixturenames else None
+    if table in (pages.HEALTH, prices.CURRENT_PRICES, prices.LAST_PRICES, reviews.MARKS, reviews.ATTACHED_REVIEWS):
+        monkeypatch.setattr("productlake.streaming.batches.TIDY_EVERY", 1)
+        monkeypatch.setattr(Store, "is_crowded", lambda *_: True)
+    with settings(spark, {BUCKET_BYTES_SETTING: 2_000}):
+        yield
+
+
 def stated(data, name):
     return run_duckdb(data.folder, duckdb_sql(name))[1]
 
@@ -55,6 +75,8 @@ def test_page_load(data, store, shuffled, crash):
     play_with_crash(crash(PRICES, "page_load-1"), start, shuffled(data.shop_pages, 2))
     shop = one_by_one.shop(data.folder)
     assert_rows(pages.page_load_report(store), shop.stream_page_load())
+    first_sightings = [(item_id, *first) for item_id, is_new, *first, _, _ in shop.stream_page_load() if is_new]
+    assert_rows(store.written(PRODUCTS).select("item_id", "first_seen_at", "granular_cat_id"), first_sightings)
     faulty = [row for row in shop.quarantine_pages() if row[2] in ("item", "review")]
     assert_rows(store.read(QUARANTINED_PAGES).select("fetch_id", "url", "page_kind", "reason"), faulty)
     added = store.written(REVIEWS).collect()
@@ -62,6 +84,35 @@ def test_page_load(data, store, shuffled, crash):
     assert len({(row.item_id, row.user_id, row.post_timestamp) for row in added}) == len(added)
 
 
+def test_pages_in_reverse_order_leave_the_first_sighting_and_all_reviews(spark, build_shop, tmp_path, crash):
+    fetched = [
+        (1, 1, "/pp_1.html", "item", None, datetime(2024, 7, 1), product(1).replace("c_1", "c_2")),
+        (2, 1, "/pp_1.html", "item", None, datetime(2024, 7, 2), product(1)),
+        (3, 1, "/pp_1.html", "review", 0, datetime(2024, 7, 3), review(1, 0)),
+    ]
+    data = Dataset(spark, build_shop(shop_pages=fetched, currency_symbols=[("zł", "PLN")]))
+    store = Store(spark, tmp_path)
+    replay = Replay(data.shop_pages, "-fetch_id", tmp_path / "replay")
+    play_with_crash(crash(REVIEWS), lambda rows: pages.start_page_load(rows, store, data.currency_symbols), replay)
+    as_queries_read = Dataset(spark, tmp_path)
+    assert_rows(as_queries_read.products.select("first_seen_at", "granular_cat_id"), [(datetime(2024, 7, 1), "c_2")])
+    assert_rows(as_queries_read.reviews.select("item_id", "user_id"), [("pp_1", 10)])
+    assert store.read(QUARANTINED_RECORDS).isEmpty()
+
+
+def test_a_price_out_of_order_is_quarantined(spark, build_shop, tmp_path):
+    records = [
+        dict(scrape_id=n, scraped_at=datetime(2024, 7, day), item_id="pp_1", price=float(day), currency_symbol="$")
+        for n, day in enumerate([2, 1, 3])
+    ]
+    data = Dataset(spark, build_shop(scraped_products=records, currency_symbols=[("$", "USD")]))
+    store = Store(spark, tmp_path)
+    replay = Replay(data.scraped_products, "scrape_id", tmp_path / "replay")
+    play(lambda rows: prices.start_price_changes(rows, store, data.currency_symbols), replay)
+    assert_rows(store.read(prices.PRICE_CHANGES).select("old_price", "new_price"), [(2.0, 3.0)])
+    assert_rows(store.read(QUARANTINED_RECORDS).select("record_key", "reason"), [("1", "out_of_order")])
+
+
 @pytest.mark.parametrize("table", [pages.FETCH_LOG, pages.HEALTH], ids=lambda table: table.name)
 def test_crawl_health(data, store, shuffled, crash, table):
     play_with_crash(
@@ -107,6 +158,7 @@ def test_price_changes_ignore_a_second_delivery_of_everything(data, store, tmp_p
     )
     play_with_crash(crash(table, "price_changes-1"), start, Replay(twice, "arrival", tmp_path / "replay", 4))
     assert_rows(store.read(prices.PRICE_CHANGES).drop("load_id"), stated(data, "stream_price_changes"))
+    assert store.read(QUARANTINED_RECORDS).isEmpty()
 
 
 @pytest.mark.parametrize("table", [REVIEWS, reviews.MARKS], ids=lambda table: table.name)
