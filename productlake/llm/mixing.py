@@ -40,7 +40,7 @@ def plan_mix(
     max_repeats: int = 1,
     size: Column | None = None,
     seed: int = 0,
-    block_rows: int = 2_048,
+    block_rows: int = 1_024,
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
@@ -126,35 +126,43 @@ def _balance(block: pa.Table) -> pa.Table:
     chances, whole = np.modf(block["copies"].to_numpy())
     sizes, is_last = block["size"].to_numpy(), block["blocks"][0].as_py() == 1
     random = np.random.default_rng(block["ticket"][0].as_py() % 2**64)
-    chances = np.array(fly(chances.tolist(), sizes.tolist(), random, LANDING_DOCUMENTS if is_last else BALANCED_TOTALS))
+    chances = fly(chances, sizes, random, LANDING_DOCUMENTS if is_last else BALANCED_TOTALS)
     copies = whole + (land(chances, sizes) if is_last else chances)
     return block.set_column(block.column_names.index("copies"), block.field("copies"), pa.array(copies))
 
 
-def fly(chances: list[float], sizes: list[int], random: np.random.Generator, leave: int) -> list[float]:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int) -> np.ndarray:
     """The flight phase: drive chances to 0 or 1 until at most ``leave`` are between, keeping both totals.
 
-    Three undecided documents have a direction that changes neither their expected count nor their expected
-    size. Their chances move along it, forwards or backwards, until one is decided; the odds of the two ways are
-    such that no chance changes on average.
+    The chance of the largest undecided document moves against all the others, in a direction that changes neither
+    the expected count nor the expected size, forwards or backwards until some chance is decided. The odds of the
+    two ways are such that no chance changes on average. Going from large to small leaves little to the landing.
     """
-    chances = list(chances)
-    waiting, moving = [unit for unit, chance in enumerate(chances) if 0 < chance < 1], []
-    while len(waiting) + len(moving) > leave:
-        while len(moving) <= BALANCED_TOTALS:
-            moving.append(waiting.pop())
-        a, b, c = (sizes[unit] for unit in moving)
-        direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        ranges = [sorted((-chances[unit] / d, (1 - chances[unit]) / d)) for unit, d in zip(moving, direction) if d]
-        back, forth = max(low for low, _ in ranges), min(high for _, high in ranges)
-        step = back if random.random() * (forth - back) < forth else forth
-        for unit, d in zip(moving, direction):
-            chance = chances[unit] + step * d
-            chances[unit] = chance if SETTLED < chance < 1 - SETTLED else float(round(chance))
-        moving = [unit for unit in moving if 0 < chances[unit] < 1]
+    chances = chances.copy()
+    undecided = np.argsort(-sizes, kind="stable")
+    undecided = undecided[chances[undecided] % 1 > 0]
+    while len(undecided) > leave:
+        now = chances[undecided]
+        direction = _null_direction(now * (1 - now), sizes[undecided])
+        to_one, to_zero = direction / (1 - now), -direction / now
+        forth, back = 1 / max(to_one.max(), to_zero.max()), 1 / min(to_one.min(), to_zero.min())
+        now += direction * (back if random.random() * (forth - back) < forth else forth)
+        is_open = np.abs(now - 0.5) < 0.5 - SETTLED
+        chances[undecided] = np.where(is_open, now, now > 0.5)
+        undecided = undecided[is_open]
     return chances
 
 
+def _null_direction(freedoms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A change of chances that keeps both totals: the first rises, and the others give way as far as they are free."""
+    if sizes[1] == sizes[-1]:
+        # Documents of one size cannot make up for a larger one, only for each other.
+        return np.concatenate([[0.0, 1.0], -freedoms[2:] / freedoms[2:].sum()])
+    shares = freedoms[1:] / freedoms[1:].sum()
+    excess = sizes - (shares * sizes[1:]).sum()
+    return np.concatenate([[1.0], -shares * (1 + excess[0] * excess[1:] / (shares * excess[1:] ** 2).sum())])
+
+
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The landing phase: of all ways to round the few open chances, take the one that misses the totals least."""
     undecided = np.flatnonzero(chances % 1)

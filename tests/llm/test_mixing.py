@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from productlake.llm.mixing import apply_mix, fly, plan_mix
+from productlake.llm.mixing import apply_mix, fly, land, plan_mix
 from tests.llm.made_up import documents
 from tests.support.compare import assert_rows, rows_of
 
@@ -15,13 +15,20 @@ from tests.support.compare import assert_rows, rows_of
 def test_the_flight_keeps_both_totals_and_every_chance_on_average():
     generator = np.random.default_rng(0)
     chances, sizes = generator.random(30), generator.choice([0, 5, 5, 5, 80, 3_000], 30)
-    flights = np.array([fly(chances.tolist(), sizes.tolist(), generator, leave=2) for _ in range(2_000)])
+    flights = np.array([fly(chances, sizes, generator, leave=2) for _ in range(2_000)])
     assert (flights % 1 > 0).sum(axis=1).max() <= 2
     assert flights.sum(axis=1) == pytest.approx(chances.sum())
     assert flights @ sizes == pytest.approx(chances @ sizes)
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_one_outsized_document_does_not_spoil_the_landing():
+    generator = np.random.default_rng(0)
+    chances, sizes = np.full(50, 0.6), np.append(generator.integers(1, 700, 49), 5_000)
+    misses = [(land(fly(chances, sizes, generator, leave=8), sizes) - chances) @ sizes for _ in range(100)]
+    assert np.abs(misses).max() <= 0.01 * chances @ sizes
+
+
 def test_a_hot_source_balanced_in_many_blocks_meets_its_target_however_it_is_partitioned(spark):
     chance = random.Random(0)
     docs = documents(spark, [(n, "w " * chance.randint(1, 200), "hot" if n % 5 else "cool") for n in range(1_500)])
