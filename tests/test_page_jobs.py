@@ -89,6 +89,12 @@ def test_an_ingest_that_crashes_is_completed_by_its_retry(spark, messy_shop, tmp
     assert_rows(page_jobs.ingest_report(store).select("fetch_id"), set(rows_of(pages.select("fetch_id"))))
 
 
+def test_a_refused_fetch_keeps_its_kind_however_odd(spark, fetches, tmp_path):
+    store, kinds = Store(spark, tmp_path), ["", "a/b=c", "007"]
+    page_jobs.ingest(store, fetches(*(("/", kind, None, product(1)) for kind in kinds)), "a")
+    assert_rows(store.read(page_jobs.QUARANTINED_FETCHES).select("page_kind"), [(kind,) for kind in kinds])
+
+
 def test_reviews_on_product_pages_are_loaded_and_call_for_more(spark, fetches, tmp_path):
     store = Store(spark, tmp_path)
     seen = spark.sql(
