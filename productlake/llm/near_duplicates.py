@@ -1,5 +1,7 @@
 """Classes of near-duplicate documents: weighted MinHash in bands, verified by weighted Jaccard similarity."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,9 +13,8 @@ from productlake.llm.weighted_sketches import PARITY_WORDS, Likeness, sketch_tex
 from productlake.llm.workspace import Workspace
 from productlake.operators.keyed import lookup, union_all
 
-SMALL_BUCKET = 16
+SMALL_GROUP = 16
 TILE_SIDE = 256
-WORTHWHILE_SHARE = 0.05
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -52,25 +53,24 @@ def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[Dat
     """Links that connect the same texts as all similar pairs within the buckets would.
 
     Each member of a bucket is first compared only with its most central one, the pivot, which joins a group of
-    any size with one comparison per text. That is repeated while it pays. Pairs that are still in different
-    classes afterwards are all examined, so no link is lost.
+    any size with one comparison per text. Later sweeps draw their pivots by lot, to find groups that share their
+    buckets with a more central one, until no pivot gathers more than a few classes. Pairs that are in different
+    classes even then are all examined, so no link is lost.
     """
     members = sketches.selectExpr(
-        "explode(buckets) AS bucket", "doc_id", "doc_id AS node", "total", "shared", "centrality"
+        "explode(buckets) AS bucket", "doc_id", "doc_id AS node", "total", "shared", "centrality AS priority"
     )
-    known, most_links = [], 0
-    while True:
+    known = []
+    for sweep in count():
         unsettled = work.hold(_unsettled(members, likeness))
-        pairs = unsettled.where("node <> pivot.node").selectExpr("doc_id AS node", "pivot.doc_id AS root")
-        known.append(work.hold(_verified(pairs, sketches, likeness)))
+        links = work.hold(_verified(_pivot_pairs(unsettled, likeness), sketches, likeness))
         rest = unsettled.where("doc_id <> pivot.doc_id AND size > 2")
-        links = known[-1].count()
-        most_links = max(most_links, links)
-        if links <= WORTHWHILE_SHARE * most_links or rest.where(F.col("size") > SMALL_BUCKET).count() == 0:
-            return [*known, work.hold(_verified(_remaining_pairs(rest, sketches, likeness), sketches, likeness))]
-        known = [work.hold(connected_components(union_all(known), work))]
-        merged = lookup(rest, known[0], ["node"]).withColumn("node", F.coalesce("root", "node"))
-        members = merged.select(members.columns)
+        groups = links.groupBy("root").agg(F.count("*").alias("size")) if sweep else rest
+        if groups.where(F.col("size") > SMALL_GROUP).count() == 0:
+            return [*known, links, work.hold(_verified(_remaining_pairs(rest, sketches, likeness), sketches, likeness))]
+        known = [work.hold(connected_components(union_all([*known, links]), work))]
+        merged = {"node": F.coalesce("root", "node"), "priority": F.xxhash64("bucket", "doc_id", F.lit(sweep))}
+        members = lookup(rest, known[0], ["node"]).withColumns(merged).select(members.columns)
 
 
 def _could_reach(overlap: Column, totals: Column, likeness: Likeness) -> Column:
@@ -80,7 +80,7 @@ def _could_reach(overlap: Column, totals: Column, likeness: Likeness) -> Column:
 def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Members of buckets with several classes, unless they share too little even for the bucket's lightest text."""
     buckets = members.groupBy("bucket").agg(
-        F.expr("max(struct(centrality, doc_id, node)) AS pivot"),
+        F.expr("max(struct(priority, doc_id, node, total, shared)) AS pivot"),
         F.expr("min(total) AS lightest"),
         F.expr("count(*) AS size"),
         F.expr("min(node) <> max(node) AS mixed"),
@@ -89,6 +89,12 @@ def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     return placed.where(_could_reach(F.col("shared"), F.expr("total + lightest"), likeness))
 
 
+def _pivot_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
+    possible = _could_reach(F.least("shared", "pivot.shared"), F.expr("total + pivot.total"), likeness)
+    pairs = members.where("node <> pivot.node").where(possible)
+    return pairs.selectExpr("doc_id AS one", "pivot.doc_id AS other", "node", "pivot.node AS root")
+
+
 def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of one bucket and different classes that no bound rules out. A large bucket is cut into square tiles.
 
@@ -108,17 +114,17 @@ def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness
         f"b.shared - b.least * ({flipped} + b.length - a.length) / 2",
     ):
         pairs = pairs.where(_could_reach(F.expr(overlap), F.expr("a.total + b.total"), likeness))
-    return pairs.selectExpr("a.doc_id AS node", "b.doc_id AS root")
+    return pairs.selectExpr("a.doc_id AS one", "b.doc_id AS other", "a.node", "b.node AS root")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct ``(node, root)`` pairs whose exact weighted Jaccard similarity reaches the threshold."""
+    """The classes ``(node, root)`` of those texts ``(one, other)`` whose exact similarity reaches the threshold."""
     pairs = pairs.distinct()
-    for end in ("node", "root"):
+    for end in ("one", "other"):
         vectors = sketches.selectExpr(f"doc_id AS {end}", f"struct(total, shingles, weights) AS {end}_vector")
         pairs = lookup(pairs, vectors, [end], "inner")
-    similarity = F.arrow_udf(_weighted_jaccard, "double")("node_vector", "root_vector")
-    return pairs.where(similarity >= likeness.floor).select("node", "root")
+    similarity = F.arrow_udf(_weighted_jaccard, "double")("one_vector", "other_vector")
+    return pairs.where(similarity >= likeness.floor).select("node", "root").distinct()
 
 
 def _weighted_jaccard(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

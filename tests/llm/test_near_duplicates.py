@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from productlake.llm import near_duplicates
 from productlake.llm.components import connected_components
 from productlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from productlake.llm.weighted_sketches import consistent_samples
@@ -93,6 +94,22 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert_rows(duplicate_classes(documents(spark, enumerate(texts))), expected.items())
 
 
+def test_a_large_group_behind_more_central_texts_is_joined_without_comparing_its_pairs(spark, monkeypatch):
+    verified, compared = near_duplicates._verified, []
+
+    def counted(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    original = prose(0, 100)
+    group = [[*original, f"w{n}"] for n in range(600)]
+    extended = [[*original, *prose(1 + n % 3, 25), f"w{n}"] for n in range(60)]
+    found = duplicate_classes(documents(spark, enumerate(map(" ".join, group + extended))))
+    assert_rows(found, [(n, 0 if n < 600 else 600 + n % 3) for n in range(660)])
+    assert sum(compared) < 50 * 660
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows_are_like(spark):
     book = prose(0, 60_000)
     kept = [
