@@ -49,7 +49,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
 
 def _levels(ids: Column, needs: Column) -> Column:
-    """Kahn's algorithm within a message: the round in which each call's needs are met, null in or after a cycle."""
+    """Kahn's algorithm within a message: the pass in which each call's needs are met, null in or after a cycle."""
 
     def release(levels: Column, level: Column) -> Column:
         def advance(waiting: Column) -> Column:
@@ -59,8 +59,8 @@ def _levels(ids: Column, needs: Column) -> Column:
         waiting = F.filter(ids, lambda call_id, index: call_id.isNotNull() & F.get(levels, index).isNull())
         return F.when((level == 0) | F.array_contains(levels, level - 1), let(waiting, advance)).otherwise(levels)
 
-    rounds = F.transform(ids, lambda _, index: index)
-    return F.aggregate(rounds, F.transform(ids, lambda _: F.lit(None).cast("int")), release)
+    passes = F.transform(ids, lambda _, index: index)
+    return F.aggregate(passes, F.transform(ids, lambda _: F.lit(None).cast("int")), release)
 
 
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -100,15 +100,15 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 def _numbered(events: DataFrame) -> DataFrame:
     """Add which ``use`` of its id an event belongs to, 0 for none, and whether that call ``is_open`` for a result."""
-    order = ["turn", "side", "tie", "index"]
-    events = events.select("*", "place.*")
+    order = ["turn", "is_result", "tie", "side", "index"]
+    events = events.selectExpr("*", "place.*", f"side = {RESULT} AS is_result")
     aggregates = {
         "calls": running_sum(f"int(side = {CALL})"),
         "latest": running_max(f"if(side = {NEED}, NULL, struct({', '.join(order)}))"),
     }
     counted = OrderedGroups(events, ["conversation", "call_id"], order).running(events, before=aggregates)
     return counted.selectExpr(
-        "* EXCEPT (calls, latest, turn, tie)",
+        "* EXCEPT (calls, latest, turn, is_result, tie)",
         f"calls + int(side = {CALL}) AS use",
         f"call_id IS NOT NULL AND latest.side <=> {CALL} AS is_open",
     )
