@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 
-LLOYD_ROUNDS = 12
+LLOYD_STEPS = 12
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     means = random.choice(vectors, count, replace=False)
-    for _ in range(LLOYD_ROUNDS):
+    for _ in range(LLOYD_STEPS):
         members = _nearest(vectors, means) == np.arange(count)[:, None]
         sizes = members.sum(axis=1, keepdims=True)
         means = np.where(sizes > 0, members.astype(float) @ vectors / np.maximum(sizes, 1), means)

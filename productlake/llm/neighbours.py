@@ -120,7 +120,7 @@ class TreeIndex:
 
         # Queries are small but each costs a walk, so they must not be merged into tasks by their size.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        queries = _one_per_id(queries, width).repartition(tasks, "vec_id")
+        queries = _one_per_id(queries, width).repartition(tasks)
         probes = self._work.hold(queries.mapInArrow(plan_visits, PROBE_COLUMNS))
         lanes = self._work.hold(probes.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("lanes")))
         asking = lookup(probes, lanes, ["cell"], "inner").withColumn("lane", F.expr("pmod(xxhash64(vec_id), lanes)"))
