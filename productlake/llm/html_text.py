@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from productlake.functions.batched import apply_to_batches

@@ -50,7 +50,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     sizes = F.sequence(F.ceil(F.size("wanted") * least_ratio), F.floor(F.size("wanted") / least_ratio))
     by_size = catalog.select("template", F.explode(sizes).alias("size"))
 
-    passages = docs.select("doc_id", F.explode(_passages(normalised("text"), vocabulary)).alias("passage"))
+    cut = _passages(normalised("text"), vocabulary, min(LICENSE_LIKE_SHARE, least_ratio))
+    passages = docs.select("doc_id", F.explode(cut).alias("passage"))
+    # Unlike a projection, a generator is not copied into the filters and joins after it, so it runs once.
     measured = passages.select("*", F.explode(F.array(_bigrams("passage"))).alias("bigrams"))
     candidates = (
         measured.where(_known_share(F.col("bigrams"), vocabulary) >= least_ratio)
@@ -72,12 +74,12 @@ def _bigrams(text: Column | str) -> Column:
 
 
 def _catalog(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The numbered templates with their ``wanted`` bigrams. As constants they need no Python on the executors."""
     names, texts = (F.lit(GAP.join(template[part] for template in templates)) for part in range(2))
     pairs = F.arrays_zip(F.split(names, GAP).alias("license"), F.split(texts, GAP).alias("text"))
     listed = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(pairs).alias("template", "pair"))
-    return listed.select("template", "pair.license", _bigrams(normalised("pair.text")).alias("wanted")).where(
-        F.size("wanted") > 0
-    )
+    catalog = listed.select("template", "pair.license", _bigrams(normalised("pair.text")).alias("wanted"))
+    return catalog.where(F.size("wanted") > 0)
 
 
 def _known_share(bigrams: Column, vocabulary: list[int]) -> Column:
@@ -86,9 +88,11 @@ def _known_share(bigrams: Column, vocabulary: list[int]) -> Column:
     return let(bigrams, lambda own: F.try_divide(F.size(F.call_function("filter", own, is_known)), F.size(own)))
 
 
-def _passages(text: Column, vocabulary: list[int]) -> Column:
+def _passages(text: Column, vocabulary: list[int], least_share: float) -> Column:
+    """The whole text, and what remains of it when every unit with too few known bigrams becomes a gap."""
+
     def mark(unit: Column) -> Column:
-        is_foreign = _known_share(shingle_hashes(unit, 2, short_texts=False), vocabulary) < LICENSE_LIKE_SHARE
+        is_foreign = _known_share(shingle_hashes(unit, 2, short_texts=False), vocabulary) < least_share
         return F.when(is_foreign, GAP).when(unit.rlike(r"[\p{L}\p{N}]"), unit).otherwise("")
 
     def cut(whole: Column) -> Column:

@@ -1,7 +1,6 @@
 """Source targets and the cube method."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
