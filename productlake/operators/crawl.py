@@ -9,7 +9,6 @@ from productlake.operators.increments import DEFAULT_REVIEW_LIMIT, IS_FRESH, pag
 from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import OrderedGroups, running_sum
 from productlake.operators.traversal import PAGE, link_distances
-from productlake.sources.files import Scratch
 
 DEFAULT_MAX_PRODUCTS = 50
 # In a table of runs a null limit stands for the default, so no limit at all is written as the highest number.
