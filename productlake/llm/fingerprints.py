@@ -19,7 +19,8 @@ def scaled_sketch(text: Column | str, scale: int = 8, shingle_words: int = 5) ->
     """The sorted distinct hashes that a text keeps, about one for every ``scale`` words.
 
     Case and punctuation make no difference. A text of fewer words than a shingle is one shingle. Null and empty
-    texts have an empty sketch, and so may texts of few words; ``scale=1`` keeps everything.
+    texts have an empty sketch, and so may texts of few words; ``scale=1`` keeps everything. A text of any length
+    is read whole, and nothing but the text matters, so repeated rows get equal sketches.
     """
     if min(scale, shingle_words) < 1:
         raise ValueError("The scale and the shingle length must be positive.")

@@ -30,7 +30,10 @@ def visible_text(html: Column | str) -> Column:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Every row, repeated ones too, with its ``html`` replaced by ``text``, which takes the place of any other."""
+    """Every row, repeated ones too, with its ``html`` replaced by ``text``, which takes the place of any other.
+
+    Pages of any length are rendered whole, where they are read. An empty table gives no rows.
+    """
     return pages.withColumn("text", visible_text("html")).drop("html")
 
 

@@ -40,7 +40,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     Ties go to the longer passage, then to the first licence by name. Without a match, as for null and empty
     texts, the three columns are null and the list is empty. Rows that share an id, null included, are one
-    document. An empty table gives no rows.
+    document. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -51,7 +51,8 @@ def plan_mix(
 
     The draw depends on the ids and the seed, not on partitioning, and ties fall to a hash of the id. Null is a
     source and an id like any other, and a null size is 0. Rows that share id and source are one document of
-    their summed size. A source of size 0 gives nothing, and an empty table no rows.
+    their summed size. A source of size 0 gives nothing, and an empty table no rows. Texts of any length are
+    counted whole, and other columns are ignored.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, volume, max_repeats) < 0 or block_rows < 2 * LANDING_DOCUMENTS:

@@ -25,7 +25,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
     A null text is empty. A text without words is linked only to equal texts, and one shorter than a shingle is a
     single shingle. Repeated rows count once, and an id with several texts has the links of all of them. Rows
-    without an id take no part. An empty table gives no rows.
+    without an id take no part. Texts of any length are compared whole, a similarity right on the threshold is a
+    link, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text")).where("doc_id IS NOT NULL")

@@ -54,7 +54,7 @@ class TreeIndex:
 
     Rows take no part, as vectors or as queries, if their id is null, if their vector is null or zero or has a
     null or non-finite component, or if it is not of the commonest length. Of rows that share an id, that whose
-    vector sorts first counts. Without rows every search finds nothing.
+    vector sorts first counts. Other columns are ignored. Without rows every search finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, shape: IndexShape = IndexShape()):

@@ -27,6 +27,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     A document's ids end with ``end_id``. One of more than ``capacity`` ids is cut into pieces of that length, of
     which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. The tokenizer file is read
     where this is called. A null text is empty, and every row gets its own pieces, also with a null or repeated id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")

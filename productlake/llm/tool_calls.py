@@ -33,7 +33,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Repeated rows count once, messages of one turn are ordered by a hash, and a null turn comes first. A null
     ``conv_id`` is one conversation, a null call id links to nothing, and null texts and roles become JSON nulls.
-    A message of calls without text gives only its calls. An empty table gives no rows.
+    A message of calls without text gives only its calls. Texts are never shortened, other columns are ignored, and
+    an empty table gives no rows.
     """
     spark = messages.sparkSession
     content = "role", "text", "tool_calls", "tool_call_id"

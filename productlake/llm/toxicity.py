@@ -110,8 +110,9 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the whole texts of ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` marks with 0 or 1.
 
-    Rows with a null id or label are ignored, and a null text is empty. Equal texts are one example with the mean
-    of their labels. Without any example, every text scores one half.
+    Rows with a null id or label are ignored, and a null text is empty. Equal texts, as in repeated rows, are one
+    example with the mean of their labels. Ties between features go to the lower hash. Without any example, as for
+    an empty table, every text scores one half. Other columns are ignored.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("double")).dropna().distinct()
