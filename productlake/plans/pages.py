@@ -121,7 +121,9 @@ def ingest_page_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     data = Dataset(spark, data_dir)
     store = Store.working_copy(data, out_dir)
-    page_jobs.ingest(store, read_pages(spark, data.path("shop_pages")), "ingest")
+    # Each task writes a file for every day that it holds, so a day's fetches are kept together.
+    by_day = read_pages(spark, data.path("shop_pages"), key=F.col("fetched_at").cast("date"))
+    page_jobs.ingest(store, by_day, "ingest")
     return page_jobs.ingest_report(store)
 
 

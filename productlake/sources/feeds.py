@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from productlake.operators.keyed import union_all
 from productlake.sources import files, tables
@@ -81,9 +81,9 @@ def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Fetched pages from Parquet files, checked and spread for parsing."""
-    return spread(read_checked(spark, path, SHOP_PAGES), "fetch_id")
+def read_pages(spark: SparkSession, path: str, key: Column | str = "fetch_id") -> DataFrame:
+    """Fetched pages from Parquet files, checked and, if they are few, spread by ``key`` for parsing."""
+    return spread(read_checked(spark, path, SHOP_PAGES), key)
 
 
 def read_stream(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def read_stream(spark: SparkSession, path: str, columns: Columns, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
     A large input already has enough splits and is not shuffled.

@@ -149,15 +149,18 @@ class Store:
         """
         folder = self.folder(passed)
         derived = {name: F.expr(value) for name, value in passed.derived.items()}
-        rows = folder.placed(rows.withColumns({**derived, "load_id": F.lit(load_id), "passes": F.expr(passes)}))
+        added = {**derived, "load_id": F.lit(load_id), "passes": F.expr(f"({passes}) IS TRUE")}
+        rows = folder.placed(rows.withColumns(added))
         # The rows that fail keep these values in their files, since a folder's name cannot tell '' from null.
         kept = {f"_{name}": F.expr(f"IF(passes, NULL, {name})") for name in folder.partition_by}
         rows = rows.withColumns(kept | {name: F.expr(f"IF(passes, {name}, NULL)") for name in folder.partition_by})
         with files.Scratch(self.spark, within=self.root) as scratch:
             staged = scratch.new_path()
             rows.write.parquet(staged, partitionBy=["passes", *folder.partition_by])
-            others = self.spark.read.schema(rows.schema).parquet(staged).where("passes IS NOT TRUE")
-            self.append(failed, others.withColumns({name: F.col(f"_{name}") for name in folder.partition_by}), load_id)
+            if files.exists(self.spark, refused := f"{staged}/passes=false"):
+                others = self.spark.read.schema(rows.drop("passes").schema).parquet(refused)
+                restored = others.withColumns({name: F.col(f"_{name}") for name in folder.partition_by})
+                self.append(failed, restored, load_id)
             files.move_content(self.spark, f"{staged}/passes=true", folder.path)
         self._announce(folder)
 
