@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from productlake.llm.components import connected_components
 from productlake.llm.expressions import text_or_empty
-from productlake.llm.weighted_sketches import PARITY_WORDS, Likeness, sketch_texts
+from productlake.llm.weighted_sketches import PARITY_WORDS, TICKET, Likeness, sketch_texts
 from productlake.llm.workspace import Workspace
-from productlake.operators.keyed import lookup, union_all
+from productlake.operators.keyed import lookup, sift, union_all, with_serial
 
 SMALL_GROUP = 16
 TILE_SIDE = 256
@@ -30,24 +30,38 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text")).where("doc_id IS NOT NULL")
+    digests = texts.selectExpr("doc_id", TICKET, "unhex(sha(text)) AS digest", "octet_length(text) AS bytes")
     with Workspace(spark) as work:
-        digests = work.hold(texts.selectExpr("doc_id", "unhex(sha(text)) AS digest", "octet_length(text) AS bytes"))
-        firsts = work.hold(digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("bytes").alias("bytes")))
-        sketches = sketch_texts(texts, firsts.selectExpr("node AS doc_id", "bytes"), likeness, work)
-        copies = lookup(digests, firsts.drop("bytes"), ["digest"])
-        nodes = copies.groupBy("doc_id").agg(F.collect_set("node").alias("all"))
-        nodes = work.hold(nodes.withColumn("node", F.array_min("all")))
-        same_id = nodes.where("size(all) > 1").selectExpr("explode(all) AS node", "node AS root")
-        classes = connected_components(union_all([same_id, *_links(sketches, likeness, work)]), work)
-        found = lookup(nodes, classes, ["node"]).selectExpr("doc_id", "coalesce(root, node) AS class_id")
-        return Workspace(spark).hold(found)
+        rows = work.hold(digests)
+        firsts = rows.groupBy("digest").agg(F.expr("min(struct(doc_id, ticket, bytes)) AS first"))
+        firsts = work.hold(with_serial(firsts.select("digest", "first.*"), "text_id", ["digest"], F.lit(0)))
+        copies = work.hold(lookup(rows, firsts.selectExpr("digest", "text_id AS node"), ["digest"])["doc_id", "node"])
+        ids = work.hold(copies.groupBy("doc_id").agg(F.min("node").alias("node"), F.count("*").alias("rows")))
+        repeated = ids.where("rows > 1").selectExpr("doc_id", "node AS root")
+        sketches = sketch_texts(_once_each(texts, repeated.select("doc_id"), work), firsts, likeness, work)
+        same_id = lookup(copies, repeated, ["doc_id"], "inner").select("node", "root").distinct()
+        components = connected_components(union_all([same_id, *_links(sketches, likeness, work)]), work)
+        rooted = work.hold(lookup(ids, components, ["node"]).selectExpr("doc_id", "coalesce(root, node) AS root"))
+        lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+        return Workspace(spark).hold(lookup(rooted, lowest, ["root"]).drop("root"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each class of ``duplicate_classes``, that with the lowest id, and all rows without an id."""
+    """One row of each class of ``duplicate_classes``, that with the lowest id, and all rows without an id.
+
+    Of several rows with that id, one whose text has the lowest hash stays.
+    """
     kept = duplicate_classes(docs, likeness).where("doc_id = class_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(named)
+    one_per_id = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+    return docs.where("doc_id IS NULL").union(one_per_id.join(kept, "doc_id", "left_semi").select("row.*"))
+
+
+def _once_each(texts: DataFrame, repeated_ids: DataFrame, work: Workspace) -> DataFrame:
+    """The texts without repeated rows, which no hash could spread. Only rows of repeated ids are shuffled for it."""
+    if repeated_ids.isEmpty():
+        return texts
+    doubtful, single = sift(texts, repeated_ids)
+    return single.unionByName(work.hold(doubtful.distinct()))
 
 
 def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[DataFrame]:
@@ -59,18 +73,18 @@ def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[Dat
     classes even then are all examined, so no link is lost.
     """
     members = sketches.selectExpr(
-        "explode(buckets) AS bucket", "doc_id", "doc_id AS node", "total", "shared", "centrality AS priority"
+        "explode(buckets) AS bucket", "text_id", "text_id AS node", "total", "shared", "centrality AS priority"
     )
     known = []
     for sweep in count():
         unsettled = work.hold(_unsettled(members, likeness))
         links = work.hold(_verified(_pivot_pairs(unsettled, likeness), sketches, likeness))
-        rest = unsettled.where("doc_id <> pivot.doc_id AND size > 2")
+        rest = unsettled.where("text_id <> pivot.text_id AND size > 2")
         groups = links.groupBy("root").agg(F.count("*").alias("size")) if sweep else rest
         if groups.where(F.col("size") > SMALL_GROUP).count() == 0:
             return [*known, links, work.hold(_verified(_remaining_pairs(rest, sketches, likeness), sketches, likeness))]
         known = [work.hold(connected_components(union_all([*known, links]), work))]
-        merged = {"node": F.coalesce("root", "node"), "priority": F.xxhash64("bucket", "doc_id", F.lit(sweep))}
+        merged = {"node": F.coalesce("root", "node"), "priority": F.xxhash64("bucket", "text_id", F.lit(sweep))}
         members = lookup(rest, known[0], ["node"]).withColumns(merged).select(members.columns)
 
 
@@ -81,7 +95,7 @@ def _could_reach(overlap: Column, totals: Column, likeness: Likeness) -> Column:
 def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Members of buckets with several classes, unless they share too little even for the bucket's lightest text."""
     buckets = members.groupBy("bucket").agg(
-        F.expr("max(struct(priority, doc_id, node, total, shared)) AS pivot"),
+        F.expr("max(struct(priority, text_id, node, total, shared)) AS pivot"),
         F.expr("min(total) AS lightest"),
         F.expr("count(*) AS size"),
         F.expr("min(node) <> max(node) AS mixed"),
@@ -93,7 +107,7 @@ def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _pivot_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     possible = _could_reach(F.least("shared", "pivot.shared"), F.expr("total + pivot.total"), likeness)
     pairs = members.where("node <> pivot.node").where(possible)
-    return pairs.selectExpr("doc_id AS one", "pivot.doc_id AS other", "node", "pivot.node AS root")
+    return pairs.selectExpr("text_id AS one", "pivot.text_id AS other", "node", "pivot.node AS root")
 
 
 def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -101,9 +115,9 @@ def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness
 
     Every differing parity bit stands for a shingle that only one of two texts has, which limits their overlap.
     """
-    outlines = sketches.selectExpr("doc_id", "parities", "size(shingles) AS length", "array_min(weights) AS least")
-    members = members.join(outlines, "doc_id").withColumn("sides", F.ceil(F.col("size") / TILE_SIDE))
-    own, every = F.expr("pmod(xxhash64(doc_id), sides)"), F.expr("explode(sequence(0, sides - 1))")
+    outlines = sketches.selectExpr("text_id", "parities", "size(shingles) AS length", "array_min(weights) AS least")
+    members = members.join(outlines, "text_id").withColumn("sides", F.ceil(F.col("size") / TILE_SIDE))
+    own, every = F.expr("pmod(xxhash64(text_id), sides)"), F.expr("explode(sequence(0, sides - 1))")
     outsiders = members.where("node <> pivot.node").select("*", own.alias("down"), every.alias("across"))
     everyone = members.select("*", own.alias("across"), every.alias("down"))
     flipped = " + ".join(f"bit_count(a.parities[{word}] ^ b.parities[{word}])" for word in range(PARITY_WORDS))
@@ -115,14 +129,14 @@ def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness
         f"b.shared - b.least * ({flipped} + b.length - a.length) / 2",
     ):
         pairs = pairs.where(_could_reach(F.expr(overlap), F.expr("a.total + b.total"), likeness))
-    return pairs.selectExpr("a.doc_id AS one", "b.doc_id AS other", "a.node", "b.node AS root")
+    return pairs.selectExpr("a.text_id AS one", "b.text_id AS other", "a.node", "b.node AS root")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """The classes ``(node, root)`` of those texts ``(one, other)`` whose exact similarity reaches the threshold."""
     pairs = pairs.distinct()
     for end in ("one", "other"):
-        vectors = sketches.selectExpr(f"doc_id AS {end}", f"struct(total, shingles, weights) AS {end}_vector")
+        vectors = sketches.selectExpr(f"text_id AS {end}", f"struct(total, shingles, weights) AS {end}_vector")
         pairs = lookup(pairs, vectors, [end], "inner")
     similarity = F.arrow_udf(_weighted_jaccard, "double")("one_vector", "other_vector")
     return pairs.where(similarity >= likeness.floor).select("node", "root").distinct()

@@ -10,7 +10,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,11 +24,12 @@ SHINGLES_AT_ONCE = 128
 PARITY_WORDS = 16
 ROUNDING = 1e-6
 
+TICKET = "xxhash64(doc_id, text) AS ticket"
 COUNTS = "part int, block int, shingles array<long>, counts array<long>"
 FREQUENCIES = "block int, shingles array<long>, counts array<long>"
 SKETCHES = pa.schema(
     {
-        "doc_id": pa.int64(),
+        "text_id": pa.int64(),
         "total": pa.float64(),
         "shared": pa.float64(),
         "centrality": pa.float64(),
@@ -97,7 +97,10 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, count: int) ->
 
 
 def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, workspace: Workspace) -> DataFrame:
-    """Sketch those ``(doc_id, text)`` rows whose id is among ``chosen``, which also gives their ``bytes``.
+    """Sketch those distinct ``(doc_id, text)`` rows that ``chosen`` lists by ``doc_id`` and ``TICKET``.
+
+    ``chosen`` also gives their ``bytes`` and the unique ``text_id`` of each sketch. Rows are dealt by their
+    ticket, so neither the copies of one text nor the texts of one id crowd a block.
 
     The result has a text's ``total`` weight, the part of it that is ``shared`` with any other text, the shared
     ``shingles`` in order with their ``weights``, ``parities`` in which each of these flips one bit, a bucket per
@@ -107,8 +110,9 @@ def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, worksp
     count, size = chosen.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(1, ceil(size / BLOCK_BYTES), min(4 * tasks, size // MIN_BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
-    by_block, ids = texts.select(block, "doc_id", "text").groupBy("block"), chosen.select(block, "doc_id")
+    block = F.pmod("ticket", F.lit(blocks)).cast("int").alias("block")
+    by_block = texts.selectExpr("doc_id", "text", TICKET).select(block, "*").groupBy("block")
+    ids = chosen.select(block, "doc_id", "ticket", "text_id")
 
     asking = by_block.cogroup(ids.groupBy("block"))
     counts = asking.applyInArrow(lambda own, known: _count(likeness, blocks, own, known), COUNTS)
@@ -121,16 +125,15 @@ def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, worksp
 
 
 def _term_counts(block: pa.Table, known: pa.Table, width: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """The id, sorted distinct shingles and their counts of each different chosen text of a block."""
-    block = block.filter(pc.is_in(block["doc_id"], known["doc_id"].combine_chunks()))
-    if pc.count_distinct(block["doc_id"]).as_py() < len(block):
-        block = block.group_by(["doc_id", "text"], use_threads=False).aggregate([])
+    """The text id, sorted distinct shingles and their counts of each chosen text of a block."""
+    chosen = known.select(["doc_id", "ticket", "text_id"])
+    block = block.join(chosen, ["doc_id", "ticket"], join_type="inner", use_threads=False)
     found = []
     for some in slices(block["text"]):
-        ids = block["doc_id"][some].to_pylist()
+        ids = block["text_id"][some].to_pylist()
         rows, shingles = Words(block["text"][some].to_pylist()).shingles(width)
         per_text = np.split(shingles.view(np.int64), np.searchsorted(rows, np.arange(1, len(ids))))
-        found += [(doc_id, *np.unique(own, return_counts=True)) for doc_id, own in zip(ids, per_text) if len(own)]
+        found += [(text_id, *np.unique(own, return_counts=True)) for text_id, own in zip(ids, per_text) if len(own)]
     return found
 
 
@@ -166,7 +169,7 @@ def _sketch(likeness: Likeness, texts: int, block: pa.Table, known: pa.Table) ->
         return SKETCHES.empty_table()
     order = np.argsort(common)
     common, frequencies, sketches = common[order], frequencies[order], []
-    for doc_id, shingles, repeats in _term_counts(block, known, likeness.shingle_words):
+    for text_id, shingles, repeats in _term_counts(block, known, likeness.shingle_words):
         places = np.searchsorted(common, shingles) % len(common)
         shared = common[places] == shingles
         counts = np.where(shared, frequencies[places], 1)
@@ -178,6 +181,6 @@ def _sketch(likeness: Likeness, texts: int, block: pa.Table, known: pa.Table) ->
             centrality = np.log(counts).sum() * shared_weight / total
             flips = np.bincount(shingles[shared] % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
             parities = np.packbits(flips % 2).view(np.int64)
-            values = doc_id, total, shared_weight, centrality, buckets, shingles[shared], weights[shared], parities
+            values = text_id, total, shared_weight, centrality, buckets, shingles[shared], weights[shared], parities
             sketches.append(dict(zip(SKETCHES.names, values)))
     return pa.Table.from_pylist(sketches, SKETCHES)

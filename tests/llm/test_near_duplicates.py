@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from productlake.llm import near_duplicates
+from productlake.llm import near_duplicates, weighted_sketches
 from productlake.llm.components import connected_components
 from productlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from productlake.llm.weighted_sketches import consistent_samples
@@ -125,5 +125,22 @@ def test_one_row_of_each_class_stays_whatever_the_rows_are_like(spark):
     assert_rows(drop_near_duplicates(documents(spark, kept + dropped)), rows_of(documents(spark, kept)))
 
 
+def test_no_task_gets_all_rows_of_a_hot_id(spark, monkeypatch):
+    sketch_texts, largest = near_duplicates.sketch_texts, []
+
+    def measured(texts, *arguments):
+        dealt_together = texts.selectExpr(weighted_sketches.TICKET).groupBy("ticket").count()
+        largest.append(dealt_together.selectExpr("max(count)").first())
+        return sketch_texts(texts, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "sketch_texts", measured)
+    monkeypatch.setattr(weighted_sketches, "BLOCK_BYTES", 20_000)
+    texts = [" ".join(prose(seed, 80)) for seed in range(202)]
+    rows = [*((7, text) for text in texts[:200]), *[(8, texts[200])] * 200, (1, texts[201])]
+    rows += [(3, f"{texts[0]} more"), (9, f"{texts[199]} more"), (10, f"{texts[200]} more")]
+    assert_rows(duplicate_classes(documents(spark, rows)), [(1, 1), (3, 3), (7, 3), (9, 3), (8, 8), (10, 8)])
+    assert largest == [(1,)]
+
+
 def test_an_empty_table(spark):
     assert duplicate_classes(documents(spark, [])).isEmpty()
