@@ -16,9 +16,11 @@ from productlake.llm.bin_completion import pack_counts
 from productlake.llm.expressions import text_or_empty
 from productlake.llm.tokens import Encoder
 from productlake.llm.workspace import Workspace
+from productlake.operators.keyed import sift
 
 ID_TYPE = np.dtype("<u4")
 PLACE_COLUMNS = ("sequence_id", "offset")
+DEALT_TOGETHER = 16
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -58,16 +60,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 16_384, step
     bounds the search only; every piece is always placed.
 
     All columns are kept, but earlier ones named like the two new ones are replaced. Pieces of equal length are
-    placed in the order of their hash, so reruns agree. A length that is null, below 1 or above ``capacity`` gets
-    a null place. No pieces give no rows.
+    placed in the order of their hash, so reruns agree. Only where more than ``DEALT_TOGETHER`` share id, number and
+    length are they dealt by their position instead, so that no id overfills a shard. A length that is null, below 1
+    or above ``capacity`` gets a null place. No pieces give no rows.
     """
-    pieces = Workspace(pieces.sparkSession).hold(pieces.drop(*PLACE_COLUMNS))
-    ticket = F.xxhash64("doc_id", "piece", "length")
-    shard = F.pmod(ticket, F.lit(max(1, ceil(pieces.count() / shard_rows))))
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
-    dealt = pieces.select(
-        shard.alias("shard"), ticket.alias("ticket"), length.alias("size"), F.struct("*").alias("row")
-    )
+    work = Workspace(pieces.sparkSession)
+    pieces = work.hold(pieces.drop(*PLACE_COLUMNS))
+    shard = F.pmod("ticket", F.lit(max(1, ceil(pieces.count() / shard_rows))))
+    length = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(0).cast("long")
+    dealt = _with_tickets(pieces, work).withColumns({"shard": shard, "size": length})
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "ascending"), ("ticket", "ascending")])
@@ -85,6 +86,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 16_384, step
     return dealt.groupBy("shard").applyInArrow(place, schema).select("row.*", *PLACE_COLUMNS)
 
 
+def _with_tickets(pieces: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``row`` of a written table with the hash that deals it. A task that reads it again draws the same."""
+    rows = pieces.select(F.xxhash64("doc_id", "piece", "length").alias("ticket"), F.struct("*").alias("row"))
+    crowded = work.hold(rows.groupBy("ticket").count().where(F.col("count") > DEALT_TOGETHER).select("ticket"))
+    if crowded.isEmpty():
+        return rows
+    many, few = sift(rows, crowded)
+    return few.unionByName(many.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` strung together, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

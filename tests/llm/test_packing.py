@@ -92,6 +92,16 @@ def test_sequences_unpack_to_the_documents(spark):
     assert len(sequences) <= 1.02 * sum(len(packed) for _, packed, _, _ in sequences) / 4 / 64
 
 
+def test_the_pieces_of_a_hot_id_are_spread_over_all_shards(spark):
+    rows = [*[(None, 0, 3)] * 1_000, *[(1, 0, 5)] * 1_000, *((n, 0, 4) for n in range(1_000))]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = rows_of(pack_pieces(pieces, capacity=8, shard_rows=300))
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    assert len({row[3:] for row in placed}) == len(rows)
+    assert all(offset + length <= 8 for _, _, length, _, offset in placed)
+    assert max(Counter(sequence_id >> 32 for *_, sequence_id, _ in placed).values()) < 400
+
+
 def test_unfit_lengths_get_no_place_and_no_documents_give_no_rows(spark):
     pieces = spark.createDataFrame([(1, 0, None), (2, 0, 9), (3, 0, 8)], "doc_id long, piece int, length long")
     placed = pack_pieces(with_clashing_columns(pieces), capacity=8)
