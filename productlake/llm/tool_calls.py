@@ -16,6 +16,7 @@ CALLS_TYPE = "array<struct<id:string,name:string,arguments:string>>"
 REFERENCE = r'\{"\$result":"([^"\\]*)"\}'
 MESSAGE, CALL, NEED, RESULT = range(4)
 CALL_KEY = ["conversation", "call_id", "use"]
+STEP = ["conversation.conv_id", "place.*", "side", "level", "index", "kind", "call_id", "tool", "errors", "json"]
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -40,10 +41,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     content = "role", "text", "tool_calls", "tool_call_id"
     # Structs compare equal where their fields are null, so null ids and turns join like any other.
     conversation, place = F.struct("conv_id"), F.struct("turn", F.xxhash64(F.to_json(F.struct(*content))).alias("tie"))
+    messages = messages.select(conversation.alias("conversation"), place.alias("place"), *content).distinct()
+    kept = Workspace(spark)
+    events = kept.hold(_events(messages, tools))
     with Workspace(spark) as work:
-        messages = messages.select(conversation.alias("conversation"), place.alias("place"), *content).distinct()
-        events = work.hold(_events(work.hold(messages), tools))
-        steps = Workspace(spark).hold(_steps(events, work.hold(_numbered(events.where(F.col("side") != MESSAGE)))))
+        tool_steps = kept.hold(_tool_steps(work.hold(_numbered(_tool_events(events)))))
+    steps = _message_steps(events).unionByName(tool_steps)
     in_order = OrderedGroups(steps, ["conv_id"], ["turn", "tie", "side", "level", "index"])
     numbered = in_order.running(steps, before={"position": running_sum()})
     return numbered.select("conv_id", "position", "turn", "kind", "call_id", "tool", "errors", "json")
@@ -65,12 +68,7 @@ def _levels(ids: Column, needs: Column) -> Column:
 
 
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """What is said, each call with its checked arguments, each need of a call for another, and each result."""
-    is_result = F.expr("tool_call_id IS NOT NULL OR role <=> 'tool'")
-    texts = messages.where(is_result | F.expr("text <> '' OR coalesce(array_size(tool_calls), 0) = 0")).select(
-        "conversation", "place", F.when(is_result, RESULT).otherwise(MESSAGE).alias("side"),
-        F.col("tool_call_id").alias("call_id"), "role", "text",
-    )
+    """In one pass, the text or result of each message at ``index`` 0, and then its calls with checked arguments."""
 
     def needs_of(call: Column) -> Column:
         arguments = F.coalesce(F.to_json(parse_strictly(call["arguments"])), F.lit(""))
@@ -80,23 +78,31 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         levels = _levels(F.col("tool_calls.id"), needs)
         return F.arrays_zip(F.col("tool_calls").alias("call"), needs.alias("needs"), levels.alias("level"))
 
-    plans = let(F.transform("tool_calls", needs_of), planned)
-    calls = messages.select("conversation", "place", F.posexplode(plans).alias("index", "plan"))
-    calls = calls.select(
-        "conversation", "place", "index", "plan.*", parse_strictly("plan.call.arguments").alias("parsed")
+    plans = F.array_prepend(F.coalesce(let(F.transform("tool_calls", needs_of), planned), F.array()), None)
+    own_side = F.expr(
+        f"""CASE WHEN tool_call_id IS NOT NULL OR role <=> 'tool' THEN {RESULT}
+            WHEN text <> '' OR coalesce(array_size(tool_calls), 0) = 0 THEN {MESSAGE} END AS side"""
+    )
+    parts = messages.select("*", own_side, F.posexplode(plans).alias("index", "plan"))
+    parts = parts.where("index > 0 OR side IS NOT NULL").select(
+        "*", "plan.*", parse_strictly("plan.call.arguments").alias("parsed")
     )
-    faults = F.when(F.col("parsed").isNull(), F.array(F.lit("malformed_arguments")))
+    faults = F.when(F.col("index") == 0, F.array()).when(F.isnull("parsed"), F.array(F.lit("malformed_arguments")))
     for name, schema in tools.items():
         faults = faults.when(F.col("call.name") == name, violations(F.col("parsed"), schema, REFERENCE))
-    checked = calls.select(
-        "conversation", "place", "index", "level", F.lit(CALL).alias("side"),
-        F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"), F.col("call.arguments").alias("text"),
-        faults.otherwise(F.array(F.lit("unknown_tool"))).alias("errors"),
-    )
-    needs = calls.select(
-        "conversation", "place", "index", F.lit(NEED).alias("side"), F.explode("needs").alias("call_id")
+    return parts.withColumn("errors", faults.otherwise(F.array(F.lit("unknown_tool")))).selectExpr(
+        "conversation", "place", "index", "level", "needs", "role", "errors", "call.name AS tool",
+        f"if(index > 0, {CALL}, side) AS side",
+        "if(index > 0, call.id, tool_call_id) AS call_id",
+        f"CASE WHEN index > 0 THEN call.arguments WHEN side = {RESULT} THEN text END AS text",
+        f"if(index = 0 AND side = {MESSAGE}, text, NULL) AS said",
     )
-    return union_all([texts, checked, needs])
+
+
+def _tool_events(events: DataFrame) -> DataFrame:
+    """Each call, each result, and each need of a call for another."""
+    needs = events.selectExpr("conversation", "place", "index", f"{NEED} AS side", "explode(needs) AS call_id")
+    return union_all([events.where(F.col("side") != MESSAGE).drop("needs", "role", "said"), needs])
 
 
 def _numbered(events: DataFrame) -> DataFrame:
@@ -115,7 +121,12 @@ def _numbered(events: DataFrame) -> DataFrame:
     )
 
 
-def _steps(events: DataFrame, numbered: DataFrame) -> DataFrame:
+def _message_steps(events: DataFrame) -> DataFrame:
+    step = {"kind": F.lit("message"), "json": canonical(content=F.col("said"), role=F.col("role"))}
+    return events.where(F.col("side") == MESSAGE).withColumns(step).select(*STEP)
+
+
+def _tool_steps(numbered: DataFrame) -> DataFrame:
     def as_json(text: str) -> Column:
         return F.coalesce(parse_strictly(text), F.col(text).cast("variant"))
 
@@ -139,18 +150,10 @@ def _steps(events: DataFrame, numbered: DataFrame) -> DataFrame:
         "errors": F.sort_array(F.array_union("errors", F.array_compact(flags))),
         "json": canonical(arguments=as_json("text"), id=F.col("call_id"), name=F.col("tool"), result=as_json("result")),
     }
-    message = {
-        "kind": F.lit("message"), "errors": F.array(), "json": canonical(content=F.col("text"), role=F.col("role"))
-    }
     stray = {
         "kind": F.lit("stray_result"),
         "errors": F.array(F.lit("stray_result")),
         "json": canonical(id=F.col("call_id"), result=as_json("text")),
     }
-    parts = (
-        calls.withColumns(call),
-        events.where(side == MESSAGE).withColumns(message),
-        numbered.where((side == RESULT) & ~F.col("is_open")).withColumns(stray),
-    )
-    columns = "conversation.conv_id", "place.*", "side", "level", "index", "kind", "call_id", "tool", "errors", "json"
-    return union_all(part.select(*columns) for part in parts)
+    strays = numbered.where((side == RESULT) & ~F.col("is_open"))
+    return calls.withColumns(call).select(*STEP).unionByName(strays.withColumns(stray).select(*STEP))
