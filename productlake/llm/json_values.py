@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from productlake.llm.expressions import let
+
 # How the canonical text of a value of each JSON Schema type begins.
 TYPE_PATTERNS = {
     "array": r"\[",
@@ -16,6 +18,7 @@ TYPE_PATTERNS = {
     "object": r"\{",
     "string": '"',
 }
+SQL_TYPES = {"array": "array<variant>", "number": "double", "object": "map<string,variant>", "string": "string"}
 LIMITS = {
     "number": ("minimum", "maximum"),
     "string": ("minLength", "maxLength"),
@@ -47,25 +50,30 @@ def violations(value: Column, schema: Mapping, exempt: str, path: str = "$") ->
     """
     if unknown := schema.keys() - CHECKED - ANNOTATIONS:
         raise ValueError(f"The schema at {path} has keywords that cannot be checked: {', '.join(sorted(unknown))}.")
-    text = F.to_json(value)
-
-    def is_of(*types: str) -> Column:
-        return text.rlike(f"^(?:{'|'.join(TYPE_PATTERNS[name] for name in types)})")
-
-    fields = F.when(is_of("object"), value).cast("map<string,variant>")
-    items = F.when(is_of("array"), value).cast("array<variant>")
-    string = F.when(is_of("string"), value).cast("string")
-    measures = {
-        "number": F.when(is_of("number"), value).cast("double"),
-        "string": F.length(string),
-        "array": F.array_size(items),
-    }
+
+    def with_forms(own: Column, text: Column) -> Column:
+        forms = (F.when(_is_of(text, name), own).cast(sql_type).alias(name) for name, sql_type in SQL_TYPES.items())
+        return F.struct(text.alias("text"), *forms)
+
+    opened = let(value, lambda own: let(F.to_json(own), lambda text: with_forms(own, text)))
+    return let(opened, lambda forms: _broken_rules(forms, schema, exempt, path))
+
+
+def _is_of(text: Column, *types: str) -> Column:
+    return text.rlike(f"^(?:{'|'.join(TYPE_PATTERNS[name] for name in types)})")
+
+
+def _broken_rules(forms: Column, schema: Mapping, exempt: str, path: str) -> Column:
+    """``violations`` of a value that is given as its JSON ``text`` and as that of ``SQL_TYPES`` which it has."""
+    text, fields, items, string = forms["text"], forms["object"], forms["array"], forms["string"]
+    measures = {"number": forms["number"], "string": F.length(string), "array": F.array_size(items)}
     properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
     extra = F.map_filter(fields, lambda name, _: ~name.isin(list(properties)))
 
     broken = {f"required:{path}.{name}": ~F.map_contains_key(fields, name) for name in schema.get("required", ())}
     if "type" in schema:
-        broken[f"type:{path}"] = ~is_of(*([schema["type"]] if isinstance(schema["type"], str) else schema["type"]))
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        broken[f"type:{path}"] = ~_is_of(text, *types)
     if "enum" in schema:
         broken[f"enum:{path}"] = ~text.isin([F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"]])
     if "pattern" in schema:

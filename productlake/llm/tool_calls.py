@@ -70,23 +70,22 @@ def _levels(ids: Column, needs: Column) -> Column:
 def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """In one pass, the text or result of each message at ``index`` 0, and then its calls with checked arguments."""
 
-    def needs_of(call: Column) -> Column:
-        arguments = F.coalesce(F.to_json(parse_strictly(call["arguments"])), F.lit(""))
-        return F.regexp_extract_all(arguments, F.lit(REFERENCE))
+    def needs_of(arguments: Column) -> Column:
+        return F.regexp_extract_all(F.coalesce(F.to_json(arguments), F.lit("")), F.lit(REFERENCE))
 
-    def planned(needs: Column) -> Column:
-        levels = _levels(F.col("tool_calls.id"), needs)
-        return F.arrays_zip(F.col("tool_calls").alias("call"), needs.alias("needs"), levels.alias("level"))
+    def planned(parsed: Column, needs: Column) -> Column:
+        levels = _levels(F.col("tool_calls.id"), needs).alias("level")
+        return F.arrays_zip(F.col("tool_calls").alias("call"), parsed.alias("parsed"), needs.alias("needs"), levels)
 
-    plans = F.array_prepend(F.coalesce(let(F.transform("tool_calls", needs_of), planned), F.array()), None)
+    arguments = F.transform("tool_calls.arguments", parse_strictly)
+    plans = let(arguments, lambda parsed: let(F.transform(parsed, needs_of), lambda needs: planned(parsed, needs)))
+    plans = F.array_prepend(F.coalesce(plans, F.array()), None)
     own_side = F.expr(
         f"""CASE WHEN tool_call_id IS NOT NULL OR role <=> 'tool' THEN {RESULT}
             WHEN text <> '' OR coalesce(array_size(tool_calls), 0) = 0 THEN {MESSAGE} END AS side"""
     )
     parts = messages.select("*", own_side, F.posexplode(plans).alias("index", "plan"))
-    parts = parts.where("index > 0 OR side IS NOT NULL").select(
-        "*", "plan.*", parse_strictly("plan.call.arguments").alias("parsed")
-    )
+    parts = parts.where("index > 0 OR side IS NOT NULL").select("*", "plan.*")
     faults = F.when(F.col("index") == 0, F.array()).when(F.isnull("parsed"), F.array(F.lit("malformed_arguments")))
     for name, schema in tools.items():
         faults = faults.when(F.col("call.name") == name, violations(F.col("parsed"), schema, REFERENCE))
