@@ -33,3 +33,17 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """All values of the lists, and the length of each list; a null list is empty."""
     values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
     return values, pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def raw_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, one after another, and where each begins, followed by the end of the last."""
+    texts = texts.cast(pa.large_binary())
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all the ranges with these starts and sizes, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
