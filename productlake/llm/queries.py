@@ -5,12 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from productlake.llm.fill_in_middle import fill_in_middle, restored
+from productlake.llm.hard_negatives import mine_negatives
 from productlake.llm.html_text import extract_text
 from productlake.llm.licenses import scan_licenses
 from productlake.llm.mixing import plan_mix
 from productlake.llm.near_duplicates import duplicate_classes
 from productlake.llm.neighbours import nearest_neighbours
 from productlake.llm.packing import cut_into_pieces, pack_pieces
+from productlake.llm.repeats import find_repeats
 from productlake.llm.toxicity import ToxicityModel, train_toxicity
 from productlake.llm.workspace import spread
 
@@ -23,6 +26,11 @@ SEQUENCE_TOKENS = 1_024
 END_OF_DOCUMENT = 2
 NEIGHBOURS = 10
 QUERY_EVERY = 100
+INFILL_SEED = 1
+INFILL_PERCENT = 90
+SUFFIX_FIRST_PERCENT = 20
+REPEAT_BYTES = 100
+ANCHOR_EVERY = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +60,11 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every vector whose id is divisible by 50."""
+    return mine_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     plan = training_mix(spread(read_table(spark, data_dir, "documents")))
@@ -90,3 +103,28 @@ def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the lowest id among its exact and near copies as its class."""
     return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of nine in ten documents to their end, and give digests of each output and of its undoing."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return fill_in_middle(docs, INFILL_SEED, INFILL_PERCENT, SUFFIX_FIRST_PERCENT).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that the corpus holds earlier, and tell what each document loses and keeps."""
+    return find_repeats(spread(read_table(spark, data_dir, "documents")), REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
