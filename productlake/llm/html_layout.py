@@ -1,7 +1,8 @@
-"""Laying out a tree of HTML elements as plain text."""
+"""Laying out a tree of HTML elements as plain text, however deep it is."""
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,21 +16,33 @@ INDENTS = {"blockquote": "  ", "dd": "  "}
 BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 COLUMN_GAP = 2
-MAX_COLUMN_WIDTH = 60
-MAX_CELL_LINES = 6
-MAX_COLUMNS = 64
 
+# Work that yields the further work which must be done before it goes on. This stands in for recursion.
+Steps = Iterator["Steps"]
 
-def layout(root: Element) -> str:
-    """The text of the tree, in lines."""
-    return "\n".join(_lines_of(root.children, False))
 
+class Padding(NamedTuple):
+    """Bounds on the blanks that line text up, which could otherwise grow with the square of a page's size.
+
+    They never touch a word, a marker, a row or the order of its cells. Lists are indented up to ``indent``, a cell
+    widens its column up to ``column_width``, and inside of ``table_depth`` other tables, cells are only set apart.
+    """
+
+    indent: int = 128
+    column_width: int = 60
+    table_depth: int = 16
 
-def _lines_of(nodes: list, is_preformatted: bool, is_item: bool = False) -> list[str]:
-    flow = _Flow(is_item)
-    flow.add_all(nodes, is_preformatted)
-    text = "\n".join(line.rstrip() for line in "".join(flow.parts).split("\n")).strip("\n")
-    return text.split("\n") if text else []
+
+def layout(root: Element, padding: Padding = Padding()) -> str:
+    """The text of the tree, in lines."""
+    flow = _Flow(padding, 0)
+    stack = [flow.add_all(root.children, False)]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(inner)
+    return "\n".join(flow.lines())
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -38,63 +51,91 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 class _Flow:
-    """Text as it is written. Blanks and line breaks are owed, and paid only when more text follows."""
+    """Text as it is written. Blanks, line breaks and markers are owed, and paid only when more text follows."""
 
-    def __init__(self, is_item: bool):
-        self.parts, self._is_item = [], is_item
-        self._breaks, self._blank, self._next_number = 1, False, None
+    def __init__(self, padding: Padding, table_depth: int):
+        self._padding, self._table_depth, self._parts = padding, table_depth, []
+        self._breaks, self._blanks, self._is_fixed = 1, 0, False
+        self._margin, self._markers, self._is_item, self._next_number = 0, [], False, None
 
-    def add_all(self, nodes: list, is_preformatted: bool) -> None:
+    def lines(self) -> list[str]:
+        text = "\n".join(line.rstrip() for line in "".join(self._parts).split("\n")).strip("\n")
+        return text.split("\n") if text else []
+
+    def add_all(self, nodes: list, is_preformatted: bool) -> Steps:
         for node in nodes:
             if isinstance(node, Element):
-                self._add_element(node, is_preformatted)
+                yield self._add_element(node, is_preformatted)
             elif is_preformatted:
-                self._write(node)
+                *complete, last = node.split("\n")
+                for line in complete:
+                    self._write(line.rstrip())
+                    self._owe(self._breaks + 1)
+                self._write(last)
             else:
                 text = BLANKS.sub(" ", node)
-                self._blank |= text[0] == " "
+                self._blanks = max(self._blanks, text[0] == " ")
                 self._write(text.strip(" "))
-                self._blank |= text[-1] == " "
+                self._blanks = max(self._blanks, text[-1] == " ")
+
+    def _owe(self, breaks: int) -> None:
+        """The space above a box or cell is fixed when it begins; the blocks with which it opens add none."""
+        if breaks > self._breaks and not self._is_fixed:
+            self._breaks = breaks
 
     def _write(self, text: str) -> None:
         if text:
-            self.parts += "\n" * self._breaks or " " * self._blank, text
-            self._breaks, self._blank = 0, False
-
-    def _write_box(self, lines: list[str], marker: str = "") -> None:
-        if lines:
-            self._breaks = max(self._breaks, 1)
-            self._write(marker + f"\n{' ' * len(marker)}".join(lines))
-            self._breaks = 1
+            markers = "".join(self._markers)
+            indent = min(self._margin - len(markers), self._padding.indent) if self._breaks else self._blanks
+            self._parts += "\n" * self._breaks + " " * indent + markers, text
+            self._breaks, self._blanks, self._is_fixed, self._markers = 0, 0, False, []
+
+    def _add_box(
+        self, element: Element, is_preformatted: bool, marker: str = "", is_item: bool = False, breaks: int = 1
+    ) -> Steps:
+        """The content on lines of its own, indented behind the marker; with no ``breaks``, beside what came before."""
+        owed, outer = (self._breaks, self._blanks, self._is_fixed), (self._margin, self._is_item, self._next_number)
+        written = len(self._parts)
+        self._owe(breaks)
+        self._markers.append(marker)
+        self._blanks, self._is_fixed = COLUMN_GAP, True
+        self._margin, self._is_item, self._next_number = self._margin + len(marker), is_item, None
+        yield self.add_all(element.children, is_preformatted)
+        self._margin, self._is_item, self._next_number = outer
+        if len(self._parts) > written:
+            self._breaks = breaks
+        else:
+            self._breaks, self._blanks, self._is_fixed = owed
+            self._markers.pop()
 
     def _spacing(self, element: Element) -> int:
-        name, display = element.name, element.attributes.get("display", "")
+        name, display = element.name, element.styles.get("display", "")
         if display.startswith("inline") or display == "contents":
             return 0
         if name in SPACED and not (self._is_item and name in LISTS):
             return 2
         return int(name in ON_OWN_LINE or display in ("block", "flex", "grid", "list-item", "table", "table-row"))
 
-    def _add_element(self, element: Element, is_preformatted: bool) -> None:
+    def _add_element(self, element: Element, is_preformatted: bool) -> Steps:
         name, spacing = element.name, self._spacing(element)
-        white_space = element.attributes.get("white-space")
+        white_space = element.styles.get("white-space")
         is_preformatted = white_space.startswith("pre") if white_space else is_preformatted or name in PREFORMATTED
-        self._breaks = max(self._breaks, spacing)
+        self._owe(spacing)
         if name == "br":
-            self._breaks += 1
+            self._owe(self._breaks + 1)
         elif name == "table":
-            self._add_table(element, is_preformatted)
+            yield self._add_table(element, is_preformatted)
         elif name == "li" and spacing:
-            self._write_box(_lines_of(element.children, is_preformatted, is_item=True), self._marker(element))
+            yield self._add_box(element, is_preformatted, self._marker(element), is_item=True)
         elif name in INDENTS or is_preformatted and spacing:
-            self._write_box(_lines_of(element.children, is_preformatted), INDENTS.get(name, ""))
+            yield self._add_box(element, is_preformatted, INDENTS.get(name, ""))
         elif name in LISTS:
             outer, self._next_number = self._next_number, _number(element, "start", 1) if name == "ol" else None
-            self.add_all(element.children, is_preformatted)
+            yield self.add_all(element.children, is_preformatted)
             self._next_number = outer
         else:
-            self.add_all(element.children, is_preformatted)
-        self._breaks = max(self._breaks, spacing)
+            yield from self.add_all(element.children, is_preformatted)
+        self._owe(spacing)
 
     def _marker(self, item: Element) -> str:
         if self._next_number is None:
@@ -102,13 +143,22 @@ class _Flow:
         self._next_number = _number(item, "value", self._next_number) + 1
         return f"{self._next_number - 1}. "
 
-    def _add_table(self, table: Element, is_preformatted: bool) -> None:
-        """The caption and anything misplaced, then the cells: aligned, or in turn if the table frames a page."""
+    def _add_table(self, table: Element, is_preformatted: bool) -> Steps:
+        """The caption and anything misplaced, then the rows."""
         rows = []
-        self.add_all(list(_sort_out(table, rows)), is_preformatted)
-        rows = [[(cell, _lines_of(cell.children, is_preformatted)) for cell in row] for row in rows]
-        grid = _grid(rows)
-        self._write_box(_aligned(grid) if grid else [line for row in rows for _, lines in row for line in lines])
+        yield self.add_all(list(_sort_out(table, rows)), is_preformatted)
+        if self._table_depth >= self._padding.table_depth:
+            for row in rows:
+                self._owe(1)
+                yield from (self._add_box(cell, is_preformatted, breaks=0) for cell in row)
+            return
+        flows = [[(cell, _Flow(self._padding, self._table_depth + 1)) for cell in row] for row in rows]
+        yield from (flow.add_all(cell.children, is_preformatted) for row in flows for cell, flow in row)
+        grid = _grid([[(cell, flow.lines()) for cell, flow in row] for row in flows])
+        for line in _aligned(grid, self._padding.column_width):
+            self._owe(1)
+            self._write(line)
+            self._owe(self._breaks + 1)
 
 
 def _sort_out(frame: Element, rows: list[list[Element]]) -> Iterator[Element | str]:
@@ -131,46 +181,50 @@ class _Cell(NamedTuple):
     alignment: str
 
 
-def _grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_Cell]] | None:
-    """The columns that each cell covers; ``None`` if there are too many or a cell is too tall for a table of data."""
-    grid, taken_until = [], {}
+def _grid(rows: list[list[tuple[Element, list[str]]]]) -> list[list[_Cell]]:
+    """The cells that have text, each with the columns that it covers."""
+    grid, from_above = [], {}
     for number, row in enumerate(rows):
         column = 0
         grid.append([])
         for cell, lines in row:
-            while taken_until.get(column, 0) > number:
-                column += 1
+            while (taken := from_above.get(column)) and number < taken[0]:
+                column = taken[1]
             end = column + max(_number(cell, "colspan", 1), 1)
-            if column >= MAX_COLUMNS or len(lines) > MAX_CELL_LINES:
-                return None
-            end = min(end, MAX_COLUMNS)
-            taken_until.update(dict.fromkeys(range(column, end), number + _number(cell, "rowspan", 1)))
-            alignment = cell.attributes.get("text-align") or cell.attributes.get("align", "").lower()
-            grid[-1].append(_Cell(column, end, lines, alignment))
+            from_above[column] = number + _number(cell, "rowspan", 1), end
+            if lines:
+                alignment = cell.styles.get("text-align") or cell.attributes.get("align", "").lower()
+                grid[-1].append(_Cell(column, end, lines, alignment))
             column = end
     return grid
 
 
-def _aligned(grid: list[list[_Cell]]) -> list[str]:
-    """Rows whose columns line up. A very wide cell is kept whole but does not widen its column."""
-    edges = [0] * (MAX_COLUMNS + 1)
-    for cell in sorted((cell for row in grid for cell in row if cell.lines), key=lambda cell: cell.end):
-        edge = edges[cell.first] + min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
-        if edge > edges[cell.end]:
-            edges[cell.end :] = [edge] * (len(edges) - cell.end)
-    lines = []
+def _edges(cells: list[_Cell], max_width: int) -> dict[int, int]:
+    """Where in a line each column begins at which a cell starts or ends."""
+    ending, edges, reached = defaultdict(list, {cell.first: [] for cell in cells}), {}, 0
+    for cell in cells:
+        ending[cell.end].append(cell)
+    for column in sorted(ending):
+        for cell in ending[column]:
+            reached = max(reached, edges[cell.first] + min(max(map(_width, cell.lines)), max_width) + COLUMN_GAP)
+        edges[column] = reached
+    return edges
+
+
+def _aligned(grid: list[list[_Cell]], max_width: int) -> Iterator[str]:
+    """Rows whose columns line up. A very wide cell is kept whole, and pushes the rest of its line to the right."""
+    edges = _edges([cell for row in grid for cell in row], max_width)
     for row in grid:
-        for depth in range(max((len(cell.lines) for cell in row), default=0)):
-            line, reached = "", 0
-            for cell in row:
-                if depth < len(cell.lines):
-                    width = _width(cell.lines[depth])
-                    slack = max(edges[cell.end] - COLUMN_GAP - edges[cell.first] - width, 0)
-                    start = edges[cell.first] + {"right": slack, "center": slack // 2}.get(cell.alignment, 0)
-                    start = max(start, reached + COLUMN_GAP * bool(line))
-                    line, reached = line + " " * (start - reached) + cell.lines[depth], start + width
-            lines.append(line)
-    return lines
+        height = max((len(cell.lines) for cell in row), default=0)
+        lines, reached = [[] for _ in range(height)], [0] * height
+        for cell in row:
+            for depth, text in ((depth, text) for depth, text in enumerate(cell.lines) if text):
+                slack = max(edges[cell.end] - COLUMN_GAP - edges[cell.first] - (width := _width(text)), 0)
+                start = edges[cell.first] + {"right": slack, "center": slack // 2}.get(cell.alignment, 0)
+                start = max(start, reached[depth] + COLUMN_GAP * bool(lines[depth]))
+                lines[depth] += " " * (start - reached[depth]), text
+                reached[depth] = start + width
+        yield from map("".join, lines)
 
 
 def _width(text: str) -> int:

@@ -1,41 +1,35 @@
 """All visible text of web pages, laid out as a reader would see it."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType
 
 from productlake.functions.batched import apply_to_batches
 from productlake.llm.expressions import text_or_empty
-from productlake.llm.html_layout import layout
+from productlake.llm.html_layout import Padding, layout
 from productlake.llm.html_tree import parse
 
 
-def render(html: str) -> str:
+def render(html: str, padding: Padding = Padding()) -> str:
     """The visible text of one page; see ``visible_text``."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    return layout(parse(html)).replace("\xa0", " ").replace("\xad", "")
+    return layout(parse(html), padding).replace("\xa0", " ").replace("\xad", "")
 
 
-def visible_text(html: Column | str) -> Column:
+def visible_text(html: Column | str, padding: Padding = Padding()) -> Column:
     """The text that a browser shows, menus and footers included.
 
     Blocks start a line, and paragraphs, headings, lists and tables have a blank line around them. List items get
     bullets or numbers and are indented by depth, table cells are aligned, and preformatted text keeps its blanks.
-    Scripts, the title, fallback content, and elements hidden by attribute, by inline style or by an earlier rule
-    for a single name, class or id are left out; the content of ``details`` is kept. Broken markup is read as a
-    browser reads it, and elements nested over 128 deep lose their layout but not their text. Null gives ''.
+    Scripts, the title, fallback content, and elements hidden by attribute, by inline style or by a rule of the
+    page (see ``html_styles``) are left out; the content of ``details`` is kept. Broken markup is read as a browser
+    reads it, at any depth, and a table of any size keeps its rows and columns. Null gives ''.
     """
-    return apply_to_batches(_render_all, text_or_empty(html), StringType())
+    return apply_to_batches(lambda pages: (render(page, padding) for page in pages), text_or_empty(html), StringType())
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, padding: Padding = Padding()) -> DataFrame:
     """Every row, repeated ones too, with its ``html`` replaced by ``text``, which takes the place of any other.
 
     Pages of any length are rendered whole, where they are read. An empty table gives no rows.
     """
-    return pages.withColumn("text", visible_text("html")).drop("html")
-
-
-def _render_all(pages: list[str]) -> Iterator[str]:
-    return map(render, pages)
+    return pages.withColumn("text", visible_text("html", padding)).drop("html")

@@ -5,9 +5,10 @@ where it stands. It takes linear time and accepts any input.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
-MAX_DEPTH = 128
+from productlake.llm.html_styles import Context, Styles
 
 
 def _names(text: str) -> frozenset[str]:
@@ -29,6 +30,7 @@ RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title
 NEVER_SHOWN = _names(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video"
 )
+ROOTS = ("html", "body")
 IGNORED = _names("body colgroup head html")
 FOREIGN = _names("math svg")
 SCOPE = CELLS | _names("button caption object table template")
@@ -41,6 +43,7 @@ IMPLIED_ENDS = {
     "li": ({"li"}, SCOPE | _names("menu ol ul")),
     "option": ({"option"}, SCOPE | {"select"}),
     "optgroup": ({"optgroup"}, SCOPE | {"select"}),
+    "table": ({"table"}, CELLS | {"caption", "template"}),
     "tr": ({"caption", "tr"}, TABLE_SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, SCOPE | {"dl"})),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, SCOPE | {"ruby"})),
@@ -55,126 +58,132 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 MATTERS_TO_LAYOUT = re.compile("align|hidden|open|span|start|style|value", re.IGNORECASE)
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|text-align|visibility|white-space)\s*+:\s*+([a-z-]+)")
-STYLE_TOKEN = re.compile(r"/\*.*?(?:\*/|\Z)|[{}]|[^{}/]+|/", re.DOTALL)
 OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 
 
 class Element:
-    """An element with the attributes and styles that matter to layout. Its children are elements and texts."""
+    """An element whose children are elements and texts. Its ``source`` is read for attributes only if they matter."""
 
-    def __init__(self, name: str, attributes: dict[str, str], is_visible: bool = True):
-        self.name, self.attributes, self.is_visible, self.children = name, attributes, is_visible, []
+    def __init__(self, name: str, source: str = ""):
+        self.name, self.source, self.attributes, self.styles, self.children = name, source, {}, {}, []
 
 
 def parse(html: str) -> Element:
     """The tree of a page, without the elements and texts that a browser would not show."""
-    tree, position = _TreeBuilder(), 0
+    tree, styles, root_sources, position = _TreeBuilder(), Styles(), {}, 0
     while found := MARKUP.search(html, position):
         tree.add_text(_decoded(html[position : found.start()]))
         position, name = found.end(), (found["name"] or "").lower()
         if not name or name in IGNORED:
-            continue
-        if found["closing"]:
+            root_sources.setdefault(name, found["attributes"])
+        elif found["closing"]:
             tree.end(name)
-            continue
-        tree.start(name, found["attributes"])
-        if name in RAW_TEXT and tree.open[-1].name == name:
+        elif tree.start(name, found["attributes"]) and name in RAW_TEXT:
             text = html[position : RAW_TEXT_ENDS[name].search(html, position).start()]
             position += len(text)
             tree.add_text(text if name == "xmp" else _decoded(text))
             if name == "style" and "print" not in found["attributes"]:
-                tree.add_rules(text)
+                styles.add_sheet(text)
     tree.add_text(_decoded(html[position:]))
-    return tree.open[0]
+    context = Context()
+    for name in ROOTS if styles else ():
+        _, context = styles.cascade(name, _attributes(root_sources.get(name, "")), context)
+    _remove_hidden(tree.root, styles, context)
+    return tree.root
 
 
 def _decoded(text: str) -> str:
     return unescape(OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {key.lower(): "".join(values) for key, *values in reversed(ATTRIBUTE.findall(source))}
+
+
+def _remove_hidden(root: Element, styles: Styles, context: Context) -> None:
+    """Style the finished tree, since a rule also applies to what stands before it, and keep only what is shown."""
+    waiting = [(root, context, True)]
+    while waiting:
+        parent, context, is_visible = waiting.pop()
+        children, parent.children = parent.children, []
+        for child in children:
+            if isinstance(child, str):
+                if is_visible:
+                    parent.children.append(child)
+                continue
+            inner = context
+            if styles or MATTERS_TO_LAYOUT.search(child.source):
+                child.attributes = _attributes(child.source)
+                child.styles, inner = styles.cascade(child.name, child.attributes, context)
+            is_closed = "hidden" in child.attributes or child.name == "dialog" and "open" not in child.attributes
+            if child.name not in NEVER_SHOWN and child.styles.get("display", "none" if is_closed else "") != "none":
+                parent.children.append(child)
+                waiting.append((child, inner, VISIBILITIES.get(child.styles.get("visibility"), is_visible)))
+
+
 class _TreeBuilder:
-    """The open elements, outermost first. A hidden one takes its content but is not attached to the tree."""
+    """The open elements, outermost first, and their depths by name, so that no search walks through them."""
 
     def __init__(self):
-        self.open, self._rules = [Element("body", {})], {}
+        self.root = Element("body")
+        self._open, self._depths, self._inline_depths = [self.root], defaultdict(list), []
 
     def add_text(self, text: str) -> None:
-        if text and self.open[-1].is_visible:
-            self.open[-1].children.append(text)
-
-    def add_rules(self, sheet: str) -> None:
-        """Note the styles of a sheet by selector, except those under a condition such as ``@media``."""
-        depth, selectors, text = 0, "", ""
-        for token in STYLE_TOKEN.findall(sheet):
-            if token == "{":
-                depth, selectors, text = depth + 1, text.rpartition(";")[2], ""
-            elif token == "}":
-                for selector in selectors.split(",") if depth == 1 else ():
-                    self._rules.setdefault(selector.strip(), {}).update(DECLARATION.findall(text.lower()))
-                depth, selectors, text = max(depth - 1, 0), "", ""
-            elif not token.startswith("/*"):
-                text += token
-
-    def start(self, name: str, source: str = "") -> None:
-        if name in TABLE_PARTS and self._find({"table"}, {"template"}) is None:
-            return
+        if text:
+            self._open[-1].children.append(text)
+
+    def start(self, name: str, source: str = "") -> bool:
+        """Add an element; true if it stays open."""
+        if name in TABLE_PARTS and not self._find({"table"}, {"template"}):
+            return False
         self._imply_tags_before(name)
-        attributes, parent = self._attributes(name, source), self.open[-1]
-        is_visible = VISIBILITIES.get(attributes.get("visibility"), parent.is_visible)
-        element = Element(name, attributes, is_visible)
-        is_closed = "hidden" in attributes or name == "dialog" and "open" not in attributes
-        if name not in NEVER_SHOWN and attributes.get("display", "none" if is_closed else "") != "none":
-            parent.children.append(element)
-        is_empty = name in VOID or source.endswith("/") and (name in FOREIGN or self._find(FOREIGN, ()) is not None)
-        if not is_empty and (len(self.open) < MAX_DEPTH or name in RAW_TEXT):
-            self.open.append(element)
+        self._open[-1].children.append(element := Element(name, source))
+        if name in VOID or source.endswith("/") and (name in FOREIGN or self._innermost(FOREIGN)):
+            return False
+        self._depths[name].append(len(self._open))
+        if name not in BLOCKS:
+            self._inline_depths.append(len(self._open))
+        self._open.append(element)
+        return True
 
     def end(self, name: str) -> None:
-        barriers = TABLE_SCOPE if name in TABLE_PARTS or name == "table" else () if name == "template" else SCOPE
-        depth = self._find(HEADINGS if name in HEADINGS else {name}, barriers)
-        if depth is None:
-            if name in ("br", "p"):
-                self.open[-1].children.append(Element(name, {}))
-        elif name in BLOCKS or name in SCOPE or name in TABLE_PARTS or name in NEVER_SHOWN:
-            del self.open[depth:]
-        else:
+        barriers = TABLE_SCOPE if name in TABLE_PARTS or name == "table" else set() if name == "template" else SCOPE
+        if depth := self._find(HEADINGS if name in HEADINGS else {name}, barriers):
             # The end of an inline element leaves the blocks open that began inside it.
-            self.open[depth:] = [element for element in self.open[depth:] if element.name in BLOCKS]
+            self._close_from(depth, name in BLOCKS or name in SCOPE or name in TABLE_PARTS or name in NEVER_SHOWN)
+        elif name in ("br", "p"):
+            self._open[-1].children.append(Element(name))
 
     def _imply_tags_before(self, name: str) -> None:
-        if name in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[name])
+        if name in IMPLIED_ENDS and (depth := self._find(*IMPLIED_ENDS[name])):
+            self._close_from(depth)
         if name in BLOCKS:
-            self._close({"p"}, SCOPE)
-            if name in HEADINGS and self.open[-1].name in HEADINGS:
-                self.open.pop()
+            if depth := self._find({"p"}, SCOPE):
+                self._close_from(depth)
+            if name in HEADINGS and self._open[-1].name in HEADINGS:
+                self._close_from(len(self._open) - 1)
         elif name in ROW_GROUPS or name == "caption":
-            del self.open[self._find({"table"}, ()) + 1 :]
-        elif name in CELLS and self._find({"tr"}, TABLE_SCOPE) is None:
+            self._close_from(self._innermost({"table"}) + 1)
+        elif name in CELLS and not self._find({"tr"}, TABLE_SCOPE):
             self.start("tr")
         elif name in TABLE_PARTS:
-            del self.open[self._find(TABLE_FRAME, ()) + 1 :]
-
-    def _find(self, names, barriers) -> int | None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].name in names:
-                return depth
-            if self.open[depth].name in barriers:
-                break
-        return None
-
-    def _close(self, names, barriers) -> None:
-        if depth := self._find(names, barriers):
-            del self.open[depth:]
-
-    def _attributes(self, name: str, source: str) -> dict[str, str]:
-        """The attributes, with the styles that apply by element name, class, id and ``style``, in that order."""
-        if not self._rules and not MATTERS_TO_LAYOUT.search(source):
-            return {}
-        found = {key.lower(): "".join(values) for key, *values in reversed(ATTRIBUTE.findall(source))}
-        for selector in (name, *(f".{own}" for own in found.get("class", "").split()), f"#{found.get('id', '')}"):
-            found.update(self._rules.get(selector, ()))
-        found.update(DECLARATION.findall(found.get("style", "").lower()))
-        return found
+            self._close_from(self._innermost(TABLE_FRAME) + 1)
+
+    def _innermost(self, names) -> int:
+        """The depth of the innermost open element with one of the names; 0 if there is none."""
+        return max([depths[-1] for name in names if (depths := self._depths.get(name))], default=0)
+
+    def _find(self, names, barriers) -> int:
+        depth = self._innermost(names)
+        return depth if depth and (depth == len(self._open) - 1 or depth >= self._innermost(barriers)) else 0
+
+    def _close_from(self, depth: int, with_blocks: bool = True) -> None:
+        """An element that ends below others which stay open leaves a gap, so that these keep their depths."""
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            closed = self._inline_depths.pop()
+            self._depths[self._open[closed].name].pop()
+            self._open[closed] = None
+        while self._open[-1] is None or with_blocks and len(self._open) > depth:
+            if block := self._open.pop():
+                self._depths[block.name].pop()

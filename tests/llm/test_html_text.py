@@ -1,11 +1,13 @@
 """Rendering pages as text. The broken markup here is made up for the tests."""
 
+import random
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from productlake.llm.html_layout import Padding
 from productlake.llm.html_text import extract_text, render
 from productlake.llm.queries import render_pages
 from tests.support import dom
@@ -32,7 +34,15 @@ LAYOUTS = {
         "a  b  c\n   wide one\nd  f\ne"
     ),
     "<table>stray<tr><td>a<table><td>b<td>c</table><td>d</table><td>e": "stray\na     d\n\nb  c\n\ne",
-    "<table><td>menu<td><p>a<p>b<p>c<p>d</table>": "menu\na\n\nb\n\nc\n\nd",
+    "<table><td>menu<td><p>a<p>b<p>c<p>d</table>": "menu  a\n\n      b\n\n      c\n\n      d",
+    "<table><tr><td>a</td></tr><table><tr><td>b</table>after": "a\n\nb\n\nafter",
+    '<div display=none style="color:red">shown</div>': "shown",
+    "<div class=x>a</div><p class=x>b</p><style>div.x {display: none}</style>": "b",
+    "<style>.a .b, ul > li.c {display: none}</style><i class=a><u><b class=b>x</b></u></i><b class=b>y</b>": "y",
+    "<style>p > b, body.dark i {display: none}</style><body class=dark><p><b>x</b><u><b>y</b><i>z": "y",
+    "<style>#k {display: inline} b.x {display: none} a:hover {display: none}</style><b id=k class=x>a</b><a>b": "ab",
+    "<style>b {display: none !important}</style>a<b style='display: inline'>b": "a",
+    f"{'<font>' * 1_000}<span style=display:none>no</span><table><td>1<td>2<tr><td>3<td>4": "1  2\n3  4",
     "<b>a<p>b</b>c</p>d</i></p>e": "a\n\nbc\n\nd\n\ne",
     "<svg><title/><desc>no</desc><text>yes</text></svg><a title='1 > 0' href=/x/>!</a><b class=": "yes!",
     f"&#{'9' * 5_000};": "\N{REPLACEMENT CHARACTER}",
@@ -59,6 +69,25 @@ def test_endless_nesting_and_repetition_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("columns", [1, 3, 65, 300])
+def test_tables_of_any_size_are_padded_like_plain_columns(columns):
+    chance = random.Random(columns)
+    cells = [[["w" * chance.randint(1, 9)] * chance.randint(1, 9) for _ in range(columns)] for _ in range(4)]
+    widths = [max(len(row[column][0]) for row in cells) for column in range(columns)]
+    expected = [
+        "  ".join("".join(cell[line : line + 1]).ljust(width) for cell, width in zip(row, widths)).rstrip()
+        for row in cells
+        for line in range(max(map(len, row)))
+    ]
+    html = "".join("<tr>" + "".join(f"<td>{'<br>'.join(cell)}" for cell in row) for row in cells)
+    assert render(f"<table>{html}").splitlines() == expected
+
+
+def test_bounds_on_padding_keep_rows_cells_and_markers():
+    html = "<table><td>a<td><p>b<tr><td>longer<td>d</table><ul><li>e<ul><li>f"
+    assert render(html, Padding(indent=0, table_depth=0)) == "a  b\nlonger  d\n\n* e\n* f"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "old"), (None, "", None), (2, "<p>a", None), (2, "<p>a", None), (3, "<p>word" * 100_000, None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
