@@ -26,6 +26,7 @@ SIEVE_BITS = 21
 MIN_TOXIC_EXAMPLES = 2
 MIN_RATE_RATIO = 3.0
 PAIRS_AT_ONCE = 2_048
+FEATURES_AT_ONCE = 4_096
 MODEL_COLUMNS = "features array<long>, weights array<double>, bias double"
 
 
@@ -33,14 +34,12 @@ MODEL_COLUMNS = "features array<long>, weights array<double>, bias double"
 class Training:
     """Settings of ``train_toxicity``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Of the ``max_candidates``
-    features most common in toxic ones, the ``max_features`` most telling enter the fit. ``pairing`` weighs a
-    sentence's mean squared change of logit over ``swaps`` swaps against one example's loss; 0 turns that off.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Every feature that is much
+    more frequent in the toxic ones may enter the model, and the ``lasso`` chooses. ``pairing`` weighs a sentence's
+    mean squared change of logit over ``swaps`` swaps against one example's loss; 0 turns that off.
     """
 
     max_examples: int = 30_000
-    max_candidates: int = 200_000
-    max_features: int = 8_192
     lasso: float = 0.5
     ridge: float = 0.02
     pairing: float = 2.0
@@ -123,12 +122,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         examples = work.hold(examples.repartition(2 * spark.sparkContext.defaultParallelism))
         listed = examples.select("example", "label").toArrow().sort_by("example")
         ids, truths = listed["example"].to_numpy(), listed["label"].to_numpy()
-        features = _telling_features(examples, _common_toxic_features(examples, training), truths, training)
-        inputs = _inputs(examples, features)
-        pairing = _pairing(examples, features, training)
-    inputs = inputs._replace(rows=np.searchsorted(ids, inputs.rows))
-    weights, bias = fit(inputs, truths, pairing, len(features), training.lasso, training.ridge)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+        features = _telling_features(examples, _common_toxic_features(examples), truths)
+        inputs, pairing = work.hold(_inputs(examples, ids, features)), work.hold(_pairing(examples, features, training))
+        columns, weights, bias = _fit_on_working_sets(inputs, truths, pairing, training)
+    return ToxicityModel(features[columns], weights, bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -136,11 +133,51 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score("text") < threshold) if len(model.features) else docs
 
 
+def _fit_on_working_sets(
+    inputs: DataFrame, truths: np.ndarray, pairing: DataFrame, training: Training
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The columns in use, their weights and the bias of the best model over all features.
+
+    Both matrices stay in tables. Spark sums the gradient of every feature, and only the columns of those that would
+    improve the model come to the driver, the steepest first. The fit ends when no other feature would.
+    """
+    columns, weights = np.empty(0, np.int64), np.empty(0)
+    cells = couplings = Entries(columns, columns, weights)
+    while True:
+        weights, bias = fit(cells, truths, couplings, len(columns), training.lasso, training.ridge)
+        errors = truths - sigmoid(bias + np.bincount(cells.rows, cells.values * weights[cells.columns], len(truths)))
+        pulls = _weighted(inputs, np.arange(len(truths)), errors).union(_weighted(pairing, columns, -weights))
+        gains = pulls.where(~_is_among("columns", columns)).groupBy("columns").agg(_exact_sum().alias("gain"))
+        steepest = gains.where(F.col("gain") > training.lasso).orderBy(F.desc("gain"), "columns")
+        if not len(admitted := steepest.limit(FEATURES_AT_ONCE).toArrow()["columns"].to_numpy()):
+            return columns[weights > 0], weights[weights > 0], bias
+        columns = np.union1d(columns, admitted)
+        cells = _collected(inputs.where(_is_among("columns", columns)))
+        cells = cells._replace(columns=np.searchsorted(columns, cells.columns))
+        *ends, strengths = _collected(pairing.where(_is_among("rows", columns) & _is_among("columns", columns)))
+        couplings = Entries(*np.searchsorted(columns, ends), strengths)
+
+
+def _weighted(cells: DataFrame, rows: np.ndarray, factors: np.ndarray) -> DataFrame:
+    """The cells of these rows, each times its row's factor. There is at most one factor per example or weight."""
+    listed = cells.sparkSession.createDataFrame(pa.table({"rows": rows, "factor": factors}))
+    return cells.join(F.broadcast(listed), "rows").selectExpr("`columns`", "`values` * factor AS `values`")
+
+
+def _is_among(column: str, values: np.ndarray) -> Column:
+    return F.expr(f"`{column}` IN ({', '.join(map(str, [-1, *values]))})")
+
+
+def _exact_sum() -> Column:
+    """Decimals add up alike in any order."""
+    return F.sum(F.col("values").cast("decimal(18,6)")).cast("double")
+
+
 def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[some] for batch in batches for some in slices(batch["text"]))
 
 
-def _common_toxic_features(examples: DataFrame, training: Training) -> np.ndarray:
+def _common_toxic_features(examples: DataFrame) -> np.ndarray:
     def per_example(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):
             for rows, hashes in _features(batch["text"].to_pylist()):
@@ -150,14 +187,11 @@ def _common_toxic_features(examples: DataFrame, training: Training) -> np.ndarra
 
     counts = examples.where("label >= 0.5").mapInArrow(per_example, "feature long, examples long")
     totals = counts.groupBy("feature").agg(F.sum("examples").alias("examples"))
-    common = totals.where(F.col("examples") >= MIN_TOXIC_EXAMPLES).orderBy(F.desc("examples"), "feature")
-    return np.sort(common.limit(training.max_candidates).toArrow()["feature"].to_numpy())
+    return _listed(totals.where(F.col("examples") >= MIN_TOXIC_EXAMPLES))
 
 
-def _telling_features(
-    examples: DataFrame, candidates: np.ndarray, truths: np.ndarray, training: Training
-) -> np.ndarray:
-    """The candidates that add most to the likelihood ratio of toxic against clean examples."""
+def _telling_features(examples: DataFrame, candidates: np.ndarray, truths: np.ndarray) -> np.ndarray:
+    """The candidates that are several times as frequent in toxic examples as in clean ones."""
 
     def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, sums = Vocabulary(candidates), np.zeros((2, len(candidates)), np.int64)
@@ -173,22 +207,25 @@ def _telling_features(
     toxic, clean = F.sum("toxic") / 100, F.sum("clean") / 100
     odds = float((np.sum(truths >= 0.5) + 1) / (np.sum(truths < 0.5) + 1))
     ratio = (toxic + odds) / (clean + 1) / odds
-    rated = counts.agg(ratio.alias("ratio"), (toxic * F.log(ratio)).alias("evidence"))
-    best = rated.where(F.col("ratio") >= MIN_RATE_RATIO).orderBy(F.desc("evidence"), "feature")
-    return np.sort(best.limit(training.max_features).toArrow()["feature"].to_numpy())
+    return _listed(counts.agg(ratio.alias("ratio")).where(F.col("ratio") >= MIN_RATE_RATIO))
+
+
+def _listed(features: DataFrame) -> np.ndarray:
+    return np.sort(features.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _inputs(examples: DataFrame, features: np.ndarray) -> Entries:
+def _inputs(examples: DataFrame, ids: np.ndarray, features: np.ndarray) -> DataFrame:
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(features)
         for batch in _sliced(batches):
             found = vocabulary.encode(batch["text"].to_pylist())
-            yield pa.record_batch(found._replace(rows=batch["example"].take(found.rows))._asdict())
+            numbers = np.searchsorted(ids, batch["example"].to_numpy())
+            yield pa.record_batch(found._replace(rows=numbers[found.rows])._asdict())
 
-    return _collected(examples.mapInArrow(cells, "rows long, columns long, values double"))
+    return examples.mapInArrow(cells, "rows long, columns long, values double")
 
 
-def _pairing(examples: DataFrame, features: np.ndarray, training: Training) -> Entries:
+def _pairing(examples: DataFrame, features: np.ndarray, training: Training) -> DataFrame:
     """The matrix ``M`` for which ``wᵀMw`` is the weighted sum of squared logit changes over all swaps."""
     terms = Words([term for group in training.identity_terms for term in group]).hashes
 
@@ -211,8 +248,7 @@ def _pairing(examples: DataFrame, features: np.ndarray, training: Training) -> E
             yield from both.select(Entries._fields).to_batches()
 
     cells = examples.mapInArrow(products, "rows long, columns long, values double").groupBy("rows", "columns")
-    total = F.sum(F.col("values").cast("decimal(18,6)")).cast("double") * (training.pairing / training.swaps)
-    return _collected(cells.agg(total.alias("values")))
+    return cells.agg((_exact_sum() * (training.pairing / training.swaps)).alias("values"))
 
 
 def _collected(cells: DataFrame) -> Entries:
