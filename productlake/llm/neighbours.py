@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from productlake.llm.arrays import from_lists, run_starts, to_lists
 from productlake.llm.kmeans_tree import KMeansTree
 from productlake.llm.workspace import Workspace
-from productlake.operators.keyed import lookup
+from productlake.operators.keyed import lookup, union_all
 
 MIN_SAMPLES_PER_LEAF = 8
 WIDENING = 1.15
@@ -53,14 +53,19 @@ class TreeIndex:
     """An index of the ``(vec_id, embedding)`` rows, kept in the shared folder until the application ends.
 
     Rows take no part, as vectors or as queries, if their id is null, if their vector is null or zero or has a
-    null or non-finite component, or if it is not of the commonest length. Of rows that share an id, that whose
-    vector sorts first counts. Other columns are ignored. Without rows every search finds nothing.
+    null or non-finite component. Of rows that share an id and a length, that whose vector sorts first counts. Other
+    columns are ignored. Without rows every search finds nothing.
+
+    Only vectors of equal length have a distance. If there are several lengths, ``width`` must say which to index.
     """
 
-    def __init__(self, vectors: DataFrame, shape: IndexShape = IndexShape()):
+    def __init__(self, vectors: DataFrame, shape: IndexShape = IndexShape(), width: int | None = None):
         self._shape, self._work = shape, Workspace(vectors.sparkSession)
-        lengths = _usable(vectors).groupBy(F.size("vector").alias("width")).count()
-        self.width, count = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
+        counts = _rows_per_width(vectors)
+        if width is None and len(counts) > 1:
+            raise ValueError(f"The vectors have the lengths {sorted(counts)}; choose one as the width.")
+        self.width = width or next(iter(counts), 1)
+        count = counts.get(self.width, 0)
         vectors = _one_per_id(vectors, self.width)
         sample = _matrix(_hashed_sample(vectors, count, max(1, shape.sample_values // self.width)), self.width)
         leaf_size = max(MIN_SAMPLES_PER_LEAF, shape.leaf_rows * len(sample) / max(count, 1))
@@ -140,9 +145,16 @@ class TreeIndex:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95, shape: IndexShape = IndexShape()
 ) -> DataFrame:
-    """Index ``vectors``, calibrate the search to ``recall`` and run it for all ``queries``; see ``TreeIndex``."""
-    index = TreeIndex(vectors, shape)
-    return index.search(queries, k, index.calibrate(queries, k, recall).visits)
+    """Index ``vectors``, calibrate the search to ``recall`` and run it for all ``queries``; see ``TreeIndex``.
+
+    Each query is searched among the vectors of its own length.
+    """
+    indexes = (TreeIndex(vectors, shape, width) for width in sorted(_rows_per_width(queries)) or [1])
+    return union_all(index.search(queries, k, index.calibrate(queries, k, recall).visits) for index in indexes)
+
+
+def _rows_per_width(rows: DataFrame) -> dict[int, int]:
+    return dict(_usable(rows).groupBy(F.size("vector")).count().collect())
 
 
 def _usable(rows: DataFrame) -> DataFrame:

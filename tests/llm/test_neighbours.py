@@ -65,5 +65,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(nearest_neighbours(rows, rows), brute_force(usable, usable, 10))
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    flat, solid = {n: [1.0, float(n)] for n in range(5)}, {n: [1.0, 2.0, float(n)] for n in range(5, 8)}
+    rows = table(spark, [*flat.items(), *solid.items()])
+    assert_rows(nearest_neighbours(rows, rows), [*brute_force(flat, flat, 10), *brute_force(solid, solid, 10)])
+    with pytest.raises(ValueError, match="lengths"):
+        TreeIndex(rows)
+
+
 def test_an_empty_index(spark):
     assert nearest_neighbours(table(spark, []), table(spark, [(1, [1.0])])).isEmpty()
