@@ -7,11 +7,10 @@ from datetime import datetime
 from gzip import BadGzipFile
 from typing import BinaryIO, NamedTuple
 
-MAX_LINE_BYTES = 2**16
 READ_BYTES = 2**24
 
 # The fields of a header line. Some crawlers left blanks in URLs and content types, or shortened the date.
-_START = rb"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]{2,45}|-) (?P<date>[0-9]{8,17}) (?P<content_type>.{0,255}?)"
+_START = rb"(?>(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]{2,45}|-) (?P<date>[0-9]{8,17}) )(?P<content_type>.*?)"
 _VERSION_2 = rb" (?P<status>[0-9]{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>[0-9]+|-) (?P<file>\S+)"
 _END = rb" (?P<length>[0-9]{1,15})\r?\n"
 HEADER_LINES = {1: re.compile(_START + _END), 2: re.compile(_START + _VERSION_2 + _END)}
@@ -53,7 +52,7 @@ class ArcRecord(NamedTuple):
 
 
 class ArcReader:
-    """The records of an uncompressed stream, read by their declared lengths.
+    """The records of an uncompressed stream, read by their declared lengths. Lines and fields may be of any length.
 
     Where a header line is due but something else stands, lines are counted in ``skipped_bytes`` up to the next
     header. If decompression fails, reading ends there and ``error`` tells why.
@@ -71,7 +70,7 @@ class ArcReader:
 
     def _records(self) -> Iterator[ArcRecord]:
         version, position = None, 0
-        while line := self._stream.readline(MAX_LINE_BYTES):
+        while line := self._stream.readline():
             start, position = position, position + len(line)
             # Files are often strung together, and a file's first line comes before its version is known.
             versions = (2, 1) if version is None or line.startswith(b"filedesc:") else (version,)

@@ -101,6 +101,34 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return _from_files(archives.repartition(max(archives.count(), 1)), _records, RECORDS)
 
 
+def require_undamaged(report: DataFrame) -> None:
+    """Fail if the report of a conversion shows that any part of an archive was cut off or could not be read."""
+    if damaged := report.where("truncated > 0 OR skipped_bytes > 0 OR error IS NOT NULL").first():
+        raise ValueError(f"An archive is damaged: {damaged.asDict()}")
+
+
+def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
+    """(key, payload_bytes, payload_digest, record_type, refers_to) for each capture that ``read_warc`` has read.
+
+    ``key`` names a capture. A revisit gets the size and the key of the record that holds its payload, or nulls if that
+    is missing. A record that differs from its digests fails the job.
+    """
+    is_sound = "is_intact AND (record_type = 'revisit' OR (sha1(payload) = payload_digest) IS NOT FALSE)"
+    checked = records.where("record_type <> 'warcinfo'").withColumn("key", key).selectExpr(
+        "key",
+        "record_id",
+        "record_type",
+        "coalesce(refers_to, record_id) AS holder",
+        f"if({is_sound}, payload_digest, raise_error('A record differs from its digests.')) AS payload_digest",
+        "CAST(length(payload) AS long) AS bytes",
+    )
+    captures = Workspace(records.sparkSession).hold(checked)
+    holders = captures.selectExpr("record_id AS holder", "key AS holder_key", "bytes AS payload_bytes")
+    return lookup(captures, holders, ["holder"]).selectExpr(
+        "key", "payload_bytes", "payload_digest", "record_type", "if(holder = record_id, NULL, holder_key) AS refers_to"
+    )
+
+
 def _from_files(archives: DataFrame, rows_of, columns: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
 

@@ -5,9 +5,10 @@ import io
 from hashlib import sha1
 
 import pytest
+from pyspark.sql import functions as F
 
 from productlake.llm.arc import ArcReader
-from productlake.llm.warc import convert_arc, read_warc
+from productlake.llm.warc import convert_arc, read_warc, require_undamaged, resolve_revisits
 from tests.support.compare import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -34,6 +35,15 @@ def test_header_lines_are_read_by_the_version_of_their_file():
     assert (second.fields["status"], second.fields["checksum"], second.block) == (b"200", b"c0ffee", b"")
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_fields_of_any_length_are_read_whole(version):
+    url, content_type = f"http://a.test/{'u' * 70_000}", f"text/{'t' * 300}"
+    reader = ArcReader(io.BytesIO(b"".join(archive(version, (url, b"body", "19961104142103", content_type)))))
+    _, record = reader
+    assert (record.fields["url"].decode(), record.fields["content_type"].decode()) == (url, content_type)
+    assert reader.skipped_bytes == 0
+
+
 def test_a_round_trip_keeps_every_capture_and_stores_large_equal_payloads_once(spark, tmp_path):
     source = tmp_path / "old archives"
     (source / "deeper").mkdir(parents=True)
@@ -54,6 +64,8 @@ def test_a_round_trip_keeps_every_capture_and_stores_large_equal_payloads_once(s
         *2 * [("http://a.test/small", "response", "1996-11-04", DECOY, sha1(DECOY).hexdigest())],
     ]
     assert [r.refers_to for r in records if r.refers_to] == [r.record_id for r in records if r.payload == LARGE]
+    resolved = resolve_revisits(read_warc(spark, str(tmp_path / "new")), F.expr("left(date, 4)"))
+    assert_rows(resolved.dropna(), [("2001", len(LARGE), sha1(LARGE).hexdigest(), "revisit", "1996")])
     convert_arc(spark, str(source), str(tmp_path / "again"))
     assert (tmp_path / "again/a.warc.gz").read_bytes() == (tmp_path / "new/a.warc.gz").read_bytes()
     with pytest.raises(FileExistsError):
@@ -69,6 +81,8 @@ def test_damage_is_reported_and_what_can_be_read_is_converted(spark, tmp_path):
     assert_rows(
         report.selectExpr("records", "truncated", "skipped_bytes", "isnull(error)"), [(3, 1, 8, True), (2, 0, 0, False)]
     )
+    with pytest.raises(ValueError, match="damaged"):
+        require_undamaged(report)
     payloads = read_warc(spark, str(tmp_path / "new")).where("record_type = 'response'").select("payload")
     assert_rows(payloads, [(b"one",), (b"one",), (b"tw",)])
 
