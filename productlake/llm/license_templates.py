@@ -2,8 +2,16 @@
 
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """One wording of a licence. However close the rest is, a passage must have the ``required`` words to match it."""
+
+    license: str
+    text: str
+    required: str = ""
 
-Template = tuple[str, str]
 
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
@@ -13,8 +21,10 @@ You should have received a copy of the {name} along with this program."""
 
 GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
@@ -47,21 +57,23 @@ NOTICE_NAMES = {
 def templates_in(folder: Traversable) -> list[Template]:
     """A template for each ``<licence>.txt`` of a folder, such as the text folder of the SPDX licence list."""
     texts = [path for path in folder.iterdir() if path.name.endswith(".txt")]
-    return sorted((path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in texts)
+    return sorted(Template(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in texts)
 
 
 def common_templates() -> list[Template]:
-    """The built-in ``(licence, text)`` templates; a licence has several."""
+    """The built-in templates; a licence has several. Headers and notices require the words of its name and version."""
     templates = templates_in(files(__package__) / "license_texts")
     names = list(NOTICE_NAMES.items())
     for identifier, (name, version) in GNU_LICENSES.items():
-        templates.append((identifier, GNU_HEADER.format(name=name, version=version)))
+        templates.append(Template(identifier, GNU_HEADER.format(name=name, version=version), f"{name} {version}"))
         names.append((identifier, f"the {name}, version {version}"))
     for version, reach in COMMONS_VERSIONS.items():
         for code, terms in COMMONS_TERMS.items():
             notice = f"This work is licensed under a Creative Commons {terms} {version} {reach} License."
-            templates.append((f"CC-{code}-{version}", notice))
+            templates.append(Template(f"CC-{code}-{version}", notice, f"{terms} {version}"))
             names.append((f"CC-{code}-{version}", f"CC {code} {version}"))
-    templates += [(identifier, f"{opening} {name}.") for identifier, name in names for opening in NOTICE_OPENINGS]
-    templates += [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier, _ in names]
-    return [*templates, ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    for identifier, name in names:
+        required = " ".join(word for word in name.split() if word.lower() not in ("the", "version"))
+        templates += [Template(identifier, f"{opening} {name}.", required) for opening in NOTICE_OPENINGS]
+        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", identifier))
+    return [*templates, Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")]

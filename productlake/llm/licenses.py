@@ -36,11 +36,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     The passages of a ``text`` are the whole of it, each line or sentence that is worded like a licence, and each
     paragraph and unbroken run of such. A passage takes its best template if their sets of word bigrams have a
     Dice coefficient of ``threshold`` or more. Sets of sizes ``a <= b`` reach at most ``2a / (a + b)``, so it is
-    only compared with templates of a suitable size. Only the given ``(licence, text)`` templates are broadcast.
+    only compared with templates of a suitable size. Only the given templates are broadcast.
 
-    Ties go to the longer passage, then to the first licence by name. Without a match, as for null and empty
-    texts, the three columns are null and the list is empty. Rows that share an id, null included, are one
-    document. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    A document's best passage is that with the most matched bigrams, so a whole licence beats a short notice. Ties go to
+    the higher coefficient, then to the first licence by name. Without a match, as for null and empty texts, the three
+    columns are null and the list is empty. Rows that share an id, null included, are one document. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -60,9 +61,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
         .join(F.broadcast(by_size), "size")
         .join(F.broadcast(catalog), "template")
     )
-    scored = candidates.withColumn("dice", F.expr("2 * size(array_intersect(bigrams, wanted)) / (size + size(wanted))"))
-    best = F.expr("min(struct(-dice, -size, license, passage, dice)) AS best")
-    per_passage = scored.where(F.col("dice") >= threshold - ROUNDING).groupBy("doc_id", "passage").agg(best)
+    scored = candidates.selectExpr(
+        "*", "size(array_intersect(bigrams, wanted)) AS matched", "2 * matched / (size + size(wanted)) AS dice"
+    )
+    has_required = F.size(F.array_except("required", shingle_hashes("passage", 1))) == 0
+    best = F.expr("min_by(struct(-matched, -dice, license, passage, dice), struct(-dice, -matched, license)) AS best")
+    matches = scored.where(F.when(F.col("dice") >= threshold - ROUNDING, has_required))
+    per_passage = matches.groupBy("doc_id", "passage").agg(best)
     # The union keeps the documents without a match.
     per_document = per_passage.unionByName(docs.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
     found = per_document.agg(F.min("best").alias("best"), F.sort_array(F.collect_set("best.license")).alias("licenses"))
@@ -75,10 +80,14 @@ def _bigrams(text: Column | str) -> Column:
 
 def _catalog(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """The numbered templates with their ``wanted`` bigrams. As constants they need no Python on the executors."""
-    names, texts = (F.lit(GAP.join(template[part] for template in templates)) for part in range(2))
-    pairs = F.arrays_zip(F.split(names, GAP).alias("license"), F.split(texts, GAP).alias("text"))
-    listed = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(pairs).alias("template", "pair"))
-    catalog = listed.select("template", "pair.license", _bigrams(normalised("pair.text")).alias("wanted"))
+    joined = {field: GAP.join(getattr(Template(*each), field) for each in templates) for field in Template._fields}
+    zipped = F.arrays_zip(*(F.split(F.lit(values), GAP).alias(field) for field, values in joined.items()))
+    catalog = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(zipped).alias("template", "given")).select(
+        "template",
+        "given.license",
+        _bigrams(normalised("given.text")).alias("wanted"),
+        shingle_hashes(normalised("given.required"), 1).alias("required"),
+    )
     return catalog.where(F.size("wanted") > 0)
 
 

@@ -29,7 +29,7 @@ def test_size_bounds_lose_no_match(spark):
 
 
 def test_common_licences_are_found_within_other_text_and_odd_rows_get_their_row(spark):
-    full = {name: text for name, text in sorted(common_templates(), key=lambda template: len(template[1]))}
+    full = {name: text for name, text, _ in sorted(common_templates(), key=lambda template: len(template[1]))}
     filler, header = " ".join(prose(1, 30_000)), "\n".join(f"# {line}" for line in full["Apache-2.0"].splitlines())
     cases = [
         (f"{filler}\n\nCopyright (c) 2020 Example Ltd\n\n{full['MIT']}\n{filler}", ["MIT"]),
@@ -51,6 +51,19 @@ def test_common_licences_are_found_within_other_text_and_odd_rows_get_their_row(
     assert_rows(found, [(n or None, next(iter(names), None), names) for n, (_, names) in enumerate(cases)])
 
 
+def test_a_whole_licence_beats_a_notice_and_names_and_versions_must_agree(spark):
+    full = {name: text for name, text, _ in sorted(common_templates(), key=lambda template: len(template.text))}
+    cases = [
+        (f"Copyright (c) The Example Regents.\nAll rights reserved.\n\n{full['BSD-3-Clause']}", "BSD-3-Clause"),
+        ("Licensed under the GNU General Public License, version 1.", "GPL-1.0"),
+        ("Licensed under the GNU General Public License, version 7.", None),
+        ("This work is licensed under the Apache License, Version 1.1.", None),
+        *((full[name], name) for name in ("CC0-1.0", "GPL-1.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1")),
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "license"), [(n, name) for n, (_, name) in enumerate(cases)])
+
+
 def test_no_documents_or_no_templates(spark):
     assert scan_licenses(documents(spark, []), [("X", "some words")]).isEmpty()
     assert_rows(scan_licenses(documents(spark, [(1, "some words")]), []), [(1, None, None, None, [])])
