@@ -1,6 +1,7 @@
 """Strict JSON parsing and JSON Schema checks as column expressions over variants."""
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -12,7 +13,7 @@ from productlake.llm.expressions import let
 TYPE_PATTERNS = {
     "array": r"\[",
     "boolean": "true|false",
-    "integer": r"-?[0-9]+(\.0)?$",
+    "integer": r"-?[0-9]+(\.0|\.[0-9]+E[0-9]{2,})?$",
     "null": "null",
     "number": "-?[0-9]",
     "object": r"\{",
@@ -24,17 +25,50 @@ LIMITS = {
     "string": ("minLength", "maxLength"),
     "array": ("minItems", "maxItems"),
 }
-CHECKED = {"type", "enum", "pattern", "items", "required", "properties", "additionalProperties"}.union(*LIMITS.values())
+# For a list of schemas: whether it is enough that a value meets so many of them, out of so many.
+COMBINATIONS = {
+    "allOf": lambda met, count: met == count,
+    "anyOf": lambda met, count: met > 0,
+    "oneOf": lambda met, count: met == 1,
+}
+CHECKED = {"type", "const", "enum", "pattern", "items", "required", "properties", "additionalProperties"}.union(
+    COMBINATIONS, *LIMITS.values()
+)
 ANNOTATIONS = {"$schema", "default", "description", "examples", "format", "title"}
+TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?|[-+.0-9eE]++|[^-+.0-9eE"]++'
+WITH_EXPONENT = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?[0-9]+)\z"
 
 
 def parse_strictly(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value without repeated keys, else null.
 
     Spark's parser ignores whatever follows a value, but no trailing text is valid both in a list and in an object.
+    It also keeps ``1e2`` apart from ``100``, so exponents are written out first. A number beyond doubles is no value.
     """
-    in_list, in_object = (F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in ("[]", ('{"":', "}")))
-    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+    def parsed(plain: Column) -> Column:
+        in_list, in_object = (F.try_parse_json(F.concat(F.lit(a), plain, F.lit(b))) for a, b in ("[]", ('{"":', "}")))
+        return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(plain))
+
+    text = F.col(text) if isinstance(text, str) else text
+    written_out = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), _without_exponent), "")
+    return let(F.when(text.rlike("[0-9][eE]"), written_out).otherwise(text), parsed)
+
+
+def _without_exponent(token: Column) -> Column:
+    """The token, with the point of a number moved as its exponent says."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, WITH_EXPONENT, group) for group in range(1, 5))
+    point, zero = F.length(whole) + exponent.try_cast("int"), F.lit("0")
+    digits = F.concat(F.repeat(zero, 1 - point), whole, fraction, F.repeat(zero, point))
+    moved = F.overlay(digits, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    trimmed = F.regexp_replace(F.btrim(moved, zero), r"\A\.", "0.")
+    size = F.abs(token.try_cast("double"))
+    return (
+        F.when(~token.rlike(WITH_EXPONENT), token)
+        .when(size == 0, zero)
+        .when(size == float("inf"), "overflow")
+        .otherwise(F.concat(sign, F.rtrim(trimmed, F.lit("."))))
+    )
 
 
 def canonical(**fields: Column) -> Column:
@@ -48,15 +82,25 @@ def violations(value: Column, schema: Mapping, exempt: str, path: str = "$") ->
     Absent values break none, nor do those whose JSON matches the pattern ``exempt``. A schema with a keyword that
     is not checked is refused, so that no rule passes unnoticed.
     """
-    if unknown := schema.keys() - CHECKED - ANNOTATIONS:
-        raise ValueError(f"The schema at {path} has keywords that cannot be checked: {', '.join(sorted(unknown))}.")
 
     def with_forms(own: Column, text: Column) -> Column:
         forms = (F.when(_is_of(text, name), own).cast(sql_type).alias(name) for name, sql_type in SQL_TYPES.items())
         return F.struct(text.alias("text"), *forms)
 
     opened = let(value, lambda own: let(F.to_json(own), lambda text: with_forms(own, text)))
-    return let(opened, lambda forms: _broken_rules(forms, schema, exempt, path))
+    return let(opened, lambda forms: _broken_rules(forms, _checked(schema, path), exempt, path))
+
+
+def _checked(schema: Mapping, path: str) -> Mapping:
+    if unknown := schema.keys() - CHECKED - ANNOTATIONS:
+        raise ValueError(f"The schema at {path} has keywords that cannot be checked: {', '.join(sorted(unknown))}.")
+    return schema
+
+
+def _spelled(value: object) -> Column:
+    """The canonical text of a constant. Without an exponent, Catalyst can work it out once for all rows."""
+    text = json.dumps(value)
+    return F.to_json(parse_strictly(F.lit(text)) if re.search("[0-9][eE]", text) else F.parse_json(F.lit(text)))
 
 
 def _is_of(text: Column, *types: str) -> Column:
@@ -75,7 +119,13 @@ def _broken_rules(forms: Column, schema: Mapping, exempt: str, path: str) -> Col
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         broken[f"type:{path}"] = ~_is_of(text, *types)
     if "enum" in schema:
-        broken[f"enum:{path}"] = ~text.isin([F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"]])
+        broken[f"enum:{path}"] = ~text.isin([_spelled(one) for one in schema["enum"]])
+    if "const" in schema:
+        broken[f"const:{path}"] = text != _spelled(schema["const"])
+    for keyword in sorted(COMBINATIONS.keys() & schema.keys()):
+        outcomes = [F.size(_broken_rules(forms, _checked(one, path), exempt, path)) == 0 for one in schema[keyword]]
+        met = sum((outcome.cast("int") for outcome in outcomes), F.lit(0))
+        broken[f"{keyword}:{path}"] = ~COMBINATIONS[keyword](met, len(outcomes))
     if "pattern" in schema:
         broken[f"pattern:{path}"] = ~string.rlike(schema["pattern"])
     if others is False:
