@@ -1,15 +1,20 @@
 """Intermediate tables in the shared folder, and an even start for small inputs."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from productlake.sources import files
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SMALL_BYTES_PER_CORE = 32 * 2**20
 
+_cleanup_lock, _steps_running, _own_settings = Lock(), Counter(), {}
+
 
 class Workspace(files.Scratch):
     """A scratch folder for jobs of many steps, which frees a step's shuffle files once its table is written.
@@ -18,13 +23,26 @@ class Workspace(files.Scratch):
     """
 
     def hold(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP)
-        settings.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with _shuffle_cleanup(rows.sparkSession):
             return super().hold(rows, partition_by)
-        finally:
-            settings.set(SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for a whole session. The last of all overlapping steps gives the caller's back."""
+    with _cleanup_lock:
+        if not _steps_running[spark]:
+            _own_settings[spark] = spark.conf.get(SHUFFLE_CLEANUP)
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _steps_running[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _steps_running[spark] -= 1
+            if not _steps_running[spark]:
+                del _steps_running[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _own_settings.pop(spark))
 
 
 def spread(scan: DataFrame) -> DataFrame:
