@@ -9,24 +9,39 @@ Compare only sketches of the same settings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from productlake.llm.expressions import let, shingle_hashes, text_or_empty
+from productlake.llm.expressions import WORD, let, shingle_hashes, text_or_empty
 from productlake.operators.keyed import lookup
 
 HASH_RANGE = 2**63
+SHINGLE_CHARACTERS = 8
 
 
 def scaled_sketch(text: Column | str, scale: int = 8, shingle_words: int = 5) -> Column:
     """The sorted distinct hashes that a text keeps, about one for every ``scale`` words.
 
-    Case and punctuation make no difference. A text of fewer words than a shingle is one shingle. Null and empty
-    texts have an empty sketch, and so may texts of few words; ``scale=1`` keeps everything. A text of any length
-    is read whole, and nothing but the text matters, so repeated rows get equal sketches.
+    Case and punctuation make no difference. A text of any length is read whole, and nothing but the text matters, so
+    repeated rows get equal sketches.
+
+    Only null and empty texts have an empty sketch. A text that keeps no word shingle, because it is short, repetitive
+    or written without blanks, is sketched by its character shingles instead, and failing that by one hash of all of it.
+    Such a sketch tells texts of this kind apart, but shares nothing with a sketch of words.
     """
     if min(scale, shingle_words) < 1:
         raise ValueError("The scale and the shingle length must be positive.")
-    hashes = shingle_hashes(F.lower(text_or_empty(text)), shingle_words)
-    kept = F.filter(hashes, lambda value: F.shiftrightunsigned(value, 1) <= HASH_RANGE // scale - 1)
-    return F.sort_array(F.array_distinct(kept))
+    lowered = F.lower(text_or_empty(text))
+
+    def kept(hashes: Column, otherwise: Column) -> Column:
+        low = F.filter(hashes, lambda value: F.shiftrightunsigned(value, 1) <= HASH_RANGE // scale - 1)
+        return let(low, lambda own: F.when(F.size(own) > 0, F.sort_array(F.array_distinct(own))).otherwise(otherwise))
+
+    def by_characters(plain: Column) -> Column:
+        shingles = F.regexp_extract_all(plain, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARACTERS}}}))."), 1)
+        whole = F.when(plain == "", F.array()).otherwise(F.array(F.xxhash64(plain)))
+        return kept(F.transform(shingles, lambda shingle: F.xxhash64(shingle)), whole)
+
+    words = F.array_join(F.regexp_extract_all(lowered, F.lit(WORD), 0), " ")
+    plain = F.when(lowered.rlike(WORD), words).otherwise(lowered)
+    return kept(shingle_hashes(lowered, shingle_words, short_texts=False), let(plain, by_characters))
 
 
 def fingerprint(sketch: Column | str) -> Column:

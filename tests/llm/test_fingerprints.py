@@ -39,6 +39,23 @@ def test_odd_texts(spark):
     assert compared(spark, pairs, fp.containment, fp.resemblance, scale=1) == likeness
 
 
+def test_texts_that_keep_no_word_shingle_are_still_told_apart(spark):
+    unbroken = "".join(prose(3, 400))
+    unrelated = [("the cat sat on the mat", "quarterly revenue fell sharply again")]
+    unrelated += [("!!", "??"), ("a", "b"), ("a", "")]
+    pairs = [*unrelated, ("Two words", "two, WORDS!"), ("!!", "!!"), (unbroken, unbroken[: len(unbroken) // 2])]
+    *exact, (half,) = compared(spark, pairs, fp.resemblance)
+    assert exact == [(0.0,)] * 4 + [(1.0,)] * 2 and half == pytest.approx(0.5, abs=0.15)
+
+
+def test_at_full_scale_likeness_is_that_of_the_exact_shingles(spark):
+    words = prose(4, 60)
+    pairs = [(words[:end], words[start:]) for start, end in ((0, 60), (10, 40), (30, 35), (50, 20))]
+    sets = [[{tuple(own[at : at + 5]) for at in range(len(own) - 4)} for own in pair] for pair in pairs]
+    found = compared(spark, [tuple(map(" ".join, pair)) for pair in pairs], fp.containment, fp.resemblance, scale=1)
+    assert found == [(len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in sets]
+
+
 def test_sketches_merge_by_union(spark):
     first, second, other = (" ".join(prose(seed, 400)) for seed in range(3))
 
