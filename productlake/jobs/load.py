@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from productlake.functions.periods import month_start
 from productlake.operators import records as shape
-from productlake.operators.increments import SITE_REVIEW, fresh_reviews, marks
+from productlake.operators.increments import SITE_REVIEW, fresh_reviews
 from productlake.operators.keyed import count_by, union_all
 from productlake.operators.records import Screened
 from productlake.session import in_parallel
@@ -55,7 +55,8 @@ class Load:
 
     def run(self, product_records: DataFrame, review_records: DataFrame | None, symbols: DataFrame) -> None:
         """Load a batch into all seven tables. The records are read several times, so they should be files."""
-        self.add_parents(product_records)
+        preparations = [] if review_records is None else [self.store.marks.settle]
+        in_parallel(self.store.spark, lambda: self.add_parents(product_records), *preparations)
         self.add_details(product_records, review_records, symbols)
 
     def add_parents(self, product_records: DataFrame) -> None:
@@ -118,7 +119,7 @@ class Load:
 
     def marks(self, items: DataFrame) -> DataFrame:
         """The high-water marks that this load finds for the item ids in ``items``."""
-        return marks(self.store.apart_from(REVIEWS, self.load_id, needed=items.select("item_id")))
+        return self.store.marks.read(items, apart_from=self.load_id)
 
     def quarantine(self, products: Screened | None = None, reviews: Screened | None = None) -> None:
         """Keep the refused records, once per reason."""

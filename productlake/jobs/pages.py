@@ -99,6 +99,7 @@ def _load_parsed(load: Load, pages: DataFrame, symbols: DataFrame, scratch: Scra
         lambda: load.add_parents(products),
         lambda: quarantine_faulty(load, pages),
         lambda: load.store.insert(FETCHED_PRODUCTS, usable.select("item_id").distinct(), load.load_id),
+        load.store.marks.settle,
     )
     load.add_details(products, reviews, symbols)
     return reviews

@@ -15,6 +15,8 @@ from productlake.operators.reviews import survivors
 from productlake.session import in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset
 from productlake.sources.files import materialize
+from productlake.sources.folders import unchanged
+from productlake.sources.marks import PRODUCT_MARKS, condensed
 from productlake.sources.store import Store
 from productlake.sources.tables import (
     PRICES,
@@ -28,7 +30,7 @@ from productlake.sources.tables import (
     ddl,
 )
 
-COMPACTED_TABLES = (*STORE_TABLES, QUARANTINED_PAGES, QUARANTINED_RECORDS)
+COMPACTED_TABLES = (*STORE_TABLES, PRODUCT_MARKS, QUARANTINED_PAGES, QUARANTINED_RECORDS)
 
 VIOLATION_COUNTS = Table(
     "violation_counts", dict(feed="string", reason="string", records="bigint"), key=("load_id", "feed", "reason")
@@ -183,7 +185,8 @@ def compact_tables(store: Store, tables: Sequence[Table] = COMPACTED_TABLES) ->
     Rows keep their ids, values and load ids, so a retry of an earlier load still adds nothing. A stop at any
     moment leaves each table whole, in its old files or its new ones.
     """
-    in_parallel(store.spark, *(partial(store.compact, table) for table in tables))
+    folds = {table: condensed if table is PRODUCT_MARKS else unchanged for table in tables}
+    in_parallel(store.spark, *(partial(store.compact, table, fold) for table, fold in folds.items()))
     return [folder for table in tables for folder in store.released(table)]
 
 

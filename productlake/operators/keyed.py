@@ -70,14 +70,18 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return looked_up.where(may_match).select(*rows.columns), looked_up.where(~may_match).select(*rows.columns)
 
 
-def with_serial(rows: DataFrame, column: str, identity: Sequence[str], above: Column) -> DataFrame:
+def with_serial(
+    rows: DataFrame, column: str, identity: Sequence[str], above: Column, in_order_within: Sequence[str] = ()
+) -> DataFrame:
     """Add unique ids greater than ``above`` without sorting all rows in one place.
 
     Rows are dealt into lanes by a hash of their unique ``identity`` and counted within each lane, and the
     lanes' counts interleave. The same rows get the same ids however they are partitioned, and, unlike
     64-bit hashes of billions of rows, the ids cannot collide.
+
+    Small groups of rows that agree in ``in_order_within`` share a lane, so their ids follow their identities.
     """
     columns = ", ".join(identity)
     offset = f"(row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1L) * {SERIAL_LANES} + _lane + 1"
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({columns}), {SERIAL_LANES}) AS _lane")
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(in_order_within or identity)}), {SERIAL_LANES}) AS _lane")
     return dealt.withColumn(column, F.expr(offset)).withColumn(column, above + F.col(column)).drop("_lane")

@@ -86,10 +86,33 @@ def read_pages(spark: SparkSession, path: str, key: Column | str = "fetch_id") -
     return spread(read_checked(spark, path, SHOP_PAGES), key)
 
 
-def read_stream(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below ``path``."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+def read_stream(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere below ``path``.
+
+    A batch is bounded by files or by bytes, but always takes at least one file. Every batch lists the whole folder.
+    To keep that short, give an ``archive`` outside it, on the same file system: once a batch is committed and the next
+    begins, Spark moves its files there, below their full path. Only one job may then read the folder.
+    """
+    if files_per_batch and bytes_per_batch:
+        raise ValueError("Bound a batch either by files or by bytes.")
+    if archive and f"{files.qualified(spark, archive)}/".startswith(f"{files.qualified(spark, path)}/"):
+        raise ValueError("Files in an archive below the watched folder would arrive again.")
+    options = dict(
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxBytesPerTrigger=bytes_per_batch,
+        cleanSource=archive and "archive",
+        sourceArchiveDir=archive,
+    )
+    reader = spark.readStream.schema(ddl(columns))
+    return reader.options(**{name: value for name, value in options.items() if value}).parquet(path)
 
 
 def spread(scan: DataFrame, key: Column | str) -> DataFrame:
@@ -161,7 +184,7 @@ class Dataset:
     def size_of(self, table: Table) -> int:
         """The bytes of the files that hold the exported rows of a store table."""
         if self._is_store:
-            return files.size_of(self.spark, TableFolder.current(self.spark, self.folder, table).path)
+            return sum(layer.size() for layer in TableFolder.current(self.spark, self.folder, table).layers)
         return files.size_of(self.spark, self.path("categories" if table in tables.TIERS.values() else table.name))
 
     def export_of(self, table: Table) -> DataFrame | None:

@@ -1,28 +1,46 @@
-"""Where a table's files lie: its current folder, the hash buckets in it, and the amendments beside it.
+"""Where a table's files lie: its layers, the hash buckets in them, and the amendments beside them.
 
 A table starts as the plain Parquet folder ``<root>/<name>``. Compaction writes all rows into a new folder, a
 generation, and then publishes it by creating one marker, so readers see either the old files or the new ones.
+A stream must not rewrite a whole table for a few new rows. It puts a new folder on top of what it finds, and merges
+only the upper layers, so a table is the union of a few folders that get larger towards the bottom.
 """
 
 import secrets
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from productlake.operators.keyed import last_per_key, union_all
 from productlake.sources import files
+from productlake.sources.probes import KeyProbe, bucket_of, searchable_by
 from productlake.sources.tables import Table
 
 BUCKET = "key_bucket"
 BUCKET_BYTES_SETTING = "spark.productlake.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 16_384
+MERGE_BYTES_SETTING = "spark.productlake.mergeBytes"
+DEFAULT_MERGE_BYTES = 16 * 2**30
+TIER_RATIO = 2
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The rows as they are."""
+    return rows
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """One generation of a table. ``first_files`` is the number of files with which it was published."""
+    """One generation of a table, which lies on the layers ``below`` it and, if ``on_base``, on a store's export.
+
+    ``first_files`` is the number of files with which it was published.
+    """
 
     spark: SparkSession
     root: str
@@ -31,26 +49,41 @@ class TableFolder:
     buckets: int = 1
     first_files: int = 0
     attempt: int = 0
+    on_base: bool = True
+    below: "TableFolder | None" = None
 
     @classmethod
     def current(cls, spark: SparkSession, root: str, table: Table) -> "TableFolder":
         """The generation that was published last."""
-        markers = files.names_in(spark, f"{root}/_generations/{table.name}")
-        return cls(spark, root, table, *max((tuple(map(int, name.split("-"))) for name in markers), default=()))
+        names = files.names_in(spark, f"{root}/_generations/{table.name}")
+        markers = {generation: rest for generation, *rest in (map(int, name.split("-")) for name in names)}
+
+        def published(generation: int) -> "TableFolder":
+            if generation == 0:
+                return cls(spark, root, table)
+            own, on_base, below = markers[generation][:3], markers[generation][3:4], markers[generation][4:]
+            return cls(spark, root, table, generation, *own, any(on_base), *map(published, below))
+
+        return published(max(markers, default=0))
+
+    @property
+    def layers(self) -> list["TableFolder"]:
+        """This folder and all below it, newest first."""
+        return [self, *self.below.layers] if self.below else [self]
 
     @property
     def path(self) -> str:
-        """The folder of the rows."""
+        """The folder of this layer's rows."""
         return f"{self.root}/{self.table.name}" + (f".{self.generation}-{self.attempt}" if self.generation else "")
 
     @property
     def amendments_path(self) -> str:
-        """The folder of replaced and removed rows, which exists only if there are any."""
+        """The folder of replaced and removed rows of any layer, which exists only if there are any."""
         return f"{self.path}.amendments"
 
     @property
     def partition_by(self) -> list[str]:
-        """The columns by which the rows are divided into subfolders."""
+        """The columns by which rows and amendments are divided into subfolders."""
         return [BUCKET] if self.buckets > 1 else list(self.table.partition_by)
 
     @property
@@ -61,25 +94,31 @@ class TableFolder:
     @property
     def amendments_schema(self) -> str:
         """The columns of the amendments. Of several for one key, that of the highest revision counts."""
-        return f"{self.table.schema}, revision bigint, is_removed boolean"
+        return f"revision bigint, is_removed boolean, {self.schema}"
 
     def is_amended(self) -> bool:
-        """Whether any row has been replaced or removed since this generation was written."""
+        """Whether this layer replaces or removes any row."""
         return files.exists(self.spark, self.amendments_path)
 
-    def read(self, base: DataFrame | None = None, needed: DataFrame | None = None) -> DataFrame:
-        """The rows, with those of ``base``, as amended. Only the buckets of ``needed`` are listed and opened."""
-        rows = self._stored(needed) if base is None else base.unionByName(self._stored(needed))
-        if not self.is_amended():
-            return rows
-        return self.spark.sql(self.amended_sql("{rows}", "{amendments}"), rows=rows, amendments=self.amendments())
+    def count_files(self) -> int:
+        """This layer's files of rows and amendments."""
+        return files.count_files(self.spark, self.path) + files.count_files(self.spark, self.amendments_path)
+
+    def size(self) -> int:
+        """The bytes of this layer's rows and amendments."""
+        paths = [self.path, self.amendments_path]
+        return sum(files.size_of(self.spark, path) for path in paths if files.exists(self.spark, path))
 
-    def amendments(self) -> DataFrame:
-        """All revisions of the replaced and removed rows."""
-        return self.spark.read.schema(self.amendments_schema).parquet(self.amendments_path)
+    def read(self, base: DataFrame | None = None, probe: KeyProbe | None = None) -> DataFrame:
+        """The rows of all layers and of ``base``, as amended. Files that cannot hold a probe's keys are skipped."""
+        parts = [layer._scan(layer.path, layer.schema, probe) for layer in self.layers]
+        rows = union_all(parts if base is None else [probe.narrow(base) if probe else base, *parts])
+        if (amendments := _amendments(self.layers, probe)) is None:
+            return rows
+        return self.spark.sql(self.amended_sql("{rows}", "{amendments}"), rows=rows, amendments=amendments)
 
     def amended_sql(self, rows: str, amendments: str) -> str:
-        """The query that applies the amendments to the rows, given the names of both."""
+        """The query that applies the amendments to the rows, given both as names or subqueries."""
         columns, key = ", ".join(self.table.stored_columns), ", ".join(self.table.key)
         latest = f"SELECT max_by(struct(*), revision) AS latest FROM {amendments} GROUP BY {key}"
         return (
@@ -88,55 +127,101 @@ class TableFolder:
         )
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their bucket, if the table has buckets."""
-        return rows.withColumn(BUCKET, self._bucket()) if self.buckets > 1 else rows
+        """The rows with their bucket, if this layer has buckets."""
+        return rows.withColumn(BUCKET, bucket_of(self.table.bucket_by, self.buckets)) if self.buckets > 1 else rows
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that have the table's stored columns."""
-        if self.partition_by:
-            # Few files per partition, while a large partition is still written by many tasks.
-            rows = self.placed(rows).hint("rebalance", *map(F.col, self.partition_by))
-        _append(rows, self.path, self.partition_by)
+    def append(self, rows: DataFrame, watch: Transform = unchanged) -> None:
+        """Add rows that have the table's stored columns. They pass through ``watch`` in the tasks that write them."""
+        self._write(rows, self.path, watch)
 
     def amend(self, rows: DataFrame, is_removed: bool) -> None:
         """Let rows with the table's stored columns take the place of those with their keys, or remove these."""
-        last = self.amendments().selectExpr("coalesce(max(revision), 0)").first()[0] if self.is_amended() else 0
-        _append(rows.selectExpr("*", f"{last + 1}L AS revision", f"{is_removed} AS is_removed"), self.amendments_path)
+        last = self.generation << 32
+        if (own := _amendments([self])) is not None:
+            last = own.selectExpr(f"greatest(max(revision), {last}L)").first()[0]
+        amendments = rows.selectExpr("*", f"{last + 1}L AS revision", f"{is_removed} AS is_removed")
+        self._write(amendments, self.amendments_path)
 
     def write_successor(self, rows: DataFrame, size: int) -> "TableFolder":
-        """Write the next generation, with as many buckets as rows of ``size`` bytes need. No reader sees it yet."""
-        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        buckets = min(max(ceil(size / bucket_bytes), 1), MAX_BUCKETS) if self.table.bucket_by else 1
-        successor = replace(self, generation=self.generation + 1, buckets=buckets, attempt=secrets.randbelow(10**9))
-        successor.append(rows if successor.partition_by else rows.hint("rebalance"))
-        return replace(successor, first_files=files.count_files(self.spark, successor.path))
+        """Write a generation that replaces all layers by rows of about ``size`` bytes. No reader sees it yet."""
+        return self._next(size, on_base=False, below=None)._filled(rows)
+
+    def write_merger(self, fold: Transform) -> "TableFolder":
+        """Write a generation that replaces this layer and the small ones below it. No reader sees it yet.
+
+        A layer is taken only if it is at most ``TIER_RATIO`` times as large as all above it. A row's layer thus grows
+        by half whenever it is rewritten, and both the rewrites of a row and the number of layers stay logarithmic.
+        Beyond ``MERGE_BYTES_SETTING``, older layers are left to a full compaction.
+        """
+        limit = int(self.spark.conf.get(MERGE_BYTES_SETTING, str(DEFAULT_MERGE_BYTES)))
+        taken, size = [self], self.size()
+        while (older := taken[-1].below) and (more := older.size()) <= min(TIER_RATIO * size, limit - size):
+            taken, size = [*taken, older], size + more
+        rows = union_all(layer._scan(layer.path, layer.schema) for layer in taken)
+        return self._next(size, self.on_base, older)._filled(fold(rows), _amendments(taken))
+
+    def new_layer(self) -> "TableFolder":
+        """An empty generation on top of this one. It has no buckets, so that a small batch adds a single file."""
+        layer = self._next(0, self.on_base, self)
+        files.make_folder(self.spark, layer.path)
+        return layer
 
     def publish(self) -> None:
         """Make this the table's current generation."""
-        marker = f"{self.generation}-{self.buckets}-{self.first_files}-{self.attempt}"
+        fields = [self.generation, self.buckets, self.first_files, self.attempt, int(self.on_base)]
+        marker = "-".join(map(str, [*fields, self.below.generation] if self.below else fields))
         files.make_folder(self.spark, f"{self.root}/_generations/{self.table.name}/{marker}")
 
-    def count_files(self) -> int:
-        """The files of rows and amendments."""
-        return files.count_files(self.spark, self.path) + files.count_files(self.spark, self.amendments_path)
-
-    def _bucket(self) -> Column:
-        keys = (F.col(name).cast("string") for name in self.table.bucket_by)
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
-
-    def _stored(self, needed: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
+    def retire_markers(self) -> None:
+        """Put aside the markers of generations that this one has replaced, so that finding it stays quick."""
+        markers = f"{self.root}/_generations/{self.table.name}"
+        files.make_folder(self.spark, retired := f"{markers}.retired")
+        replaced = set(range(self.generation)) - {layer.generation for layer in self.layers}
+        for name in files.names_in(self.spark, markers):
+            if int(name.partition("-")[0]) in replaced:
+                files.move(self.spark, f"{markers}/{name}", f"{retired}/{name}")
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+    def _next(self, size: int, on_base: bool, below: "TableFolder | None") -> "TableFolder":
+        buckets = min(max(ceil(size / self._bucket_bytes()), 1), MAX_BUCKETS) if self.table.bucket_by else 1
+        attempt = secrets.randbelow(10**9)
+        return TableFolder(self.spark, self.root, self.table, self.generation + 1, buckets, 0, attempt, on_base, below)
+
+    def _filled(self, rows: DataFrame, amendments: DataFrame | None = None) -> "TableFolder":
+        contents = {self.path: rows}
+        if amendments is not None:
+            contents[self.amendments_path] = last_per_key(amendments, self.table.key, ["revision"])
+        for path, content in contents.items():
+            self._write(content if self.partition_by else content.hint("rebalance"), path)
+        return replace(self, first_files=self.count_files())
+
+    def _scan(self, path: str, schema: str, probe: KeyProbe | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if probe is None:
+            return reader.parquet(path).drop(BUCKET)
         if self.buckets == 1:
-            return reader.parquet(self.path)
-        if needed is None or not set(self.table.bucket_by) <= set(needed.columns):
-            return reader.parquet(self.path).drop(BUCKET)
-        wanted = ",".join(map(str, needed.select(F.collect_set(self._bucket())).first()[0] or [-1]))
-        pattern = f"{self.path}/{BUCKET}={{{wanted}}}"
+            return probe.narrow(reader.parquet(path))
+        wanted = ",".join(map(str, probe.buckets(self.buckets) or [-1]))
+        pattern = f"{path}/{BUCKET}={{{wanted}}}"
         paths = [pattern] if files.matches_any(self.spark, pattern) else []
-        return reader.option("basePath", self.path).parquet(*paths).where(f"{BUCKET} IN ({wanted})").drop(BUCKET)
+        rows = reader.option("basePath", path).parquet(*paths).where(f"{BUCKET} IN ({wanted})")
+        return probe.narrow(rows.drop(BUCKET))
+
+    def _write(self, rows: DataFrame, path: str, watch: Transform = unchanged) -> None:
+        options: Mapping[str, object] = {}
+        if self.partition_by:
+            # Few files per partition, while a large partition is still written by many tasks.
+            rows = self.placed(rows).hint("rebalance", *map(F.col, self.partition_by))
+        if self.table.bucket_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.table.bucket_by)
+            options = searchable_by(self.table.bucket_by, self._bucket_bytes())
+        # Under an attempt id of its own, a write never commits task output that a killed one left behind.
+        writer = watch(rows).write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+        writer.options(**options).parquet(path, mode="append", partitionBy=self.partition_by or None)
 
 
-def _append(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    # Under an attempt id of its own, a write never commits task output that a killed one left behind.
-    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.parquet(path, mode="append", partitionBy=partition_by or None)
+def _amendments(layers: Sequence[TableFolder], probe: KeyProbe | None = None) -> DataFrame | None:
+    parts = [each._scan(each.amendments_path, each.amendments_schema, probe) for each in layers if each.is_amended()]
+    return union_all(parts) if parts else None

@@ -15,16 +15,23 @@ def create_namespace(spark: SparkSession, namespace: str, root: str) -> None:
 
 
 def register(folder: TableFolder, name: str) -> None:
-    """Point the name at the table as it is now: at its folder, or at a view while it has amendments."""
-    if not folder.is_amended():
-        _point(folder.spark, name, folder.path, folder.schema, folder.partition_by)
+    """Point the name at the table as it is now: at its folder, or at a view while it has layers or amendments."""
+    spark, columns = folder.spark, ", ".join(folder.table.stored_columns)
+    if folder.below is None and not folder.is_amended():
+        _point(spark, name, folder.path, folder.schema, folder.partition_by)
         return
-    rows, amendments = f"{name}_unamended", f"{name}_amendments"
-    _point(folder.spark, rows, folder.path, folder.schema, folder.partition_by)
-    _point(folder.spark, amendments, folder.amendments_path, folder.amendments_schema, [])
-    _forget_unless(folder.spark, name, amendments)
-    query = folder.amended_sql(rows, amendments)
-    folder.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} COMMENT '{amendments}' AS {query}")
+    rows, amendments = [], []
+    for number, layer in enumerate(reversed(folder.layers)):
+        _point(spark, part := f"{name}_layer_{number}", layer.path, layer.schema, layer.partition_by)
+        rows.append(f"SELECT {columns} FROM {part}")
+        if layer.is_amended():
+            _point(spark, f"{part}_amendments", layer.amendments_path, layer.amendments_schema, layer.partition_by)
+            amendments.append(f"SELECT {columns}, revision, is_removed FROM {part}_amendments")
+    query = " UNION ALL ".join(rows)
+    if amendments:
+        query = folder.amended_sql(f"({query})", f"({' UNION ALL '.join(amendments)})")
+    _forget_unless(spark, name, version := f"generation {folder.generation}, {len(amendments)} amended")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} COMMENT '{version}' AS {query}")
 
 
 def _point(spark: SparkSession, name: str, path: str, schema: str, partition_by: list[str]) -> None:

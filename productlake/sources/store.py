@@ -2,24 +2,27 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.operators.keyed import with_serial
+from productlake.operators.keyed import union_all, with_serial
 from productlake.sources import files
 from productlake.sources.feeds import Dataset
-from productlake.sources.folders import TableFolder
+from productlake.sources.folders import TableFolder, Transform, unchanged
 from productlake.sources.id_ranges import IdRanges
+from productlake.sources.marks import KeptMarks
 from productlake.sources.namespace import create_namespace, register
-from productlake.sources.tables import Table
+from productlake.sources.probes import KeyProbe
+from productlake.sources.tables import REVIEWS, STORE_TABLES, Table
 
 LARGE_TABLE_BYTES = 4 * 2**30
 SMALL_BATCH_KEYS = 1_000_000
-SPARE_FILES = 4
+SPARE_FILES = 2
 
-Fold = Callable[[DataFrame], DataFrame]
+Watcher = Callable[[Table, DataFrame], DataFrame]
 
 
 class Compaction(NamedTuple):
@@ -50,6 +53,8 @@ class Store:
         self.root = files.qualified(spark, str(root))
         self.base = base
         self.namespace = namespace
+        self.marks = KeptMarks(self)
+        self._watcher: Watcher = lambda _, rows: rows
         self._created: set[Table] = set()
         self._large: set[Table] = set()
         self._exported: dict[Table, DataFrame | None] = {}
@@ -85,18 +90,35 @@ class Store:
     def read(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """The rows of the table as of now. With ``needed``, rows that match none of its keys may be left out.
 
-        Of a table with buckets, only those of these keys are opened. And since a join would shuffle all keys of a
-        large table, the keys of a small batch are counted and sent to the scan, which yields only their rows.
+        Of a table with buckets, only those of these keys are opened, and a few keys also skip the row groups of others.
+        A join would shuffle all keys of a large table, so up to ``SMALL_BATCH_KEYS`` are counted and sent to its scan.
         """
         folder = self.folder(table)
-        rows = folder.read(self._base_rows(folder), needed)
-        if needed is not None and self._is_large(folder) and needed.distinct().count() <= SMALL_BATCH_KEYS:
+        probe = self._probe(folder, needed)
+        rows = folder.read(self._base_rows(folder), probe)
+        is_narrowed = needed is None or probe is not None and probe.is_pushed
+        if not is_narrowed and self._is_large(table) and needed.distinct().count() <= SMALL_BATCH_KEYS:
             return rows.join(F.broadcast(needed.distinct()), needed.columns, "left_semi").select(*rows.columns)
         return rows
 
+    def snapshot(self, table: Table) -> DataFrame:
+        """Like ``read``, but it creates nothing, not even the folder of a missing table."""
+        folder = TableFolder.current(self.spark, self.root, table)
+        base = self._base_rows(folder)
+        if files.exists(self.spark, folder.path):
+            return folder.read(base)
+        return self.spark.read.schema(table.schema).parquet() if base is None else base
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's files."""
+        folder = self.folder(table)
+        exported = 0 if self._base_rows(folder) is None else self.base.size_of(table)
+        return exported + sum(layer.size() for layer in folder.layers)
+
     def written(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """The rows that were written to this store, leaving out those of its base."""
-        return self.folder(table).read(needed=needed).where("load_id IS NOT NULL")
+        folder = self.folder(table)
+        return folder.read(probe=self._probe(folder, needed)).where("load_id IS NOT NULL")
 
     def added_by(self, table: Table, load_id: str, needed: DataFrame | None = None) -> DataFrame:
         """The rows that one load wrote."""
@@ -125,22 +147,48 @@ class Store:
         ``among`` narrows the stored rows that count for this. ``rows`` has no identity twice. The whole batch is
         numbered, in a range that is noted before the first write, so a retry gives every row the same id.
         """
-        (id_column,) = table.key
         with files.Scratch(self.spark) as scratch:
-            batch = scratch.hold(with_serial(rows, id_column, identity, F.lit(0)))
-            size, checksum = batch.agg(F.max(id_column), F.bit_xor(F.xxhash64(*identity))).first()
-            if size:
-                above = self._ids(table).reserve(f"{load_id}/{size}/{checksum}", size)
+            if (batch := self.numbered(table, rows, load_id, identity, scratch)) is not None:
                 known = self.read(table, needed=batch.select(*identity)).where(among).select(*identity).distinct()
-                new = batch.join(known, list(identity), "left_anti")
-                self.append(table, new.withColumn(id_column, F.col(id_column) + above), load_id)
+                self.append(table, batch.join(known, list(identity), "left_anti"), load_id)
+
+    def numbered(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str,
+        identity: Sequence[str],
+        scratch: files.Scratch,
+        in_order_within: Sequence[str] = (),
+    ) -> DataFrame | None:
+        """The rows with ids that are reserved for them, the same on every attempt; ``None`` if there are no rows."""
+        (id_column,) = table.key
+        batch = scratch.hold(with_serial(rows, id_column, identity, F.lit(0), in_order_within))
+        size, checksum = batch.agg(F.max(id_column), F.bit_xor(F.xxhash64(*identity))).first()
+        if not size:
+            return None
+        above = self._ids(table).reserve(f"{load_id}/{size}/{checksum}", size)
+        return batch.withColumn(id_column, F.col(id_column) + above)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Append rows that the caller knows the table to lack."""
-        folder = self.folder(table)
-        folder.append(table.conform(rows.withColumn("load_id", F.lit(load_id))))
+        folder, rows = self.folder(table), table.conform(rows.withColumn("load_id", F.lit(load_id)))
+        write = partial(folder.append, rows, partial(self._watcher, table))
+        if table is REVIEWS:
+            self.marks.follow_append(rows, load_id, write)
+        else:
+            write()
         self._announce(folder)
 
+    @contextmanager
+    def watched(self, watcher: Watcher) -> Iterator[None]:
+        """Pass all rows that are appended in this block through ``watcher``, as the last step before their files."""
+        before, self._watcher = self._watcher, watcher
+        try:
+            yield
+        finally:
+            self._watcher = before
+
     def append_divided(self, rows: DataFrame, passes: str, passed: Table, failed: Table, load_id: str) -> None:
         """Append each of some bulky rows to one of two tables, computing and writing most of them only once.
 
@@ -168,32 +216,53 @@ class Store:
         """Let whole rows, ``load_id`` included, take the place of those with their keys, for every later reader."""
         self._amend(table, rows, is_removed=False)
 
-    def remove(self, table: Table, keys: DataFrame) -> None:
-        """Hide the rows with these keys from every later reader. The keys must not be used again."""
-        self._amend(table, keys.select(*table.key), is_removed=True)
+    def remove(self, table: Table, rows: DataFrame) -> None:
+        """Hide rows, given by their key and lookup columns, from every later reader. No key may be used again."""
+        self._amend(table, rows.select(*dict.fromkeys([*table.key, *table.bucket_by])), is_removed=True)
+
+    def rewrite(self, table: Table, rows: DataFrame, size: int) -> None:
+        """Let rows of about ``size`` bytes take the place of the whole table, in one step."""
+        successor = self.folder(table).write_successor(table.conform(rows), size)
+        self._publish(successor)
 
-    def once(self, step: str, action: Callable[[], object]) -> None:
-        """Run the action unless a step of this name has run to its end before."""
-        if not files.exists(self.spark, done := self.path(f"progress/{step}")):
+    def once(self, step: str, action: Callable[[], object]) -> bool:
+        """Run the action unless a step of this name has run to its end before; true if it ran now."""
+        if is_due := not files.exists(self.spark, done := self.path(f"progress/{step}")):
             action()
             files.make_folder(self.spark, done)
+        return is_due
+
+    def set_aside(self, table: Table) -> None:
+        """Send later rows of a table in one piece to a new layer, so that merging them leaves its files alone."""
+        folder = self.folder(table)
+        if folder.below is None and folder.count_files():
+            self._publish(folder.new_layer())
 
     def is_crowded(self, table: Table) -> bool:
-        """Whether the table's files have more than doubled since it was compacted."""
+        """Whether more than a few files have been added to the table's top layer."""
         folder = self.folder(table)
-        return folder.count_files() > 2 * folder.first_files + SPARE_FILES
+        return folder.count_files() > folder.first_files + SPARE_FILES
+
+    def merge_recent(self, table: Table, fold: Transform = unchanged) -> None:
+        """Rewrite the table's top layer, with older ones of similar size, into few files, and begin a new layer.
+
+        ``fold`` sees only these rows, so it may only drop what would be superfluous whatever the other layers hold.
+        """
+        old = self.folder(table)
+        old.retire_markers()
+        self.finish_compaction(Compaction(old, old.count_files(), old.write_merger(fold)))
+        self._publish(self.folder(table).new_layer())
 
-    def compact(self, table: Table, fold: Fold | None = None) -> None:
-        """Rewrite the table into few files, with its amendments applied and with buckets if it is large."""
+    def compact(self, table: Table, fold: Transform = unchanged) -> None:
+        """Rewrite the table into one layer of few files, with its amendments applied and buckets if it is large."""
         self.finish_compaction(self.begin_compaction(table, fold))
 
-    def begin_compaction(self, table: Table, fold: Fold | None = None) -> Compaction | None:
+    def begin_compaction(self, table: Table, fold: Transform = unchanged) -> Compaction | None:
         """Write the table's rows, or what ``fold`` leaves of them, anew; ``None`` if nothing has changed since."""
         old = self.folder(table)
-        if (old_files := old.count_files()) == old.first_files:
+        if (old_files := old.count_files()) == old.first_files and old.below is None:
             return None
-        rows = old.read(self._base_rows(old))
-        return Compaction(old, old_files, old.write_successor(fold(rows) if fold else rows, self._size(old)))
+        return Compaction(old, old_files, old.write_successor(fold(old.read(self._base_rows(old))), self.size(table)))
 
     def finish_compaction(self, compaction: Compaction | None) -> None:
         """Switch all later readers to the new files, in one step, and so release the old ones."""
@@ -201,22 +270,28 @@ class Store:
             old, old_files, new = compaction
             if self.folder(old.table) != old or old.count_files() != old_files:
                 raise RuntimeError(f"{old.table.name} was written to during its compaction; compact it again.")
-            new.publish()
-            self._announce(new)
+            self._publish(new)
 
     def released(self, table: Table) -> list[str]:
         """The table's folders that new readers no longer use. They may be deleted once no job is running."""
-        current = self.folder(table)
+        in_use = {path for layer in self.folder(table).layers for path in (layer.path, layer.amendments_path)}
         paths = [self.path(name) for name in files.names_in(self.spark, self.root) if name.split(".")[0] == table.name]
-        unused = sorted(set(paths) - {current.path, current.amendments_path})
-        return [path for path in unused if files.count_files(self.spark, path)]
+        return [path for path in sorted(set(paths) - in_use) if files.count_files(self.spark, path)]
 
     def _amend(self, table: Table, rows: DataFrame, is_removed: bool) -> None:
         with files.Scratch(self.spark) as scratch:
-            if not (changed := scratch.hold(table.conform(rows))).isEmpty():
-                folder = self.folder(table)
-                folder.amend(changed, is_removed)
-                self._announce(folder)
+            if (changed := scratch.hold(table.conform(rows))).isEmpty():
+                return
+            if is_removed and table.is_numbered:
+                # A removed id would hide any new row that got it again.
+                self._ids(table).skip_to(_highest_id(table, changed))
+            folder = self.folder(table)
+            write = partial(folder.amend, changed, is_removed)
+            if table is REVIEWS:
+                self.marks.follow_amendment(changed, write)
+            else:
+                write()
+            self._announce(folder)
 
     def _base_rows(self, folder: TableFolder) -> DataFrame | None:
         """The exported rows, until a compaction has taken them over."""
@@ -224,30 +299,44 @@ class Store:
         if table not in self._exported:
             exported = self.base.export_of(table) if self.base else None
             self._exported[table] = None if exported is None else table.conform(exported)
-        return None if folder.generation else self._exported[table]
+        return self._exported[table] if folder.on_base else None
 
-    def _size(self, folder: TableFolder) -> int:
-        exported = 0 if self._base_rows(folder) is None else self.base.size_of(folder.table)
-        return exported + files.size_of(self.spark, folder.path)
+    def _probe(self, folder: TableFolder, needed: DataFrame | None) -> KeyProbe | None:
+        key = folder.table.bucket_by
+        is_possible = needed is not None and key and set(key) <= set(needed.columns)
+        return KeyProbe(needed, key) if is_possible and self._is_worth_probing(folder) else None
 
-    def _is_large(self, folder: TableFolder) -> bool:
-        if folder.table not in self._large and self._size(folder) > LARGE_TABLE_BYTES:
-            self._large.add(folder.table)
-        return folder.table in self._large
+    def _is_worth_probing(self, folder: TableFolder) -> bool:
+        return any(layer.buckets > 1 for layer in folder.layers) or self._is_large(folder.table)
+
+    def _is_large(self, table: Table) -> bool:
+        if table not in self._large and self.size(table) > LARGE_TABLE_BYTES:
+            self._large.add(table)
+        return table in self._large
 
     def _ids(self, table: Table) -> IdRanges:
-        return IdRanges(self.spark, self.path(f"_ids/{table.name}"), lambda: _highest_id(table, self.read(table)))
+        notes = self.path(f"_ids/{table.name}")
+        return IdRanges(self.spark, notes, lambda: _highest_id(table, self._ids_in_use(table)))
+
+    def _ids_in_use(self, table: Table) -> DataFrame:
+        """A table's ids, and those that other rows point to: a new row must not adopt the orphans of an export."""
+        references = [(child, name) for child in STORE_TABLES for name, to in child.parents.items() if to is table]
+        columns = [(table, table.key[0]), *references]
+        return union_all(self.read(owner).selectExpr(f"{name} AS {table.key[0]}") for owner, name in columns)
 
     @contextmanager
     def _steady(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         """Rows for a large table are read for their keys as well, so they are computed once beforehand."""
-        folder = self.folder(table)
-        if folder.buckets > 1 or self._is_large(folder):
+        if self._is_worth_probing(self.folder(table)):
             with files.Scratch(self.spark) as scratch:
                 yield scratch.hold(rows)
         else:
             yield rows
 
+    def _publish(self, folder: TableFolder) -> None:
+        folder.publish()
+        self._announce(folder)
+
     def _announce(self, folder: TableFolder) -> None:
         if self.namespace:
             register(folder, self.catalog_name(folder.table))

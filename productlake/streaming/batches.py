@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from productlake.operators.keyed import last_per_key
 from productlake.session import in_parallel
+from productlake.sources.marks import condensed
 from productlake.sources.store import Store
 from productlake.sources.tables import Table
 
@@ -20,7 +21,7 @@ from productlake.sources.tables import Table
 START = -1
 TIDY_EVERY = 4
 
-# What is worth keeping of a table's rows when the batch of the given number begins.
+# What is worth keeping of a table's recent rows when the batch of the given number begins.
 Keep = Callable[[int, DataFrame], DataFrame]
 
 
@@ -29,6 +30,11 @@ def keep_all(_: int, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def keep_marks(_: int, rows: DataFrame) -> DataFrame:
+    """Of the products' marks, those that still count."""
+    return condensed(rows)
+
+
 def keep_latest(keys: Sequence[str], order: str = "batch_no") -> Keep:
     """Of a log of versions: each key's last one from earlier batches, and all that the batch at hand has written."""
 
@@ -60,14 +66,16 @@ def start_job(
     same number, and the store's writes make that harmless. The job works off what has arrived and ends,
     or, with ``every`` (such as ``"1 minute"``), keeps running.
 
-    ``tables`` are those that the job writes. Every few batches, those whose files have doubled are rewritten
-    whole. Apart from that, a batch opens a few files per bucket of its keys, however many came before it.
+    ``tables`` are those that the job writes. The job leaves the files that it finds in them alone, and every few
+    batches merges those that it has added, so what it rewrites follows what it adds and not the size of a table.
     """
+    for table in tables:
+        store.set_aside(table)
 
     def run_batch(rows: DataFrame, batch_no: int) -> None:
         if batch_no % TIDY_EVERY == TIDY_EVERY - 1:
             crowded = {table: partial(keep, batch_no) for table, keep in tables.items() if store.is_crowded(table)}
-            in_parallel(store.spark, *(partial(store.compact, table, fold) for table, fold in crowded.items()))
+            in_parallel(store.spark, *(partial(store.merge_recent, table, fold) for table, fold in crowded.items()))
         write_batch(rows, f"{name}-{batch_no}", batch_no)
 
     return (

@@ -14,6 +14,7 @@ from productlake.operators.records import first_sightings, product_rows
 from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
 from productlake.sources.files import Scratch
+from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from productlake.sources.tables import (
     PRICES,
@@ -25,7 +26,7 @@ from productlake.sources.tables import (
     STORE_TABLES,
     Table,
 )
-from productlake.streaming.batches import first_deliveries, keep_all, keep_latest, start_job, written_by_job
+from productlake.streaming.batches import first_deliveries, keep_all, keep_latest, keep_marks, start_job, written_by_job
 
 PAGE_LOAD = "page_load"
 HOUR = ["hour_start", "page_kind"]
@@ -86,6 +87,7 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
                 lambda: load.add_parents(products),
                 lambda: store.insert(SEEN_PRODUCTS, products.select("item_id").distinct(), load_id),
                 lambda: quarantine_faulty(load, pages),
+                store.marks.settle,
             )
             in_parallel(
                 store.spark,
@@ -95,7 +97,7 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
             )
 
     tables = dict.fromkeys([*PRODUCT_TABLES, SEEN_PRODUCTS, QUARANTINED_PAGES, QUARANTINED_RECORDS], keep_all)
-    tables[WAITING_REVIEWS] = lambda _, reviews: _still_waiting(store, reviews)
+    tables |= {PRODUCT_MARKS: keep_marks, WAITING_REVIEWS: lambda _, reviews: _still_waiting(store, reviews)}
     return start_job(fetches, store, PAGE_LOAD, write_batch, tables, every)
 
 

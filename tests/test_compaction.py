@@ -130,8 +130,8 @@ def test_the_files_that_a_batch_reads_stay_bounded_over_twenty_batches(spark, sa
             pq.write_table(pa.Table.from_pylist([record], schema), inbox / f"{batch}.parquet")
             opened.append(set())
             reviews.start_new_reviews(read_stream(spark, str(inbox), SCRAPED_REVIEWS), store).awaitTermination()
-    # A batch that compacts a table reads all of it. Without compaction, the last batch would read 38 files.
-    counts = [len(paths) for batch, paths in enumerate(opened, 1) if batch % TIDY_EVERY]
+    # Without merging, the last batch would read 38 files.
+    counts = [len(paths) for paths in opened]
     assert max(counts[9:]) <= max(counts[:9]) <= 2 * (store_module.SPARE_FILES + TIDY_EVERY)
     assert all("key_bucket=" in Path(path).parent.name for path in opened[-1] if "/review" in path)
     assert len(scans) == 1

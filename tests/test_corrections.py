@@ -110,3 +110,20 @@ def test_a_detector_from_a_corpus_names_withheld_texts_and_serves_other_stores(s
     main(f"tag-languages --store {other} --load-id a --detector-store {trained} --max-reviews all".split())
     tagged = Store(spark, other).read(REVIEWS).join(Store(spark, other).read(REVIEW_LANGUAGES), "review_id")
     assert tagged.where("detected_language = review_title").count() >= 0.95 * withheld.distinct().count()
+
+
+@pytest.mark.parametrize("compacts", [False, True])
+def test_the_highest_tag_ids_are_not_given_out_again_once_removed(spark, build_shop, tmp_path, compacts):
+    folder = build_shop(
+        reviews=[dict(review_id=n, item_id="pp_1", user_id=n, review_text="good") for n in range(1, 3_001)],
+        scraped_reviews=[dict(record_id=n, item_id="pp_1", user_id=n, review_text="fine") for n in range(2_001, 3_001)],
+        review_languages=[(n, n, "English", 90) for n in range(1, 3_001)],
+    )
+    data = Dataset(spark, folder)
+    store = Store.working_copy(data, tmp_path)
+    corrections.apply_edits(store, data.scraped_reviews, "edits")
+    if compacts:
+        store.compact(REVIEW_LANGUAGES)
+    enrich.enrich(store, "again")
+    assert_rows(store.read(REVIEW_LANGUAGES).select("review_id"), [(n,) for n in range(1, 3_001)])
+    assert store.added_by(REVIEW_LANGUAGES, "again").where("tag_id <= 3000").isEmpty()
