@@ -26,10 +26,10 @@ def trigrams(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
 
 
-def partial_counts(rows: DataFrame, label: str, text: Column) -> DataFrame:
+def partial_counts(rows: DataFrame, label: str, text: Column, once_per_text: bool = False) -> DataFrame:
     """(label, trigram, occurrences) per batch of rows, still to be summed up."""
-    labelled = rows.select(label, text)
-    return labelled.mapInArrow(self_contained(_count_trigrams), f"{label} string, trigram string, occurrences bigint")
+    count, schema = self_contained(_count_trigrams), f"{label} string, trigram string, occurrences bigint"
+    return rows.select(label, text).mapInArrow(lambda batches: count(batches, once_per_text), schema)
 
 
 def weight_matrix(weights: pa.Table) -> tuple[pd.Index, np.ndarray]:
@@ -54,12 +54,15 @@ def summed_weights(text: Column, matrix: Broadcast) -> Column:
     return apply_to_batches(sum_trigram_weights, text, ArrayType(DoubleType()))
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch], once_per_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, texts = batch.columns
         for label in pc.unique(labels):
             for chunk in _chunks(texts.filter(pc.equal(labels, label)).to_pylist()):
-                codes, counts = np.unique(_pack(chunk)[0], return_counts=True)
+                codes, owners = _pack(chunk)
+                if once_per_text:
+                    codes = codes[~pd.DataFrame({"owner": owners, "code": codes}).duplicated().to_numpy()]
+                codes, counts = np.unique(codes, return_counts=True)
                 columns = [pa.repeat(label, len(codes)), pa.array(_unpack(codes), texts.type), counts]
                 yield pa.record_batch(columns, names=[batch.column_names[0], "trigram", "occurrences"])
 

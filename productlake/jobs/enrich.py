@@ -5,11 +5,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from productlake.operators import languages, replies
+from productlake.functions.text import has_letter
+from productlake.operators import calibration, languages, replies
+from productlake.operators.calibration import DEFAULT_REFUSAL_RATE, CalibratedDetector, Calibration, EvidenceModel
+from productlake.operators.keyed import union_all
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, LanguageDetector, Reading
 from productlake.session import in_parallel
 from productlake.sources.feeds import spread
-from productlake.sources.files import Scratch
+from productlake.sources.files import Scratch, materialize
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS, Table
 
@@ -20,7 +23,30 @@ LANGUAGE_PROFILES = Table(
     key=("load_id", "language_name", "trigram"),
 )
 SAVED_DETECTORS = Table(
-    "saved_detectors", dict(max_chars="int", ignore_case="boolean", own_scripts_only="boolean"), key=("load_id",)
+    "saved_detectors",
+    dict(
+        max_chars="int",
+        ignore_case="boolean",
+        own_scripts_only="boolean",
+        words_only="boolean",
+        temperature="double",
+        ceiling="double",
+        min_familiarity="double",
+    ),
+    key=("load_id",),
+)
+
+# The reviews in which a detector found none of its languages: work for a general language service.
+HELD_BACK = Table(
+    "held_back_reviews",
+    dict(review_id="bigint", review_text="string"),
+    key=("load_id", "review_id"),
+    bucket_by=("review_id",),
+)
+CERTAINTY_BANDS = Table(
+    "certainty_bands",
+    dict(band_from="int", reviews="bigint", mean_certainty="double", percentage_right="double"),
+    key=("load_id", "band_from"),
 )
 
 CONFUSION = Table(
@@ -52,8 +78,8 @@ def save_detector(store: Store, detector: LanguageDetector, name: str) -> None:
     """Write a detector's language profiles for later runs. One that has learned nothing is not worth keeping."""
     if detector.model.labels:
         store.insert(LANGUAGE_PROFILES, detector.model.profiles(), name)
-        reading = {option: F.lit(value) for option, value in detector.reading._asdict().items()}
-        store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumns(reading), name)
+        settings = {option: F.lit(value) for option, value in detector.settings().items()}
+        store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumns(settings), name)
 
 
 def load_detector(store: Store, name: str = "default") -> LanguageDetector | None:
@@ -61,8 +87,12 @@ def load_detector(store: Store, name: str = "default") -> LanguageDetector | Non
     saved = store.added_by(SAVED_DETECTORS, name).first()
     if saved is None:
         return None
-    reading = Reading(saved.max_chars, saved.ignore_case, bool(saved.own_scripts_only))
-    return LanguageDetector(store.added_by(LANGUAGE_PROFILES, name), reading)
+    profiles = store.added_by(LANGUAGE_PROFILES, name)
+    if saved.temperature is not None:
+        curve = Calibration(saved.temperature, saved.ceiling)
+        return CalibratedDetector(EvidenceModel(profiles), curve, saved.min_familiarity)
+    reading = Reading(saved.max_chars, saved.ignore_case, bool(saved.own_scripts_only), bool(saved.words_only))
+    return LanguageDetector(profiles, reading)
 
 
 def train_from_corpus(
@@ -91,17 +121,64 @@ def saved_detector(store: Store, name: str = "default", reading: Reading = OPENI
     return detector
 
 
+def calibrated_detector(store: Store, name: str, refusal_rate: float | None = None) -> LanguageDetector:
+    """Like ``saved_detector``, for one whose certainties are calibrated; see ``CalibratedDetector.train``."""
+    if (detector := load_detector(store, name)) is None:
+        with Scratch(store.spark) as scratch:
+            detector = CalibratedDetector.train(_examples(store, scratch), refusal_rate)
+        save_detector(store, detector, name)
+    elif not isinstance(detector, CalibratedDetector) or detector.refuses != (refusal_rate is not None):
+        raise ValueError(f"The saved detector {name!r} is of another kind; choose a new name.")
+    return detector
+
+
+def calibrate(store: Store, name: str, folds: int = 5, refusal_rate: float | None = None) -> DataFrame:
+    """Save a calibrated detector, and write how often the tags of such detectors are right in each band of certainty.
+
+    That is measured by cross-validation, whose detections are returned. No tag is added or changed.
+    """
+
+    def validate() -> DataFrame:
+        with Scratch(store.spark) as scratch:
+            detections = materialize(calibration.cross_validated(_examples(store, scratch), folds))
+        store.insert(CERTAINTY_BANDS, calibration.certainty_bands(detections), name)
+        return detections
+
+    return in_parallel(store.spark, validate, lambda: calibrated_detector(store, name, refusal_rate))[0]
+
+
+def _examples(store: Store, scratch: Scratch) -> DataFrame:
+    reviews = spread(store.read(REVIEWS), "review_id").where(has_letter("review_text"))
+    return scratch.hold(languages.labelled(reviews, store.read(REVIEW_LANGUAGES)))
+
+
 def add_tags(store: Store, tags: DataFrame, load_id: str) -> None:
     """Append the tags of those reviews that have none yet."""
     store.insert_numbered(REVIEW_LANGUAGES, tags, load_id, identity=["review_id"])
 
 
+def tag_reviews(store: Store, reviews: DataFrame, detector: LanguageDetector, load_id: str) -> None:
+    """Append a tag for each of the reviews, except that those which the detector refuses are held back."""
+    if not detector.refuses:
+        add_tags(store, detector.detect(reviews), load_id)
+        return
+    refused_text = F.when(F.isnull("detected_language") & has_letter("review_text"), F.col("review_text"))
+    with Scratch(store.spark) as scratch:
+        judged = scratch.hold(detector.detect(reviews, "review_text").withColumn("review_text", refused_text))
+        in_parallel(
+            store.spark,
+            lambda: add_tags(store, judged.where("review_text IS NULL"), load_id),
+            lambda: store.insert(HELD_BACK, judged.where("review_text IS NOT NULL"), load_id),
+        )
+
+
 def enrich(
     store: Store,
     load_id: str,
     budget: int | None = DEFAULT_BUDGET,
     detector: str | LanguageDetector = "default",
     allow_untrained: bool = False,
+    retry_held_back: bool = False,
 ) -> bool:
     """Tag up to ``budget`` untagged reviews, lowest ids first; false if there were none.
 
@@ -110,8 +187,11 @@ def enrich(
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     A store with nothing to learn from would use up all its reviews that way, which takes ``allow_untrained``.
+    Reviews that other runs have held back are passed over, unless a better detector is to ``retry_held_back``.
     """
-    reviews, tags = store.read(REVIEWS), store.apart_from(REVIEW_LANGUAGES, load_id)
+    settled = [REVIEW_LANGUAGES] if retry_held_back else [REVIEW_LANGUAGES, HELD_BACK]
+    reviews = store.read(REVIEWS)
+    tags = union_all(store.apart_from(table, load_id).select("review_id") for table in settled)
 
     def find_work() -> Column | None:
         affordable = languages.within_budget(reviews, tags, budget)
@@ -126,10 +206,40 @@ def enrich(
     if not (chosen.model.labels or allow_untrained):
         raise ValueError("The store has no tagged reviews to learn from.")
     pending = languages.untagged(spread(chosen.reading.shorten(reviews.where(work)), "review_id"), tags)
-    add_tags(store, chosen.detect(pending), load_id)
+    tag_reviews(store, pending, chosen, load_id)
     return True
 
 
+def tag_known_languages(
+    store: Store,
+    load_id: str,
+    budget: int | None = None,
+    name: str = "known-languages",
+    refusal_rate: float = DEFAULT_REFUSAL_RATE,
+    retry_held_back: bool = False,
+) -> None:
+    """Enrich with a detector that holds back the languages which the store's tags have not taught it."""
+    detector = calibrated_detector(store, name, refusal_rate)
+    enrich(store, load_id, budget, detector, allow_untrained=True, retry_held_back=retry_held_back)
+
+
+def outcomes(store: Store, load_id: str) -> DataFrame:
+    """The reviews that a run dealt with, as ``ok``, ``no_result`` or, if it held them back, ``unknown``."""
+    tagged = store.added_by(REVIEW_LANGUAGES, load_id).selectExpr(
+        "review_id",
+        "IF(detected_language IS NULL, 'no_result', 'ok') AS status",
+        "detected_language",
+        "certainty_percentage",
+    )
+    return union_all([tagged, store.added_by(HELD_BACK, load_id).selectExpr("review_id", "'unknown' AS status")])
+
+
+def language_work_list(store: Store) -> DataFrame:
+    """(review_id, review_text) of the reviews that were held back and have no tag yet, as they read now."""
+    waiting = languages.untagged(store.read(HELD_BACK).select("review_id"), store.read(REVIEW_LANGUAGES))
+    return store.read(REVIEWS).select("review_id", "review_text").join(waiting, "review_id", "left_semi")
+
+
 def clear_backlog(store: Store, budget: int, name: str = "backlog", allow_untrained: bool = False) -> None:
     """Run the enrichment until nothing is pending. Run n writes under the load id ``<name>-<n>``.
 

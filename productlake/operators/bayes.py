@@ -46,6 +46,7 @@ class NaiveBayes:
             raise ValueError(f"The training data has over {max_labels} labels; raise {MAX_LABELS_SETTING}.")
         self.totals = summary
         self.labels = list(summary)
+        self.commonest = max(summary, key=summary.get, default=None)
         self._capacity = max(broadcast_bytes // (8 * len(self.labels) + ROW_OVERHEAD_BYTES), 1)
         self.fits_broadcast = self.vocabulary <= self._capacity
 
@@ -83,7 +84,7 @@ class NaiveBayes:
                 features.join(common, "feature", "left_anti"), weights.where(f"NOT {is_common}"), ["feature"], "inner"
             )
             matched = features.join(common, "feature", "left").unionByName(rare.withColumn("place", F.lit(-1)))
-        sums = ", ".join(f"sum(weight_{place})" for place in range(len(self.labels)))
+        sums = ", ".join(f"sum({name})" for name in weights.columns if name.startswith("weight_"))
         totals = matched.groupBy(*keys, "content").agg(
             F.expr(f"IF(count(weight_0) = 0, NULL, array({sums})) AS sums"),
             F.expr("int(count_if(coalesce(place, 0) = 0)) AS copies"),

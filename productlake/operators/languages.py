@@ -60,9 +60,9 @@ def corpus_examples(corpus: DataFrame) -> DataFrame:
     return corpus.selectExpr("text AS review_text", "lang AS language_name").dropna()
 
 
-def trigram_counts(examples: DataFrame, text: Column) -> DataFrame:
+def trigram_counts(examples: DataFrame, text: Column, once_per_text: bool = False) -> DataFrame:
     """(language_name, trigram, occurrences) over the ``text`` of labelled reviews."""
-    counts = partial_counts(examples, "language_name", text)
+    counts = partial_counts(examples, "language_name", text, once_per_text)
     return counts.groupBy("language_name", "trigram").agg(F.expr("sum(occurrences) AS occurrences"))
 
 
@@ -100,17 +100,21 @@ class TrigramModel(NaiveBayes):
         return self.log_likelihoods(rows.select(*keys, trigrams(text).alias("features")), keys)
 
 
+def best_place() -> Column:
+    """The place of the first of the ``scores`` that equals their ``top``."""
+    return F.expr(f"int(array_position(transform(scores, s -> s >= top - {SCORE_TOLERANCE}), true)) - 1")
+
+
 def top_language(reviews: DataFrame, text: Column, model: TrigramModel, *columns: str) -> DataFrame:
     """Each review's likeliest language, its ``score`` and its ``percentage`` of the likelihood of all languages.
 
     Of equal scores the first name wins. All three are null if the text has no trigram known to the model.
     """
     keys = ["review_id", *columns]
-    best = f"int(array_position(transform(scores, s -> s >= top - {SCORE_TOLERANCE}), true)) - 1"
     return (
         model.score(reviews, keys, text)
         .withColumns({"top": F.array_max("scores"), "languages": F.lit(model.labels).cast("array<string>")})
-        .withColumn("best", F.expr(best))
+        .withColumn("best", best_place())
         .selectExpr(
             *keys,
             "get(languages, best) AS detected_language",
@@ -124,11 +128,13 @@ class Reading(NamedTuple):
     """How a detector reads a review: how many characters of it, ``None`` for all, and whether case matters.
 
     With ``own_scripts_only`` it names no language for a text of which most letters are in no alphabet it knows.
+    With ``words_only`` it reads all that stands between two words as one blank.
     """
 
     max_chars: int | None = DEFAULT_MAX_CHARS
     ignore_case: bool = True
     own_scripts_only: bool = False
+    words_only: bool = False
 
     def excerpt(self) -> Column:
         """The part of ``review_text`` that is read."""
@@ -140,13 +146,15 @@ class Reading(NamedTuple):
 
     def text(self) -> Column:
         """What trigrams are taken from. A lower-cased text is also padded, so that a single letter has a trigram."""
-        return F.concat(F.lit(" "), F.lower(self.excerpt()), F.lit(" ")) if self.ignore_case else self.excerpt()
+        text = F.concat(F.lit(" "), F.lower(self.excerpt()), F.lit(" ")) if self.ignore_case else self.excerpt()
+        return F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ") if self.words_only else text
 
 
 OPENING = Reading()
 VERBATIM_OPENING = Reading(ignore_case=False)
 WHOLE_TEXT = Reading(max_chars=None)
 WHOLE_TEXT_IN_OWN_SCRIPTS = Reading(max_chars=None, own_scripts_only=True)
+WORDS = Reading(max_chars=None, words_only=True)
 
 
 class LanguageDetector:
@@ -161,6 +169,15 @@ class LanguageDetector:
         """A detector learned from labelled reviews. It lasts for this application; ``jobs.enrich`` saves one."""
         return cls(materialize(trigram_counts(examples, reading.text())), reading)
 
+    @property
+    def refuses(self) -> bool:
+        """Whether a text with letters that gets no language is in an unlearned one, and should stay pending."""
+        return False
+
+    def settings(self) -> dict[str, object]:
+        """All that must be saved beside the model."""
+        return self.reading._asdict()
+
     @cached_property
     def _is_readable(self) -> Column:
         text = self.reading.text()
@@ -178,8 +195,7 @@ class LanguageDetector:
         """
         readable = reviews.withColumn("readable", self._is_readable)
         scored = top_language(readable, self.reading.text(), self.model, *columns, "readable")
-        commonest = max(self.model.labels, key=self.model.totals.get, default=None)
-        return scored.withColumn("language", F.coalesce("detected_language", F.lit(commonest))).selectExpr(
+        return scored.withColumn("language", F.coalesce("detected_language", F.lit(self.model.commonest))).selectExpr(
             "review_id",
             *columns,
             "IF(readable, language, NULL) AS detected_language",

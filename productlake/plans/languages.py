@@ -35,12 +35,7 @@ def enrich_review_languages(
     """
     store = Store.working_copy(Dataset(spark, data_dir), out_dir)
     enrich.enrich(store, "enrichment", budget, allow_untrained=True)
-    return store.added_by(REVIEW_LANGUAGES, "enrichment").selectExpr(
-        "review_id",
-        "IF(detected_language IS NULL, 'no_result', 'ok') AS status",
-        "detected_language",
-        "certainty_percentage",
-    )
+    return enrich.outcomes(store, "enrichment")
 
 
 def resume_language_enrichment(
@@ -100,6 +95,15 @@ def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str
     return detections
 
 
+def calibrate_language_certainty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Detect every tagged review with a certainty that says how often such tags agree with the stored ones.
+
+    Each fifth of the reviews is judged by a detector that was learned and calibrated on the others. The accuracy per
+    band of certainty is written as a table, and a detector calibrated in the same way is saved as ``calibrated``.
+    """
+    return enrich.calibrate(Store.working_copy(Dataset(spark, data_dir), out_dir), "calibrated")
+
+
 def detect_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every untagged review, judged by its whole text and without any budget."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from productlake.jobs.enrich import add_tags
+from productlake.jobs.enrich import HELD_BACK, tag_reviews
 from productlake.jobs.load import Load
 from productlake.operators.increments import IS_FRESH, SITE_REVIEW, marks, with_advancing_mark
 from productlake.operators.keyed import lookup, union_all
@@ -12,9 +12,10 @@ from productlake.operators.languages import LanguageDetector, untagged
 from productlake.operators.records import review_rows, screen_reviews
 from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
+from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from productlake.sources.tables import QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS, Table
-from productlake.streaming.batches import keep_all, keep_latest, seed_once, start_job, written_by_job
+from productlake.streaming.batches import keep_all, keep_latest, keep_marks, seed_once, start_job, written_by_job
 
 NEW_REVIEWS = "new_reviews"
 LANGUAGE_TAGGING = "language_tagging"
@@ -65,7 +66,8 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
                 lambda: Load(store, load_id).quarantine(reviews=screened),
             )
 
-    tables = {REVIEWS: keep_all, QUARANTINED_RECORDS: keep_all, MARKS: keep_latest(["item_id"], "mark")}
+    tables = dict.fromkeys([REVIEWS, QUARANTINED_RECORDS], keep_all)
+    tables |= {MARKS: keep_latest(["item_id"], "mark"), PRODUCT_MARKS: keep_marks}
     return start_job(records, store, NEW_REVIEWS, write_batch, tables, every)
 
 
@@ -116,12 +118,13 @@ def report_unattached(store: Store, report_id: str) -> DataFrame:
 def start_language_tagging(
     reviews: DataFrame, store: Store, detector: LanguageDetector, every: str | None = None
 ) -> StreamingQuery:
-    """Append one tag for each arriving review that has none."""
+    """Append one tag for each arriving review that has none, or hold it back if the detector refuses it."""
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
         tags = store.apart_from(REVIEW_LANGUAGES, load_id, needed=batch.select("review_id"))
-        work = untagged(spread(batch, "review_id"), tags).distinct()
-        add_tags(store, detector.detect(work).dropDuplicates(["review_id"]), load_id)
+        work = untagged(spread(batch, "review_id"), tags)
+        tag_reviews(store, work.groupBy("review_id").agg(F.expr("max(review_text) AS review_text")), detector, load_id)
 
     excerpts = detector.reading.shorten(reviews.select("review_id", "review_text"))
-    return start_job(excerpts, store, LANGUAGE_TAGGING, write_batch, {REVIEW_LANGUAGES: keep_all}, every)
+    tables = dict.fromkeys([REVIEW_LANGUAGES, HELD_BACK], keep_all)
+    return start_job(excerpts, store, LANGUAGE_TAGGING, write_batch, tables, every)
