@@ -2,10 +2,12 @@
 
 The fetcher gets more pages than a run needs. These jobs retrace each run under its own options, so the
 store gains only the products within its cap and the reviews within its page limit. A limit of ``None`` is
-no limit. Home and catalog pages are parsed first, then the product pages that they list, then the review pages
-of the products taken. Pages are chosen and parsed where they are read, so no HTML is shuffled before that.
+no limit. Home and catalog pages are parsed first, then their product pages until the caps are met, then the review
+pages of the products taken. Pages are chosen and parsed where they are read, so no HTML is shuffled before that.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +103,9 @@ def load_catalog_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols
     """
     load, runs = page_load(store, load_id), crawl.with_default_options(runs)
     with Scratch(store.spark) as scratch:
-        listings, catalogs, entries = _walk(runs, fetches, scratch)
-        items = _parse(fetches, entries.select(*PAGE), scratch, "item")
+        walked, _ = in_parallel(store.spark, lambda: _walk(runs, fetches, scratch), store.marks.settle)
+        listings, catalogs, entries = walked
+        items = _parse_until_capped(fetches, scratch.hold(crawl.parsing_turns(catalogs, entries)), scratch)
         products = crawl.readable_products(items)
         listed = scratch.hold(crawl.listed_products(catalogs, entries, products))
         visits = products.join(listed.select(*PAGE).distinct(), PAGE, "left_semi")
@@ -120,7 +123,8 @@ def load_item_runs(store: Store, runs: DataFrame, fetches: DataFrame, symbols: D
     """
     load, runs = page_load(store, load_id), crawl.with_default_options(runs)
     with Scratch(store.spark) as scratch:
-        items = _parse(fetches, runs.selectExpr("run_id", "start_url AS url"), scratch, "item")
+        starts = runs.selectExpr("run_id", "start_url AS url")
+        items, _ = in_parallel(store.spark, lambda: _parse(fetches, starts, scratch, "item"), store.marks.settle)
         visits = crawl.readable_products(items)
         reviews = _load_visits(load, visits, runs, fetches, symbols, [items], scratch)
         new = reviews.where(IS_FRESH).groupBy("run_id").agg(F.expr("count(DISTINCT user_id) AS new"))
@@ -159,6 +163,17 @@ def _parse(fetches: DataFrame, wanted: DataFrame, scratch: Scratch, *kinds: str)
     return scratch.hold(lookup(attempts, wanted.distinct(), wanted.columns, "left_semi"))
 
 
+def _parse_until_capped(fetches: DataFrame, queue: DataFrame, scratch: Scratch) -> DataFrame:
+    """The item pages of each walk, parsed in widening turns until enough are readable. None is parsed twice."""
+    items = _parse(fetches, queue.where("turn = 0").select(*PAGE), scratch, "item")
+    for turn in count():
+        left = crawl.unfilled_walks(queue, crawl.readable_products(items), turn)
+        if left.isEmpty():
+            return items
+        due = left.where(f"turn = {turn + 1}").select(*PAGE).distinct().join(items, PAGE, "left_anti")
+        items = items.unionByName(_parse(fetches, scratch.hold(due), scratch, "item"))
+
+
 def _walk(runs: DataFrame, fetches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The home and catalog pages that the runs come to, the catalogs that they cover, and the entries on the way."""
     listings = _parse(fetches, runs.select("run_id"), scratch, "home", "catalog")

@@ -10,9 +10,12 @@ from productlake.operators.keyed import lookup, union_all
 from productlake.operators.ordered import OrderedGroups, running_sum
 from productlake.operators.traversal import PAGE, link_distances
 
+WALK = ["run_id", "seed"]
 DEFAULT_MAX_PRODUCTS = 50
 # In a table of runs a null limit stands for the default, so no limit at all is written as the highest number.
 NO_LIMIT = 2**31 - 1
+# A catalog's product pages are parsed in turns: first this many times its cap, then ever more by the second factor.
+FIRST_TURN_CAPS, WIDENING = 2, 4
 
 
 def with_default_options(runs: DataFrame) -> DataFrame:
@@ -78,16 +81,31 @@ def catalog_entries_walked(catalogs: DataFrame, pages: DataFrame) -> DataFrame:
     return walked.selectExpr("run_id", "seed", "hops", "page_url", "next_url", "posexplode(entries) AS (place, url)")
 
 
+def parsing_turns(catalogs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries with the ``turn``, from 0, in which their page is parsed if their walk still lacks products."""
+    placed = OrderedGroups(entries, WALK, ["hops", "place"]).running(entries, before={"earlier": running_sum()})
+    caps = catalogs.groupBy(*WALK).agg(F.expr("max(max_products) AS cap")).where("cap > 0")
+    turn = f"greatest(floor(log({WIDENING}, earlier / cap / {FIRST_TURN_CAPS})) + 1, 0) AS turn"
+    return lookup(placed, caps, WALK, "inner").selectExpr(*entries.columns, "cap", turn)
+
+
+def unfilled_walks(queue: DataFrame, products: DataFrame, turn: int) -> DataFrame:
+    """The rows of ``parsing_turns`` after a turn, for the walks that have not found enough ``products`` by its end."""
+    found = lookup(queue.where(f"turn <= {turn}"), products.select(*PAGE), PAGE, "left_semi")
+    filled = found.groupBy(*WALK, "cap").count().where("count >= cap").select(*WALK)
+    return lookup(queue.where(f"turn > {turn}"), filled, WALK, "left_anti")
+
+
 def listed_products(catalogs: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
     """(run_id, catalog_url, seq, page_url, url): the first ``max_products`` entries of each catalog's walk.
 
     An entry only counts towards the cap if it is among the run's ``products``.
     """
-    walks = OrderedGroups(entries, ["run_id", "seed"], ["hops", "place"])
+    walks = OrderedGroups(entries, WALK, ["hops", "place"])
     readable = lookup(entries, products.select(*PAGE), PAGE, "left_semi")
     counted = walks.running(readable, before={"earlier": running_sum()})
     return (
-        lookup(counted, catalogs, ["run_id", "seed"], "inner")
+        lookup(counted, catalogs, WALK, "inner")
         .where("earlier < max_products")
         .selectExpr("run_id", "catalog_url", "CAST(earlier + 1 AS int) AS seq", "page_url", "url")
     )

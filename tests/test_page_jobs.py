@@ -114,3 +114,21 @@ def test_reviews_on_product_pages_are_loaded_and_call_for_more(spark, fetches, t
         )
         assert_rows(store.read(REVIEWS).select("user_id"), [(10,), (20,)])
     assert_rows(store.read(QUARANTINED_PAGES).select("url", "reason"), [("/pp_4.html", "no_root")])
+
+
+@pytest.mark.parametrize("broken, most_parsed", [(30, 100), (120, 400)])
+def test_a_cap_is_met_without_parsing_the_whole_catalog(spark, fetches, tmp_path, monkeypatch, broken, most_parsed):
+    pages = fetches(
+        *((f"/{n}", "catalog", None, listing(range(n, n + 500), f"/{n + 500}")) for n in range(0, 5_000, 500)),
+        *((f"/pp_{n}.html", "item", None, product(n) if n >= broken else "<h1>503</h1>") for n in range(5_000)),
+    )
+    store, parsed, parse = Store(spark, tmp_path), [], scrape.parse_pages
+
+    def watched(rows, *kinds):
+        parsed.extend(rows_of(rows.where("page_kind = 'item'").select("url")) if "item" in kinds else [])
+        return parse(rows, *kinds)
+
+    monkeypatch.setattr(scrape, "parse_pages", watched)
+    taken = scrape.scrape_catalog(store, pages, default_symbols(spark), "a", "/0", 50, sort_newest=False)
+    assert_rows(taken.select("seq", "item_id"), [(n + 1, f"pp_{broken + n}") for n in range(50)])
+    assert len(parsed) == len(set(parsed)) == most_parsed
