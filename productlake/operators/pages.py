@@ -39,6 +39,7 @@ _FAULTS = {
     },
     "review": {"no_item_id": "item_id IS NULL"},
 }
+PAGE_FAULTS = ("empty", "no_root", *dict.fromkeys(fault for faults in _FAULTS.values() for fault in faults))
 
 
 def parse_pages(fetches: DataFrame, *kinds: str, review_texts: bool = True, item_reviews: bool = False) -> DataFrame:

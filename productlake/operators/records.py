@@ -35,6 +35,7 @@ REVIEW_FIELD_RULES = {
     "no_time": "post_timestamp IS NULL",
 }
 REVIEW_RULES = {**REVIEW_FIELD_RULES, **ITEM_RULES}
+REFUSAL_REASONS = tuple({**PRODUCT_RULES, **LINK_RULES, **PRICE_RULES, **REVIEW_RULES})
 
 
 class Screened(NamedTuple):
@@ -169,8 +170,12 @@ def price_rows(priced_records: DataFrame) -> DataFrame:
 
 
 def review_rows(records: DataFrame) -> DataFrame:
-    """One row of the review table per site review, from its earliest record; later edits are ignored."""
+    """One row of the review table per site review, from its earliest record; later edits are ignored.
+
+    Records of one moment go by their id or, if they were read from pages, by fetch and place on the page.
+    """
     shaped = records.select(
+        F.expr("struct(scrape_id, review_no) AS place" if "review_no" in records.columns else "record_id AS place"),
         F.expr("record_id AS source_id"),
         "scraped_at",
         "item_id",
@@ -182,7 +187,8 @@ def review_rows(records: DataFrame) -> DataFrame:
         "review_text",
         "post_timestamp",
     )
-    return first_per_key(REVIEWS.fit(shaped), ["item_id", "user_id"], ["scraped_at", "source_id"])
+    order = ["scraped_at", "place", "source_id"]
+    return first_per_key(REVIEWS.fit(shaped), ["item_id", "user_id"], order).drop("place")
 
 
 def violations(

@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from productlake.jobs import deliveries, scrape, upkeep
 from productlake.jobs import pages as page_jobs
-from productlake.jobs import scrape, upkeep
+from productlake.jobs.counts import counted, load_counts
 from productlake.jobs.load import Load, load_month_by_month, monthly_report
 from productlake.operators import records
 from productlake.operators.keyed import union_all
@@ -79,6 +80,25 @@ def load_fetched_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return page_jobs.gains_per_product(store, "pages")
 
 
+def scrape_and_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the fetched pages month by month, tagging languages after each, and list the reviews that were added.
+
+    ``mark`` is the time of the product's newest review before that month's run; only later reviews are taken.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    deliveries.run_month_by_month(store, data.shop_pages, data.currency_symbols)
+    return deliveries.monthly_reviews(store)
+
+
+def count_loaded_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load both record feeds and give the rows added per table and refused per reason, as counted while writing."""
+    data, store, load = _record_load(spark, data_dir, out_dir)
+    with counted(store, load.load_id):
+        load.run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
+    return load_counts(store, load.load_id)
+
+
 def load_scraped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load both record feeds as one batch and count, per table, the rows it had and those added."""
     data, _, load = _record_load(spark, data_dir, out_dir)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from productlake.jobs import corrections, upkeep
+from productlake.jobs.load import Load
 from productlake.operators import increments, reviews
 from productlake.operators.predictions import estimate_ratings
+from productlake.operators.records import screen_reviews
 from productlake.sources.feeds import Dataset, spread
 from productlake.sources.files import unused_path
 from productlake.sources.store import Store
@@ -53,6 +55,22 @@ def apply_review_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return corrections.edit_report(store, "edits")
 
 
+def marks_after_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a review feed's edits, then load its new reviews, and show how each product's kept mark moved.
+
+    An edit can take a mark back as well as forward. Only the first of the three is computed from all reviews.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    at_first = increments.marks(data.reviews).withColumnRenamed("mark", "at_first")
+    store.marks.settle()
+    store.once("edits", lambda: corrections.apply_edits(store, data.scraped_reviews, "edits"))
+    Load(store, "records").add_reviews(screen_reviews(data.scraped_reviews, data.products))
+    after_edits = store.marks.read(apart_from="records").withColumnRenamed("mark", "after_edits")
+    moved = store.marks.read().join(after_edits, "item_id", "left").join(at_first, "item_id", "left")
+    return moved.selectExpr("item_id", "at_first", "after_edits", "mark AS after_load")
+
+
 def stable_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 64-bit key per scraped review: its stored id, or else a hash of product and site id.
 
