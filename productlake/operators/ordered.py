@@ -184,6 +184,15 @@ def _windowed(rows: DataFrame, keys: list[str], order: list[str], before: Aggreg
     )
 
 
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys`` and the exact median of ``value`` in each group; of an even number of rows, the lower middle one."""
+    counted = rows.groupBy(*keys, value).count()
+    ranked = OrderedGroups(rows, keys, [value]).running(
+        counted, before={"lower": running_sum("count")}, after={"higher": running_sum("count")}
+    )
+    return ranked.where("(lower + count + higher - 1) DIV 2 BETWEEN lower AND lower + count - 1").select(*keys, value)
+
+
 def nth_lowest(rows: DataFrame, column: str, rank: int, low: int, high: int) -> int | None:
     """The ``rank``-th lowest value of an integer column, counting from 1; with fewer rows, the highest.
 

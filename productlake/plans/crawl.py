@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from productlake.jobs.pages import publish_work_list
+from productlake.jobs.reports import publish_revisits
 from productlake.operators import crawl, monitoring
 from productlake.operators.keyed import union_all
 from productlake.operators.pages import latest_attempts, parse_pages, run_pages
@@ -70,3 +71,12 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per crawl run: its fetches, the empty and unreadable ones, and the products and reviews found."""
     data = Dataset(spark, data_dir)
     return monitoring.run_report(data.fetches, data.crawl_runs)
+
+
+def plan_product_revisits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order all products for the next crawl by the price changes and reviews they have probably gained since the last.
+
+    The list is written for the fetcher, with each product's URL and the time of its newest stored review.
+    """
+    store = Store.working_copy(Dataset(spark, data_dir), out_dir)
+    return publish_revisits(store, "revisits").drop("item_url", "newest_review_at")

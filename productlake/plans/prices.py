@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from productlake.jobs import reports
 from productlake.operators import prices
 from productlake.operators.catalog import main_categories
 from productlake.sources.feeds import Dataset
+from productlake.sources.store import Store
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 10th, 50th and 90th percentiles of all observed prices, per main category and currency."""
     data = Dataset(spark, data_dir)
     return prices.quantiles(data.prices, main_categories(data.products, data.categories))
+
+
+def convert_prices_to_dollars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored price in dollars, at the rate that the shop's own prices imply for its month or the last before.
+
+    The rates and the restated history are written as tables. A price without a time, amount or rate has nulls.
+    """
+    store = Store.working_copy(Dataset(spark, data_dir), out_dir)
+    return reports.restate_in_dollars(store, "dollars").drop("scrape_timestamp")
