@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.jobs import corrections, enrich, pages, scrape, upkeep
+from productlake.jobs import corrections, deliveries, enrich, pages, reports, scrape, upkeep
+from productlake.jobs.counts import counted, load_counts
 from productlake.jobs.load import Load
+from productlake.jobs.merge import Merge
+from productlake.operators.calibration import DEFAULT_REFUSAL_RATE
 from productlake.operators.crawl import DEFAULT_MAX_PRODUCTS
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT
-from productlake.operators.languages import DEFAULT_BUDGET, OPENING, WHOLE_TEXT
+from productlake.operators.languages import DEFAULT_BUDGET, OPENING, WHOLE_TEXT, LanguageDetector, Reading
 from productlake.plans import all_queries
 from productlake.session import build_session
 from productlake.sources import feeds
@@ -63,6 +66,13 @@ ARGUMENTS = {
     ),
     "--every": dict(help="keep running and look for new files this often, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most files to take in one batch"),
+    "--bytes-per-batch": dict(type=int, help="the most bytes to take in one batch, unless one file is larger"),
+    "--archive": dict(help="have Spark move the files that it has loaded to this folder"),
+    "--source": dict(required=True, help="the folder of the store to merge in, which is only read"),
+    "--refusal-rate": dict(
+        type=float, default=DEFAULT_REFUSAL_RATE, help="the share of texts in learned languages to risk (%(default)s)"
+    ),
+    "--retry-held-back": dict(action="store_true", help="also judge the reviews that earlier runs held back"),
     "--conf": dict(type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
 }
 
@@ -81,6 +91,16 @@ def _page_inputs(spark: SparkSession, options: Options) -> tuple[Store, DataFram
     return _store(spark, options), feeds.read_pages(spark, options.pages), _symbols(spark, options), options.load_id
 
 
+def _detector(store: Store, options: Options, reading: Reading) -> LanguageDetector:
+    if options.detector_store:
+        detector = enrich.load_detector(Store(store.spark, options.detector_store), options.detector)
+    else:
+        detector = enrich.saved_detector(store, options.detector, reading)
+    if not (detector and detector.model.labels):
+        raise SystemExit("There is no such detector and no tagged reviews to learn from. Run train-detector first.")
+    return detector
+
+
 def create_store(spark: SparkSession, options: Options) -> None:
     """Create the store's eight tables if they are missing."""
     _store(spark, options).create(*STORE_TABLES)
@@ -117,28 +137,39 @@ def load_pages(spark: SparkSession, options: Options) -> DataFrame:
     store, *inputs = _page_inputs(spark, options)
     if options.item_reviews:
         return pages.load_pages_with_reviews(store, *inputs)
-    pages.load_pages(store, *inputs)
-    return Load(store, options.load_id).report()
+    with counted(store, options.load_id):
+        pages.load_pages(store, *inputs)
+    return load_counts(store, options.load_id)
+
+
+def run_delivery(spark: SparkSession, options: Options) -> DataFrame:
+    """Load a delivery of fetched pages, then tag all untagged reviews by their whole text."""
+    store, *inputs = _page_inputs(spark, options)
+    deliveries.run_delivery(store, *inputs, _detector(store, options, WHOLE_TEXT))
+    return load_counts(store, options.load_id)
 
 
 def load_html(spark: SparkSession, options: Options) -> DataFrame:
     """Load the products and reviews on saved HTML files."""
     store = _store(spark, options)
-    pages.load_pages(store, read_saved_pages(spark, options.html), _symbols(spark, options), options.load_id)
-    return Load(store, options.load_id).report()
+    with counted(store, options.load_id):
+        pages.load_pages(store, read_saved_pages(spark, options.html), _symbols(spark, options), options.load_id)
+    return load_counts(store, options.load_id)
 
 
 def load_records(spark: SparkSession, options: Options) -> DataFrame:
     """Load a batch of product and review records that are parsed already."""
     load = Load(_store(spark, options), options.load_id)
     reviews = feeds.read_checked(spark, options.reviews, feeds.SCRAPED_REVIEWS) if options.reviews else None
-    load.run(feeds.read_checked(spark, options.products, feeds.SCRAPED_PRODUCTS), reviews, _symbols(spark, options))
-    return load.report()
+    with counted(load.store, load.load_id):
+        load.run(feeds.read_checked(spark, options.products, feeds.SCRAPED_PRODUCTS), reviews, _symbols(spark, options))
+    return load_counts(load.store, load.load_id)
 
 
 def stream_pages(spark: SparkSession, options: Options) -> None:
     """Load the page files that have arrived since the last time, or keep loading them as they come."""
-    fetches = feeds.read_stream(spark, options.pages, feeds.SHOP_PAGES, options.files_per_batch)
+    bounds = options.files_per_batch, options.bytes_per_batch
+    fetches = feeds.read_stream(spark, options.pages, feeds.SHOP_PAGES, *bounds, archive=options.archive)
     start_page_load(fetches, _store(spark, options), _symbols(spark, options), options.every).awaitTermination()
 
 
@@ -152,16 +183,27 @@ def train_detector(spark: SparkSession, options: Options) -> None:
 def tag_languages(spark: SparkSession, options: Options) -> DataFrame:
     """Tag untagged reviews with their language, by a saved detector or one learned from the tagged reviews."""
     store = _store(spark, options)
-    if options.detector_store:
-        detector = enrich.load_detector(Store(spark, options.detector_store), options.detector)
-    else:
-        detector = enrich.saved_detector(store, options.detector, WHOLE_TEXT if options.whole_texts else OPENING)
-    if not (detector and detector.model.labels):
-        raise SystemExit("There is no such detector and no tagged reviews to learn from. Run train-detector first.")
+    detector = _detector(store, options, WHOLE_TEXT if options.whole_texts else OPENING)
     enrich.enrich(store, options.load_id, options.max_reviews, detector)
     return store.added_by(REVIEW_LANGUAGES, options.load_id).groupBy("detected_language").count()
 
 
+def tag_known_languages(spark: SparkSession, options: Options) -> DataFrame:
+    """Tag the reviews in languages that the store's tags teach, and list the others for a language service."""
+    store = _store(spark, options)
+    enrich.tag_known_languages(
+        store, options.load_id, options.max_reviews, options.detector, options.refusal_rate, options.retry_held_back
+    )
+    return enrich.language_work_list(store)
+
+
+def calibrate_detector(spark: SparkSession, options: Options) -> DataFrame:
+    """Save a detector whose certainty is the share of its tags that are right, and report that share per band."""
+    store = _store(spark, options)
+    enrich.calibrate(store, options.detector)
+    return store.added_by(enrich.CERTAINTY_BANDS, options.detector).drop("load_id").orderBy("band_from")
+
+
 def load_replies(spark: SparkSession, options: Options) -> DataFrame:
     """Tag reviews from the recorded replies of a language service."""
     store = _store(spark, options)
@@ -188,6 +230,23 @@ def redetect_tags(spark: SparkSession, options: Options) -> DataFrame:
     return store.added_by(corrections.TAG_REPLACEMENTS, options.load_id)
 
 
+def merge_store(spark: SparkSession, options: Options) -> DataFrame:
+    """Add what another crawler's store has and this one lacks, and list the ids that its rows got."""
+    merge = Merge(Store(spark, options.source), _store(spark, options), options.load_id)
+    merge.run()
+    return merge.report()
+
+
+def convert_prices(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the shop's monthly exchange rates and the price history in dollars."""
+    return reports.restate_in_dollars(_store(spark, options), options.load_id)
+
+
+def plan_revisits(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the list of all products in the order in which the next crawl should visit them."""
+    return reports.publish_revisits(_store(spark, options), options.load_id)
+
+
 def compact_store(spark: SparkSession, options: Options) -> None:
     """Rewrite the store's tables into few files, and print the folders that are no longer in use."""
     store = _store(spark, options)
@@ -211,15 +270,21 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     scrape_catalog: f"url {_PAGES} --max-products --review-limit --sort",
     scrape_item: f"url {_PAGES} --no-reviews --review-limit",
     load_pages: f"{_PAGES} --item-reviews",
+    run_delivery: f"{_PAGES} --detector --detector-store",
     load_html: f"{_STORE} --load-id --html --symbols --output",
     load_records: f"{_STORE} --load-id --products --reviews --symbols --output",
-    stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch",
+    stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch --bytes-per-batch --archive",
     train_detector: f"{_STORE} --corpus --detector",
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --detector-store --whole-texts --output",
+    tag_known_languages: f"{_STORE} --load-id --max-reviews --detector --refusal-rate --retry-held-back --output",
+    calibrate_detector: f"{_STORE} --detector --output",
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",
     apply_edits: f"{_STORE} --load-id --edits --output",
     redetect_tags: f"{_STORE} --load-id --output",
+    merge_store: f"{_STORE} --load-id --source --output",
+    convert_prices: f"{_STORE} --load-id --output",
+    plan_revisits: f"{_STORE} --load-id --output",
     compact_store: f"{_STORE} --target",
     query: "name --data --output",
 }

@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 
 from productlake.cli import main
+from productlake.jobs.enrich import language_work_list
+from productlake.operators.languages import untagged
 from productlake.plans import all_queries, duckdb_sql
 from productlake.sources.store import Store
 from productlake.sources.tables import PRICES, PRODUCTS, QUARANTINED_PAGES, REVIEW_LANGUAGES, REVIEWS
-from tests.support.compare import assert_rows, run_duckdb
+from tests.support.compare import assert_rows, rows_of, run_duckdb
 from tests.support.lamp_shop import listing, product, review
 
 
@@ -105,3 +107,18 @@ def test_listing_and_running_queries(spark, sample_shop, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "brand_scorecard", "--data", sample_shop])
     assert "mean_price" in capsys.readouterr().out
+
+
+def test_a_delivery_and_the_jobs_that_follow_it(spark, data_root, tmp_path, capsys):
+    data, into_store = data_root / "sf0.001", ["--store", str(tmp_path)]
+    main(["import-store", *into_store, "--data", str(data)])
+    main(["calibrate-detector", *into_store, "--detector", "calibrated"])
+    main(["tag-known-languages", *into_store, "--load-id", "known", "--detector", "careful", "--max-reviews", "60"])
+    delivery = ["--pages", f"{data}/shop_pages.parquet"]
+    main(["run-delivery", *into_store, *delivery, "--load-id", "a", "--detector", "careful"])
+    main(["convert-prices", *into_store, "--load-id", "a"])
+    main(["plan-revisits", *into_store, "--load-id", "a"])
+    shown, store = capsys.readouterr().out, Store(spark, tmp_path)
+    assert all(column in shown for column in ("percentage_right", "rows_added", "usd_price", "visit_order"))
+    pending = untagged(store.read(REVIEWS), store.read(REVIEW_LANGUAGES)).select("review_id", "review_text")
+    assert_rows(language_work_list(store), rows_of(pending))
