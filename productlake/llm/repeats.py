@@ -206,31 +206,42 @@ def _sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
 
 def _search_shard(fragments: pa.Table, length: int) -> pa.Table:
     """The stretches that repeat earlier ones, and, with their content, those that other shards may hold earlier."""
-    fragments = fragments.sort_by([(name, "ascending") for name in (*_DOCUMENT, "offset")])
-    content, bounds = raw_bytes(fragments["content"])
+    fragments = fragments.sort_by([(name, "ascending") for name in _DOCUMENT])
+    # Equal fragments share their bytes in the text that is sorted.
+    stored = fragments["content"].combine_chunks().dictionary_encode()
+    (text, bounds), numbers = raw_bytes(stored.dictionary), stored.indices.to_numpy()
     suffix_counts = np.diff(bounds) - length + 1
-    corpus_order = _corpus_order(fragments, bounds)
-    is_repeat, is_open = np.zeros((2, len(content)), bool)
-    for suffixes, begins in SuffixSorter(content, length).buckets(ranges(bounds[:-1], suffix_counts)):
-        order = corpus_order[suffixes]
-        is_repeat[suffixes] = order > np.minimum.reduceat(order, np.flatnonzero(begins))[np.cumsum(begins) - 1]
-    spread = fragments["is_spread"].to_numpy()
-    is_open[ranges(bounds[:-1][spread], suffix_counts[spread])] = True
+    leaders = _leaders(text, ranges(bounds[:-1], suffix_counts), length)
+
+    counts = suffix_counts[numbers]
+    places, order = ranges(bounds[numbers], counts), ranges(_corpus_order(fragments), counts)
+    earliest = np.full(len(text), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, leaders[places], order)
+    is_repeat, firsts = order > earliest[leaders[places]], np.append(0, np.cumsum(counts))
 
     def stretches(chosen: np.ndarray, with_content: bool) -> pa.Table:
-        edges = np.union1d(run_starts(chosen), bounds)
+        edges = np.union1d(run_starts(chosen), firsts)
         starts, sizes = edges[:-1][chosen[edges[:-1]]], np.diff(edges)[chosen[edges[:-1]]] + length - 1
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        texts = [content[at : at + size].tobytes() for at, size in zip(starts, sizes)] if with_content else None
+        owners = np.searchsorted(firsts, starts, "right") - 1
+        cut = [text[at : at + size].tobytes() for at, size in zip(places[starts], sizes)] if with_content else None
         columns = {name: fragments[name].take(owners) for name in _DOCUMENT}
-        columns |= dict(offset=fragments["offset"].to_numpy()[owners] + starts - bounds[owners], size=sizes)
-        return pa.table(columns | dict(content=pa.array(texts or [None] * len(starts), pa.binary())))
+        columns |= dict(offset=fragments["offset"].to_numpy()[owners] + starts - firsts[owners], size=sizes)
+        return pa.table(columns | dict(content=pa.array(cut or [None] * len(starts), pa.binary())))
+
+    is_open = np.repeat(fragments["is_spread"].to_numpy(), counts) & ~is_repeat
+    return pa.concat_tables([stretches(is_repeat, False), stretches(is_open, True)])
+
 
-    return pa.concat_tables([stretches(is_repeat, False), stretches(is_open & ~is_repeat, True)])
+def _leaders(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each of the suffixes, the first in the suffix array that begins with the same ``length`` bytes."""
+    leaders = np.zeros(len(text), np.int64)
+    for suffixes, begins in SuffixSorter(text, length).buckets(starts):
+        leaders[suffixes] = suffixes[begins][np.cumsum(begins) - 1]
+    return leaders
 
 
-def _corpus_order(fragments: pa.Table, bounds: np.ndarray) -> np.ndarray:
-    """For each byte of sorted fragments, a number that grows with its place in the corpus."""
+def _corpus_order(fragments: pa.Table) -> np.ndarray:
+    """For fragments that are sorted by document, a number that grows with their place in the corpus, by the byte."""
     documents = np.zeros(len(fragments), np.int64)
     documents[run_starts(*(fragments[name].to_numpy() for name in _DOCUMENT))] = 1
-    return ranges((np.cumsum(documents) << 32) + fragments["offset"].to_numpy(), np.diff(bounds))
+    return (np.cumsum(documents) << 32) + fragments["offset"].to_numpy()
