@@ -46,7 +46,7 @@ def lower_bound(counts: list[int]) -> int:
     return -(-(_volume(counts) + waste) // capacity)
 
 
-def pack_counts(counts: list[int], steps: int) -> list[Bin]:
+def pack_counts(counts: list[int], steps: float) -> list[Bin]:
     """The best packing found in about ``steps`` steps: never worse than best fit, and optimal if steps are left.
 
     Each level of the search fills the bin of the largest remaining item, least waste first. A branch ends when
@@ -85,7 +85,7 @@ def _volume(counts: list[int]) -> int:
 class _Search:
     """The items that are not packed yet, and the steps that are left."""
 
-    def __init__(self, counts: list[int], steps: int):
+    def __init__(self, counts: list[int], steps: float):
         self.counts, self.steps = counts, steps
         self._present = sum(1 << size for size, count in enumerate(counts) if count)
 

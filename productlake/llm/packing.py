@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from math import ceil
+from math import ceil, inf
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     A document's ids end with ``end_id``. One of more than ``capacity`` ids is cut into pieces of that length, of
     which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. The tokenizer file is read
     where this is called. A null text is empty, and every row gets its own pieces, also with a null or repeated id.
-    Other columns are ignored, and an empty table gives no rows.
+    A text of any length is encoded whole, so a task must have room for all ids of its longest one. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")
@@ -52,12 +53,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 16_384, steps_per_piece: int = 4) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, shard_rows: int | None = 16_384, steps_per_piece: int | None = 4
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, using as few sequences as the search can find.
 
     Pieces are dealt by a hash into shards of about ``shard_rows``, each a fair sample of all lengths. A shard is
     packed by best fit and improved by bin completion for up to ``steps_per_piece`` steps a piece. The step limit
-    bounds the search only; every piece is always placed.
+    bounds the search only; every piece is always placed. ``None`` lifts either limit. Without both, one task searches
+    until it has proved the fewest sequences, which suits only small tables.
 
     All columns are kept, but earlier ones named like the two new ones are replaced. Pieces of equal length are
     placed in the order of their hash, so reruns agree. Only where more than ``DEALT_TOGETHER`` share id, number and
@@ -66,14 +70,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 16_384, step
     """
     work = Workspace(pieces.sparkSession)
     pieces = work.hold(pieces.drop(*PLACE_COLUMNS))
-    shard = F.pmod("ticket", F.lit(max(1, ceil(pieces.count() / shard_rows))))
+    count = max(pieces.count(), 1)
+    shard_rows = shard_rows or count
+    steps = inf if steps_per_piece is None else steps_per_piece * shard_rows
+    shard = F.pmod("ticket", F.lit(ceil(count / shard_rows)))
     length = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(0).cast("long")
     dealt = _with_tickets(pieces, work).withColumns({"shard": shard, "size": length})
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "ascending"), ("ticket", "ascending")])
         unfit, *counts = np.bincount(rows["size"].to_numpy(), minlength=capacity + 1).tolist()
-        bins = pack_counts([0, *counts], steps_per_piece * shard_rows)
+        bins = pack_counts([0, *counts], steps)
         sizes = np.fromiter(chain.from_iterable(bins), np.int64)
         numbers = np.repeat(np.arange(len(bins)), np.array([len(filled) for filled in bins], np.int64))
         starts = np.cumsum(sizes) - sizes

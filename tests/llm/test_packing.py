@@ -102,6 +102,14 @@ def test_the_pieces_of_a_hot_id_are_spread_over_all_shards(spark):
     assert max(Counter(sequence_id >> 32 for *_, sequence_id, _ in placed).values()) < 400
 
 
+def test_without_limits_the_fewest_sequences_are_found(spark):
+    lengths = [5, 4, 4, 3, 2, 2]
+    pieces = spark.createDataFrame(enumerate(lengths), "doc_id long, length long").selectExpr("*", "0 AS piece")
+    placed = pack_pieces(pieces, capacity=10, shard_rows=None, steps_per_piece=None)
+    by_best_fit = best_fit([lengths.count(size) for size in range(11)])
+    assert placed.select("sequence_id").distinct().count() == fewest_bins(lengths, 10) < len(by_best_fit)
+
+
 def test_unfit_lengths_get_no_place_and_no_documents_give_no_rows(spark):
     pieces = spark.createDataFrame([(1, 0, None), (2, 0, 9), (3, 0, 8)], "doc_id long, piece int, length long")
     placed = pack_pieces(with_clashing_columns(pieces), capacity=8)
