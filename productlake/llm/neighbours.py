@@ -1,11 +1,10 @@
 """Approximate nearest neighbours by Euclidean distance, through a k-means tree with calibrated recall.
 
-The tree is small and is sent to every task. The vectors stay in a table, in cells of bounded size: small
-neighbouring leaves share a cell, and a large leaf, such as that of a much repeated vector, spans several.
+The tree tells each query which leaves to visit (``grown_tree``). The vectors stay in a table and meet the queries in
+cells of a few neighbouring leaves.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import islice
 from math import ceil
 from typing import NamedTuple
@@ -15,31 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from productlake.llm.arrays import from_lists, run_starts, to_lists
-from productlake.llm.kmeans_tree import KMeansTree
+from productlake.llm.grown_tree import GrownTree, IndexShape, hashed_sample, in_lanes, matrix
 from productlake.llm.workspace import Workspace
-from productlake.operators.keyed import lookup, union_all
+from productlake.operators.keyed import union_all
 
-MIN_SAMPLES_PER_LEAF = 8
 WIDENING = 1.15
+# A trial through subtrees is a Spark job, so fewer are made.
+DEEP_WIDENING = 1.5
 QUERIES_AT_ONCE = 256
 ROUNDING = 1e-12
-FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()})
-FOUND_COLUMNS = "query_id long, vec_id long, leaf long, score double"
-PROBE_COLUMNS = "vec_id long, vector array<double>, cell long, leaves array<long>"
-
-
-@dataclass(frozen=True)
-class IndexShape:
-    """The tree is fitted on a hashed sample of at most ``sample_values`` numbers; every row is indexed.
-
-    A task compares about ``cell_rows`` vectors with at most about as many queries at a time.
-    """
-
-    branching: int = 32
-    leaf_rows: int = 64
-    sample_values: int = 2**22
-    cell_rows: int = 2_048
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 class Calibration(NamedTuple):
@@ -60,87 +45,73 @@ class TreeIndex:
     """
 
     def __init__(self, vectors: DataFrame, shape: IndexShape = IndexShape(), width: int | None = None):
-        self._shape, self._work = shape, Workspace(vectors.sparkSession)
         counts = _rows_per_width(vectors)
         if width is None and len(counts) > 1:
             raise ValueError(f"The vectors have the lengths {sorted(counts)}; choose one as the width.")
-        self.width = width or next(iter(counts), 1)
-        count = counts.get(self.width, 0)
-        vectors = _one_per_id(vectors, self.width)
-        sample = _matrix(_hashed_sample(vectors, count, max(1, shape.sample_values // self.width)), self.width)
-        leaf_size = max(MIN_SAMPLES_PER_LEAF, shape.leaf_rows * len(sample) / max(count, 1))
-        self.tree = tree = KMeansTree.fit(sample, leaf_size, shape.branching)
-
-        def leaf_of(vector: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(from_lists(vector)[0].reshape(-1, tree.centers.shape[1])))
-
-        self.rows = self._work.hold(vectors.withColumn("leaf", F.arrow_udf(leaf_of, "long")("vector")))
-        sizes = self.rows.groupBy("leaf").count().toArrow()
-        self._sizes = np.zeros(len(tree.centers), np.int64)
-        self._sizes[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
+        self._shape, self.width = shape, width or next(iter(counts), 1)
+        self.tree = GrownTree(_one_per_id(vectors, self.width), counts.get(self.width, 0), self.width, shape)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 256) -> Calibration:
         """Widen the search until it finds ``recall`` of the true neighbours of a hashed sample of the queries.
 
-        Those are found by comparing the sample with every row.
+        Those are found by comparing the sample with every row. The search is first widened in the top of the tree
+        alone, since no deeper level finds what the top has missed.
         """
         queries = _one_per_id(queries, self.width)
-        sample = _hashed_sample(queries, queries.count(), sample_queries)
+        sample, recall = hashed_sample(queries, queries.count(), sample_queries), min(recall, 1)
+        truth = self._true_neighbours(sample, k)
+        in_top = self._widen_in_top(sample, truth, recall)
+        if not (self.tree.levels and len(truth)):
+            return in_top
+        with Workspace(spark := queries.sparkSession) as work:
+            asked, visits = work.hold(spark.createDataFrame(sample)), max(in_top.visits, k + 1)
+            while True:
+                visited = self.tree.best_leaves(asked, visits, work).toDF("query_id", "leaf")
+                reached = visited.join(spark.createDataFrame(truth), visited.columns).count() / len(truth)
+                if reached >= recall:
+                    return Calibration(visits, reached)
+                visits = ceil(visits * DEEP_WIDENING)
+
+    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """``query_id, rank, vec_id, score``: the ``k`` nearest rows in each query's ``visits`` most promising leaves.
+
+        At least ``k + 1`` leaves are visited, so that they hold enough rows. A query never finds its own id. Scores
+        are exact distances in double precision, and ties go to the smaller id.
+        """
+        shape, work = self._shape, Workspace(queries.sparkSession)
+        queries = work.hold(_one_per_id(queries, self.width))
+        cell = F.expr(f"leaf DIV {ceil(shape.cell_rows / shape.leaf_rows)} AS cell")
+        visited = self.tree.best_leaves(queries, max(visits, k + 1), work).groupBy("vec_id", cell)
+        probes = work.hold(visited.agg(F.collect_list("leaf").alias("leaves")).join(queries, "vec_id"))
+        # Later copies of a vector lose every tie, so however often one is repeated, its cell stays small.
+        copy = F.expr("row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id) AS copy")
+        offered = self.tree.rows.select("vec_id", "vector", "leaf", cell, copy).where(F.col("copy") <= k + 1)
+        tiles = in_lanes(probes, offered, "cell", shape.cell_rows, work)
+        found = tiles.applyInArrow(lambda some, rows: _nearest(some, rows, k), FOUND_COLUMNS)
+        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+
+    def _true_neighbours(self, sample: pa.Table, k: int) -> pa.Table:
+        """``query_id`` and the ``branch`` and ``leaf`` of each of its neighbours."""
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from _nearest(sample, batch, k).to_batches()
 
-        truth = _best(self.rows.mapInArrow(scan, FOUND_COLUMNS), k).toArrow()
-        asked, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-        missing = [leaves[asked == query_id] for query_id in sample["vec_id"].to_numpy()]
-        walks = [self.tree.best_bins(vector) for vector in _matrix(sample, self.width)]
-        visits, wanted = 0, max(1, sum(map(len, missing)))
+        truth = _best(self.tree.rows.select("vec_id", "vector").mapInArrow(scan, FOUND_COLUMNS), k)
+        return self.tree.rows.join(F.broadcast(truth), "vec_id").select("query_id", "branch", "leaf").toArrow()
+
+    def _widen_in_top(self, sample: pa.Table, truth: pa.Table, recall: float) -> Calibration:
+        asked, branches = truth["query_id"].to_numpy(), truth["branch"].to_numpy()
+        missing = [branches[asked == query_id] for query_id in sample["vec_id"].to_numpy()]
+        walks = [self.tree.top.best_bins(vector) for vector in matrix(sample, self.width)]
+        visits = 0
         while True:
             more = max(1, ceil(visits * (WIDENING - 1)))
             missing = [own[~np.isin(own, list(islice(walk, more)))] for own, walk in zip(missing, walks)]
-            visits, reached = visits + more, 1 - sum(map(len, missing)) / wanted
-            if reached >= min(recall, 1):
+            visits, reached = visits + more, 1 - sum(map(len, missing)) / max(len(truth), 1)
+            if reached >= recall:
                 return Calibration(visits, reached)
 
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """``query_id, rank, vec_id, score``: the ``k`` nearest rows in each query's ``visits`` most promising leaves.
-
-        More leaves are visited if these hold too few rows. A query never finds its own id. Scores are exact
-        distances in double precision, and ties go to the smaller id.
-        """
-        tree, sizes, cell_rows, width = self.tree, self._sizes, self._shape.cell_rows, self.width
-        starts = np.cumsum(sizes) - sizes
-
-        def plan_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, vector in enumerate(_matrix(batch, width)):
-                    walk = tree.best_bins(vector)
-                    leaves = list(islice(walk, visits))
-                    while sizes[leaves].sum() <= k and (more := list(islice(walk, 1))):
-                        leaves += more
-                    cells, in_cells = _cells_of(np.sort(leaves), starts, sizes, cell_rows)
-                    repeated = batch.take(np.full(len(cells), row))
-                    yield repeated.append_column("cell", cells).append_column("leaves", in_cells)
-
-        # Queries are small but each costs a walk, so they must not be merged into tasks by their size.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        queries = _one_per_id(queries, width).repartition(tasks)
-        probes = self._work.hold(queries.mapInArrow(plan_visits, PROBE_COLUMNS))
-        lanes = self._work.hold(probes.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("lanes")))
-        asking = lookup(probes, lanes, ["cell"], "inner").withColumn("lane", F.expr("pmod(xxhash64(vec_id), lanes)"))
-        # One row per node of the tree, which the sample bounds.
-        layout = queries.sparkSession.createDataFrame(
-            pa.table({"leaf": np.arange(len(sizes)), "start": starts, "size": sizes})
-        )
-        placed = self.rows.join(F.broadcast(layout), "leaf").selectExpr(
-            "vec_id", "vector", "leaf", f"(start + pmod(xxhash64(vec_id), size)) DIV {cell_rows} AS cell"
-        )
-        offered = lookup(placed, lanes, ["cell"], "inner").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-        tiles = asking.drop("lanes").groupBy("cell", "lane").cogroup(offered.drop("lanes").groupBy("cell", "lane"))
-        found = tiles.applyInArrow(lambda some, rows: _nearest(some, rows, k), FOUND_COLUMNS)
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
-
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95, shape: IndexShape = IndexShape()
@@ -167,26 +138,6 @@ def _one_per_id(rows: DataFrame, width: int) -> DataFrame:
     return _usable(rows).where(F.size("vector") == width).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _hashed_sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    """At most ``limit`` of the ``count`` rows. Thinning them first keeps each task from sending ``limit`` rows."""
-    ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1)))
-    return rows.where(ticket < 2 * limit + 64).orderBy(ticket, "vec_id").limit(limit).toArrow()
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    return from_lists(rows["vector"])[0].reshape(len(rows), width)
-
-
-def _cells_of(leaves: np.ndarray, starts: np.ndarray, sizes: np.ndarray, cell_rows: int) -> tuple[pa.Array, pa.Array]:
-    """The cells that hold rows of the sorted leaves, and which of the leaves each of them holds."""
-    leaves = leaves[sizes[leaves] > 0]
-    first, last = starts[leaves] // cell_rows, (starts[leaves] + sizes[leaves] - 1) // cell_rows
-    spans = last - first + 1
-    cells = np.repeat(last + 1 - np.cumsum(spans), spans) + np.arange(spans.sum())
-    begins = run_starts(cells)
-    return pa.array(cells[begins]), to_lists(np.repeat(leaves, spans), np.diff(begins, append=len(cells)))
-
-
 def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
     """Each query's ``k`` nearest rows, within its ``leaves`` if it has that column.
 
@@ -194,13 +145,14 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.T
     """
     if not len(rows) or not len(queries):
         return FOUND.empty_table()
-    vectors, ids, leaves = _matrix(rows, -1), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors, ids = matrix(rows, -1), rows["vec_id"].to_numpy()
+    leaves = rows["leaf"].to_numpy() if "leaves" in queries.column_names else None
     norms, found = np.square(vectors).sum(axis=1), []
     for some in queries.to_batches(QUERIES_AT_ONCE):
-        points = _matrix(some, vectors.shape[1])
+        points = matrix(some, vectors.shape[1])
         for row, (query_id, point, products) in enumerate(zip(some["vec_id"].to_numpy(), points, points @ vectors.T)):
             allowed = ids != query_id
-            if "leaves" in some.column_names:
+            if leaves is not None:
                 allowed &= np.isin(leaves, some["leaves"][row].values.to_numpy())
             (close,) = allowed.nonzero()
             if len(close) > k:
@@ -208,7 +160,7 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.T
                 close = close[~(rough - error > np.partition(rough + error, k - 1)[k - 1])]
             scores = np.sqrt(np.square(vectors[close] - point).sum(axis=1))
             best = np.lexsort((ids[close], scores))[:k]
-            found.append((np.full(len(best), query_id), ids[close[best]], leaves[close[best]], scores[best]))
+            found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=FOUND)
 
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from productlake.llm import neighbours
 from productlake.llm.kmeans_tree import KMeansTree
 from productlake.llm.neighbours import IndexShape, TreeIndex, nearest_neighbours
 from productlake.llm.queries import search_embeddings
@@ -50,6 +51,32 @@ def test_few_leaves_reach_the_calibrated_recall_and_all_leaves_are_exact(spark,
     assert_rows(index.search(queries, 10, visits=10_000), expected)
 
 
+@pytest.mark.parametrize("size", [400, 4_000])
+def test_leaves_stay_small_as_the_table_outgrows_the_sample(spark, size):
+    generator = np.random.default_rng(1)
+    vectors = 10 * generator.normal(size=(40, 8))[generator.integers(40, size=size)] + generator.normal(size=(size, 8))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    index = TreeIndex(rows, IndexShape(branching=4, leaf_rows=8, sample_values=8 * 100, cell_rows=128))
+    sizes = [count for _, count in rows_of(index.tree.rows.groupBy("leaf").count())]
+    assert sum(sizes) == size and max(sizes) <= 16 and len(index.tree.top.centers) < 40
+
+    visits, _ = index.calibrate(rows.where("vec_id % 4 = 0"), 5, recall=0.95, sample_queries=100)
+    found = {(row[0], row[2]) for row in rows_of(index.search(rows.where("vec_id % 4 = 1"), 5, visits))}
+    nearest = {n: np.argsort(np.square(vectors - vectors[n]).sum(axis=1))[1:6] for n in range(1, size, 4)}
+    assert visits <= 30
+    assert np.mean([(n, other) in found for n, others in nearest.items() for other in others]) >= 0.9
+
+
+def test_a_much_repeated_vector_sends_only_its_first_copies_to_the_queries(spark, monkeypatch):
+    in_lanes, offered = neighbours.in_lanes, []
+    monkeypatch.setattr(neighbours, "in_lanes", lambda *sides: offered.append(sides[1].count()) or in_lanes(*sides))
+    vectors = {n: [1.0, float(n % 100 == 99)] for n in range(1_000)}
+    rows = table(spark, list(vectors.items()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 9 = 0"), k=3)
+    assert_rows(found, brute_force(vectors, range(0, 1_000, 9), 3))
+    assert offered == [8]
+
+
 def test_recall_on_the_sample_embeddings(spark, data_root):
     vectors = dict(rows_of(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")))
     expected = {(row[0], row[2]) for row in brute_force(vectors, [n for n in vectors if n % 100 == 0], 10)}
