@@ -4,24 +4,23 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.llm import buckets
 from productlake.llm.components import connected_components
 from productlake.llm.expressions import text_or_empty
-from productlake.llm.weighted_sketches import PARITY_WORDS, TICKET, Likeness, sketch_texts
+from productlake.llm.weighted_sketches import TICKET, Likeness, sketch_texts
 from productlake.llm.workspace import Workspace
 from productlake.operators.keyed import lookup, sift, union_all, with_serial
 
-SMALL_GROUP = 16
-TILE_SIDE = 256
 
+def duplicate_links(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``doc_id, partner_id, similarity``: verified links that connect all copies among the ``(doc_id, text)`` rows.
 
-def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``doc_id`` and ``class_id`` for the ``(doc_id, text)`` rows: the lowest id that a chain of links leads to.
-
-    Equal texts are linked, and so are texts whose TF-IDF weighted shingles reach the threshold. Case and
-    punctuation make no difference to a shingle. Frequencies cover all documents, counting equal texts once.
+    A document is linked to the first with an equal text. Different texts are linked if their TF-IDF weighted shingles
+    reach the threshold, unless other links connect them already, so a group has about as many links as members. Case
+    and punctuation make no difference to a shingle. Frequencies cover all documents, counting equal texts once.
 
     A null text is empty. A text without words is linked only to equal texts, and one shorter than a shingle is a
     single shingle. Repeated rows count once, and an id with several texts has the links of all of them. Rows
@@ -35,15 +34,34 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         rows = work.hold(digests)
         firsts = rows.groupBy("digest").agg(F.expr("min(struct(doc_id, ticket, bytes)) AS first"))
         firsts = work.hold(with_serial(firsts.select("digest", "first.*"), "text_id", ["digest"], F.lit(0)))
-        copies = work.hold(lookup(rows, firsts.selectExpr("digest", "text_id AS node"), ["digest"])["doc_id", "node"])
-        ids = work.hold(copies.groupBy("doc_id").agg(F.min("node").alias("node"), F.count("*").alias("rows")))
-        repeated = ids.where("rows > 1").selectExpr("doc_id", "node AS root")
-        sketches = sketch_texts(_once_each(texts, repeated.select("doc_id"), work), firsts, likeness, work)
-        same_id = lookup(copies, repeated, ["doc_id"], "inner").select("node", "root").distinct()
-        components = connected_components(union_all([same_id, *_links(sketches, likeness, work)]), work)
-        rooted = work.hold(lookup(ids, components, ["node"]).selectExpr("doc_id", "coalesce(root, node) AS root"))
-        lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-        return Workspace(spark).hold(lookup(rooted, lowest, ["root"]).drop("root"))
+        sketches = sketch_texts(_once_each(texts, _repeated_ids(rows), work), firsts, likeness, work)
+        similar = _similar_texts(sketches, likeness, work)
+        for end, document in (("one", "doc_id"), ("other", "partner_id")):
+            similar = lookup(similar, firsts.selectExpr(f"text_id AS {end}", f"doc_id AS {document}"), [end], "inner")
+        equal = lookup(rows, firsts.selectExpr("digest", "doc_id AS partner_id", "1D AS similarity"), ["digest"])
+        links = union_all([equal, similar]).where("doc_id <> partner_id")
+        by_pair = links.groupBy(
+            F.greatest("doc_id", "partner_id").alias("doc_id"), F.least("doc_id", "partner_id").alias("partner_id")
+        )
+        return Workspace(spark).hold(by_pair.agg(F.max("similarity").alias("similarity")))
+
+
+def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``doc_id, class_id, partner_id, similarity`` for each id; see ``duplicate_links`` for odd rows.
+
+    The class is the lowest id that a chain of links leads to. The partner is at the other end of the document's
+    strongest link, the lowest id among equally strong ones, and null for a document that has no copy.
+    """
+    links = duplicate_links(docs, likeness)
+    both_ways = links.union(links.select("partner_id", "doc_id", "similarity"))
+    strongest = both_ways.groupBy("doc_id").agg(
+        F.expr("min_by(partner_id, struct(-similarity, partner_id)) AS partner_id"),
+        F.expr("max(similarity) AS similarity"),
+    )
+    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
+    return ids.join(_followers(links), "doc_id", "left").join(strongest, "doc_id", "left").selectExpr(
+        "doc_id", "coalesce(class_id, doc_id) AS class_id", "partner_id", "similarity"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -56,90 +74,62 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return docs.where("doc_id IS NULL").union(one_per_id.join(kept, "doc_id", "left_semi").select("row.*"))
 
 
+def _followers(links: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for all linked documents but the lowest of each class."""
+    with Workspace(links.sparkSession) as work:
+        components = connected_components(links.selectExpr("doc_id AS node", "partner_id AS root"), work)
+        return Workspace(links.sparkSession).hold(components.toDF("doc_id", "class_id"))
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count().where("count > 1").select("doc_id")
+
+
 def _once_each(texts: DataFrame, repeated_ids: DataFrame, work: Workspace) -> DataFrame:
     """The texts without repeated rows, which no hash could spread. Only rows of repeated ids are shuffled for it."""
     if repeated_ids.isEmpty():
         return texts
-    doubtful, single = sift(texts, repeated_ids)
+    doubtful, single = sift(texts, work.hold(repeated_ids))
     return single.unionByName(work.hold(doubtful.distinct()))
 
 
-def _links(sketches: DataFrame, likeness: Likeness, work: Workspace) -> list[DataFrame]:
-    """Links that connect the same texts as all similar pairs within the buckets would.
+def _similar_texts(sketches: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Links ``(one, other, similarity)`` that connect the same texts as all similar pairs within the buckets would.
 
     Each member of a bucket is first compared only with its most central one, the pivot, which joins a group of
     any size with one comparison per text. Later sweeps draw their pivots by lot, to find groups that share their
     buckets with a more central one, until no pivot gathers more than a few classes. Pairs that are in different
-    classes even then are all examined, so no link is lost.
+    classes even then are all verified or ruled out by a bound, so no link is lost.
     """
     members = sketches.selectExpr(
-        "explode(buckets) AS bucket", "text_id", "text_id AS node", "total", "shared", "centrality AS priority"
+        "explode(buckets) AS bucket", "text_id", "text_id AS node", "total", "shared AS reach", "centrality AS priority"
     )
-    known = []
+    found, classes = [], []
     for sweep in count():
-        unsettled = work.hold(_unsettled(members, likeness))
-        links = work.hold(_verified(_pivot_pairs(unsettled, likeness), sketches, likeness))
+        unsettled = work.hold(buckets.unsettled(members, likeness))
+        found.append(links := work.hold(_verified(buckets.pivot_pairs(unsettled, likeness), sketches, likeness)))
         rest = unsettled.where("text_id <> pivot.text_id AND size > 2")
         groups = links.groupBy("root").agg(F.count("*").alias("size")) if sweep else rest
-        if groups.where(F.col("size") > SMALL_GROUP).count() == 0:
-            return [*known, links, work.hold(_verified(_remaining_pairs(rest, sketches, likeness), sketches, likeness))]
-        known = [work.hold(connected_components(union_all([*known, links]), work))]
+        if groups.where(F.col("size") > buckets.SMALL_GROUP).count() == 0:
+            break
+        classes = [work.hold(connected_components(union_all([*classes, links["node", "root"]]), work))]
         merged = {"node": F.coalesce("root", "node"), "priority": F.xxhash64("bucket", "text_id", F.lit(sweep))}
-        members = lookup(rest, known[0], ["node"]).withColumns(merged).select(members.columns)
-
-
-def _could_reach(overlap: Column, totals: Column, likeness: Likeness) -> Column:
-    return overlap >= likeness.floor * (totals - overlap)
-
-
-def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Members of buckets with several classes, unless they share too little even for the bucket's lightest text."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("max(struct(priority, text_id, node, total, shared)) AS pivot"),
-        F.expr("min(total) AS lightest"),
-        F.expr("count(*) AS size"),
-        F.expr("min(node) <> max(node) AS mixed"),
-    )
-    placed = lookup(members, buckets.where("mixed").drop("mixed"), ["bucket"], "inner")
-    return placed.where(_could_reach(F.col("shared"), F.expr("total + lightest"), likeness))
-
-
-def _pivot_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    possible = _could_reach(F.least("shared", "pivot.shared"), F.expr("total + pivot.total"), likeness)
-    pairs = members.where("node <> pivot.node").where(possible)
-    return pairs.selectExpr("text_id AS one", "pivot.text_id AS other", "node", "pivot.node AS root")
-
-
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of one bucket and different classes that no bound rules out. A large bucket is cut into square tiles.
-
-    Every differing parity bit stands for a shingle that only one of two texts has, which limits their overlap.
-    """
-    outlines = sketches.selectExpr("text_id", "parities", "size(shingles) AS length", "array_min(weights) AS least")
-    members = members.join(outlines, "text_id").withColumn("sides", F.ceil(F.col("size") / TILE_SIDE))
-    own, every = F.expr("pmod(xxhash64(text_id), sides)"), F.expr("explode(sequence(0, sides - 1))")
-    outsiders = members.where("node <> pivot.node").select("*", own.alias("down"), every.alias("across"))
-    everyone = members.select("*", own.alias("across"), every.alias("down"))
-    flipped = " + ".join(f"bit_count(a.parities[{word}] ^ b.parities[{word}])" for word in range(PARITY_WORDS))
-    pairs = outsiders.alias("a").join(everyone.alias("b"), ["bucket", "down", "across"])
-    pairs = pairs.where("b.node = b.pivot.node OR b.node > a.node")
-    for overlap in (
-        "least(a.shared, b.shared)",
-        f"a.shared - a.least * ({flipped} + a.length - b.length) / 2",
-        f"b.shared - b.least * ({flipped} + b.length - a.length) / 2",
-    ):
-        pairs = pairs.where(_could_reach(F.expr(overlap), F.expr("a.total + b.total"), likeness))
-    return pairs.selectExpr("a.text_id AS one", "b.text_id AS other", "a.node", "b.node AS root")
+        members = lookup(rest, classes[0], ["node"]).withColumns(merged)
+    pairs = buckets.remaining_pairs(buckets.split_crowded(rest, sketches, likeness, work), sketches, likeness)
+    return union_all([*found, work.hold(_verified(pairs, sketches, likeness))]).select("one", "other", "similarity")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The classes ``(node, root)`` of those texts ``(one, other)`` whose exact similarity reaches the threshold."""
+    """For two classes ``(node, root)``, their most similar texts ``(one, other)``, if these reach the threshold."""
     pairs = pairs.distinct()
     for end in ("one", "other"):
         vectors = sketches.selectExpr(f"text_id AS {end}", f"struct(total, shingles, weights) AS {end}_vector")
         pairs = lookup(pairs, vectors, [end], "inner")
-    similarity = F.arrow_udf(_weighted_jaccard, "double")("one_vector", "other_vector")
-    return pairs.where(similarity >= likeness.floor).select("node", "root").distinct()
+    # As a deterministic function it would be run twice, for the filter and for the result.
+    similarity = F.arrow_udf(_weighted_jaccard, "double").asNondeterministic()("one_vector", "other_vector")
+    similar = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= likeness.floor)
+    strongest = similar.groupBy("node", "root").agg(F.expr("max(struct(similarity, one, other)) AS link"))
+    return strongest.select("node", "root", "link.*")
 
 
 def _weighted_jaccard(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -151,5 +141,5 @@ def _weighted_jaccard(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
     for (total, shingles, weights), (other_total, others, other_weights) in zip(unpacked(firsts), unpacked(seconds)):
         places = np.searchsorted(others, shingles) % len(others)
         overlap = np.minimum(weights, other_weights[places]).sum(where=others[places] == shingles, dtype=float)
-        similarities.append(overlap / (total + other_total - overlap))
+        similarities.append(min(overlap / (total + other_total - overlap), 1.0))
     return pa.array(similarities, pa.float64())

@@ -101,7 +101,7 @@ def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the lowest id among its exact and near copies as its class."""
+    """Give every document the lowest id among its exact and near copies as its class, and its strongest link."""
     return duplicate_classes(read_table(spark, data_dir, "documents"))
 
 

@@ -37,6 +37,7 @@ SKETCHES = pa.schema(
         "shingles": pa.list_(pa.int64()),
         "weights": pa.list_(pa.float32()),
         "parities": pa.list_(pa.int64()),
+        "rarest": pa.list_(pa.struct({"shingle": pa.int64(), "reach": pa.float64()})),
     }
 )
 
@@ -104,7 +105,8 @@ def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, worksp
 
     The result has a text's ``total`` weight, the part of it that is ``shared`` with any other text, the shared
     ``shingles`` in order with their ``weights``, ``parities`` in which each of these flips one bit, a bucket per
-    band, and a ``centrality`` that is highest for the text from which a group was copied. Since no similarity
+    band, and a ``centrality`` that is highest for the text from which a group was copied. Every near duplicate has
+    one of its ``rarest`` shingles, each listed with the weight from there on as ``reach``. Since no similarity
     exceeds ``shared / total``, a text for which that is below the threshold has no near duplicate and no row.
     """
     count, size = chosen.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
@@ -179,8 +181,20 @@ def _sketch(likeness: Likeness, texts: int, block: pa.Table, known: pa.Table) ->
             samples = consistent_samples(shingles, weights, likeness.bands * likeness.rows)
             buckets = samples.reshape(likeness.bands, -1).sum(axis=1).view(np.int64)
             centrality = np.log(counts).sum() * shared_weight / total
-            flips = np.bincount(shingles[shared] % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-            parities = np.packbits(flips % 2).view(np.int64)
-            values = text_id, total, shared_weight, centrality, buckets, shingles[shared], weights[shared], parities
+            shingles, weights = shingles[shared], weights[shared]
+            outline = _parities(shingles), _rarest(shingles, weights, counts[shared], likeness.floor * total)
+            values = text_id, total, shared_weight, centrality, buckets, shingles, weights, *outline
             sketches.append(dict(zip(SKETCHES.names, values)))
     return pa.Table.from_pylist(sketches, SKETCHES)
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount(shingles % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
+def _rarest(shingles: np.ndarray, weights: np.ndarray, counts: np.ndarray, least: float) -> list[tuple[int, float]]:
+    """The sorted shingles by rising count, each with the weight from there on, for as long as that is ``least``."""
+    order = np.argsort(counts, kind="stable")
+    reach = np.cumsum(weights[order][::-1], dtype=float)[::-1]
+    return list(zip(shingles[order][reach >= least].tolist(), reach.tolist()))

@@ -9,9 +9,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from productlake.llm import near_duplicates, weighted_sketches
+from productlake.llm import buckets, near_duplicates, weighted_sketches
 from productlake.llm.components import connected_components
-from productlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from productlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes, duplicate_links
 from productlake.llm.weighted_sketches import consistent_samples
 from productlake.llm.words import Words
 from productlake.llm.workspace import Workspace
@@ -28,7 +28,7 @@ def lowest_connected(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def all_pairs_classes(texts):
+def similar_pairs(texts):
     words = {text: re.findall(r"[^\W_]+", text.lower()) for text in texts}
     counts = {text: Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))) for text, own in words.items()}
     holders = Counter(shingle for own in counts.values() for shingle in own)
@@ -37,9 +37,18 @@ def all_pairs_classes(texts):
         for text, own in counts.items()
     }
     pairs = combinations(enumerate(map(weights.get, texts)), 2)
-    return lowest_connected(
-        range(len(texts)), ((m, n) for (m, a), (n, b) in pairs if (a & b).total() >= 0.8 * (a | b).total())
-    )
+    similarities = {(n, m): (a & b).total() / (a | b).total() for (m, a), (n, b) in pairs}
+    return {pair: similarity for pair, similarity in similarities.items() if similarity >= 0.8}
+
+
+def classes_of(spark, rows):
+    return duplicate_classes(documents(spark, rows)).select("doc_id", "class_id")
+
+
+def filled_template(values):
+    """A page of 150 fixed words, with one of the values after every 25 until none is left."""
+    template = prose(0, 150)
+    return " ".join(word for n in range(6) for word in [*template[25 * n : 25 * n + 25], *values[n : n + 1]])
 
 
 def test_equal_words_get_equal_hashes_wherever_they_stand():
@@ -74,8 +83,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         assert_rows(found, [pair for pair in lowest_connected(range(300), links).items() if pair[0] != pair[1]])
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr("productlake.llm.near_duplicates.TILE_SIDE", 16)
+def test_classes_and_partners_agree_with_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_SIDE", 16)
     monkeypatch.setattr("productlake.llm.weighted_sketches.BLOCK_BYTES", 40_000)
     chance, original, boilerplate, drifting = random.Random(0), prose(0, 120), prose(1, 60), prose(2, 400)
     family = [
@@ -89,9 +98,42 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch):
     strangers = [boilerplate + prose(seed, 40) for seed in range(10, 40)]
     texts = [" ".join(words) for words in (*family, *chain, *strangers, ["la"] * 50, ["la"] * 55, ["la"] * 200)]
     chance.shuffle(texts)
-    expected = all_pairs_classes(texts)
+    similar = similar_pairs(texts)
+    expected = lowest_connected(range(len(texts)), similar)
     assert 60 < len(set(expected.values())) < 150
-    assert_rows(duplicate_classes(documents(spark, enumerate(texts))), expected.items())
+    found = rows_of(duplicate_classes(documents(spark, enumerate(texts))))
+    assert sorted(row[:2] for row in found) == sorted(expected.items())
+    assert {doc_id for doc_id, _, partner, _ in found if partner is not None} == {n for pair in similar for n in pair}
+    for doc_id, _, partner, similarity in found:
+        assert partner is None or similarity == pytest.approx(similar[max(doc_id, partner), min(doc_id, partner)])
+
+
+def test_links_lead_from_each_copy_to_the_first_and_between_similar_texts(spark):
+    text = " ".join(prose(0, 100))
+    texts = [text, f"{text} and more", text, "something else", text]
+    links = duplicate_links(documents(spark, enumerate(texts)))
+    assert_rows(links, [(1, 0, similar_pairs(texts)[1, 0]), (2, 0, 1.0), (4, 0, 1.0)])
+
+
+def test_thousands_of_pages_just_below_the_threshold_meet_few_others_and_lose_no_link(spark, monkeypatch):
+    split_crowded, meetings = buckets.split_crowded, []
+
+    def measured(members, *arguments):
+        split = split_crowded(members, *arguments)
+        meetings.extend(rows.where("node <> pivot.node").groupBy().sum("size").first()[0] for rows in (members, split))
+        return split
+
+    monkeypatch.setattr(buckets, "split_crowded", measured)
+    # No two of these pages agree in more than one field, yet each value is on dozens of them.
+    fields = [[f"f{n}v{(page % 59 + n * (page // 59)) % 59}" for n in range(3)] for page in range(3_000)]
+    texts = [filled_template(values) for values in fields]
+    texts += [f"{texts[page]} again" for page in range(0, 3_000, 100)]
+    assert len(similar_pairs([*texts[:150], texts[3_000]])) == 1
+    expected = [(n, n if n < 3_000 else 100 * (n - 3_000)) for n in range(len(texts))]
+    assert_rows(classes_of(spark, enumerate(texts)), expected)
+    before, after = meetings
+    # A page has 15 shingles with a field in them, and each of those is on about 51 pages.
+    assert after < 15 * 51 * len(texts) < before / 10
 
 
 def test_a_large_group_behind_more_central_texts_is_joined_without_comparing_its_pairs(spark, monkeypatch):
@@ -105,7 +147,7 @@ def test_a_large_group_behind_more_central_texts_is_joined_without_comparing_its
     original = prose(0, 100)
     group = [[*original, f"w{n}"] for n in range(600)]
     extended = [[*original, *prose(1 + n % 3, 25), f"w{n}"] for n in range(60)]
-    found = duplicate_classes(documents(spark, enumerate(map(" ".join, group + extended))))
+    found = classes_of(spark, enumerate(map(" ".join, group + extended)))
     assert_rows(found, [(n, 0 if n < 600 else 600 + n % 3) for n in range(660)])
     assert sum(compared) < 50 * 660
 
@@ -138,7 +180,7 @@ def test_no_task_gets_all_rows_of_a_hot_id(spark, monkeypatch):
     texts = [" ".join(prose(seed, 80)) for seed in range(202)]
     rows = [*((7, text) for text in texts[:200]), *[(8, texts[200])] * 200, (1, texts[201])]
     rows += [(3, f"{texts[0]} more"), (9, f"{texts[199]} more"), (10, f"{texts[200]} more")]
-    assert_rows(duplicate_classes(documents(spark, rows)), [(1, 1), (3, 3), (7, 3), (9, 3), (8, 8), (10, 8)])
+    assert_rows(classes_of(spark, rows), [(1, 1), (3, 3), (7, 3), (9, 3), (8, 8), (10, 8)])
     assert largest == [(1,)]
 
 
