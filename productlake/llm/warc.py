@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from productlake.llm.arc import HTTP_HEAD, ArcReader, ArcRecord, read_up_to
 from productlake.llm.archive_files import list_files, reading, writing
 from productlake.llm.workspace import Workspace
-from productlake.operators.keyed import lookup
+from productlake.operators.keyed import lookup, union_all
 from productlake.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,9 +74,9 @@ def convert_arc(
         return pa.Table.from_pylist([_convert_file(file, name, target, originals, level)], report)
 
     with Workspace(spark) as work:
-        archives = work.hold(list_files(spark, arc_folder, "*.{arc,arc.gz}"))
-        tasks = max(archives.count(), 1)
-        searched = archives.where(F.lit(revisit_min_bytes is not None)).repartition(tasks)
+        archives, tasks = _one_per_task(list_files(spark, arc_folder, "*.{arc,arc.gz}"))
+        archives = work.hold(archives.withColumn("task", F.spark_partition_id()))
+        searched = archives.where(F.lit(revisit_min_bytes is not None)).repartitionById(tasks, "task")
         captures = _from_files(searched, _captures, CAPTURES).where(F.col("bytes") >= revisit_min_bytes)
         claim = F.struct(F.struct(precedence).alias("rank"), "record_id", "url", "date")
         captures = work.hold(captures.select("file", "offset", "digest", "bytes", claim.alias("claim")))
@@ -85,8 +85,8 @@ def convert_arc(
         )
         revisits = lookup(captures, repeated.where("copies > 1"), ["digest", "bytes"], "inner")
         revisits = revisits.where("claim.record_id <> original.record_id").select("file", "offset", "original")
-        orders = archives.unionByName(revisits, allowMissingColumns=True)
-        by_file = orders.repartition(2 * tasks, "file").groupBy("file")
+        orders = union_all([archives, lookup(revisits, archives.select("file", "task"), ["file"], "inner")])
+        by_file = orders.repartitionById(tasks, "task").groupBy("task", "file")
         files.make_folder(spark, warc_folder)
         return Workspace(spark).hold(by_file.applyInArrow(convert, REPORT))
 
@@ -97,8 +97,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_digest`` is the declared SHA-1 in hexadecimal, and ``is_intact`` tells whether the content has its
     declared length and SHA-1. A revisit's ``payload`` is empty. A file that is not WARC fails the job.
     """
-    archives = list_files(spark, folder, "*.{warc,warc.gz}")
-    return _from_files(archives.repartition(max(archives.count(), 1)), _records, RECORDS)
+    archives, _ = _one_per_task(list_files(spark, folder, "*.{warc,warc.gz}"))
+    return _from_files(archives, _records, RECORDS)
 
 
 def require_undamaged(report: DataFrame) -> None:
@@ -129,6 +129,12 @@ def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def _one_per_task(archives: DataFrame) -> tuple[DataFrame, int]:
+    """The files dealt to as many tasks, and that number. A hash would give some tasks several and others none."""
+    tasks = max(archives.count(), 1)
+    return archives.repartitionByRange(tasks, "file"), tasks
+
+
 def _from_files(archives: DataFrame, rows_of, columns: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
 

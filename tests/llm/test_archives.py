@@ -44,6 +44,14 @@ def test_fields_of_any_length_are_read_whole(version):
     assert reader.skipped_bytes == 0
 
 
+def test_every_file_has_a_task_of_its_own(spark, tmp_path):
+    for n in range(9):
+        (tmp_path / f"{n}.arc").write_bytes(b"".join(archive(1, ("http://a.test/", HEAD + b"same" * 500))))
+    assert len(convert_arc(spark, str(tmp_path), str(tmp_path / "new")).inputFiles()) == 9
+    tasks = read_warc(spark, str(tmp_path / "new")).groupBy(F.spark_partition_id()).count()
+    assert_rows(tasks, [(n, 2) for n in range(9)])
+
+
 def test_a_round_trip_keeps_every_capture_and_stores_large_equal_payloads_once(spark, tmp_path):
     source = tmp_path / "old archives"
     (source / "deeper").mkdir(parents=True)
