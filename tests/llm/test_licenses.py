@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from productlake.llm.license_templates import common_templates
 from productlake.llm.licenses import scan_licenses
@@ -10,11 +10,46 @@ from tests.llm.made_up import documents, prose
 from tests.support.compare import assert_rows, plan_of
 
 
+def bigrams(text):
+    return list(pairwise(re.findall(r"\w+", text)))
+
+
 def dice(first, second):
-    a, b = (set(pairwise(re.findall(r"\w+", text))) for text in (first, second))
+    a, b = set(bigrams(first)), set(bigrams(second))
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def passages(text, known):
+    """The whole text, each unbroken run of units that are worded like a licence, its paragraphs and its units."""
+
+    def is_like(unit):
+        return sum(pair in known for pair in bigrams(unit)) >= 0.4 * len(bigrams(unit))
+
+    runs = ["\n".join(run) for like, run in groupby(re.split(r"\n|\. (?=\S)", text), is_like) if like]
+    return {text, *runs, *(part for run in runs for end in ("\n\n", "\n") for part in run.split(end))}
+
+
+def test_every_passage_is_compared_with_every_template_of_a_large_catalogue(spark):
+    chance = random.Random(1)
+    lines = {f"L{n:03}": [" ".join(prose(f"{n}/{line}", 12)) for line in range(1 + n % 8)] for n in range(400)}
+    templates = {name: "\n".join(own) for name, own in lines.items()}
+    owners = {pair: name for name, wording in templates.items() for pair in bigrams(wording)}
+
+    def part():
+        own = [line for line in chance.choice(list(lines.values())) if chance.random() < 0.9]
+        own.insert(chance.randint(0, 3 * len(own)), " ".join(prose(chance.random(), chance.choice([0, 3, 30]))))
+        return chance.choice(["\n", "\n\n", ". "]).join(own)
+
+    texts = [chance.choice(["\n", "\n\n"]).join(part() for _ in range(chance.randint(1, 4))) for _ in range(150)]
+    expected = []
+    for n, text in enumerate(texts):
+        pairs = {(own, owners[pair]) for own in passages(text, owners) for pair in bigrams(own) if pair in owners}
+        expected.append((n, sorted({name for own, name in pairs if dice(own, templates[name]) >= 0.8})))
+    assert {0, 1, 2, 3} <= {len(names) for _, names in expected}
+    found = scan_licenses(documents(spark, enumerate(texts)), list(templates.items()))
+    assert_rows(found.select("doc_id", "licenses"), expected)
+
+
 def test_size_bounds_lose_no_match(spark):
     chance, words = random.Random(0), prose(0, 120)
     templates = [(f"L{length:03}", " ".join(words[:length])) for length in (4, 9, 20, 45, 100)]

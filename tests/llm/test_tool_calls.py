@@ -96,6 +96,38 @@ def test_a_hot_conversation_comes_in_the_order_of_a_plain_topological_sort(spark
     assert_rows(steps, [(position, *step) for position, step in enumerate(expected)])
 
 
+def test_random_chats_are_linked_as_by_reading_them_turn_by_turn(spark):
+    chance, rows, expected = random.Random(1), [], []
+    for conv_id in range(12):
+        steps, waiting, made = [], {}, set()
+        for turn in range(25):
+            text, call_id = f"text {turn}", chance.choice("abcd")
+            if (role := chance.choice(["user", "assistant", "tool", "tool"])) == "user":
+                rows.append((conv_id, turn, role, text, None, None))
+                steps.append(("message", [], {"role": role, "content": text}))
+            elif role == "assistant":
+                needed = chance.choice("abcdef".replace(call_id, ""))
+                choices = [({"x": 1}, []), ({}, ["required:$.x"]), ({"x": "1"}, ["type:$.x"])]
+                choices.append(({"x": {"$result": needed}}, ["unknown_reference"] * (needed not in made)))
+                arguments, errors = chance.choice(choices)
+                rows.append((conv_id, turn, role, None, [(call_id, "add", json.dumps(arguments))], None))
+                waiting[call_id] = {"id": call_id, "name": "add", "arguments": arguments, "result": None}
+                steps.append(("call", errors, waiting[call_id]))
+                made.add(call_id)
+            else:
+                rows.append((conv_id, turn, role, text, None, call_id))
+                if call_id in waiting:
+                    waiting.pop(call_id)["result"] = text
+                else:
+                    steps.append(("stray_result", ["stray_result"], {"id": call_id, "result": text}))
+        for position, (kind, errors, content) in enumerate(steps):
+            errors = ["missing_result"] * (kind == "call" and content["result"] is None) + errors
+            written = json.dumps(content, sort_keys=True, separators=(",", ":"))
+            expected.append((conv_id, position, kind, errors, written))
+    chance.shuffle(rows)
+    assert_rows(linked(spark, rows + rows[:20]).select("conv_id", "position", "kind", "errors", "json"), expected)
+
+
 def test_schema_rules(spark):
     schema = {
         "type": "object",

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from productlake.llm import toxicity
 from productlake.llm.identity_terms import IDENTITY_TERMS, counterfactuals
 from productlake.llm.queries import score_toxicity
-from productlake.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity
+from productlake.llm.toxicity import ToxicityModel, Training, Vocabulary, drop_toxic, train_toxicity
 from tests.llm.made_up import documents, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -50,6 +52,40 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark, biased
     assert mention < 0.1 and mention == pytest.approx(other, abs=0.01) and insult > 0.8
 
 
+def test_the_model_is_that_of_plain_gradient_descent_on_whole_matrices(biased, monkeypatch):
+    inputs, vocabularies, training = toxicity._inputs, [], Training()
+    monkeypatch.setattr(toxicity, "_inputs", lambda *given: vocabularies.append(Vocabulary(given[2])) or inputs(*given))
+    monkeypatch.setattr(toxicity, "FEATURES_AT_ONCE", 16)
+    model = train_toxicity(*biased, training)
+    (vocabulary,) = vocabularies
+
+    def dense(texts):
+        cells, matrix = vocabulary.encode(texts), np.zeros((len(texts), len(vocabulary.features)))
+        matrix[cells.rows, cells.columns] = cells.values
+        return matrix
+
+    labelled = rows_of(biased[0].join(biased[1].dropna(), "doc_id").selectExpr("coalesce(text, '')", "toxic"))
+    texts, truths = zip(*set(labelled), ("", 0.5))
+    pairs = [pair for text in texts for pair in counterfactuals(text, IDENTITY_TERMS, training.swaps)]
+    originals, swapped = zip(*pairs)
+    examples, changes, strength = dense(texts), dense(originals) - dense(swapped), training.pairing / training.swaps
+
+    def loss(weights, bias):
+        logits, squares = examples @ weights + bias, training.ridge * weights @ weights
+        squares += strength * np.square(changes @ weights).sum()
+        return (np.logaddexp(0, logits) - truths * logits).sum() + training.lasso * weights.sum() + squares / 2
+
+    weights, bias, couplings = np.zeros(len(vocabulary.features)), 0.0, strength * changes.T @ changes
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-examples @ weights - bias)) - truths
+        slopes = errors @ examples + training.lasso + training.ridge * weights + couplings @ weights
+        weights, bias = np.maximum(weights - 0.005 * slopes, 0), bias - 0.005 * errors.sum()
+    found = np.zeros(len(weights))
+    found[np.searchsorted(vocabulary.features, model.features)] = model.weights
+    assert loss(found, model.bias) == pytest.approx(loss(weights, bias), rel=0.005)
+    assert examples @ found + model.bias == pytest.approx(examples @ weights + bias, abs=0.2)
+
+
 def test_odd_rows_and_a_saved_model(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     saved, harmless = ToxicityModel.load(spark, str(tmp_path / "model")), "fine words " * 150_000
