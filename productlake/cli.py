@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.jobs import corrections, deliveries, enrich, pages, reports, scrape, upkeep
+from productlake.jobs import corrections, deliveries, discovery, enrich, pages, reports, scrape, upkeep
 from productlake.jobs.counts import counted, load_counts
 from productlake.jobs.load import Load
 from productlake.jobs.merge import Merge
@@ -73,6 +73,9 @@ ARGUMENTS = {
         type=float, default=DEFAULT_REFUSAL_RATE, help="the share of texts in learned languages to risk (%(default)s)"
     ),
     "--retry-held-back": dict(action="store_true", help="also judge the reviews that earlier runs held back"),
+    "--names-from": dict(help="Parquet files of (text, lang) that name the languages which the store's tags do not"),
+    "--groups-from": dict(help="keep the groups of this saved detector, and only name more of them"),
+    "--samples": dict(type=int, default=discovery.DEFAULT_SAMPLES, help="to list per unnamed language (%(default)s)"),
     "--conf": dict(type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
 }
 
@@ -197,6 +200,15 @@ def tag_known_languages(spark: SparkSession, options: Options) -> DataFrame:
     return enrich.language_work_list(store)
 
 
+def discover_languages(spark: SparkSession, options: Options) -> DataFrame:
+    """Group the reviews by language, tag the groups that can be named, and list samples of the others for a service."""
+    store = _store(spark, options)
+    corpus = feeds.read_checked(spark, options.names_from, feeds.LABELLED_TEXTS) if options.names_from else None
+    detector = discovery.grouped_detector(store, options.detector, corpus, options.groups_from)
+    enrich.enrich(store, options.load_id, None, detector, allow_untrained=True, retry_held_back=True)
+    return discovery.service_samples(store, detector, options.samples)
+
+
 def calibrate_detector(spark: SparkSession, options: Options) -> DataFrame:
     """Save a detector whose certainty is the share of its tags that are right, and report that share per band."""
     store = _store(spark, options)
@@ -277,6 +289,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     train_detector: f"{_STORE} --corpus --detector",
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --detector-store --whole-texts --output",
     tag_known_languages: f"{_STORE} --load-id --max-reviews --detector --refusal-rate --retry-held-back --output",
+    discover_languages: f"{_STORE} --load-id --detector --names-from --groups-from --samples --output",
     calibrate_detector: f"{_STORE} --detector --output",
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",

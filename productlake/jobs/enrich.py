@@ -2,12 +2,13 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.text import has_letter
 from productlake.operators import calibration, languages, replies
 from productlake.operators.calibration import DEFAULT_REFUSAL_RATE, CalibratedDetector, Calibration, EvidenceModel
+from productlake.operators.discovery import GroupDetector
 from productlake.operators.keyed import union_all
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, LanguageDetector, Reading
 from productlake.session import in_parallel
@@ -32,6 +33,7 @@ SAVED_DETECTORS = Table(
         temperature="double",
         ceiling="double",
         min_familiarity="double",
+        of_groups="boolean",
     ),
     key=("load_id",),
 )
@@ -88,6 +90,8 @@ def load_detector(store: Store, name: str = "default") -> LanguageDetector | Non
     if saved is None:
         return None
     profiles = store.added_by(LANGUAGE_PROFILES, name)
+    if saved.of_groups:
+        return GroupDetector(profiles)
     if saved.temperature is not None:
         curve = Calibration(saved.temperature, saved.ceiling)
         return CalibratedDetector(EvidenceModel(profiles), curve, saved.min_familiarity)
@@ -183,7 +187,8 @@ def enrich(
     """Tag up to ``budget`` untagged reviews, lowest ids first; false if there were none.
 
     ``detector`` is one itself or the name of a saved one. The work is chosen as if this load had written nothing
-    yet, so a retry completes the same reviews and never spends the budget twice.
+    yet, so a retry completes the same reviews and never spends the budget twice. It is chosen by ids alone. New reviews
+    have the highest, so the texts of earlier loads are not even read.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     A store with nothing to learn from would use up all its reviews that way, which takes ``allow_untrained``.
@@ -193,20 +198,22 @@ def enrich(
     reviews = store.read(REVIEWS)
     tags = union_all(store.apart_from(table, load_id).select("review_id") for table in settled)
 
-    def find_work() -> Column | None:
-        affordable = languages.within_budget(reviews, tags, budget)
-        return None if languages.untagged(reviews, tags).where(affordable).isEmpty() else affordable
+    def find_work(scratch: Scratch) -> tuple[DataFrame, int | None, int | None]:
+        affordable = reviews.select("review_id").where(languages.within_budget(reviews, tags, budget))
+        ids = scratch.hold(affordable.join(tags, "review_id", "left_anti"))
+        return ids, *ids.selectExpr("min(review_id)", "max(review_id)").first()
 
     def find_detector() -> LanguageDetector:
         return saved_detector(store, detector) if isinstance(detector, str) else detector
 
-    work, chosen = in_parallel(store.spark, find_work, find_detector)
-    if work is None:
-        return False
-    if not (chosen.model.labels or allow_untrained):
-        raise ValueError("The store has no tagged reviews to learn from.")
-    pending = languages.untagged(spread(chosen.reading.shorten(reviews.where(work)), "review_id"), tags)
-    tag_reviews(store, pending, chosen, load_id)
+    with Scratch(store.spark) as scratch:
+        (ids, lowest, highest), chosen = in_parallel(store.spark, lambda: find_work(scratch), find_detector)
+        if lowest is None:
+            return False
+        if not (chosen.model.labels or allow_untrained):
+            raise ValueError("The store has no tagged reviews to learn from.")
+        in_range = chosen.reading.shorten(reviews.where(F.col("review_id").between(lowest, highest)))
+        tag_reviews(store, languages.with_ids(spread(in_range, "review_id"), ids), chosen, load_id)
     return True
 
 

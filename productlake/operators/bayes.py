@@ -12,6 +12,13 @@ DEFAULT_MAX_LABELS = 1_000
 BROADCAST_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+Smoothing = Callable[[float], float]
+
+
+def add_one(share: float) -> float:
+    """The usual smoothing, which is the same for every label."""
+    return 1
+
 
 class NaiveBayes:
     """A model over ``counts`` of (label, feature, occurrences), which should be a written table.
@@ -26,11 +33,10 @@ class NaiveBayes:
     def __init__(
         self,
         counts: DataFrame,
-        smoothing: Callable[[float], float] = lambda share: 1,
+        smoothing: Smoothing = add_one,
         broadcast_bytes: int = BROADCAST_BYTES,
     ):
         self._counts = counts
-        self._smoothing = smoothing
         max_labels = int(counts.sparkSession.conf.get(MAX_LABELS_SETTING, str(DEFAULT_MAX_LABELS)))
         # One row per label with its total, and one without label that counts the different features.
         summary = dict(
@@ -46,15 +52,15 @@ class NaiveBayes:
             raise ValueError(f"The training data has over {max_labels} labels; raise {MAX_LABELS_SETTING}.")
         self.totals = summary
         self.labels = list(summary)
+        self.added = [float(smoothing(total / sum(summary.values()))) for total in summary.values()]
         self.commonest = max(summary, key=summary.get, default=None)
         self._capacity = max(broadcast_bytes // (8 * len(self.labels) + ROW_OVERHEAD_BYTES), 1)
         self.fits_broadcast = self.vocabulary <= self._capacity
 
     def weights(self) -> DataFrame:
         """One row per feature: its frequency, and its log probability under each label as ``weight_<n>``."""
-        columns, occurrences = [F.expr("sum(occurrences) AS frequency")], sum(self.totals.values())
-        for place, total in enumerate(self.totals.values()):
-            added = float(self._smoothing(total / occurrences))
+        columns = [F.expr("sum(occurrences) AS frequency")]
+        for place, (total, added) in enumerate(zip(self.totals.values(), self.added)):
             count = f"sum(IF(place = {place + 1}, occurrences, 0))"
             columns.append(F.expr(f"ln(({count} + {added}D) / {total + added * self.vocabulary}D) AS weight_{place}"))
         placed = self._counts.withColumn("place", F.array_position(F.lit(self.labels), F.col("label")))

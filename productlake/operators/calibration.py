@@ -81,7 +81,7 @@ class EvidenceModel(TrigramModel):
     def _typical(self) -> list[float]:
         """Per language, the mean log count that a training text's trigram would have without that text."""
         others = F.expr("sum(occurrences * ln(greatest(occurrences - 1, 1)))")
-        sums = dict(self._trigram_counts.groupBy("language_name").agg(others).collect())
+        sums = dict(self.counts.groupBy("language_name").agg(others).collect())
         least = LEAST_STANDARD * sum(sums.values()) / max(sum(self.totals.values()), 1)
         return [max(sums[name] / total, least) for name, total in self.totals.items()]
 

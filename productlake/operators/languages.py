@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from productlake.functions.text import has_letter, head
 from productlake.functions.trigrams import partial_counts, summed_weights, trigrams, weight_matrix
-from productlake.operators.bayes import BROADCAST_BYTES, NaiveBayes
-from productlake.operators.keyed import lookup, union_all
+from productlake.operators.bayes import BROADCAST_BYTES, NaiveBayes, Smoothing, add_one
+from productlake.operators.keyed import lookup, sift, union_all
 from productlake.operators.ordered import nth_lowest
 from productlake.operators.reviews import first_tags
 from productlake.session import in_parallel
@@ -33,6 +33,12 @@ def untagged(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     return reviews.join(tried, "review_id", "left").where("_tried IS NULL").drop("_tried")
 
 
+def with_ids(reviews: DataFrame, ids: DataFrame) -> DataFrame:
+    """The reviews that a written table of different ids lists. Nearly all others are dropped where they are read."""
+    likely, _ = sift(reviews, ids)
+    return likely.join(ids, "review_id")
+
+
 def within_budget(reviews: DataFrame, tags: DataFrame, budget: int | None) -> Column:
     """The condition on review_id that the first ``budget`` untagged reviews meet. As a filter it reaches the scan."""
     if budget is None:
@@ -67,12 +73,12 @@ def trigram_counts(examples: DataFrame, text: Column, once_per_text: bool = Fals
 
 
 class TrigramModel(NaiveBayes):
-    """The add-one smoothed model of a written table of trigram counts."""
+    """The model of a written table of trigram counts."""
 
-    def __init__(self, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, counts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, smoothing: Smoothing = add_one):
         renamed = counts.selectExpr("language_name AS label", "trigram AS feature", "occurrences")
-        super().__init__(renamed, broadcast_bytes=broadcast_bytes)
-        self._trigram_counts = counts.select("language_name", "trigram", "occurrences")
+        super().__init__(renamed, smoothing, broadcast_bytes)
+        self.counts = counts.select("language_name", "trigram", "occurrences")
         self._matrix = None
         if self.labels and self.fits_broadcast:
             weights = self.weights().drop("frequency").toArrow()
@@ -80,14 +86,17 @@ class TrigramModel(NaiveBayes):
 
     def profiles(self) -> DataFrame:
         """The counts with the ``log_prob`` of each trigram in its language."""
-        divisors = F.lit([total + self.vocabulary for total in self.totals.values()]).cast("array<bigint>")
-        divisor_of = F.map_from_arrays(F.lit(self.labels).cast("array<string>"), divisors)
-        probability = F.expr("occurrences + 1") / divisor_of[F.col("language_name")]
-        return self._trigram_counts.withColumn("log_prob", F.ln(probability))
+        labels = F.lit(self.labels).cast("array<string>")
+        total, added = (
+            F.map_from_arrays(labels, F.lit(list(values)).cast("array<double>"))[F.col("language_name")]
+            for values in (self.totals.values(), self.added)
+        )
+        probability = (F.col("occurrences") + added) / (total + added * self.vocabulary)
+        return self.counts.withColumn("log_prob", F.ln(probability))
 
     def alphabet(self) -> list[str]:
         """The characters that are usual in any of the languages, of which each can have only so many."""
-        characters = self._trigram_counts.groupBy("language_name", F.expr("substring(trigram, 2, 1) AS character"))
+        characters = self.counts.groupBy("language_name", F.expr("substring(trigram, 2, 1) AS character"))
         totals = F.map_from_arrays(F.lit(self.labels), F.lit(list(self.totals.values())))
         share = F.sum("occurrences") / totals[F.col("language_name")]
         usual = characters.agg(share.alias("share")).where(F.col("share") >= ALPHABET_SHARE)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.jobs import corrections, enrich
+from productlake.jobs import corrections, discovery, enrich
 from productlake.operators import languages, replies
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, VERBATIM_OPENING, WHOLE_TEXT, LanguageDetector
 from productlake.session import in_parallel
@@ -131,7 +131,8 @@ def redetect_suspect_tags(spark: SparkSession, data_dir: str, out_dir: str | Non
 def tag_new_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag all reviews of a store that has no tags yet, with a detector learned from the folder's ``documents``.
 
-    A review in a script that the corpus lacks gets a tag without language.
+    Each review is judged on its own. One in a script that the corpus lacks gets a tag without language, but a relative
+    of a learned language is taken for it; ``discover_review_languages`` tells them apart.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
     detector, _ = in_parallel(
@@ -141,3 +142,16 @@ def tag_new_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     enrich.enrich(store, "first-tags", None, detector, allow_untrained=True)
     return store.read(REVIEW_LANGUAGES).select("review_id", "detected_language", "certainty_percentage")
+
+
+def discover_review_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group the reviews of a store without tags by language, and tag only the groups that ``documents`` can name.
+
+    Every review is listed with its ``language_group``. Those of the other groups are ``unknown`` and stay pending.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
+    store.insert(REVIEWS, data.reviews, "export")
+    detector = discovery.grouped_detector(store, "groups", data.read("documents", LABELLED_TEXTS))
+    enrich.enrich(store, "first-tags", None, detector, allow_untrained=True)
+    outcomes = enrich.outcomes(store, "first-tags").drop("certainty_percentage")
+    return discovery.review_groups(store, detector).join(outcomes, "review_id")

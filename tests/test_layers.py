@@ -7,11 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from productlake.jobs.enrich import enrich
+from productlake.operators import languages
 from productlake.sources import probes
 from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset, read_stream
 from productlake.sources.folders import BUCKET_BYTES_SETTING, MERGE_BYTES_SETTING, TableFolder
 from productlake.sources.store import Store
-from productlake.sources.tables import PRODUCTS, REVIEWS
+from productlake.sources.tables import PRODUCTS, REVIEW_LANGUAGES, REVIEWS
 from productlake.streaming import reviews
 from tests.support.compare import assert_rows, plan_of, rows_of, settings
 
@@ -143,6 +145,24 @@ def test_a_batch_with_keys_in_every_bucket_skips_most_row_groups(spark, bucketed
     assert set(expected) <= set(rows_of(bucketed.read(REVIEWS, needed).select("review_id")))
 
 
+def test_tagging_new_reviews_does_not_read_the_texts_of_old_ones(spark, bucketed, monkeypatch):
+    with_ids, scanned = languages.with_ids, []
+
+    def measured(texts, ids):
+        with settings(spark, {"spark.sql.adaptive.enabled": False}):
+            scanned.append(rows_scanned(texts.select("review_text")))
+        return with_ids(texts, ids)
+
+    monkeypatch.setattr(languages, "with_ids", measured)
+    bucketed.insert(REVIEW_LANGUAGES, bucketed.read(REVIEWS).selectExpr("review_id", "review_id AS tag_id"), "import")
+    new = spark.range(50).selectExpr("'pp_' || id AS item_id", "-id AS user_id", "'good' AS review_text")
+    bucketed.insert_numbered(REVIEWS, new, "new", ["item_id", "user_id"], among="false")
+    detector = languages.LanguageDetector.train(new.selectExpr("review_text", "'English' AS language_name"))
+    assert enrich(bucketed, "new", None, detector)
+    assert_rows(bucketed.added_by(REVIEW_LANGUAGES, "new").groupBy("detected_language").count(), [("English", 50)])
+    assert scanned == [50]
+
+
 def test_an_archive_inside_the_watched_folder_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="arrive again"):
         read_stream(spark, str(tmp_path), SCRAPED_REVIEWS, archive=str(tmp_path / "done"))
