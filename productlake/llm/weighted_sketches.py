@@ -116,9 +116,10 @@ def sketch_texts(texts: DataFrame, chosen: DataFrame, likeness: Likeness, worksp
     by_block = texts.selectExpr("doc_id", "text", TICKET).select(block, "*").groupBy("block")
     ids = chosen.select(block, "doc_id", "ticket", "text_id")
 
+    # Counting and sketching are one query, so that both read the same shuffle of the texts.
     asking = by_block.cogroup(ids.groupBy("block"))
     counts = asking.applyInArrow(lambda own, known: _count(likeness, blocks, own, known), COUNTS)
-    frequencies = workspace.hold(counts.groupBy("part").applyInArrow(_add_up, FREQUENCIES))
+    frequencies = counts.groupBy("part").applyInArrow(_add_up, FREQUENCIES)
     answered = by_block.cogroup(ids.unionByName(frequencies, allowMissingColumns=True).groupBy("block"))
     sketches = answered.applyInArrow(
         lambda own, known: _sketch(likeness, count, own, known), from_arrow_schema(SKETCHES)

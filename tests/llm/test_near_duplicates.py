@@ -16,8 +16,9 @@ from productlake.llm.weighted_sketches import consistent_samples
 from productlake.llm.words import Words
 from productlake.llm.workspace import Workspace
 from productlake.session import TASK_ROWS_SETTING
+from productlake.sources.files import materialize
 from tests.llm.made_up import documents, prose
-from tests.support.compare import assert_rows, rows_of, settings
+from tests.support.compare import assert_rows, plan_of, rows_of, settings
 
 
 def lowest_connected(nodes, links):
@@ -136,6 +137,21 @@ def test_thousands_of_pages_just_below_the_threshold_meet_few_others_and_lose_no
     assert after < 15 * 51 * len(texts) < before / 10
 
 
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    hold, plans = Workspace.hold, []
+
+    def explained(work, rows):
+        if "rarest" in rows.columns:
+            rows.collect()
+            plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return hold(work, rows)
+
+    monkeypatch.setattr(Workspace, "hold", explained)
+    duplicate_links(materialize(documents(spark, [(1, "a b c d e f"), (2, "a b c d e f g")])))
+    (plan,) = plans
+    assert "ReusedExchange" in plan and plan.count("Scan parquet") == 3
+
+
 def test_a_large_group_behind_more_central_texts_is_joined_without_comparing_its_pairs(spark, monkeypatch):
     verified, compared = near_duplicates._verified, []
 
