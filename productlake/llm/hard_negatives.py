@@ -59,25 +59,19 @@ def mine_negatives(
     one id, that with the lowest label and vector counts, once. Shorter vectors continue with zeros. A table without
     usable rows gives no triples. Vectors so long that scores would overflow are refused; choose a lower scale.
 
-    Anchors meet the rows in blocks of about ``block_components`` numbers each, one block of anchors at a time.
+    Anchors meet the rows in blocks of about ``block_components`` numbers each, one block of anchors at a time. At
+    each threshold, only the anchors with an unfilled window are put into blocks.
     """
     spark = vectors.sparkSession
-    folder = Workspace(spark).new_path()
     with Workspace(spark) as work:
         rows = work.hold(_quantised(vectors, is_anchor, mining.scale))
-        size, anchors, width, longest = rows.selectExpr(
-            "count(*)", "count_if(is_anchor)", "greatest(max(size(vector)), 1)", "coalesce(max(norm), 0)"
-        ).first()
+        totals = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)", "coalesce(max(norm), 0)")
+        size, width, longest = totals.first()
         if longest >= MAX_NORM:
             raise ValueError(f"At scale {mining.scale}, scores would not fit into 64 bits.")
         blocks = max(ceil(size * width / block_components), spark.sparkContext.defaultParallelism)
-        turns = max(ceil(anchors * width / block_components), 1)
-        for turn in range(turns):
-            with Workspace(spark) as turn_work:
-                chosen = rows.where(f"is_anchor AND pmod(xxhash64(vec_id), {turns}) = {turn}")
-                triples = _Search(rows, chosen, blocks, width, turn_work).triples(mining, longest)
-                triples.write.parquet(f"{folder}/{turn}")
-    return spark.read.schema(triples.schema).option("recursiveFileLookup", True).parquet(folder)
+        search = _Search(rows, rows.where("is_anchor"), blocks, ceil(block_components / width), width, work)
+        return Workspace(spark).hold(search.triples(mining, longest))
 
 
 def _quantised(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
@@ -93,11 +87,12 @@ def _quantised(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame
 
 @dataclass(frozen=True)
 class _Search:
-    """One block of anchors against all rows."""
+    """The anchors against all rows."""
 
     rows: DataFrame
     anchors: DataFrame
     blocks: int
+    anchors_at_once: int
     width: int
     work: Workspace
 
@@ -124,18 +119,20 @@ class _Search:
         """Each window with the ``rank``, ``vec_id`` and ``score`` of its best rows from ``low`` to ``high``."""
         columns, closed = windows.columns, []
         for share in THRESHOLDS:
+            (anchors,) = windows.agg(F.count_distinct("anchor_id")).first()
+            if closed and not anchors:
+                break
             lowered = windows.withColumn("threshold", F.expr(f"low + floor((high - low) * {share}D)"))
-            best = self._join(lowered, wanted, same_label)
-            tried = self.work.hold(lowered.join(best.hint("shuffle_hash"), _WINDOW, "left"))
+            turns = max(ceil(anchors / self.anchors_at_once), 1)
+            parts = (lowered.where(f"pmod(xxhash64(anchor_id), {turns}) = {turn}") for turn in range(turns))
+            tried = self.work.hold_in_turns(self._join(part, wanted, same_label) for part in parts)
             is_closed = F.expr(f"threshold = low OR array_size(best) <=> {wanted}")
             closed.append(tried.where(is_closed).select(*columns, F.inline("best")))
             windows = tried.where(~is_closed).select(*columns)
-            if windows.isEmpty():
-                break
         return union_all(closed)
 
     def _join(self, windows: DataFrame, wanted: int, same_label: bool) -> DataFrame:
-        """The ``best`` rows of each window that reach its threshold. No block sends on more than are wanted."""
+        """Each window with its ``best`` rows that reach its threshold. No block sends on more than are wanted."""
         lists = windows.groupBy("anchor_id").agg(F.expr("collect_list(struct(partner_id, threshold, high)) AS windows"))
         queries = lists.hint("shuffle_hash").join(self.anchors.withColumnRenamed("vec_id", "anchor_id"), "anchor_id")
         queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
@@ -149,10 +146,13 @@ class _Search:
             return pa.table(list(np.array(list(found), np.int64).reshape(-1, len(_HITS)).T), _HITS)
 
         schema = ", ".join(f"{name} long" for name in _HITS.names)
-        hits = rows.groupBy("block").cogroup(queries.groupBy("block")).applyInArrow(join_block, schema)
+        # A block costs far more than its bytes suggest, so each gets a task of its own.
+        rows, queries = (side.repartitionById(self.blocks, "block").groupBy("block") for side in (rows, queries))
+        hits = rows.cogroup(queries).applyInArrow(join_block, schema)
         rank = "row_number() OVER (PARTITION BY anchor_id, partner_id ORDER BY score DESC, vec_id) AS rank"
         ranked = hits.selectExpr("*", rank).where(f"rank <= {wanted}")
-        return ranked.groupBy(*_WINDOW).agg(F.expr("collect_list(struct(rank, vec_id, score)) AS best"))
+        best = ranked.groupBy(*_WINDOW).agg(F.expr("collect_list(struct(rank, vec_id, score)) AS best"))
+        return windows.join(best.hint("shuffle_hash"), _WINDOW, "left")
 
 
 def _hits(rows: pa.Table, anchors: pa.Table, width: int, wanted: int, same_label: bool) -> Iterator[tuple]:

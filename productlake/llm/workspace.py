@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, and an even start for small inputs."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from urllib.parse import unquote
@@ -26,6 +26,14 @@ class Workspace(files.Scratch):
         with _shuffle_cleanup(rows.sparkSession):
             return super().hold(rows, partition_by)
 
+    def hold_in_turns(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """One table of all the parts, of which there must be one at least, computed one after another."""
+        folder = self.new_path()
+        for turn, rows in enumerate(parts):
+            with _shuffle_cleanup(rows.sparkSession):
+                rows.write.parquet(f"{folder}/{turn}")
+        return rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+
 
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:

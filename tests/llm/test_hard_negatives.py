@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from productlake.llm.hard_negatives import Mining, mine_negatives
 from productlake.llm.norm_bounded_index import NormBoundedIndex
 from productlake.llm.queries import read_table, training_triples
+from productlake.llm.workspace import Workspace
 from tests.llm.made_up import with_clashing_columns
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 
@@ -68,6 +69,22 @@ def test_ties_copies_zeros_and_mixed_lengths(spark, mining, block_components):
     assert_rows(triples, pair_by_pair(rows, 5, mining))
 
 
+def test_lower_thresholds_take_fewer_turns_and_each_block_is_one_task(spark, monkeypatch):
+    hold_in_turns, turns = Workspace.hold_in_turns, []
+
+    def counted(work, parts):
+        turns.append(list(parts))
+        return hold_in_turns(work, turns[-1])
+
+    monkeypatch.setattr(Workspace, "hold_in_turns", counted)
+    rows = [(n, [math.cos(n / 9), math.sin(n / 9), 0], n % 3) for n in range(112)]
+    rows += [(200, [0, 0, 1], 7), (201, [0.8, 0, 0.6], 7), (203, [0.8, 0, 0.35], 8)]
+    triples = mine_negatives(vectors(spark, rows), F.col("vec_id") % 2 == 0, block_components=60)
+    assert_rows(triples, pair_by_pair(rows, 2))
+    assert list(map(len, turns)) == [3, 1, 1, 3, 1, 1]
+    assert "hashpartitioning(block" not in plan_of(turns[0][0])
+
+
 def test_unusable_and_repeated_rows(spark):
     usable = [(0, [1.0, 0.0], 1), (1, [1.0, 1.0], 1), (2, [0.75, 0.0], 2), (3, [0.5, 0.0], 2), (4, [0.99, 0.0], 2)]
     unusable = [(None, [0.9, 0], 2), (5, [0.9, 0], None), (6, None, 2), (7, [0.9, None], 2), (8, [0.9, math.nan], 2)]
