@@ -102,8 +102,8 @@ class KeptMarks:
 
 
 def _per_load(reviews: DataFrame, version: int, since: int) -> DataFrame:
-    newest = reviews.groupBy("item_id", "load_id").agg(F.expr("max(post_timestamp) AS mark"))
-    return newest.selectExpr("item_id", "load_id AS review_load", "mark", f"{version}L AS version", f"{since}L AS since")
+    newest = reviews.groupBy("item_id", F.expr("load_id AS review_load")).agg(F.expr("max(post_timestamp) AS mark"))
+    return newest.selectExpr("*", f"{version}L AS version", f"{since}L AS since")
 
 
 def _in_force(rows: DataFrame) -> DataFrame:

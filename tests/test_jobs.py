@@ -9,11 +9,12 @@ import pytest
 from productlake.jobs import enrich, upkeep
 from productlake.jobs import pages as page_jobs
 from productlake.jobs.load import FINISHED_MONTHS, Load, load_month_by_month
-from productlake.operators.increments import KeyCollision, stable_keys
+from productlake.operators.increments import KeyCollision, marks, stable_keys
 from productlake.plans import all_queries, duckdb_sql, loads
 from productlake.session import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from productlake.sources import tables
 from productlake.sources.feeds import Dataset
+from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from tests.support import one_by_one
 from tests.support.compare import assert_rows, contents, rows_of, run_duckdb, settings, started_together
@@ -47,6 +48,20 @@ def loaded(spark, messy_shop, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def state(data):
+    """All rows in a store's folder. Its marks are a log of every attempt, so they count by what they say."""
+
+    def of(folder):
+        store = Store.working_copy(data, folder)
+        kept = rows_of(store.marks.read())
+        assert_rows(marks(store.read(tables.REVIEWS)), kept)
+        rows = {key: count for key, count in contents(folder).items() if key[0].stem != PRODUCT_MARKS.name}
+        return rows, set(kept)
+
+    return of
+
+
 @pytest.fixture(scope="class")
 def second_runs(spark, request, tmp_path_factory):
     outputs = tmp_path_factory.mktemp("outputs")
@@ -72,25 +87,29 @@ class TestQueriesThatWrite:
 @pytest.mark.parametrize(
     "table", [tables.GRANULAR_CATEGORIES, tables.PRODUCTS, tables.PRICES, tables.REVIEWS], ids=lambda t: t.name
 )
-def test_a_load_that_crashes_in_mid_write_is_completed_by_its_retry(spark, messy_shop, tmp_path, loaded, crash, table):
+def test_a_load_that_crashes_in_mid_write_is_completed_by_its_retry(
+    spark, messy_shop, tmp_path, loaded, crash, state, table
+):
     with crash(table):
         loads.load_scraped_records(spark, messy_shop, str(tmp_path))
     loads.load_scraped_records(spark, messy_shop, str(tmp_path))
-    assert contents(tmp_path) == contents(loaded)
+    assert state(tmp_path) == state(loaded)
 
 
 @pytest.mark.parametrize(
     "job, table", [(loads.scrape_site_load, tables.PRICES), (loads.scrape_catalog_load, tables.PRODUCTS)]
 )
-def test_a_scrape_that_crashes_in_mid_write_is_completed_by_its_retry(spark, messy_shop, tmp_path, crash, job, table):
+def test_a_scrape_that_crashes_in_mid_write_is_completed_by_its_retry(
+    spark, messy_shop, tmp_path, crash, state, job, table
+):
     expected = rows_of(job(spark, messy_shop, str(tmp_path / "undisturbed")))
     with crash(table):
         job(spark, messy_shop, str(tmp_path / "crashed"))
     assert_rows(job(spark, messy_shop, str(tmp_path / "crashed")), expected)
-    assert contents(tmp_path / "crashed") == contents(tmp_path / "undisturbed")
+    assert state(tmp_path / "crashed") == state(tmp_path / "undisturbed")
 
 
-def test_a_load_writes_parents_first_and_repeats_its_ids(spark, messy_shop, tmp_path, loaded, monkeypatch):
+def test_a_load_writes_parents_first_and_repeats_its_ids(spark, messy_shop, tmp_path, loaded, state, monkeypatch):
     finished, append = [], Store.append
 
     def watched(store, table, rows, load_id):
@@ -100,8 +119,8 @@ def test_a_load_writes_parents_first_and_repeats_its_ids(spark, messy_shop, tmp_
 
     monkeypatch.setattr(Store, "append", watched)
     loads.load_scraped_records(spark, messy_shop, str(tmp_path))
-    assert set(finished) == {*tables.PRODUCT_TABLES, tables.QUARANTINED_RECORDS}
-    assert contents(tmp_path) == contents(loaded)
+    assert set(finished) == {*tables.PRODUCT_TABLES, tables.QUARANTINED_RECORDS, PRODUCT_MARKS}
+    assert state(tmp_path) == state(loaded)
 
 
 @pytest.mark.parametrize("table", tables.PRODUCT_TABLES, ids=lambda table: table.name)
@@ -115,19 +134,21 @@ def test_loaded_rows_keep_the_tables_rules(data, loaded, table):
         assert {(row[column],) for row in added} - {(None,)} <= set(rows_of(store.read(parent).select(*parent.key)))
 
 
-def test_the_same_records_under_another_load_id_add_nothing(data, store, tmp_path, loaded):
+def test_the_same_records_under_another_load_id_add_nothing(data, store, tmp_path, loaded, state):
     for load_id in ("records", "once more"):
         Load(store, load_id).run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
-    assert contents(tmp_path) == contents(loaded)
+    assert state(tmp_path) == state(loaded)
 
 
 @pytest.mark.parametrize("small_batch_keys", [0, 1_000_000])
-def test_loading_into_large_tables_gives_the_same_rows(data, store, tmp_path, loaded, monkeypatch, small_batch_keys):
+def test_loading_into_large_tables_gives_the_same_rows(
+    data, store, tmp_path, loaded, state, monkeypatch, small_batch_keys
+):
     monkeypatch.setattr("productlake.sources.store.LARGE_TABLE_BYTES", -1)
     monkeypatch.setattr("productlake.sources.store.SMALL_BATCH_KEYS", small_batch_keys)
     for _ in range(2):
         Load(store, "records").run(data.scraped_products, data.scraped_reviews, data.currency_symbols)
-    assert contents(tmp_path) == contents(loaded)
+    assert state(tmp_path) == state(loaded)
 
 
 def test_a_restart_skips_finished_months_and_completes_the_broken_one(data, store):
