@@ -67,11 +67,14 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of ``duplicate_classes``, that with the lowest id, and all rows without an id.
 
-    Of several rows with that id, one whose text has the lowest hash stays.
+    Of several rows with that id, one whose text has the lowest hash stays. Rows that are in no doubt are not shuffled.
     """
-    kept = duplicate_classes(docs, likeness).where("doc_id = class_id").select("doc_id")
-    one_per_id = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
-    return docs.where("doc_id IS NULL").union(one_per_id.join(kept, "doc_id", "left_semi").select("row.*"))
+    dropped = _followers(duplicate_links(docs, likeness)).select("doc_id")
+    doubts = Workspace(docs.sparkSession).hold(dropped.union(_repeated_ids(docs)))
+    doubtful, clear = sift(docs.where("doc_id IS NOT NULL"), doubts)
+    one_per_id = doubtful.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+    kept = one_per_id.join(dropped, "doc_id", "left_anti").select("row.*")
+    return clear.union(kept).union(docs.where("doc_id IS NULL"))
 
 
 def _followers(links: DataFrame) -> DataFrame:
