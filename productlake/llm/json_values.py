@@ -94,6 +94,8 @@ def violations(value: Column, schema: Mapping, exempt: str, path: str = "$") ->
 def _checked(schema: Mapping, path: str) -> Mapping:
     if unknown := schema.keys() - CHECKED - ANNOTATIONS:
         raise ValueError(f"The schema at {path} has keywords that cannot be checked: {', '.join(sorted(unknown))}.")
+    if empty := [keyword for keyword in COMBINATIONS if not schema.get(keyword, True)]:
+        raise ValueError(f"The schema at {path} lists no schemas under {', '.join(empty)}.")
     return schema
 
 
