@@ -64,8 +64,8 @@ class KMeansTree:
 
 def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Measured from one of the centres, so that rounding does not blur vectors that lie very close together."""
-    vectors, centers = vectors - centers[0], centers - centers[0]
-    return (np.square(centers).sum(axis=1) - 2 * (vectors @ centers.T)).argmin(axis=1)
+    offsets = centers - centers[0]
+    return ((offsets * (centers + centers[0])).sum(axis=1) - 2 * (vectors @ offsets.T)).argmin(axis=1)
 
 
 def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from productlake.llm.arrays import from_lists
 from productlake.llm.grown_tree import GrownTree, IndexShape, hashed_sample, in_lanes, matrix
 from productlake.llm.workspace import Workspace
 from productlake.operators.keyed import union_all
@@ -21,7 +22,7 @@ from productlake.operators.keyed import union_all
 WIDENING = 1.15
 # A trial through subtrees is a Spark job, so fewer are made.
 DEEP_WIDENING = 1.5
-QUERIES_AT_ONCE = 256
+VALUES_AT_ONCE = 2**22
 ROUNDING = 1e-12
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 FOUND_COLUMNS = "query_id long, vec_id long, score double"
@@ -146,24 +147,30 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.T
     if not len(rows) or not len(queries):
         return FOUND.empty_table()
     vectors, ids = matrix(rows, -1), rows["vec_id"].to_numpy()
-    leaves = rows["leaf"].to_numpy() if "leaves" in queries.column_names else None
-    norms, found = np.square(vectors).sum(axis=1), []
-    for some in queries.to_batches(QUERIES_AT_ONCE):
-        points = matrix(some, vectors.shape[1])
-        for row, (query_id, point, products) in enumerate(zip(some["vec_id"].to_numpy(), points, points @ vectors.T)):
-            allowed = ids != query_id
-            if leaves is not None:
-                allowed &= np.isin(leaves, some["leaves"][row].values.to_numpy())
-            (close,) = allowed.nonzero()
-            if len(close) > k:
-                rough, error = norms[close] - 2 * products[close], ROUNDING * (norms[close] + point @ point)
-                close = close[~(rough - error > np.partition(rough + error, k - 1)[k - 1])]
-            scores = np.sqrt(np.square(vectors[close] - point).sum(axis=1))
-            best = np.lexsort((ids[close], scores))[:k]
-            found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
+    norms, last, found = np.square(vectors).sum(axis=1), min(k, len(rows)) - 1, []
+    for some in queries.to_batches(ceil(VALUES_AT_ONCE / vectors.size)):
+        points, query_ids = matrix(some, vectors.shape[1]), some["vec_id"].to_numpy()
+        allowed = query_ids[:, None] != ids
+        if "leaves" in some.column_names:
+            allowed &= _is_visited(some["leaves"], rows["leaf"].to_numpy())
+        rough, error = norms - 2 * (points @ vectors.T), ROUNDING * np.add.outer(np.square(points).sum(axis=1), norms)
+        limits = np.partition(np.where(allowed, rough + error, np.inf), last)[:, [last]]
+        asking, close = np.nonzero(allowed & ~(rough - error > limits))
+        scores = np.sqrt(np.square(vectors[close] - points[asking]).sum(axis=1))
+        best = np.lexsort((ids[close], scores, asking))[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
+        found.append((query_ids[asking[best]], ids[close[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=FOUND)
 
 
+def _is_visited(lists: pa.ListArray, leaves: np.ndarray) -> np.ndarray:
+    """For each query's list and each row's leaf in one cell, whether the list has the leaf."""
+    listed, lengths = from_lists(lists)
+    distinct, numbers = np.unique(np.append(listed, leaves), return_inverse=True)
+    visited = np.zeros((len(lengths), len(distinct)), bool)
+    visited[np.repeat(np.arange(len(lengths)), lengths), numbers[: len(listed)]] = True
+    return visited[:, numbers[len(listed) :]]
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     ranks = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", ranks).where(F.col("rank") <= k)
