@@ -164,14 +164,23 @@ def _parse(fetches: DataFrame, wanted: DataFrame, scratch: Scratch, *kinds: str)
 
 
 def _parse_until_capped(fetches: DataFrame, queue: DataFrame, scratch: Scratch) -> DataFrame:
-    """The item pages of each walk, parsed in widening turns until enough are readable. None is parsed twice."""
-    items = _parse(fetches, queue.where("turn = 0").select(*PAGE), scratch, "item")
+    """The item pages of each walk, parsed in widening turns until enough are readable. None is parsed twice.
+
+    Every turn scans the fetches, so one that has half of the entries that are left takes the others along.
+    """
+    left, items = queue, None
     for turn in count():
-        left = crawl.unfilled_walks(queue, crawl.readable_products(items), turn)
-        if left.isEmpty():
+        due, waiting = left.selectExpr(f"count_if(turn = {turn})", "count(*)").first()
+        is_last = 2 * due >= waiting
+        wanted = (left if is_last else left.where(f"turn = {turn}")).select(*PAGE)
+        if items is None:
+            items = _parse(fetches, wanted, scratch, "item")
+        elif waiting:
+            unparsed = scratch.hold(wanted.distinct().join(items, PAGE, "left_anti"))
+            items = items.unionByName(_parse(fetches, unparsed, scratch, "item"))
+        if is_last:
             return items
-        due = left.where(f"turn = {turn + 1}").select(*PAGE).distinct().join(items, PAGE, "left_anti")
-        items = items.unionByName(_parse(fetches, scratch.hold(due), scratch, "item"))
+        left = crawl.unfilled_walks(queue, crawl.readable_products(items), turn)
 
 
 def _walk(runs: DataFrame, fetches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
