@@ -72,6 +72,7 @@ ARGUMENTS = {
     "--refusal-rate": dict(
         type=float, default=DEFAULT_REFUSAL_RATE, help="the share of texts in learned languages to risk (%(default)s)"
     ),
+    "--hold-back": dict(action="store_true", help="keep reviews in unlearned languages pending, without an empty tag"),
     "--retry-held-back": dict(action="store_true", help="also judge the reviews that earlier runs held back"),
     "--names-from": dict(help="Parquet files of (text, lang) that name the languages which the store's tags do not"),
     "--groups-from": dict(help="keep the groups of this saved detector, and only name more of them"),
@@ -179,7 +180,8 @@ def stream_pages(spark: SparkSession, options: Options) -> None:
 def train_detector(spark: SparkSession, options: Options) -> None:
     """Learn a language detector from any table of texts and languages, and save it in the store."""
     corpus = feeds.read_checked(spark, options.corpus, feeds.LABELLED_TEXTS)
-    if not enrich.train_from_corpus(_store(spark, options), corpus, options.detector).model.labels:
+    detector = enrich.train_from_corpus(_store(spark, options), corpus, options.detector, holds_back=options.hold_back)
+    if not detector.model.labels:
         raise SystemExit("The corpus has no text with a language.")
 
 
@@ -286,7 +288,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     load_html: f"{_STORE} --load-id --html --symbols --output",
     load_records: f"{_STORE} --load-id --products --reviews --symbols --output",
     stream_pages: f"{_STORE} --pages --symbols --every --files-per-batch --bytes-per-batch --archive",
-    train_detector: f"{_STORE} --corpus --detector",
+    train_detector: f"{_STORE} --corpus --detector --hold-back",
     tag_languages: f"{_STORE} --load-id --max-reviews --detector --detector-store --whole-texts --output",
     tag_known_languages: f"{_STORE} --load-id --max-reviews --detector --refusal-rate --retry-held-back --output",
     discover_languages: f"{_STORE} --load-id --detector --names-from --groups-from --samples --output",

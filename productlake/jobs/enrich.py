@@ -9,6 +9,7 @@ from productlake.functions.text import has_letter
 from productlake.operators import calibration, languages, replies
 from productlake.operators.calibration import DEFAULT_REFUSAL_RATE, CalibratedDetector, Calibration, EvidenceModel
 from productlake.operators.discovery import GroupDetector
+from productlake.operators.function_words import FunctionWords, VotingDetector
 from productlake.operators.keyed import union_all
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, LanguageDetector, Reading
 from productlake.session import in_parallel
@@ -34,9 +35,15 @@ SAVED_DETECTORS = Table(
         ceiling="double",
         min_familiarity="double",
         of_groups="boolean",
+        holds_back="boolean",
     ),
     key=("load_id",),
 )
+FUNCTION_WORDS = Table(
+    "function_words",
+    dict(language_name="string", is_learned="boolean", words="array<string>"),
+    key=("load_id", "language_name", "is_learned"),
+)
 
 # The reviews in which a detector found none of its languages: work for a general language service.
 HELD_BACK = Table(
@@ -80,6 +87,8 @@ def save_detector(store: Store, detector: LanguageDetector, name: str) -> None:
     """Write a detector's language profiles for later runs. One that has learned nothing is not worth keeping."""
     if detector.model.labels:
         store.insert(LANGUAGE_PROFILES, detector.model.profiles(), name)
+        if isinstance(detector, VotingDetector):
+            store.insert(FUNCTION_WORDS, detector.words.to_rows(store.spark), name)
         settings = {option: F.lit(value) for option, value in detector.settings().items()}
         store.insert(SAVED_DETECTORS, store.spark.range(1, numPartitions=1).withColumns(settings), name)
 
@@ -96,18 +105,26 @@ def load_detector(store: Store, name: str = "default") -> LanguageDetector | Non
         curve = Calibration(saved.temperature, saved.ceiling)
         return CalibratedDetector(EvidenceModel(profiles), curve, saved.min_familiarity)
     reading = Reading(saved.max_chars, saved.ignore_case, bool(saved.own_scripts_only), bool(saved.words_only))
-    return LanguageDetector(profiles, reading)
+    plain = LanguageDetector(profiles, reading)
+    if saved.holds_back is None:
+        return plain
+    return VotingDetector(plain, FunctionWords.from_rows(store.added_by(FUNCTION_WORDS, name)), saved.holds_back)
 
 
 def train_from_corpus(
-    store: Store, corpus: DataFrame, name: str = "default", reading: Reading = languages.WHOLE_TEXT_IN_OWN_SCRIPTS
+    store: Store,
+    corpus: DataFrame,
+    name: str = "default",
+    reading: Reading = languages.WHOLE_TEXT_IN_OWN_SCRIPTS,
+    holds_back: bool = False,
 ) -> LanguageDetector:
     """The store's detector of that name. If there is none, it is learned from a ``(text, lang)`` table and saved.
 
-    This is how a store without any tags gets its first ones.
+    This is how a store without any tags gets its first ones. A review in a language that the corpus lacks gets a tag
+    without language or, from a detector that ``holds_back``, stays pending.
     """
     if (detector := load_detector(store, name)) is None:
-        detector = LanguageDetector.train(spread(languages.corpus_examples(corpus), "review_text"), reading)
+        detector = VotingDetector.train(spread(languages.corpus_examples(corpus), "review_text"), reading, holds_back)
         save_detector(store, detector, name)
     return detector
 

@@ -131,8 +131,8 @@ def redetect_suspect_tags(spark: SparkSession, data_dir: str, out_dir: str | Non
 def tag_new_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag all reviews of a store that has no tags yet, with a detector learned from the folder's ``documents``.
 
-    Each review is judged on its own. One in a script that the corpus lacks gets a tag without language, but a relative
-    of a learned language is taken for it; ``discover_review_languages`` tells them apart.
+    Each review is judged on its own. It gets a tag without language if the corpus lacks its script, or if its function
+    words and letters speak for a language that the corpus lacks, as those of Portuguese do against Spanish.
     """
     data, store = Dataset(spark, data_dir), Store(spark, out_dir or unused_path(spark, "store"))
     detector, _ = in_parallel(
