@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.text import has_letter
+from productlake.jobs.pending import Pending, search_changed_ranges
 from productlake.operators import calibration, languages, replies
 from productlake.operators.calibration import DEFAULT_REFUSAL_RATE, CalibratedDetector, Calibration, EvidenceModel
 from productlake.operators.discovery import GroupDetector
@@ -205,7 +206,7 @@ def enrich(
 
     ``detector`` is one itself or the name of a saved one. The work is chosen as if this load had written nothing
     yet, so a retry completes the same reviews and never spends the budget twice. It is chosen by ids alone. New reviews
-    have the highest, so the texts of earlier loads are not even read.
+    have the highest, so the texts of earlier loads are not even read, and in a large store their ids are not shuffled.
 
     A review whose language cannot be told gets a tag without language, so that no later run picks it again.
     A store with nothing to learn from would use up all its reviews that way, which takes ``allow_untrained``.
@@ -215,22 +216,22 @@ def enrich(
     reviews = store.read(REVIEWS)
     tags = union_all(store.apart_from(table, load_id).select("review_id") for table in settled)
 
-    def find_work(scratch: Scratch) -> tuple[DataFrame, int | None, int | None]:
-        affordable = reviews.select("review_id").where(languages.within_budget(reviews, tags, budget))
-        ids = scratch.hold(affordable.join(tags, "review_id", "left_anti"))
-        return ids, *ids.selectExpr("min(review_id)", "max(review_id)").first()
+    def find_work(scratch: Scratch) -> Pending:
+        if store.is_large(REVIEWS):
+            return search_changed_ranges(store, reviews, tags, load_id, scratch).first(budget)
+        return Pending.among(reviews, tags, scratch).first(budget)
 
     def find_detector() -> LanguageDetector:
         return saved_detector(store, detector) if isinstance(detector, str) else detector
 
     with Scratch(store.spark) as scratch:
-        (ids, lowest, highest), chosen = in_parallel(store.spark, lambda: find_work(scratch), find_detector)
-        if lowest is None:
+        work, chosen = in_parallel(store.spark, lambda: find_work(scratch), find_detector)
+        if not work.size:
             return False
         if not (chosen.model.labels or allow_untrained):
             raise ValueError("The store has no tagged reviews to learn from.")
-        in_range = chosen.reading.shorten(reviews.where(F.col("review_id").between(lowest, highest)))
-        tag_reviews(store, languages.with_ids(spread(in_range, "review_id"), ids), chosen, load_id)
+        in_range = chosen.reading.shorten(reviews.where(F.col("review_id").between(work.lowest, work.highest)))
+        tag_reviews(store, languages.with_ids(spread(in_range, "review_id"), work.ids), chosen, load_id)
     return True
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productlake.jobs import corrections, discovery, enrich
+from productlake.jobs.pending import search_changed_ranges
 from productlake.operators import languages, replies
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, VERBATIM_OPENING, WHOLE_TEXT, LanguageDetector
 from productlake.session import in_parallel
 from productlake.sources.feeds import LABELLED_TEXTS, Dataset, spread
-from productlake.sources.files import materialize, unused_path
+from productlake.sources.files import Scratch, materialize, unused_path
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS
 
@@ -26,6 +27,19 @@ def pending_reviews(spark: SparkSession, data_dir: str, budget: int | None = DEF
     return languages.untagged(excerpts, data.review_languages)
 
 
+def pending_after_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a review feed's edits, and list the reviews that then wait for a language: never tagged, or rewritten.
+
+    Only the ranges of ids in which reviews and tags differ are joined, and later searches skip those found settled.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    corrections.apply_edits(store, data.scraped_reviews, "edits")
+    pending = search_changed_ranges(store, store.read(REVIEWS), store.read(REVIEW_LANGUAGES), "search", Scratch(spark))
+    explained = pending.ids.join(store.added_by(corrections.REVIEW_EDITS, "edits"), "review_id", "left")
+    return explained.selectExpr("review_id", "IF(tags_removed > 0, 'rewritten', 'never_tagged') AS reason")
+
+
 def enrich_review_languages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: int | None = DEFAULT_BUDGET
 ) -> DataFrame:

@@ -115,6 +115,10 @@ class Store:
         exported = 0 if self._base_rows(folder) is None else self.base.size_of(table)
         return exported + sum(layer.size() for layer in folder.layers)
 
+    def is_large(self, table: Table) -> bool:
+        """Whether the table has buckets or so many bytes that it pays to narrow it down before a join."""
+        return self._is_worth_probing(self.folder(table))
+
     def written(self, table: Table, needed: DataFrame | None = None) -> DataFrame:
         """The rows that were written to this store, leaving out those of its base."""
         folder = self.folder(table)
@@ -327,7 +331,7 @@ class Store:
     @contextmanager
     def _steady(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         """Rows for a large table are read for their keys as well, so they are computed once beforehand."""
-        if self._is_worth_probing(self.folder(table)):
+        if self.is_large(table):
             with files.Scratch(self.spark) as scratch:
                 yield scratch.hold(rows)
         else:
