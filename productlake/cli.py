@@ -21,6 +21,7 @@ from productlake.sources.saved_pages import read_saved_pages
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, STORE_TABLES
 from productlake.streaming.pages import start_page_load
+from productlake.streaming.reviews import start_review_edits
 
 Options = argparse.Namespace
 
@@ -237,6 +238,13 @@ def apply_edits(spark: SparkSession, options: Options) -> DataFrame:
     return corrections.edit_report(store, options.load_id)
 
 
+def stream_edits(spark: SparkSession, options: Options) -> None:
+    """Update the stored reviews from the record files that have arrived since the last time, or as they come."""
+    bounds = options.files_per_batch, options.bytes_per_batch
+    records = feeds.read_stream(spark, options.edits, feeds.SCRAPED_REVIEWS, *bounds, archive=options.archive)
+    start_review_edits(records, _store(spark, options), options.every).awaitTermination()
+
+
 def redetect_tags(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the language tags that their review's text clearly contradicts."""
     store = _store(spark, options)
@@ -296,6 +304,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",
     apply_edits: f"{_STORE} --load-id --edits --output",
+    stream_edits: f"{_STORE} --edits --every --files-per-batch --bytes-per-batch --archive",
     redetect_tags: f"{_STORE} --load-id --output",
     merge_store: f"{_STORE} --load-id --source --output",
     convert_prices: f"{_STORE} --load-id --output",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from productlake.operators.keyed import first_per_key, lookup
 from productlake.operators.languages import suspect_tags
-from productlake.operators.reviews import EDITABLE, edited_reviews
+from productlake.operators.reviews import EDITABLE, edited_reviews, latest_values
 from productlake.sources.feeds import spread
 from productlake.sources.files import Scratch
 from productlake.sources.store import Store
@@ -29,14 +29,19 @@ TAG_REPLACEMENTS = Table(
 
 
 def apply_edits(store: Store, review_records: DataFrame, load_id: str) -> None:
-    """Update the stored reviews that the records show changed. One with a new text loses its language tags.
+    """Update the stored reviews that their latest record shows changed."""
+    apply_values(store, latest_values(review_records), load_id)
+
+
+def apply_values(store: Store, shown: DataFrame, load_id: str) -> None:
+    """Give stored reviews the values of their site review's row. One with a new text loses its language tags.
 
     Tags go before their review changes. Wherever a run stops, the reviews that it has not reached still differ
     from their records, so the next run finds them again, and once all agree nothing more happens.
     """
     with Scratch(store.spark) as scratch:
-        stored = store.read(REVIEWS, needed=review_records.select("item_id"))
-        edited = scratch.hold(edited_reviews(stored, review_records))
+        stored = store.read(REVIEWS, needed=shown.select("item_id"))
+        edited = scratch.hold(edited_reviews(stored, shown))
         rewritten = edited.where("text_changed").select("review_id")
         outdated = lookup(store.read(REVIEW_LANGUAGES, needed=rewritten), rewritten, ["review_id"], "left_semi")
         counts = outdated.groupBy("review_id").agg(F.expr("count(*) AS tags_removed"))

@@ -11,6 +11,9 @@ from productlake.sources.tables import REVIEWS
 
 STARS = "IF(review_rating BETWEEN 1 AND 5, review_rating, NULL)"
 EDITABLE = ("review_title", "review_text", "post_timestamp", "review_rating")
+# For each of these, the column that holds the time and id of the record from which its value comes.
+VERSIONS = {name: f"{name}_version" for name in EDITABLE}
+_SITE_REVIEW, _RECORD_ORDER = ["item_id", "user_id"], ["scraped_at", "record_id"]
 
 # Rows with equal item and site id are copies of one review. Site id 0 is unknown: each such row stands alone.
 _ALONE = "IF(user_id = 0, review_id, NULL) AS alone"
@@ -44,16 +47,42 @@ def survivors(reviews: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def edited_reviews(reviews: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored rows that their site review's latest record changes, as changed, and whether ``text_changed``.
+def _shown_values(records: DataFrame) -> DataFrame:
+    """The editable values of identified records as they would be stored. A rating counts only as 1 to 5 stars."""
+    known = records.where("item_id IS NOT NULL AND user_id <> 0").select(*_SITE_REVIEW, *_RECORD_ORDER, *EDITABLE)
+    rated = known.withColumn("review_rating", whole_number("review_rating", max_digits=1))
+    return REVIEWS.fit(rated.withColumn("review_rating", F.expr(STARS)))
+
+
+def latest_values(records: DataFrame) -> DataFrame:
+    """The editable values of each site review's latest record."""
+    return last_per_key(_shown_values(records), _SITE_REVIEW, _RECORD_ORDER)
 
-    A value that the record lacks stays as it is stored, and so does the rating unless the record has 1 to 5 stars.
+
+def unsuperseded_values(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per site review, each editable value from the latest record that has one, and the ``VERSIONS`` now known.
+
+    ``seen`` has one row of such versions per site review. A value is null where it tells of a later record.
     """
-    site_review, order = ["item_id", "user_id"], ["scraped_at", "record_id"]
-    known = records.where("item_id IS NOT NULL AND user_id <> 0").select(*site_review, *order, *EDITABLE)
-    rated = known.withColumn("review_rating", whole_number("review_rating", max_digits=1))
-    latest = last_per_key(REVIEWS.fit(rated.withColumn("review_rating", F.expr(STARS))), site_review, order)
-    matched = lookup(reviews, latest.select(*site_review, F.struct(*EDITABLE).alias("new")), site_review, "inner")
+    stamps = {name: F.when(F.isnotnull(name), F.struct(*_RECORD_ORDER)) for name in EDITABLE}
+    newest = _shown_values(records).groupBy(*_SITE_REVIEW).agg(
+        *(F.max_by(name, stamp).alias(name) for name, stamp in stamps.items()),
+        *(F.max(stamp).alias(VERSIONS[name]) for name, stamp in stamps.items()),
+    )
+    earlier = seen.select(*_SITE_REVIEW, F.struct(*VERSIONS.values()).alias("seen"))
+    return newest.join(earlier, _SITE_REVIEW, "left").selectExpr(
+        *_SITE_REVIEW,
+        *(f"IF({version} < seen.{version}, NULL, {name}) AS {name}" for name, version in VERSIONS.items()),
+        *(f"greatest({version}, seen.{version}) AS {version}" for version in VERSIONS.values()),
+    )
+
+
+def edited_reviews(reviews: DataFrame, shown: DataFrame) -> DataFrame:
+    """The stored rows that their site review's row in ``shown`` changes, as changed, and whether ``text_changed``.
+
+    A value that is null there stays as it is stored.
+    """
+    matched = lookup(reviews, shown.select(*_SITE_REVIEW, F.struct(*EDITABLE).alias("new")), _SITE_REVIEW, "inner")
     values = {name: F.coalesce(f"new.{name}", name) for name in EDITABLE}
     changes = {name: ~value.eqNullSafe(F.col(name)) for name, value in values.items()}
     changed = matched.where(F.greatest(*changes.values()))

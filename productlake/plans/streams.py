@@ -8,15 +8,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from productlake.jobs.corrections import REVIEW_EDITS
 from productlake.jobs.enrich import saved_detector
+from productlake.operators.languages import with_ids
+from productlake.operators.reviews import EDITABLE
 from productlake.session import in_parallel
 from productlake.sources.feeds import Dataset
-from productlake.sources.files import Scratch
+from productlake.sources.files import Scratch, materialize
 from productlake.sources.replay import Replay, play, seconds_of
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS
 from productlake.streaming import pages, prices, reviews
-from productlake.streaming.batches import written_by_job
+from productlake.streaming.batches import TIDY_EVERY, written_by_job
 
 
 @contextmanager
@@ -53,6 +56,23 @@ def stream_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.selectExpr("item_id", "user_id", "source_id AS record_id", "scraped_at", "post_timestamp")
 
 
+def stream_review_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Update stored reviews from a stream of scrapes, and list those that end up other than they were exported.
+
+    Each value is the last that any record shows. The replay is long enough for the job to merge its small files.
+    """
+    with _opened(spark, data_dir, out_dir) as (data, store, folder):
+        replay = Replay(data.scraped_reviews, "record_id", f"{folder}/review_edits", deliveries=TIDY_EVERY)
+        play(lambda records: reviews.start_review_edits(records, store), replay)
+    edited = materialize(store.read(REVIEW_EDITS).select("review_id").distinct())
+    old, new = (
+        with_ids(rows, edited).selectExpr("review_id", f"struct({', '.join(EDITABLE)}) AS {name}")
+        for name, rows in (("old", data.reviews), ("new", store.read(REVIEWS)))
+    )
+    changed = old.join(new, "review_id").where("old <> new")
+    return changed.selectExpr("review_id", "new.*", "NOT old.review_text <=> new.review_text AS text_changed")
+
+
 def stream_attach_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match a stream of reviews with a stream of visits, and list the reviews under their visit's product.
 

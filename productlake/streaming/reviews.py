@@ -1,17 +1,20 @@
-"""Streaming jobs on reviews: keeping the new ones, filing them under their product, and tagging their language."""
+"""Streaming jobs on reviews: keeping new ones, following edits, filing them by product, and tagging their language."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from productlake.jobs.corrections import REVIEW_EDITS, apply_values
 from productlake.jobs.enrich import HELD_BACK, tag_reviews
 from productlake.jobs.load import Load
 from productlake.operators.increments import IS_FRESH, SITE_REVIEW, marks, with_advancing_mark
-from productlake.operators.keyed import lookup, union_all
+from productlake.operators.keyed import last_per_key, lookup, union_all
 from productlake.operators.languages import LanguageDetector, untagged
 from productlake.operators.records import review_rows, screen_reviews
+from productlake.operators.reviews import VERSIONS, unsuperseded_values
 from productlake.session import cached, in_parallel
 from productlake.sources.feeds import SCRAPED_REVIEWS, spread
+from productlake.sources.files import Scratch
 from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from productlake.sources.tables import QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS, Table
@@ -28,6 +31,19 @@ MARKS = Table(
     bucket_by=("item_id",),
 )
 
+# From which record each value of a site review was last taken. Its row of the highest batch_no is current.
+VALUE_VERSIONS = Table(
+    "review_value_versions",
+    dict(
+        item_id="string",
+        user_id="bigint",
+        **dict.fromkeys(VERSIONS.values(), "struct<scraped_at:timestamp_ntz,record_id:bigint>"),
+        batch_no="bigint",
+    ),
+    key=("batch_no", *SITE_REVIEW),
+    bucket_by=("user_id", "item_id"),
+)
+
 _VISIT, _RECORD = ("scrape_id",), ("scrape_id", "record_id")
 VISITS = Table("visits", dict(scrape_id="bigint", item_id="string", item_name="string"), _VISIT, bucket_by=_VISIT)
 EARLY_REVIEWS = Table("early_reviews", SCRAPED_REVIEWS, _RECORD, bucket_by=_VISIT)
@@ -71,6 +87,29 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
     return start_job(records, store, NEW_REVIEWS, write_batch, tables, every)
 
 
+def start_review_edits(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep the title, text, time and rating of stored reviews as the shop last showed them, in any order of arrival.
+
+    Each value comes from the latest record that has one, so neither a late record nor a cut between batches changes
+    the values in the end. A review loses its tags whenever its text changes, and its product's mark follows its time.
+    A record of a review that is not stored when it arrives changes nothing.
+    """
+
+    def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
+        with cached(batch), Scratch(store.spark) as scratch:
+            log = store.read(VALUE_VERSIONS, needed=batch.select(*SITE_REVIEW)).where(f"batch_no < {batch_no}")
+            shown = scratch.hold(unsuperseded_values(batch, last_per_key(log, SITE_REVIEW, ["batch_no"])))
+            in_parallel(
+                store.spark,
+                lambda: apply_values(store, shown, load_id),
+                lambda: store.insert(VALUE_VERSIONS, shown.selectExpr("*", f"{batch_no}L AS batch_no"), load_id),
+            )
+
+    tables = dict.fromkeys([REVIEWS, REVIEW_LANGUAGES, REVIEW_EDITS], keep_all)
+    tables |= {VALUE_VERSIONS: keep_latest(SITE_REVIEW), PRODUCT_MARKS: keep_marks}
+    return start_job(records, store, "review_edits", write_batch, tables, every)
+
+
 def start_attaching(
     review_records: DataFrame, product_records: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
