@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from productlake.llm.arrays import from_lists
 from productlake.llm.norm_bounded_index import ROUNDING, NormBoundedIndex
+from productlake.llm.score_windows import ScoreWindows
 from productlake.llm.workspace import Workspace
 from productlake.operators.keyed import union_all
 
 BLOCK_COMPONENTS = 2**21
-PAIRS_AT_ONCE = 2**18
+# The partial scores of one index's rows and this many anchors fit into a core's cache.
+ROWS_PER_INDEX, ANCHORS_AT_ONCE = 512, 128
+ANCHORS_PER_INDEX = 2_048
 # Scores and their differences stay within 64 bits for vectors shorter than this.
 MAX_NORM = 2.0**31
 # The thresholds, as shares of the way from a window's lowest score to its highest.
@@ -142,8 +145,8 @@ class _Search:
         width = self.width
 
         def join_block(block: pa.Table, anchors: pa.Table) -> pa.Table:
-            found = _hits(block, anchors, width, wanted, same_label) if len(block) and len(anchors) else ()
-            return pa.table(list(np.array(list(found), np.int64).reshape(-1, len(_HITS)).T), _HITS)
+            is_idle = not (len(block) and len(anchors))
+            return _HITS.empty_table() if is_idle else _hits(block, anchors, width, wanted, same_label)
 
         schema = ", ".join(f"{name} long" for name in _HITS.names)
         # A block costs far more than its bytes suggest, so each gets a task of its own.
@@ -155,23 +158,37 @@ class _Search:
         return windows.join(best.hint("shuffle_hash"), _WINDOW, "left")
 
 
-def _hits(rows: pa.Table, anchors: pa.Table, width: int, wanted: int, same_label: bool) -> Iterator[tuple]:
-    rows, anchors = rows.sort_by("vec_id"), anchors.sort_by("label")
+def _hits(rows: pa.Table, anchors: pa.Table, width: int, wanted: int, same_label: bool) -> pa.Table:
+    """The best rows of one block for each window. Rows are indexed a few at a time, for the thresholds reached so far.
+
+    In search of positives, anchors are grouped by label and meet only the rows of their group's labels. Otherwise they
+    are grouped by threshold, so that one with a low threshold does not keep every index from omitting dimensions.
+    """
+    rows, names = rows.sort_by("vec_id"), pc.unique(rows["label"])
     ids, anchor_ids = rows["vec_id"].to_numpy(), anchors["anchor_id"].to_numpy()
-    windows, names = anchors["windows"].to_pylist(), pc.unique(rows["label"])
     labels, anchor_labels = (pc.index_in(side["label"], names).fill_null(-1).to_numpy() for side in (rows, anchors))
-    thresholds = np.array([min(window["threshold"] for window in own) for own in windows])
-    reach = (thresholds / np.maximum(anchors["norm"].to_numpy(), 1)).min()
-    index, queries = NormBoundedIndex(_matrix(rows["vector"], width), reach), _matrix(anchors["vector"], width)
-    step = ceil(PAIRS_AT_ONCE / len(rows))
-    for some in (slice(start, start + step) for start in range(0, len(anchors), step)):
-        allowed = ((labels[:, None] == anchor_labels[some]) == same_label) & (ids[:, None] != anchor_ids[some])
-        matches = index.search(queries[some], thresholds[some], allowed)
-        for anchor_id, own, (matched, scores) in zip(anchor_ids[some], windows[some], matches):
-            for window in own if len(matched) else ():
-                inside = np.flatnonzero((window["threshold"] <= scores) & (scores <= window["high"]))
-                for place in inside[np.argsort(-scores[inside], kind="stable")[:wanted]]:
-                    yield anchor_id, window["partner_id"], ids[matched[place]], scores[place]
+    vectors, queries = (_matrix(side["vector"], width) for side in (rows, anchors))
+    counts, norms = pc.list_value_length(anchors["windows"]).to_numpy(), np.maximum(anchors["norm"].to_numpy(), 1)
+    listed = pa.Table.from_struct_array(pc.list_flatten(anchors["windows"]))
+    partner_ids, lows, highs = (listed[name].to_numpy() for name in ("partner_id", "threshold", "high"))
+    windows = ScoreWindows(counts, lows, highs, wanted)
+
+    order = np.argsort(anchor_labels if same_label else windows.thresholds(np.arange(len(anchors))) / norms)
+    for group in _in_parts(order, ANCHORS_AT_ONCE if same_label else ANCHORS_PER_INDEX):
+        members = np.flatnonzero(np.isin(labels, anchor_labels[group])) if same_label else np.arange(len(rows))
+        for indexed in _in_parts(members, ROWS_PER_INDEX):
+            index = NormBoundedIndex(vectors[indexed], (windows.thresholds(group) / norms[group]).min())
+            for some in _in_parts(group, ANCHORS_AT_ONCE):
+                allowed = (labels[indexed, None] == anchor_labels[some]) == same_label
+                allowed &= ids[indexed, None] != anchor_ids[some]
+                matched, asking, scores = index.search(queries[some], windows.thresholds(some), allowed)
+                windows.offer(some[asking], ids[indexed[matched]], scores)
+    numbers, *found = windows.best()
+    return pa.table([np.repeat(anchor_ids, counts)[numbers], partner_ids[numbers], *found], _HITS)
+
+
+def _in_parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -4,12 +4,12 @@ After Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-
 Cauchy-Schwarz inequality, the dimensions not yet seen add at most the product of the two vectors' norms over them.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 BANDS = 4
+COMPONENTS_AT_ONCE = 2**17
 # Bounds are computed in floating point, so they are loosened by this share of the highest possible score.
 ROUNDING = 1e-9
 
@@ -44,29 +44,35 @@ class NormBoundedIndex:
         """Which of the ``allowed`` pairs, given as rows by queries, the bounds cannot rule out.
 
         Scores are accumulated band by band. After each, a pair goes if its remaining norms cannot make up what it
-        lacks, and a row without any pair is skipped in all later lists.
+        lacks, and once no pair is left the later lists are skipped.
         """
         queries = queries[:, self._order].astype(float)
-        query_norms = suffix_norms(queries).T
+        query_norms = suffix_norms(queries).T.copy()
         needed = thresholds - ROUNDING * query_norms[0] * self._norms[:, 0].max(initial=0)
         alive = allowed & (np.outer(self._norms[:, 0], query_norms[0]) >= needed)
-        partial = np.zeros(alive.shape)
+        lacking, gain = np.tile(needed, (len(alive), 1)), np.empty(alive.shape)
         for dimensions, rows, values in self.postings:
-            wanted = alive.any(axis=1)
-            partial[rows[wanted[rows]]] += values[wanted[rows]] @ queries[:, dimensions].T
-            rows = np.flatnonzero(wanted)
-            seen = np.minimum(self.cuts[rows], dimensions.stop)
-            alive[rows] &= partial[rows] + self._norms[rows, seen, None] * query_norms[seen] >= needed
+            if not alive.any():
+                break
+            listed = slice(None) if len(rows) == len(alive) else rows
+            lacking[listed] -= np.matmul(values, queries[:, dimensions].T, out=gain[: len(rows)])
+            seen = np.minimum(self.cuts, dimensions.stop)
+            query_norms.take(seen, axis=0, out=gain, mode="clip")
+            gain *= np.take_along_axis(self._norms, seen[:, None], axis=1)
+            alive &= gain >= lacking
         return alive
 
     def search(
         self, queries: np.ndarray, thresholds: np.ndarray, allowed: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, all allowed rows that reach its threshold, in order, and their exact scores."""
-        alive = self.candidates(queries, thresholds, allowed).T.copy()
-        for query, threshold, rows in zip(queries[:, self._order], thresholds, map(np.flatnonzero, alive)):
-            scores = self._vectors[rows] @ query
-            yield rows[scores >= threshold], scores[scores >= threshold]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the query and the exact score of every allowed pair that reaches its query's threshold."""
+        rows, asking = self.candidates(queries, thresholds, allowed).nonzero()
+        queries, scores = queries[:, self._order], np.empty(len(rows), np.int64)
+        step = COMPONENTS_AT_ONCE // len(self._order) + 1
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            scores[some] = np.einsum("ij,ij->i", self._vectors[rows[some]], queries[asking[some]])
+        reached = scores >= thresholds[asking]
+        return rows[reached], asking[reached], scores[reached]
 
 
 def suffix_norms(vectors: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from productlake.llm.hard_negatives import Mining, mine_negatives
 from productlake.llm.norm_bounded_index import NormBoundedIndex
 from productlake.llm.queries import read_table, training_triples
+from productlake.llm.score_windows import ScoreWindows
 from productlake.llm.workspace import Workspace
 from tests.llm.made_up import with_clashing_columns
 from tests.support.compare import assert_rows, plan_of
@@ -43,10 +44,37 @@ def test_the_index_finds_exactly_the_rows_that_reach_the_threshold(density, shar
     queries, allowed = rows[:40], chance.random((400, 40)) < 0.9
     norms = np.linalg.norm(queries, axis=1)
     thresholds = np.ceil(share * norms * norms.mean()).astype(int)
-    found = NormBoundedIndex(rows, share * norms.mean()).search(queries, thresholds, allowed)
-    for (matched, scores), query, threshold, free in zip(found, queries, thresholds, allowed.T, strict=True):
-        assert np.array_equal(matched, np.flatnonzero(free & (rows @ query >= threshold)))
-        assert np.array_equal(scores, rows[matched] @ query)
+    matched, asking, scores = NormBoundedIndex(rows, share * norms.mean()).search(queries, thresholds, allowed)
+    products = rows @ queries.T
+    assert np.array_equal([matched, asking], np.nonzero(allowed & (products >= thresholds)))
+    assert np.array_equal(scores, products[matched, asking])
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 3, 50])
+def test_windows_keep_their_best_rows_and_raise_their_thresholds(wanted):
+    chance, counts = np.random.default_rng(wanted), np.array([1, 3, 2])
+    scores, lows = chance.integers(-10, 20, (3, 200)), chance.integers(-10, 15, 6)
+    windows, offered = ScoreWindows(counts, lows, lows + 4, wanted), 0
+    for ids in np.split(np.arange(200), 20):
+        anchors, places = np.nonzero(scores[:, ids] >= windows.thresholds(np.arange(3))[:, None])
+        windows.offer(anchors, ids[places], scores[anchors, ids[places]])
+        offered += len(anchors)
+    expected = []
+    for window, (own, low) in enumerate(zip(np.repeat(scores, counts, axis=0), lows)):
+        inside = sorted((-score, row) for row, score in enumerate(own) if low <= score <= low + 4)
+        expected += [(window, row, -score) for score, row in inside[:wanted]]
+    assert list(zip(*windows.best())) == expected
+    at_first = np.sum(scores >= np.minimum.reduceat(lows, [0, 1, 4])[:, None])
+    assert offered == at_first if wanted == 50 else offered < at_first
+
+
+def test_blocks_of_several_indexes_in_which_a_third_of_the_rows_are_copies(spark):
+    chance, size = np.random.default_rng(4), 800 * spark.sparkContext.defaultParallelism
+    embeddings = np.where(chance.random((size, 1)) < 1 / 3, [1.5, 1, -1], chance.normal(size=(size, 3)))
+    labels = np.where(chance.random(size) < 0.8, 0, chance.integers(size // 20, size=size))
+    rows, every, mining = list(zip(range(size), embeddings.tolist(), labels.tolist())), size // 140, Mining(scale=4)
+    triples = mine_negatives(vectors(spark, rows), F.col("vec_id") % every == 0, mining)
+    assert_rows(triples, pair_by_pair(rows, every, mining))
 
 
 def test_a_high_threshold_omits_dimensions_and_leaves_few_candidates():
