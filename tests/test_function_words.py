@@ -16,7 +16,11 @@ from tests.support.compare import assert_rows, plan_of, rows_of
 IN_CORPUS = {"English": "en", "Spanish": "es", "French": "fr", "German": "de"}
 RELATIVES = ("Italian", "Polish", "Portuguese")
 CORPUS = {
-    "text": ["the cat and the dog of the town are in the park", "el gato y el perro de la casa que hay en la vía", None],
+    "text": [
+        "the cat and the dog of the town are in the park",
+        "el gato y el perro de la casa que hay en la vía",
+        None,
+    ],
     "lang": ["en", "es", "es"],
 }
 
