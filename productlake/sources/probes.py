@@ -1,15 +1,22 @@
 """Finding a batch's keys in a large table without reading it: by bucket, and within a file by Parquet's own filters.
 
 Files are sorted by the lookup key and cut into small row groups, each with a Bloom filter of its keys. The keys of a
-small batch go into the scan as a list, so that Parquet skips every row group that has none of them.
+small batch go into the scan as a list, so that Parquet skips every row group that has none of them. The ids of a
+large batch go in as a few ranges. Ids grow with time, so these still skip the row groups of most earlier loads.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_PUSHED_KEYS = 10_000
+MAX_PUSHED_RANGES = 32
+# Ranges are put together from at most two to this power cells and one more, which bounds what comes to the driver.
+CELL_COUNT_BITS = 12
 ROW_GROUPS_PER_BUCKET = 32
 MIN_ROW_GROUP_BYTES = 4_096
 # Every pushed key can cause a false match, so even the longest list opens only about a tenth of the other row groups.
@@ -34,6 +41,19 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(_hash(key), F.lit(buckets)).cast("int")
 
 
+def covering_ranges(rows: DataFrame, column: str, most: int = MAX_PUSHED_RANGES) -> list[tuple[int, int]]:
+    """The first and last id of at most so many ranges that hold all of a column's ids, and skip its widest gaps."""
+    ids, ends = rows.select(column).dropna(), (F.min(column), F.max(column))
+    lowest, highest = ids.agg(*ends).first()
+    if lowest is None:
+        return []
+    cell = F.shiftright(column, max((highest - lowest).bit_length() - CELL_COUNT_BITS, 0))
+    cells = sorted(ids.groupBy(cell).agg(*ends).collect())
+    gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(cells) if first - last > 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(zip([lowest, *(first for _, first in widest)], [*(last for last, _ in widest), highest]))
+
+
 class KeyProbe:
     """The values of ``key`` in some rows. No more than ``MAX_PUSHED_KEYS`` of them come to the driver."""
 
@@ -45,7 +65,7 @@ class KeyProbe:
 
     @property
     def is_pushed(self) -> bool:
-        """Whether the keys are few enough for ``narrow`` to have an effect."""
+        """Whether the keys are few enough for ``narrow`` to list them."""
         return self._values is not None
 
     def buckets(self, buckets: int) -> list[int]:
@@ -55,13 +75,19 @@ class KeyProbe:
         return self._rows.select(F.collect_set(bucket_of(self._key, buckets))).first()[0]
 
     def narrow(self, scan: DataFrame) -> DataFrame:
-        """The scan, with a filter on the keys if they are few. A null key matches nothing."""
-        if not self.is_pushed:
-            return scan
+        """The scan, with a filter on the keys if they are few, or on the ranges of many ids. Null matches nothing."""
         column, sql_type = self._rows.dtypes[0]
+        if not self.is_pushed:
+            return scan.where(self._in_ranges) if sql_type == "bigint" else scan
         literals = [f"CAST(string(X'{spelled}') AS {sql_type})" for _, spelled in self._values if spelled is not None]
         return scan.where(f"{column} IN ({', '.join(literals)})" if literals else "false")
 
+    @cached_property
+    def _in_ranges(self) -> str:
+        column = self._key[0]
+        tests = (f"{column} >= {first}L AND {column} <= {last}L" for first, last in covering_ranges(self._rows, column))
+        return " OR ".join(tests) or "false"
+
 
 def _hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in key))

@@ -145,6 +145,36 @@ def test_a_batch_with_keys_in_every_bucket_skips_most_row_groups(spark, bucketed
     assert set(expected) <= set(rows_of(bucketed.read(REVIEWS, needed).select("review_id")))
 
 
+@pytest.mark.parametrize(
+    "ids, most, ranges",
+    [
+        ([None], 3, []),
+        ([7, 7, None], 3, [(7, 7)]),
+        ([1, 2, 3, 10, 12, 500, 501], 3, [(1, 3), (10, 12), (500, 501)]),
+        ([1, 2, 3, 10, 12, 500, 501], 1, [(1, 501)]),
+        ([-(2**63), -1, 0, 2**63 - 1], 9, [(-(2**63), -(2**63)), (-1, 0), (2**63 - 1, 2**63 - 1)]),
+    ],
+)
+def test_ranges_hold_every_id_and_skip_the_widest_gaps(spark, monkeypatch, ids, most, ranges):
+    rows = spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())}))
+    assert probes.covering_ranges(rows, "id", most) == ranges
+    monkeypatch.setattr(probes, "MAX_PUSHED_KEYS", 0)
+    assert_rows(probes.KeyProbe(rows, ["id"]).narrow(rows), [(n,) for n in ids if n is not None])
+
+
+def test_a_batch_of_too_many_ids_to_list_still_skips_most_row_groups(spark, tmp_path):
+    store, stored = Store(spark, tmp_path), 300_000
+    with settings(spark, {BUCKET_BYTES_SETTING: 500_000, "spark.sql.adaptive.enabled": False}):
+        store.append(REVIEW_LANGUAGES, spark.range(stored).selectExpr("id AS tag_id", "id AS review_id"), "import")
+        store.compact(REVIEW_LANGUAGES)
+        stragglers, recent = spark.range(0, stored, 100_000), spark.range(stored - 5_000, stored + 15_000)
+        needed = stragglers.union(recent).toDF("review_id")
+        found = store.read(REVIEW_LANGUAGES, needed).select("review_id")
+        assert store.folder(REVIEW_LANGUAGES).buckets > 1 and needed.count() > probes.MAX_PUSHED_KEYS
+        assert rows_scanned(found) < stored / 5
+        assert_rows(found, rows_of(needed.where(f"review_id < {stored}")))
+
+
 def test_tagging_new_reviews_does_not_read_the_texts_of_old_ones(spark, bucketed, monkeypatch):
     with_ids, scanned = languages.with_ids, []
 
