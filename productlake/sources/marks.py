@@ -56,6 +56,10 @@ class KeptMarks:
             rows = rows.where(~F.equal_null("review_load", F.lit(apart_from)))
         return rows.groupBy("item_id").agg(F.max("mark").alias("mark"))
 
+    def are_kept(self) -> bool:
+        """Whether any load has asked for the marks yet."""
+        return bool(files.names_in(self._store.spark, self._notes))
+
     def settle(self) -> None:
         """Compute the marks from all reviews, unless they are known to agree with them."""
         if self._settled_version() is None:

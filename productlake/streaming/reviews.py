@@ -56,9 +56,11 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
 
     Marks begin at the reviews stored when the job first starts. They advance with every scrape, within a batch
     too, so the result does not depend on where batches are cut. A Spark watermark could not do this: it is one
-    for all keys.
+    for all keys. The marks that the store keeps count as well, so a review that a load has stored while the job
+    was stopped is not stored again.
     """
-    seed_once(store, MARKS, lambda: marks(store.read(REVIEWS)))
+    follows_loads = store.marks.are_kept()
+    seed_once(store, MARKS, store.marks.read if follows_loads else lambda: marks(store.read(REVIEWS)))
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
         with cached(batch):
@@ -66,12 +68,10 @@ def start_new_reviews(records: DataFrame, store: Store, every: str | None = None
             usable = screened.accepted()
 
             def append_new() -> None:
-                known = (
-                    store.read(MARKS, needed=usable.select("item_id"))
-                    .where(f"batch_no < {batch_no}")
-                    .groupBy("item_id")
-                    .agg(F.expr("max(mark) AS mark"))
-                )
+                items = usable.select("item_id")
+                own = store.read(MARKS, needed=items).where(f"batch_no < {batch_no}")
+                of_loads = [store.marks.read(items, apart_from=load_id)] if follows_loads else []
+                known = union_all([own, *of_loads]).groupBy("item_id").agg(F.expr("max(mark) AS mark"))
                 rows = review_rows(with_advancing_mark(usable, known, "scraped_at").where(IS_FRESH))
                 store.insert_numbered(REVIEWS, rows, load_id, SITE_REVIEW, among=written_by_job(NEW_REVIEWS))
 

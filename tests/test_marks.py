@@ -7,9 +7,11 @@ import pytest
 from productlake.jobs import upkeep
 from productlake.jobs.load import Load
 from productlake.operators.increments import marks
+from productlake.sources.feeds import SCRAPED_REVIEWS, read_stream
 from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEWS
+from productlake.streaming.reviews import start_new_reviews
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -60,3 +62,24 @@ def test_marks_are_right_after_a_crash_in_a_load_and_in_an_edit(spark, store, cr
     with crash(PRODUCT_MARKS):
         store.replace(REVIEWS, reviews(spark, *((10 + n, n, 1) for n in range(12))))
     assert_agree(Store(spark, store.root), "c")
+
+
+def test_a_stream_does_not_store_again_what_a_load_added_while_it_was_stopped(spark, store, tmp_path, crash):
+    inbox = str(tmp_path / "inbox")
+
+    def deliver(*rows):
+        ids = "review_id AS record_id", "review_id AS user_id", "TIMESTAMP_NTZ '2024-06-01' AS scraped_at"
+        reviews(spark, *rows).selectExpr(*ids, "item_id", "post_timestamp").write.parquet(inbox, mode="append")
+
+    def run():
+        start_new_reviews(read_stream(spark, inbox, SCRAPED_REVIEWS), store).awaitTermination()
+
+    deliver((2, 1, 9), (10, 1, 10))
+    run()
+    store.insert(REVIEWS, reviews(spark, (-1, 1, 15)).selectExpr("*", "15L AS user_id"), "between")
+    deliver(*((day, 1, day) for day in range(15, 25)))
+    with crash(REVIEWS):
+        run()
+    run()
+    assert_rows(store.read(REVIEWS).select("user_id").dropna(), [(day,) for day in (10, *range(15, 25))])
+    assert_agree(store)
