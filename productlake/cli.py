@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productlake.jobs import corrections, deliveries, discovery, enrich, pages, reports, scrape, upkeep
+from productlake.jobs import corrections, deliveries, discovery, enrich, pages, reports, scrape, service, upkeep
 from productlake.jobs.counts import counted, load_counts
 from productlake.jobs.load import Load
 from productlake.jobs.merge import Merge
@@ -13,6 +13,7 @@ from productlake.operators.calibration import DEFAULT_REFUSAL_RATE
 from productlake.operators.crawl import DEFAULT_MAX_PRODUCTS
 from productlake.operators.increments import DEFAULT_REVIEW_LIMIT
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, WHOLE_TEXT, LanguageDetector, Reading
+from productlake.operators.questions import DEFAULT_QUOTA
 from productlake.plans import all_queries
 from productlake.session import build_session
 from productlake.sources import feeds
@@ -78,6 +79,8 @@ ARGUMENTS = {
     "--names-from": dict(help="Parquet files of (text, lang) that name the languages which the store's tags do not"),
     "--groups-from": dict(help="keep the groups of this saved detector, and only name more of them"),
     "--samples": dict(type=int, default=discovery.DEFAULT_SAMPLES, help="to list per unnamed language (%(default)s)"),
+    "--quota": dict(type=int, default=DEFAULT_QUOTA, help="the requests that one session may send (%(default)s)"),
+    "--held-back-only": dict(action="store_true", help="ask only about the reviews that a detector has held back"),
     "--conf": dict(type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
 }
 
@@ -219,6 +222,23 @@ def calibrate_detector(spark: SparkSession, options: Options) -> DataFrame:
     return store.added_by(enrich.CERTAINTY_BANDS, options.detector).drop("load_id").orderBy("band_from")
 
 
+def audit_detector(spark: SparkSession, options: Options) -> DataFrame:
+    """Test a saved detector's certainties against replies of a language service that are not loaded yet."""
+    store, answers = _store(spark, options), feeds.read_checked(spark, options.replies, feeds.LANGUAGE_REPLIES)
+    bands = service.audit_detector(store, _detector(store, options, OPENING), answers, options.load_id)
+    return bands.orderBy("band_from")
+
+
+def plan_requests(spark: SparkSession, options: Options) -> DataFrame:
+    """Write what to send to a language service: one request per different opening, in sessions of one quota each."""
+    return service.plan_requests(_store(spark, options), options.load_id, options.quota, options.held_back_only)
+
+
+def share_tags(spark: SparkSession, options: Options) -> DataFrame:
+    """Tag the reviews that open like tagged ones, without asking any service or detector."""
+    return service.share_tags(_store(spark, options), options.load_id).groupBy("detected_language").count()
+
+
 def load_replies(spark: SparkSession, options: Options) -> DataFrame:
     """Tag reviews from the recorded replies of a language service."""
     store = _store(spark, options)
@@ -301,6 +321,9 @@ COMMANDS: dict[Callable[[SparkSession, Options], DataFrame | None], str] = {
     tag_known_languages: f"{_STORE} --load-id --max-reviews --detector --refusal-rate --retry-held-back --output",
     discover_languages: f"{_STORE} --load-id --detector --names-from --groups-from --samples --output",
     calibrate_detector: f"{_STORE} --detector --output",
+    audit_detector: f"{_STORE} --load-id --replies --detector --detector-store --output",
+    plan_requests: f"{_STORE} --load-id --quota --held-back-only --output",
+    share_tags: f"{_STORE} --load-id --output",
     load_replies: f"{_STORE} --load-id --replies --output",
     readmit_reviews: f"{_STORE} --load-id --output",
     apply_edits: f"{_STORE} --load-id --edits --output",

@@ -34,6 +34,9 @@ MAX_FAMILIARITY, FAMILIARITY_STEP = 1, 0.01
 TEMPERATURES = 2 ** np.arange(0, 6, 0.125)
 CEILINGS = 1 - np.geomspace(0.001, 0.99, 200)
 
+# A sound band strays this many standard deviations once in 200 audits, and so any of ten bands once in 20.
+AUDIT_DEVIATIONS = 2.807
+
 
 class Calibration(NamedTuple):
     """The chance that a tag is right: a logistic curve in the margin that levels off at ``ceiling``.
@@ -189,3 +192,16 @@ def certainty_bands(detections: DataFrame) -> DataFrame:
         F.expr("avg(certainty_percentage) AS mean_certainty"),
         F.expr("100 * avg(int(detected_language = stored_language)) AS percentage_right"),
     )
+
+
+def audited_bands(detections: DataFrame) -> DataFrame:
+    """``certainty_bands`` with the Wilson interval of each percentage, from ``at_least`` to ``at_most``.
+
+    The ``finding`` is that a band's certainty is ``too_high``, ``too_low`` or, within the interval, ``plausible``.
+    """
+    share, slack = F.col("percentage_right") / 100, AUDIT_DEVIATIONS**2 / F.col("reviews")
+    reach = F.sqrt(slack * share * (1 - share) + slack * slack / 4)
+    at_least, at_most = (F.round(100 * (share + slack / 2 + side * reach) / (1 + slack), 6) for side in (-1, 1))
+    finding = """CASE WHEN mean_certainty > at_most THEN 'too_high' WHEN mean_certainty < at_least THEN 'too_low'
+        ELSE 'plausible' END AS finding"""
+    return certainty_bands(detections).withColumns(dict(at_least=at_least, at_most=at_most)).selectExpr("*", finding)

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.jobs import corrections, discovery, enrich
+from productlake.jobs import corrections, discovery, enrich, service
 from productlake.jobs.pending import search_changed_ranges
 from productlake.operators import languages, replies
 from productlake.operators.languages import DEFAULT_BUDGET, OPENING, VERBATIM_OPENING, WHOLE_TEXT, LanguageDetector
+from productlake.operators.questions import DEFAULT_QUOTA
 from productlake.session import in_parallel
 from productlake.sources.feeds import LABELLED_TEXTS, Dataset, spread
 from productlake.sources.files import Scratch, materialize, unused_path
@@ -82,6 +83,24 @@ def enrich_from_replies(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def plan_language_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: int = DEFAULT_QUOTA
+) -> DataFrame:
+    """Store the recorded replies, and deal what is left to ask the language service into sessions of one quota each.
+
+    Reviews that open alike share one request, and need none if the tags of such reviews agree already.
+    """
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    enrich.store_replies(store, data.language_replies, "replies")
+    return service.plan_requests(store, "requests", quota)
+
+
+def share_language_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give untagged reviews the language of most tagged ones with the same opening, and list the tags added."""
+    return service.share_tags(Store.working_copy(Dataset(spark, data_dir), out_dir), "shared")
+
+
 def build_language_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each language's character-trigram profile, learned from the tagged reviews and saved for later runs."""
     data = Dataset(spark, data_dir)
@@ -118,6 +137,14 @@ def calibrate_language_certainty(spark: SparkSession, data_dir: str, out_dir: st
     return enrich.calibrate(Store.working_copy(Dataset(spark, data_dir), out_dir), "calibrated")
 
 
+def audit_language_certainty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test a calibrated detector's certainties, band by band, against the service's replies on untagged reviews."""
+    data = Dataset(spark, data_dir)
+    store = Store.working_copy(data, out_dir)
+    detector = enrich.calibrated_detector(store, "calibrated")
+    return service.audit_detector(store, detector, data.language_replies, "audit")
+
+
 def detect_review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every untagged review, judged by its whole text and without any budget."""
     data = Dataset(spark, data_dir)

@@ -19,6 +19,7 @@ SPLITTING_LARGE_GROUPS = """
     backfill_review_visits catalog_chain_ends catalog_listing_changes crawl_reach paginate_reviews_newest
     price_at_review_time price_history_pages price_outliers price_periods scrape_site_load stream_new_reviews
     stream_price_changes verify_discounts walk_catalogs convert_prices_to_dollars plan_product_revisits
+    plan_language_requests
 """.split()
 READING_LARGE_TABLES_BY_KEY = """
     scrape_item_load stream_attach_reviews stream_latest_prices stream_new_reviews stream_price_changes
