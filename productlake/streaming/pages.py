@@ -107,7 +107,8 @@ def _without_product(store: Store, reviews: DataFrame) -> DataFrame:
 
 
 def _still_waiting(store: Store, reviews: DataFrame) -> DataFrame:
-    refused = store.read(QUARANTINED_RECORDS).where("reason = 'unknown_item'")
+    keys = reviews.selectExpr("string(record_id) AS record_key")
+    refused = store.read(QUARANTINED_RECORDS, needed=keys).where("reason = 'unknown_item'")
     return reviews.join(refused.selectExpr("try_cast(record_key AS bigint) AS record_id"), "record_id", "left_semi")
 
 

@@ -136,13 +136,14 @@ def start_attaching(
                 lambda: store.insert(EARLY_REVIEWS, early.distinct(), load_id),
             )
 
-    def unattached(_: int, reviews: DataFrame) -> DataFrame:
-        return reviews.join(store.read(ATTACHED_REVIEWS), list(_RECORD), "left_anti")
-
-    tables = {VISITS: keep_all, ATTACHED_REVIEWS: keep_all, EARLY_REVIEWS: unattached}
+    tables = {VISITS: keep_all, ATTACHED_REVIEWS: keep_all, EARLY_REVIEWS: lambda _, early: _unattached(store, early)}
     return start_job(union_all([review_records, visits]), store, "attach_reviews", write_batch, tables, every)
 
 
+def _unattached(store: Store, reviews: DataFrame) -> DataFrame:
+    return reviews.join(store.read(ATTACHED_REVIEWS, needed=reviews.select(*_VISIT)), list(_RECORD), "left_anti")
+
+
 def _filed_under(reviews: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup(reviews.drop("item_id"), visits, ["scrape_id"], "inner")
 

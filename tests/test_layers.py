@@ -13,8 +13,8 @@ from productlake.sources import probes
 from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset, read_stream
 from productlake.sources.folders import BUCKET_BYTES_SETTING, MERGE_BYTES_SETTING, TableFolder
 from productlake.sources.store import Store
-from productlake.sources.tables import PRODUCTS, REVIEW_LANGUAGES, REVIEWS
-from productlake.streaming import reviews
+from productlake.sources.tables import PRODUCTS, QUARANTINED_RECORDS, REVIEW_LANGUAGES, REVIEWS
+from productlake.streaming import pages, reviews
 from tests.support.compare import assert_rows, plan_of, rows_of, settings
 
 STORED_REVIEWS = 60_000
@@ -103,6 +103,21 @@ def test_each_row_is_rewritten_only_a_few_times_and_large_layers_are_left_alone(
     assert_rows(store.read(PRODUCTS).select("item_id"), [(f"pp_{n}",) for n in range(13_000)])
 
 
+@pytest.mark.parametrize(
+    "table, fold, kept",
+    [(QUARANTINED_RECORDS, pages._still_waiting, 7), (reviews.ATTACHED_REVIEWS, reviews._unattached, -7)],
+    ids=["pages", "attaching"],
+)
+def test_merging_waiting_reviews_opens_only_the_buckets_of_their_keys(spark, tmp_path, table, fold, kept):
+    store, ids = Store(spark, tmp_path), ("id AS record_id", "id AS scrape_id")
+    with settings(spark, {BUCKET_BYTES_SETTING: 10_000}):
+        store.append(table, spark.range(20_000).selectExpr(*ids, "id AS record_key", "'unknown_item' AS reason"), "a")
+        store.compact(table)
+    left = fold(store, spark.range(-7, 8, 14).selectExpr(*ids)).select("record_id")
+    assert len(left.inputFiles()) <= 2 < store.folder(table).buckets
+    assert_rows(left, [(kept,)])
+
+
 def test_all_readers_see_amendments_across_layers_also_after_a_stop_in_a_merge(spark, tmp_path, monkeypatch):
     store = Store(spark, tmp_path, namespace="layered_store")
     expected = [("pp_0", "third"), *((f"pp_{n}", "first") for n in range(2, 2_001))]
