@@ -72,6 +72,8 @@ def mine_negatives(
         size, width, longest = totals.first()
         if longest >= MAX_NORM:
             raise ValueError(f"At scale {mining.scale}, scores would not fit into 64 bits.")
+        # No component exceeds its vector's norm, and every threshold shuffles the vectors again.
+        rows = rows.withColumn("vector", F.col("vector").cast("array<short>" if longest < 2**15 else "array<int>"))
         blocks = max(ceil(size * width / block_components), spark.sparkContext.defaultParallelism)
         search = _Search(rows, rows.where("is_anchor"), blocks, ceil(block_components / width), width, work)
         return Workspace(spark).hold(search.triples(mining, longest))

@@ -113,6 +113,13 @@ def test_lower_thresholds_take_fewer_turns_and_each_block_is_one_task(spark, mon
     assert "hashpartitioning(block" not in plan_of(turns[0][0])
 
 
+@pytest.mark.parametrize("highest", [2**15 - 1, 2**15, 2**31 - 1])
+def test_components_at_the_limits_of_their_type(spark, highest):
+    rows = [(0, [highest], 1), (1, [highest], 1), (2, [highest * 0.75], 2), (3, [-highest], 2)]
+    triples = mine_negatives(vectors(spark, rows), F.col("vec_id") == 0, Mining(scale=1))
+    assert_rows(triples, [(0, 1, 1, 2, highest**2, highest * (3 * highest // 4))])
+
+
 def test_unusable_and_repeated_rows(spark):
     usable = [(0, [1.0, 0.0], 1), (1, [1.0, 1.0], 1), (2, [0.75, 0.0], 2), (3, [0.5, 0.0], 2), (4, [0.99, 0.0], 2)]
     unusable = [(None, [0.9, 0], 2), (5, [0.9, 0], None), (6, None, 2), (7, [0.9, None], 2), (8, [0.9, math.nan], 2)]
