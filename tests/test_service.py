@@ -81,7 +81,8 @@ def test_a_band_is_judged_by_the_shares_that_a_score_test_accepts(spark):
     listed = ", ".join(str(case[:3]) for case in cases)
     detections = spark.sql(
         f"""SELECT certainty_percentage, 'a' AS detected_language, IF(n <= hits, 'a', 'b') AS stored_language
-        FROM VALUES {listed} AS bands(certainty_percentage, size, hits) LATERAL VIEW explode(sequence(1, size)) t AS n"""
+        FROM VALUES {listed} AS bands(certainty_percentage, size, hits)
+        LATERAL VIEW explode(sequence(1, size)) t AS n"""
     )
     found = sorted(rows_of(audited_bands(detections).select("band_from", "at_least", "at_most", "finding")))
     for (_, size, hits, expected), (_, *bounds, finding) in zip(sorted(cases), found, strict=True):
