@@ -66,12 +66,14 @@ def test_a_plan_for_the_reviews_that_were_held_back(store):
     assert_rows(service.plan_requests(store, "plan", held_back_only=True), [(0, 0, 9, "dobry", 2, 0)])
 
 
-def test_the_commands(spark, store, tmp_path):
+def test_the_commands(spark, store, build_shop, tmp_path):
+    answers = build_shop(language_replies=[reply(1, "Spanish"), reply(8, "Polish")]) + "/language_replies.parquet"
     for table in (REVIEWS, REVIEW_LANGUAGES):
         Store(spark, tmp_path / "own").append(table, store.read(table), "import")
-    for command in ("share-tags", "plan-requests --quota 4"):
+    for command in (f"audit-detector --replies {answers}", "share-tags", "plan-requests --quota 4"):
         name, *options = command.split()
         main([name, *options, "--store", str(tmp_path / "own"), "--load-id", name, "--output", str(tmp_path / name)])
+    assert_rows(spark.read.parquet(str(tmp_path / "audit-detector")).select("reviews", "percentage_right"), [(1, 0.0)])
     assert_rows(spark.read.parquet(str(tmp_path / "share-tags")), [(None, 1)])
     assert_rows(spark.read.parquet(str(tmp_path / "plan-requests")).groupBy("session_no").count(), [(0, 4), (1, 1)])
 
