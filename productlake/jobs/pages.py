@@ -10,7 +10,7 @@ from productlake.operators.increments import IS_FRESH
 from productlake.operators.keyed import count_by, lookup, sift, union_all
 from productlake.operators.monitoring import frontier
 from productlake.operators.pages import check_page_kinds, parse_pages
-from productlake.session import in_parallel
+from productlake.session import in_parallel, small_batches
 from productlake.sources.files import Scratch, materialize
 from productlake.sources.store import Store
 from productlake.sources.tables import (
@@ -60,7 +60,8 @@ def quarantine_faulty(load: Load, pages: DataFrame) -> None:
 def parse_product_pages(fetches: DataFrame, scratch: Scratch, item_reviews: bool = False) -> DataFrame:
     """The item and review fetches, parsed once into a table. Copies stay in; every write removes them."""
     pages = parse_pages(fetches, "item", "review", item_reviews=item_reviews)
-    return scratch.hold(pages.selectExpr("* EXCEPT (html)", FAULTY_HTML))
+    with small_batches(pages.sparkSession):
+        return scratch.hold(pages.selectExpr("* EXCEPT (html)", FAULTY_HTML))
 
 
 def load_pages(store: Store, fetches: DataFrame, symbols: DataFrame, load_id: str) -> None:
@@ -126,7 +127,8 @@ def ingest(store: Store, fetches: DataFrame, load_id: str) -> None:
     of_these_days = F.col("fetch_date").between(days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar())
     ids = fetches.select("fetch_id")
     new = unfiled(fetches, store.read(CLEAN_PAGES, ids).where(of_these_days), store.read(QUARANTINED_FETCHES, ids))
-    store.append_divided(check_page_kinds(new), "status = 'ok'", CLEAN_PAGES, QUARANTINED_FETCHES, load_id)
+    with small_batches(new.sparkSession):
+        store.append_divided(check_page_kinds(new), "status = 'ok'", CLEAN_PAGES, QUARANTINED_FETCHES, load_id)
 
 
 def ingest_report(store: Store) -> DataFrame:
@@ -154,7 +156,8 @@ def screen(store: Store, fetches: DataFrame, load_id: str) -> None:
     ids = fetches.select("fetch_id")
     new = unfiled(fetches, store.read(LOADABLE_PAGES, ids), store.read(QUARANTINED_PAGES, ids))
     judged = parse_pages(new, review_texts=False).selectExpr(*FETCH_COLUMNS, "fault AS reason")
-    store.append_divided(judged, "reason IS NULL", LOADABLE_PAGES, QUARANTINED_PAGES, load_id)
+    with small_batches(new.sparkSession):
+        store.append_divided(judged, "reason IS NULL", LOADABLE_PAGES, QUARANTINED_PAGES, load_id)
 
 
 def unfiled(fetches: DataFrame, *filed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from productlake.operators.keyed import count_by, lookup, sift, union_all, with_
 from productlake.operators.pages import IS_COMPLETE, latest_attempts, parse_pages
 from productlake.operators.records import with_currency_code
 from productlake.operators.traversal import PAGE
-from productlake.session import in_parallel
+from productlake.session import in_parallel, small_batches
 from productlake.sources.feeds import CRAWL_RUNS
 from productlake.sources.files import Scratch, materialize
 from productlake.sources.store import Store
@@ -160,7 +160,8 @@ def _parse(fetches: DataFrame, wanted: DataFrame, scratch: Scratch, *kinds: str)
     likely, _ = sift(fetches, wanted)
     columns = [column for kind in kinds for column in _COLUMNS[kind]]
     attempts = latest_attempts(parse_pages(likely, *kinds), "fault", FAULTY_HTML, "has_root", *columns)
-    return scratch.hold(lookup(attempts, wanted.distinct(), wanted.columns, "left_semi"))
+    with small_batches(attempts.sparkSession):
+        return scratch.hold(lookup(attempts, wanted.distinct(), wanted.columns, "left_semi"))
 
 
 def _parse_until_capped(fetches: DataFrame, queue: DataFrame, scratch: Scratch) -> DataFrame:

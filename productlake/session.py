@@ -1,14 +1,18 @@
 """Session settings, and running independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.productlake.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 2 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The ``small_batches`` blocks that are open in each session.
+_open_blocks: Counter[SparkSession] = Counter()
+_open_blocks_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -43,6 +51,28 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python ``SMALL_BATCH_BYTES`` at a time during a block, unless the session has a size of its own.
+
+    Spark's default lets every worker hold 10,000 pages at once. The setting is one for the whole session, so it
+    stays until the last of several blocks has ended.
+    """
+    with _open_blocks_lock:
+        if is_ours := spark in _open_blocks or spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+            _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _open_blocks_lock:
+                _open_blocks[spark] -= 1
+                if not _open_blocks[spark]:
+                    del _open_blocks[spark]
+                    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, computed once for all the actions of a block. Lost blocks are computed again from their lineage."""
