@@ -20,6 +20,7 @@ from productlake.operators.keyed import count_by, union_all
 from productlake.operators.records import Screened
 from productlake.session import in_parallel
 from productlake.sources.files import Scratch
+from productlake.sources.marks import PRODUCT_MARKS
 from productlake.sources.store import Store
 from productlake.sources.tables import (
     PRICES,
@@ -44,6 +45,13 @@ def count_per_table(rows: Mapping[str, DataFrame], **conditions: Column) -> Data
     return union_all([flagged, names]).groupBy("table_name").agg(*(F.count_if(name).alias(name) for name in conditions))
 
 
+def missing_products(store: Store, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """A table of the records' item ids that the store lacks. These are usually few, so joining them moves no record."""
+    items = records.select("item_id").dropna()
+    stored = store.for_lookup(PRODUCTS, store.read(PRODUCTS, needed=items))
+    return scratch.hold(items.join(stored, "item_id", "left_anti").distinct())
+
+
 @dataclass(frozen=True)
 class Load:
     """One load into a store. The feed names label its records in the quarantine."""
@@ -68,16 +76,18 @@ class Load:
     def add_details(self, product_records: DataFrame, review_records: DataFrame | None, symbols: DataFrame) -> None:
         """The second half: links, prices, reviews and the quarantine, which do not depend on each other."""
         feeds = [records for records in (product_records, review_records) if records is not None]
-        products = self.store.read(PRODUCTS, needed=union_all(records.select("item_id") for records in feeds))
-        reviews = None if review_records is None else shape.screen_reviews(review_records, products)
-        writes = [
-            lambda: self.add_links(shape.screen_links(product_records, products)),
-            lambda: self.add_prices(shape.screen_prices(product_records, symbols, products)),
-            lambda: self.quarantine(shape.screen_visits(product_records, symbols), reviews),
-        ]
-        if reviews is not None:
-            writes.append(lambda: self.add_reviews(reviews))
-        in_parallel(self.store.spark, *writes)
+        items = union_all(records.select("item_id") for records in feeds)
+        with Scratch(self.store.spark) as scratch:
+            products = shape.AllBut(missing_products(self.store, items, scratch))
+            reviews = None if review_records is None else shape.screen_reviews(review_records, products)
+            writes = [
+                lambda: self.add_links(shape.screen_links(product_records, products)),
+                lambda: self.add_prices(shape.screen_prices(product_records, symbols, products)),
+                lambda: self.quarantine(shape.screen_visits(product_records, symbols), reviews),
+            ]
+            if reviews is not None:
+                writes.append(lambda: self.add_reviews(reviews))
+            in_parallel(self.store.spark, *writes)
 
     def add_categories(self, product_records: DataFrame) -> None:
         """Add the categories that each tier lacks: main, then middle, then granular."""
@@ -119,7 +129,7 @@ class Load:
 
     def marks(self, items: DataFrame) -> DataFrame:
         """The high-water marks that this load finds for the item ids in ``items``."""
-        return self.store.marks.read(items, apart_from=self.load_id)
+        return self.store.for_lookup(PRODUCT_MARKS, self.store.marks.read(items, apart_from=self.load_id))
 
     def quarantine(self, products: Screened | None = None, reviews: Screened | None = None) -> None:
         """Keep the refused records, once per reason."""

@@ -236,5 +236,5 @@ def _visit_report(load: Load, visits: DataFrame, symbols: DataFrame) -> DataFram
         price_symbol("product.price").alias("currency_symbol"),
     )
     products = load.store.apart_from(PRODUCTS, load.load_id, needed=visits.select("item_id"))
-    known = with_presence(shown, "item_id", products, "item_id", "was_stored")
+    known = with_presence(shown, "item_id", load.store.for_lookup(PRODUCTS, products), "item_id", "was_stored")
     return with_currency_code(known, symbols).withColumn("is_new", F.expr("NOT was_stored"))

@@ -64,6 +64,15 @@ class Screened(NamedTuple):
         return f"({' OR '.join(f'({test})' for test in self.rules.values())})"
 
 
+class AllBut(NamedTuple):
+    """The stored products as far as a batch needs them: all that it names but the different ids in ``missing``."""
+
+    missing: DataFrame
+
+
+Products = DataFrame | AllBut
+
+
 def with_currency_code(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Add ``currency_type``, the code of exactly that ``currency_symbol``; null for an unknown symbol.
 
@@ -77,7 +86,10 @@ def with_currency_code(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.withColumn("currency_type", F.try_element_at(codes, "currency_symbol"))
 
 
-def _with_item_check(records: DataFrame, products: DataFrame) -> DataFrame:
+def _with_item_check(records: DataFrame, products: Products) -> DataFrame:
+    if isinstance(products, AllBut):
+        checked = with_presence(records, "item_id", products.missing, "item_id", "_is_missing")
+        return checked.selectExpr(*records.columns, "item_id IS NOT NULL AND NOT _is_missing AS item_is_stored")
     return with_presence(records, "item_id", products, "item_id", "item_is_stored")
 
 
@@ -91,7 +103,7 @@ def screen_visits(records: DataFrame, symbols: DataFrame, price_rules: Rules = P
     return Screened(records, with_currency_code(records, symbols), {**PRODUCT_RULES, **price_rules}, "scrape_id")
 
 
-def screen_links(records: DataFrame, products: DataFrame, granular_categories: DataFrame | None = None) -> Screened:
+def screen_links(records: DataFrame, products: Products, granular_categories: DataFrame | None = None) -> Screened:
     """The (item_id, category_id) pair of each sound path, held to a stored product and, if given, category."""
     offers = records.where(paths.SOUND_PATH).selectExpr("scrape_id", "item_id", f"{paths.GRANULAR_ID} AS category_id")
     checked = _with_item_check(offers, products)
@@ -101,7 +113,7 @@ def screen_links(records: DataFrame, products: DataFrame, granular_categories: D
     return Screened(offers, checked, LINK_RULES, "scrape_id")
 
 
-def screen_prices(records: DataFrame, symbols: DataFrame, products: DataFrame) -> Screened:
+def screen_prices(records: DataFrame, symbols: DataFrame, products: Products) -> Screened:
     """The records that show a price, held to a known currency and a stored product. A price of 0 is none."""
     priced = records.where("price <> 0").select(
         "scrape_id", "scraped_at", "item_id", "price", "currency_symbol", "discount"
@@ -110,7 +122,7 @@ def screen_prices(records: DataFrame, symbols: DataFrame, products: DataFrame) -
     return Screened(priced, checked, {**ITEM_RULES, **PRICE_RULES}, "scrape_id")
 
 
-def screen_reviews(records: DataFrame, products: DataFrame | None = None) -> Screened:
+def screen_reviews(records: DataFrame, products: Products | None = None) -> Screened:
     """Review records, held to having their ids and a time, and a stored product if ``products`` is given."""
     if products is None:
         return Screened(records, records, REVIEW_FIELD_RULES, "record_id")

@@ -19,6 +19,7 @@ from productlake.sources.probes import KeyProbe
 from productlake.sources.tables import REVIEWS, STORE_TABLES, Table
 
 LARGE_TABLE_BYTES = 4 * 2**30
+SMALL_TABLE_BYTES = 2**20
 SMALL_BATCH_KEYS = 1_000_000
 SPARE_FILES = 2
 
@@ -132,6 +133,14 @@ class Store:
         """The table without one load's rows: what that load must judge by, on every attempt."""
         return self.read(table, needed).where(~F.equal_null("load_id", F.lit(load_id)))
 
+    def for_lookup(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows of the table as the right side of a left or anti join, which is broadcast only if the table is small.
+
+        Spark judges a key column by its share of the compressed files. It would collect all keys of a table many
+        times its broadcast threshold on the driver, again for every join of every batch.
+        """
+        return rows if self.size(table) <= SMALL_TABLE_BYTES else rows.hint("merge")
+
     def insert(self, table: Table, rows: DataFrame, load_id: str, among: Column | str = "true") -> None:
         """Append the rows whose key the table lacks: the first write wins. ``rows`` has no key twice.
 
@@ -140,7 +149,7 @@ class Store:
         with self._steady(table, rows.withColumn("load_id", F.lit(load_id))) as batch:
             if table.is_numbered:
                 self._ids(table).skip_to(_highest_id(table, batch))
-            stored = self.read(table, needed=batch.select(*table.key)).where(among)
+            stored = self.for_lookup(table, self.read(table, needed=batch.select(*table.key)).where(among))
             self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
@@ -154,7 +163,7 @@ class Store:
         with files.Scratch(self.spark) as scratch:
             if (batch := self.numbered(table, rows, load_id, identity, scratch)) is not None:
                 known = self.read(table, needed=batch.select(*identity)).where(among).select(*identity).distinct()
-                self.append(table, batch.join(known, list(identity), "left_anti"), load_id)
+                self.append(table, batch.join(self.for_lookup(table, known), list(identity), "left_anti"), load_id)
 
     def numbered(
         self,

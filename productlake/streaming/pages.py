@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from productlake.functions.periods import hour_start
-from productlake.jobs.load import Load
+from productlake.jobs.load import Load, missing_products
 from productlake.jobs.pages import page_load, parse_product_pages, quarantine_faulty
 from productlake.operators.extraction import product_records, review_records
 from productlake.operators.keyed import count_by, last_per_key, lookup, union_all
@@ -92,7 +92,7 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
             in_parallel(
                 store.spark,
                 lambda: _add_details_and_waiting_reviews(load, products, reviews, symbols, scratch),
-                lambda: store.insert(WAITING_REVIEWS, _without_product(store, reviews).distinct(), load_id),
+                lambda: store.insert(WAITING_REVIEWS, _without_product(store, reviews, scratch).distinct(), load_id),
                 lambda: _prefer_earlier_sightings(store, products),
             )
 
@@ -101,9 +101,8 @@ def start_page_load(fetches: DataFrame, store: Store, symbols: DataFrame, every:
     return start_job(fetches, store, PAGE_LOAD, write_batch, tables, every)
 
 
-def _without_product(store: Store, reviews: DataFrame) -> DataFrame:
-    stored = store.read(PRODUCTS, needed=reviews.select("item_id")).select("item_id")
-    return lookup(reviews, stored, ["item_id"], "left_anti")
+def _without_product(store: Store, reviews: DataFrame, scratch: Scratch) -> DataFrame:
+    return lookup(reviews, missing_products(store, reviews, scratch), ["item_id"], "left_semi")
 
 
 def _still_waiting(store: Store, reviews: DataFrame) -> DataFrame:
