@@ -4,12 +4,12 @@ A row per trigram multiplies the data about a hundredfold. Counting and scoring
 Arrow batches, with each trigram packed into one integer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from productlake.functions.batched import apply_to_batches, self_contained
 
 CODE_POINT_BITS = 21
 CHUNK_CHARS = 250_000
+MAX_HELD_COUNTS = 500_000
+MAX_DENSE_CELLS = 2_000_000
 
 
 def trigrams(text: Column | str) -> Column:
@@ -27,9 +29,38 @@ def trigrams(text: Column | str) -> Column:
 
 
 def partial_counts(rows: DataFrame, label: str, text: Column, once_per_text: bool = False) -> DataFrame:
-    """(label, trigram, occurrences) per batch of rows, still to be summed up."""
-    count, schema = self_contained(_count_trigrams), f"{label} string, trigram string, occurrences bigint"
-    return rows.select(label, text).mapInArrow(lambda batches: count(batches, once_per_text), schema)
+    """(label, trigram, occurrences) per task, still to be summed up. Rows without label count for nothing."""
+
+    def count_trigrams(batches):
+        numbers = {}
+        for batch in batches:
+            labels, texts = (batch.filter(batch[0].is_valid()) if batch[0].null_count else batch).columns
+            numbered = (numbers.setdefault(name, len(numbers)) for name in labels.to_pylist())
+            for chunk in _chunks(each.as_py() for each in texts):
+                yield _tally(np.fromiter(islice(numbered, len(chunk)), np.int64), *_pack(chunk), once_per_text), numbers
+
+    return _summed_per_task(rows.select(label, text), label, count_trigrams)
+
+
+def partial_counts_by_best(
+    rows: DataFrame, label: str, text: Column, matrix: Broadcast, names: Sequence[str], tolerance: float
+) -> DataFrame:
+    """``partial_counts``, once per text, with each text labelled by the weight column that gives it the highest sum.
+
+    ``names`` has a label for each column. Of sums within ``tolerance`` of the highest the first wins. A text of which
+    the matrix has no trigram counts for nothing.
+    """
+    labels = list(dict.fromkeys(names))
+    numbers = np.array([labels.index(name) for name in names])
+
+    def label_and_count_trigrams(batches):
+        for chunk in _chunks(each.as_py() for batch in batches for each in batch[0]):
+            codes, owners = _pack(chunk)
+            sums, is_known = _sums(codes, owners, len(chunk), *matrix.value)
+            best, kept = np.argmax(sums >= sums.max(axis=0) - tolerance, axis=0), is_known[owners]
+            yield _tally(numbers[best], codes[kept], owners[kept], once_per_text=True), labels
+
+    return _summed_per_task(rows.select(text), label, label_and_count_trigrams)
 
 
 def weight_matrix(weights: pa.Table) -> tuple[pd.Index, np.ndarray]:
@@ -42,29 +73,72 @@ def summed_weights(text: Column, matrix: Broadcast) -> Column:
     """Per weight column, its sum over the text's trigrams; null if the matrix has none of them."""
 
     def sum_trigram_weights(texts):
-        index, columns = matrix.value
         for chunk in _chunks(texts):
-            codes, owners = _pack(chunk)
-            places = index.get_indexer(codes)
-            owners, places = owners[places >= 0], places[places >= 0]
-            sums = np.array([np.bincount(owners, column[places], len(chunk)) for column in columns], float)
-            known = np.bincount(owners, minlength=len(chunk))
-            yield from (row if count else None for row, count in zip(sums.T.tolist(), known.tolist()))
+            sums, is_known = _sums(*_pack(chunk), len(chunk), *matrix.value)
+            yield from (row if known else None for row, known in zip(sums.T.tolist(), is_known.tolist()))
 
     return apply_to_batches(sum_trigram_weights, text, ArrayType(DoubleType()))
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], once_per_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels, texts = batch.columns
-        for label in pc.unique(labels):
-            for chunk in _chunks(texts.filter(pc.equal(labels, label)).to_pylist()):
-                codes, owners = _pack(chunk)
-                if once_per_text:
-                    codes = codes[~pd.DataFrame({"owner": owners, "code": codes}).duplicated().to_numpy()]
-                codes, counts = np.unique(codes, return_counts=True)
-                columns = [pa.repeat(label, len(codes)), pa.array(_unpack(codes), texts.type), counts]
-                yield pa.record_batch(columns, names=[batch.column_names[0], "trigram", "occurrences"])
+def _sums(codes, owners, size, index, columns):
+    """Each weight column's sum for each of ``size`` texts, and whether the index has any trigram of a text."""
+    places = index.get_indexer(codes)
+    known, places = np.bincount(owners[places >= 0], minlength=size), places[places >= 0]
+    sums, is_known = np.zeros((len(columns), size)), known > 0
+    starts = (np.cumsum(known) - known)[is_known]
+    sums[:, is_known] = [np.add.reduceat(column.take(places), starts) for column in columns]
+    return sums, is_known
+
+
+def _tally(labels, codes, owners, once_per_text):
+    """A table of how often each trigram occurs under each label, given the label's number for every text."""
+    places, vocabulary = pd.factorize(codes)
+    if once_per_text:
+        pairs = np.sort(owners << 32 | places)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        owners, places = pairs >> 32, pairs.astype(np.uint32)
+    cells, counts = _counted(labels[owners] * len(vocabulary) + places)
+    return pa.table({"label": cells // len(vocabulary), "code": vocabulary[cells % len(vocabulary)], "count": counts})
+
+
+def _counted(cells):
+    """The different numbers and how often each occurs, without a sort if they are small."""
+    if cells.max(initial=0) > MAX_DENSE_CELLS:
+        return np.unique(cells, return_counts=True)
+    counts = np.bincount(cells)
+    found = np.flatnonzero(counts > 0)
+    return found, counts[found]
+
+
+def _summed_per_task(rows: DataFrame, label: str, tallies: Callable) -> DataFrame:
+    """Sum up a task's tallies before any trigram is spelled out. Each comes with the labels numbered so far.
+
+    The sums are sent on whenever they fill half of ``MAX_HELD_COUNTS``, so no vocabulary is too large for a task.
+    """
+
+    def spelled(sums: pa.Table, labels: Iterable[str]) -> list[pa.RecordBatch]:
+        names = pa.array(list(labels), pa.string()).take(sums["label"])
+        spellings = pa.array(_unpack(sums["code"].to_numpy()), pa.string())
+        return pa.table({label: names, "trigram": spellings, "occurrences": sums["count"]}).to_batches()
+
+    def sum_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for tally, labels in tallies(batches):
+            held.append(tally)
+            if (size := size + len(tally)) > MAX_HELD_COUNTS:
+                held = [_summed(held)]
+                if 2 * len(held[0]) > MAX_HELD_COUNTS:
+                    yield from spelled(held.pop(), labels)
+                size = sum(map(len, held))
+        if held:
+            yield from spelled(_summed(held), labels)
+
+    return rows.mapInArrow(self_contained(sum_tallies), f"{label} string, trigram string, occurrences bigint")
+
+
+def _summed(tallies):
+    sums = pa.concat_tables(tallies).group_by(["label", "code"], use_threads=False).aggregate([("count", "sum")])
+    return sums.select(["label", "code", "count_sum"]).rename_columns(["label", "code", "count"])
 
 
 def _chunks(texts):

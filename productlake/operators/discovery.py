@@ -19,7 +19,7 @@ from productlake.functions.batched import self_contained
 from productlake.functions.text import has_letter
 from productlake.operators.keyed import union_all
 from productlake.operators.languages import WORDS, LanguageDetector, TrigramModel, top_language, trigram_counts
-from productlake.sources.files import materialize
+from productlake.sources.files import Scratch, materialize
 
 UNNAMED = "unnamed-"
 DEFAULT_GROUPS = 32
@@ -49,22 +49,25 @@ class GroupDetector(LanguageDetector):
 
         Texts are dealt into ``groups`` by lot, which should be several per language. In each turn they move to the
         group that explains them best, and in the last turns groups of one language are merged. The two halves of the
-        texts take turns at teaching and moving, so that no text keeps itself in a group. Each turn is one scan.
+        texts take turns at teaching and moving, so that no text keeps itself in a group. The texts are reduced to
+        their words once, and each turn is one scan of these.
         """
-        texts = reviews.select("review_id", "review_text").where(has_letter("review_text"))
-        halves = cycle([texts.where("xxhash64(review_text) < 0"), texts.where("xxhash64(review_text) >= 0")])
-        lot = F.expr(f"string(pmod(xxhash64(review_text), {groups}))")
-        detector = cls._learned(next(halves).withColumn("language_group", lot))
-        for turn, moving in enumerate([*islice(halves, FREE_TURNS + MERGING_TURNS - 1), texts]):
-            mergers = _mergers(detector.model) if turn >= FREE_TURNS else {}
-            detector = cls._learned(_relabelled(detector.grouped(moving, "review_text"), "language_group", mergers))
+        read = reviews.where(has_letter("review_text")).select(
+            "review_id",
+            WORDS.text().alias("words"),
+            F.expr(f"string(pmod(xxhash64(review_text), {groups})) AS lot"),
+            F.expr("int(xxhash64(review_text) >= 0) AS half"),
+        )
+        with Scratch(reviews.sparkSession) as scratch:
+            texts, words = scratch.hold(read), F.col("words")
+            halves = cycle([texts.where("half = 0"), texts.where("half = 1")])
+            dealt = next(halves).withColumnRenamed("lot", "language_name")
+            detector = cls(materialize(trigram_counts(dealt, words, once_per_text=True)))
+            for turn, moving in enumerate([*islice(halves, FREE_TURNS + MERGING_TURNS - 1), texts]):
+                mergers = _mergers(detector.model) if turn >= FREE_TURNS else {}
+                detector = cls(materialize(detector.model.recounted(moving, words, mergers)))
         return detector
 
-    @classmethod
-    def _learned(cls, grouped: DataFrame) -> "GroupDetector":
-        examples = grouped.selectExpr("review_text", "language_group AS language_name").dropna()
-        return cls(materialize(trigram_counts(examples, WORDS.text(), once_per_text=True)))
-
     @property
     def refuses(self) -> bool:
         return True

@@ -1,5 +1,6 @@
 """Detecting the language of reviews with a character-trigram model learned from those already tagged."""
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -7,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from productlake.functions.text import has_letter, head
-from productlake.functions.trigrams import partial_counts, summed_weights, trigrams, weight_matrix
+from productlake.functions.trigrams import (
+    partial_counts,
+    partial_counts_by_best,
+    summed_weights,
+    trigrams,
+    weight_matrix,
+)
 from productlake.operators.bayes import BROADCAST_BYTES, NaiveBayes, Smoothing, add_one
 from productlake.operators.keyed import lookup, sift, union_all
 from productlake.operators.ordered import nth_lowest
@@ -68,7 +75,10 @@ def corpus_examples(corpus: DataFrame) -> DataFrame:
 
 def trigram_counts(examples: DataFrame, text: Column, once_per_text: bool = False) -> DataFrame:
     """(language_name, trigram, occurrences) over the ``text`` of labelled reviews."""
-    counts = partial_counts(examples, "language_name", text, once_per_text)
+    return _summed(partial_counts(examples, "language_name", text, once_per_text))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language_name", "trigram").agg(F.expr("sum(occurrences) AS occurrences"))
 
 
@@ -108,6 +118,20 @@ class TrigramModel(NaiveBayes):
             return rows.select(*keys, summed_weights(text, self._matrix).alias("scores"))
         return self.log_likelihoods(rows.select(*keys, trigrams(text).alias("features")), keys)
 
+    def recounted(self, reviews: DataFrame, text: Column, renamed: Mapping[str, str]) -> DataFrame:
+        """``trigram_counts``, once per text, with each review under its ``top_language`` or that one's new name.
+
+        If the whole model may be broadcast, a text is cut into trigrams once for both its scores and its counts.
+        """
+        if self._matrix:
+            names = [renamed.get(label, label) for label in self.labels]
+            return _summed(partial_counts_by_best(reviews, "language_name", text, self._matrix, names, SCORE_TOLERANCE))
+        found = top_language(reviews.withColumn("text", text), F.col("text"), self, "text")
+        examples = found.selectExpr("text", "detected_language AS language_name")
+        if renamed:
+            examples = examples.replace(dict(renamed), subset="language_name")
+        return trigram_counts(examples, F.col("text"), once_per_text=True)
+
 
 def best_place() -> Column:
     """The place of the first of the ``scores`` that equals their ``top``."""

@@ -6,16 +6,19 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from productlake.cli import main
+from productlake.functions.trigrams import partial_counts
 from productlake.jobs import discovery, enrich
+from productlake.operators.bayes import BROADCAST_BYTES
 from productlake.operators.discovery import UNNAMED, GroupDetector, likeness
 from productlake.operators.languages import TrigramModel
 from productlake.plans.languages import discover_review_languages
 from productlake.sources.files import materialize
 from productlake.sources.store import Store
 from productlake.sources.tables import REVIEW_LANGUAGES, REVIEWS
-from tests.support.compare import assert_rows, contents, rows_of
+from tests.support.compare import assert_rows, contents, rows_of, settings
 
 IN_CORPUS = {"English": "en", "Spanish": "es", "French": "fr", "German": "de"}
 RELATIVES = ("Italian", "Polish", "Portuguese")
@@ -107,3 +110,43 @@ def test_a_single_text_forms_no_group_and_stays_pending(spark, tmp_path):
     assert_rows(statuses, [(1, "unknown"), (2, "no_result"), (3, "no_result")])
     with pytest.raises(ValueError, match="no detector of groups"):
         discovery.grouped_detector(store, "other", groups_from="groups")
+
+
+def test_discovery_reads_each_review_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def made_up_text(number):
+        reads.add(1)
+        return f"{'very good lamp' if number % 2 else 'sehr schöne Leuchte'} {number}"
+
+    reviews = spark.range(40).select(F.col("id").alias("review_id"))
+    detector = GroupDetector.discover(reviews.withColumn("review_text", made_up_text.asNondeterministic()("review_id")))
+    assert len(detector.model.labels) == 2 and reads.value == 40
+
+
+def test_a_task_sums_its_counts_over_all_batches_as_far_as_they_fit(spark, monkeypatch):
+    rows = spark.range(90, numPartitions=1).selectExpr("get(array('a', 'b'), int(id % 3)) AS label", "'xxxxy' AS text")
+    expected = [(label, trigram, count) for label in "ab" for trigram, count in (("xxx", 60), ("xxy", 30))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        assert_rows(partial_counts(rows, "label", F.col("text")), expected)
+        monkeypatch.setattr("productlake.functions.trigrams.MAX_HELD_COUNTS", 8)
+        assert_rows(partial_counts(rows, "label", F.col("text")), expected)
+        monkeypatch.setattr("productlake.functions.trigrams.MAX_HELD_COUNTS", 5)
+        monkeypatch.setattr("productlake.functions.trigrams.MAX_DENSE_CELLS", 0)
+        parts = partial_counts(rows, "label", F.col("text"))
+        assert parts.count() == 5 * len(expected)
+        assert_rows(parts.groupBy("label", "trigram").sum(), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 1])
+def test_texts_are_recounted_under_their_likeliest_group(spark, broadcast_bytes):
+    model = TrigramModel(counts_of(spark, a={"aaa": 9}, b={"bbb": 9}, c={"ccc": 9}), broadcast_bytes)
+    texts = ["zzz", "aaaa", None, "bbbaaa", "bbbx", "", "ccc", "zzz"]
+    reviews = spark.createDataFrame(enumerate(texts), "review_id long, review_text string").coalesce(1)
+    expected = dict(a={"aaa": 2, "bbb": 1, "bba": 1, "baa": 1}, b={"bbb": 1, "bbx": 1, "ccc": 1})
+    assert_rows(
+        model.recounted(reviews, F.col("review_text"), {"c": "b"}),
+        [(name, trigram, count) for name, own in expected.items() for trigram, count in own.items()],
+    )
+    assert_rows(model.recounted(reviews.where("review_text = 'zzz'"), F.col("review_text"), {}), [])
