@@ -2,14 +2,16 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from productlake.functions.batched import apply_to_batches
 from productlake.jobs import scrape
 from productlake.operators import pages
 from productlake.session import BATCH_BYTES_SETTING, small_batches
 from productlake.sources.currencies import default_symbols
 from productlake.sources.store import Store
 from productlake.sources.tables import QUARANTINED_PAGES
-from tests.support.compare import assert_rows, settings
+from tests.support.compare import assert_rows, rows_of, settings
 
 MEGABYTE = 2**20
 
@@ -52,3 +54,15 @@ def test_a_session_keeps_its_own_batch_size(spark):
         with small_batches(spark):
             assert spark.conf.get(BATCH_BYTES_SETTING) == "16m"
         assert spark.conf.get(BATCH_BYTES_SETTING) == "16m"
+
+
+def test_a_large_batch_becomes_python_objects_piece_by_piece(spark):
+    def own_and_held_length(texts):
+        lengths = [len(text or "") for text in texts]
+        return ([length, sum(lengths)] for length in lengths)
+
+    length = "CASE id WHEN 7 THEN 3000000 WHEN 8 THEN 0 ELSE 100000 + int(id) END AS length"
+    texts = spark.range(100, numPartitions=1).selectExpr(length, "nullif(repeat('x', length), '') AS text")
+    rows = rows_of(texts.select("length", apply_to_batches(own_and_held_length, "text", ArrayType(LongType()))))
+    assert len(rows) == 100
+    assert all(own == length and held <= max(MEGABYTE, own) for length, (own, held) in rows)
