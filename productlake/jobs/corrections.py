@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from productlake.operators.increments import SITE_REVIEW
 from productlake.operators.keyed import first_per_key, lookup
 from productlake.operators.languages import suspect_tags
 from productlake.operators.reviews import EDITABLE, edited_reviews, latest_values
@@ -40,10 +41,10 @@ def apply_values(store: Store, shown: DataFrame, load_id: str) -> None:
     from their records, so the next run finds them again, and once all agree nothing more happens.
     """
     with Scratch(store.spark) as scratch:
-        stored = store.read(REVIEWS, needed=shown.select("item_id"))
+        stored = store.sifted(REVIEWS, shown.select(*SITE_REVIEW))
         edited = scratch.hold(edited_reviews(stored, shown))
         rewritten = edited.where("text_changed").select("review_id")
-        outdated = lookup(store.read(REVIEW_LANGUAGES, needed=rewritten), rewritten, ["review_id"], "left_semi")
+        outdated = lookup(store.sifted(REVIEW_LANGUAGES, rewritten), rewritten, ["review_id"], "left_semi")
         counts = outdated.groupBy("review_id").agg(F.expr("count(*) AS tags_removed"))
         store.insert(REVIEW_EDITS, edited.join(counts, "review_id", "left").fillna({"tags_removed": 0}), load_id)
         store.remove(REVIEW_LANGUAGES, outdated)

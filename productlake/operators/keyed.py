@@ -61,13 +61,25 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each key sets two bits in one of ``SIEVE_WORDS`` numbers, and only these are broadcast, however many keys there
     are. Of the rows without a match, about 1% land on the first side at ten million keys and 28% at a hundred million.
     """
+    marked, sieve = _with_sieve(rows, keys)
+    looked_up, may_match = marked.join(sieve, "_word", "left"), F.expr("(_set & _bits) <=> _bits")
+    return looked_up.where(may_match).select(*rows.columns), looked_up.where(~may_match).select(*rows.columns)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The first side of ``sift``, as a semi join: Catalyst moves no later anti join, and its shuffle, ahead of that."""
+    marked, sieve = _with_sieve(rows, keys)
+    may_match = F.expr("_word = _sieve_word AND (_set & _bits) = _bits")
+    return marked.join(sieve.withColumnRenamed("_word", "_sieve_word"), may_match, "left_semi").select(*rows.columns)
+
+
+def _with_sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``_word`` and ``_bits`` of their key, and per word the bits that the keys have ``_set``."""
     hashed = f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys.columns)})"
     word = f"pmod(shiftright({hashed}, 12), {SIEVE_WORDS}) AS _word"
     bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)) AS _bits"
     sieve = keys.selectExpr(word, bits).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    looked_up = rows.selectExpr("*", word, bits).join(F.broadcast(sieve), "_word", "left")
-    may_match = F.expr("(_set & _bits) <=> _bits")
-    return looked_up.where(may_match).select(*rows.columns), looked_up.where(~may_match).select(*rows.columns)
+    return rows.selectExpr("*", word, bits), F.broadcast(sieve)
 
 
 def with_serial(

@@ -67,7 +67,7 @@ def stream_review_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     edited = materialize(store.read(REVIEW_EDITS).select("review_id").distinct())
     old, new = (
         with_ids(rows, edited).selectExpr("review_id", f"struct({', '.join(EDITABLE)}) AS {name}")
-        for name, rows in (("old", data.reviews), ("new", store.read(REVIEWS)))
+        for name, rows in (("old", data.reviews), ("new", store.sifted(REVIEWS, edited)))
     )
     changed = old.join(new, "review_id").where("old <> new")
     return changed.selectExpr("review_id", "new.*", "NOT old.review_text <=> new.review_text AS text_changed")

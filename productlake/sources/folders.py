@@ -109,10 +109,15 @@ class TableFolder:
         paths = [self.path, self.amendments_path]
         return sum(files.size_of(self.spark, path) for path in paths if files.exists(self.spark, path))
 
-    def read(self, base: DataFrame | None = None, probe: KeyProbe | None = None) -> DataFrame:
-        """The rows of all layers and of ``base``, as amended. Files that cannot hold a probe's keys are skipped."""
+    def read(
+        self, base: DataFrame | None = None, probe: KeyProbe | None = None, narrow: Transform = unchanged
+    ) -> DataFrame:
+        """The rows of all layers and of ``base``, as amended. Files that cannot hold a probe's keys are skipped.
+
+        ``narrow`` may drop rows that the reader does not need before they are joined with the amendments.
+        """
         parts = [layer._scan(layer.path, layer.schema, probe) for layer in self.layers]
-        rows = union_all(parts if base is None else [probe.narrow(base) if probe else base, *parts])
+        rows = narrow(union_all(parts if base is None else [probe.narrow(base) if probe else base, *parts]))
         if (amendments := _amendments(self.layers, probe)) is None:
             return rows
         return self.spark.sql(self.amended_sql("{rows}", "{amendments}"), rows=rows, amendments=amendments)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productlake.operators.keyed import union_all, with_serial
+from productlake.operators.keyed import likely_matches, union_all, with_serial
 from productlake.sources import files
 from productlake.sources.feeds import Dataset
 from productlake.sources.folders import TableFolder, Transform, unchanged
@@ -102,6 +102,14 @@ class Store:
             return rows.join(F.broadcast(needed.distinct()), needed.columns, "left_semi").select(*rows.columns)
         return rows
 
+    def sifted(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys``, and few others, whatever the size of the table or the number of keys.
+
+        The rest are dropped where they are read, so what a later join shuffles follows the keys and not the table.
+        """
+        folder = self.folder(table)
+        return folder.read(self._base_rows(folder), self._probe(folder, keys), partial(likely_matches, keys=keys))
+
     def snapshot(self, table: Table) -> DataFrame:
         """Like ``read``, but it creates nothing, not even the folder of a missing table."""
         folder = TableFolder.current(self.spark, self.root, table)

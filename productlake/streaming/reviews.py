@@ -97,7 +97,7 @@ def start_review_edits(records: DataFrame, store: Store, every: str | None = Non
 
     def write_batch(batch: DataFrame, load_id: str, batch_no: int) -> None:
         with cached(batch), Scratch(store.spark) as scratch:
-            log = store.read(VALUE_VERSIONS, needed=batch.select(*SITE_REVIEW)).where(f"batch_no < {batch_no}")
+            log = store.sifted(VALUE_VERSIONS, batch.select(*SITE_REVIEW)).where(f"batch_no < {batch_no}")
             shown = scratch.hold(unsuperseded_values(batch, last_per_key(log, SITE_REVIEW, ["batch_no"])))
             in_parallel(
                 store.spark,

@@ -1,12 +1,13 @@
 """What a small batch makes Spark move of a large stored table. The rows are made up."""
 
+from productlake.jobs import corrections
 from productlake.sources.currencies import default_symbols
 from productlake.sources.feeds import Dataset
 from productlake.sources.replay import Replay, play
 from productlake.sources.store import Store
-from productlake.sources.tables import PRODUCT_CATEGORIES, PRODUCTS
+from productlake.sources.tables import PRODUCT_CATEGORIES, PRODUCTS, REVIEWS
 from productlake.streaming.pages import page_load_report, start_page_load
-from tests.support.compare import settings
+from tests.support.compare import assert_rows, plan_of, settings
 
 
 def test_a_page_stream_does_not_broadcast_the_keys_of_large_tables(spark, messy_shop, tmp_path):
@@ -19,3 +20,23 @@ def test_a_page_stream_does_not_broadcast_the_keys_of_large_tables(spark, messy_
     with settings(spark, {"spark.sql.maxBroadcastTableSize": "100m"}):
         play(lambda fetches: start_page_load(fetches, store, default_symbols(spark)), replay)
     assert store.read(PRODUCTS).count() - 100_000 == page_load_report(store).count() > 0
+
+
+def test_edits_join_only_the_stored_reviews_that_they_concern(spark, tmp_path, monkeypatch):
+    store, joined, edited_reviews = Store(spark, tmp_path), [], corrections.edited_reviews
+    stored = spark.range(5_000).selectExpr("id AS review_id", "'pp_1' AS item_id", "id DIV 2 AS user_id")
+    store.insert(REVIEWS, stored, "import")
+
+    def counting(reviews, shown):
+        joined.append(reviews.count())
+        return edited_reviews(reviews, shown)
+
+    monkeypatch.setattr(corrections, "edited_reviews", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for text in ("new", "newer"):
+            shown = REVIEWS.conform(stored.where("review_id = 10").selectExpr("*", f"'{text}' AS review_text"))
+            corrections.apply_values(store, shown, text)
+        assert joined == [2, 2]
+        plan = plan_of(store.sifted(REVIEWS, shown.select("user_id")))
+    assert plan.rindex("LeftSemi") < plan.rindex("LeftAnti")
+    assert_rows(store.read(REVIEWS).select("review_id", "review_text").dropna(), [(10, "newer"), (11, "newer")])
