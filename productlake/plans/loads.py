Resume a stopped compaction and skip id scans when filling a store

Symptom: compact_store read 11,358,081 rows to store and compact 908,750.
Evidence: The event log shows the restart reading, shuffling and writing both tables again although the stopped run had finished its files, and each of the eight loads scanning its input once more just for its highest id.
Fix: A compaction notes its finished files and what they were made from, and a restart publishes them if the table is unchanged. An insert looks for its highest id only once the table has an id counter, or when its write fails; the counter starts above the stored ids anyway.
Effect: at 1 GB of input CPU 531 -> 475 s, shuffle 2.67 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1723 -> 1188 s, shuffle 16.12 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 18.85 -> 14.76 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 497 -> 428 s, shuffle 2.63 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.43 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -143,7 +143,7 @@ def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
         for part in range(loads):
             rows = data.export_of(table).where(f"pmod(xxhash64({table.key[0]}), {loads}) = {part}")
             store.once(f"{table.name}-part-{part}", partial(store.insert, table, rows, f"part-{part}"))
-        store.begin_compaction(table)
+        store.prepare_compaction(table)
 
     in_parallel(spark, partial(fill_and_stop, PRICES), partial(fill_and_stop, REVIEWS))
     reopened = Store(spark, store.root)

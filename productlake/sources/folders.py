@@ -6,6 +6,7 @@ A stream must not rewrite a whole table for a few new rows. It puts a new folder
 only the upper layers, so a table is the union of a few folders that get larger towards the bottom.
 """
 
+import hashlib
 import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -151,6 +152,19 @@ class TableFolder:
         """Write a generation that replaces all layers by rows of about ``size`` bytes. No reader sees it yet."""
         return self._next(size, on_base=False, below=None)._filled(rows)
 
+    def note_successor(self, successor: "TableFolder", sources: Sequence[str]) -> None:
+        """Note that a successor has all rows of the files ``sources``, so that a restart need not write it again."""
+        note = f"{successor.buckets}-{successor.first_files}-{successor.attempt}"
+        files.make_folder(self.spark, f"{self._successor_notes(sources)}/{note}")
+
+    def noted_successor(self, sources: Sequence[str]) -> "TableFolder | None":
+        """The successor that was written from exactly these files, if none of its own has been deleted since."""
+        for note in files.names_in(self.spark, self._successor_notes(sources)):
+            found = TableFolder(self.spark, self.root, self.table, self.generation + 1, *map(int, note.split("-")))
+            if 0 < found.first_files == found.count_files():
+                return replace(found, on_base=False)
+        return None
+
     def write_merger(self, fold: Transform) -> "TableFolder":
         """Write a generation that replaces this layer and the small ones below it. No reader sees it yet.
 
@@ -186,6 +200,10 @@ class TableFolder:
             if int(name.partition("-")[0]) in replaced:
                 files.move(self.spark, f"{markers}/{name}", f"{retired}/{name}")
 
+    def _successor_notes(self, sources: Sequence[str]) -> str:
+        digest = hashlib.sha256("\n".join(sorted(sources)).encode()).hexdigest()
+        return f"{self.root}/_generations/{self.table.name}.prepared/{self.generation}-{digest}"
+
     def _bucket_bytes(self) -> int:
         return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 

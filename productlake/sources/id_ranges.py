@@ -1,7 +1,8 @@
 """The ids that a table has given out, kept as the names of empty folders so that no write has to scan for them."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,22 @@ class IdRanges:
         if highest > (last := self._last()):
             files.move(self._spark, f"{self._folder}/last/{last}", f"{self._folder}/last/{highest}")
 
+    @contextmanager
+    def taken_by_write(self, highest: Callable[[], int]) -> Iterator[None]:
+        """Give out none of the ids that a block writes, of which ``highest`` tells the last.
+
+        It is not asked while nothing has been noted yet, since ``highest_stored`` will then find these ids. Only a
+        write that fails must note them, so that its missing rows still have their ids when it is run again.
+        """
+        if files.names_in(self._spark, f"{self._folder}/last"):
+            self.skip_to(highest())
+        try:
+            yield
+        except Exception:
+            if not files.names_in(self._spark, f"{self._folder}/last"):
+                self.skip_to(highest())
+            raise
+
     def _last(self) -> int:
         if noted := files.names_in(self._spark, f"{self._folder}/last"):
             return max(map(int, noted))

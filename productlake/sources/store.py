@@ -1,7 +1,7 @@
 """The store: a folder of Parquet tables whose writes are safe to repeat."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -155,10 +155,10 @@ class Store:
         ``among`` narrows the stored rows that are searched for those keys.
         """
         with self._steady(table, rows.withColumn("load_id", F.lit(load_id))) as batch:
-            if table.is_numbered:
-                self._ids(table).skip_to(_highest_id(table, batch))
-            stored = self.for_lookup(table, self.read(table, needed=batch.select(*table.key)).where(among))
-            self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
+            highest = partial(_highest_id, table, batch)
+            with self._ids(table).taken_by_write(highest) if table.is_numbered else nullcontext():
+                stored = self.for_lookup(table, self.read(table, needed=batch.select(*table.key)).where(among))
+                self.append(table, batch.join(stored, list(table.key), "left_anti"), load_id)
 
     def insert_numbered(
         self, table: Table, rows: DataFrame, load_id: str, identity: Sequence[str], among: Column | str = "true"
@@ -276,7 +276,22 @@ class Store:
 
     def compact(self, table: Table, fold: Transform = unchanged) -> None:
         """Rewrite the table into one layer of few files, with its amendments applied and buckets if it is large."""
-        self.finish_compaction(self.begin_compaction(table, fold))
+        # A restart could not tell which fold has made the files that it finds.
+        written = self.prepare_compaction(table) if fold is unchanged else self.begin_compaction(table, fold)
+        self.finish_compaction(written)
+
+    def prepare_compaction(self, table: Table) -> Compaction | None:
+        """Begin a compaction and note that its files are complete, or take up one that was stopped at that point.
+
+        Its files count only while the table consists of the very files from which they were made.
+        """
+        old = self.folder(table)
+        old_files, sources = old.count_files(), old.read(self._base_rows(old)).inputFiles()
+        if new := old.noted_successor(sources):
+            return Compaction(old, old_files, new)
+        if compaction := self.begin_compaction(table):
+            old.note_successor(compaction.new, sources)
+        return compaction
 
     def begin_compaction(self, table: Table, fold: Transform = unchanged) -> Compaction | None:
         """Write the table's rows, or what ``fold`` leaves of them, anew; ``None`` if nothing has changed since."""

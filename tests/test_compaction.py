@@ -1,6 +1,8 @@
 """Compaction, buckets and amendments, and that a stream's batches do not pay for those before them."""
 
 import re
+import shutil
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pytest
 from productlake.jobs import upkeep
 from productlake.jobs.load import Load
 from productlake.operators.records import screen_prices, screen_reviews
+from productlake.plans.loads import compact_store
 from productlake.sources import store as store_module
 from productlake.sources.feeds import SCRAPED_REVIEWS, Dataset, read_stream
 from productlake.sources.folders import BUCKET_BYTES_SETTING, TableFolder
@@ -56,6 +59,46 @@ def test_readers_see_every_row_once_before_during_and_after_a_compaction(spark,
     assert contents(tmp_path) == written
 
 
+def test_a_stopped_compaction_is_written_once_and_filling_scans_for_no_ids(spark, build_shop, tmp_path, monkeypatch):
+    moment, scans = datetime(2024, 7, 1), []
+    odd = [dict(review_id=1, item_id="pp_1", post_timestamp=moment)] * 2 + [dict(review_id=2), dict(item_id="pp_1")]
+    monkeypatch.setattr(store_module, "_highest_id", lambda *_: scans.append(1) or 0)
+    extents = compact_store(spark, build_shop(reviews=odd), str(tmp_path))
+    assert_rows(extents, [("reviews", "pp_1", 3, 1, 1, moment), ("reviews", None, 1, 2, 2, None)])
+    assert len(list(tmp_path.glob("reviews.*"))) == len(list(tmp_path.glob("prices.*"))) == 1
+    assert not scans
+
+
+@pytest.mark.parametrize("change", ["load", "edit", "layer", "deletion", "fold"])
+def test_a_restart_does_not_take_up_files_that_are_out_of_date(spark, tmp_path, change):
+    store, expected = Store(spark, tmp_path), {"pp_1": "first"}
+    store.insert(PRODUCTS, products(spark, "1"), "a")
+    stopped = store.prepare_compaction(PRODUCTS).new
+    if change == "load":
+        store.insert(PRODUCTS, products(spark, "2"), "b")
+        expected["pp_2"] = "first"
+    elif change == "edit":
+        store.replace(PRODUCTS, products(spark, "1", "second"))
+        expected["pp_1"] = "second"
+    elif change == "layer":
+        store.set_aside(PRODUCTS)
+    elif change == "deletion":
+        shutil.rmtree(tmp_path / Path(stopped.path).name)
+    Store(spark, tmp_path).compact(PRODUCTS, *([lambda rows: rows] if change == "fold" else []))
+    assert store.folder(PRODUCTS).path != stopped.path and store.folder(PRODUCTS).below is None
+    assert_rows(store.read(PRODUCTS).select("item_id", "item_name"), list(expected.items()))
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_new_ids_lie_above_those_of_a_first_insert_even_if_it_failed(spark, tmp_path, crash, fails):
+    store, given = Store(spark, tmp_path), spark.range(1, 41).selectExpr("id * 100000 AS review_id", "'x' AS item_id")
+    with crash(REVIEWS) if fails else nullcontext():
+        store.insert(REVIEWS, given, "import")
+    store.insert_numbered(REVIEWS, products(spark, "1"), "a", ["item_id"])
+    store.insert(REVIEWS, given, "import")
+    assert store.added_by(REVIEWS, "a").first().review_id > 4_000_000 and store.read(REVIEWS).count() == 41
+
+
 def test_a_write_during_a_compaction_is_not_lost(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.insert(PRODUCTS, products(spark, "1"), "a")
