Read the stored visits once a batch when attaching reviews

Symptom: stream_attach_reviews read 1,658,918 rows in 79 stages to file 194,640 reviews.
Evidence: In the event log, the three writes of a batch each scanned the stored visits again and computed the batch side by side, and whole reviews were shuffled a second time just to find the few that must wait.
Fix: Each batch works out once which of its scrapes have a visit, stored or newly delivered, and the three writes share that. Waiting reviews are picked by the list of scrapes without a visit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 593 s, shuffle 1.39 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.88 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 169 MB; at 6 GB of input CPU 1257 -> 1453 s, shuffle 9.19 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 19.35 -> 11.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 310 -> 340 MB; with hot keys, at 1 GB of input CPU 451 -> 689 s, shuffle 1.39 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.89 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -121,17 +121,20 @@ def start_attaching(
     visits = product_records.where("item_id IS NOT NULL").select(*VISITS.columns)
 
     def write_batch(batch: DataFrame, load_id: str, _: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(_scrapes_in(batch, store)) as scrapes, Scratch(store.spark) as scratch:
+            # This also fills both caches, which the writes below would otherwise compute side by side.
+            unvisited = scratch.hold(scrapes.where("NOT is_visited").select("scrape_id"))
             reviews = batch.where("record_id IS NOT NULL").select(*SCRAPED_REVIEWS)
-            new_visits = batch.where("record_id IS NULL").select(*VISITS.columns).distinct()
-            old_visits = store.read(VISITS, needed=reviews.select("scrape_id")).select(*VISITS.columns)
-            all_visits = old_visits.union(new_visits)
+            all_visits = scrapes.where("is_visited").select(*VISITS.columns)
+            new_visits = scrapes.where("is_delivered").select(*VISITS.columns)
+            delivered = batch.where("record_id IS NULL").select(*VISITS.columns)
+            unstored = lookup(delivered, scrapes.where("is_stored").select("scrape_id"), _VISIT, "left_anti")
             waiting = store.read(EARLY_REVIEWS, needed=new_visits.select("scrape_id"))
             attached = union_all([_filed_under(reviews, all_visits), _filed_under(waiting, new_visits)])
-            early = lookup(reviews, all_visits, ["scrape_id"], "left_anti")
+            early = union_all([lookup(reviews, unvisited, _VISIT, "left_semi"), reviews.where("scrape_id IS NULL")])
             in_parallel(
                 store.spark,
-                lambda: store.insert(VISITS, new_visits, load_id),
+                lambda: store.insert(VISITS, unstored.distinct(), load_id, among="false"),
                 lambda: store.insert(ATTACHED_REVIEWS, attached.dropDuplicates(["record_id"]), load_id),
                 lambda: store.insert(EARLY_REVIEWS, early.distinct(), load_id),
             )
@@ -140,6 +143,27 @@ def start_attaching(
     return start_job(union_all([review_records, visits]), store, "attach_reviews", write_batch, tables, every)
 
 
+def _scrapes_in(batch: DataFrame, store: Store) -> DataFrame:
+    """Each scrape that a batch names, with the product of its visit if that is stored or delivered in the batch."""
+    product = "struct(item_id, item_name)"
+    named = batch.selectExpr("scrape_id", "true AS in_batch", f"IF(record_id IS NULL, {product}, NULL) AS delivered")
+    stored = store.read(VISITS, needed=batch.select("scrape_id")).selectExpr("scrape_id", f"{product} AS stored")
+    scrapes = (
+        union_all([named, stored])
+        .groupBy("scrape_id")
+        .agg(*(F.max(name).alias(name) for name in ("in_batch", "delivered", "stored")))
+        .where("in_batch")
+        .withColumn("visit", F.coalesce("stored", "delivered"))
+    )
+    return scrapes.selectExpr(
+        "scrape_id",
+        "visit.*",
+        "visit IS NOT NULL AS is_visited",
+        "delivered IS NOT NULL AS is_delivered",
+        "stored IS NOT NULL AS is_stored",
+    )
+
+
 def _unattached(store: Store, reviews: DataFrame) -> DataFrame:
     return reviews.join(store.read(ATTACHED_REVIEWS, needed=reviews.select(*_VISIT)), list(_RECORD), "left_anti")
 

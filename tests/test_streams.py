@@ -19,6 +19,7 @@ from productlake.sources.tables import (
     QUARANTINED_RECORDS,
     REVIEW_LANGUAGES,
     REVIEWS,
+    Table,
 )
 from productlake.streaming import pages, prices, reviews
 from tests.support import one_by_one
@@ -188,6 +189,44 @@ def test_attaching_reviews(data, store, shuffled, crash, table):
     assert_rows(reviews.report_unattached(store, "end").select("record_id"), left_over)
 
 
+def test_attaching_odd_rows_searches_the_stored_visits_once_a_batch(spark, tmp_path, monkeypatch):
+    store, insert, scanning = Store(spark, tmp_path / "store"), Store.insert, []
+
+    def watched(self, table, rows, *arguments, **options):
+        scanning.extend(path for path in rows.inputFiles() if "/visits" in path)
+        insert(self, table, rows, *arguments, **options)
+
+    def feed(name, columns, rows, given):
+        rows = spark.createDataFrame(rows, f"arrival int, {given}")
+        whole = Table(name, dict(columns, arrival="int"), key=()).conform(rows).drop("load_id")
+        for arrival in range(3):
+            whole.where(f"arrival = {arrival}").write.parquet(str(tmp_path / f"{name}/waiting/delivery={arrival}"))
+        return Replay(whole.drop("arrival"), "arrival", tmp_path / name)
+
+    visits = [(0, 1, "pp_1", None), (0, 1, "pp_1", None), (1, 1, "pp_1", None), (1, 2, "pp_2", ""), (0, 3, None, "x")]
+    odd_visits = [(0, None, "pp_4", "a"), (0, None, "pp_5", "b"), (1, None, "pp_6", "c")]
+    odd_visits += [(0, 7, "pp_7", "d"), (0, 7, "pp_8", "e")]
+    visits += odd_visits
+    records = [(0, 10, 1), (0, 10, 1), (1, 10, 1), (1, 11, 1), (0, 12, 2), (1, 12, 2), (0, 13, 3), (1, 14, None)]
+    replays = (
+        feed("records", feeds.SCRAPED_REVIEWS, [*records, (0, 15, None)], "record_id long, scrape_id long"),
+        feed("products", feeds.SCRAPED_PRODUCTS, visits, "scrape_id long, item_id string, item_name string"),
+    )
+    monkeypatch.setattr(Store, "insert", watched)
+    play(lambda *both: reviews.start_attaching(*both, store), *replays)
+    scanned_by_writes = list(scanning)
+    assert_rows(
+        store.read(reviews.ATTACHED_REVIEWS).select("record_id", "item_id", "item_name"),
+        [(10, "pp_1", None), (11, "pp_1", None), (12, "pp_2", "")],
+    )
+    assert_rows(
+        store.read(reviews.VISITS).select(*reviews.VISITS.columns),
+        [(1, "pp_1", None), (2, "pp_2", ""), *(visit[1:] for visit in odd_visits)],
+    )
+    assert_rows(reviews.report_unattached(store, "end").select("record_id"), [(13,), (14,), (15,)])
+    assert not scanned_by_writes
+
+
 def test_language_tagging_equals_the_batch_detector(data, store, shuffled, crash):
     detector, replay = saved_detector(store), shuffled(data.reviews.union(data.reviews), 3)
     crashing = crash(REVIEW_LANGUAGES, "language_tagging-0")
