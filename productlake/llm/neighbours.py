@@ -83,7 +83,7 @@ class TreeIndex:
         queries = work.hold(_one_per_id(queries, self.width))
         cell = F.expr(f"leaf DIV {ceil(shape.cell_rows / shape.leaf_rows)} AS cell")
         visited = self.tree.best_leaves(queries, max(visits, k + 1), work).groupBy("vec_id", cell)
-        probes = work.hold(visited.agg(F.collect_list("leaf").alias("leaves")).join(queries, "vec_id"))
+        probes = work.hold(visited.agg(F.collect_list("leaf").alias("leaves"))).join(queries, "vec_id")
         # Later copies of a vector lose every tie, so however often one is repeated, its cell stays small.
         copy = F.expr("row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id) AS copy")
         offered = self.tree.rows.select("vec_id", "vector", "leaf", cell, copy).where(F.col("copy") <= k + 1)
@@ -121,8 +121,11 @@ def nearest_neighbours(
 
     Each query is searched among the vectors of its own length.
     """
-    indexes = (TreeIndex(vectors, shape, width) for width in sorted(_rows_per_width(queries)) or [1])
-    return union_all(index.search(queries, k, index.calibrate(queries, k, recall).visits) for index in indexes)
+    with Workspace(queries.sparkSession) as work:
+        # Counting, sampling and searching each read the queries, which may be a few rows picked from a large table.
+        queries = work.hold(_usable(queries).withColumnRenamed("vector", "embedding"))
+        indexes = (TreeIndex(vectors, shape, width) for width in sorted(_rows_per_width(queries)) or [1])
+        return union_all(index.search(queries, k, index.calibrate(queries, k, recall).visits) for index in indexes)
 
 
 def _rows_per_width(rows: DataFrame) -> dict[int, int]:

@@ -9,6 +9,7 @@ from productlake.llm import neighbours
 from productlake.llm.kmeans_tree import KMeansTree
 from productlake.llm.neighbours import IndexShape, TreeIndex, nearest_neighbours
 from productlake.llm.queries import search_embeddings
+from productlake.llm.workspace import Workspace
 from tests.llm.made_up import with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 
@@ -77,6 +78,24 @@ def test_a_much_repeated_vector_sends_only_its_first_copies_to_the_queries(spark
     assert offered == [8]
 
 
+def test_queries_are_computed_once_and_their_vectors_not_written_for_each_cell(spark, monkeypatch):
+    hold, written, computed = Workspace.hold, [], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Workspace, "hold", lambda work, rows: written.append(set(rows.columns)) or hold(work, rows))
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    vectors = {n: [1.0, float(n)] for n in range(20)}
+    asked = [(3, vectors[3]), (3, vectors[3]), (7, vectors[7]), (None, [1.0, 1.0]), (8, None), (9, [])]
+    queries = table(spark, asked).select("vec_id", "embedding")
+    found = nearest_neighbours(table(spark, list(vectors.items())), queries.mapInArrow(counted, queries.schema), k=3)
+    assert_rows(found, brute_force(vectors, [3, 7], 3))
+    assert computed.value == len(asked)
+    assert not any({"cell", "vector"} <= columns for columns in written)
+
+
 def test_recall_on_the_sample_embeddings(spark, data_root):
     vectors = dict(rows_of(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")))
     expected = {(row[0], row[2]) for row in brute_force(vectors, [n for n in vectors if n % 100 == 0], 10)}
